@@ -19,7 +19,7 @@ from gradframe.models.network import FeedForward, Model
 from gradframe.models.parameters import SavedModel
 from gradframe.operators.standardize import channel_moments, channel_rows
 from gradframe.sources.band_json import BAND_SHAPE, BANDS
-from gradframe.training.schedule import Adam, Schedule
+from gradframe.training.schedule import Adam, GradientDescent, Schedule
 from gradframe.training.trainer import Fit, fit_model
 
 DIGIT_SHAPE = (1, 28, 28)
@@ -112,11 +112,13 @@ PRESETS = {
     ),
     "radar_deep": Preset(
         _radar_convnet([16, 32, 64], padding=0),
-        Schedule(Adam(0.001), epochs=2, batch_size=5, min_updates=100),
+        Schedule(Adam(0.001), epochs=2, batch_size=5, min_updates=50, sync_every=25),
     ),
     "radar_wide": Preset(
         _radar_convnet([32, 64], padding=1),
-        Schedule(Adam(0.0005), epochs=2, batch_size=5, min_updates=50),
+        Schedule(
+            GradientDescent(0.03), epochs=2, batch_size=4, min_updates=60, sync_every=20, max_norm=2
+        ),
     ),
 }
 

@@ -14,6 +14,11 @@ from gradframe.runtime import pin
 EPSILON = 1e-5
 
 
+def _mean(value: Column) -> Column:
+    """Whole parts add up exactly, so summing them apart keeps a long sum from losing digits."""
+    return F.avg(F.rint(value)) + F.avg(value - F.rint(value))
+
+
 def _standard(value: Column, mean: Column, variance: Column, scale: float, shift: float) -> Column:
     return (value - mean) / F.sqrt(variance + EPSILON) * scale + shift
 
@@ -29,7 +34,7 @@ def channel_moments(channels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``channel_mean`` and ``channel_variance`` over all rows and pixels of each channel."""
     pixels = channels.select(*by, "channel", F.explode("values").alias("value"))
     return pixels.groupBy(*by, "channel").agg(
-        F.avg("value").alias("channel_mean"), F.var_pop("value").alias("channel_variance")
+        _mean(F.col("value")).alias("channel_mean"), F.var_pop("value").alias("channel_variance")
     )
 
 
@@ -60,7 +65,7 @@ def standardize_features(
     """Add ``scaled``: each of the ``width`` positions standardised by its own moments."""
     positions = [F.col(vector)[place] for place in range(width)]
     moments = F.array(
-        *(F.struct(F.avg(x).alias("mean"), F.var_pop(x).alias("variance")) for x in positions)
+        *(F.struct(_mean(x).alias("mean"), F.var_pop(x).alias("variance")) for x in positions)
     ).alias("_moments")
     if by:
         joined = lookup(df, pin(df.groupBy(*by).agg(moments)), by, key)

@@ -116,7 +116,7 @@ STANDARD_CHANNELS_SQL = f"""
 SELECT id, channel, channel_mean, channel_variance,
        [(x - channel_mean) / sqrt(channel_variance + 1e-5) FOR x IN band] AS scaled
 FROM ({CHANNELS_SQL})
-JOIN (SELECT channel, avg(x) AS channel_mean, var_pop(x) AS channel_variance
+JOIN (SELECT channel, favg(x) AS channel_mean, var_pop(x) AS channel_variance
       FROM (SELECT channel, unnest(band) AS x FROM ({CHANNELS_SQL})) GROUP BY ALL) USING (channel)
 """
 
@@ -133,7 +133,7 @@ def standardize_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_STANDARD_CHANNELS_SQL = f"""
 SELECT id, batch_id, channel, [(x - mean) / sqrt(variance + 1e-5) FOR x IN band] AS scaled
 FROM ({CHANNELS_SQL})
-JOIN (SELECT batch_id, channel, avg(x) AS mean, var_pop(x) AS variance
+JOIN (SELECT batch_id, channel, favg(x) AS mean, var_pop(x) AS variance
       FROM (SELECT batch_id, channel, unnest(band) AS x FROM ({CHANNELS_SQL})) GROUP BY ALL)
 USING (batch_id, channel)
 """

@@ -79,6 +79,7 @@ class LocalUpdates:
     schedule: Schedule
     updates: range
     per_epoch: int
+    total_updates: int
 
     def _batches(self, lane: int, n_examples: int) -> Iterator[tuple[int, np.ndarray]]:
         for epoch, updates in groupby(self.updates, lambda update: update // self.per_epoch):
@@ -108,9 +109,10 @@ class LocalUpdates:
                 continue
             parts = _by_rows(gradient())
             scale = self._scale(parts, weight)
+            optimizer = self.schedule.optimizer_at(update, self.total_updates)
             for name, rows in parts.items():
                 changed = local[name][rows.index]
-                self.schedule.optimizer.step(changed, rows.values * scale, update + 1)
+                optimizer.step(changed, rows.values * scale, update + 1)
                 local[name][rows.index] = changed
                 touched[name][rows.index] = 1
         changes = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -50,7 +50,9 @@ class Schedule:
     updates the lanes are averaged (local SGD; Stich 2019). One lane is plain serial training.
 
     An epoch visits every example once. A small table gets more than ``epochs`` of them if it takes
-    that to reach ``min_updates``. ``max_norm`` clips the gradient of a mini-batch.
+    that to reach ``min_updates``. ``max_norm`` clips the gradient of a mini-batch. With ``ramp``
+    the rate of mini-batch updates rises over the first tenth of the run and falls over its second
+    half, so that the lanes neither scatter at the start nor drift apart before the last average.
     """
 
     optimizer: GradientDescent | Adam
@@ -60,6 +62,7 @@ class Schedule:
     sync_every: int = 50
     lanes: int = 8
     max_norm: float | None = None
+    ramp: bool = True
     seed: int = 0
 
     def __post_init__(self):
@@ -67,3 +70,8 @@ class Schedule:
             raise ValueError("epochs, min_updates and seed must not be negative")
         if min(self.sync_every, self.lanes, 1 if self.batch_size is None else self.batch_size) < 1:
             raise ValueError("batch_size, sync_every and lanes must be positive")
+
+    def optimizer_at(self, update: int, total_updates: int) -> GradientDescent | Adam:
+        """The optimiser with its rate for a mini-batch update, counted from 0."""
+        share = min(1, 10 * (update + 1) / total_updates, 2 * (1 - update / total_updates))
+        return replace(self.optimizer, rate=self.optimizer.rate * (share if self.ramp else 1))

@@ -77,7 +77,9 @@ class Trainer:
         while self.updates < until:
             if schedule.batch_size:
                 updates = range(self.updates, min(self.updates + schedule.sync_every, until))
-                work = LocalUpdates(self._network, schedule, updates, self._per_epoch)
+                work = LocalUpdates(
+                    self._network, schedule, updates, self._per_epoch, self.total_updates
+                )
                 tally = self._tally(work, len(updates))
             else:
                 tally = self._tally(WholeTable(self._network, schedule, self.updates + 1), 1)
