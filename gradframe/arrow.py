@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +16,15 @@ Values = np.ndarray | pa.Array | Sequence
 Kernel = Callable[[pa.RecordBatch], Sequence[Values]]
 
 SLICE_VALUES = 1 << 20
+RECYCLED_BYTES = 30 << 20
+
+
+def recycle_memory() -> None:
+    """Have this worker reuse the memory of temporary arrays, which halves the time of most kernels.
+
+    The C allocator returns large blocks to the system until it has seen a larger one freed.
+    """
+    np.empty(RECYCLED_BYTES, np.uint8)
 
 
 def lengths(column: pa.Array) -> np.ndarray:
@@ -73,9 +82,22 @@ def local_table(spark: SparkSession, columns: Sequence[Values], ddl: str) -> Dat
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
-    """Like :func:`local_table`, from rows."""
-    width = len(arrow_schema(ddl))
-    return local_table(spark, [[row[i] for row in rows] for i in range(width)], ddl)
+    """Like :func:`local_table`, from rows; it is written as one file rather than one per core."""
+    columns = [[row[i] for row in rows] for i in range(len(arrow_schema(ddl)))]
+    return local_table(spark, columns, ddl).coalesce(1)
+
+
+def merged(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches joined until they are large enough to repay a fixed cost per batch."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield pa.concat_batches(held) if len(held) > 1 else batch
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def slices(batch: pa.RecordBatch, max_values: int) -> Iterator[pa.RecordBatch]:
@@ -106,7 +128,8 @@ def add_columns(
     output = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        recycle_memory()
+        for batch in merged(batches, 8 * slice_values):
             for rows in slices(batch, slice_values):
                 yield record_batch([*(rows[name] for name in names), *kernel(rows)], output)
 

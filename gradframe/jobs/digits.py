@@ -9,9 +9,9 @@ from gradframe.models.images import classify_digits, fit_digit_classifier, load_
 from gradframe.models.network import Model
 from gradframe.models.parameters import parameter_table, save_parameters
 from gradframe.operators.sampling import holdout_split
-from gradframe.runtime import pin
+from gradframe.runtime import pin, spread
 from gradframe.sources.idx import RECORD_KEY, faulty_files, labelled_records
-from gradframe.sources.pixel_csv import LINE_KEY, bad_lines, good_images, image_ids
+from gradframe.sources.pixel_csv import LINE_KEY, good_images, ingest_pixel_lines
 from gradframe.sources.submissions import write_label_csv
 from gradframe.sources.tables import write_table
 from gradframe.training.schedule import Adam, Schedule
@@ -37,19 +37,17 @@ def label_digits(
 ) -> DataFrame:
     """Train on the labelled pixel lines and predict the digit of every image.
 
-    Writes ``rejected`` lines with their reason, the ``training_log``, the ``model``, all
-    ``predictions`` and ``labels``, the CSV of the test images.
+    Writes the parsed ``lines``, with the bad ones set aside by status, the ``training_log``, the
+    ``model``, all ``predictions`` and ``labels``, the CSV of the test images.
     """
-    write_table(bad_lines(lines), f"{output}/rejected")
-    model, log = fit_digit_classifier(_training_images(lines), LINE_KEY, preset, schedule)
+    parsed = ingest_pixel_lines(lines, f"{output}/lines")
+    images = spread(parsed.where(F.col("status") == "ok").drop("status"))
+    training = images.where(F.col("split") == "train")
+    model, log = fit_digit_classifier(training, LINE_KEY, preset, schedule)
     write_table(log, f"{output}/training_log")
-    save_parameters(parameter_table(lines.sparkSession, model, preset), f"{output}/model")
+    save_parameters(parameter_table(lines.sparkSession, preset, model.weights), f"{output}/model")
 
-    identified = _predictions(good_images(lines), model).join(image_ids(lines), list(LINE_KEY))
-    predictions = write_table(
-        identified.select(*LINE_KEY, "split", "image_id", "actual", "predicted"),
-        f"{output}/predictions",
-    )
+    predictions = write_table(_predictions(images, model), f"{output}/predictions")
     test = predictions.where(F.col("split") == "test").withColumnRenamed("predicted", "label")
     write_label_csv(test, f"{output}/labels", single_file)
     return predictions
@@ -75,7 +73,8 @@ def classify_digit_rows(files: DataFrame, output: str, schedule: Schedule | None
     labelled = images.where(F.col("label").between(0, 9))
     model, log = fit_digit_classifier(labelled, RECORD_KEY, "row_lstm", schedule)
     write_table(log, f"{output}/training_log")
-    save_parameters(parameter_table(files.sparkSession, model, "row_lstm"), f"{output}/model")
+    weights = parameter_table(files.sparkSession, "row_lstm", model.weights)
+    save_parameters(weights, f"{output}/model")
     return write_table(_predictions(images, model), f"{output}/predictions")
 
 
@@ -101,6 +100,6 @@ def continue_digit_training(
                 return None
             trainer.advance(trainer.updates + 1)
             trainer.save(f"{output}/state")
-        weights = parameter_table(lines.sparkSession, trainer.model, preset)
+        weights = parameter_table(lines.sparkSession, preset, trainer.model.weights)
         save_parameters(weights, f"{output}/model")
         return trainer.loss_by_update()

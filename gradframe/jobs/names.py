@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradframe.functions import scores as S
-from gradframe.functions.tensors import one_hot
 from gradframe.functions.text import WRITER_ALPHABET, ascii_fold, char_ids, next_ids
 from gradframe.models.names import CLASSIFIER_SCHEDULE, WRITER_SCHEDULE, NameClassifier, NameWriter
-from gradframe.operators.labels import class_sizes
+from gradframe.models.parameters import save_parameters
+from gradframe.operators.joins import lookup
+from gradframe.operators.labels import category_index
 from gradframe.operators.logs import loss_curve, training_report
 from gradframe.operators.metrics import confusion_matrix, top_labels
 from gradframe.operators.sampling import balanced_sample
-from gradframe.runtime import pin, task_count
+from gradframe.runtime import pin, scatter
 from gradframe.sources.labeled_lines import NAME_KEY, names
 from gradframe.sources.tables import write_table
 from gradframe.training.schedule import Schedule
@@ -23,7 +23,8 @@ CONFUSION_DRAWS = 10_000
 BLOCK_UPDATES = 25
 
 
-def _write_progress(log: DataFrame, output: str) -> None:
+def _write_training(model: NameClassifier | NameWriter, log: DataFrame, output: str) -> None:
+    save_parameters(model.parameters(log.sparkSession), f"{output}/model")
     write_table(training_report(log, BLOCK_UPDATES), f"{output}/progress")
     write_table(loss_curve(log, BLOCK_UPDATES), f"{output}/loss_curve")
 
@@ -37,11 +38,11 @@ def with_next_characters(named: DataFrame) -> DataFrame:
 def writer_examples(lines: DataFrame, n: int = TRAINING_DRAWS, seed: int = 0) -> DataFrame:
     """``n`` category-balanced draws, each with its category indicator, inputs and targets."""
     known = names(lines, WRITER_ALPHABET)
-    categories = list(class_sizes(known, "category"))
-    indicator = one_hot(S.class_id("category", categories), len(categories))
+    index = category_index(known, "category").select("category", "one_hot")
     draws = balanced_sample(known, NAME_KEY, "category", n, seed)
+    examples = lookup(draws, index, ["category"], ["draw_no"])
     return with_next_characters(
-        draws.select("draw_no", "category", "name", indicator.alias("category_one_hot"))
+        examples.select("draw_no", "category", "name", F.col("one_hot").alias("category_one_hot"))
     )
 
 
@@ -50,20 +51,21 @@ def classify_names(
 ) -> DataFrame:
     """Learn the names' languages and give the three likeliest for every known or requested name.
 
-    Writes training ``progress``, the ``loss_curve``, the ``confusion`` matrix of balanced draws and
-    the ``predictions``.
+    Writes the ``model``, training ``progress``, the ``loss_curve``, the ``confusion`` matrix of
+    balanced draws and the ``predictions``.
     """
     known = pin(names(lines))
     classifier, log = NameClassifier.fit(known, NAME_KEY, schedule)
-    _write_progress(log, output)
+    _write_training(classifier, log, output)
 
     draws = balanced_sample(known, NAME_KEY, "category", CONFUSION_DRAWS, schedule.seed)
-    judged = classifier.classify(draws.select(F.col("category").alias("actual"), "name"))
+    drawn = scatter(draws, ["draw_no"]).select(F.col("category").alias("actual"), "name")
+    judged = classifier.classify(drawn)
     write_table(confusion_matrix(judged, classifier.categories), f"{output}/confusion")
 
     asked = requests.select(ascii_fold("name").alias("name")).where(F.col("name") != "")
     distinct = known.select("name").union(asked).distinct()
-    scored = classifier.score(distinct.repartition(task_count(lines.sparkSession), "name"))
+    scored = classifier.score(scatter(distinct, ["name"]))
     ranked = top_labels(scored, classifier.categories).select("name", "rank", "category", "log_prob")
     return write_table(ranked, f"{output}/predictions")
 
@@ -79,11 +81,11 @@ def generate_names(
 ) -> DataFrame:
     """Learn how each language spells its names and write one per requested start letter.
 
-    Writes training ``progress``, the ``loss_curve`` per character, the ``rejected`` prompts with
-    their reason and the new ``names``.
+    Writes the ``model``, training ``progress``, the ``loss_curve`` per character, the ``rejected``
+    prompts with their reason and the new ``names``.
     """
     writer, log = NameWriter.fit(pin(names(lines, WRITER_ALPHABET)), NAME_KEY, schedule)
-    _write_progress(log, output)
+    _write_training(writer, log, output)
     prompts = name_prompts(writer, requests)
     write_table(prompts.where(F.isnotnull("reason")), f"{output}/rejected")
     written = writer.write(prompts).select("request_id", "pos", "category", "name")

@@ -48,6 +48,7 @@ def predict_icebergs(
     the test scenes.
     """
     spark, schedule = scenes.sparkSession, schedule or PRESETS[preset].schedule
+    scenes = pin(scenes.select("id", "split", *BANDS, "is_iceberg"))
     write_table(unusable_scenes(scenes), f"{output}/rejected")
     labelled = _labelled_scenes(scenes, schedule.seed)
     holdout = radar_images(labelled.where(F.col("role") == "holdout")).select("image", "label")
@@ -61,7 +62,7 @@ def predict_icebergs(
         write_table(trainer.log(), f"{output}/training_log")
     validation_log = local_rows(spark, validations, "updates bigint, accuracy double, loss double")
     write_table(validation_log, f"{output}/validation_log")
-    save_parameters(parameter_table(spark, model, preset), f"{output}/model")
+    save_parameters(parameter_table(spark, preset, model.weights), f"{output}/model")
 
     test = usable_scenes(scenes.where(F.col("split") == "test"))
     with_roles = labelled.unionByName(

@@ -58,7 +58,8 @@ def train_regressor(
     parts = sort_sequences(first_readings(readings, width))
     model, log = fit_regressor(parts, schedule)
     write_table(log, f"{output}/training_log")
-    save_parameters(parameter_table(readings.sparkSession, model, "step_rnn"), f"{output}/model")
+    weights = parameter_table(readings.sparkSession, "step_rnn", model.weights)
+    save_parameters(weights, f"{output}/model")
     return _write_predictions(parts, model, output)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradframe.functions import scores as S
-from gradframe.models.parameters import parameter_table, save_parameters, with_row_names
+from gradframe.models.parameters import save_parameters
 from gradframe.models.tagger import SCHEDULE, Tagger, sentence_status, tag_ids
 from gradframe.operators.vocabulary import encode_tokens, vocab_first_seen
 from gradframe.sources.tables import write_table
@@ -41,8 +41,8 @@ def encode_sentences(sentences: DataFrame) -> DataFrame:
 def train_tagger(sentences: DataFrame, output: str, schedule: Schedule = SCHEDULE) -> DataFrame:
     """Learn from the soundly tagged sentences and tag every sentence with sound tokens.
 
-    Writes ``rejected`` sentences with their reason, the ``vocabulary``, the ``training_log`` and
-    each token's tag scores ``before_training`` and ``after_training``.
+    Writes ``rejected`` sentences with their reason, the ``vocabulary``, the ``training_log``, the
+    ``model`` and each token's tag scores ``before_training`` and ``after_training``.
     """
     status = sentence_status()
     faulty = sentences.withColumn("reason", status).where(~F.col("reason").isin("ok", "untagged"))
@@ -60,7 +60,9 @@ def train_tagger(sentences: DataFrame, output: str, schedule: Schedule = SCHEDUL
     with untrained.trainer(sentences, KEY, schedule) as trainer:
         trainer.advance()
         write_table(trainer.log(), f"{output}/training_log")
-        return report(replace(untrained, model=trainer.model), "after_training").drop("log_probs")
+        trained = replace(untrained, model=trainer.model)
+    save_parameters(trained.parameters(sentences.sparkSession), f"{output}/model")
+    return report(trained, "after_training").drop("log_probs")
 
 
 def fine_tune_tagger(
@@ -74,9 +76,9 @@ def fine_tune_tagger(
 
     Returns the loss after each number of updates.
     """
-    with Tagger.load(parameters, name).trainer(sentences, KEY, schedule) as trainer:
+    saved = Tagger.load(parameters, name)
+    with saved.trainer(sentences, KEY, schedule) as trainer:
         trainer.advance()
-        weights = parameter_table(sentences.sparkSession, trainer.model, name)
-        named = with_row_names(weights, parameters.where(F.col("model") == name))
-        save_parameters(named, f"{output}/model")
+        tuned = replace(saved, model=trainer.model)
+        save_parameters(tuned.parameters(sentences.sparkSession, name), f"{output}/model")
         return trainer.loss_by_update()

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -151,8 +150,12 @@ class ChannelNorm(Layer):
 
 
 @dataclass(frozen=True)
-class Convolution(Layer):
-    """Cross-correlation at stride 1. The ``first`` of a network owes no slope to its input."""
+class ConvBlock(Layer):
+    """Cross-correlation at stride 1, ReLU, and the maximum of each 2x2 block.
+
+    An odd edge is dropped, and tied cells pass on one slope between them. The ``first`` block of a
+    network owes no slope to its input.
+    """
 
     name: str
     channels: int
@@ -165,48 +168,55 @@ class Convolution(Layer):
         width = self.channels * self.size**2
         return affine_weights(rng, self.name, self.filters, width, (6 / width) ** 0.5)
 
+    def pooled_side(self, side: int) -> int:
+        """The height or width of the output."""
+        return (side + 2 * self.padding - self.size + 1) // 2
+
+    def _patches(self, padded: np.ndarray, height: int, width: int) -> np.ndarray:
+        """The inputs of every response, grouped by its corner of the pooling block."""
+        windows = sliding_window_view(padded, (self.size, self.size), axis=(1, 2))
+        blocks = windows[:, : 2 * height, : 2 * width].reshape(
+            -1, height, 2, width, 2, self.channels, self.size, self.size
+        )
+        places, taps, n_taps = (2, 4, 0, 1, 3), (6, 7, 5), self.channels * self.size**2
+        # Copying is fastest along whichever axis is longer.
+        if self.channels * self.size < width:
+            return blocks.transpose(*taps, *places).reshape(n_taps, -1).T
+        return blocks.transpose(*places, *taps).reshape(-1, n_taps)
+
+    def _input_slope(self, at_corners: np.ndarray, taps: np.ndarray, shape: tuple) -> np.ndarray:
+        n, height, width = at_corners.shape[2:5]
+        at_responses = at_corners.transpose(2, 3, 0, 4, 1, 5).reshape(-1, self.filters)
+        slope, edge = np.zeros(shape, taps.dtype), self.padding
+        for i, j in product(range(self.size), repeat=2):
+            share = (at_responses @ taps[i, j].T).reshape(n, 2 * height, 2 * width, -1)
+            slope[:, i : i + 2 * height, j : j + 2 * width] += share
+        return slope[:, edge : shape[1] - edge, edge : shape[2] - edge]
+
     def __call__(self, weights, x):
-        size, edge = self.size, (self.padding, self.padding)
+        edge = (self.padding, self.padding)
         padded = np.pad(x, [(0, 0), edge, edge, (0, 0)]) if self.padding else x
-        windows = sliding_window_view(padded, (size, size), axis=(1, 2))
-        n, height, width = windows.shape[:3]
-        patches = windows.transpose(0, 1, 2, 4, 5, 3).reshape(n * height * width, -1)
-        taps = weights[self.name].reshape(self.filters, -1, size, size).transpose(2, 3, 1, 0).copy()
-        y = patches @ taps.reshape(-1, self.filters)
-        y += weights[bias_of(self.name)]
+        shape = (len(x), *map(self.pooled_side, x.shape[1:3]), self.filters)
+        patches = self._patches(padded, *shape[1:3])
+        filters = weights[self.name].reshape(self.filters, -1, self.size, self.size)
+        taps = filters.transpose(2, 3, 1, 0).copy()
+        corners = (patches @ taps.reshape(-1, self.filters)).reshape(4, -1, self.filters)
+        top = corners.max(axis=0)
+        y = np.maximum(top + weights[bias_of(self.name)], 0)
 
         def backward(slope, gradient):
-            slope = slope.reshape(-1, self.filters)
-            by_tap = (patches.T @ slope).reshape(taps.shape)
-            gradient[self.name] = by_tap.transpose(3, 2, 0, 1).reshape(self.filters, -1)
+            slope = slope.reshape(y.shape) * (y > 0)
             gradient[bias_of(self.name)] = np.ones(len(slope), slope.dtype) @ slope
+            at_corners = np.empty_like(corners)
+            for corner, passed in zip(corners, at_corners, strict=True):
+                slope -= np.multiply(slope, corner == top, out=passed)
+            by_tap = (patches.T @ at_corners.reshape(-1, self.filters)).reshape(taps.shape)
+            gradient[self.name] = by_tap.transpose(3, 2, 0, 1).reshape(self.filters, -1)
             if self.first:
                 return None
-            spread = np.zeros(padded.shape, slope.dtype)
-            for i, j in product(range(size), repeat=2):
-                share = (slope @ taps[i, j].T).reshape(n, height, width, -1)
-                spread[:, i : i + height, j : j + width] += share
-            return spread[:, self.padding :, self.padding :][:, : x.shape[1], : x.shape[2]]
-
-        return y.reshape(n, height, width, self.filters), backward
+            return self._input_slope(at_corners.reshape(2, 2, *shape), taps, padded.shape)
 
-
-class MaxPool(Layer):
-    """Maxima of 2x2 blocks. An odd edge is dropped, and tied cells pass on one slope."""
-
-    def __call__(self, weights, x):
-        height, width = x.shape[1] // 2 * 2, x.shape[2] // 2 * 2
-        corners = [np.s_[:, i:height:2, j:width:2] for i, j in product(range(2), repeat=2)]
-        y = reduce(np.maximum, (x[corner] for corner in corners))
-
-        def backward(slope, _):
-            spread = np.zeros(x.shape, slope.dtype)
-            for corner in corners:
-                spread[corner] = passed = slope * (x[corner] == y)
-                slope = slope - passed
-            return spread
-
-        return y, backward
+        return y.reshape(shape), backward
 
 
 class Flatten(Layer):
@@ -220,6 +230,14 @@ class Flatten(Layer):
         )
 
 
+def _distinct(ids: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids and each id's place among them; counting beats sorting when they are dense."""
+    if bound > 4 * len(ids):
+        return np.unique(ids, return_inverse=True)
+    seen = np.bincount(ids, minlength=bound) > 0
+    return np.flatnonzero(seen), (np.cumsum(seen) - 1)[ids]
+
+
 class Embedding(Layer):
     """Token ids to the rows of ``EMBED``; a negative id stands for the zero vector."""
 
@@ -230,7 +248,7 @@ class Embedding(Layer):
         vectors[known] = table[ids]
 
         def backward(slope, gradient):
-            index, place = np.unique(ids, return_inverse=True)
+            index, place = _distinct(ids, len(table))
             sums = [np.bincount(place, column, len(index)) for column in slope[known].T]
             gradient[EMBED] = Rows(index, np.stack(sums, axis=1).astype(slope.dtype))
 

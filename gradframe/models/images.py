@@ -33,11 +33,9 @@ def conv_layers(
     channels, height, width = shape
     layers = []
     for no, count in enumerate(filters, 1):
-        convolution = L.Convolution(f"conv{no}", channels, count, size, padding, first=no == 1)
-        # Pooling commutes with ReLU, and doing it first leaves ReLU a quarter of the values.
-        layers += [convolution, L.MaxPool(), L.Relu()]
-        channels = count
-        height, width = ((side + 2 * padding - size + 1) // 2 for side in (height, width))
+        block = L.ConvBlock(f"conv{no}", channels, count, size, padding, first=no == 1)
+        channels, height, width = count, block.pooled_side(height), block.pooled_side(width)
+        layers.append(block)
     return [*layers, L.Flatten()], channels * height * width
 
 
@@ -112,12 +110,12 @@ PRESETS = {
     ),
     "radar_deep": Preset(
         _radar_convnet([16, 32, 64], padding=0),
-        Schedule(Adam(0.001), epochs=2, batch_size=5, min_updates=50, sync_every=25),
+        Schedule(Adam(0.001), batch_size=5, min_updates=50, sync_every=25),
     ),
     "radar_wide": Preset(
         _radar_convnet([32, 64], padding=1),
         Schedule(
-            GradientDescent(0.03), epochs=2, batch_size=4, min_updates=60, sync_every=20, max_norm=2
+            GradientDescent(0.03), batch_size=4, min_updates=60, sync_every=20, max_norm=2
         ),
     ),
 }

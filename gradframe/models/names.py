@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe import arrow
@@ -22,7 +22,7 @@ from gradframe.kernels.layers import Dense, Weights
 from gradframe.kernels.losses import cross_entropy
 from gradframe.kernels.recurrent import LinearRecurrent, last_rows
 from gradframe.models.network import Evaluation, Model, Network, precision
-from gradframe.models.parameters import SavedModel
+from gradframe.models.parameters import SavedModel, parameter_table
 from gradframe.operators.labels import class_sizes
 from gradframe.operators.rows import head_rows
 from gradframe.training.schedule import Adam, Schedule
@@ -34,8 +34,8 @@ DROPOUT = 0.1
 MAX_APPENDED = 20
 TRIES_PER_VARIANT = 8
 
-CLASSIFIER_SCHEDULE = Schedule(Adam(0.003), epochs=2, batch_size=64, min_updates=300, max_norm=1.0)
-WRITER_SCHEDULE = Schedule(Adam(0.003), epochs=2, batch_size=32, min_updates=300, max_norm=1.0)
+CLASSIFIER_SCHEDULE = Schedule(Adam(0.003), batch_size=64, min_updates=300, max_norm=1.0)
+WRITER_SCHEDULE = Schedule(Adam(0.003), batch_size=32, min_updates=300, max_norm=1.0)
 
 PROMPT = ("category", "start_letter")
 
@@ -199,6 +199,10 @@ class NameClassifier:
         model, log = fit_model(examples, key, untrained, schedule)
         return cls(model, categories), log
 
+    def parameters(self, spark: SparkSession, name: str = "name_rnn") -> DataFrame:
+        """The parameter table for :meth:`load`."""
+        return parameter_table(spark, name, self.model.weights, out=self.categories)
+
     def score(self, names: DataFrame) -> DataFrame:
         """Add the ``scores`` of each ``name``, null for an empty one. Works on streams."""
         filled = F.col("name") != ""
@@ -240,6 +244,12 @@ class NameWriter:
         model, log = fit_model(examples, key, untrained, schedule)
         return cls(model, categories), log
 
+    def parameters(self, spark: SparkSession, name: str = "name_writer") -> DataFrame:
+        """The parameter table for :meth:`load`."""
+        weights = {**self.model.weights, "categories": np.empty((len(self.categories), 0))}
+        symbols = [*WRITER_ALPHABET, None]
+        return parameter_table(spark, name, weights, categories=self.categories, out=symbols)
+
     def losses(self, names: DataFrame) -> DataFrame:
         """Add ``total_loss`` and ``mean_loss`` per character to the names of known categories."""
         known = names.withColumn("category_id", S.class_id("category", self.categories))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradframe import arrow
 from gradframe.kernels.layers import EMBED, Backward, Gradient, Layer, Stack, Weights
 from gradframe.kernels.losses import Loss, cross_entropy
-from gradframe.operators.vocabulary import embedding_lookup
+from gradframe.operators.vocabulary import Vocabulary, embedding_lookup, vocabulary_table
 from gradframe.runtime import broadcast_limit
 
 VECTOR_SCHEMA = "token_id bigint, vector array<double>"
@@ -167,6 +167,11 @@ class Model:
         firsts = spark.range(0, n_tokens, TOKENS_PER_DRAW)
         return cls(network, weights, firsts.mapInArrow(draw_rows, VECTOR_SCHEMA))
 
+    @property
+    def fixed_weights(self) -> Weights:
+        """The weights other than token vectors."""
+        return {name: values for name, values in self.weights.items() if name != EMBED}
+
     def vector_table(self, spark: SparkSession) -> DataFrame:
         """``token_id`` and ``vector`` of every token, wherever they are kept."""
         if self.vectors is not None:
@@ -174,6 +179,11 @@ class Model:
         vectors = self.weights[EMBED]
         return arrow.local_table(spark, [np.arange(len(vectors)), vectors], VECTOR_SCHEMA)
 
+    def named_vectors(self, spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+        """:meth:`vector_table` with each row's ``token``, null if the vocabulary has none."""
+        rows = self.vector_table(spark).join(vocabulary_table(spark, vocabulary), "token_id", "left")
+        return rows.select("token", "token_id", "vector")
+
     def transform(self, df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Replace the network's inputs by its outputs in every row, in double precision.
 

@@ -6,17 +6,18 @@ row stands for, if any), ``weights`` and ``bias`` (null where a layer has none).
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.kernels.layers import EMBED, Weights, bias_of
-from gradframe.models.network import MAX_WEIGHT_BYTES, Model
+from gradframe.kernels.layers import Weights, bias_of
+from gradframe.models.network import MAX_WEIGHT_BYTES
 from gradframe.operators.vocabulary import Vocabulary
 from gradframe.runtime import broadcast_limit, row_bytes
 from gradframe.sources.tables import SCHEMAS, read_as
@@ -69,31 +70,36 @@ def describe_layers(parameters: DataFrame) -> DataFrame:
     )
 
 
-def parameter_table(spark: SparkSession, model: Model, name: str) -> DataFrame:
-    """A model's weights as a parameter table, without row names."""
+def parameter_table(
+    spark: SparkSession, name: str, weights: Weights, **row_names: Sequence[str | None]
+) -> DataFrame:
+    """In-memory weights as the rows of model ``name``, with the given layers' row names."""
     rows = []
-    for layer, weights in model.weights.items():
-        if weights.ndim == 2 and layer != EMBED:
-            biases = model.weights.get(bias_of(layer), [None] * len(weights))
-            rows += [(name, layer, no, None, *unit) for no, unit in enumerate(zip(weights, biases))]
-    table = arrow.local_rows(spark, rows, SCHEMAS["model_weights"])
-    if model.vectors is None and EMBED not in model.weights:
-        return table
-    vectors = model.vector_table(spark).select(
+    for layer in (layer for layer, values in weights.items() if values.ndim == 2):
+        blank = [None] * len(weights[layer])
+        units = zip(row_names.get(layer, blank), weights[layer], weights.get(bias_of(layer), blank))
+        rows += [(name, layer, row_no, *unit) for row_no, unit in enumerate(units)]
+    return arrow.local_rows(spark, rows, SCHEMAS["model_weights"])
+
+
+def token_layer(name: str, layer: str, rows: DataFrame) -> DataFrame:
+    """A table of ``token``, ``token_id``, ``vector`` and maybe ``bias`` as a layer of a model."""
+    bias = F.col("bias") if "bias" in rows.columns else F.lit(None)
+    return rows.select(
         F.lit(name).alias("model"),
-        F.lit(EMBED).alias("layer"),
+        F.lit(layer).alias("layer"),
         F.col("token_id").cast("int").alias("row_no"),
+        F.col("token").alias("row_name"),
         F.col("vector").cast("array<float>").alias("weights"),
+        bias.cast("float").alias("bias"),
     )
-    return table.unionByName(vectors, allowMissingColumns=True)
 
 
-def with_row_names(parameters: DataFrame, names: DataFrame) -> DataFrame:
-    """Take ``row_name`` from a table of ``layer``, ``row_no`` and ``row_name``."""
-    named = parameters.drop("row_name").join(
-        names.select("layer", "row_no", "row_name"), ["layer", "row_no"], "left"
-    )
-    return named.select(*parameters.columns)
+def with_unknown_row(rows: DataFrame, vector: np.ndarray) -> DataFrame:
+    """Move all token ids up by one and give id 0, which stands for unknown tokens, a vector."""
+    schema = "token string, token_id bigint, vector array<double>"
+    unknown = arrow.local_rows(rows.sparkSession, [(None, 0, vector)], schema)
+    return unknown.unionByName(rows.withColumn("token_id", F.col("token_id") + 1))
 
 
 @dataclass(frozen=True)
@@ -101,6 +107,7 @@ class SavedModel:
     """One model of a parameter table, with those layers in memory that are measured to fit."""
 
     rows: DataFrame
+    layers: Collection[str]
     weights: Weights
     row_names: dict[str, list[str | None]]
 
@@ -113,7 +120,7 @@ class SavedModel:
             raise ValueError(f"there is no model {name}")
         _reject(layers)
         sizes = {layer.layer: layer.bytes for layer in layers}
-        if sum(sizes[layer] for layer in growing) > broadcast_limit(parameters.sparkSession):
+        if sum(sizes.get(layer, 0) for layer in growing) > broadcast_limit(parameters.sparkSession):
             sizes = {layer: size for layer, size in sizes.items() if layer not in growing}
         if sum(sizes.values()) > MAX_WEIGHT_BYTES:
             raise ValueError(f"model {name} is too large to send to every task")
@@ -126,7 +133,7 @@ class SavedModel:
             weights[layer] = arrow.matrix(units["weights"].combine_chunks())
             if units["bias"].null_count < len(units):
                 weights[bias_of(layer)] = units["bias"].fill_null(0).to_numpy().astype(np.float64)
-        return cls(rows, weights, row_names)
+        return cls(rows, {layer.layer for layer in layers}, weights, row_names)
 
     def layer(self, layer: str) -> DataFrame:
         """A layer as ``token``, ``token_id``, ``vector`` and ``bias``, in double precision."""
@@ -141,4 +148,5 @@ class SavedModel:
         """The named rows of a layer, with their row numbers as ids."""
         if layer not in self.row_names:
             return self.layer(layer).select("token", "token_id")
-        return {name: no for no, name in enumerate(self.row_names[layer]) if name is not None}
+        names = pa.array(self.row_names[layer], pa.string())
+        return pa.table({"token": names, "token_id": np.arange(len(names))}).drop_null()

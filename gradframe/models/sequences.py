@@ -25,7 +25,7 @@ LEAD_IN_STEPS = 16
 # Training runs in single precision, whose squares overflow beyond this.
 TRAINING_RANGE = 1e9
 
-SCHEDULE = Schedule(Adam(0.01), epochs=2, batch_size=16, min_updates=150, max_norm=1.0)
+SCHEDULE = Schedule(Adam(0.01), batch_size=16, min_updates=150, max_norm=1.0)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe import arrow
@@ -16,7 +16,7 @@ from gradframe.kernels.layers import EMBED, Dense, Embedding
 from gradframe.kernels.losses import cross_entropy
 from gradframe.kernels.recurrent import Lstm
 from gradframe.models.network import Evaluation, Model, Network
-from gradframe.models.parameters import SavedModel
+from gradframe.models.parameters import SavedModel, parameter_table, token_layer, with_unknown_row
 from gradframe.operators.vocabulary import UNKNOWN, Vocabulary, encode_tokens
 from gradframe.training.schedule import Adam, Schedule
 from gradframe.training.trainer import Trainer
@@ -24,7 +24,7 @@ from gradframe.training.trainer import Trainer
 # Determiner, noun and verb, in id order.
 TAGS = ("DET", "NN", "V")
 
-SCHEDULE = Schedule(Adam(0.03), epochs=3, batch_size=32, min_updates=100)
+SCHEDULE = Schedule(Adam(0.03), batch_size=32, min_updates=100)
 
 
 def sentence_status(tags: Sequence[str] = TAGS) -> Column:
@@ -101,6 +101,14 @@ class Tagger:
         model = Model(network, saved.weights, vectors)
         return cls(model, saved.vocabulary(EMBED), saved.row_names["out"], unknown=0)
 
+    def parameters(self, spark: SparkSession, name: str = "tagger") -> DataFrame:
+        """The parameter table for :meth:`load`."""
+        rows = self.model.named_vectors(spark, self.vocabulary)
+        if self.unknown == UNKNOWN:
+            rows = with_unknown_row(rows, np.zeros(self.model.network.vector_width))
+        fixed = parameter_table(spark, name, self.model.fixed_weights, out=self.tags)
+        return fixed.union(token_layer(name, EMBED, rows))
+
     def trainer(self, sentences: DataFrame, key: Sequence[str], schedule: Schedule) -> Trainer:
         """A training run from these weights on the sentences whose status is ``ok``."""
         sound = sentences.where(sentence_status(self.tags) == "ok")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 from typing import Protocol
 
 import numpy as np
@@ -39,7 +39,7 @@ STATE_SCHEMA = "seq_id bigint, n_steps bigint, last_step bigint, state array<dou
 SAME_STATE = 1e-13
 GUESSING_PASSES = 4
 SEGMENT_STEPS = 256
-BATCHES_PER_SLAB = 8
+SLAB_BYTES = 4 << 20
 
 
 class Recurrence(Protocol):
@@ -158,7 +158,8 @@ def _scan_part(
     entries: Mapping[int, _Progress],
 ) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray], _Progress]]:
     """Stream a part in slabs of bounded size; yield each with its new columns and its exit."""
-    slabs = (pa.concat_batches(group) for group in batched(batches, BATCHES_PER_SLAB))
+    arrow.recycle_memory()
+    slabs = arrow.merged(batches, SLAB_BYTES)
     carried = None
     for number, (slab, following) in enumerate(pairwise(chain(slabs, [None]))):
         part = slab[SLOT][0].as_py() >> ROW_BITS

@@ -19,10 +19,6 @@ def _mean(value: Column) -> Column:
     return F.avg(F.rint(value)) + F.avg(value - F.rint(value))
 
 
-def _standard(value: Column, mean: Column, variance: Column, scale: float, shift: float) -> Column:
-    return (value - mean) / F.sqrt(variance + EPSILON) * scale + shift
-
-
 def channel_rows(df: DataFrame, bands: Sequence[str]) -> DataFrame:
     """One row per band, with its ``channel`` from 0 and its ``values``."""
     return df.select(
@@ -46,11 +42,11 @@ def standardize_channels(
     shift: float = 0.0,
 ) -> DataFrame:
     """Add to :func:`channel_rows` their channel's moments and their ``scaled`` values."""
-    joined = lookup(channels, pin(channel_moments(channels, by)), [*by, "channel"], key)
-    mean, variance = F.col("channel_mean"), F.col("channel_variance")
-    return joined.withColumn(
-        "scaled", F.transform("values", lambda x: _standard(x, mean, variance, scale, shift))
-    )
+    factor = scale / F.sqrt(F.col("channel_variance") + EPSILON)
+    moments = pin(channel_moments(channels, by).withColumn("_factor", factor))
+    scaled = F.transform("values", lambda x: (x - F.col("channel_mean")) * F.col("_factor") + shift)
+    joined = lookup(channels, moments, [*by, "channel"], key)
+    return joined.withColumn("scaled", scaled).drop("_factor")
 
 
 def standardize_features(
@@ -64,15 +60,14 @@ def standardize_features(
 ) -> DataFrame:
     """Add ``scaled``: each of the ``width`` positions standardised by its own moments."""
     positions = [F.col(vector)[place] for place in range(width)]
-    moments = F.array(
-        *(F.struct(_mean(x).alias("mean"), F.var_pop(x).alias("variance")) for x in positions)
+    moments = F.struct(
+        F.array(*map(_mean, positions)).alias("mean"),
+        F.array(*(scale / F.sqrt(F.var_pop(x) + EPSILON) for x in positions)).alias("factor"),
     ).alias("_moments")
     if by:
         joined = lookup(df, pin(df.groupBy(*by).agg(moments)), by, key)
     else:
         joined = df.withColumn("_moments", df.agg(moments).scalar())
-    scaled = (
-        _standard(x, F.col("_moments")[i]["mean"], F.col("_moments")[i]["variance"], scale, shift)
-        for i, x in enumerate(positions)
-    )
+    mean, factor = F.col("_moments.mean"), F.col("_moments.factor")
+    scaled = ((x - mean[place]) * factor[place] + shift for place, x in enumerate(positions))
     return joined.select(*df.columns, F.array(*scaled).alias("scaled"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from gradframe.operators.joins import lookup
 from gradframe.operators.numbering import number_rows
 from gradframe.runtime import fits_broadcast
 
-Vocabulary = DataFrame | Mapping[str, int]
+# A table of any size, or one already measured to be small and loaded.
+Vocabulary = DataFrame | pa.Table
 
 UNKNOWN = -1
 # Sketches of 2^15 registers count distinct values with a standard error of 0.6%.
@@ -24,9 +26,8 @@ SKETCH_BITS = 15
 
 def vocabulary_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     """Just ``token`` and ``token_id``, as a table."""
-    if isinstance(vocabulary, DataFrame):
-        return vocabulary.select("token", F.col("token_id").cast("bigint")).dropna()
-    return arrow.local_rows(spark, list(vocabulary.items()), "token string, token_id bigint")
+    table = vocabulary if isinstance(vocabulary, DataFrame) else spark.createDataFrame(vocabulary)
+    return table.select("token", F.col("token_id").cast("bigint")).dropna()
 
 
 def union_corpora(*corpora: DataFrame) -> DataFrame:
@@ -107,22 +108,20 @@ def _replace_elements(
     return df.join(rebuilt, list(key), "left").withColumn(name, F.coalesce(name, F.array()))
 
 
-def _encode_in_place(
-    df: DataFrame, vocabulary: Mapping[str, int], unknown: int | None, tokens: str
-) -> DataFrame:
-    shared = df.sparkSession.sparkContext.broadcast(dict(vocabulary))
+def _encode_in_place(df: DataFrame, known: pa.Table, unknown: int | None, tokens: str) -> DataFrame:
+    shared = df.sparkSession.sparkContext.broadcast(known.combine_chunks())
 
     def encode(batch: pa.RecordBatch) -> list[pa.Array]:
-        known = shared.value
-        coded = batch[tokens].flatten().dictionary_encode(null_encoding="encode")
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = [known.get(token, unknown) for token in distinct]
-        if unknown is None and None in ids:
-            raise ValueError(f"unknown token: {distinct[ids.index(None)]}")
-        values = np.array(ids, np.int64)[coded.indices.to_numpy()]
-        return [arrow.lists(values, arrow.lengths(batch[tokens]))]
+        found = batch[tokens].flatten()
+        places = pc.index_in(found, shared.value["token"])
+        if unknown is None and places.null_count:
+            raise ValueError(f"unknown token: {found.filter(places.is_null())[0]}")
+        ids = shared.value["token_id"].combine_chunks().take(places).fill_null(unknown)
+        return [arrow.lists(ids, arrow.lengths(batch[tokens]))]
 
-    return arrow.add_columns(df, encode, "token_ids array<bigint>", [tokens])
+    # Each slice hashes the vocabulary anew, so it holds more tokens than the vocabulary does.
+    slice_values = max(2 * len(known), 1 << 17)
+    return arrow.add_columns(df, encode, "token_ids array<bigint>", [tokens], slice_values)
 
 
 def encode_tokens(
@@ -144,7 +143,7 @@ def encode_tokens(
             failure = F.raise_error(F.format_string("unknown token: %s", "token"))
             token_id = F.coalesce("token_id", failure if unknown is None else F.lit(unknown))
             return _replace_elements(df, key, tokens, table, token_id, "token_ids").drop(tokens)
-        vocabulary = dict(zip(*table.toArrow().to_pydict().values(), strict=True))
+        vocabulary = table.toArrow()
     return _encode_in_place(df, vocabulary, unknown, tokens)
 
 

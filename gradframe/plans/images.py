@@ -21,8 +21,8 @@ from gradframe.plans.inputs import (
     parameters,
     radar_scenes,
 )
-from gradframe.runtime import scratch_path
-from gradframe.sources.band_json import BAND_SHAPE, BANDS, unusable_scenes
+from gradframe.runtime import filter_in_place, scratch_path, spread
+from gradframe.sources.band_json import BAND_SHAPE, BANDS, is_usable, unusable_scenes
 from gradframe.sources.idx import image_records
 from gradframe.sources.tables import read_table, write_table
 
@@ -75,15 +75,21 @@ def digit_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return continue_digit_training(*run)
 
 
+def _usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable scenes with their copies, for work whose result is smaller to shuffle than they are."""
+    return filter_in_place(spread(read_table(spark, data_dir, "radar_scenes")), is_usable())
+
+
 def stack_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable scene as one 2x75x75 tensor; the others are set aside with their reason."""
     rejected = unusable_scenes(read_table(spark, data_dir, "radar_scenes"))
     write_table(rejected, scratch_path(spark, "rejected-scenes"))
-    return radar_scenes(spark, data_dir).select(
+    stacked = _usable_rows(spark, data_dir).select(
         "id",
         F.col("is_iceberg").alias("label"),
         tensors.stack_channels(*BANDS, shape=BAND_SHAPE).alias("image"),
     )
+    return stacked.dropDuplicates(["id"])
 
 
 STACKED_SCENES_SQL = f"""
@@ -142,7 +148,8 @@ USING (batch_id, channel)
 def max_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each radar band at half its resolution, by 2x2 block maxima."""
     pooled = tensors.max_pool("values", BAND_SHAPE).alias("pooled")
-    return _channels(radar_scenes(spark, data_dir)).select("id", "channel", pooled)
+    channels = _channels(_usable_rows(spark, data_dir)).select("id", "channel", pooled)
+    return channels.dropDuplicates(["id", "channel"])
 
 
 POOLED_CHANNELS_SQL = f"""
@@ -156,7 +163,8 @@ FROM ({CHANNELS_SQL})
 def score_radar_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable scene's iceberg probability under the saved model."""
     model = load_image_model(parameters(spark, data_dir), "radar_deep")
-    return iceberg_probability(radar_scenes(spark, data_dir).select("id", "split", *BANDS), model)
+    scenes = _usable_rows(spark, data_dir).select("id", "split", *BANDS)
+    return iceberg_probability(scenes, model).dropDuplicates(["id", "split"])
 
 
 def radar_wide_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

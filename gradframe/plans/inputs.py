@@ -27,7 +27,7 @@ WORDS_SQL = r"regexp_extract_all(text, '[^ \t-\r]+')"
 
 def name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the name files."""
-    return split_files(spread(read_table(spark, data_dir, "name_files")))
+    return spread(split_files(read_table(spark, data_dir, "name_files")))
 
 
 def file_names(spark: SparkSession, data_dir: str, alphabet: str = NAME_ALPHABET) -> DataFrame:

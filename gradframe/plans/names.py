@@ -22,7 +22,7 @@ from gradframe.plans.inputs import (
     name_lines,
     parameters,
 )
-from gradframe.runtime import spread, task_count
+from gradframe.runtime import scatter, spread
 from gradframe.sources.labeled_lines import NAME_KEY, names, split_files
 from gradframe.sources.tables import read_table
 
@@ -189,7 +189,7 @@ def name_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest languages of each requested name under the saved classifier."""
     classifier = NameClassifier.load(parameters(spark, data_dir))
-    requests = _requested_names(spark, data_dir).repartition(task_count(spark), "request_id")
+    requests = scatter(_requested_names(spark, data_dir), ["request_id"])
     scored = classifier.score(requests.withColumn("name", text.ascii_fold("name")))
     ranked = top_labels(scored, classifier.categories)
     return ranked.select("request_id", "rank", "category", "log_prob")

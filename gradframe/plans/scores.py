@@ -121,7 +121,7 @@ FROM ({JUDGED_SCORES_SQL}) WHERE usable GROUP BY task
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes for each task, with rates per true class."""
-    judged = metrics.judged_scores(read_table(spark, data_dir, "class_scores"))
+    judged = metrics.judged_scores(read_table(spark, data_dir, "class_scores")).distinct()
     classes = [(task, list(range(size))) for task, size in TASK_CLASSES.items()]
     grid = local_rows(spark, classes, "task string, classes array<bigint>")
     return metrics.confusion_rates(metrics.confusion_counts(judged, ["task"]), grid)
@@ -145,7 +145,7 @@ FROM (SELECT task, actual, predicted, coalesce(sum(n), 0)::BIGINT AS n
 def sampled_confusion(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The name task's confusion matrix, estimated from class-balanced draws."""
     judged = metrics.judged_scores(_task(read_table(spark, data_dir, "class_scores"), "name"))
-    draws = balanced_sample(judged, ["score_id"], "actual", CONFUSION_DRAWS, seed)
+    draws = balanced_sample(judged.distinct(), ["score_id"], "actual", CONFUSION_DRAWS, seed)
     return metrics.confusion_matrix(draws, range(TASK_CLASSES["name"]))
 
 

@@ -55,7 +55,7 @@ def approx_vocab_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocab_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the training and then the test sentences, numbered by first appearance."""
-    return corpus_vocabulary(read_table(spark, data_dir, "labelled_sentences")).select(
+    return corpus_vocabulary(spread(read_table(spark, data_dir, "labelled_sentences"))).select(
         "token",
         "token_id",
         S.class_name("source_no", ["train", "test"]).alias("first_split"),
@@ -80,7 +80,7 @@ def vocab_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved classifier's vocabulary as a stored table, grown by one merge per split."""
     path = scratch_path(spark, "vocabulary")
     start_vocabulary(_named_rows(spark, data_dir, "vocab", "token"), path)
-    sentences = read_table(spark, data_dir, "labelled_sentences")
+    sentences = spread(read_table(spark, data_dir, "labelled_sentences"))
     for split in ("train", "test"):
         merge_vocabulary(sentences.where(F.col("split") == split), split, path)
     return read_vocabulary(spark, path)

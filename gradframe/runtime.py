@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES_SETTING = "spark.gradframe.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 32
 
 SESSION_DEFAULTS = {
@@ -80,6 +80,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def scatter(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows evenly by their unique ``key`` before work that costs far more than a shuffle."""
+    return df.repartition(task_count(df.sparkSession), F.xxhash64(*key))
+
+
 def filter_in_place(df: DataFrame, condition: Column) -> DataFrame:
     """Filter on costly derived columns without computing them twice.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gradframe.arrow import local_table
 from gradframe.operators.numbering import number_runs, with_slots
+from gradframe.runtime import task_count
 
 Paths = str | Sequence[str]
 
@@ -31,16 +32,19 @@ def literal_path(path: str) -> str:
 
 
 def scan_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``path``, ``length`` and ``content`` of non-empty files; content is read only if selected."""
+    """``path``, ``length`` and ``content`` of non-empty files; content is read only if selected.
+
+    Spark would start a task for every few dozen files, however tiny, so tasks are merged.
+    """
     files = folder_reader(spark).format("binaryFile").load(paths)
-    return files.select(file_path().alias("path"), "length", "content")
+    return files.select(file_path().alias("path"), "length", "content").coalesce(task_count(spark))
 
 
 def empty_files(scan: DataFrame) -> DataFrame:
     """The rows that :func:`scan_files` lacks, because Spark lists empty files but skips them."""
     listed = [re.sub(r"^(\w+):///", r"\1:/", unquote(uri)) for uri in scan.inputFiles()]
     paths = local_table(scan.sparkSession, [listed], "path string")
-    return paths.join(scan.select("path").hint("shuffle_hash"), "path", "left_anti").select(
+    return paths.join(scan.select("path"), "path", "left_anti").select(
         "path", F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content")
     )
 

@@ -90,7 +90,7 @@ def labelled_records(files: DataFrame) -> DataFrame:
     """:func:`image_records` with a ``label``, null unless the shard has as many sound labels."""
     labels = _records(files, "labels", LABELS_HEADER_BYTES, 1, "label")
     labels = labels.withColumn("label", F.conv(F.hex("label"), 16, 10).cast("bigint"))
-    paired = _images(files).join(labels.hint("shuffle_hash"), [*RECORD_KEY, "count"], "left")
+    paired = _images(files).join(labels, [*RECORD_KEY, "count"], "left")
     return paired.select(*RECORD_KEY, "label", "pixels")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe.operators.numbering import number_rows
-from gradframe.runtime import filter_in_place
+from gradframe.runtime import filter_in_place, task_count
 from gradframe.sources.files import Paths, read_numbered_lines
 from gradframe.sources.tables import write_table
 
@@ -54,9 +54,8 @@ def parse_pixel_lines(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFra
     plain digits within range, and else ``ok``. Only ``ok`` lines have pixels or a label.
     """
     labelled = F.col("split") == "train"
-    width = schema.n_pixels + labelled.cast("int")
-    n_fields = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(","))) + 1
-    plain = F.col("_fits") & F.col("line").rlike(r"\A[0-9,]*+\z")
+    fits = F.array_size("_texts") == schema.n_pixels + labelled.cast("int")
+    plain = fits & F.col("line").rlike(r"\A[0-9,]*\z")
     # array_contains is null, not false, if an empty or overflowing field was cast to null.
     ok = (
         ~F.array_contains("_fields", -1)
@@ -66,11 +65,9 @@ def parse_pixel_lines(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFra
     accepted = F.col("status") == "ok"
     return (
         lines.where(_is_data())
-        .withColumn("_fits", n_fields == width)
-        .withColumn("_fields", F.when(plain, F.split("line", ",").try_cast("array<int>")))
-        .withColumn(
-            "status", F.when(~F.col("_fits"), "bad_width").when(ok, "ok").otherwise("bad_value")
-        )
+        .withColumn("_texts", F.split("line", ","))
+        .withColumn("_fields", F.when(plain, F.col("_texts").try_cast("array<int>")))
+        .withColumn("status", F.when(~fits, "bad_width").when(ok, "ok").otherwise("bad_value"))
         .select(
             *lines.columns,
             "status",
@@ -93,9 +90,13 @@ def bad_lines(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFrame:
 
 
 def ingest_pixel_lines(lines: DataFrame, output: str, schema: PixelSchema = DIGITS) -> DataFrame:
-    """Write the tables ``images`` and ``rejected`` under ``output``; return both as one."""
-    identified = lines.join(image_ids(lines), list(LINE_KEY))
-    images = write_table(good_images(identified, schema), f"{output}/images")
-    rejected = write_table(bad_lines(identified, schema), f"{output}/rejected")
-    both = images.withColumn("status", F.lit("ok")).unionByName(rejected, allowMissingColumns=True)
-    return both.select(*LINE_KEY, "split", "image_id", "status", "label", "pixels")
+    """Parse once and write one table per status, so the images are in ``<output>/status=ok``.
+
+    Only the bad lines keep their text. Returns all lines, with their ``image_id``.
+    """
+    tasks = task_count(lines.sparkSession)
+    identified = lines.repartition(tasks, *LINE_KEY).join(image_ids(lines), list(LINE_KEY))
+    parsed = parse_pixel_lines(identified, schema)
+    parsed = parsed.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
+    written = write_table(parsed, output, partition_by=["status"])
+    return written.select(*LINE_KEY, "split", "image_id", "status", "label", "pixels")

@@ -24,11 +24,13 @@ class SnapshotTable:
     path: str
     schema: str
 
-    def _complete(self) -> dict[int, str]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(self.path)}/v*/_SUCCESS")
+    def _complete(self, before: int | None = None) -> dict[int, str]:
+        """One folder for each complete version, in rising order."""
+        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(self.path)}/v[0-9]*/_SUCCESS")
         found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
         folders = sorted(status.getPath().getParent().getName() for status in found or [])
-        return {int(folder[1:].split("-")[0]): folder for folder in folders}
+        versions = {int(folder[1:].split("-")[0]): folder for folder in folders}
+        return {no: folder for no, folder in versions.items() if before is None or no < before}
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -42,12 +44,11 @@ class SnapshotTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current table, or the last one below version ``before``; empty if there is none."""
-        earlier = [name for no, name in self._complete().items() if before is None or no < before]
-        return self._read(earlier[-1:])
+        return self._read(list(self._complete(before).values())[-1:])
 
-    def read_all(self) -> DataFrame:
-        """Every version once, for a table whose versions are increments."""
-        return self._read(list(self._complete().values()))
+    def read_all(self, before: int | None = None) -> DataFrame:
+        """Every such version once, for a table whose versions are increments."""
+        return self._read(list(self._complete(before).values()))
 
     def write(self, df: DataFrame, version: int | None = None) -> None:
         """Store ``df`` as the given version, by default the next."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -40,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, f"{data_dir}/{table}.parquet", table)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's output in place of its earlier one, and return what was written."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,6 +36,20 @@ def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies of a row that lie in the same batch of a task, which needs no shuffle.
+
+    Stateful operators have no partial step of their own, so without this a row that was sent a
+    billion times would reach one task a billion times.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, output: str, keep_running: bool
 ) -> StreamingQuery:

@@ -21,8 +21,9 @@ from gradframe.operators.logs import BLOCK_STEPS, last_step, with_blocks
 from gradframe.operators.metrics import confusion_counts, judged_scores
 from gradframe.runtime import cached
 from gradframe.sources.snapshots import SnapshotTable, upsert
-from gradframe.streaming.feeds import read_feed, start
+from gradframe.streaming.feeds import read_feed, start, thin_copies
 
+ENTRY = np.dtype([("step", "<i8"), ("entry_id", "<i8"), ("loss", "<f8")])
 BLOCK_KEY = ("run_id", "block")
 CURVE_SCHEMA = "run_id bigint, block bigint, last_step bigint, mean_loss double"
 CELL_KEY = ("run_id", "task", "actual", "predicted")
@@ -33,16 +34,14 @@ def _update_block(
     key: tuple, entries: Iterator[pd.DataFrame], state: GroupState, every: int
 ) -> Iterator[pd.DataFrame]:
     """Keep the newest entry of each step of a block; its mean is null while any is lacking."""
-    known = pd.DataFrame({"step": [], "entry_id": []}, dtype=np.int64).assign(loss=np.nan)
-    if state.exists:
-        known = pd.DataFrame(
-            {name: np.frombuffer(data, known[name].dtype) for name, data in zip(known, state.get)}
-        )
+    known = np.frombuffer(state.get[0] if state.exists else b"", ENTRY)
     for arrived in entries:
-        merged = pd.concat([known, arrived[known.columns]]).sort_values(["step", "entry_id"])
-        known = merged.drop_duplicates("step", keep="last")
-    state.update(tuple(known[name].to_numpy().tobytes() for name in known))
-    mean_loss = known["loss"].mean() if known["loss"].count() == every else np.nan
+        arrivals = np.rec.fromarrays([arrived[name] for name in ENTRY.names], dtype=ENTRY)
+        merged = np.concatenate([known, arrivals])
+        newest_first = merged[np.argsort(merged["entry_id"])[::-1]]
+        known = newest_first[np.unique(newest_first["step"], return_index=True)[1]]
+    state.update((known.tobytes(),))
+    mean_loss = known["loss"].mean() if len(known) == every else np.nan
     yield pd.DataFrame([(*key, mean_loss)], columns=[*BLOCK_KEY, "mean_loss"])
 
 
@@ -56,10 +55,11 @@ def start_loss_curve(
     entries = with_blocks(read_feed(spark, feed, "training_log"), every).select(
         *BLOCK_KEY, "step", "entry_id", finite_or_null("loss").alias("loss")
     )
-    blocks = entries.groupBy(*BLOCK_KEY).applyInPandasWithState(
+    by_block = thin_copies(entries, "entry_id").groupBy(*BLOCK_KEY)
+    blocks = by_block.applyInPandasWithState(
         partial(_update_block, every=every),
         outputStructType="run_id bigint, block bigint, mean_loss double",
-        stateStructType="steps binary, entry_ids binary, losses binary",
+        stateStructType="entries binary",
         outputMode="update",
         timeoutConf="NoTimeout",
     )
@@ -84,7 +84,8 @@ def start_confusion_counts(
 ) -> StreamingQuery:
     """Maintain each run's counts of true against predicted class, counting every row once."""
     judged = judged_scores(read_feed(spark, feed, "class_scores"))
-    counts = confusion_counts(judged, ["run_id", "task"])
+    first = thin_copies(judged, "score_id").dropDuplicates(["score_id"])
+    counts = confusion_counts(first, ["run_id", "task"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table = SnapshotTable(batch.sparkSession, f"{output}/counts", COUNT_SCHEMA)

@@ -19,21 +19,32 @@ from gradframe.operators.sequences import (
     scan_sequences,
     sort_sequences,
 )
-from gradframe.runtime import cached
 from gradframe.sources.snapshots import SnapshotTable
 from gradframe.streaming.feeds import read_feed, start
 
-RESULT_SCHEMA = "reading_id bigint, seq_id bigint, step bigint, is_late boolean, state array<double>"
+RESULT_SCHEMA = (
+    "reading_id bigint, seq_id bigint, step bigint, arrived_at timestamp, is_late boolean, "
+    "state array<double>"
+)
+
+
+def _unanswered(readings: DataFrame, answered: DataFrame) -> DataFrame:
+    """Copies share their time of arrival, so Parquet's statistics rule out most old results."""
+    earliest = readings.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
+    recent = answered.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
+    return readings.join(recent, "reading_id", "left_anti")
 
 
 def advance_batch(batch: DataFrame, batch_id: int, machine: StateMachine, output: str) -> None:
-    """Score one batch from the states before it. Doing so again writes the same two snapshots."""
+    """Score one batch from what the batches before it wrote; doing so again writes the same."""
     states = SnapshotTable(batch.sparkSession, f"{output}/states", STATE_SCHEMA)
     results = SnapshotTable(batch.sparkSession, f"{output}/results", RESULT_SCHEMA)
-    stored = states.read(before=batch_id) if batch_id else None
-    with cached(batch) as readings:
-        parts = sort_sequences(readings, ARRIVAL_ORDER, stored)
-    results.write(scan_sequences(parts, machine).drop("arrived_at", "is_last"), batch_id)
+    readings, stored = batch.dropDuplicates(["reading_id"]), None
+    if batch_id > 0:
+        readings = _unanswered(readings, results.read_all(before=batch_id))
+        stored = states.read(before=batch_id)
+    scanned = scan_sequences(sort_sequences(readings, ARRIVAL_ORDER, stored), machine)
+    results.write(scanned.drop("is_last"), batch_id)
     states.write(final_states(results.read(before=batch_id + 1), stored), batch_id)
 
 
@@ -45,14 +56,12 @@ def start_recurrent_states(
     A reading whose sequence has already reached its step is flagged as late and changes nothing.
     """
     usable = read_feed(spark, feed, "sequence_steps").where(all_finite("x", machine.layer.inputs))
-    writer = (
-        usable.drop("target")
-        .dropDuplicates(["reading_id"])
-        .writeStream.foreachBatch(lambda batch, no: advance_batch(batch, no, machine, output))
+    writer = usable.drop("target").writeStream.foreachBatch(
+        lambda batch, batch_id: advance_batch(batch, batch_id, machine, output)
     )
     return start(spark, writer, output, keep_running)
 
 
 def read_recurrent_states(spark: SparkSession, output: str) -> DataFrame:
     """Every reading scored so far, with ``is_late`` and the ``state`` after it."""
-    return SnapshotTable(spark, f"{output}/results", RESULT_SCHEMA).read_all()
+    return SnapshotTable(spark, f"{output}/results", RESULT_SCHEMA).read_all().drop("arrived_at")

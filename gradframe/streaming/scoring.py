@@ -10,9 +10,9 @@ from gradframe.functions.text import ascii_fold
 from gradframe.models.images import classify_digits
 from gradframe.models.names import NameClassifier
 from gradframe.models.network import Model
-from gradframe.runtime import task_count
+from gradframe.runtime import scatter
 from gradframe.sources.pixel_csv import LINE_KEY, bad_lines, good_images
-from gradframe.streaming.feeds import read_feed, start
+from gradframe.streaming.feeds import read_feed, start, thin_copies
 
 LINE_SCHEMA = (
     "file_name string, line_no bigint, predicted bigint, probability double, line string, "
@@ -25,7 +25,7 @@ def start_digit_labels(
     spark: SparkSession, feed: str, output: str, model: Model, keep_running: bool = False
 ) -> StreamingQuery:
     """Label the images in a feed of pixel lines; bad lines are kept with their text and reason."""
-    lines = read_feed(spark, feed, "digit_lines").repartition(task_count(spark), *LINE_KEY)
+    lines = scatter(read_feed(spark, feed, "digit_lines"), LINE_KEY)
     labels = classify_digits(good_images(lines).select(*LINE_KEY, "pixels"), model)
     outcomes = labels.withColumn("status", F.lit("ok")).unionByName(
         bad_lines(lines).drop("split"), allowMissingColumns=True
@@ -55,7 +55,7 @@ def start_name_answers(
 ) -> StreamingQuery:
     """Answer each request that has a name once, however often or late it arrives."""
     requests = read_feed(spark, feed, "name_requests").where(F.isnotnull("name"))
-    first = requests.select("request_id", "name").dropDuplicates(["request_id"])
+    first = thin_copies(requests.select("request_id", "name"), "request_id").dropDuplicates(["request_id"])
     answers = classifier.classify(first.withColumn("name", ascii_fold("name"))).select(
         "request_id", F.col("predicted").alias("category"), "probability"
     )

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradframe.arrow import recycle_memory
 from gradframe.functions.random import random_bits
 from gradframe.models.network import Model
 from gradframe.runtime import cached, pin, row_bytes, task_count
@@ -42,6 +43,7 @@ def _pack(key: tuple[pa.Scalar], examples: pa.Table) -> pa.Table:
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The lanes of a task, one at a time."""
+    recycle_memory()
     for batch in batches:
         for lane, packed in zip(batch["lane"], batch["examples"], strict=True):
             yield lane.as_py(), pa.ipc.open_stream(packed.as_buffer()).read_next_batch()

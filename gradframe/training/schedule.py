@@ -47,7 +47,8 @@ class Schedule:
     Without a ``batch_size`` every update uses the exact gradient of the whole table, in double
     precision, and an epoch is one update. With one, the examples are dealt into at least ``lanes``
     lanes. Each makes its own mini-batch updates in single precision, and every ``sync_every``
-    updates the lanes are averaged (local SGD; Stich 2019). One lane is plain serial training.
+    updates the lanes are averaged (local SGD; Stich 2019). A long run averages less often, so that
+    it takes at most ``max_syncs`` Spark jobs. One lane is plain serial training.
 
     An epoch visits every example once. A small table gets more than ``epochs`` of them if it takes
     that to reach ``min_updates``. ``max_norm`` clips the gradient of a mini-batch. With ``ramp``
@@ -60,6 +61,7 @@ class Schedule:
     batch_size: int | None = None
     min_updates: int = 0
     sync_every: int = 50
+    max_syncs: int = 16
     lanes: int = 8
     max_norm: float | None = None
     ramp: bool = True
@@ -68,8 +70,9 @@ class Schedule:
     def __post_init__(self):
         if min(self.epochs, self.min_updates, self.seed) < 0:
             raise ValueError("epochs, min_updates and seed must not be negative")
-        if min(self.sync_every, self.lanes, 1 if self.batch_size is None else self.batch_size) < 1:
-            raise ValueError("batch_size, sync_every and lanes must be positive")
+        sizes = (self.batch_size, self.sync_every, self.max_syncs, self.lanes)
+        if any(size is not None and size < 1 for size in sizes):
+            raise ValueError("batch_size, sync_every, max_syncs and lanes must be positive")
 
     def optimizer_at(self, update: int, total_updates: int) -> GradientDescent | Adam:
         """The optimiser with its rate for a mini-batch update, counted from 0."""

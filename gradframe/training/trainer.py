@@ -74,9 +74,10 @@ class Trainer:
         """Train until that many updates are made, by default to the end of the schedule."""
         schedule = self._schedule
         until = self.total_updates if until is None else min(until, self.total_updates)
+        stride = max(schedule.sync_every, math.ceil(self.total_updates / schedule.max_syncs))
         while self.updates < until:
             if schedule.batch_size:
-                updates = range(self.updates, min(self.updates + schedule.sync_every, until))
+                updates = range(self.updates, min(self.updates + stride, until))
                 work = LocalUpdates(
                     self._network, schedule, updates, self._per_epoch, self.total_updates
                 )
@@ -123,7 +124,7 @@ class Trainer:
         """Store weights, optimiser state and log as one snapshot, numbered by the updates made."""
         history = [(HISTORY, no, entry) for no, entry in enumerate(self._history)]
         state = self._exchange.snapshot().union(local_rows(self._spark, history, STATE_SCHEMA))
-        SnapshotTable(self._spark, path, STATE_SCHEMA).write(state.hint("rebalance"), self.updates)
+        SnapshotTable(self._spark, path, STATE_SCHEMA).write(state, self.updates)
 
     def resume(self, path: str) -> None:
         """Continue from the last complete snapshot under ``path``, if there is one."""

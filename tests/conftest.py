@@ -14,7 +14,8 @@ def spark():
     session = build_session(
         "gradframe-tests",
         {
-            "spark.master": "local[*]",
+            # Like a cluster, try a failed task again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
         },

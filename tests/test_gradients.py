@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from gradframe import arrow
-from gradframe.kernels.layers import EMBED, Dense, MaxPool, Rows, Sigmoid, Tanh
+from gradframe.kernels.layers import EMBED, ConvBlock, Dense, Rows, Sigmoid, Tanh
 from gradframe.kernels.losses import squared_error
 from gradframe.models.bag_of_words import BagOfWords
 from gradframe.models.images import PRESETS
@@ -74,7 +74,8 @@ def test_gradient(case):
 
 
 def test_tied_pooling_cells_share_one_slope():
-    pooled, backward = MaxPool()({}, np.ones((1, 3, 3, 1)))
+    identity = {"conv": np.ones((1, 1)), "conv.bias": np.zeros(1)}
+    pooled, backward = ConvBlock("conv", 1, 1, size=1)(identity, np.ones((1, 3, 3, 1)))
     assert pooled.shape == (1, 1, 1, 1)
     assert backward(np.full(pooled.shape, 5.0), {}).sum() == 5
 

@@ -49,15 +49,21 @@ def feed(lengths, step_of=lambda no: 2 * no):
     ]
 
 
+@pytest.fixture(params=["one slab", "many slabs"])
+def slabs(request, spark, monkeypatch):
+    if request.param == "many slabs":
+        monkeypatch.setattr(sequences, "SLAB_BYTES", 2000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        yield
+
+
 @pytest.mark.parametrize("memory", [0.5, 0.99, 1.0])
-@pytest.mark.parametrize("arrow_rows", [7, 10_000])
-def test_long_sequences_are_split_and_still_exact(spark, memory, arrow_rows):
+def test_long_sequences_are_split_and_still_exact(spark, memory, slabs):
     rows = feed([3, 1, 9000, 40, 4000, 1])
     parts = sort_sequences(spark.createDataFrame(rows, STEPS))
     sizes = [size for _, size in tuples(parts.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < len(rows) / 4
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": arrow_rows}):
-        assert_rows(scan_sequences(parts, decaying_sum(memory)), one_by_one(rows, memory))
+    assert_rows(scan_sequences(parts, decaying_sum(memory)), one_by_one(rows, memory))
 
 
 def test_a_forgetful_recurrence_settles_in_two_passes(spark, monkeypatch):
@@ -72,14 +78,13 @@ def test_a_forgetful_recurrence_settles_in_two_passes(spark, monkeypatch):
     [lambda no: no + 5 * (no % 3), lambda no: 2500 if no == 10 else no, lambda no: no % 400],
     ids=["jitter", "early leap", "restarts"],
 )
-def test_late_steps_and_stored_states(spark, step_of):
+def test_late_steps_and_stored_states(spark, step_of, slabs):
     rows = feed([5, 3000, 2, 900], step_of)
     stored = [(0, 1, 1000, [3.0]), (1, 4, 3, [-2.0]), (3, 1, 700, [1.0]), (9, 1, 0, [0.0])]
     parts = sort_sequences(
         spark.createDataFrame(rows, STEPS), ["arrival"], spark.createDataFrame(stored, STATE_SCHEMA)
     )
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 11}):
-        assert_rows(scan_sequences(parts, decaying_sum(1.0)), one_by_one(rows, 1.0, stored))
+    assert_rows(scan_sequences(parts, decaying_sum(1.0)), one_by_one(rows, 1.0, stored))
 
 
 def test_no_steps_give_no_rows(spark):

@@ -48,7 +48,7 @@ def test_pixel_files_become_images_and_rejects(spark, tmp_path):
             (1, 4, "ok", 0, [3, 4]),
         ],
     )
-    rejected = spark.read.parquet(f"{tmp_path}/out/rejected").select("line", "status")
+    rejected = spark.read.parquet(f"{tmp_path}/out").where("status <> 'ok'").select("line", "status")
     assert_rows(rejected, [("7,1", "bad_width"), ("1,2,256", "bad_value")])
 
 
