@@ -63,10 +63,13 @@ def judge_digit_preset(
     return _predictions(images, model).select(*LINE_KEY, "role", "actual", "predicted")
 
 
-def classify_digit_rows(files: DataFrame, output: str, schedule: Schedule | None = None) -> DataFrame:
+def classify_digit_rows(
+    files: DataFrame, output: str, schedule: Schedule | None = None
+) -> DataFrame:
     """Train the row-by-row LSTM on binary digit files and predict every image in them.
 
-    Writes ``rejected`` files with their reason, the ``training_log``, ``model`` and ``predictions``.
+    Writes ``rejected`` files with their reason, the ``training_log``, the ``model`` and the
+    ``predictions``.
     """
     write_table(faulty_files(files), f"{output}/rejected")
     images = pin(labelled_records(files))

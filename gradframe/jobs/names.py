@@ -66,8 +66,10 @@ def classify_names(
     asked = requests.select(ascii_fold("name").alias("name")).where(F.col("name") != "")
     distinct = known.select("name").union(asked).distinct()
     scored = classifier.score(scatter(distinct, ["name"]))
-    ranked = top_labels(scored, classifier.categories).select("name", "rank", "category", "log_prob")
-    return write_table(ranked, f"{output}/predictions")
+    ranked = top_labels(scored, classifier.categories)
+    return write_table(
+        ranked.select("name", "rank", "category", "log_prob"), f"{output}/predictions"
+    )
 
 
 def name_prompts(writer: NameWriter, requests: DataFrame) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradframe.arrow import local_rows
-from gradframe.models.images import PRESETS, iceberg_probability, radar_images, untrained_radar_model
+from gradframe.models.images import (
+    PRESETS,
+    iceberg_probability,
+    radar_images,
+    untrained_radar_model,
+)
 from gradframe.models.network import Model
 from gradframe.models.parameters import parameter_table, save_parameters
 from gradframe.operators.metrics import accuracy_and_loss
@@ -41,7 +46,7 @@ def _probabilities(scenes: DataFrame, model: Model) -> DataFrame:
 def predict_icebergs(
     scenes: DataFrame, output: str, preset: str = "radar_deep", schedule: Schedule | None = None
 ) -> DataFrame:
-    """Train on four fifths of the labelled scenes, and give those and the test scenes a probability.
+    """Train on four fifths of the labelled scenes, then score all of them and the test scenes.
 
     Writes ``rejected`` scenes with their reason, the ``training_log``, the ``validation_log`` of
     holdout accuracy and loss, the ``model``, all ``predictions`` and ``probabilities``, the CSV of
@@ -69,12 +74,14 @@ def predict_icebergs(
         test.select("id", *BANDS, F.lit("test").alias("role")), allowMissingColumns=True
     )
     predictions = write_table(_probabilities(with_roles, model), f"{output}/predictions")
-    answers = predictions.where(F.col("role") == "test").withColumnRenamed("probability", "is_iceberg")
-    write_probability_csv(answers, f"{output}/probabilities")
+    answers = predictions.withColumnRenamed("probability", "is_iceberg")
+    write_probability_csv(answers.where(F.col("role") == "test"), f"{output}/probabilities")
     return predictions
 
 
-def judge_radar_preset(scenes: DataFrame, preset: str, schedule: Schedule | None = None) -> DataFrame:
+def judge_radar_preset(
+    scenes: DataFrame, preset: str, schedule: Schedule | None = None
+) -> DataFrame:
     """Train on four fifths of the labelled scenes; score all of them, each with its ``role``."""
     schedule = schedule or PRESETS[preset].schedule
     labelled = _labelled_scenes(scenes, schedule.seed)

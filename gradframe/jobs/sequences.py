@@ -1,4 +1,4 @@
-"""Jobs on a feed of numeric readings: ``reading_id``, ``arrived_at``, ``seq_id``, ``step``, ``x``."""
+"""Jobs on numeric readings: ``reading_id``, ``arrived_at``, ``seq_id``, ``step``, ``x``."""
 
 from __future__ import annotations
 

@@ -53,7 +53,9 @@ def train_tagger(sentences: DataFrame, output: str, schedule: Schedule = SCHEDUL
         given = F.when(status == "ok", F.col("tags")).otherwise(F.array())
         tagged = tagger.tag(sentences.where(status != "bad_tokens"), KEY, given)
         scores = [F.col("tag").alias("predicted"), S.log_softmax("scores").alias("log_probs")]
-        return write_table(tagged.select(*KEY, "pos", "token", "actual", *scores), f"{output}/{name}")
+        return write_table(
+            tagged.select(*KEY, "pos", "token", "actual", *scores), f"{output}/{name}"
+        )
 
     untrained = Tagger.untrained(vocabulary, seed=schedule.seed)
     report(untrained, "before_training")

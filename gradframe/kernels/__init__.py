@@ -1 +1 @@
-"""The NumPy arithmetic that tasks run on a slice of rows; Spark has no convolution or recurrence."""
+"""What tasks compute on a slice of rows with NumPy, as Spark has no convolution or recurrence."""

@@ -42,7 +42,9 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * z)
 
 
-def affine_weights(rng: np.random.Generator, name: str, rows: int, width: int, bound: float) -> Weights:
+def affine_weights(
+    rng: np.random.Generator, name: str, rows: int, width: int, bound: float
+) -> Weights:
     """Uniform weights within ``bound`` and zero biases."""
     return {name: rng.uniform(-bound, bound, (rows, width)), bias_of(name): np.zeros(rows)}
 
@@ -231,7 +233,7 @@ class Flatten(Layer):
 
 
 def _distinct(ids: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and each id's place among them; counting beats sorting when they are dense."""
+    """The distinct ids and each id's place among them; for dense ids counting beats sorting."""
     if bound > 4 * len(ids):
         return np.unique(ids, return_inverse=True)
     seen = np.bincount(ids, minlength=bound) > 0

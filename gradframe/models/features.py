@@ -23,7 +23,7 @@ def conv_features(
     padding: int = 0,
     divisor: float = 1.0,
 ) -> DataFrame:
-    """Replace a flat image by ``features``: a filter bank's responses after ReLU and 2x2 pooling."""
+    """Replace a flat image by ``features``: a filter bank's responses after ReLU and pooling."""
     filters, biases = weights[layer], weights[bias_of(layer)]
     size = round((filters.shape[1] / shape[0]) ** 0.5)
     layers, _ = conv_layers(shape, [len(filters)], size, padding)

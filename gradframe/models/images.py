@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradframe import arrow
 from gradframe.functions import scores as S
 from gradframe.functions.tensors import PIXEL_MAX, concat_features
 from gradframe.kernels import layers as L

@@ -9,7 +9,6 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ SCHEDULE = Schedule(Adam(0.05), epochs=300, batch_size=N_CONTEXTS, sync_every=30
 
 
 class LetterLstm(Network):
-    """Three numbers per letter, a 10-unit LSTM over the context, and scores from its last output."""
+    """Three numbers per letter, a 10-unit LSTM over the context, scores from its last output."""
 
     inputs = ("context",)
     targets = ("counts",)

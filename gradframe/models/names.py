@@ -254,11 +254,13 @@ class NameWriter:
         """Add ``total_loss`` and ``mean_loss`` per character to the names of known categories."""
         known = names.withColumn("category_id", S.class_id("category", self.categories))
         known = known.where(F.isnotnull("category_id"))
-        scored = self.model.transform(known.withColumn("char_ids", char_ids("name", WRITER_ALPHABET)))
+        scored = self.model.transform(
+            known.withColumn("char_ids", char_ids("name", WRITER_ALPHABET))
+        )
         return scored.withColumn("mean_loss", F.col("total_loss") / F.length("name"))
 
     def prompts(self, requests: DataFrame) -> DataFrame:
-        """A row per ``pos`` and ``start_letter`` of ``start_letters``, with a ``reason`` if unfit."""
+        """Split ``start_letters`` into ``pos`` and ``start_letter``, with a ``reason`` if unfit."""
         letters = F.posexplode(characters("start_letters")).alias("pos", "start_letter")
         known = F.isnotnull(S.class_id("category", self.categories))
         reason = F.when(~known, "unknown_category").when(

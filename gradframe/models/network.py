@@ -181,7 +181,8 @@ class Model:
 
     def named_vectors(self, spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
         """:meth:`vector_table` with each row's ``token``, null if the vocabulary has none."""
-        rows = self.vector_table(spark).join(vocabulary_table(spark, vocabulary), "token_id", "left")
+        tokens = vocabulary_table(spark, vocabulary)
+        rows = self.vector_table(spark).join(tokens, "token_id", "left")
         return rows.select("token", "token_id", "vector")
 
     def transform(self, df: DataFrame, key: Sequence[str] = ()) -> DataFrame:

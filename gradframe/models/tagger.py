@@ -93,12 +93,12 @@ class Tagger:
 
     @classmethod
     def load(cls, parameters: DataFrame, name: str = "tagger") -> Tagger:
-        """From the layers ``embed``, whose row 0 stands for unknown tokens, ``lstm`` and ``out``."""
+        """From the layers ``embed``, whose row 0 is for unknown tokens, ``lstm`` and ``out``."""
         saved = SavedModel.load(parameters, name, growing=[EMBED])
         n_tags, units = saved.weights["out"].shape
         network = TaggerLstm(n_tags, saved.weights["lstm"].shape[1] - units, units)
-        vectors = None if EMBED in saved.weights else saved.layer(EMBED).select("token_id", "vector")
-        model = Model(network, saved.weights, vectors)
+        vectors = saved.layer(EMBED).select("token_id", "vector")
+        model = Model(network, saved.weights, None if EMBED in saved.weights else vectors)
         return cls(model, saved.vocabulary(EMBED), saved.row_names["out"], unknown=0)
 
     def parameters(self, spark: SparkSession, name: str = "tagger") -> DataFrame:
@@ -116,17 +116,21 @@ class Tagger:
         examples = encode_tokens(tagged, key, self.vocabulary, self.unknown)
         return Trainer(examples, key, self.model, schedule)
 
-    def tag(self, sentences: DataFrame, key: Sequence[str], given: Column | None = None) -> DataFrame:
+    def tag(
+        self, sentences: DataFrame, key: Sequence[str], given: Column | None = None
+    ) -> DataFrame:
         """Per token: the key, ``pos``, ``token``, ``scores``, best ``tag`` and its ``probability``.
 
         ``given`` is a list to pass through element by element, as ``actual``.
         """
         lists = {"token": F.col("tokens")} | ({} if given is None else {"actual": given})
         rows = sentences.where(F.array_size("tokens") > 0).withColumns(lists)
-        rows = encode_tokens(rows.select(*key, "tokens", *lists), key, self.vocabulary, self.unknown)
+        rows = encode_tokens(
+            rows.select(*key, "tokens", *lists), key, self.vocabulary, self.unknown
+        )
         zipped = F.posexplode(F.arrays_zip(*lists, "scores")).alias("pos", "_token")
-        tokens = self.model.transform(rows, key).select(*key, zipped).select(*key, "pos", "_token.*")
-        return tokens.withColumns(
+        tokens = self.model.transform(rows, key).select(*key, zipped)
+        return tokens.select(*key, "pos", "_token.*").withColumns(
             {
                 "tag": S.class_name(S.argmax("scores"), self.tags),
                 "probability": S.best_probability("scores"),

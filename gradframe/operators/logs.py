@@ -54,7 +54,7 @@ def loss_curve(log: DataFrame, every: int = BLOCK_STEPS) -> DataFrame:
 
 
 def training_report(log: DataFrame, every: int = REPORT_EVERY) -> DataFrame:
-    """Every ``every``-th step with progress, time, loss and, if logged, whether it guessed right."""
+    """Each multiple of ``every`` with progress, time, loss and, if logged, whether it was right."""
     # Decimal arithmetic is exact for any step, and removing the remainder rounds down below 0 too.
     hundredfold = "cast(step as decimal(22, 0)) * 100"
     percent = F.expr(f"({hundredfold} - pmod({hundredfold}, total_steps)) div total_steps")

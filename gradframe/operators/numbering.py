@@ -47,8 +47,10 @@ def number_runs(slotted: DataFrame, by: Sequence[str], run: Column, name: str) -
     shifts = pin(
         sizes.select("_group", "_run", (through - F.col("n") - F.col("first")).alias("_shift"))
     )
+    if fits_broadcast(shifts):
+        shifts = F.broadcast(shifts)
     # A run is no larger than one partition, so the shuffled form of this join is balanced too.
-    joined = rows.join(F.broadcast(shifts) if fits_broadcast(shifts) else shifts, ["_group", "_run"])
+    joined = rows.join(shifts, ["_group", "_run"])
     return joined.select(*slotted.drop(SLOT).columns, (F.col(SLOT) + F.col("_shift")).alias(name))
 
 
@@ -67,7 +69,7 @@ def number_rows(
     by: Sequence[str] = (),
     start: int = 0,
 ) -> DataFrame:
-    """Add gapless numbers from ``start`` in ``order``, which must be unique, per group of ``by``."""
+    """Add gapless numbers from ``start`` to each group of ``by``, in a unique ``order``."""
     slotted = sort_into_parts(df, [*by, *order])
     if by:
         numbered = number_runs(slotted, by, part_number(), name)

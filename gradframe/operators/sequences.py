@@ -234,7 +234,7 @@ def _settle_entries(
 def sort_sequences(
     steps: DataFrame, order: Sequence[str] = ("step",), stored: DataFrame | None = None
 ) -> DataFrame:
-    """Lay steps out for :func:`scan_sequences`, optionally resuming from a ``STATE_SCHEMA`` table."""
+    """Lay steps out for :func:`scan_sequences`, to resume from ``stored`` final states if given."""
     if stored is not None:
         resume = stored.select(
             "seq_id", F.col("last_step").alias("_last_step"), F.col("state").alias("_state")

@@ -40,7 +40,8 @@ def union_corpora(*corpora: DataFrame) -> DataFrame:
 
 def vocab_distinct(df: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Every distinct token with its count ``n``; ids follow code point order."""
-    counts = df.select(F.explode(tokens).alias("token")).groupBy("token").agg(F.count("*").alias("n"))
+    occurrences = df.select(F.explode(tokens).alias("token"))
+    counts = occurrences.groupBy("token").agg(F.count("*").alias("n"))
     return number_rows(counts, ["token"], "token_id").select("token", "token_id", "n")
 
 

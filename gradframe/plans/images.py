@@ -9,7 +9,12 @@ from gradframe.functions import tensors
 from gradframe.jobs.digits import continue_digit_training, judge_digit_preset
 from gradframe.jobs.radar import judge_radar_preset
 from gradframe.models import features
-from gradframe.models.images import DIGIT_SHAPE, classify_digits, iceberg_probability, load_image_model
+from gradframe.models.images import (
+    DIGIT_SHAPE,
+    classify_digits,
+    iceberg_probability,
+    load_image_model,
+)
 from gradframe.models.parameters import SavedModel
 from gradframe.operators import standardize
 from gradframe.operators.numbering import ordered_batches
@@ -54,7 +59,9 @@ def conv_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image's digit under the saved convolutional model."""
     model = load_image_model(parameters(spark, data_dir), "digit_deep")
-    return classify_digits(digit_images(spark, data_dir).withColumnRenamed("label", "actual"), model)
+    return classify_digits(
+        digit_images(spark, data_dir).withColumnRenamed("label", "actual"), model
+    )
 
 
 def score_digit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +83,7 @@ def digit_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable scenes with their copies, for work whose result is smaller to shuffle than they are."""
+    """Usable scenes with their copies, for work whose results are cheaper to deduplicate."""
     return filter_in_place(spread(read_table(spark, data_dir, "radar_scenes")), is_usable())
 
 

@@ -19,7 +19,8 @@ def parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A text table with ``tokens`` in place of ``text``."""
-    return spread(read_table(spark, data_dir, table)).withColumn("tokens", words("text")).drop("text")
+    texts = spread(read_table(spark, data_dir, table))
+    return texts.withColumn("tokens", words("text")).drop("text")
 
 
 WORDS_SQL = r"regexp_extract_all(text, '[^ \t-\r]+')"
@@ -101,7 +102,8 @@ def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_SCORES_SQL = f"""
 SELECT *, {all_finite_sql("scores")} AS usable,
        CASE WHEN usable THEN list_position(scores, top)::BIGINT - 1 END AS predicted,
-       CASE WHEN usable THEN [z - top - ln(list_sum([exp(s - top) FOR s IN scores])) FOR z IN scores]
+       CASE WHEN usable
+            THEN [z - top - ln(list_sum([exp(s - top) FOR s IN scores])) FOR z IN scores]
        END AS log_probs
 FROM (SELECT DISTINCT ON (score_id) *, list_max(scores) AS top FROM class_scores)
 """

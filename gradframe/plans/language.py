@@ -1,4 +1,4 @@
-"""Training and applying models of text: language identification, word and letter models, tagging."""
+"""Training and applying models of text: its language, its words, its letters and its tags."""
 
 from __future__ import annotations
 
@@ -63,7 +63,8 @@ terms AS (SELECT row_no, generate_subscripts(weights, 1) AS place, unnest(weight
 SENTENCE_LANGUAGES_SQL = f"""
 WITH {SAVED_CLASSIFIER_SQL},
 sums AS (SELECT doc_id, row_no, count(*) AS n, sum(weight) AS total
-         FROM ({SENTENCE_WORDS_SQL}) JOIN vocab USING (token) JOIN terms USING (place) GROUP BY ALL),
+         FROM ({SENTENCE_WORDS_SQL}) JOIN vocab USING (token) JOIN terms USING (place)
+         GROUP BY ALL),
 scored AS (SELECT doc_id, row_no, row_name, n, coalesce(total, 0) + coalesce(bias, 0) AS score,
                   score - max(score) OVER (PARTITION BY doc_id) AS gap
            FROM (SELECT doc_id, unnest((SELECT list(row_no) FROM classes)) AS row_no

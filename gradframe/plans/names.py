@@ -58,7 +58,9 @@ FROM ({REQUESTED_NAMES_SQL})
 
 def one_hot_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested name as alphabet positions and as one indicator vector per character."""
-    ids = _requested_names(spark, data_dir).select("request_id", text.char_ids("name").alias("char_ids"))
+    ids = _requested_names(spark, data_dir).select(
+        "request_id", text.char_ids("name").alias("char_ids")
+    )
     return ids.withColumn("one_hot", tensors.one_hot_sequence("char_ids", len(NAME_ALPHABET)))
 
 
@@ -169,7 +171,9 @@ FROM (SELECT *, (SELECT list(DISTINCT category ORDER BY category) FROM steps) AS
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training draws in which every language is equally likely, however few names it has."""
-    draws = sampling.balanced_sample(file_names(spark, data_dir), NAME_KEY, "category", TRAINING_DRAWS)
+    draws = sampling.balanced_sample(
+        file_names(spark, data_dir), NAME_KEY, "category", TRAINING_DRAWS
+    )
     return draws.select("draw_no", "category", *NAME_KEY, "name")
 
 

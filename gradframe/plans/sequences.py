@@ -25,7 +25,9 @@ def recurrent_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("seq_id", "step", machine.hidden(), machine.cell(), "is_last")
 
 
-def recurrent_state_upsert(spark: SparkSession, data_dir: str, second_run_from: int = 50) -> DataFrame:
+def recurrent_state_upsert(
+    spark: SparkSession, data_dir: str, second_run_from: int = 50
+) -> DataFrame:
     """The table of each sequence's state after two runs, the second continuing from the first."""
     machine = StateMachine.load_lstm(parameters(spark, data_dir))
     readings, path = _readings(spark, data_dir), scratch_path(spark, "states")

@@ -97,12 +97,15 @@ FROM ({FIRST_SEEN_VOCABULARY_SQL}) ANTI JOIN saved USING (token)
 
 
 def encode_tokens(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Sentences as ids of the training words, with a class id; ``strict`` fails at any other word."""
+    """Sentences as ids of the training words, with a class id; ``strict`` refuses other words."""
     sentences = tokenized(spark, data_dir, "labelled_sentences")
     dictionary = V.vocab_first_seen(sentences.where(F.col("split") == "train"), KEY)
-    encoded = V.encode_tokens(sentences.drop("split"), KEY, dictionary, None if strict else V.UNKNOWN)
+    encoded = V.encode_tokens(
+        sentences.drop("split"), KEY, dictionary, None if strict else V.UNKNOWN
+    )
     unknown = F.filter("token_ids", lambda token_id: token_id == V.UNKNOWN)
-    return encode_labels(encoded, KEY, "label", _named_rows(spark, data_dir, "out", "label")).select(
+    classes = _named_rows(spark, data_dir, "out", "label")
+    return encode_labels(encoded, KEY, "label", classes).select(
         "doc_id", "token_ids", F.array_size(unknown).alias("n_unknown"), "label_id"
     )
 
@@ -212,7 +215,10 @@ def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     contexts = windows.word_ngrams(encoded, "token_ids").drop("target")
     vectors = saved.weights[EMBED] if EMBED in saved.weights else saved.layer(EMBED)
     return V.embedding_lookup(contexts, [*KEY, "pos"], "context", vectors).select(
-        "doc_id", "pos", F.col("context").alias("context_ids"), F.col("features").cast("array<float>")
+        "doc_id",
+        "pos",
+        F.col("context").alias("context_ids"),
+        F.col("features").cast("array<float>"),
     )
 
 

@@ -13,7 +13,12 @@ from gradframe.kernels.layers import Dense, Tanh
 from gradframe.kernels.losses import counted_cross_entropy
 from gradframe.models import features
 from gradframe.models.network import FeedForward
-from gradframe.models.parameters import SavedModel, describe_layers, load_parameters, save_parameters
+from gradframe.models.parameters import (
+    SavedModel,
+    describe_layers,
+    load_parameters,
+    save_parameters,
+)
 from gradframe.operators import rows, standardize
 from gradframe.operators.labels import class_sizes
 from gradframe.plans.inputs import all_finite_sql, parameters

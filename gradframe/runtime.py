@@ -81,7 +81,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def scatter(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Shuffle rows evenly by their unique ``key`` before work that costs far more than a shuffle."""
+    """Shuffle rows evenly by their unique ``key``, before work that costs far more than that."""
     return df.repartition(task_count(df.sparkSession), F.xxhash64(*key))
 
 

@@ -25,7 +25,7 @@ RECORD_KEY = ("shard_id", "record_no")
 def read_idx_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_name``, ``shard_id``, ``kind`` and ``content`` of ``<shard>-images*`` and its kin.
 
-    The kind is ``images``, ``labels`` or, for any other name, empty. The shard is the path up to it.
+    The kind is ``images``, ``labels`` or, for other names, empty. The shard is the path before it.
     """
     scan = scan_files(spark, paths)
     layout = r"^(.*)-(images|labels)[^/]*$"
@@ -45,6 +45,7 @@ def _header_integer(place: int) -> Column:
 def check_headers(files: DataFrame) -> DataFrame:
     """Add the declared ``count`` and, unless header and length match the layout, a ``reason``."""
     images = F.col("kind") == "images"
+    magic = F.when(images, IMAGES_MAGIC).otherwise(LABELS_MAGIC)
     header_bytes = F.when(images, IMAGES_HEADER_BYTES).otherwise(LABELS_HEADER_BYTES)
     expected = header_bytes + _header_integer(1) * F.when(images, IMAGE_BYTES).otherwise(1)
     length = F.col("_length")
@@ -52,7 +53,7 @@ def check_headers(files: DataFrame) -> DataFrame:
         F.when(~F.col("kind").isin("images", "labels"), "unknown_kind")
         .when(F.zeroifnull(length) == 0, "empty")
         .when(length < header_bytes, "truncated")
-        .when(_header_integer(0) != F.when(images, IMAGES_MAGIC).otherwise(LABELS_MAGIC), "bad_magic")
+        .when(_header_integer(0) != magic, "bad_magic")
         .when(images & ((_header_integer(2) != SIDE) | (_header_integer(3) != SIDE)), "bad_shape")
         .when(length < expected, "truncated")
         .when(length > expected, "trailing_bytes")
@@ -63,13 +64,17 @@ def check_headers(files: DataFrame) -> DataFrame:
             "_length": F.octet_length("content"),
         }
     )
-    return measured.select(*files.columns, _header_integer(1).alias("count"), reason.alias("reason"))
+    return measured.select(
+        *files.columns, _header_integer(1).alias("count"), reason.alias("reason")
+    )
 
 
 def _records(files: DataFrame, kind: str, header_bytes: int, size: int, name: str) -> DataFrame:
     def cut(content: Column) -> Column:
         places = indices(F.col("count").cast("int"))
-        return F.transform(places, lambda i: F.substring(content, header_bytes + i * size + 1, size))
+        return F.transform(
+            places, lambda i: F.substring(content, header_bytes + i * size + 1, size)
+        )
 
     sound = check_headers(files.where(F.col("kind") == kind)).where(F.isnull("reason"))
     records = sound.select("shard_id", "count", F.posexplode(let("content", cut)).alias("no", name))

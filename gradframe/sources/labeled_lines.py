@@ -27,7 +27,7 @@ WHOLE_FILE_BYTES = 16 << 20
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """``path``, ``line_no`` from 0 and ``line`` of each ``content`` without its outer white space."""
+    """``path``, ``line_no`` from 0 and ``line`` of each ``content``, less its outer white space."""
     return files.select("path", F.posexplode(stripped_lines("content")).alias("line_no", "line"))
 
 

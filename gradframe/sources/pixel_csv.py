@@ -27,6 +27,11 @@ class PixelSchema:
     max_pixel: int = 255
     max_label: int = 9
 
+    def header(self) -> Column:
+        """The first line of a file of the row's ``split``."""
+        pixels = ",".join(f"pixel{no}" for no in range(self.n_pixels))
+        return F.when(F.col("split") == "train", f"label,{pixels}").otherwise(pixels)
+
 
 DIGITS = PixelSchema()
 
@@ -51,7 +56,8 @@ def parse_pixel_lines(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFra
     """Add ``status``, ``label`` and ``pixels`` to the data lines. Works on streams.
 
     The status is ``bad_width`` for a wrong number of fields, ``bad_value`` for a field that is not
-    plain digits within range, and else ``ok``. Only ``ok`` lines have pixels or a label.
+    plain digits within range, and else ``ok``. Only ``ok`` lines have pixels or a label. A header
+    is left out unless it differs from the declared one, which makes it ``bad_header``.
     """
     labelled = F.col("split") == "train"
     fits = F.array_size("_texts") == schema.n_pixels + labelled.cast("int")
@@ -62,12 +68,14 @@ def parse_pixel_lines(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFra
         & (F.array_max("_fields") <= schema.max_pixel)
         & (~labelled | (F.get("_fields", 0) <= schema.max_label))
     )
+    is_header = F.col("line_no") == 0
+    status = F.when(is_header, "bad_header").when(~fits, "bad_width").when(ok, "ok")
     accepted = F.col("status") == "ok"
     return (
-        lines.where(_is_data())
+        lines.where(_is_data() | (is_header & (F.col("line") != schema.header())))
         .withColumn("_texts", F.split("line", ","))
         .withColumn("_fields", F.when(plain, F.col("_texts").try_cast("array<int>")))
-        .withColumn("status", F.when(~fits, "bad_width").when(ok, "ok").otherwise("bad_value"))
+        .withColumn("status", status.otherwise("bad_value"))
         .select(
             *lines.columns,
             "status",
@@ -84,7 +92,7 @@ def good_images(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFrame:
 
 
 def bad_lines(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFrame:
-    """The other data lines, with their text and their ``status`` as the reason."""
+    """The other lines, with their text and their ``status`` as the reason."""
     parsed = parse_pixel_lines(lines, schema)
     return filter_in_place(parsed, F.col("status") != "ok").drop("label", "pixels")
 
@@ -92,11 +100,10 @@ def bad_lines(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFrame:
 def ingest_pixel_lines(lines: DataFrame, output: str, schema: PixelSchema = DIGITS) -> DataFrame:
     """Parse once and write one table per status, so the images are in ``<output>/status=ok``.
 
-    Only the bad lines keep their text. Returns all lines, with their ``image_id``.
+    Only the bad lines keep their text. Returns all data lines, with their ``image_id``.
     """
-    tasks = task_count(lines.sparkSession)
-    identified = lines.repartition(tasks, *LINE_KEY).join(image_ids(lines), list(LINE_KEY))
-    parsed = parse_pixel_lines(identified, schema)
+    by_key = lines.repartition(task_count(lines.sparkSession), *LINE_KEY)
+    parsed = parse_pixel_lines(by_key.join(image_ids(lines), list(LINE_KEY), "left"), schema)
     parsed = parsed.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
-    written = write_table(parsed, output, partition_by=["status"])
+    written = write_table(parsed, output, partition_by=["status"]).where(F.col("line_no") > 0)
     return written.select(*LINE_KEY, "split", "image_id", "status", "label", "pixels")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,36 +25,41 @@ class SnapshotTable:
     path: str
     schema: str
 
-    def _complete(self, before: int | None = None) -> dict[int, str]:
-        """One folder for each complete version, in rising order."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_path(self.path)}/v[0-9]*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
-        folders = sorted(status.getPath().getParent().getName() for status in found or [])
-        versions = {int(folder[1:].split("-")[0]): folder for folder in folders}
-        return {no: folder for no, folder in versions.items() if before is None or no < before}
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _complete(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """The complete versions with their folders, newest first; only those taken are checked."""
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        pattern = hadoop_path(f"{literal_path(self.path)}/v[0-9]*-*")
+        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        folders = (status.getPath().getName() for status in files.globStatus(pattern) or [])
+        for folder in sorted(folders, reverse=True):
+            version = int(folder[1:].split("-")[0])
+            wanted = before is None or version < before
+            if wanted and files.exists(hadoop_path(f"{self.path}/{folder}/_SUCCESS")):
+                yield version, folder
+
+    def _read(self, versions: Iterator[tuple[int, str]]) -> DataFrame:
+        paths = [f"{literal_path(self.path)}/{folder}" for folder in dict(versions).values()]
+        if not paths:
             return local_rows(self.spark, [], self.schema)
-        paths = [f"{literal_path(self.path)}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def latest_version(self) -> int | None:
         """The number of the current snapshot, None before the first."""
-        return max(self._complete(), default=None)
+        return next((version for version, _ in self._complete()), None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current table, or the last one below version ``before``; empty if there is none."""
-        return self._read(list(self._complete(before).values())[-1:])
+        return self._read(islice(self._complete(before), 1))
 
     def read_all(self, before: int | None = None) -> DataFrame:
         """Every such version once, for a table whose versions are increments."""
-        return self._read(list(self._complete(before).values()))
+        return self._read(self._complete(before))
 
     def write(self, df: DataFrame, version: int | None = None) -> None:
         """Store ``df`` as the given version, by default the next."""
         if version is None:
-            version = max(self._complete(), default=-1) + 1
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/v{version:010d}-{uuid.uuid4().hex}")
 

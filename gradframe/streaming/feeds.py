@@ -30,10 +30,9 @@ def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
     A backlog is worked off in batches of bounded size.
     """
     default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[table]).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(default))
-    )
-    return reader.parquet(path)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(default))
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.schema(SCHEMAS[table]).parquet(path)
 
 
 def thin_copies(stream: DataFrame, key: str) -> DataFrame:
@@ -53,7 +52,7 @@ def thin_copies(stream: DataFrame, key: str) -> DataFrame:
 def start(
     spark: SparkSession, writer: DataStreamWriter, output: str, keep_running: bool
 ) -> StreamingQuery:
-    """Start with a checkpoint under ``output`` and, unless the session has its own, our settings."""
+    """Start with a checkpoint under ``output``; the session may override ``STATE_SETTINGS``."""
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
     unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:

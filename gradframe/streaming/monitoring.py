@@ -46,7 +46,11 @@ def _update_block(
 
 
 def start_loss_curve(
-    spark: SparkSession, feed: str, output: str, every: int = BLOCK_STEPS, keep_running: bool = False
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    every: int = BLOCK_STEPS,
+    keep_running: bool = False,
 ) -> StreamingQuery:
     """Maintain the mean loss per block of steps; a newer entry corrects or withdraws its block.
 

@@ -55,7 +55,8 @@ def start_name_answers(
 ) -> StreamingQuery:
     """Answer each request that has a name once, however often or late it arrives."""
     requests = read_feed(spark, feed, "name_requests").where(F.isnotnull("name"))
-    first = thin_copies(requests.select("request_id", "name"), "request_id").dropDuplicates(["request_id"])
+    thinned = thin_copies(requests.select("request_id", "name"), "request_id")
+    first = thinned.dropDuplicates(["request_id"])
     answers = classifier.classify(first.withColumn("name", ascii_fold("name"))).select(
         "request_id", F.col("predicted").alias("category"), "probability"
     )

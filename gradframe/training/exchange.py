@@ -126,7 +126,8 @@ class JoinExchange(BroadcastExchange):
 
     def _lane_results(self, work: Pass, shared: Broadcast) -> DataFrame:
         """Pieces of the bounded sums, and ``sums`` per token row, from every lane."""
-        network, shape, dtype = self.network, (-1, self.slots, self.network.vector_width), self.dtype
+        network, dtype = self.network, self.dtype
+        shape = (-1, self.slots, network.vector_width)
         ddl = f"{PIECE_SCHEMA}, row_no bigint, sums array<double>"
         schema = arrow.arrow_schema(ddl)
 
@@ -136,7 +137,8 @@ class JoinExchange(BroadcastExchange):
             ids = rows["row_no"].to_numpy()
             for name in network.token_columns:
                 given = arrow.flat(examples[name])
-                examples = with_ids(examples, name, np.where(given < 0, -1, ids.searchsorted(given)))
+                places = np.where(given < 0, given, ids.searchsorted(given))
+                examples = with_ids(examples, name, places)
             vectors = arrow.flat(rows["state"].combine_chunks()).astype(dtype).reshape(shape)
             sums = work.run({**shared.value, EMBED: vectors}, lane, examples)
             by_token = sums.pop(EMBED, None)
@@ -146,8 +148,8 @@ class JoinExchange(BroadcastExchange):
                 results.append(pa.table({"row_no": ids, "sums": changes}))
             return pa.concat_tables(results, promote_options="default")
 
-        rows = self.wanted.join(self.rows, "row_no")
-        return self.examples.groupBy("lane").cogroup(rows.groupBy("lane")).applyInArrow(compute, ddl)
+        rows_by_lane = self.wanted.join(self.rows, "row_no").groupBy("lane")
+        return self.examples.groupBy("lane").cogroup(rows_by_lane).applyInArrow(compute, ddl)
 
     def _update_rows(self, work: Pass, results: DataFrame, tally: np.ndarray) -> None:
         width = results.agg(F.max(F.array_size("sums"))).first()[0]

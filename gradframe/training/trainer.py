@@ -30,6 +30,16 @@ HISTORY = "_history"
 logger = logging.getLogger(__name__)
 
 
+class _Update(NamedTuple):
+    total_loss: float
+    n_examples: float
+    elapsed_s: float = 0.0
+
+    @property
+    def loss(self) -> float | None:
+        return self.total_loss / self.n_examples if self.n_examples else None
+
+
 class Trainer:
     """A training run that can be paused, inspected, saved and resumed. Use it in a ``with``.
 
@@ -39,7 +49,7 @@ class Trainer:
     def __init__(self, examples: DataFrame, key: Sequence[str], model: Model, schedule: Schedule):
         self._spark, self._network, self._schedule = examples.sparkSession, model.network, schedule
         self._started = time.monotonic()
-        self._history: list[Sequence[float]] = []
+        self._history: list[_Update] = []
         self._lanes = deal(examples, key, model, schedule)
         per_update = self._lanes.count * (schedule.batch_size or math.inf)
         self._per_epoch = max(1, math.ceil(self._lanes.n_examples / per_update))
@@ -85,44 +95,39 @@ class Trainer:
             else:
                 tally = self._tally(WholeTable(self._network, schedule, self.updates + 1), 1)
             elapsed = time.monotonic() - self._started
-            self._history += [(loss, weight, elapsed) for loss, weight in tally.tolist()]
-            loss, weight = tally.sum(axis=0)
-            logger.info(
-                "update %d of %d after %.1f s: loss %.4f",
-                self.updates,
-                self.total_updates,
-                elapsed,
-                loss / weight if weight else math.nan,
-            )
+            self._history += [_Update(*sums, elapsed) for sums in tally.tolist()]
+            progress = self.updates, self.total_updates, elapsed, _Update(*tally.sum(axis=0)).loss
+            logger.info("update %d of %d after %.1f s: mean loss %s", *progress)
 
     def pauses(self, every: int) -> Iterator[int]:
         """Train to the end, yielding the updates made at each multiple of ``every``, from 0."""
-        for updates in range(math.ceil(self.updates / every) * every, self.total_updates + 1, every):
+        first = math.ceil(self.updates / every) * every
+        for updates in range(first, self.total_updates + 1, every):
             self.advance(updates)
             yield updates
         self.advance()
 
     def mean_loss(self) -> float | None:
         """The current model's loss over all examples; None if there are none."""
-        [(loss, weight)] = self._tally(WholeTable(self._network, self._schedule, None), 1).tolist()
-        return loss / weight if weight else None
+        [sums] = self._tally(WholeTable(self._network, self._schedule, None), 1).tolist()
+        return _Update(*sums).loss
 
-    def log(self) -> DataFrame:
+    def log(self, run_id: int = 0) -> DataFrame:
         """A row per update, with the mean loss its examples had just before it."""
-        rows = [
-            (0, no // self._per_epoch, no + 1, self.total_updates, n, loss / n if n else None, time)
-            for no, (loss, n, time) in enumerate(self._history)
-        ]
+        rows = []
+        for no, update in enumerate(self._history):
+            place = run_id, no // self._per_epoch, no + 1, self.total_updates
+            rows.append((*place, update.n_examples, update.loss, update.elapsed_s))
         return local_rows(self._spark, rows, LOG_SCHEMA)
 
     def loss_by_update(self) -> DataFrame:
-        """For a whole-table schedule: the exact ``loss`` after 0, 1, ... of the ``updates`` made."""
-        losses = [loss / n if n else None for loss, n, _ in self._history] + [self.mean_loss()]
+        """For a whole-table schedule: the exact ``loss`` after 0, 1, 2, ... ``updates``."""
+        losses = [update.loss for update in self._history] + [self.mean_loss()]
         return local_rows(self._spark, list(enumerate(losses)), "updates int, loss double")
 
     def save(self, path: str) -> None:
         """Store weights, optimiser state and log as one snapshot, numbered by the updates made."""
-        history = [(HISTORY, no, entry) for no, entry in enumerate(self._history)]
+        history = [(HISTORY, no, list(update)) for no, update in enumerate(self._history)]
         state = self._exchange.snapshot().union(local_rows(self._spark, history, STATE_SCHEMA))
         SnapshotTable(self._spark, path, STATE_SCHEMA).write(state, self.updates)
 
@@ -134,8 +139,8 @@ class Trainer:
         snapshot = saves.read()
         self._exchange.restore(snapshot)
         history = snapshot.where(F.col("layer") == HISTORY).select("row_no", "state").collect()
-        self._history = [entry for _, entry in sorted(history)]
-        self._started -= self._history[-1][-1] if self._history else 0
+        self._history = [_Update(*update) for _, update in sorted(history)]
+        self._started -= self._history[-1].elapsed_s if self._history else 0
 
 
 class Fit(NamedTuple):

@@ -104,7 +104,9 @@ def test_sampled_confusion(spark, data_dir):
 
 def test_dropout(spark, data_dir):
     result = scores.feature_dropout(spark, data_dir)
-    assert_columns(result, "score_id bigint, n_values int, kept array<boolean>, dropped array<double>")
+    assert_columns(
+        result, "score_id bigint, n_values int, kept array<boolean>, dropped array<double>"
+    )
     masks = {score_id: kept for score_id, _, kept, _ in tuples(result)}
     expected = []
     for row in by_hand.distinct(data_dir, "class_scores", "score_id"):

@@ -53,7 +53,9 @@ def test_digits(spark, data_dir):
 def test_digit_rows(spark, data_dir):
     model = Saved(data_dir, "row_lstm")
     result = images.score_digit_rows(spark, data_dir)
-    assert_columns(result, "shard_id bigint, record_no bigint, predicted bigint, probability double")
+    assert_columns(
+        result, "shard_id bigint, record_no bigint, predicted bigint, probability double"
+    )
     assert_rows(
         result,
         [
@@ -126,7 +128,9 @@ def test_tags(spark, data_dir, either_way):
         for pos, (tag, share) in enumerate(map(best, model.tag_scores(tokens))):
             expected.append((sentence["sentence_id"], pos, tokens[pos], by_hand.TAGS[tag], share))
     result = language.tag_sentences(spark, data_dir)
-    assert_columns(result, "sentence_id bigint, pos int, token string, tag string, probability double")
+    assert_columns(
+        result, "sentence_id bigint, pos int, token string, tag string, probability double"
+    )
     assert_rows(result, expected)
 
 
@@ -164,7 +168,9 @@ def test_name_losses(spark, data_dir):
             total = -sum(log_softmax(scores)[target] for scores, target in steps)
             expected.append((path, no, name, total, total / len(name)))
     result = names.name_sequence_loss(spark, data_dir)
-    assert_columns(result, "path string, line_no int, name string, total_loss double, mean_loss double")
+    assert_columns(
+        result, "path string, line_no int, name string, total_loss double, mean_loss double"
+    )
     assert_rows(result, expected)
 
 

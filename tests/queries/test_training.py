@@ -22,7 +22,9 @@ def descend(data_dir):
     training = labelled(data_dir, "train")
     classes = sorted({row["label"] for row in training})
     texts = [["", *by_hand.words(row["text"])] for row in training]
-    tokens, ids = np.unique(np.array([t for text in texts for t in text], object), return_inverse=True)
+    tokens, ids = np.unique(
+        np.array([t for text in texts for t in text], object), return_inverse=True
+    )
     text_of = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
     wanted = np.array([[row["label"] == label for label in classes] for row in training])
     weights = np.zeros((len(tokens), len(classes)))
@@ -39,7 +41,9 @@ def test_whole_table_descent(spark, data_dir):
     *_, (_, classes, weights, _) = descend(data_dir)
     result = language.bow_gradient_descent(spark, data_dir)
     assert_columns(result, "token string, label string, weight double")
-    assert_rows(result, [(token, *pair) for token in weights for pair in zip(classes, weights[token])])
+    assert_rows(
+        result, [(token, *pair) for token in weights for pair in zip(classes, weights[token])]
+    )
 
 
 def test_validation_curve(spark, data_dir):
@@ -132,7 +136,9 @@ def test_letter_model(spark, data_dir):
 
 def test_tagger(spark, data_dir):
     result = language.sequence_tagger(spark, data_dir)
-    assert_columns(result, "sentence_id bigint, pos int, token string, actual string, predicted string")
+    assert_columns(
+        result, "sentence_id bigint, pos int, token string, actual string, predicted string"
+    )
     rows = tuples(result)
     expected = [
         (row["sentence_id"], pos, token, row["tags"][pos] if by_hand.is_trainable(row) else None)
@@ -189,10 +195,14 @@ def test_wide_radar_classifier(spark, data_dir):
     result = images.radar_wide_classifier(spark, data_dir)
     assert_columns(result, "id string, role string, actual bigint, probability double")
     rows = tuples(result)
-    scenes = [s for s in by_hand.scenes(data_dir) if s["split"] == "train" and s["is_iceberg"] in (0, 1)]
+    scenes = [
+        s for s in by_hand.scenes(data_dir) if s["split"] == "train" and s["is_iceberg"] in (0, 1)
+    ]
     assert_rows([(row[0], row[2]) for row in rows], [(s["id"], s["is_iceberg"]) for s in scenes])
     assert all(0 <= row[3] <= 1 for row in rows)
-    fit, holdout = ([(r[2], round(r[3])) for r in rows if r[1] == role] for role in ("fit", "holdout"))
+    fit, holdout = (
+        [(r[2], round(r[3])) for r in rows if r[1] == role] for role in ("fit", "holdout")
+    )
     assert len(holdout) == math.ceil(len(rows) / 5)
     assert len(rows) < 50 or agreement(fit) >= 0.8
     assert len(rows) < 300 or agreement(holdout) >= 0.8

@@ -1,4 +1,4 @@
-"""The tables and saved models worked through one row at a time, sharing no code with the library."""
+"""The tables and saved models worked through row by row, sharing no code with the library."""
 
 from __future__ import annotations
 
@@ -107,7 +107,9 @@ def scenes(data_dir):
 
 
 def readings_by_arrival(data_dir):
-    rows = [row for row in distinct(data_dir, "sequence_steps", "reading_id") if finite(row["x"], 3)]
+    rows = [
+        row for row in distinct(data_dir, "sequence_steps", "reading_id") if finite(row["x"], 3)
+    ]
     return sorted(rows, key=lambda row: (row["arrived_at"], row["reading_id"]))
 
 

@@ -82,6 +82,8 @@ def assert_matches_sql(df, sql, data_dir):
             database.read_parquet(str(path)).create_view(path.stem)
         expected = database.sql(sql).to_arrow_table()
     assert_columns(
-        df, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in from_arrow_schema(expected.schema))
+        df, ", ".join(
+            f"{f.name} {f.dataType.simpleString()}" for f in from_arrow_schema(expected.schema)
+        )
     )
     assert_rows(df, tuples(expected))

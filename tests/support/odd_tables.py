@@ -26,7 +26,19 @@ def pixel_line(rng, *leading, first=None):
 
 def digit_lines(rng):
     header = "label," + ",".join(f"pixel{no}" for no in range(784))
-    fields = ["0000000000000255", "256", "+1", " 1", "-0", "1.0", "", "٣", "9" * 20, "1\n", "\r"]
+    fields = [
+        "0000000000000255",
+        "256",
+        "+1",
+        " 1",
+        "-0",
+        "1.0",
+        "",
+        "\u0663",
+        "9" * 20,
+        "1\n",
+        "\r",
+    ]
     train = [pixel_line(rng, no % 10) for no in range(12)]
     train += [pixel_line(rng, 3, first=field) for field in fields]
     train += [pixel_line(rng, 10), pixel_line(rng, "07"), pixel_line(rng), train[0] + ",", train[0]]
@@ -38,8 +50,8 @@ def digit_lines(rng):
         ("a.csv", 5_000_000_000, "train", pixel_line(rng, 2)),
         ("a.csv", 7, "test", pixel_line(rng)),
         ("_t/\U0001f600.csv", 1, "test", pixel_line(rng)),
-        ("_t/￮.csv", 2, "test", pixel_line(rng, 5)),
-        ("_t/￮.csv", 3, "test", ",".join(["0"] * 784)),
+        ("_t/\uffee.csv", 2, "test", pixel_line(rng, 5)),
+        ("_t/\uffee.csv", 3, "test", ",".join(["0"] * 784)),
         ("", 1, "", pixel_line(rng)),
     ]
 
@@ -94,23 +106,23 @@ def radar_scenes(rng):
 
 def name_files(rng):
     return [
-        ("d/Old Tarskan.txt", " \n Ślusàrski\r\n\r\nO'Néàl\rAnn\n\nAnn \x85"),
-        ("d/Old Tarskan.extra.txt", "﻿\nGroß-Łódź9\nΞα\n-\nA"),
-        ("d/Old Tarskan/Lumvati.txt", "Mi lk\n" + "ab" * 400 + "\nK;ﬁ"),
+        ("d/Old Tarskan.txt", "\u00a0\n Ślusàrski\r\n\r\nO'Ne\u0301a\u0300l\rAnn\n\nAnn \x85"),
+        ("d/Old Tarskan.extra.txt", "\ufeff\nGroß-Łódź9\nΞα\n-\nA"),
+        ("d/Old Tarskan/Lumvati.txt", "Mi\u2028lk\n" + "ab" * 400 + "\n\u212a\u037e\ufb01"),
         ("d/Vështari.tar.gz", "\n".join("Ves" + "a" * no for no in range(9))),
-        ("d/Vështari.txt", "Decomposed"),
+        ("d/Ve\u0308shtari.txt", "Decomposed"),
         ("_d/.hidden//a+b %41 [x]*{y}:z/Lumvati", "Wipi\n \nWez"),
         ("/Lumvati.txt", "Root"),
         ("lumvati", "lower"),
         ("d/.txt", "Nameless"),
         ("d/Empty.txt", ""),
-        ("d/Empty.blank.txt", " \n\t　"),
+        ("d/Empty.blank.txt", " \n\t\u3000"),
         ("d/Null.txt", None),
     ]
 
 
 def name_requests(rng):
-    names = ["Jones", "", " ", "123", "A", "Ślusàrski", "Ślusàrski", "Jean-Luc"]
+    names = ["Jones", "", " ", "123", "A", "Ślusàrski", "S\u0301lusa\u0300rski", "Jean-Luc"]
     names += ["\U0001f600a\n", "ab" * 300]
     rows = [(no, at(no), name, None, None) for no, name in enumerate(names)]
     prompts = [("Lumvati", "AA-z"), ("Old Tarskan", "\U0001f600é 9Q"), ("lumvati", "A")]
@@ -128,7 +140,7 @@ TEXTS = [
     "a b c",
     "a b c d",
     "a b c d e",
-    " Na na\tna\n\nse.   a b \U0001f600 é é ￮ Zz ",
+    " Na na\tna\n\nse. \u00a0 a\u00a0b \U0001f600 e\u0301 é \uffee Zz ",
     "a b c d e",
     "x\x00y \x1c \x85 " + " ".join(f"w{no % 7}" for no in range(200)),
 ]
@@ -138,7 +150,12 @@ def labelled_sentences(rng):
     labels = ["MELUAN", "DORVIC", None, "É", "meluan"]
     splits = ["train", "test", "train", "other"]
     return [
-        (50 - 3 * no, splits[no % 4], text and f"{text} t{no // 3}" if no > 10 else text, labels[no % 5])
+        (
+            50 - 3 * no,
+            splits[no % 4],
+            text and f"{text} t{no // 3}" if no > 10 else text,
+            labels[no % 5],
+        )
         for no, text in enumerate(TEXTS * 3)
     ]
 
@@ -209,7 +226,7 @@ def class_scores(rng):
 
 
 def training_log(rng):
-    rows = [(1, step // 700, step, 1700, rng.random(), step * 2.518, 1, step % 3) for step in range(2100)]
+    rows = [(1, no // 700, no, 1700, rng.random(), no * 2.518, 1, no % 3) for no in range(2100)]
     rows += [
         (1, 0, 100, 1700, 9.0, 4000.0, None, 1),
         (1, 5, 600, 1700, None, nan, 1, None),
@@ -253,7 +270,9 @@ BUILDERS = [
 
 def write_rows(rows, table, path):
     schema = arrow_schema(SCHEMAS[table])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write(folder, models_from):

@@ -55,7 +55,11 @@ def test_characters_are_lower_cased_by_the_full_rules_after_spaces_go(evaluate):
 
 
 def test_alphabet_positions_and_targets(evaluate):
-    assert evaluate(text.char_ids, "string", ["Jones", "é-", ""]) == [[35, 14, 13, 4, 18], [-1, -1], []]
+    assert evaluate(text.char_ids, "string", ["Jones", "é-", ""]) == [
+        [35, 14, 13, 4, 18],
+        [-1, -1],
+        [],
+    ]
     assert evaluate(text.next_ids, "array<int>", [[35, 14], [3], []]) == [[14, 58], [58], []]
     assert evaluate(text.letter_code, "string", ["a", "A", "z"]) == [1, 1, 26]
 
@@ -78,7 +82,9 @@ def test_all_finite(evaluate):
 
 @pytest.mark.parametrize("shape", [(12,), (3, 4), (-1, 4), (2, -1), (2, -1, 3), (1, 12, 1)])
 def test_reshape(evaluate, shape):
-    nested = evaluate(lambda value: tensors.reshape(value, shape), "array<int>", [[*range(12)], None])
+    nested = evaluate(
+        lambda value: tensors.reshape(value, shape), "array<int>", [[*range(12)], None]
+    )
     assert nested == [np.arange(12).reshape(shape).tolist(), None]
 
 
@@ -98,13 +104,17 @@ def test_indicators_elements_and_pooling(evaluate):
 
 def test_activations_keep_nulls_and_stay_finite(evaluate):
     for kind, wanted in {"relu": [0, 1e6], "sigmoid": [0, 1], "tanh": [-1, 1]}.items():
-        values = evaluate(lambda v, k=kind: tensors.activate(v, k), "array<double>", [[-1e6, 1e6, None]])
+        values = evaluate(
+            lambda v, k=kind: tensors.activate(v, k), "array<double>", [[-1e6, 1e6, None]]
+        )
         assert values == [[*wanted, None]]
 
 
 def test_ties_go_to_the_lowest_class(evaluate):
     assert evaluate(scores.argmax, "array<double>", [[1.0, 3.0, 3.0], [-0.0, 0.0]]) == [1, 0]
-    [ranked] = evaluate(lambda value: scores.top_classes(value, 2), "array<double>", [[1.0, 3.0, 3.0]])
+    [ranked] = evaluate(
+        lambda value: scores.top_classes(value, 2), "array<double>", [[1.0, 3.0, 3.0]]
+    )
     assert [(entry["rank"], entry["class_id"]) for entry in ranked] == [(1, 1), (2, 2)]
 
 

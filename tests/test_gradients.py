@@ -28,7 +28,10 @@ CASES = {
     "bag_of_words": (BagOfWords(3), {"token_ids": [[0, 0, 4], [], [-1, 2]], "label_id": [0, 1, 2]}),
     "trigram": (TRIGRAM, {"context": [[0, 0], [4, 1], [1, 2]], "target": [3, 3, 0]}),
     "cbow": (CBOW, {"context": [[0, 0, 1, 2], [4, 1, 3, 3]], "target": [3, 0]}),
-    "letters": (LetterLstm(), {"context": [[0, 25], [4, 4]], "counts": RNG.integers(0, 4, (2, 26))}),
+    "letters": (
+        LetterLstm(),
+        {"context": [[0, 25], [4, 4]], "counts": RNG.integers(0, 4, (2, 26))},
+    ),
     "tagger": (TaggerLstm(3), {"token_ids": [[1], [0, 4, -1, 0]], "tag_ids": [[2], [0, 1, 1, 2]]}),
     "name_reader": (NameReader(3), NAMES),
     "name_speller": (NameSpeller(3), NAMES),
@@ -58,7 +61,9 @@ def fresh_weights(network, n_tokens, rng):
 def test_gradient(case):
     (network, columns), rng = CASES[case], np.random.default_rng(1)
     batch = pa.record_batch({name: arrow.to_arrow(values) for name, values in columns.items()})
-    weights = {n: w + rng.normal(0, 0.01, w.shape) for n, w in fresh_weights(network, 5, rng).items()}
+    weights = {
+        n: w + rng.normal(0, 0.01, w.shape) for n, w in fresh_weights(network, 5, rng).items()
+    }
 
     def evaluate(changed):
         return network.evaluate(weights | changed, batch, np.random.default_rng(2))
@@ -70,7 +75,9 @@ def test_gradient(case):
         step *= 1e-6 / np.linalg.norm(step)
         index, values = part if isinstance(part, Rows) else (slice(None), part)
         above, below = (evaluate({name: weights[name] + sign * step}).loss for sign in (1, -1))
-        assert (above - below) / 2 == pytest.approx((values * step[index]).sum(), rel=1e-4, abs=1e-13)
+        assert (above - below) / 2 == pytest.approx(
+            (values * step[index]).sum(), rel=1e-4, abs=1e-13
+        )
 
 
 def test_tied_pooling_cells_share_one_slope():

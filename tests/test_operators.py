@@ -73,7 +73,15 @@ def held_out(df, **options):
 
 @pytest.mark.parametrize(
     ("n", "fraction", "expected"),
-    [(1604, 0.2, 321), (15, 0.2, 3), (100, 0.07, 7), (1, 0.2, 1), (0, 0.2, 0), (9, 0, 0), (9, 1, 9)],
+    [
+        (1604, 0.2, 321),
+        (15, 0.2, 3),
+        (100, 0.07, 7),
+        (1, 0.2, 1),
+        (0, 0.2, 0),
+        (9, 0, 0),
+        (9, 1, 9),
+    ],
 )
 def test_exact_holdout_size(spark, n, fraction, expected):
     assert len(held_out(spark.range(n), fraction=fraction)) == expected
@@ -96,7 +104,9 @@ def test_draws_from_a_class_far_larger_than_the_sample_are_uniform(spark):
     assert sorted(no for no, _, _ in draws) == list(range(1, 8001))
     large = [row for _, row, label in draws if label == 0]
     assert len(large) == pytest.approx(4000, abs=220)
-    assert all(n == pytest.approx(400, abs=100) for n in Counter(r // 30_000 for r in large).values())
+    assert all(
+        n == pytest.approx(400, abs=100) for n in Counter(r // 30_000 for r in large).values()
+    )
     # With replacement, 4,000 draws from 300,000 rows repeat about 27 of them.
     assert 5 < len(large) - len(set(large)) < 55
     assert_rows(sampling.balanced_sample(rows.repartition(7), ["id"], "label", 8000), draws)
@@ -108,7 +118,9 @@ def test_too_many_classes_are_refused(spark):
 
 
 def test_unknown_tokens(spark, either_way):
-    texts = spark.createDataFrame([(1, ["b", "?", None, "b"]), (2, None)], "id int, tokens array<string>")
+    texts = spark.createDataFrame(
+        [(1, ["b", "?", None, "b"]), (2, None)], "id int, tokens array<string>"
+    )
     known = spark.createDataFrame([("a", 0), ("b", 1)], "token string, token_id bigint")
     assert_rows(vocabulary.encode_tokens(texts, ["id"], known, 7), [(1, [1, 7, 7, 1]), (2, [])])
     with pytest.raises(PySparkException, match="unknown token"):

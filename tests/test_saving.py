@@ -59,7 +59,9 @@ def test_word_model(spark, texts, reloaded):
 
 
 def test_name_models(spark, reloaded):
-    names = spark.createDataFrame([(1, "Wipi", "X"), (2, "Az", "Y")], "id int, name string, category string")
+    names = spark.createDataFrame(
+        [(1, "Wipi", "X"), (2, "Az", "Y")], "id int, name string, category string"
+    )
     classifier, _ = NameClassifier.fit(names, KEY, ONE_STEP)
     writer, _ = NameWriter.fit(names, KEY, ONE_STEP)
     both = reloaded(classifier.parameters(spark).union(writer.parameters(spark)))
@@ -76,7 +78,11 @@ def test_image_model(spark, odd_dir, reloaded):
 
 
 @pytest.mark.parametrize(
-    ("name", "kind"), [("tagger", Tagger), ("name_rnn", NameClassifier), ("name_writer", NameWriter)]
+    ("name", "kind"), [
+        ("tagger", Tagger),
+        ("name_rnn", NameClassifier),
+        ("name_writer", NameWriter),
+    ]
 )
 def test_a_loaded_model_saves_the_rows_it_came_from(spark, odd_dir, name, kind):
     given = parameters(spark, odd_dir)

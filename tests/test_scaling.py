@@ -21,7 +21,7 @@ from gradframe.sources.pixel_csv import good_images
 from gradframe.sources.tables import read_table
 from gradframe.training.schedule import Adam, Schedule
 from gradframe.training.trainer import Trainer, fit_model
-from tests.support.frames import assert_rows, plan_of, settings, tuples
+from tests.support.frames import assert_rows, plan_of, tuples
 
 
 @pytest.mark.parametrize(

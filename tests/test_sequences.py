@@ -88,7 +88,9 @@ def test_late_steps_and_stored_states(spark, step_of, slabs):
 
 
 def test_no_steps_give_no_rows(spark):
-    assert_rows(scan_sequences(sort_sequences(spark.createDataFrame([], STEPS)), decaying_sum(1)), [])
+    assert_rows(
+        scan_sequences(sort_sequences(spark.createDataFrame([], STEPS)), decaying_sum(1)), []
+    )
 
 
 def test_state_table_is_upserted_and_a_repeated_run_changes_nothing(spark, tmp_path):

@@ -36,7 +36,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
 def test_pixel_files_become_images_and_rejects(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text("label,pixel0,pixel1\n7,0,255\n\n7,1\n1,2,256\n")
-    (tmp_path / "in/b.csv").write_text("label,pixel0,pixel1\n0,03,4")
+    (tmp_path / "in/b.csv").write_text("1,2,3\n0,03,4")
     lines = pixel_csv.read_pixel_lines(spark, f"{tmp_path}/in", "train")
     both = pixel_csv.ingest_pixel_lines(lines, f"{tmp_path}/out", pixel_csv.PixelSchema(n_pixels=2))
     assert_rows(
@@ -48,8 +48,10 @@ def test_pixel_files_become_images_and_rejects(spark, tmp_path):
             (1, 4, "ok", 0, [3, 4]),
         ],
     )
-    rejected = spark.read.parquet(f"{tmp_path}/out").where("status <> 'ok'").select("line", "status")
-    assert_rows(rejected, [("7,1", "bad_width"), ("1,2,256", "bad_value")])
+    rejected = spark.read.parquet(f"{tmp_path}/out").where("status <> 'ok'").select(
+        "line", "status"
+    )
+    assert_rows(rejected, [("7,1", "bad_width"), ("1,2,256", "bad_value"), ("1,2,3", "bad_header")])
 
 
 @pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "split"])
@@ -134,7 +136,9 @@ def test_binary_files_are_paired_and_faults_named(spark, tmp_path):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_label_files_are_ordered_and_replace_earlier_ones(spark, tmp_path, single_file):
-    labels = spark.range(1, 401).repartition(5).selectExpr("id AS image_id", "nullif(id % 10, 3) AS label")
+    labels = spark.range(1, 401).repartition(5).selectExpr(
+        "id AS image_id", "nullif(id % 10, 3) AS label"
+    )
     submissions.write_label_csv(labels.union(labels), str(tmp_path / "out"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         submissions.write_label_csv(labels, str(tmp_path / "out"), single_file)
@@ -166,7 +170,9 @@ def test_a_failed_write_leaves_the_previous_snapshot(spark, tmp_path):
 
 
 def test_merging_texts_twice_changes_no_id(spark, tmp_path):
-    start_vocabulary(spark.createDataFrame([("old", 0)], "token string, token_id bigint"), str(tmp_path))
+    start_vocabulary(
+        spark.createDataFrame([("old", 0)], "token string, token_id bigint"), str(tmp_path)
+    )
     texts = spark.createDataFrame([(2, "a z"), (1, "z old")], "doc_id bigint, text string")
     for origin in ("first", "second"):
         merged = merge_vocabulary(texts, origin, str(tmp_path))

@@ -91,6 +91,7 @@ def test_bad_lines_are_set_aside_while_the_rest_are_labelled(spark, odd_dir, tmp
     assert_rows(scoring.read_digit_labels(spark, feed.output), in_one_go)
     labelled = {row[:2] for row in in_one_go}
     bad = [(*row[:2], row[3]) for row in rows if row[1] > 0 and row[3] and row[:2] not in labelled]
+    bad += [(*row[:2], row[3]) for row in rows if row[1] == 0 and not row[3].startswith("label")]
     assert_rows(scoring.read_rejected_lines(spark, feed.output).drop("status"), bad)
 
 

@@ -155,7 +155,9 @@ def test_a_word_of_one_language_comes_to_count_for_it(spark, either_way):
     classifier, _ = TextClassifier.untrained(texts).fit(texts, ["id"], schedule)
     weights = {row[:2]: row[2] for row in tuples(classifier.weight_table(spark))}
     assert weights["uno", "ES"] > 0 > weights["uno", "EN"]
-    assert all(a == b for a, b in tuples(classifier.classify(texts, ["id"]).select("label", "predicted")))
+    assert all(
+        a == b for a, b in tuples(classifier.classify(texts, ["id"]).select("label", "predicted"))
+    )
 
 
 def test_word_model_beyond_the_broadcast_limit_learns_and_normalises(spark):
