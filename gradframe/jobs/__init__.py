@@ -1,5 +1,5 @@
 """End-to-end jobs. Each takes its inputs and an output folder, and returns its main result.
 
-A job writes named tables under its folder, and running it again replaces them. ``gradframe.cli``
-offers the jobs on the command line, with input and output paths.
+A job writes named tables under its folder, and running it again replaces them; the earlier ones
+are kept under ``_replaced``. ``gradframe.cli`` offers the jobs with input and output paths.
 """

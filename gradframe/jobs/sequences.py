@@ -9,20 +9,12 @@ from gradframe.functions.arrays import finite_or_null
 from gradframe.models.network import Model
 from gradframe.models.parameters import parameter_table, save_parameters
 from gradframe.models.sequences import SCHEDULE, StateMachine, fit_regressor, predict_steps
-from gradframe.operators.sequences import (
-    STATE_SCHEMA,
-    final_states,
-    first_readings,
-    scan_sequences,
-    sort_sequences,
-    unusable_readings,
-)
+from gradframe.operators.readings import READING_WIDTH, first_readings, unusable_readings
+from gradframe.operators.sequences import STATE_SCHEMA, final_states, scan_sequences, sort_sequences
 from gradframe.sources.snapshots import SnapshotTable
 from gradframe.sources.tables import write_table
 from gradframe.training.schedule import Schedule
 
-READING_WIDTH = 3
-
 
 def _write_predictions(parts: DataFrame, model: Model, output: str) -> DataFrame:
     """Scan once for both tables: only the last step of a sequence keeps its state."""

@@ -15,9 +15,9 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from gradframe.operators.standardize import EPSILON
-
 EMBED = "embed"
+# Added to a variance so that standardising constant inputs stays finite.
+EPSILON = 1e-5
 
 
 class Rows(NamedTuple):

@@ -20,23 +20,24 @@ from gradframe.kernels.layers import Weights, bias_of
 from gradframe.models.network import MAX_WEIGHT_BYTES
 from gradframe.operators.vocabulary import Vocabulary
 from gradframe.runtime import broadcast_limit, row_bytes
+from gradframe.sources.folders import Folder, replacing_within
 from gradframe.sources.tables import SCHEMAS, read_as
 
+_FAULT = """
+CASE WHEN max(copies) > 1 THEN 'repeated rows'
+     WHEN min(row_no) <> 0 OR max(row_no) <> count(*) - 1 THEN 'missing rows'
+     WHEN min(width) <> max(width) OR count(width) < count(*) THEN 'uneven widths' END AS fault
+"""
+
 
 def _layer_sizes(parameters: DataFrame) -> DataFrame:
     """``bytes`` per layer, and a ``fault`` unless its rows are complete and equally wide."""
-    width = F.array_size("weights")
     units = parameters.groupBy("model", "layer", "row_no").agg(
-        F.count("*").alias("copies"),
-        F.coalesce(F.max(width), F.lit(-1)).alias("width"),
+        F.expr("count(*) AS copies"),
+        F.expr("max(array_size(weights)) AS width"),
         F.sum(row_bytes(parameters)).alias("bytes"),
     )
-    fault = (
-        F.when(F.max("copies") > 1, "repeated rows")
-        .when((F.min("row_no") != 0) | (F.max("row_no") != F.count("*") - 1), "missing rows")
-        .when((F.min("width") != F.max("width")) | (F.min("width") < 0), "uneven widths")
-    )
-    return units.groupBy("model", "layer").agg(fault.alias("fault"), F.sum("bytes").alias("bytes"))
+    return units.groupBy("model", "layer").agg(F.expr(_FAULT), F.sum("bytes").alias("bytes"))
 
 
 def _reject(layers: Collection) -> None:
@@ -47,8 +48,8 @@ def _reject(layers: Collection) -> None:
 
 def save_parameters(parameters: DataFrame, folder: str) -> None:
     """Write one table per model under ``folder``, replacing those models and no others."""
-    writer = parameters.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="model")
+    with replacing_within(Folder(parameters.sparkSession, folder)) as incoming:
+        parameters.write.parquet(str(incoming), partitionBy="model")
 
 
 def load_parameters(spark: SparkSession, folder: str) -> DataFrame:

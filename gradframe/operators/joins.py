@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradframe.runtime import fits_broadcast, task_count
+from gradframe.runtime import fits_broadcast, large, task_count
 
 
 def lookup(
@@ -22,5 +22,5 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*key), task_count(rows.sparkSession)))
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    copies = salted.select(*on, "_salt").distinct().join(large(table), list(on))
+    return salted.join(large(copies), [*on, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradframe.functions.arrays import ColumnOrName, constant
 from gradframe.functions.random import random_bits
-from gradframe.runtime import fits_broadcast, pin
+from gradframe.runtime import fits_broadcast, large, pin
 
 SLOT = "_slot"
 # monotonically_increasing_id keeps the partition above, and the row within, its low 33 bits.
@@ -47,8 +47,7 @@ def number_runs(slotted: DataFrame, by: Sequence[str], run: Column, name: str) -
     shifts = pin(
         sizes.select("_group", "_run", (through - F.col("n") - F.col("first")).alias("_shift"))
     )
-    if fits_broadcast(shifts):
-        shifts = F.broadcast(shifts)
+    shifts = F.broadcast(shifts) if fits_broadcast(shifts) else large(shifts)
     # A run is no larger than one partition, so the shuffled form of this join is balanced too.
     joined = rows.join(shifts, ["_group", "_run"])
     return joined.select(*slotted.drop(SLOT).columns, (F.col(SLOT) + F.col("_shift")).alias(name))

@@ -12,7 +12,6 @@ Inputs have the columns ``seq_id``, ``step`` and ``x``.
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -27,12 +26,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gradframe import arrow
-from gradframe.functions.arrays import all_finite, constant
+from gradframe.functions.arrays import constant
 from gradframe.operators.joins import lookup
 from gradframe.operators.numbering import ROW_BITS, SLOT, part_number, sort_into_parts
 from gradframe.runtime import task_count
 
-ARRIVAL_ORDER = ("arrived_at", "reading_id")
 STATE_SCHEMA = "seq_id bigint, n_steps bigint, last_step bigint, state array<double>"
 
 # Two states this close differ by floating-point noise only.
@@ -72,28 +70,6 @@ class _Cut:
         return self.first_slot % (1 << ROW_BITS) == 0
 
 
-def unusable_readings(readings: DataFrame, width: int) -> DataFrame:
-    """The readings whose ``x`` is not ``width`` finite numbers, each with its ``reason``."""
-    reason = (
-        F.when(F.isnull("x"), "missing")
-        .when(F.array_size("x") != width, "wrong_length")
-        .otherwise("not_finite")
-    )
-    unusable = readings.where(~all_finite("x", width)).dropDuplicates(["reading_id"])
-    return unusable.withColumn("reason", reason)
-
-
-def first_readings(readings: DataFrame, width: int) -> DataFrame:
-    """One row per step: the usable reading that arrived first."""
-    values = F.struct(*readings.drop("seq_id", "step", *ARRIVAL_ORDER).columns)
-    return (
-        readings.where(all_finite("x", width))
-        .groupBy("seq_id", "step")
-        .agg(F.min_by(values, F.struct(*ARRIVAL_ORDER)).alias("first"))
-        .select("seq_id", "step", "first.*")
-    )
-
-
 def _same(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.isclose(left, right, rtol=0, atol=SAME_STATE, equal_nan=True).all(axis=-1)
 
@@ -197,18 +173,25 @@ def _exit_states(
     recurrence: Recurrence,
     cuts: Mapping[int, _Cut],
     entries: Mapping[int, _Progress],
-) -> dict[int, np.ndarray]:
-    """Run just the cut sequence of each part in ``cuts`` and return the state it leaves with."""
+) -> dict[int, np.ndarray | None]:
+    """Run just the cut sequence of each part in ``cuts`` and return the state it leaves with.
+
+    None stands for whatever state it entered with, because all its rows there are late.
+    """
     first_slots = [cuts[part].first_slot if part in cuts else None for part in range(max(cuts) + 1)]
     tails = parts.where(F.col(SLOT) >= F.get(constant(first_slots, "bigint"), part_number()))
     tail_entries = {part: entries[part] for part in cuts.keys() & entries if cuts[part].fills_part}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, _, progress in deque(_scan_part(batches, recurrence, {}, tail_entries), 1):
-            yield pa.record_batch({"part": [part], "state": [progress.state]})
+        last, moved = None, False
+        for part, _, (late, _, _), progress in _scan_part(batches, recurrence, {}, tail_entries):
+            moved = moved or part not in tail_entries or not late.all()
+            last = {"part": [part], "moved": [moved], "state": [progress.state]}
+        if last:
+            yield pa.record_batch(last)
 
-    exits = tails.mapInArrow(run, "part bigint, state array<double>").collect()
-    return {part: np.array(state) for part, state in exits}
+    exits = tails.mapInArrow(run, "part bigint, moved boolean, state array<double>").collect()
+    return {part: np.array(state) if moved else None for part, moved, state in exits}
 
 
 def _settle_entries(
@@ -216,17 +199,19 @@ def _settle_entries(
 ) -> dict[int, _Progress]:
     """The true progress of each cut sequence as it enters its next part."""
     entries = {cut.next_part: _Progress(cut.last_step, recurrence.start) for cut in cuts.values()}
-    relays = {part for part, cut in cuts.items() if cut.fills_part}
-    stale, passes = set(cuts), 0
+    exits, stale, passes = {}, set(cuts), 0
     while stale:
         waiting = {cuts[part].next_part for part in stale} if passes >= GUESSING_PASSES else set()
         due = {part: cuts[part] for part in stale - waiting}
+        exits |= _exit_states(parts, recurrence, due, entries)
         stale -= due.keys()
-        for part, state in _exit_states(parts, recurrence, due, entries).items():
-            cut = cuts[part]
-            if cut.next_part in relays and not _same(state, entries[cut.next_part].state):
-                stale.add(cut.next_part)
-            entries[cut.next_part] = _Progress(cut.last_step, state)
+        for part, cut in cuts.items():
+            state = entries[part].state if exits[part] is None else exits[part]
+            following = cut.next_part
+            depends_on_it = exits.get(following) is not None and cuts[following].fills_part
+            if depends_on_it and not _same(state, entries[following].state):
+                stale.add(following)
+            entries[following] = _Progress(cut.last_step, state)
         passes += 1
     return entries
 

@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradframe.kernels.layers import EPSILON
 from gradframe.operators.joins import lookup
 from gradframe.runtime import pin
 
-# Added to the variance so that constant inputs stay finite.
-EPSILON = 1e-5
-
 
 def _mean(value: Column) -> Column:
     """Whole parts add up exactly, so summing them apart keeps a long sum from losing digits."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe.operators import numbering, sampling
-from gradframe.operators.sequences import ARRIVAL_ORDER
+from gradframe.operators.readings import ARRIVAL_ORDER
 from gradframe.sources.tables import read_table
 
 

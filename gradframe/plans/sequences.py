@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gradframe.jobs.sequences import advance_states, apply_regressor, train_regressor
 from gradframe.models.sequences import StateMachine, load_regressor
-from gradframe.operators.sequences import first_readings, scan_sequences, sort_sequences
+from gradframe.operators.readings import first_readings
+from gradframe.operators.sequences import scan_sequences, sort_sequences
 from gradframe.plans.inputs import parameters
 from gradframe.runtime import scratch_path
 from gradframe.sources.tables import read_table

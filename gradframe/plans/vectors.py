@@ -21,6 +21,7 @@ from gradframe.models.parameters import (
 )
 from gradframe.operators import rows, standardize
 from gradframe.operators.labels import class_sizes
+from gradframe.operators.readings import READING_WIDTH
 from gradframe.plans.inputs import all_finite_sql, parameters
 from gradframe.runtime import scratch_path
 from gradframe.sources.band_json import BAND_VALUES, BANDS
@@ -29,7 +30,6 @@ from gradframe.training.estimator import NetworkEstimator
 from gradframe.training.schedule import Adam, Schedule
 
 EMBEDDING_WIDTH = 64
-READING_WIDTH = 3
 
 
 def split_features_label(spark: SparkSession, data_dir: str) -> DataFrame:

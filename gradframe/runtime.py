@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES_SETTING = "spark.gradframe.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 32
@@ -32,13 +33,17 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gradframe-"))
     return context.getCheckpointDir()
@@ -70,8 +75,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(spark: SparkSession) -> int:
     """Width for stages whose cost is arithmetic, which adaptive sizing by bytes cannot see."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -101,16 +108,21 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def row_bytes(df: DataFrame) -> Column:
     """In-memory size of a row of scalars, strings and lists of numbers."""
-    size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(df.columns)).cast("bigint")
+    terms = [f"{ROW_OVERHEAD_BYTES + 8 * len(df.columns)}L"]
     for field in df.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
-            size += F.zeroifnull(F.octet_length(field.name))
+            terms.append(f"zeroifnull(octet_length(`{field.name}`))")
         elif isinstance(field.dataType, T.ArrayType):
-            size += F.zeroifnull(F.array_size(field.name)).cast("bigint") * 8
-    return size
+            terms.append(f"8L * zeroifnull(array_size(`{field.name}`))")
+    return F.expr(" + ".join(terms))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` against the broadcast limit. This runs it, so pin a costly one first."""
     size = table.agg(F.sum(row_bytes(table))).first()[0]
     return (size or 0) <= broadcast_limit(table.sparkSession)
+
+
+def large(table: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting; Spark underestimates what kernels and generators make."""
+    return table.hint("merge")

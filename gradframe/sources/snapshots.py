@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradframe.arrow import local_rows
 from gradframe.sources.files import literal_path
+from gradframe.sources.folders import SUCCESS, Folder
 
 
 @dataclass(frozen=True)
@@ -27,15 +29,12 @@ class SnapshotTable:
 
     def _complete(self, before: int | None = None) -> Iterator[tuple[int, str]]:
         """The complete versions with their folders, newest first; only those taken are checked."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        pattern = hadoop_path(f"{literal_path(self.path)}/v[0-9]*-*")
-        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        folders = (status.getPath().getName() for status in files.globStatus(pattern) or [])
-        for folder in sorted(folders, reverse=True):
-            version = int(folder[1:].split("-")[0])
-            wanted = before is None or version < before
-            if wanted and files.exists(hadoop_path(f"{self.path}/{folder}/_SUCCESS")):
-                yield version, folder
+        root = Folder(self.spark, self.path)
+        for name in sorted(root.names(), reverse=True):
+            if snapshot := re.fullmatch(r"v(\d+)-\w+", name):
+                version = int(snapshot[1])
+                if (before is None or version < before) and (root / f"{name}/{SUCCESS}").exists():
+                    yield version, name
 
     def _read(self, versions: Iterator[tuple[int, str]]) -> DataFrame:
         paths = [f"{literal_path(self.path)}/{folder}" for folder in dict(versions).values()]

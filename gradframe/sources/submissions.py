@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradframe.sources.files import literal_path
+from gradframe.sources.folders import replacing
+
 LABEL_HEADER = ("ImageId", "Label")
 PROBABILITY_HEADER = ("id", "is_iceberg")
 
@@ -24,9 +27,10 @@ def _write_in_order(
         ordered = rows.repartition(1).sortWithinPartitions(header[0])
     else:
         ordered = rows.orderBy(header[0])
-    ordered.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
+    with replacing(df.sparkSession, path) as target:
+        ordered.write.options(**CSV_OPTIONS).csv(target)
     written = df.sparkSession.read.schema(rows.schema).options(**CSV_OPTIONS)
-    return written.csv(path, mode="FAILFAST").toDF(*df.columns)
+    return written.csv(literal_path(path), mode="FAILFAST").toDF(*df.columns)
 
 
 def write_label_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:

@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradframe.sources.files import literal_path
+from gradframe.sources.folders import replacing
+
 SCHEMAS = {
     "class_scores": "score_id bigint, run_id bigint, task string, scored_at timestamp, "
     "label bigint, scores array<double>",
@@ -44,5 +47,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's output in place of its earlier one, and return what was written."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with replacing(df.sparkSession, path) as target:
+        df.write.parquet(target, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gradframe.runtime import SHUFFLE_PARTITIONS_SETTING, task_count
 from gradframe.sources.tables import SCHEMAS
 
 BATCH_BYTES_SETTING = "spark.gradframe.streamBatchBytes"
@@ -54,9 +55,11 @@ def start(
 ) -> StreamingQuery:
     """Start with a checkpoint under ``output``; the session may override ``STATE_SETTINGS``."""
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = {**STATE_SETTINGS, SHUFFLE_PARTITIONS_SETTING: task_count(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    # A query copies the session's settings as it starts, so they can be put back at once.
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         return (writer if keep_running else writer.trigger(availableNow=True)).start()
     finally:

@@ -12,13 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradframe.functions.arrays import all_finite
 from gradframe.models.sequences import StateMachine
-from gradframe.operators.sequences import (
-    ARRIVAL_ORDER,
-    STATE_SCHEMA,
-    final_states,
-    scan_sequences,
-    sort_sequences,
-)
+from gradframe.operators.readings import ARRIVAL_ORDER
+from gradframe.operators.sequences import STATE_SCHEMA, final_states, scan_sequences, sort_sequences
 from gradframe.sources.snapshots import SnapshotTable
 from gradframe.streaming.feeds import read_feed, start
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gradframe import arrow
 from gradframe.kernels.layers import EMBED
 from gradframe.models.network import Model, with_ids
-from gradframe.runtime import pin
+from gradframe.runtime import large, pin
 from gradframe.training.lanes import Lanes, unpack
 from gradframe.training.passes import TALLY, Pass, State, weights_of
 from gradframe.training.summation import PIECE_SCHEMA, to_pieces, total
@@ -148,7 +148,7 @@ class JoinExchange(BroadcastExchange):
                 results.append(pa.table({"row_no": ids, "sums": changes}))
             return pa.concat_tables(results, promote_options="default")
 
-        rows_by_lane = self.wanted.join(self.rows, "row_no").groupBy("lane")
+        rows_by_lane = self.wanted.join(large(self.rows), "row_no").groupBy("lane")
         return self.examples.groupBy("lane").cogroup(rows_by_lane).applyInArrow(compute, ddl)
 
     def _update_rows(self, work: Pass, results: DataFrame, tally: np.ndarray) -> None:
@@ -168,7 +168,7 @@ class JoinExchange(BroadcastExchange):
                 state[hit] = changed.reshape(len(changed), -1)
             return [state]
 
-        joined = self.rows.join(summed, "row_no", "left")
+        joined = self.rows.join(large(summed), "row_no", "left")
         self.rows = pin(arrow.add_columns(joined, update, "state array<double>", ["state", "sums"]))
 
     def run(self, work):

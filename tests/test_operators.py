@@ -12,11 +12,10 @@ from gradframe.operators.logs import loss_curve
 from gradframe.operators.rows import head_rows
 from gradframe.operators.standardize import standardize_features
 from gradframe.runtime import BROADCAST_BYTES_SETTING
-from tests.support.frames import assert_rows, settings, tuples
+from tests.support.frames import assert_rows, plan_of, settings, tuples
 
 SHUFFLED = {
     BROADCAST_BYTES_SETTING: 1,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
 
@@ -37,6 +36,7 @@ def test_a_dictionary_too_large_to_broadcast_is_joined_evenly(spark, skewed):
     table = spark.range(400).select(F.col("id").alias("key"), (F.col("id") * 10).alias("value"))
     with settings(spark, SHUFFLED):
         joined = lookup(skewed, table, ["key"], ["id"])
+        assert "Broadcast" not in plan_of(joined)
         assert largest_share(joined) < 0.35
         assert_rows(
             joined.select("id", "value"),

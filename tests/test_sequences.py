@@ -66,13 +66,25 @@ def test_long_sequences_are_split_and_still_exact(spark, memory, slabs):
     assert_rows(scan_sequences(parts, decaying_sum(memory)), one_by_one(rows, memory))
 
 
-def test_a_forgetful_recurrence_settles_in_two_passes(spark, monkeypatch):
-    passes, run = [], sequences._exit_states
-    monkeypatch.setattr(sequences, "_exit_states", lambda *args: passes.append(1) or run(*args))
+@pytest.fixture
+def passes(monkeypatch):
+    made, run = [], sequences._exit_states
+    monkeypatch.setattr(sequences, "_exit_states", lambda *args: made.append(1) or run(*args))
+    return made
+
+
+def test_a_forgetful_recurrence_settles_in_two_passes(spark, passes):
     scan_sequences(sort_sequences(spark.createDataFrame(feed([4000]), STEPS)), decaying_sum(0.5))
     assert len(passes) == 2
 
 
+def test_steps_that_were_all_taken_before_need_no_relay(spark, passes):
+    stored = spark.createDataFrame([(0, 3990, 7978, [9.0])], STATE_SCHEMA)
+    parts = sort_sequences(spark.createDataFrame(feed([4000]), STEPS), stored=stored)
+    assert_rows(scan_sequences(parts, decaying_sum(1)), one_by_one(feed([4000]), 1, tuples(stored)))
+    assert len(passes) == 1
+
+
 @pytest.mark.parametrize(
     "step_of",
     [lambda no: no + 5 * (no % 3), lambda no: 2500 if no == 10 else no, lambda no: no % 400],

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from gradframe.jobs.vocabulary import merge_vocabulary, start_vocabulary
 from gradframe.models.parameters import SavedModel, load_parameters, save_parameters
 from gradframe.sources import band_json, idx, labeled_lines, pixel_csv, submissions
-from gradframe.sources.files import read_numbered_lines
+from gradframe.sources.files import literal_path, read_numbered_lines
 from gradframe.sources.snapshots import SnapshotTable
-from gradframe.sources.tables import SCHEMAS, read_table
+from gradframe.sources.tables import SCHEMAS, read_table, write_table
 from tests.support.frames import assert_rows, settings, tuples
 from tests.support.odd_tables import idx_images, idx_labels
 
@@ -157,6 +157,16 @@ def test_probabilities_survive_the_file_unless_rounding_is_asked_for(spark, tmp_
     assert sorted(tuples(rounded)) == [(' a"b,', 0.333), ("c", 0.0)]
 
 
+def test_an_output_is_replaced_only_by_a_complete_one_and_never_deleted(spark, tmp_path):
+    path = str(tmp_path / "odd [name]")
+    write_table(spark.range(2), path)
+    with pytest.raises(PySparkException):
+        write_table(spark.range(1).where(F.assert_true(F.col("id") < 0).isNull()), path)
+    assert_rows(spark.read.parquet(literal_path(path)), [(0,), (1,)])
+    assert_rows(write_table(spark.range(7, 8), path), [(7,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/_replaced/*/*"), [(0,), (1,)])
+
+
 def test_a_failed_write_leaves_the_previous_snapshot(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "table"), "id bigint")
     assert_rows(table.read(), [])
