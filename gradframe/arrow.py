@@ -111,6 +111,24 @@ def slices(batch: pa.RecordBatch, max_values: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, stop - start)
 
 
+class Extension:
+    """Rows of ``schema`` without the columns ``drop`` and with the columns ``ddl`` of a kernel."""
+
+    def __init__(self, schema: StructType, ddl: str, drop: Collection[str], slice_values: int):
+        kept = [field for field in schema if field.name not in drop]
+        self.schema = StructType(kept + StructType.fromDDL(ddl).fields)
+        self.arrow_schema = to_arrow_schema(self.schema)
+        self._kept, self._slice_values = [field.name for field in kept], slice_values
+
+    def apply(self, kernel: Kernel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Extend the batches of a task, one slice at a time."""
+        recycle_memory()
+        for batch in merged(batches, 8 * self._slice_values):
+            for rows in slices(batch, self._slice_values):
+                kept = (rows[name] for name in self._kept)
+                yield record_batch([*kept, *kernel(rows)], self.arrow_schema)
+
+
 def add_columns(
     df: DataFrame,
     kernel: Kernel,
@@ -122,15 +140,5 @@ def add_columns(
 
     Every column of ``df`` crosses into Python, so select first. Those in ``drop`` don't come back.
     """
-    kept = [field for field in df.schema if field.name not in drop]
-    names = [field.name for field in kept]
-    schema = StructType(kept + StructType.fromDDL(ddl).fields)
-    output = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recycle_memory()
-        for batch in merged(batches, 8 * slice_values):
-            for rows in slices(batch, slice_values):
-                yield record_batch([*(rows[name] for name in names), *kernel(rows)], output)
-
-    return df.mapInArrow(run, schema)
+    extension = Extension(df.schema, ddl, drop, slice_values)
+    return df.mapInArrow(lambda batches: extension.apply(kernel, batches), extension.schema)

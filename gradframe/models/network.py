@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gradframe import arrow
 from gradframe.kernels.layers import EMBED, Backward, Gradient, Layer, Stack, Weights
 from gradframe.kernels.losses import Loss, cross_entropy
-from gradframe.operators.vocabulary import Vocabulary, embedding_lookup, vocabulary_table
+from gradframe.operators.joins import add_from_dictionary
+from gradframe.operators.vocabulary import VectorIndex, Vocabulary, vocabulary_table
 from gradframe.runtime import broadcast_limit
 
 VECTOR_SCHEMA = "token_id bigint, vector array<double>"
@@ -116,11 +117,15 @@ class FeedForward(Network):
         return [self._forward(weights, batch)[0]]
 
 
-def with_ids(batch: pa.RecordBatch, name: str, ids: np.ndarray) -> pa.RecordBatch:
-    """The batch with other ids in a scalar or list column."""
-    is_list = pa.types.is_list(batch[name].type)
-    column = arrow.lists(ids, arrow.lengths(batch[name])) if is_list else pa.array(ids)
-    return batch.set_column(batch.schema.get_field_index(name), name, column)
+def with_local_ids(
+    batch: pa.RecordBatch, columns: Sequence[str], index: VectorIndex
+) -> pa.RecordBatch:
+    """The batch with the token ids in some scalar or list columns turned into rows of ``index``."""
+    for name in columns:
+        rows, is_list = index.rows_of(batch[name]), pa.types.is_list(batch[name].type)
+        column = arrow.lists(rows, arrow.lengths(batch[name])) if is_list else pa.array(rows)
+        batch = batch.set_column(batch.schema.get_field_index(name), name, column)
+    return batch
 
 
 @dataclass(frozen=True)
@@ -191,18 +196,17 @@ class Model:
         With broadcast weights nothing is shuffled and ``df`` may be a stream. A table of vectors
         is joined to the rows first, which needs their unique ``key``.
         """
-        network, joined = self.network, self.vectors is not None
+        network = self.network
+        outputs = network.outputs, network.inputs, network.slice_values
         shared = df.sparkSession.sparkContext.broadcast(self.weights)
-        if joined:
-            df = embedding_lookup(df, key, network.token_columns[0], self.vectors, "_vectors")
-
-        def predict(batch: pa.RecordBatch) -> Sequence[arrow.Values]:
-            weights = shared.value
-            if joined:
-                vectors = arrow.flat(batch["_vectors"]).reshape(-1, network.vector_width)
-                batch = with_ids(batch, network.token_columns[0], np.arange(len(vectors)))
-                weights = {**weights, EMBED: vectors}
-            return network.predict(weights, batch)
-
-        drop = [*network.inputs, "_vectors"]
-        return arrow.add_columns(df, predict, network.outputs, drop, network.slice_values)
+        if self.vectors is None:
+            return arrow.add_columns(df, lambda rows: network.predict(shared.value, rows), *outputs)
+
+        ids = network.token_columns[0]
+
+        def predict_with(entries: pa.Table) -> arrow.Kernel:
+            index = VectorIndex(entries, network.vector_width)
+            weights = {**shared.value, EMBED: index.matrix}
+            return lambda rows: network.predict(weights, with_local_ids(rows, [ids], index))
+
+        return add_from_dictionary(df, key, ids, self.vectors, predict_with, *outputs)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gradframe import arrow
 from gradframe.kernels.layers import Weights, bias_of
 from gradframe.models.network import MAX_WEIGHT_BYTES
+from gradframe.operators.joins import Dictionary
 from gradframe.operators.vocabulary import Vocabulary
 from gradframe.runtime import broadcast_limit, row_bytes
 from gradframe.sources.folders import Folder, replacing_within
@@ -31,13 +32,14 @@ CASE WHEN max(copies) > 1 THEN 'repeated rows'
 
 
 def _layer_sizes(parameters: DataFrame) -> DataFrame:
-    """``bytes`` per layer, and a ``fault`` unless its rows are complete and equally wide."""
+    """Each layer's ``width`` and ``bytes``, and its ``fault`` if it has one."""
     units = parameters.groupBy("model", "layer", "row_no").agg(
         F.expr("count(*) AS copies"),
         F.expr("max(array_size(weights)) AS width"),
         F.sum(row_bytes(parameters)).alias("bytes"),
     )
-    return units.groupBy("model", "layer").agg(F.expr(_FAULT), F.sum("bytes").alias("bytes"))
+    summary = (_FAULT, "max(width) AS width", "sum(bytes) AS bytes")
+    return units.groupBy("model", "layer").agg(*map(F.expr, summary))
 
 
 def _reject(layers: Collection) -> None:
@@ -108,7 +110,7 @@ class SavedModel:
     """One model of a parameter table, with those layers in memory that are measured to fit."""
 
     rows: DataFrame
-    layers: Collection[str]
+    widths: dict[str, int]
     weights: Weights
     row_names: dict[str, list[str | None]]
 
@@ -134,7 +136,7 @@ class SavedModel:
             weights[layer] = arrow.matrix(units["weights"].combine_chunks())
             if units["bias"].null_count < len(units):
                 weights[bias_of(layer)] = units["bias"].fill_null(0).to_numpy().astype(np.float64)
-        return cls(rows, {layer.layer for layer in layers}, weights, row_names)
+        return cls(rows, {layer.layer: layer.width for layer in layers}, weights, row_names)
 
     def layer(self, layer: str) -> DataFrame:
         """A layer as ``token``, ``token_id``, ``vector`` and ``bias``, in double precision."""
@@ -145,6 +147,13 @@ class SavedModel:
             F.zeroifnull(F.col("bias").cast("double")).alias("bias"),
         )
 
+    def vectors(self, layer: str) -> Dictionary:
+        """The rows of a layer as ``token_id`` and ``vector``."""
+        if layer not in self.weights:
+            return self.layer(layer).select("token_id", "vector")
+        rows = self.weights[layer]
+        return pa.table({"token_id": np.arange(len(rows)), "vector": arrow.to_arrow(rows)})
+
     def vocabulary(self, layer: str) -> Vocabulary:
         """The named rows of a layer, with their row numbers as ids."""
         if layer not in self.row_names:

@@ -95,10 +95,9 @@ class Tagger:
     def load(cls, parameters: DataFrame, name: str = "tagger") -> Tagger:
         """From the layers ``embed``, whose row 0 is for unknown tokens, ``lstm`` and ``out``."""
         saved = SavedModel.load(parameters, name, growing=[EMBED])
-        n_tags, units = saved.weights["out"].shape
-        network = TaggerLstm(n_tags, saved.weights["lstm"].shape[1] - units, units)
-        vectors = saved.layer(EMBED).select("token_id", "vector")
-        model = Model(network, saved.weights, None if EMBED in saved.weights else vectors)
+        network = TaggerLstm(len(saved.weights["out"]), saved.widths[EMBED], saved.widths["out"])
+        vectors = None if EMBED in saved.weights else saved.vectors(EMBED)
+        model = Model(network, saved.weights, vectors)
         return cls(model, saved.vocabulary(EMBED), saved.row_names["out"], unknown=0)
 
     def parameters(self, spark: SparkSession, name: str = "tagger") -> DataFrame:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from gradframe.runtime import fits_broadcast, large, task_count
+from gradframe import arrow
+from gradframe.runtime import fits_broadcast, large, pin, row_bytes, task_count
+
+# A table of any size, or one already measured to be small and loaded.
+Dictionary = DataFrame | pa.Table
+
+GROUP_BYTES = 128 << 20
 
 
 def lookup(
@@ -24,3 +32,49 @@ def lookup(
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*key), task_count(rows.sparkSession)))
     copies = salted.select(*on, "_salt").distinct().join(large(table), list(on))
     return salted.join(large(copies), [*on, "_salt"], how).drop("_salt")
+
+
+def by_number(df: DataFrame, number: str, tasks: int) -> GroupedData:
+    """Group by a column of numbers from 0, dealing the groups to the tasks in turn."""
+    return df.repartitionById(tasks, number).groupBy(number)
+
+
+def add_from_dictionary(
+    df: DataFrame,
+    key: Sequence[str],
+    items: str,
+    dictionary: Dictionary,
+    kernel_for: Callable[[pa.Table], arrow.Kernel],
+    ddl: str,
+    drop: Collection[str] = (),
+    slice_values: int = arrow.SLICE_VALUES,
+) -> DataFrame:
+    """``arrow.add_columns`` for a kernel that needs the entries named in the list column ``items``.
+
+    The dictionary's first column holds those names. If it is small, every task gets all of it and
+    nothing is shuffled. Otherwise the rows are dealt by their unique ``key`` into groups of bounded
+    size, and each group is joined to just the entries it names. A list is never taken apart, and
+    however frequent an element is, it enters the join once per group.
+    """
+    spark, extension = df.sparkSession, arrow.Extension(df.schema, ddl, drop, slice_values)
+    if isinstance(dictionary, DataFrame) and fits_broadcast(dictionary):
+        dictionary = dictionary.toArrow()
+    if isinstance(dictionary, pa.Table):
+        shared = spark.sparkContext.broadcast(dictionary.combine_chunks())
+        return df.mapInArrow(
+            lambda batches: extension.apply(kernel_for(shared.value), batches), extension.schema
+        )
+
+    def extend(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        batches = extension.apply(kernel_for(entries), rows.to_batches())
+        return pa.Table.from_batches(batches, extension.arrow_schema)
+
+    df, tasks, name = pin(df), task_count(spark), dictionary.columns[0]
+    entry_bytes = dictionary.agg(F.avg(row_bytes(dictionary))).first()[0]
+    at_most = F.sum(row_bytes(df) + F.zeroifnull(F.array_size(items)) * entry_bytes)
+    per_task = math.ceil((df.agg(at_most).first()[0] or 1) / GROUP_BYTES / tasks)
+    group = F.pmod(F.xxhash64(*key), per_task * tasks).cast("int")
+    named = df.select(group.alias("_asker"), F.explode(F.array_distinct(items)).alias(name))
+    entries = by_number(named.distinct().join(large(dictionary), name), "_asker", tasks)
+    rows = by_number(df.withColumn("_group", group), "_group", tasks)
+    return rows.cogroup(entries).applyInArrow(extend, extension.schema)

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.functions.arrays import collect_in_order
-from gradframe.operators.joins import lookup
+from gradframe.operators.joins import Dictionary, add_from_dictionary, lookup
 from gradframe.operators.numbering import number_rows
-from gradframe.runtime import fits_broadcast
 
-# A table of any size, or one already measured to be small and loaded.
-Vocabulary = DataFrame | pa.Table
+Vocabulary = Dictionary
 
 UNKNOWN = -1
 # Sketches of 2^15 registers count distinct values with a standard error of 0.6%.
@@ -98,33 +96,6 @@ def bag_of_words(
     return known.select(*key, "token_id", "token", "n")
 
 
-def _replace_elements(
-    df: DataFrame, key: Sequence[str], items: str, table: DataFrame, value: Column, name: str
-) -> DataFrame:
-    """Add the list of ``value`` for each element, looked up in the first column of ``table``."""
-    on = table.columns[0]
-    elements = df.select(*key, F.posexplode(items).alias("_place", on))
-    found = lookup(elements, table, [on], [*key, "_place"])
-    rebuilt = found.groupBy(*key).agg(collect_in_order(value, "_place").alias(name))
-    return df.join(rebuilt, list(key), "left").withColumn(name, F.coalesce(name, F.array()))
-
-
-def _encode_in_place(df: DataFrame, known: pa.Table, unknown: int | None, tokens: str) -> DataFrame:
-    shared = df.sparkSession.sparkContext.broadcast(known.combine_chunks())
-
-    def encode(batch: pa.RecordBatch) -> list[pa.Array]:
-        found = batch[tokens].flatten()
-        places = pc.index_in(found, shared.value["token"])
-        if unknown is None and places.null_count:
-            raise ValueError(f"unknown token: {found.filter(places.is_null())[0]}")
-        ids = shared.value["token_id"].combine_chunks().take(places).fill_null(unknown)
-        return [arrow.lists(ids, arrow.lengths(batch[tokens]))]
-
-    # Each slice hashes the vocabulary anew, so it holds more tokens than the vocabulary does.
-    slice_values = max(2 * len(known), 1 << 17)
-    return arrow.add_columns(df, encode, "token_ids array<bigint>", [tokens], slice_values)
-
-
 def encode_tokens(
     df: DataFrame,
     key: Sequence[str],
@@ -134,42 +105,61 @@ def encode_tokens(
 ) -> DataFrame:
     """Replace a token list by ``token_ids``, in order and with repeats; null gives an empty list.
 
-    A token outside the vocabulary gets the id ``unknown``, or fails the job if that is None. A
-    vocabulary measured to be small is broadcast and the texts are not shuffled. A larger one is
-    joined, salted, to the single tokens, which are then gathered again by the unique ``key``.
+    A token outside the vocabulary gets the id ``unknown``, or fails the job if that is None.
     """
+
+    def encode(known: pa.Table, batch: pa.RecordBatch) -> list[pa.Array]:
+        found = batch[tokens].flatten()
+        places = pc.index_in(found, known["token"])
+        if unknown is None and places.null_count:
+            raise ValueError(f"unknown token: {found.filter(places.is_null())[0]}")
+        ids = known["token_id"].combine_chunks().take(places).fill_null(unknown)
+        return [arrow.lists(ids, arrow.lengths(batch[tokens]))]
+
     if isinstance(vocabulary, DataFrame):
-        table = vocabulary_table(df.sparkSession, vocabulary)
-        if not fits_broadcast(table):
-            failure = F.raise_error(F.format_string("unknown token: %s", "token"))
-            token_id = F.coalesce("token_id", failure if unknown is None else F.lit(unknown))
-            return _replace_elements(df, key, tokens, table, token_id, "token_ids").drop(tokens)
-        vocabulary = table.toArrow()
-    return _encode_in_place(df, vocabulary, unknown, tokens)
+        vocabulary = vocabulary_table(df.sparkSession, vocabulary)
+    return add_from_dictionary(
+        df,
+        key,
+        tokens,
+        vocabulary,
+        lambda known: partial(encode, known),
+        "token_ids array<bigint>",
+        drop=[tokens],
+    )
+
+
+class VectorIndex:
+    """Some rows of a table of ``token_id`` and ``vector``, as a matrix inside a task."""
+
+    def __init__(self, entries: pa.Table, width: int):
+        entries = entries.sort_by("token_id")
+        self.ids = entries["token_id"].to_numpy()
+        self.matrix = arrow.flat(entries["vector"].combine_chunks()).reshape(-1, width)
+
+    def rows_of(self, token_ids: pa.Array) -> np.ndarray:
+        """The matrix row of each id in a scalar or list column, ``UNKNOWN`` if it has none."""
+        wanted = arrow.flat(token_ids)
+        rows = self.ids.searchsorted(wanted)
+        return np.where(np.append(self.ids, UNKNOWN - 1)[rows] == wanted, rows, UNKNOWN)
 
 
 def embedding_lookup(
-    df: DataFrame,
-    key: Sequence[str],
-    ids: str,
-    vectors: np.ndarray | DataFrame,
-    name: str = "features",
+    df: DataFrame, key: Sequence[str], ids: str, vectors: Dictionary, width: int
 ) -> DataFrame:
-    """Add the vectors of a list of ids, concatenated in order; ``UNKNOWN`` gives zeros.
+    """Add ``features``: the ``vector`` of each id in a list, end to end; zeros if it has none."""
 
-    ``vectors`` is a matrix already known to be small, which is broadcast, or a table of
-    ``(token_id, vector)`` of any size, which is joined.
-    """
-    if isinstance(vectors, DataFrame):
-        width = vectors.agg(F.max(F.array_size("vector"))).first()[0] or 0
-        vector = F.coalesce("vector", F.array_repeat(F.lit(0.0), width))
-        nested = _replace_elements(df, key, ids, vectors.select("token_id", "vector"), vector, name)
-        return nested.withColumn(name, F.flatten(name))
+    def gather_from(entries: pa.Table) -> arrow.Kernel:
+        index = VectorIndex(entries, width)
+        with_zeros = np.vstack([index.matrix, np.zeros(width)])
 
-    shared = df.sparkSession.sparkContext.broadcast(np.pad(vectors, [(0, 1), (0, 0)]))
+        def gather(batch: pa.RecordBatch) -> list[pa.Array]:
+            found = with_zeros[index.rows_of(batch[ids])]
+            return [arrow.lists(found.ravel(), arrow.lengths(batch[ids]) * width)]
 
-    def gather(batch: pa.RecordBatch) -> list[pa.Array]:
-        found = shared.value[arrow.flat(batch[ids])]
-        return [arrow.lists(found.ravel(), arrow.lengths(batch[ids]) * found.shape[1])]
+        return gather
 
-    return arrow.add_columns(df, gather, f"{name} array<double>")
+    slice_values = max(1, arrow.SLICE_VALUES // width)
+    return add_from_dictionary(
+        df, key, ids, vectors, gather_from, "features array<double>", slice_values=slice_values
+    )

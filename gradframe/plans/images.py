@@ -119,7 +119,7 @@ FROM (SELECT *, (row_number() OVER (ORDER BY id) - 1) // 10 AS batch_id FROM ({U
 
 def standardize_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each radar band standardised by its mean and variance over all scenes and pixels."""
-    channels = _channels(radar_scenes(spark, data_dir))
+    channels = pin(_channels(radar_scenes(spark, data_dir)))
     return standardize.standardize_channels(channels, ["id"]).select(
         "id", "channel", "channel_mean", "channel_variance", "scaled"
     )
@@ -136,9 +136,8 @@ JOIN (SELECT channel, favg(x) AS channel_mean, var_pop(x) AS channel_variance
 
 def standardize_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch normalisation proper: each band standardised within its batch of ten scenes by id."""
-    scenes = radar_scenes(spark, data_dir)
-    batches = ordered_batches(scenes.select("id"), ["id"], SCORING_BATCH)
-    channels = _channels(scenes.join(batches, "id"), "batch_id")
+    scenes = radar_scenes(spark, data_dir).select("id", *BANDS)
+    channels = _channels(ordered_batches(scenes, ["id"], SCORING_BATCH), "batch_id")
     standardized = standardize.standardize_channels(channels, ["id"], by=["batch_id"])
     return standardized.select("id", "batch_id", "channel", "scaled")
 

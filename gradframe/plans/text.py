@@ -213,8 +213,8 @@ def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     passages = tokenized(spark, data_dir, "passages")
     encoded = V.encode_tokens(passages, KEY, saved.vocabulary(EMBED), unknown=0)
     contexts = windows.word_ngrams(encoded, "token_ids").drop("target")
-    vectors = saved.weights[EMBED] if EMBED in saved.weights else saved.layer(EMBED)
-    return V.embedding_lookup(contexts, [*KEY, "pos"], "context", vectors).select(
+    vectors, width = saved.vectors(EMBED), saved.widths[EMBED]
+    return V.embedding_lookup(contexts, [*KEY, "pos"], "context", vectors, width).select(
         "doc_id",
         "pos",
         F.col("context").alias("context_ids"),

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from gradframe import arrow
 from gradframe.kernels.layers import EMBED
-from gradframe.models.network import Model, with_ids
+from gradframe.models.network import Model, with_local_ids
+from gradframe.operators.joins import by_number
+from gradframe.operators.vocabulary import VectorIndex
 from gradframe.runtime import large, pin
 from gradframe.training.lanes import Lanes, unpack
 from gradframe.training.passes import TALLY, Pass, State, weights_of
@@ -122,7 +124,7 @@ class JoinExchange(BroadcastExchange):
         )
 
     def _arrange(self, lanes: Lanes) -> DataFrame:
-        return lanes.table.repartition("lane")
+        return lanes.table.repartitionById(lanes.tasks, "lane")
 
     def _lane_results(self, work: Pass, shared: Broadcast) -> DataFrame:
         """Pieces of the bounded sums, and ``sums`` per token row, from every lane."""
@@ -133,22 +135,20 @@ class JoinExchange(BroadcastExchange):
 
         def compute(packed: pa.Table, rows: pa.Table) -> pa.Table:
             [(lane, examples)] = unpack(packed.to_batches())
-            rows = rows.sort_by("row_no")
-            ids = rows["row_no"].to_numpy()
-            for name in network.token_columns:
-                given = arrow.flat(examples[name])
-                places = np.where(given < 0, given, ids.searchsorted(given))
-                examples = with_ids(examples, name, places)
-            vectors = arrow.flat(rows["state"].combine_chunks()).astype(dtype).reshape(shape)
-            sums = work.run({**shared.value, EMBED: vectors}, lane, examples)
+            index = VectorIndex(rows, shape[1] * shape[2])
+            examples = with_local_ids(examples, network.token_columns, index)
+            own_rows = index.matrix.astype(dtype).reshape(shape)
+            sums = work.run({**shared.value, EMBED: own_rows}, lane, examples)
             by_token = sums.pop(EMBED, None)
             results = [pa.Table.from_pylist(to_pieces(lane, sums), schema)]
             if by_token is not None:
                 changes = arrow.to_arrow(by_token).cast(schema.field("sums").type)
-                results.append(pa.table({"row_no": ids, "sums": changes}))
+                results.append(pa.table({"row_no": index.ids, "sums": changes}))
             return pa.concat_tables(results, promote_options="default")
 
-        rows_by_lane = self.wanted.join(large(self.rows), "row_no").groupBy("lane")
+        rows = self.wanted.join(large(self.rows), "row_no")
+        rows = rows.withColumnsRenamed({"row_no": "token_id", "state": "vector"})
+        rows_by_lane = by_number(rows, "lane", self.lanes.tasks)
         return self.examples.groupBy("lane").cogroup(rows_by_lane).applyInArrow(compute, ddl)
 
     def _update_rows(self, work: Pass, results: DataFrame, tally: np.ndarray) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gradframe.arrow import recycle_memory
 from gradframe.functions.random import random_bits
 from gradframe.models.network import Model
+from gradframe.operators.joins import by_number
 from gradframe.runtime import cached, pin, row_bytes, task_count
 from gradframe.training.schedule import Schedule
 
@@ -65,10 +66,6 @@ def deal(examples: DataFrame, key: Sequence[str], model: Model, schedule: Schedu
         fillable = n_examples // (MIN_BATCHES_PER_LANE * (schedule.batch_size or 1))
         count = max(1, min(schedule.lanes, fillable), math.ceil(size / LANE_BYTES))
         tasks = min(count, task_count(examples.sparkSession))
-        table = (
-            rows.withColumn("lane", F.pmod("_ticket", F.lit(count)).cast("int"))
-            .repartitionById(tasks, "lane")
-            .groupBy("lane")
-            .applyInArrow(_pack, "lane int, examples binary")
-        )
+        dealt = rows.withColumn("lane", F.pmod("_ticket", F.lit(count)).cast("int"))
+        table = by_number(dealt, "lane", tasks).applyInArrow(_pack, "lane int, examples binary")
         return Lanes(pin(table), count, tasks, n_examples)

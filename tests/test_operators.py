@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gradframe.operators import labels, numbering, sampling, vocabulary
-from gradframe.operators.joins import lookup
+from gradframe.operators import joins, labels, numbering, sampling, vocabulary
 from gradframe.operators.logs import loss_curve
 from gradframe.operators.rows import head_rows
 from gradframe.operators.standardize import standardize_features
@@ -35,7 +34,7 @@ def largest_share(df):
 def test_a_dictionary_too_large_to_broadcast_is_joined_evenly(spark, skewed):
     table = spark.range(400).select(F.col("id").alias("key"), (F.col("id") * 10).alias("value"))
     with settings(spark, SHUFFLED):
-        joined = lookup(skewed, table, ["key"], ["id"])
+        joined = joins.lookup(skewed, table, ["key"], ["id"])
         assert "Broadcast" not in plan_of(joined)
         assert largest_share(joined) < 0.35
         assert_rows(
@@ -127,6 +126,29 @@ def test_unknown_tokens(spark, either_way):
         vocabulary.encode_tokens(texts, ["id"], known, unknown=None).collect()
 
 
+def test_each_group_of_texts_gets_only_its_own_entries(spark, monkeypatch):
+    texts = spark.range(2000).selectExpr("id", "array(0L, id, 0L) AS ids")
+    table = spark.range(5000).toDF("token_id")
+    monkeypatch.setattr(joins, "GROUP_BYTES", 10_000)
+    with settings(spark, SHUFFLED):
+        seen = joins.add_from_dictionary(
+            texts, ["id"], "ids", table, lambda own: lambda rows: [[len(own)] * len(rows)], "n int"
+        )
+        assert "Broadcast" not in plan_of(seen)
+        rows = tuples(seen)
+    assert sorted(row[0] for row in rows) == list(range(2000))
+    assert max(row[-1] for row in rows) < 100
+
+
+def test_ids_without_a_vector_read_as_zeros(spark, either_way):
+    lists = spark.createDataFrame(
+        [(1, [3, -1, 2, 9, 3]), (2, [-1]), (3, [])], "id int, ids array<bigint>"
+    )
+    table = spark.createDataFrame([(3, [1.0, 2.0])], "token_id bigint, vector array<double>")
+    found = vocabulary.embedding_lookup(lists, ["id"], "ids", table, width=2).drop("ids")
+    assert_rows(found, [(1, [1, 2, 0, 0, 0, 0, 0, 0, 1, 2]), (2, [0, 0]), (3, [])])
+
+
 def test_standardising_uses_the_population_variance(spark, either_way):
     rows = [(1, 0, [1.0, 5.0]), (2, 0, [3.0, 5.0]), (3, 1, [9.0, 9.0])]
     df = spark.createDataFrame(rows, "id int, batch_id int, x array<double>")
