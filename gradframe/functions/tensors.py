@@ -12,6 +12,8 @@ from gradframe.functions.arrays import ColumnOrName, column, constant, indices,
 from gradframe.functions.random import uniform
 
 PIXEL_MAX = 255
+# A compiled slice per row beats an interpreted lambda until the code is too long for the JIT.
+MAX_SLICES = 32
 
 ACTIVATIONS = {
     "relu": lambda z: F.when(z < 0, 0.0).otherwise(z),
@@ -43,28 +45,34 @@ def _chunks(values: Column, width: Column) -> Column:
     return let(values, cut)
 
 
-def reshape(values: ColumnOrName, shape: Sequence[int]) -> Column:
-    """Nest a flat list. One dimension may be -1; a length that doesn't fit fails the job."""
+def _cut(values: Column, shape: Sequence[int], start: int = 1) -> Column:
+    if len(shape) == 1:
+        return F.slice(values, start, shape[0])
+    step = math.prod(shape[1:])
+    return F.array(*(_cut(values, shape[1:], start + no * step) for no in range(shape[0])))
+
+
+def reshape(name: str, shape: Sequence[int]) -> Column:
+    """Nest a flat list column. One dimension may be -1; a length that doesn't fit fails the job."""
     if list(shape).count(-1) > 1 or any(size < 1 and size != -1 for size in shape):
         raise ValueError(f"not a shape: {shape}")
-    known = math.prod(size for size in shape if size != -1)
-
-    def nest(whole: Column) -> Column:
-        length = F.array_size(whole)
-        inferred = F.greatest((length / known).cast("int"), F.lit(1))
-        nested = whole
+    known, length = math.prod(size for size in shape if size != -1), F.array_size(name)
+    if -1 not in shape and known // shape[-1] <= MAX_SLICES:
+        nested = _cut(F.col(name), shape)
+    else:
+        nested, inferred = F.col(name), F.greatest((length / known).cast("int"), F.lit(1))
         for size in reversed(shape[1:]):
             nested = _chunks(nested, inferred if size == -1 else F.lit(size))
-        misfit = length % known != 0 if -1 in shape else length != known
-        message = F.format_string(f"cannot reshape %d values to {tuple(shape)}", length)
-        return F.when(misfit, F.raise_error(message)).otherwise(nested)
-
-    return let(values, nest)
+    misfit = length % known != 0 if -1 in shape else length != known
+    message = F.format_string(f"cannot reshape %d values to {tuple(shape)}", length)
+    return F.when(misfit, F.raise_error(message)).when(~misfit, nested)
 
 
-def stack_channels(*bands: ColumnOrName, shape: Sequence[int]) -> Column:
+def stack_channels(*bands: str, shape: Sequence[int]) -> Column:
     """Reshape each band and stack them on a new leading axis, in single precision."""
-    return F.array(*(reshape(column(band).cast("array<float>"), shape) for band in bands))
+    depth = len(shape) + 1
+    stacked = F.array(*(reshape(band, shape) for band in bands))
+    return stacked.cast("array<" * depth + "float" + ">" * depth)
 
 
 def select_element(values: ColumnOrName, index: int) -> Column:

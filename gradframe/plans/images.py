@@ -26,7 +26,7 @@ from gradframe.plans.inputs import (
     parameters,
     radar_scenes,
 )
-from gradframe.runtime import filter_in_place, scratch_path, spread
+from gradframe.runtime import filter_in_place, pin, scratch_path, spread
 from gradframe.sources.band_json import BAND_SHAPE, BANDS, is_usable, unusable_scenes
 from gradframe.sources.idx import image_records
 from gradframe.sources.tables import read_table, write_table
@@ -36,8 +36,8 @@ SCORING_BATCH = 10
 
 def digit_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each digit's label, and its pixels scaled to 0-1 as 28 rows of 28."""
-    image = tensors.reshape(tensors.scale_pixels("pixels"), DIGIT_SHAPE[1:])
-    return digit_images(spark, data_dir).withColumn("image", image).drop("pixels")
+    scaled = digit_images(spark, data_dir).withColumn("pixels", tensors.scale_pixels("pixels"))
+    return scaled.withColumn("image", tensors.reshape("pixels", DIGIT_SHAPE[1:])).drop("pixels")
 
 
 DIGIT_TENSORS_SQL = f"""

@@ -186,8 +186,9 @@ def name_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which languages the saved classifier confuses, over all names of the categories it knows."""
     classifier = NameClassifier.load(parameters(spark, data_dir))
     known = file_names(spark, data_dir).where(F.col("category").isin(*classifier.categories))
-    judged = classifier.classify(known.select(F.col("category").alias("actual"), "name"))
-    return confusion_matrix(judged, classifier.categories)
+    distinct = known.groupBy(F.col("category").alias("actual"), "name").count()
+    judged = classifier.classify(scatter(distinct, ["actual", "name"]))
+    return confusion_matrix(judged, classifier.categories, copies="count")
 
 
 def name_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,16 @@ def image_ids(lines: DataFrame) -> DataFrame:
     return number_rows(keys, LINE_KEY, "image_id", by=["split"], start=1).drop("split")
 
 
+def _integers(line: Column) -> Column:
+    """The fields if all are plain digits that fit an integer, else null.
+
+    In brackets such a line is JSON, whose parser is twice as fast as splitting and casting.
+    """
+    as_json = F.concat(F.lit("["), line, F.lit("]"))
+    parsed = F.from_json(as_json, "array<int>", {"allowNumericLeadingZeros": "true"})
+    return F.when(line.rlike(r"\A[0-9,]*\z"), parsed)
+
+
 def parse_pixel_lines(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFrame:
     """Add ``status``, ``label`` and ``pixels`` to the data lines. Works on streams.
 
@@ -59,23 +69,24 @@ def parse_pixel_lines(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFra
     plain digits within range, and else ``ok``. Only ``ok`` lines have pixels or a label. A header
     is left out unless it differs from the declared one, which makes it ``bad_header``.
     """
-    labelled = F.col("split") == "train"
-    fits = F.array_size("_texts") == schema.n_pixels + labelled.cast("int")
-    plain = fits & F.col("line").rlike(r"\A[0-9,]*\z")
-    # array_contains is null, not false, if an empty or overflowing field was cast to null.
+    labelled, is_header = F.col("split") == "train", F.col("line_no") == 0
+    width = schema.n_pixels + labelled.cast("int")
     ok = (
-        ~F.array_contains("_fields", -1)
+        (F.array_size("_fields") == width)
         & (F.array_max("_fields") <= schema.max_pixel)
         & (~labelled | (F.get("_fields", 0) <= schema.max_label))
     )
-    is_header = F.col("line_no") == 0
-    status = F.when(is_header, "bad_header").when(~fits, "bad_width").when(ok, "ok")
+    status = (
+        F.when(is_header, "bad_header")
+        .when(ok, "ok")
+        .when(F.array_size(F.split("line", ",")) != width, "bad_width")
+        .otherwise("bad_value")
+    )
     accepted = F.col("status") == "ok"
     return (
         lines.where(_is_data() | (is_header & (F.col("line") != schema.header())))
-        .withColumn("_texts", F.split("line", ","))
-        .withColumn("_fields", F.when(plain, F.col("_texts").try_cast("array<int>")))
-        .withColumn("status", status.otherwise("bad_value"))
+        .withColumn("_fields", _integers(F.col("line")))
+        .withColumn("status", status)
         .select(
             *lines.columns,
             "status",

@@ -58,6 +58,8 @@ class BroadcastExchange:
         tally = sums.pop(TALLY)
         for name, summed in sums.items():
             work.apply(self.state[name], summed, tally)
+            if not np.isfinite(self.state[name]).all():
+                raise FloatingPointError(f"{name} diverged; lower the rate or set max_norm")
         return tally
 
     def run(self, work: Pass) -> np.ndarray:

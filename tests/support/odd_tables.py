@@ -42,6 +42,8 @@ def digit_lines(rng):
     train = [pixel_line(rng, no % 10) for no in range(12)]
     train += [pixel_line(rng, 3, first=field) for field in fields]
     train += [pixel_line(rng, 10), pixel_line(rng, "07"), pixel_line(rng), train[0] + ",", train[0]]
+    train += [pixel_line(rng, "00", first="000"), pixel_line(rng, 1, first=str(2**32 + 1))]
+    train += [train[2] + ",," + "9" * 20, train[2] + "," + "9" * 20, train[2] + "],[1"]
     train += [header, "", " ", ",", train[1] + "\n"]
     return [
         *(("b é.csv", no, "train", line) for no, line in enumerate([header, *train])),

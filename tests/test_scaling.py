@@ -54,7 +54,7 @@ def test_scoring_needs_no_shuffle_and_parses_each_line_once(spark, odd_dir):
     digits = plan_of(classify_digits(images, load_image_model(models, "digit_deep")))
     tags = Tagger.load(models).tag(read_table(spark, odd_dir, "tagged_sentences"), ["sentence_id"])
     assert "Exchange" not in digits + plan_of(tags)
-    assert digits.count("split(line") == 1
+    assert digits.count("from_json(") == 1
 
 
 def test_an_exact_holdout_is_a_projection(spark, odd_dir):

@@ -90,6 +90,11 @@ def test_no_examples_leave_the_model_as_it_was(points, start):
         assert (line_of(trainer.model) == line_of(start)).all()
 
 
+def test_divergence_stops_the_run(points, start):
+    with pytest.raises(FloatingPointError, match="diverged"):
+        fit_model(points, ["id"], start, Schedule(GradientDescent(1e6), epochs=3, batch_size=4))
+
+
 def tagged(spark, copies):
     rows = [(no + 10 * copy, *rest) for copy in range(copies) for no, *rest in SENTENCES]
     rows += [(-copy, [f"rare{copy}"], ["NN"]) for copy in range(1, copies)]
