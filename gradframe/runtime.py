@@ -21,6 +21,8 @@ ROW_OVERHEAD_BYTES = 32
 SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The usual 4,096 rows per batch would take about a gigabyte per task for radar scenes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -55,7 +55,7 @@ def image_ids(lines: DataFrame) -> DataFrame:
 def _integers(line: Column) -> Column:
     """The fields if all are plain digits that fit an integer, else null.
 
-    In brackets such a line is JSON, whose parser is twice as fast as splitting and casting.
+    In brackets such a line is JSON, whose parser is much faster than splitting and casting.
     """
     as_json = F.concat(F.lit("["), line, F.lit("]"))
     parsed = F.from_json(as_json, "array<int>", {"allowNumericLeadingZeros": "true"})

@@ -7,6 +7,7 @@ whether a layer's rows are in one array or in a table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -92,8 +93,8 @@ class LocalUpdates:
         """What turns a summed gradient into the mean one, clipped."""
         if self.schedule.max_norm is None:
             return 1 / weight
-        norm = np.hypot.reduce([np.linalg.norm(rows.values) for rows in gradient.values()])
-        return 1 / max(float(norm) / self.schedule.max_norm, weight)
+        norms = (np.linalg.norm(rows.values.astype(np.float64)) for rows in gradient.values())
+        return 1 / max(math.hypot(*norms) / self.schedule.max_norm, weight)
 
     def run(self, state: State, lane: int, examples: pa.RecordBatch) -> Sums:
         """Per layer row: how the lane changed it, followed by 1 if it did."""

@@ -17,6 +17,7 @@ def spark():
             # Like a cluster, try a failed task again.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
         },
     )
