@@ -107,17 +107,23 @@ class Dense(Layer):
 
 
 class Relu(Layer):
+    """Negative values become 0."""
+
     def __call__(self, weights, x):
         return np.maximum(x, 0), lambda slope, _: slope * (x > 0)
 
 
 class Sigmoid(Layer):
+    """The logistic function of every value."""
+
     def __call__(self, weights, x):
         y = sigmoid(x)
         return y, lambda slope, _: slope * y * (1 - y)
 
 
 class Tanh(Layer):
+    """The hyperbolic tangent of every value."""
+
     def __call__(self, weights, x):
         y = np.tanh(x)
         return y, lambda slope, _: slope * (1 - y * y)

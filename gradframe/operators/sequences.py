@@ -15,10 +15,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
-from typing import Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,36 +25,16 @@ from pyspark.sql.types import StructType
 
 from gradframe import arrow
 from gradframe.functions.arrays import constant
+from gradframe.kernels.scan import GUESSING_PASSES, Progress, Recurrence, same_state, scan_slab
 from gradframe.operators.joins import lookup
 from gradframe.operators.numbering import ROW_BITS, SLOT, part_number, sort_into_parts
 from gradframe.runtime import task_count
 
 STATE_SCHEMA = "seq_id bigint, n_steps bigint, last_step bigint, state array<double>"
 
-# Two states this close differ by floating-point noise only.
-SAME_STATE = 1e-13
-GUESSING_PASSES = 4
-SEGMENT_STEPS = 256
 SLAB_BYTES = 4 << 20
 
 
-class Recurrence(Protocol):
-    """A state machine over numeric steps."""
-
-    start: np.ndarray
-
-    def unroll(self, x: np.ndarray, lengths: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The state after each row of ``x``, which holds sequences of ``lengths`` end to end."""
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """Where a sequence stands: the greatest step taken and the state after it."""
-
-    last_step: int
-    state: np.ndarray
-
-
 @dataclass(frozen=True)
 class _Cut:
     """A sequence that runs on into another part: where it begins here, and how far it gets."""
@@ -70,69 +48,12 @@ class _Cut:
         return self.first_slot % (1 << ROW_BITS) == 0
 
 
-def _same(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.isclose(left, right, rtol=0, atol=SAME_STATE, equal_nan=True).all(axis=-1)
-
-
-def _unroll_in_segments(
-    recurrence: Recurrence, x: np.ndarray, lengths: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """``recurrence.unroll``, with the same fixed-point idea used to vectorise long sequences."""
-    position = np.arange(len(x)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    heads = np.flatnonzero(position % SEGMENT_STEPS == 0)
-    sizes = np.diff(heads, append=len(x))
-    entry = np.repeat(start, -(-lengths // SEGMENT_STEPS), axis=0)
-    states = np.empty((len(x), start.shape[1]))
-    stale = np.ones(len(heads), bool)
-    for _ in range(GUESSING_PASSES):
-        rows = np.repeat(stale, sizes)
-        states[rows] = recurrence.unroll(x[rows], sizes[stale], entry[stale])
-        handed = states[heads - 1]
-        stale = (position[heads] > 0) & ~_same(handed, entry)
-        if not stale.any():
-            return states
-        entry[stale] = handed[stale]
-    return recurrence.unroll(x, lengths, start)
-
-
-def _scan_slab(
-    slab: pa.RecordBatch, heads: np.ndarray, recurrence: Recurrence, carried: _Progress | None
-) -> tuple[np.ndarray, np.ndarray, _Progress]:
-    """Lateness and state of each row, and where the slab's last sequence then stands."""
-    run = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(slab)))
-    start = np.tile(recurrence.start, (len(heads), 1))
-    floor = np.ma.masked_all(len(heads), np.int64)
-    if "_state" in slab.schema.names:
-        resumed = slab["_state"].is_valid().to_numpy(zero_copy_only=False)[heads]
-        if resumed.any():
-            stored = slab.take(heads[resumed])
-            start[resumed] = arrow.matrix(stored["_state"])
-            floor[resumed] = arrow.flat(stored["_last_step"])
-    if carried is not None:
-        start[0] = carried.state
-        floor[0] = max([carried.last_step, *floor[:1].compressed()])
-
-    step = arrow.flat(slab["step"])
-    highest = pd.Series(step).groupby(run).cummax().to_numpy()
-    late = step <= np.roll(highest, 1)
-    late[heads] = False
-    late |= (floor[run] >= step).filled(False)
-
-    states = start[run]
-    if not late.all():
-        lengths = np.bincount(run[~late], minlength=len(heads))
-        x = arrow.matrix(slab["x"])[~late]
-        states[~late] = _unroll_in_segments(recurrence, x, lengths, start)
-    last_taken = np.flatnonzero(~late).max(initial=heads[-1])
-    return late, states, _Progress(max([highest[-1], *floor[-1:].compressed()]), states[last_taken])
-
-
 def _scan_part(
     batches: Iterator[pa.RecordBatch],
     recurrence: Recurrence,
     cuts: Mapping[int, _Cut],
-    entries: Mapping[int, _Progress],
-) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray], _Progress]]:
+    entries: Mapping[int, Progress],
+) -> Iterator[tuple[int, pa.RecordBatch, list[np.ndarray], Progress]]:
     """Stream a part in slabs of bounded size; yield each with its new columns and its exit."""
     arrow.recycle_memory()
     slabs = arrow.merged(batches, SLAB_BYTES)
@@ -148,12 +69,13 @@ def _scan_part(
         keys = slab["seq_id"].to_numpy(zero_copy_only=False)
         is_last = np.append(keys[1:] != keys[:-1], not goes_on)
         heads = np.append(0, np.flatnonzero(is_last[:-1]) + 1)
-        late, states, progress = _scan_slab(slab, heads, recurrence, carried)
+        late, states, progress = scan_slab(slab, heads, recurrence, carried)
         yield part, slab, [late, states, is_last], progress
         carried = progress if goes_on else None
 
 
 def _find_cuts(parts: DataFrame) -> dict[int, _Cut]:
+    """The parts whose last sequence goes on, in order, from one summary row per part."""
     edges = parts.groupBy(part_number().alias("part")).agg(
         F.min("seq_id").alias("first_key"),
         F.max("seq_id").alias("last_key"),
@@ -172,7 +94,7 @@ def _exit_states(
     parts: DataFrame,
     recurrence: Recurrence,
     cuts: Mapping[int, _Cut],
-    entries: Mapping[int, _Progress],
+    entries: Mapping[int, Progress],
 ) -> dict[int, np.ndarray | None]:
     """Run just the cut sequence of each part in ``cuts`` and return the state it leaves with.
 
@@ -196,11 +118,12 @@ def _exit_states(
 
 def _settle_entries(
     parts: DataFrame, recurrence: Recurrence, cuts: Mapping[int, _Cut]
-) -> dict[int, _Progress]:
+) -> dict[int, Progress]:
     """The true progress of each cut sequence as it enters its next part."""
-    entries = {cut.next_part: _Progress(cut.last_step, recurrence.start) for cut in cuts.values()}
+    entries = {cut.next_part: Progress(cut.last_step, recurrence.start) for cut in cuts.values()}
     exits, stale, passes = {}, set(cuts), 0
     while stale:
+        # Once guessing has failed, a part waits until the one before it is settled.
         waiting = {cuts[part].next_part for part in stale} if passes >= GUESSING_PASSES else set()
         due = {part: cuts[part] for part in stale - waiting}
         exits |= _exit_states(parts, recurrence, due, entries)
@@ -209,9 +132,9 @@ def _settle_entries(
             state = entries[part].state if exits[part] is None else exits[part]
             following = cut.next_part
             depends_on_it = exits.get(following) is not None and cuts[following].fills_part
-            if depends_on_it and not _same(state, entries[following].state):
+            if depends_on_it and not same_state(state, entries[following].state):
                 stale.add(following)
-            entries[following] = _Progress(cut.last_step, state)
+            entries[following] = Progress(cut.last_step, state)
         passes += 1
     return entries
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe import arrow
+from gradframe.functions.text import words
 from gradframe.operators.joins import Dictionary, add_from_dictionary, lookup
 from gradframe.operators.numbering import number_rows
 
@@ -28,6 +29,11 @@ def vocabulary_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     return table.select("token", F.col("token_id").cast("bigint")).dropna()
 
 
+def with_tokens(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``tokens``."""
+    return texts.withColumn("tokens", words("text")).drop("text")
+
+
 def union_corpora(*corpora: DataFrame) -> DataFrame:
     """All rows of all corpora, with a ``source_no`` from 0 that records their order."""
     first, *others = (df.withColumn("source_no", F.lit(no)) for no, df in enumerate(corpora))

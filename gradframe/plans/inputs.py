@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradframe.functions.text import NAME_ALPHABET, words
+from gradframe.functions.text import NAME_ALPHABET
+from gradframe.operators.vocabulary import with_tokens
 from gradframe.runtime import spread
 from gradframe.sources.band_json import usable_scenes
 from gradframe.sources.labeled_lines import names, split_files
@@ -19,8 +20,7 @@ def parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A text table with ``tokens`` in place of ``text``."""
-    texts = spread(read_table(spark, data_dir, table))
-    return texts.withColumn("tokens", words("text")).drop("text")
+    return with_tokens(spread(read_table(spark, data_dir, table)))
 
 
 WORDS_SQL = r"regexp_extract_all(text, '[^ \t-\r]+')"

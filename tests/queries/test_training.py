@@ -6,7 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from gradframe.jobs.tagging import fine_tune_tagger
+from gradframe.models.parameters import SavedModel, load_parameters
 from gradframe.plans import images, language, sequences, vectors
+from gradframe.plans.inputs import parameters
+from gradframe.sources.tables import SCHEMAS
 from tests.support import by_hand
 from tests.support.by_hand import Saved, agreement, entropy, log_softmax
 from tests.support.frames import assert_columns, assert_rows, stored_rows, tuples
@@ -159,12 +163,53 @@ def assert_falling_from(result, first_loss, updates):
     assert losses[-1] < losses[0]
 
 
-def test_tagger_fine_tuning(spark, data_dir):
-    model, losses = Saved(data_dir, "tagger"), []
-    for row in filter(by_hand.is_trainable, stored_rows(data_dir, "tagged_sentences")):
-        steps = zip(model.tag_scores(row["tokens"]), row["tags"])
+def tagging_loss(model, sentences):
+    losses = []
+    for tokens, tags in sentences:
+        steps = zip(model.tag_scores(tokens), tags)
         losses.append(np.mean([-log_softmax(z)[by_hand.TAGS.index(tag)] for z, tag in steps]))
-    assert_falling_from(language.tagger_fine_tune(spark, data_dir), np.mean(losses), 5)
+    return np.mean(losses)
+
+
+def test_tagger_fine_tuning(spark, data_dir):
+    rows = filter(by_hand.is_trainable, stored_rows(data_dir, "tagged_sentences"))
+    first = tagging_loss(Saved(data_dir, "tagger"), [(row["tokens"], row["tags"]) for row in rows])
+    assert_falling_from(language.tagger_fine_tune(spark, data_dir), first, 5)
+
+
+def test_fine_tuning_follows_the_numerical_gradient(spark, odd_dir, tmp_path):
+    model = Saved(odd_dir, "tagger")
+    first, second = model.names["embed"][1:3]
+    sentences = [([first, "unseen", first], ["DET", "NN", "V"]), ([second], ["V"])]
+    learned = [
+        model.w["embed"][:3],
+        model.w["lstm"],
+        model.w["out"],
+        model.b["lstm"],
+        model.b["out"],
+    ]
+
+    def slope(values, place):
+        original, losses = values[place], []
+        for shift in (1e-5, -1e-5):
+            values[place] = original + shift
+            losses.append(tagging_loss(model, sentences))
+        values[place] = original
+        return (losses[0] - losses[1]) / 2e-5
+
+    expected = [(0, tagging_loss(model, sentences))]
+    for updates in range(1, 6):
+        slopes = [[slope(values, at) for at in np.ndindex(values.shape)] for values in learned]
+        for values, gradient in zip(learned, slopes):
+            values -= 0.1 * np.reshape(gradient, values.shape)
+        expected.append((updates, tagging_loss(model, sentences)))
+
+    rows = [(no, *sentence) for no, sentence in enumerate(sentences)]
+    table = spark.createDataFrame(rows, SCHEMAS["tagged_sentences"])
+    assert_rows(fine_tune_tagger(table, parameters(spark, odd_dir), str(tmp_path)), expected)
+    written = SavedModel.load(load_parameters(spark, f"{tmp_path}/model"), "tagger")
+    assert written.row_names == model.names
+    assert written.weights["embed"] == pytest.approx(model.w["embed"], abs=1e-6)
 
 
 def test_resumed_digit_training(spark, data_dir):
