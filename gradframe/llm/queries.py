@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradframe.llm.chat import format_conversations, loss_text, parse_turns
+from gradframe.llm.decontamination import find_contamination
 from gradframe.llm.hyperplanes import near_duplicate_vectors
+from gradframe.llm.language import LanguageIdentifier
+from gradframe.llm.licenses import scan_licenses
 from gradframe.llm.minhash import near_duplicates
+from gradframe.llm.mixing import plan_mix, with_sizes
+from gradframe.llm.ngram_model import NgramModel
+from gradframe.llm.passages import remove_repeated_passages
+from gradframe.llm.pii import find_personal_data
+from gradframe.llm.stages import settle
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -16,11 +26,115 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows
 
 
+def _in_fold(folds: int, number: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(number).alias("held_out")
+
+
+def _listed(values: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(values)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the validated ones."""
+
+    def written(spans: str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("base", lambda s: s["kind"] == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    found = find_personal_data(read(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda s: s["base"])).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(written("base"), 256).alias("base_sha256"),
+        written("spans").alias("spans"),
+    )
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicates(read(spark, data_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages, under a model from which a quarter of them were held out."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(4, 2)
+    labelled = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return labelled.select("doc_id", held_out, "lang_pred", "score", "spans")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("bigint").alias("n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(_listed(F.col("item_ids").cast("array<string>")), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group at a cosine of 0.9, and whether it is the one to keep."""
     return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the loss mask that are read back."""
+    formatted = F.col("formatted")
+    read_back = format_conversations(turns).withColumns(
+        {"turns": parse_turns(formatted), "loss": loss_text(formatted, F.col("loss_spans"))}
+    )
+    lines = F.transform("turns", lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, under a model from which a fifth were held out."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(5, 1)
+    model = NgramModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, and where its verbatim license phrases stand."""
+    found = scan_licenses(read(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("notices", lambda notice: notice["verbatim"])).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").cast("bigint").alias("first_word"),
+        F.array_max("base.start").cast("bigint").alias("last_word"),
+        _listed(F.col("base.label")).alias("base_labels"),
+        _listed(F.col("notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has."""
+    return remove_repeated_passages(read(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes of each document, in the order of their first reading."""
+    sized = with_sizes(read(spark, data_dir, "documents")).select("doc_id", "source", "size")
+    first_read = F.array_min("reads.position").alias("position")
+    plan = plan_mix(settle(sized))
+    plan = plan.select("doc_id", "size", "source_size", "target", "taken", first_read)
+    return plan.orderBy(F.col("position").asc_nulls_last(), "doc_id")

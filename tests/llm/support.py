@@ -7,6 +7,7 @@ import re
 import string
 
 from gradframe.arrow import local_rows
+from tests.support.frames import plan_of
 
 DOCUMENTS = "doc_id bigint, text string"
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -21,6 +22,10 @@ def with_columns(df, *names):
     return df.selectExpr("*", *(f"'extra' AS `{name}`" for name in names))
 
 
+def assert_no_python(df):
+    assert not re.search("Python|Pandas|Arrow", plan_of(df))
+
+
 def made_up_words(count, seed):
     chance = random.Random(seed)
     return [
