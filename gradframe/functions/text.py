@@ -16,16 +16,18 @@ NAME_ALPHABET = string.ascii_letters + " .,;'"
 WRITER_ALPHABET = string.ascii_letters + " .,;'-"
 END_MARK = len(WRITER_ALPHABET)
 
-# The code points with the Unicode property White_Space.
+# The code points with the Unicode property White_Space, and the four ASCII separators.
 WHITE_SPACE = "".join(
     chr(point)
     for point in (
         *range(0x09, 0x0E),
+        *range(0x1C, 0x20),
         *(0x20, 0x85, 0xA0, 0x1680),
         *range(0x2000, 0x200B),
         *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
     )
 )
+LINE_END = r"\r\n|\n|\r"
 
 
 def words(text: ColumnOrName) -> Column:
@@ -35,7 +37,7 @@ def words(text: ColumnOrName) -> Column:
 
 def stripped_lines(content: ColumnOrName) -> Column:
     """The lines of a text without its outer white space; LF, CRLF and CR all end a line."""
-    return F.split(F.btrim(content, F.lit(WHITE_SPACE)), r"\r\n|\n|\r")
+    return F.split(F.btrim(content, F.lit(WHITE_SPACE)), LINE_END)
 
 
 def characters(text: ColumnOrName) -> Column:

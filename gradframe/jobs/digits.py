@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradframe.models.images import classify_digits, fit_digit_classifier, load_image_model
+from gradframe.models.images import (
+    classify_digits,
+    digit_shares,
+    fit_digit_classifier,
+    load_image_model,
+)
 from gradframe.models.network import Model
 from gradframe.models.parameters import parameter_table, save_parameters
 from gradframe.operators.sampling import holdout_split
 from gradframe.runtime import pin, spread
-from gradframe.sources.idx import RECORD_KEY, faulty_files, labelled_records
+from gradframe.sources.idx import RECORD_KEY, IdxFiles, faulty_files, labelled_records
 from gradframe.sources.pixel_csv import LINE_KEY, good_images, ingest_pixel_lines
 from gradframe.sources.submissions import write_label_csv
 from gradframe.sources.tables import write_table
@@ -28,6 +35,28 @@ def _training_images(lines: DataFrame) -> DataFrame:
     return good_images(lines.where(F.col("split") == "train")).drop("split")
 
 
+def _ingest(lines: DataFrame, output: str) -> DataFrame:
+    parsed = ingest_pixel_lines(lines, f"{output}/lines")
+    return spread(parsed.where(F.col("status") == "ok").drop("status"))
+
+
+def _learn(
+    images: DataFrame, key: Sequence[str], preset: str, schedule: Schedule | None, output: str
+) -> Model:
+    model, log = fit_digit_classifier(images, key, preset, schedule)
+    write_table(log, f"{output}/training_log")
+    save_parameters(parameter_table(images.sparkSession, preset, model.weights), f"{output}/model")
+    return model
+
+
+def _label(images: DataFrame, model: Model, output: str, single_file: bool) -> DataFrame:
+    shares = digit_shares(images, model).withColumnRenamed("label", "actual")
+    predictions = write_table(shares, f"{output}/predictions")
+    test = predictions.where(F.col("split") == "test").withColumnRenamed("predicted", "label")
+    write_label_csv(test, f"{output}/labels", single_file)
+    return predictions
+
+
 def label_digits(
     lines: DataFrame,
     output: str,
@@ -40,17 +69,24 @@ def label_digits(
     Writes the parsed ``lines``, with the bad ones set aside by status, the ``training_log``, the
     ``model``, all ``predictions`` and ``labels``, the CSV of the test images.
     """
-    parsed = ingest_pixel_lines(lines, f"{output}/lines")
-    images = spread(parsed.where(F.col("status") == "ok").drop("status"))
-    training = images.where(F.col("split") == "train")
-    model, log = fit_digit_classifier(training, LINE_KEY, preset, schedule)
-    write_table(log, f"{output}/training_log")
-    save_parameters(parameter_table(lines.sparkSession, preset, model.weights), f"{output}/model")
+    images = _ingest(lines, output)
+    model = _learn(images.where(F.col("split") == "train"), LINE_KEY, preset, schedule, output)
+    return _label(images, model, output, single_file).drop("probs")
+
+
+def train_digits(
+    lines: DataFrame, output: str, preset: str = "digit_deep", schedule: Schedule | None = None
+) -> Model:
+    """The first half of :func:`label_digits`: writes ``lines``, ``training_log`` and ``model``."""
+    images = _ingest(lines.where(F.col("split") == "train"), output)
+    return _learn(images, LINE_KEY, preset, schedule, output)
 
-    predictions = write_table(_predictions(images, model), f"{output}/predictions")
-    test = predictions.where(F.col("split") == "test").withColumnRenamed("predicted", "label")
-    write_label_csv(test, f"{output}/labels", single_file)
-    return predictions
+
+def score_digits(
+    lines: DataFrame, model: Model, output: str, single_file: bool = False
+) -> DataFrame:
+    """The second half, with a trained model: writes ``lines``, ``predictions`` and ``labels``."""
+    return _label(_ingest(lines, output), model, output, single_file)
 
 
 def judge_digit_preset(
@@ -64,7 +100,7 @@ def judge_digit_preset(
 
 
 def classify_digit_rows(
-    files: DataFrame, output: str, schedule: Schedule | None = None
+    files: IdxFiles, output: str, schedule: Schedule | None = None
 ) -> DataFrame:
     """Train the row-by-row LSTM on binary digit files and predict every image in them.
 
@@ -74,13 +110,16 @@ def classify_digit_rows(
     write_table(faulty_files(files), f"{output}/rejected")
     images = pin(labelled_records(files))
     labelled = images.where(F.col("label").between(0, 9))
-    model, log = fit_digit_classifier(labelled, RECORD_KEY, "row_lstm", schedule)
-    write_table(log, f"{output}/training_log")
-    weights = parameter_table(files.sparkSession, "row_lstm", model.weights)
-    save_parameters(weights, f"{output}/model")
+    model = _learn(labelled, RECORD_KEY, "row_lstm", schedule, output)
     return write_table(_predictions(images, model), f"{output}/predictions")
 
 
+def score_digit_rows(files: IdxFiles, model: Model, output: str) -> DataFrame:
+    """Apply a trained model to binary digit files. Writes ``rejected`` and ``predictions``."""
+    write_table(faulty_files(files), f"{output}/rejected")
+    return write_table(_predictions(labelled_records(files), model), f"{output}/predictions")
+
+
 def continue_digit_training(
     lines: DataFrame,
     parameters: DataFrame,

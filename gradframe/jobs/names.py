@@ -64,8 +64,12 @@ def classify_names(
     write_table(confusion_matrix(judged, classifier.categories), f"{output}/confusion")
 
     asked = requests.select(ascii_fold("name").alias("name")).where(F.col("name") != "")
-    distinct = known.select("name").union(asked).distinct()
-    scored = classifier.score(scatter(distinct, ["name"]))
+    return rank_names(known.select("name").union(asked), classifier, output)
+
+
+def rank_names(named: DataFrame, classifier: NameClassifier, output: str) -> DataFrame:
+    """Write the three likeliest languages of each distinct ``name`` as ``predictions``."""
+    scored = classifier.score(scatter(named.select("name").distinct(), ["name"]))
     ranked = top_labels(scored, classifier.categories)
     return write_table(
         ranked.select("name", "rank", "category", "log_prob"), f"{output}/predictions"

@@ -6,36 +6,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradframe.arrow import local_rows
+from gradframe.kernels.layers import bias_of
 from gradframe.models.images import (
     PRESETS,
     iceberg_probability,
+    load_image_model,
     radar_images,
-    untrained_radar_model,
+    standardized_for,
 )
 from gradframe.models.network import Model
 from gradframe.models.parameters import parameter_table, save_parameters
 from gradframe.operators.metrics import accuracy_and_loss
 from gradframe.operators.sampling import holdout_split
 from gradframe.runtime import pin
-from gradframe.sources.band_json import BANDS, unusable_scenes, usable_scenes
+from gradframe.sources.band_json import BANDS, checked_scenes, unusable_scenes
 from gradframe.sources.submissions import write_probability_csv
 from gradframe.sources.tables import write_table
-from gradframe.training.schedule import Schedule
+from gradframe.training.schedule import Adam, Schedule
 from gradframe.training.trainer import Trainer
 
 VALIDATE_EVERY = 50
+CONTINUATION = Schedule(Adam(0.001), epochs=10)
+NORM_SCHEMA = (
+    "updates int, channel int, channel_mean double, channel_variance double, scale double, "
+    "shift double"
+)
+
+
+def _usable(scenes: DataFrame, output: str | None = None) -> DataFrame:
+    """Check, deduplicate and checkpoint the scenes once; the ``rejected`` go to ``output``."""
+    checked = pin(checked_scenes(scenes))
+    if output:
+        write_table(unusable_scenes(checked), f"{output}/rejected")
+    return checked.where(F.isnull("reason"))
 
 
-def _labelled_scenes(scenes: DataFrame, seed: int) -> DataFrame:
-    labelled = scenes.where((F.col("split") == "train") & F.col("is_iceberg").isin(0, 1))
-    usable = usable_scenes(labelled).select("id", *BANDS, F.col("is_iceberg").alias("label"))
-    return holdout_split(pin(usable), ["id"], seed=seed)
+def _for_training(scenes: DataFrame) -> DataFrame:
+    return scenes.where((F.col("split") == "train") & F.col("is_iceberg").isin(0, 1))
+
+
+def _labelled(scenes: DataFrame) -> DataFrame:
+    return _for_training(scenes).select("id", *BANDS, F.col("is_iceberg").alias("label"))
 
 
 def _trainer(labelled: DataFrame, preset: str, schedule: Schedule) -> Trainer:
     fitted = labelled.where(F.col("role") == "fit")
     images = radar_images(fitted).withColumn("image", F.col("image").cast("array<float>"))
-    return Trainer(images, ["id"], untrained_radar_model(fitted, preset, schedule.seed), schedule)
+    untrained = Model.untrained(labelled.sparkSession, PRESETS[preset].network, seed=schedule.seed)
+    return Trainer(images, ["id"], standardized_for(fitted, untrained), schedule)
 
 
 def _probabilities(scenes: DataFrame, model: Model) -> DataFrame:
@@ -53,9 +71,8 @@ def predict_icebergs(
     the test scenes.
     """
     spark, schedule = scenes.sparkSession, schedule or PRESETS[preset].schedule
-    scenes = pin(scenes.select("id", "split", *BANDS, "is_iceberg"))
-    write_table(unusable_scenes(scenes), f"{output}/rejected")
-    labelled = _labelled_scenes(scenes, schedule.seed)
+    scenes = _usable(scenes, output)
+    labelled = holdout_split(_labelled(scenes), ["id"], seed=schedule.seed)
     holdout = radar_images(labelled.where(F.col("role") == "holdout")).select("image", "label")
 
     validations = []
@@ -69,7 +86,7 @@ def predict_icebergs(
     write_table(validation_log, f"{output}/validation_log")
     save_parameters(parameter_table(spark, preset, model.weights), f"{output}/model")
 
-    test = usable_scenes(scenes.where(F.col("split") == "test"))
+    test = scenes.where(F.col("split") == "test")
     with_roles = labelled.unionByName(
         test.select("id", *BANDS, F.lit("test").alias("role")), allowMissingColumns=True
     )
@@ -84,7 +101,38 @@ def judge_radar_preset(
 ) -> DataFrame:
     """Train on four fifths of the labelled scenes; score all of them, each with its ``role``."""
     schedule = schedule or PRESETS[preset].schedule
-    labelled = _labelled_scenes(scenes, schedule.seed)
+    labelled = holdout_split(_labelled(_usable(_for_training(scenes))), ["id"], seed=schedule.seed)
     with _trainer(labelled, preset, schedule) as trainer:
         trainer.advance()
         return _probabilities(labelled, trainer.model)
+
+
+def score_scenes(scenes: DataFrame, model: Model, output: str) -> DataFrame:
+    """Apply a trained model. Writes ``rejected`` scenes and the CSV of the ``probabilities``."""
+    scored = iceberg_probability(_usable(scenes, output).select("id", *BANDS), model)
+    answers = pin(scored.withColumnRenamed("probability", "is_iceberg"))
+    return write_probability_csv(answers, f"{output}/probabilities")
+
+
+def continue_radar_training(
+    scenes: DataFrame,
+    parameters: DataFrame,
+    output: str,
+    preset: str = "radar_deep",
+    schedule: Schedule = CONTINUATION,
+) -> DataFrame:
+    """Train a saved model further on all labelled scenes, standardised by their own moments.
+
+    Writes ``rejected`` scenes and the ``model``. Returns, per band and number of updates, what the
+    normalisation then holds and the loss; nothing if there is no scene to train on.
+    """
+    spark, training = scenes.sparkSession, _labelled(_usable(scenes, output))
+    start, norms = standardized_for(training, load_image_model(parameters, preset)), []
+    with Trainer(radar_images(training), ["id"], start, schedule) as trainer:
+        for updates in trainer.pauses(1):
+            weights = trainer.model.weights
+            bands = enumerate(zip(weights["norm"], weights[bias_of("norm")]))
+            norms += [(updates, channel, *moments, shift) for channel, (moments, shift) in bands]
+        save_parameters(parameter_table(spark, preset, weights), f"{output}/model")
+        losses = trainer.loss_by_update().where(F.isnotnull("loss"))
+    return local_rows(spark, norms, NORM_SCHEMA).join(losses, "updates")

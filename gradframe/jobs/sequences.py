@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe.functions.arrays import finite_or_null
@@ -11,12 +11,15 @@ from gradframe.models.parameters import parameter_table, save_parameters
 from gradframe.models.sequences import SCHEDULE, StateMachine, fit_regressor, predict_steps
 from gradframe.operators.readings import READING_WIDTH, first_readings, unusable_readings
 from gradframe.operators.sequences import STATE_SCHEMA, final_states, scan_sequences, sort_sequences
-from gradframe.sources.snapshots import SnapshotTable
+from gradframe.runtime import pin
+from gradframe.sources.snapshots import KeyedTable, upsert
 from gradframe.sources.tables import write_table
 from gradframe.training.schedule import Schedule
 
 
-def _write_predictions(parts: DataFrame, model: Model, output: str) -> DataFrame:
+def _write_predictions(
+    parts: DataFrame, model: Model, output: str, start: DataFrame | None = None
+) -> DataFrame:
     """Scan once for both tables: only the last step of a sequence keeps its state."""
     predicted = predict_steps(parts, model).select(
         "seq_id",
@@ -27,15 +30,27 @@ def _write_predictions(parts: DataFrame, model: Model, output: str) -> DataFrame
     )
     predictions = write_table(predicted, f"{output}/predictions")
     last = predictions.where(F.isnotnull("final_state")).select("seq_id", "step", "final_state")
-    write_table(last.toDF("seq_id", "last_step", "state"), f"{output}/final_states")
-    return predictions.drop("final_state")
+    states = last.toDF("seq_id", "last_step", "state")
+    if start is not None:
+        states = upsert(start.select(states.columns), states, ["seq_id"])
+    write_table(states, f"{output}/final_states")
+    return predictions
 
 
 def apply_regressor(
-    readings: DataFrame, model: Model, output: str, width: int = READING_WIDTH
+    readings: DataFrame,
+    model: Model,
+    output: str,
+    start: DataFrame | None = None,
+    width: int = READING_WIDTH,
 ) -> DataFrame:
-    """Predict at every step of every sequence. Writes ``predictions`` and ``final_states``."""
-    return _write_predictions(sort_sequences(first_readings(readings, width)), model, output)
+    """Predict at every step of every sequence. Writes ``predictions`` and ``final_states``.
+
+    With the ``final_states`` of an earlier run as ``start``, sequences go on from there. A step
+    that one has already passed gets no prediction, and untouched sequences keep their states.
+    """
+    parts = sort_sequences(first_readings(readings, width), stored=start)
+    return _write_predictions(parts, model, output, start)
 
 
 def train_regressor(
@@ -52,7 +67,12 @@ def train_regressor(
     write_table(log, f"{output}/training_log")
     weights = parameter_table(readings.sparkSession, "step_rnn", model.weights)
     save_parameters(weights, f"{output}/model")
-    return _write_predictions(parts, model, output)
+    return _write_predictions(parts, model, output).drop("final_state")
+
+
+def state_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of each sequence's ``n_steps``, ``last_step`` and ``state`` at ``path``."""
+    return KeyedTable(spark, path, STATE_SCHEMA, ["seq_id"])
 
 
 def advance_states(readings: DataFrame, machine: StateMachine, path: str) -> DataFrame:
@@ -61,8 +81,9 @@ def advance_states(readings: DataFrame, machine: StateMachine, path: str) -> Dat
     New sequences are added and untouched ones kept. Steps that a sequence has already passed are
     skipped, so repeating a run changes nothing.
     """
-    table = SnapshotTable(readings.sparkSession, path, STATE_SCHEMA)
-    stored = None if table.latest_version() is None else table.read()
+    table = state_table(readings.sparkSession, path)
+    stored = None if table.latest_version() is None else table.read(near=readings)
     steps = first_readings(readings.drop("target"), machine.layer.inputs)
-    table.write(final_states(scan_sequences(sort_sequences(steps, stored=stored), machine), stored))
+    scanned = scan_sequences(sort_sequences(steps, stored=stored), machine)
+    table.upsert(pin(final_states(scanned, stored)))
     return table.read()

@@ -18,6 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 EMBED = "embed"
 # Added to a variance so that standardising constant inputs stays finite.
 EPSILON = 1e-5
+# Responses this close are tied, so that rounding never decides which of them takes a slope.
+TIE = 1e-12
 
 
 class Rows(NamedTuple):
@@ -142,7 +144,10 @@ class ImageInput(Layer):
 
 @dataclass(frozen=True)
 class ChannelNorm(Layer):
-    """Standardises by a stored ``(mean, variance, scale)`` per channel, never by the batch."""
+    """Standardises by a stored ``(mean, variance, scale)`` per channel, never by the batch.
+
+    The scale and the bias are learned. It is a network's first layer with weights.
+    """
 
     name: str
     channels: int
@@ -153,15 +158,21 @@ class ChannelNorm(Layer):
 
     def __call__(self, weights, x):
         mean, variance, scale = weights[self.name].T
-        factor = scale / np.sqrt(variance + EPSILON)
-        return (x - mean) * factor + weights[bias_of(self.name)], lambda *_: None
+        standard = (x - mean) / np.sqrt(variance + EPSILON)
+
+        def backward(slope, gradient):
+            gradient[self.name] = np.zeros_like(weights[self.name])
+            gradient[self.name][:, 2] = np.einsum("nhwc,nhwc->c", slope, standard)
+            gradient[bias_of(self.name)] = np.einsum("nhwc->c", slope)
+
+        return standard * scale + weights[bias_of(self.name)], backward
 
 
 @dataclass(frozen=True)
 class ConvBlock(Layer):
     """Cross-correlation at stride 1, ReLU, and the maximum of each 2x2 block.
 
-    An odd edge is dropped, and tied cells pass on one slope between them. The ``first`` block of a
+    An odd edge is dropped, and of tied cells the earliest takes the slope. The ``first`` block of a
     network owes no slope to its input.
     """
 
@@ -215,9 +226,9 @@ class ConvBlock(Layer):
         def backward(slope, gradient):
             slope = slope.reshape(y.shape) * (y > 0)
             gradient[bias_of(self.name)] = np.ones(len(slope), slope.dtype) @ slope
-            at_corners = np.empty_like(corners)
+            at_corners, tied = np.empty_like(corners), top - TIE
             for corner, passed in zip(corners, at_corners, strict=True):
-                slope -= np.multiply(slope, corner == top, out=passed)
+                slope -= np.multiply(slope, corner >= tied, out=passed)
             by_tap = (patches.T @ at_corners.reshape(-1, self.filters)).reshape(taps.shape)
             gradient[self.name] = by_tap.transpose(3, 2, 0, 1).reshape(self.filters, -1)
             if self.first:

@@ -12,6 +12,9 @@ from gradframe.kernels.layers import Backward, Layer, Weights, affine_weights, b
 
 StepBackward = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray | float]]
 
+# The most by which one step of a trained linear recurrence may stretch its state.
+MAX_GAIN = 0.99
+
 
 def last_rows(lengths: np.ndarray) -> np.ndarray:
     """Where each of the non-empty sequences ends."""
@@ -86,10 +89,16 @@ class Recurrent:
         return states[layout.place], backward
 
     def read_out(
-        self, head: Layer, weights: Weights, x: np.ndarray, lengths: np.ndarray, rows: np.ndarray
+        self,
+        head: Layer,
+        weights: Weights,
+        x: np.ndarray,
+        lengths: np.ndarray,
+        rows: np.ndarray,
+        start: np.ndarray | None = None,
     ) -> tuple[np.ndarray, Backward]:
-        """Run from zero states and apply ``head`` to the ``h`` of the chosen ``rows``."""
-        states, through_time = self(weights, x, lengths)
+        """Run from ``start`` or zeros, and apply ``head`` to the ``h`` of the chosen ``rows``."""
+        states, through_time = self(weights, x, lengths, start)
         outputs, through_head = head(weights, states[rows, : self.units])
 
         def backward(slope, gradient):
@@ -101,11 +110,23 @@ class Recurrent:
 
 
 class LinearRecurrent(Recurrent):
-    """``h = z``. Nothing damps it, so it saturates far out rather than overflow on a long input."""
+    """``h = z``. No activation damps it, so its weights have to."""
+
+    def initial(self, rng):
+        weights = super().initial(rng)
+        self.contract(weights)
+        return weights
 
     def step(self, z, state):
-        limit = np.finfo(z.dtype).max ** 0.25
-        return np.clip(z, -limit, limit), lambda slope: (np.clip(slope, -limit, limit), 0.0)
+        return z, lambda slope: (slope, 0.0)
+
+    def contract(self, weights: Weights) -> None:
+        """Make the nearest weights, in place, under which no input can grow the state for ever."""
+        on_h = weights[self.name][:, self.inputs :]
+        squares, directions = np.linalg.eigh(on_h.T @ on_h)
+        beyond = squares > MAX_GAIN**2
+        excess, directions = 1 - MAX_GAIN / np.sqrt(squares[beyond]), directions[:, beyond]
+        on_h -= (on_h @ directions * excess) @ directions.T
 
 
 class TanhRecurrent(Recurrent):

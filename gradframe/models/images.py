@@ -26,13 +26,17 @@ RADAR_SHAPE = (len(BANDS), *BAND_SHAPE)
 
 
 def conv_layers(
-    shape: tuple[int, int, int], filters: Sequence[int], size: int = 3, padding: int = 0
+    shape: tuple[int, int, int],
+    filters: Sequence[int],
+    size: int = 3,
+    padding: int = 0,
+    first: bool = True,
 ) -> tuple[list[L.Layer], int]:
     """``conv1``, ``conv2``, ..., each with ReLU and 2x2 pooling, and their flat output's width."""
     channels, height, width = shape
     layers = []
     for no, count in enumerate(filters, 1):
-        block = L.ConvBlock(f"conv{no}", channels, count, size, padding, first=no == 1)
+        block = L.ConvBlock(f"conv{no}", channels, count, size, padding, first and no == 1)
         channels, height, width = count, block.pooled_side(height), block.pooled_side(width)
         layers.append(block)
     return [*layers, L.Flatten()], channels * height * width
@@ -78,7 +82,7 @@ def _digit_convnet(
 
 
 def _radar_convnet(filters: Sequence[int], padding: int) -> FeedForward:
-    features, width = conv_layers(RADAR_SHAPE, filters, padding=padding)
+    features, width = conv_layers(RADAR_SHAPE, filters, padding=padding, first=False)
     prepare = [L.ImageInput(RADAR_SHAPE), L.ChannelNorm("norm", len(BANDS))]
     return FeedForward(prepare + features + dense_layers([width, 120, 84, 2]), features="image")
 
@@ -121,8 +125,8 @@ PRESETS = {
 
 
 def load_image_model(parameters: DataFrame, preset: str) -> Model:
-    """The model of a parameter table that is named after its preset."""
-    return Model(PRESETS[preset].network, SavedModel.load(parameters, preset).weights)
+    """The model of a parameter table that is named after its preset, if it has that shape."""
+    return SavedModel.load(parameters, preset).as_model(PRESETS[preset].network)
 
 
 def fit_digit_classifier(
@@ -141,20 +145,26 @@ def classify_digits(images: DataFrame, model: Model) -> DataFrame:
     return model.transform(images).withColumns(best).drop("scores")
 
 
+def digit_shares(images: DataFrame, model: Model) -> DataFrame:
+    """Replace ``pixels`` by the ``probs`` of all ten digits and the ``predicted`` one."""
+    shares = model.transform(images).withColumn("probs", S.softmax("scores")).drop("scores")
+    return shares.withColumn("predicted", S.argmax("probs"))
+
+
 def radar_images(scenes: DataFrame) -> DataFrame:
     """Replace the bands by one flat two-channel ``image``."""
     return scenes.withColumn("image", concat_features(*BANDS)).drop(*BANDS)
 
 
-def untrained_radar_model(scenes: DataFrame, preset: str, seed: int = 0) -> Model:
-    """Fresh weights that standardise each band by its moments over ``scenes``.
+def standardized_for(scenes: DataFrame, model: Model) -> Model:
+    """The radar model, made to standardise each band by its moments over ``scenes``.
 
     The moments stay fixed, so a scene's score never depends on what is scored beside it.
     """
-    model = Model.untrained(scenes.sparkSession, PRESETS[preset].network, seed=seed)
+    norm = model.weights["norm"].copy()
     for channel, mean, variance in channel_moments(channel_rows(scenes, BANDS)).collect():
-        model.weights["norm"][channel, :2] = mean, variance
-    return model
+        norm[channel, :2] = mean, variance
+    return Model(model.network, {**model.weights, "norm": norm})
 
 
 def iceberg_probability(scenes: DataFrame, model: Model) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradframe import arrow
@@ -25,6 +25,7 @@ from gradframe.models.network import Evaluation, Model, Network, precision
 from gradframe.models.parameters import SavedModel, parameter_table
 from gradframe.operators.labels import class_sizes
 from gradframe.operators.rows import head_rows
+from gradframe.runtime import pin, scatter
 from gradframe.training.schedule import Adam, Schedule
 from gradframe.training.trainer import fit_model
 
@@ -32,7 +33,7 @@ UNITS = 128
 SYMBOLS = END_MARK + 1
 DROPOUT = 0.1
 MAX_APPENDED = 20
-TRIES_PER_VARIANT = 8
+FIRST_TRIES_PER_VARIANT = 4
 
 CLASSIFIER_SCHEDULE = Schedule(Adam(0.003), batch_size=64, min_updates=300, max_norm=1.0)
 WRITER_SCHEDULE = Schedule(Adam(0.003), batch_size=32, min_updates=300, max_norm=1.0)
@@ -65,6 +66,9 @@ class NameReader(Network):
     def initial(self, rng):
         return self.hidden.initial(rng) | self.out.initial(rng)
 
+    def constrain(self, weights):
+        self.hidden.contract(weights)
+
     def _forward(self, weights, batch):
         lengths = arrow.lengths(batch["char_ids"])
         last, longer = last_rows(lengths), lengths > 1
@@ -106,6 +110,9 @@ class NameSpeller(Network):
     def initial(self, rng):
         return self.hidden.initial(rng) | self.middle.initial(rng) | self.out.initial(rng)
 
+    def constrain(self, weights):
+        self.hidden.contract(weights)
+
     def _input(self, category: np.ndarray, character: np.ndarray, dtype: np.dtype) -> np.ndarray:
         parts = _one_hot(category, self.n_categories, dtype), _one_hot(character, SYMBOLS, dtype)
         return np.hstack(parts)
@@ -185,8 +192,8 @@ class NameClassifier:
     def load(cls, parameters: DataFrame, name: str = "name_rnn") -> NameClassifier:
         """From the layers ``hidden`` and ``out``, whose rows are named by category."""
         saved = SavedModel.load(parameters, name)
-        categories = saved.row_names["out"]
-        return cls(Model(NameReader(len(categories)), saved.weights), categories)
+        categories = saved.row_names.get("out", [])
+        return cls(saved.as_model(NameReader(len(categories))), categories)
 
     @classmethod
     def fit(
@@ -297,26 +304,36 @@ class NameWriter:
         distinct = fit.select(*PROMPT).distinct().withColumn("_seed", F.lit(0))
         return fit.join(F.broadcast(self._spell(distinct, 0.0, max_appended)), list(PROMPT))
 
+    def _attempts(self, prompts: DataFrame, tries: range, dropout: float, seed: int) -> DataFrame:
+        numbers = F.explode(F.sequence(F.lit(tries[0]), F.lit(tries[-1])))
+        attempts = scatter(prompts.withColumn("attempt", numbers), [*PROMPT, "attempt"])
+        seeded = attempts.withColumn("_seed", random_bits(seed, "spelling", *PROMPT, "attempt"))
+        return self._spell(seeded, dropout, MAX_APPENDED)
+
     def write_varied(
-        self, prompts: DataFrame, variants: int = 5, dropout: float = DROPOUT, seed: int = 0
+        self,
+        prompts: DataFrame,
+        variants: int = 5,
+        dropout: float = DROPOUT,
+        seed: int = 0,
+        patience: int = 1000,
     ) -> DataFrame:
-        """Up to ``variants`` different names per distinct prompt, written with dropout left on.
+        """``variants`` different names per distinct prompt, written with dropout left on.
 
         Gives ``category``, ``start_letter``, how often it was asked for as ``n_requests``, and each
-        ``variant`` from 1 with its ``name``. The same seed gives the same names.
+        ``variant`` from 1 with its ``name``. Prompts that lack names are drawn for again. A model
+        may be unable to write so many, so after ``patience`` tries per variant, the number still
+        lacking is reported as the prompt's ``shortfall``. The same seed gives the same names.
         """
-        fit = prompts.where(F.isnull("reason"))
-        attempts = (
-            fit.groupBy(*PROMPT)
-            .agg(F.count("*").alias("n_requests"))
-            .repartition(prompts.sparkSession.sparkContext.defaultParallelism)
-            .withColumn("attempt", F.explode(constant(range(variants * TRIES_PER_VARIANT), "int")))
-            .withColumn("_seed", random_bits(seed, "spelling", *PROMPT, "attempt"))
-        )
-        different = (
-            self._spell(attempts, dropout, MAX_APPENDED)
-            .groupBy(*PROMPT, "n_requests", "name")
-            .agg(F.min("attempt").alias("attempt"))
-        )
-        chosen = head_rows(different, ["attempt"], variants, by=PROMPT)
-        return chosen.select(*PROMPT, "n_requests", F.col("rank").alias("variant"), "name")
+        asked = [*PROMPT, "n_requests"]
+        short = prompts.where(F.isnull("reason")).groupBy(*PROMPT).count().toDF(*asked)
+        tries, found = range(variants * min(FIRST_TRIES_PER_VARIANT, patience)), None
+        while found is None or (tries and not short.isEmpty()):
+            written = self._attempts(short, tries, dropout, seed)
+            written = written if found is None else written.unionByName(found)
+            found = pin(written.groupBy(*asked, "name").agg(F.min("attempt").alias("attempt")))
+            short = found.groupBy(*asked).count().where(F.col("count") < variants).drop("count")
+            tries = range(tries.stop, min(4 * tries.stop, variants * patience))
+        chosen = head_rows(found, ["attempt"], variants, by=PROMPT)
+        shortfall = (variants - F.max("rank").over(Window.partitionBy(*PROMPT))).alias("shortfall")
+        return chosen.select(*asked, F.col("rank").alias("variant"), "name", shortfall)

@@ -14,7 +14,7 @@ from gradframe import arrow
 from gradframe.kernels.layers import EMBED, Backward, Gradient, Layer, Stack, Weights
 from gradframe.kernels.losses import Loss, cross_entropy
 from gradframe.operators.joins import add_from_dictionary
-from gradframe.operators.vocabulary import VectorIndex, Vocabulary, vocabulary_table
+from gradframe.operators.vocabulary import VectorIndex, Vocabulary, places_in, vocabulary_table
 from gradframe.runtime import broadcast_limit
 
 VECTOR_SCHEMA = "token_id bigint, vector array<double>"
@@ -56,7 +56,8 @@ class Network:
 
     ``inputs`` and ``targets`` name the columns it reads. A network with a vector of
     ``vector_width`` numbers per token keeps them under ``EMBED`` and names the columns that hold
-    token ids in ``token_columns``, the input first. A slice holds about ``slice_values`` numbers.
+    token ids in ``token_columns``, the input first. If it ``scores_every_token``, each example
+    depends on all of them. A slice holds about ``slice_values`` numbers.
     """
 
     inputs: Sequence[str] = ("features",)
@@ -64,7 +65,9 @@ class Network:
     outputs = "scores array<double>"
     token_columns: Sequence[str] = ()
     vector_width = 0
+    scores_every_token = False
     slice_values = 1 << 15
+    mini_batch_precision: type = np.float32
 
     def initial(self, rng: np.random.Generator) -> Weights:
         """Fresh weights, other than token vectors."""
@@ -74,6 +77,9 @@ class Network:
         """Fresh vectors for that many tokens."""
         return rng.normal(0, 0.1, (n_tokens, self.vector_width))
 
+    def constrain(self, weights: Weights) -> None:
+        """After an update, move the weights in place back into the set that they must stay in."""
+
     def evaluate(
         self, weights: Weights, batch: pa.RecordBatch, rng: np.random.Generator
     ) -> Evaluation:
@@ -118,11 +124,11 @@ class FeedForward(Network):
 
 
 def with_local_ids(
-    batch: pa.RecordBatch, columns: Sequence[str], index: VectorIndex
+    batch: pa.RecordBatch, columns: Sequence[str], ids: np.ndarray
 ) -> pa.RecordBatch:
-    """The batch with the token ids in some scalar or list columns turned into rows of ``index``."""
+    """The batch with the token ids in some scalar or list columns turned into places in ``ids``."""
     for name in columns:
-        rows, is_list = index.rows_of(batch[name]), pa.types.is_list(batch[name].type)
+        rows, is_list = places_in(ids, batch[name]), pa.types.is_list(batch[name].type)
         column = arrow.lists(rows, arrow.lengths(batch[name])) if is_list else pa.array(rows)
         batch = batch.set_column(batch.schema.get_field_index(name), name, column)
     return batch
@@ -207,6 +213,6 @@ class Model:
         def predict_with(entries: pa.Table) -> arrow.Kernel:
             index = VectorIndex(entries, network.vector_width)
             weights = {**shared.value, EMBED: index.matrix}
-            return lambda rows: network.predict(weights, with_local_ids(rows, [ids], index))
+            return lambda rows: network.predict(weights, with_local_ids(rows, [ids], index.ids))
 
         return add_from_dictionary(df, key, ids, self.vectors, predict_with, *outputs)

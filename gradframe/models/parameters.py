@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gradframe import arrow
 from gradframe.kernels.layers import Weights, bias_of
-from gradframe.models.network import MAX_WEIGHT_BYTES
+from gradframe.models.network import MAX_WEIGHT_BYTES, Model, Network
 from gradframe.operators.joins import Dictionary
 from gradframe.operators.vocabulary import Vocabulary
 from gradframe.runtime import broadcast_limit, row_bytes
@@ -138,6 +138,16 @@ class SavedModel:
                 weights[bias_of(layer)] = units["bias"].fill_null(0).to_numpy().astype(np.float64)
         return cls(rows, {layer.layer: layer.width for layer in layers}, weights, row_names)
 
+    def as_model(self, network: Network) -> Model:
+        """These weights in ``network``, if all its layers are there in their shapes."""
+        weights = network.initial(np.random.default_rng(0))
+        for name, fresh in weights.items():
+            # Biases that are all null count as 0, but a layer cannot be left out.
+            weights[name] = self.weights.get(name, np.zeros(len(fresh) if fresh.ndim == 1 else 0))
+            if (shape := weights[name].shape) != fresh.shape:
+                raise ValueError(f"layer {name} has the shape {shape} instead of {fresh.shape}")
+        return Model(network, weights)
+
     def layer(self, layer: str) -> DataFrame:
         """A layer as ``token``, ``token_id``, ``vector`` and ``bias``, in double precision."""
         return self.rows.where(F.col("layer") == layer).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,21 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.functions.arrays import collect_in_order, constant, finite_or_null
+from gradframe.functions.arrays import constant, finite_or_null
 from gradframe.kernels.layers import Dense, Weights, bias_of
 from gradframe.kernels.losses import squared_error
 from gradframe.kernels.recurrent import Lstm, Recurrent, TanhRecurrent
-from gradframe.models.network import Evaluation, Model, Network, precision
+from gradframe.models.network import Evaluation, Model, Network
 from gradframe.models.parameters import SavedModel
-from gradframe.operators.numbering import number_runs, part_number
+from gradframe.operators.numbering import SLOT, number_runs, part_number
 from gradframe.operators.sequences import scan_sequences
 from gradframe.training.schedule import Adam, Schedule
-from gradframe.training.trainer import Fit, fit_model
+from gradframe.training.trainer import Fit, Trainer
 
 WINDOW_STEPS = 32
-LEAD_IN_STEPS = 16
-# Training runs in single precision, whose squares overflow beyond this.
-TRAINING_RANGE = 1e9
 
 SCHEDULE = Schedule(Adam(0.01), batch_size=16, min_updates=150, max_norm=1.0)
 
@@ -60,8 +58,9 @@ class StateMachine:
 class StepRegressor(Network):
     """A tanh recurrence over one number per step, with one affine output per step."""
 
-    inputs = ("inputs",)
+    inputs = ("start", "inputs")
     targets = ("targets",)
+    mini_batch_precision = np.float64
     hidden = TanhRecurrent("hidden", inputs=1, units=32)
     out = Dense("out", 32, 1)
 
@@ -69,53 +68,71 @@ class StepRegressor(Network):
         return self.hidden.initial(rng) | self.out.initial(rng)
 
     def evaluate(self, weights, batch, rng):
-        x, targets = (
-            arrow.flat(batch[name]).clip(-TRAINING_RANGE, TRAINING_RANGE).astype(precision(weights))
-            for name in ("inputs", "targets")
-        )
+        x, targets = arrow.flat(batch["inputs"])[:, None], arrow.flat(batch["targets"])
         judged, lengths = np.flatnonzero(~np.isnan(targets)), arrow.lengths(batch["inputs"])
-        outputs, backward = self.hidden.read_out(self.out, weights, x[:, None], lengths, judged)
+        start = arrow.matrix(batch["start"])
+        outputs, backward = self.hidden.read_out(self.out, weights, x, lengths, judged, start)
         return Evaluation.of(*squared_error(outputs, targets[judged]), backward)
 
 
 def load_regressor(parameters: DataFrame, name: str = "step_rnn") -> Model:
     """From the layers ``hidden`` and ``out``."""
-    return Model(StepRegressor(), SavedModel.load(parameters, name).weights)
+    return SavedModel.load(parameters, name).as_model(StepRegressor())
+
+
+def _states(parts: DataFrame, model: Model) -> DataFrame:
+    layer = model.network.hidden
+    return scan_sequences(parts, StateMachine(layer, model.weights, np.zeros(layer.units)))
 
 
-def training_windows(parts: DataFrame) -> DataFrame:
-    """Sorted sequences cut into short windows, for truncated backpropagation through time.
+def training_windows(parts: DataFrame, model: Model) -> DataFrame:
+    """Sorted sequences cut into short windows, each with the state that ``model`` enters it with.
 
-    Every finite target is judged in exactly one window. A window is led in by the steps before
-    it, which only build up its state and whose targets are NaN.
+    Under that model the windows have the outputs of the unbroken sequences. Only the gradient stops
+    at a window's start (truncated backpropagation through time). Missing targets are NaN.
     """
-    steps = number_runs(parts, ["seq_id"], part_number(), "position")
-    own = F.expr(f"position div {WINDOW_STEPS}")
-    leads_in = F.col("position") % WINDOW_STEPS >= WINDOW_STEPS - LEAD_IN_STEPS
-    placed = steps.withColumn("window", F.explode(F.sequence(own, own + leads_in.cast("int"))))
-    target = F.when(F.col("window") == own, finite_or_null("target"))
-    step = F.struct(F.col("x")[0].alias("inputs"), F.nvl(target, F.lit(np.nan)).alias("targets"))
+    kept = parts.withColumns({"_place": F.col(SLOT), "_input": F.col("x")[0]})
+    scanned = _states(kept, model).withColumnRenamed("_place", SLOT)
+    steps = number_runs(scanned, ["seq_id"], part_number(), "position", counted=parts)
+    # The last step of a window also appears in the next, to hand over its state.
+    own, handed_to = (F.expr(f"(position + {shift}) div {WINDOW_STEPS}") for shift in (0, 1))
+    is_own, target = F.col("window") == own, finite_or_null("target")
+    step = F.struct("position", "_input", F.nvl(target, F.lit(np.nan)).alias("target"))
+    zeros = F.array_repeat(F.lit(0.0), model.network.hidden.units)
     return (
-        placed.groupBy("seq_id", "window")
-        .agg(collect_in_order(step, "position").alias("steps"), F.count(target).alias("n_judged"))
+        steps.withColumn("window", F.explode(F.sequence(own, handed_to)))
+        .groupBy("seq_id", "window")
+        .agg(
+            F.coalesce(F.first(F.when(~is_own, F.col("state")), True), zeros).alias("start"),
+            F.sort_array(F.collect_list(F.when(is_own, step))).alias("steps"),
+            F.count(F.when(is_own, target)).alias("n_judged"),
+        )
         .where(F.col("n_judged") > 0)
-        .select("seq_id", "window", "steps.inputs", "steps.targets")
+        .selectExpr("seq_id", "window", "start", "steps._input inputs", "steps.target targets")
     )
 
 
 def fit_regressor(parts: DataFrame, schedule: Schedule = SCHEDULE) -> Fit:
-    """Learn ``target`` from the first number of ``x`` in the output of ``sort_sequences``."""
-    untrained = Model.untrained(parts.sparkSession, StepRegressor(), seed=schedule.seed)
-    return fit_model(training_windows(parts), ["seq_id", "window"], untrained, schedule)
+    """Learn ``target`` from the first number of ``x`` in the output of ``sort_sequences``.
+
+    After every epoch, at the next average of the lanes, the windows get their states anew.
+    """
+    model = Model.untrained(parts.sparkSession, StepRegressor(), seed=schedule.seed)
+    with Trainer(training_windows(parts, model), ["seq_id", "window"], model, schedule) as trainer:
+        per_pass = schedule.sync_every if schedule.batch_size else 1
+        for updates in trainer.pauses(per_pass * math.ceil(trainer.per_epoch / per_pass)):
+            if 0 < updates < trainer.total_updates:
+                trainer.refresh(training_windows(parts, trainer.model))
+        return Fit(trainer.model, trainer.log())
 
 
 def predict_steps(parts: DataFrame, model: Model) -> DataFrame:
     """``scan_sequences`` over whole, unbroken sequences, plus each step's ``prediction``."""
     layer, weights = model.network.hidden, model.weights
-    scanned = scan_sequences(parts, StateMachine(layer, weights, np.zeros(layer.units)))
     dot = " + ".join(f"state[{unit}] * _out[{unit}]" for unit in range(layer.units))
     return (
-        scanned.withColumn("_out", constant(weights["out"][0].tolist(), "double"))
+        _states(parts, model)
+        .withColumn("_out", constant(weights["out"][0].tolist(), "double"))
         .withColumn("prediction", F.expr(dot) + float(weights[bias_of("out")][0]))
         .drop("_out")
     )

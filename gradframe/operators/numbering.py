@@ -39,10 +39,16 @@ def sort_into_parts(
     return with_slots(ranged.sortWithinPartitions(*order))
 
 
-def number_runs(slotted: DataFrame, by: Sequence[str], run: Column, name: str) -> DataFrame:
-    """Number each group from 0, given that it lies in runs of consecutive slots, in run order."""
-    rows = slotted.withColumns({"_group": F.struct(*by), "_run": run})
-    sizes = rows.groupBy("_group", "_run").agg(F.count("*").alias("n"), F.min(SLOT).alias("first"))
+def number_runs(
+    slotted: DataFrame, by: Sequence[str], run: Column, name: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """Number each group from 0, given that it lies in runs of consecutive slots, in run order.
+
+    ``counted`` may name a table with the same groups and slots that is cheaper to read.
+    """
+    places = {"_group": F.struct(*by), "_run": run}
+    rows, runs = slotted.withColumns(places), (counted or slotted).withColumns(places)
+    sizes = runs.groupBy(*places).agg(F.count("*").alias("n"), F.min(SLOT).alias("first"))
     through = F.sum("n").over(Window.partitionBy("_group").orderBy("_run"))
     shifts = pin(
         sizes.select("_group", "_run", (through - F.col("n") - F.col("first")).alias("_shift"))

@@ -173,14 +173,15 @@ def scan_sequences(parts: DataFrame, recurrence: Recurrence) -> DataFrame:
 
 
 def final_states(scanned: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Where every sequence stands after ``scanned``, upserted into ``stored`` if given."""
-    progress = scanned.where(~F.col("is_late")).select(
-        "seq_id", F.lit(1).alias("n_steps"), F.col("step").alias("last_step"), "state"
-    )
-    if stored is not None:
-        progress = progress.unionByName(stored)
-    return progress.groupBy("seq_id").agg(
-        F.sum("n_steps").alias("n_steps"),
-        F.max("last_step").alias("last_step"),
-        F.max_by("state", "last_step").alias("state"),
+    """Where the sequences that advanced in ``scanned`` now stand, counting on from ``stored``."""
+    advanced = scanned.where(~F.col("is_late")).groupBy("seq_id")
+    progress = advanced.agg(
+        F.count("*").alias("n_steps"),
+        F.max("step").alias("last_step"),
+        F.max_by("state", "step").alias("state"),
     )
+    if stored is None:
+        return progress
+    earlier = stored.select("seq_id", F.col("n_steps").alias("_earlier"))
+    n_steps = F.col("n_steps") + F.zeroifnull("_earlier")
+    return progress.join(earlier, "seq_id", "left").withColumn("n_steps", n_steps).drop("_earlier")

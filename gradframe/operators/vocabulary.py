@@ -143,11 +143,11 @@ class VectorIndex:
         self.ids = entries["token_id"].to_numpy()
         self.matrix = arrow.flat(entries["vector"].combine_chunks()).reshape(-1, width)
 
-    def rows_of(self, token_ids: pa.Array) -> np.ndarray:
-        """The matrix row of each id in a scalar or list column, ``UNKNOWN`` if it has none."""
-        wanted = arrow.flat(token_ids)
-        rows = self.ids.searchsorted(wanted)
-        return np.where(np.append(self.ids, UNKNOWN - 1)[rows] == wanted, rows, UNKNOWN)
+
+def places_in(ids: np.ndarray, token_ids: pa.Array) -> np.ndarray:
+    """Where each id of a scalar or list column is in the sorted ``ids``, else ``UNKNOWN``."""
+    wanted = pa.array(arrow.flat(token_ids), pa.int64())
+    return pc.index_in(wanted, pa.array(ids, pa.int64())).fill_null(UNKNOWN).to_numpy()
 
 
 def embedding_lookup(
@@ -160,7 +160,7 @@ def embedding_lookup(
         with_zeros = np.vstack([index.matrix, np.zeros(width)])
 
         def gather(batch: pa.RecordBatch) -> list[pa.Array]:
-            found = with_zeros[index.rows_of(batch[ids])]
+            found = with_zeros[places_in(index.ids, batch[ids])]
             return [arrow.lists(found.ravel(), arrow.lengths(batch[ids]) * width)]
 
         return gather

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradframe.functions import tensors
 from gradframe.jobs.digits import continue_digit_training, judge_digit_preset
-from gradframe.jobs.radar import judge_radar_preset
+from gradframe.jobs.radar import continue_radar_training, judge_radar_preset
 from gradframe.models import features
 from gradframe.models.images import (
     DIGIT_SHAPE,
@@ -27,8 +27,14 @@ from gradframe.plans.inputs import (
     radar_scenes,
 )
 from gradframe.runtime import filter_in_place, pin, scratch_path, spread
-from gradframe.sources.band_json import BAND_SHAPE, BANDS, is_usable, unusable_scenes
-from gradframe.sources.idx import image_records
+from gradframe.sources.band_json import (
+    BAND_SHAPE,
+    BANDS,
+    checked_scenes,
+    is_usable,
+    unusable_scenes,
+)
+from gradframe.sources.idx import idx_rows, image_records
 from gradframe.sources.tables import read_table, write_table
 
 SCORING_BATCH = 10
@@ -67,7 +73,7 @@ def score_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_digit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digit of each image in the binary files under the saved row-by-row model."""
     model = load_image_model(parameters(spark, data_dir), "row_lstm")
-    return classify_digits(image_records(read_table(spark, data_dir, "idx_files")), model)
+    return classify_digits(image_records(idx_rows(read_table(spark, data_dir, "idx_files"))), model)
 
 
 def digit_wide_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ def _usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable scene as one 2x75x75 tensor; the others are set aside with their reason."""
-    rejected = unusable_scenes(read_table(spark, data_dir, "radar_scenes"))
+    rejected = unusable_scenes(checked_scenes(read_table(spark, data_dir, "radar_scenes")))
     write_table(rejected, scratch_path(spark, "rejected-scenes"))
     stacked = _usable_rows(spark, data_dir).select(
         "id",
@@ -176,3 +182,9 @@ def score_radar_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
 def radar_wide_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the wider two-convolution radar classifier and judge it on a held-out fifth."""
     return judge_radar_preset(read_table(spark, data_dir, "radar_scenes"), "radar_wide")
+
+
+def radar_norm_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved radar model's loss, scales and shifts move over ten more updates."""
+    scenes, models = read_table(spark, data_dir, "radar_scenes"), parameters(spark, data_dir)
+    return continue_radar_training(scenes, models, scratch_path(spark, "radar"))

@@ -41,7 +41,8 @@ SELECT path, (generate_subscripts(lines, 1) - 1)::INT AS line_no,
        regexp_extract(path, '([^/.]*)[^/]*$', 1) AS category, unnest(lines) AS line
 FROM (SELECT path,
              regexp_split_to_array(
-                 regexp_replace(content, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g'),
+                 regexp_replace(content, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$',
+                                '', 'g'),
                  '\r\n|\n|\r') AS lines
       FROM name_files)
 """

@@ -214,6 +214,6 @@ def generate_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_varied_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five different names for each requested language and start letter, by leaving dropout on."""
+    """Five different names per requested language and start letter, or their ``shortfall``."""
     writer = NameWriter.load(parameters(spark, data_dir))
     return writer.write_varied(name_prompts(writer, read_table(spark, data_dir, "name_requests")))

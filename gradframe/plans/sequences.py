@@ -42,7 +42,22 @@ def score_sequence_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved regressor's prediction at each step of every sequence."""
     model = load_regressor(parameters(spark, data_dir))
     output = scratch_path(spark, "step-predictions")
-    return apply_regressor(_readings(spark, data_dir), model, output).drop("target")
+    return apply_regressor(_readings(spark, data_dir), model, output).drop("target", "final_state")
+
+
+def sequence_regressor_continue(
+    spark: SparkSession, data_dir: str, second_run_from: str = "2025-03-15T00:00:00Z"
+) -> DataFrame:
+    """Score the readings in two runs by arrival, the second from the states that the first left."""
+    model, readings = load_regressor(parameters(spark, data_dir)), _readings(spark, data_dir)
+    early = F.col("arrived_at") < F.lit(second_run_from).cast("timestamp")
+    output = scratch_path(spark, "step-predictions")
+    first = apply_regressor(readings.where(early), model, f"{output}/1")
+    unscored = readings.where(~early).join(first, ["seq_id", "step"], "left_anti")
+    states = spark.read.parquet(f"{output}/1/final_states")
+    second = apply_regressor(unscored, model, f"{output}/2", states)
+    runs = first.withColumn("run_no", F.lit(1)).union(second.withColumn("run_no", F.lit(2)))
+    return runs.select("seq_id", "step", "run_no", "prediction", "final_state")
 
 
 def sequence_regressor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ def fit_user_model(spark: SparkSession, data_dir: str) -> DataFrame:
         features="embedding",
         label="class_id",
     )
-    schedule = Schedule(Adam(0.02), epochs=5, batch_size=32, min_updates=200)
+    schedule = Schedule(Adam(0.02), batch_size=32, min_updates=200)
     examples = labelled.withColumn("class_id", S.class_id(F.col("label").cast("string"), classes))
     fitted = NetworkEstimator(network, schedule, ["vec_id"]).fit(examples)
     write_table(fitted.log, scratch_path(spark, "training-log"))

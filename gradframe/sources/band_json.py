@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe.functions.arrays import all_finite
-from gradframe.sources.files import Paths, file_path, folder_reader, literal_path
+from gradframe.sources.files import Paths
+from gradframe.sources.json_records import read_json_records
 
 BANDS = ("band_1", "band_2")
 BAND_SHAPE = (75, 75)
@@ -18,29 +19,15 @@ RECORD_SCHEMA = (
 )
 
 
-def _multi_line_files(spark: SparkSession, paths: Paths) -> list[str]:
-    """The files in which a line opens an array and leaves it open; at most those Spark listed."""
-    lines = folder_reader(spark).text(paths)
-    left_open = F.col("value").rlike(r"\A\s*\[") & ~F.btrim("value", F.lit(" \t")).endswith("]")
-    return [row[0] for row in lines.where(left_open).select(file_path()).distinct().collect()]
-
-
-def _read_records(spark: SparkSession, paths: Paths, multi_line: bool) -> DataFrame:
-    records = folder_reader(spark).schema(RECORD_SCHEMA).json(paths, multiLine=multi_line)
-    return records.select(file_path().alias("path"), "*")
-
-
-def read_band_json(spark: SparkSession, paths: Paths, multi_line: bool | None = None) -> DataFrame:
+def read_band_json(spark: SparkSession, paths: Paths) -> DataFrame:
     """Scenes with their file's ``path``, from files of one record per line or of one array.
 
-    Line files are split over tasks; an array that spans lines has to be read by one. Pass
-    ``multi_line`` if all files are of one kind, which saves the text scan that tells them apart.
-    A field of the wrong type becomes null and the rest of its record stays.
+    Both kinds are split over tasks. A field of the wrong type becomes null and the rest of its
+    record stays.
     """
-    records = _read_records(spark, paths, bool(multi_line))
-    if multi_line is None and (spanning := _multi_line_files(spark, paths)):
-        arrays = _read_records(spark, [literal_path(path) for path in spanning], True)
-        records = records.where(~F.col("path").isin(spanning)).unionByName(arrays)
+    # A generator parses each record once, however many fields and filters use the result.
+    fields = F.inline_outer(F.array(F.from_json("record", RECORD_SCHEMA)))
+    records = read_json_records(spark, paths).select("path", fields)
     return records.withColumn("inc_angle", F.col("inc_angle").try_cast("double"))
 
 
@@ -55,14 +42,20 @@ def usable_scenes(scenes: DataFrame) -> DataFrame:
     return scenes.where(is_usable()).dropDuplicates(["id"])
 
 
-def unusable_scenes(scenes: DataFrame) -> DataFrame:
-    """``id``, ``split`` and ``reason`` of the others, with the number of records ``n``."""
+def checked_scenes(scenes: DataFrame) -> DataFrame:
+    """Every scene once, with its number of records ``n`` and, if it is unusable, a ``reason``."""
     first, second = (F.array_size(band) for band in BANDS)
     reason = (
         F.when(F.isnull("id"), "malformed_record")
         .when(first.isNull() | second.isNull(), "missing_band")
         .when((first != BAND_VALUES) | (second != BAND_VALUES), "wrong_length")
-        .otherwise("not_finite")
+        .when(~is_usable(), "not_finite")
     )
-    unusable = scenes.where(~is_usable())
-    return unusable.groupBy("id", "split", reason.alias("reason")).agg(F.count("*").alias("n"))
+    content = (F.first(name).alias(name) for name in (*BANDS, "is_iceberg"))
+    copies = scenes.groupBy("id", "split", reason.alias("reason"))
+    return copies.agg(F.count("*").alias("n"), *content)
+
+
+def unusable_scenes(checked: DataFrame) -> DataFrame:
+    """``id``, ``split``, ``reason`` and ``n`` of the :func:`checked_scenes` that have a reason."""
+    return checked.where(F.isnotnull("reason")).select("id", "split", "reason", "n")

@@ -1,29 +1,41 @@
-"""Files as rows: whole files, and the numbered lines of files of any size."""
+"""Files of any size as rows: their numbered lines, and byte ranges that tasks read themselves."""
 
 from __future__ import annotations
 
+import gzip
+import io
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import pairwise
+from typing import BinaryIO
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from gradframe.arrow import local_table
+from gradframe import arrow
 from gradframe.operators.numbering import number_runs, with_slots
 from gradframe.runtime import task_count
 
 Paths = str | Sequence[str]
 
+CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+UNBOUNDED = 1 << 62
+GZIP_MAGIC = b"\x1f\x8b"
+
 
 def folder_reader(spark: SparkSession) -> DataFrameReader:
     """A reader that takes files, patterns, or folders with everything below them."""
     return spark.read.option("recursiveFileLookup", True)
 
 
-def file_path() -> Column:
+def file_path(uri: str = "_metadata.file_path") -> Column:
     """The path of the file being scanned, as written rather than URL-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    plain = F.regexp_replace(uri, r"^(\w+):///", "$1:/")
+    return F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
 
 
 def literal_path(path: str) -> str:
@@ -31,31 +43,94 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def scan_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``path``, ``length`` and ``content`` of non-empty files; content is read only if selected.
-
-    Spark would start a task for every few dozen files, however tiny, so tasks are merged.
-    """
-    files = folder_reader(spark).format("binaryFile").load(paths)
-    return files.select(file_path().alias("path"), "length", "content").coalesce(task_count(spark))
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file, as for Spark's own readers."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def empty_files(scan: DataFrame) -> DataFrame:
-    """The rows that :func:`scan_files` lacks, because Spark lists empty files but skips them."""
-    listed = [re.sub(r"^(\w+):///", r"\1:/", unquote(uri)) for uri in scan.inputFiles()]
-    paths = local_table(scan.sparkSession, [listed], "path string")
-    return paths.join(scan.select("path"), "path", "left_anti").select(
-        "path", F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content")
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``path`` of every file in Spark's own listing. A scan would leave out the empty ones."""
+    listing = folder_reader(spark).format("binaryFile").load(paths)._jdf.inputFiles()
+    uris = spark._jsparkSession.createDataset(
+        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
     )
+    files = DataFrame(uris.toDF(), spark).repartition(task_count(spark))
+    return files.select(file_path("value").alias("path"))
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's way to a fully qualified path: its file system, and its name there."""
+    root, name = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", path, re.DOTALL).groups()
+    store, prefix = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root) + "/")
+    return store, prefix.rstrip("/") + name
+
+
+class StoredFile:
+    """A file as a task reads it. A gzip archive, whatever its name, reads as its content."""
+
+    def __init__(self, path: str):
+        self._store, self._name = file_system(path)
+        with self._store.open_input_file(self._name) as file:
+            self.size, self.is_gzip = file.size(), file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
+
+    @contextmanager
+    def open(self, start: int = 0) -> Iterator[BinaryIO]:
+        """The content from ``start`` on. An archive has to be unpacked up to there."""
+        with self._store.open_input_file(self._name) as file:
+            stream = gzip.GzipFile(fileobj=file) if self.is_gzip else io.BufferedReader(file)
+            stream.seek(start)
+            yield stream
+
+    def read(self, start: int, size: int) -> bytes:
+        """A few bytes of the content."""
+        with self.open(start) as stream:
+            return stream.read(size)
+
+    def ranges(self, size: int) -> list[tuple[int, int]]:
+        """Starts and ends of ranges that cover the content. An archive is one range."""
+        starts = range(size, 0 if self.is_gzip else self.size, size)
+        return list(pairwise([0, *starts, UNBOUNDED]))
+
+    def pieces(self, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+        """The lines that begin in a range, in runs of bounded size, each with its place."""
+        with self.open(max(start - 1, 0)) as stream:
+            # In this encoding a character is a byte, and the wrapper knows all three line ends.
+            text = io.TextIOWrapper(stream, "latin-1", newline="")
+            at = start - 1 + len(text.readline()) if start else 0
+            while at < end and (run := text.read(min(CHUNK_BYTES, end - at) - 1) + text.readline()):
+                yield at, run.encode("latin-1")
+                at += len(run)
+
+
+def read_each(requests: DataFrame, read: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
+    """The rows that ``read`` yields for the columns of each request, a file or a range of one."""
+    schema = arrow.arrow_schema(ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for request in (request for batch in batches for request in batch.to_pylist()):
+            for row in read(*request.values()):
+                held.append(row)
+                size += sum(len(value) for value in row if isinstance(value, str | bytes))
+                if size >= BATCH_BYTES:
+                    yield arrow.record_batch(list(zip(*held)), schema)
+                    held, size = [], 0
+        if held:
+            yield arrow.record_batch(list(zip(*held)), schema)
+
+    return requests.mapInArrow(run, ddl)
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``path``, ``line_no`` from 0 and ``line`` of text files, blank lines included.
 
     A large file is read by many tasks. Each numbers the lines of its own split, and the sizes of
-    the splits before it supply the offset, so the lines themselves are never shuffled.
+    the splits before it supply the offset, so the lines themselves are never shuffled. Spark would
+    start a task for every few dozen files, however tiny, so tasks are merged.
     """
     text = folder_reader(spark).schema("line string").text(paths)
     lines = text.select(file_path().alias("path"), "_metadata.file_block_start", "line")
-    numbered = number_runs(with_slots(lines), ["path"], F.col("file_block_start"), "line_no")
+    slotted = with_slots(lines.coalesce(task_count(spark)))
+    numbered = number_runs(slotted, ["path"], F.col("file_block_start"), "line_no")
     return numbered.select("path", "line_no", "line")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +41,23 @@ class Folder:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def qualified(self) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
+    def write_text(self, text: str) -> None:
+        """Become a small new file, which appears whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, self._path):
+            raise OSError(f"cannot write {self}")
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move_into(self, target: Folder) -> None:
         """Become a child of ``target``, under the same name."""
         self._files.mkdirs(target._path)

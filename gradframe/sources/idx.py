@@ -2,100 +2,170 @@
 
 from __future__ import annotations
 
+import gzip
+import zlib
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe.functions.arrays import ColumnOrName, indices, let
 from gradframe.functions.text import characters
-from gradframe.runtime import task_count
-from gradframe.sources.files import Paths, empty_files, scan_files
+from gradframe.runtime import large, pin, scatter, task_count
+from gradframe.sources.files import (
+    CHUNK_BYTES,
+    Paths,
+    StoredFile,
+    list_files,
+    read_each,
+    split_bytes,
+)
 
 # A file starts with big-endian 32-bit integers: its magic number, its count and, for images, the
 # height and width. One unsigned byte per pixel or label follows.
 IMAGES_MAGIC = 2051
 LABELS_MAGIC = 2049
-IMAGES_HEADER_BYTES = 16
-LABELS_HEADER_BYTES = 8
 SIDE = 28
-IMAGE_BYTES = SIDE * SIDE
+HEADER_BYTES = {"images": 16, "labels": 8}
+RECORD_BYTES = {"images": SIDE * SIDE, "labels": 1}
 
 RECORD_KEY = ("shard_id", "record_no")
+RECORDS_PER_PIECE = 4096
+NAME_LAYOUT = r"^(.*)-(images|labels)[^/]*$"
 
 
-def read_idx_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``file_name``, ``shard_id``, ``kind`` and ``content`` of ``<shard>-images*`` and its kin.
+class IdxFiles(NamedTuple):
+    """Files by their ``headers``, and the records of the sound ones in ``pieces``.
 
-    The kind is ``images``, ``labels`` or, for other names, empty. The shard is the path before it.
+    Both have ``shard_id``, ``kind`` and the declared ``count``. A header has its ``file_name`` and,
+    unless the file is sound, a ``reason``. A piece has the ``records`` from number ``first`` on.
     """
-    scan = scan_files(spark, paths)
-    layout = r"^(.*)-(images|labels)[^/]*$"
-    return scan.unionByName(empty_files(scan)).select(
-        F.col("path").alias("file_name"),
-        F.regexp_extract("path", layout, 1).alias("shard_id"),
-        F.regexp_extract("path", layout, 2).alias("kind"),
-        "content",
-    )
+
+    headers: DataFrame
+    pieces: DataFrame
+
+
+def _by_kind(values: dict[str, int]) -> Column:
+    return F.when(F.col("kind") == "images", values["images"]).otherwise(values["labels"])
 
 
 def _header_integer(place: int) -> Column:
-    digits = F.hex(F.substring("_header", 4 * place + 1, 4))
+    digits = F.hex(F.substring("header", 4 * place + 1, 4))
     return F.conv(digits, 16, 10).try_cast("bigint")
 
 
-def check_headers(files: DataFrame) -> DataFrame:
-    """Add the declared ``count`` and, unless header and length match the layout, a ``reason``."""
-    images = F.col("kind") == "images"
+def _checked(files: DataFrame) -> DataFrame:
+    """Replace ``header`` and ``length``, which is -1 for a damaged archive, by count and reason."""
+    images, length = F.col("kind") == "images", F.col("length")
     magic = F.when(images, IMAGES_MAGIC).otherwise(LABELS_MAGIC)
-    header_bytes = F.when(images, IMAGES_HEADER_BYTES).otherwise(LABELS_HEADER_BYTES)
-    expected = header_bytes + _header_integer(1) * F.when(images, IMAGE_BYTES).otherwise(1)
-    length = F.col("_length")
+    expected = _by_kind(HEADER_BYTES) + _header_integer(1) * _by_kind(RECORD_BYTES)
     reason = (
         F.when(~F.col("kind").isin("images", "labels"), "unknown_kind")
+        .when(length < 0, "damaged_archive")
         .when(F.zeroifnull(length) == 0, "empty")
-        .when(length < header_bytes, "truncated")
+        .when(length < _by_kind(HEADER_BYTES), "truncated")
         .when(_header_integer(0) != magic, "bad_magic")
         .when(images & ((_header_integer(2) != SIDE) | (_header_integer(3) != SIDE)), "bad_shape")
         .when(length < expected, "truncated")
         .when(length > expected, "trailing_bytes")
     )
-    measured = files.withColumns(
-        {
-            "_header": F.substring("content", 1, IMAGES_HEADER_BYTES),
-            "_length": F.octet_length("content"),
-        }
-    )
-    return measured.select(
-        *files.columns, _header_integer(1).alias("count"), reason.alias("reason")
+    checked = files.withColumns({"count": _header_integer(1), "reason": reason})
+    return checked.drop("header", "length")
+
+
+def idx_rows(files: DataFrame) -> IdxFiles:
+    """The files that are rows of ``file_name``, ``shard_id``, ``kind`` and ``content``."""
+    header = F.substring("content", 1, HEADER_BYTES["images"])
+    checked = _checked(files.withColumns({"header": header, "length": F.octet_length("content")}))
+    records = F.substr("content", _by_kind(HEADER_BYTES) + 1).alias("records")
+    pieces = checked.where(F.isnull("reason")).select(
+        "shard_id", "kind", "count", F.lit(0).cast("bigint").alias("first"), records
     )
+    return IdxFiles(checked.drop("content"), pieces)
 
 
-def _records(files: DataFrame, kind: str, header_bytes: int, size: int, name: str) -> DataFrame:
-    def cut(content: Column) -> Column:
-        places = indices(F.col("count").cast("int"))
-        return F.transform(
-            places, lambda i: F.substring(content, header_bytes + i * size + 1, size)
-        )
+def _read_header(path: str) -> list[tuple[str, bytes, int]]:
+    """Only an archive is read to its end, which gives its length and verifies its checksum."""
+    file = StoredFile(path)
+    try:
+        with file.open() as stream:
+            header = stream.read(HEADER_BYTES["images"])
+            rest = map(len, iter(lambda: stream.read(CHUNK_BYTES), b""))
+            return [(path, header, len(header) + sum(rest) if file.is_gzip else file.size)]
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        return [(path, b"", -1)]
+
+
+def _ranges(path: str, kind: str, count: int, size: int) -> Iterator[tuple]:
+    """An archive can only be read from its start, so it is one range."""
+    step = max(count if StoredFile(path).is_gzip else size // RECORD_BYTES[kind], 1)
+    return ((path, kind, count, first, min(first + step, count)) for first in range(0, count, step))
+
 
-    sound = check_headers(files.where(F.col("kind") == kind)).where(F.isnull("reason"))
-    records = sound.select("shard_id", "count", F.posexplode(let("content", cut)).alias("no", name))
-    return records.select("shard_id", F.col("no").cast("bigint").alias("record_no"), "count", name)
+def _read_range(path: str, kind: str, count: int, start: int, end: int) -> Iterator[tuple]:
+    with StoredFile(path).open(HEADER_BYTES[kind] + start * RECORD_BYTES[kind]) as stream:
+        for first in range(start, end, RECORDS_PER_PIECE):
+            size = min(RECORDS_PER_PIECE, end - first) * RECORD_BYTES[kind]
+            yield path, count, first, stream.read(size)
+
+
+def read_idx_files(
+    spark: SparkSession, paths: Paths, shard_id: Callable[[Column], Column] = lambda stem: stem
+) -> IdxFiles:
+    """The plain or gzipped files named ``<shard>-images*`` and ``<shard>-labels*``.
+
+    A shard is known by the path before its kind, or by what ``shard_id`` makes of that. A large
+    plain file is read by many tasks, and an archive of any size by one, piece by piece.
+    """
+    stem, kind = (F.regexp_extract("file_name", NAME_LAYOUT, part) for part in (1, 2))
+    names = {"shard_id": shard_id(stem), "kind": kind}
+    ddl = "file_name string, header binary, length bigint"
+    headers = read_each(list_files(spark, paths), _read_header, ddl)
+    headers = pin(_checked(headers.withColumns(names)))
+
+    sound = headers.where(F.isnull("reason")).select("file_name", "kind", "count")
+    ddl = "file_name string, kind string, count bigint, start bigint, end bigint"
+    ranges = read_each(sound.withColumn("size", F.lit(split_bytes(spark))), _ranges, ddl)
+
+    def pieces(kind: str) -> DataFrame:
+        """A plan of its own, so that asking for one kind doesn't read the other."""
+        own = scatter(ranges.where(F.col("kind") == kind), ["file_name", "start"])
+        ddl = "file_name string, count bigint, first bigint, records binary"
+        return read_each(own, _read_range, ddl).withColumns({**names, "kind": F.lit(kind)})
+
+    return IdxFiles(headers, pieces("images").union(pieces("labels")))
+
+
+def _records(files: IdxFiles, kind: str, name: str) -> DataFrame:
+    size = RECORD_BYTES[kind]
+
+    def cut(records: Column) -> Column:
+        places = indices((F.octet_length(records) / size).cast("int"))
+        return F.transform(places, lambda i: F.substring(records, i * size + 1, size))
+
+    records = files.pieces.where(F.col("kind") == kind).select(
+        "shard_id", "count", "first", F.posexplode(let("records", cut)).alias("no", name)
+    )
+    number = (F.col("first") + F.col("no")).alias("record_no")
+    return records.select("shard_id", number, "count", name)
 
 
-def _images(files: DataFrame) -> DataFrame:
-    images = _records(files, "images", IMAGES_HEADER_BYTES, IMAGE_BYTES, "pixels")
-    return images.repartition(task_count(files.sparkSession), *RECORD_KEY, "count")
+def _images(files: IdxFiles) -> DataFrame:
+    images = _records(files, "images", "pixels")
+    return images.repartition(task_count(images.sparkSession), *RECORD_KEY, "count")
 
 
-def image_records(files: DataFrame) -> DataFrame:
+def image_records(files: IdxFiles) -> DataFrame:
     """One row per image of each sound file, with its ``pixels`` as bytes, spread evenly."""
     return _images(files).drop("count")
 
 
-def labelled_records(files: DataFrame) -> DataFrame:
+def labelled_records(files: IdxFiles) -> DataFrame:
     """:func:`image_records` with a ``label``, null unless the shard has as many sound labels."""
-    labels = _records(files, "labels", LABELS_HEADER_BYTES, 1, "label")
+    labels = _records(files, "labels", "label")
     labels = labels.withColumn("label", F.conv(F.hex("label"), 16, 10).cast("bigint"))
-    paired = _images(files).join(labels, [*RECORD_KEY, "count"], "left")
+    paired = _images(files).join(large(labels), [*RECORD_KEY, "count"], "left")
     return paired.select(*RECORD_KEY, "label", "pixels")
 
 
@@ -104,11 +174,10 @@ def unsigned_bytes(data: ColumnOrName) -> Column:
     return F.transform(characters(F.decode(data, "ISO-8859-1")), lambda char: F.ascii(char))
 
 
-def faulty_files(files: DataFrame) -> DataFrame:
+def faulty_files(files: IdxFiles) -> DataFrame:
     """The unsound files, and sound ones whose partner is missing or differs, with a ``reason``."""
-    checked = check_headers(files).drop("content")
     shards = (
-        checked.where(F.isnull("reason"))
+        files.headers.where(F.isnull("reason"))
         .groupBy("shard_id")
         .agg(
             F.when(F.min("kind") == F.max("kind"), "unpaired")
@@ -117,7 +186,7 @@ def faulty_files(files: DataFrame) -> DataFrame:
         )
     )
     return (
-        checked.join(shards, "shard_id", "left")
+        files.headers.join(shards, "shard_id", "left")
         .select("file_name", "shard_id", "kind", F.coalesce("reason", "pairing").alias("reason"))
         .where(F.isnotnull("reason"))
     )

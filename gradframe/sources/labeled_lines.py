@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradframe.functions.text import (
+    LINE_END,
     NAME_ALPHABET,
     WHITE_SPACE,
     ascii_fold,
@@ -13,17 +16,10 @@ from gradframe.functions.text import (
     stripped_lines,
 )
 from gradframe.operators.joins import lookup
-from gradframe.runtime import filter_in_place, pin
-from gradframe.sources.files import (
-    Paths,
-    empty_files,
-    literal_path,
-    read_numbered_lines,
-    scan_files,
-)
+from gradframe.runtime import filter_in_place, pin, scatter
+from gradframe.sources.files import Paths, StoredFile, list_files, read_each, split_bytes
 
 NAME_KEY = ("path", "line_no")
-WHOLE_FILE_BYTES = 16 << 20
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -31,39 +27,57 @@ def split_files(files: DataFrame) -> DataFrame:
     return files.select("path", F.posexplode(stripped_lines("content")).alias("line_no", "line"))
 
 
-def _strip_ends(lines: DataFrame) -> DataFrame:
-    """What :func:`split_files` gives, for files that were read line by line."""
-    space = F.lit(WHITE_SPACE)
-    filled = F.when(F.btrim("line", space) != "", F.col("line_no"))
-    ends = lines.groupBy("path").agg(
-        F.zeroifnull(F.min(filled)).alias("first"), F.zeroifnull(F.max(filled)).alias("last")
+def _ranges(path: str, size: int) -> list[tuple]:
+    return [(path, *bounds) for bounds in StoredFile(path).ranges(size)]
+
+
+def _read_pieces(path: str, start: int, end: int) -> Iterator[tuple]:
+    """Every file also gets an empty piece before its first, which is the line of a blank file."""
+    if start == 0:
+        yield path, -1, ""
+    for at, piece in StoredFile(path).pieces(start, end):
+        yield path, at, piece.decode(errors="replace")
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    """The pieces between a file's blank ends, with the lines before and the line ends in them."""
+    space, at, file = F.lit(WHITE_SPACE), F.col("at"), Window.partitionBy("path")
+    summaries = pieces.select(
+        "path",
+        "at",
+        F.when(F.btrim("text", space) != "", at).alias("filled"),
+        F.regexp_count("text", F.lit(LINE_END)).alias("ends"),
+        F.regexp_count(F.ltrim("text", space), F.lit(LINE_END)).alias("later_ends"),
     )
-    number, first, last = F.col("line_no"), F.col("first"), F.col("last")
-    line = F.when(number == first, F.ltrim("line", space)).otherwise(F.col("line"))
-    line = F.when(number == last, F.rtrim(line, space)).otherwise(line)
+    first, last = (F.nvl(pick("filled").over(file), F.lit(-1)) for pick in (F.min, F.max))
+    ends = F.when(at == F.col("first"), F.col("later_ends")).otherwise(F.col("ends"))
+    before = F.sum(ends).over(file.orderBy(at)) - ends
     return (
-        lookup(lines, pin(ends), ["path"], ["line_no"])
-        .where(number.between(first, last))
-        .select("path", (number - first).cast("int").alias("line_no"), line.alias("line"))
+        summaries.withColumns({"first": first, "last": last})
+        .where(at.between(F.col("first"), F.col("last")))
+        .select("path", "at", "first", "last", ends.alias("ends"), before.alias("before"))
     )
 
 
-def read_lines(
-    spark: SparkSession, pattern: Paths, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The lines of all files that match, as :func:`split_files` gives them.
+def read_lines(spark: SparkSession, pattern: Paths) -> DataFrame:
+    """The lines of all files that match, as :func:`split_files` gives them, at any file size.
 
-    Files above ``whole_file_bytes`` are split over tasks instead of being loaded whole. The only
-    difference is that Spark's line reader removes their byte order mark.
+    Spark's line reader would remove a byte order mark, so tasks read byte ranges of the files.
     """
-    scan = scan_files(spark, pattern)
-    is_large = F.col("length") > whole_file_bytes
-    small = scan.where(~is_large).unionByName(empty_files(scan))
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    lines = split_files(small.withColumn("content", text))
-    if large := [literal_path(row.path) for row in scan.where(is_large).select("path").collect()]:
-        lines = lines.unionByName(_strip_ends(read_numbered_lines(spark, large)))
-    return lines
+    files = list_files(spark, pattern).withColumn("size", F.lit(split_bytes(spark)))
+    ranges = read_each(files, _ranges, "path string, start bigint, end bigint")
+    ddl = "path string, at bigint, text string"
+    pieces = pin(read_each(scatter(ranges, ["path", "start"]), _read_pieces, ddl))
+
+    space, is_last, text = F.lit(WHITE_SPACE), F.col("at") == F.col("last"), F.col("text")
+    text = F.when(F.col("at") == F.col("first"), F.ltrim(text, space)).otherwise(text)
+    text = F.when(is_last, F.rtrim(text, space)).otherwise(text)
+    lines = F.slice(F.split(text, LINE_END), 1, F.col("ends") + is_last.cast("int"))
+    return (
+        lookup(pieces, pin(_placed(pieces)), ["path", "at"], ["at"], "inner")
+        .select("path", "before", F.posexplode(lines).alias("no", "line"))
+        .select("path", (F.col("before") + F.col("no")).cast("int").alias("line_no"), "line")
+    )
 
 
 def label_lines(lines: DataFrame, alphabet: str = NAME_ALPHABET) -> DataFrame:

@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradframe.operators.numbering import number_rows
-from gradframe.runtime import filter_in_place, task_count
+from gradframe.operators.joins import lookup
+from gradframe.operators.numbering import SLOT, part_number, sort_into_parts
+from gradframe.runtime import filter_in_place, pin
 from gradframe.sources.files import Paths, read_numbered_lines
 from gradframe.sources.tables import write_table
 
 LINE_KEY = ("file_name", "line_no")
+LINES_PER_STRETCH = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,29 @@ def _is_data() -> Column:
     return (F.col("line_no") > 0) & (F.col("line") != "")
 
 
-def image_ids(lines: DataFrame) -> DataFrame:
-    """Number each split's data lines from 1. Bad lines count, so they shift no other id."""
-    keys = lines.where(_is_data()).select("split", *LINE_KEY)
-    return number_rows(keys, LINE_KEY, "image_id", by=["split"], start=1).drop("split")
+def with_image_ids(lines: DataFrame) -> DataFrame:
+    """Number each split's data lines from 1. Bad lines count, so they shift no other id.
+
+    The text stays where it is. Only a summary of each long stretch of line numbers is shuffled:
+    how many data lines it has, and which numbers between them are none.
+    """
+    key, number = ["split", "file_name", "_stretch"], F.col("line_no")
+    placed = lines.withColumn("_stretch", F.floor(number / LINES_PER_STRETCH))
+    gaps = F.array_except(F.sequence(F.min(number), F.max(number)), F.collect_list(number))
+    summary = F.count("*").alias("n"), F.min(number).alias("first"), gaps.alias("_gaps")
+    stretches = sort_into_parts(placed.where(_is_data()).groupBy(*key).agg(*summary), key)
+    stretches = stretches.withColumn("part", part_number())
+
+    def earlier(*by: str, order: str) -> Column:
+        return F.sum("n").over(Window.partitionBy(*by).orderBy(order)) - F.col("n")
+
+    parts = stretches.groupBy("split", "part").agg(F.sum("n").alias("n"))
+    parts = parts.select("split", "part", earlier("split", order="part").alias("before"))
+    shift = F.col("before") + earlier("split", "part", order=SLOT) + 1 - F.col("first")
+    shifts = stretches.join(parts, ["split", "part"]).select(*key, "_gaps", shift.alias("_shift"))
+    image_id = number + F.col("_shift") - F.size(F.filter("_gaps", lambda gap: gap < number))
+    numbered = lookup(placed, pin(shifts), key, ["line_no"])
+    return numbered.select(*lines.columns, F.when(_is_data(), image_id).alias("image_id"))
 
 
 def _integers(line: Column) -> Column:
@@ -102,19 +123,12 @@ def good_images(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFrame:
     return filter_in_place(parsed, F.col("status") == "ok").drop("line", "status")
 
 
-def bad_lines(lines: DataFrame, schema: PixelSchema = DIGITS) -> DataFrame:
-    """The other lines, with their text and their ``status`` as the reason."""
-    parsed = parse_pixel_lines(lines, schema)
-    return filter_in_place(parsed, F.col("status") != "ok").drop("label", "pixels")
-
-
 def ingest_pixel_lines(lines: DataFrame, output: str, schema: PixelSchema = DIGITS) -> DataFrame:
     """Parse once and write one table per status, so the images are in ``<output>/status=ok``.
 
     Only the bad lines keep their text. Returns all data lines, with their ``image_id``.
     """
-    by_key = lines.repartition(task_count(lines.sparkSession), *LINE_KEY)
-    parsed = parse_pixel_lines(by_key.join(image_ids(lines), list(LINE_KEY), "left"), schema)
+    parsed = parse_pixel_lines(with_image_ids(lines), schema)
     parsed = parsed.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
     written = write_table(parsed, output, partition_by=["status"]).where(F.col("line_no") > 0)
     return written.select(*LINE_KEY, "split", "image_id", "status", "label", "pixels")

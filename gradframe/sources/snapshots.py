@@ -1,66 +1,126 @@
-"""A Parquet table that is updated safely by never changing what it has written."""
+"""Parquet tables that are updated safely by never changing what they have written."""
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradframe.arrow import local_rows
+from gradframe.runtime import task_count
 from gradframe.sources.files import literal_path
 from gradframe.sources.folders import SUCCESS, Folder
 
 
 @dataclass(frozen=True)
-class SnapshotTable:
-    """Numbered snapshots in folders of their own, of which the highest complete one is the table.
-
-    A snapshot is complete once Spark has marked its write as successful. A writer that is stopped
-    therefore leaves the previous table readable. Old snapshots stay until their owner expires them.
-    """
+class _Versions:
+    """Numbered versions in folders of their own. Only those that hold ``marker`` count."""
 
     spark: SparkSession
     path: str
     schema: str
 
+    marker = SUCCESS
+
     def _complete(self, before: int | None = None) -> Iterator[tuple[int, str]]:
         """The complete versions with their folders, newest first; only those taken are checked."""
         root = Folder(self.spark, self.path)
         for name in sorted(root.names(), reverse=True):
-            if snapshot := re.fullmatch(r"v(\d+)-\w+", name):
-                version = int(snapshot[1])
-                if (before is None or version < before) and (root / f"{name}/{SUCCESS}").exists():
-                    yield version, name
+            found = re.fullmatch(r"v(\d+)-\w+", name)
+            if found and (before is None or int(found[1]) < before):
+                if (root / f"{name}/{self.marker}").exists():
+                    yield int(found[1]), name
 
-    def _read(self, versions: Iterator[tuple[int, str]]) -> DataFrame:
-        paths = [f"{literal_path(self.path)}/{folder}" for folder in dict(versions).values()]
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{literal_path(self.path)}/{folder}" for folder in folders]
         if not paths:
             return local_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _new_folder(self, version: int | None) -> str:
+        if version is None:
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
+        return f"v{version:010d}-{uuid.uuid4().hex}"
+
     def latest_version(self) -> int | None:
-        """The number of the current snapshot, None before the first."""
+        """The number of the current version, None before the first."""
         return next((version for version, _ in self._complete()), None)
 
+
+class SnapshotTable(_Versions):
+    """A table that is written whole, of which the highest complete version is current.
+
+    A snapshot is complete once Spark has marked its write as successful. A writer that is stopped
+    therefore leaves the previous table readable. Old snapshots stay until their owner expires them.
+    """
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current table, or the last one below version ``before``; empty if there is none."""
-        return self._read(islice(self._complete(before), 1))
+        return self._read(folder for _, folder in islice(self._complete(before), 1))
 
-    def read_all(self, before: int | None = None) -> DataFrame:
-        """Every such version once, for a table whose versions are increments."""
-        return self._read(self._complete(before))
+    def read_all(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """Every version in that range once, for a table whose versions are increments."""
+        wanted = takewhile(lambda found: found[0] >= since, self._complete(before))
+        return self._read(dict(wanted).values())
 
     def write(self, df: DataFrame, version: int | None = None) -> None:
         """Store ``df`` as the given version, by default the next."""
-        if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/v{version:010d}-{uuid.uuid4().hex}")
+        writer.parquet(f"{self.path}/{self._new_folder(version)}")
+
+
+@dataclass(frozen=True)
+class KeyedTable(_Versions):
+    """A table in hash buckets of its ``key``, of which an upsert rewrites just those it touches.
+
+    A version is a manifest that names each bucket's folder. It is written last, so a writer that is
+    stopped leaves the previous table readable. The first upsert fixes the number of buckets: as
+    many as the session has shuffle partitions.
+    """
+
+    key: Sequence[str]
+
+    marker = "_buckets.json"
+
+    def _manifest(self, before: int | None) -> list[str | None]:
+        for _, folder in self._complete(before):
+            return json.loads(Folder(self.spark, f"{self.path}/{folder}/{self.marker}").read_text())
+        return [None] * task_count(self.spark)
+
+    def _bucket(self, manifest: Sequence) -> Column:
+        return F.pmod(F.xxhash64(*self.key), len(manifest)).alias("bucket")
+
+    def _touched(self, rows: DataFrame, manifest: Sequence) -> list[int]:
+        keys = rows.select(*self.key).to(self._read([]).select(*self.key).schema)
+        return [row.bucket for row in keys.select(self._bucket(manifest)).distinct().collect()]
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table below version ``before``; with ``near``, just the buckets of those keys."""
+        manifest = self._manifest(before)
+        if near is not None and any(manifest):
+            manifest = [manifest[bucket] for bucket in self._touched(near, manifest)]
+        return self._read(filter(None, manifest))
+
+    def upsert(self, changes: DataFrame, version: int | None = None, keep: str = "true") -> None:
+        """Apply ``changes`` to the table below ``version``; one that fails ``keep`` deletes."""
+        manifest, folder = self._manifest(version), self._new_folder(version)
+        touched = self._touched(changes, manifest) if any(manifest) else range(len(manifest))
+        before = self._read(filter(None, (manifest[bucket] for bucket in touched)))
+        rows = upsert(before, changes, self.key).where(keep).select("*", self._bucket(manifest))
+        target = Folder(self.spark, f"{self.path}/{folder}")
+        rows.hint("rebalance", "bucket").write.parquet(str(target), partitionBy="bucket")
+        written = set(target.names())
+        for bucket in touched:
+            name = f"bucket={bucket}"
+            manifest[bucket] = f"{folder}/{name}" if name in written else None
+        (target / self.marker).write_text(json.dumps(manifest))
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -25,14 +25,16 @@ STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, table: str, ordered: bool = False) -> DataFrame:
     """The files under ``path`` as a stream with a standard table's schema, oldest first.
 
-    A backlog is worked off in batches of bounded size.
+    A backlog is worked off in batches of bounded size. For a job whose rows are ``ordered`` it is
+    one batch instead, since a cut between two files of a delivery is no cut in the order of rows.
     """
-    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(default))
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    reader = spark.readStream.options(recursiveFileLookup=True)
+    if not ordered:
+        default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default)))
     return reader.schema(SCHEMAS[table]).parquet(path)
 
 

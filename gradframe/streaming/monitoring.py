@@ -1,7 +1,7 @@
 """Keeping loss curves and confusion counts current from live feeds.
 
-The running values live in Spark's state store. Batch n upserts the changed ones into snapshot n of
-a table, starting from the snapshot before, so a batch that is replayed writes the same table again.
+The running values live in Spark's state store. Batch n upserts the changed ones into version n of
+a table, starting from the version before, so a batch that is replayed writes the same table again.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from gradframe.functions.arrays import finite_or_null
 from gradframe.operators.logs import BLOCK_STEPS, last_step, with_blocks
 from gradframe.operators.metrics import confusion_counts, judged_scores
 from gradframe.runtime import cached
-from gradframe.sources.snapshots import SnapshotTable, upsert
+from gradframe.sources.snapshots import KeyedTable
 from gradframe.streaming.feeds import read_feed, start, thin_copies
 
 ENTRY = np.dtype([("step", "<i8"), ("entry_id", "<i8"), ("loss", "<f8")])
@@ -30,10 +30,18 @@ CELL_KEY = ("run_id", "task", "actual", "predicted")
 COUNT_SCHEMA = "run_id bigint, task string, actual bigint, predicted bigint, n bigint"
 
 
+def _curve(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/curve", CURVE_SCHEMA, BLOCK_KEY)
+
+
+def _counts(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/counts", COUNT_SCHEMA, CELL_KEY)
+
+
 def _update_block(
     key: tuple, entries: Iterator[pd.DataFrame], state: GroupState, every: int
 ) -> Iterator[pd.DataFrame]:
-    """Keep the newest entry of each step of a block; its mean is null while any is lacking."""
+    """Keep the newest entry of each step of a block; its mean is infinite while any lacks."""
     known = np.frombuffer(state.get[0] if state.exists else b"", ENTRY)
     for arrived in entries:
         arrivals = np.rec.fromarrays([arrived[name] for name in ENTRY.names], dtype=ENTRY)
@@ -41,7 +49,8 @@ def _update_block(
         newest_first = merged[np.argsort(merged["entry_id"])[::-1]]
         known = newest_first[np.unique(newest_first["step"], return_index=True)[1]]
     state.update((known.tobytes(),))
-    mean_loss = known["loss"].mean() if len(known) == every else np.nan
+    complete = len(known) == every and not np.isnan(known["loss"]).any()
+    mean_loss = known["loss"].mean() if complete else np.inf
     yield pd.DataFrame([(*key, mean_loss)], columns=[*BLOCK_KEY, "mean_loss"])
 
 
@@ -69,10 +78,9 @@ def start_loss_curve(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(batch.sparkSession, f"{output}/curve", CURVE_SCHEMA)
-        with cached(batch.select(*BLOCK_KEY, last_step(every), "mean_loss")) as changes:
-            curve = upsert(table.read(before=batch_id), changes, BLOCK_KEY)
-            table.write(curve.where(F.isnotnull("mean_loss")), batch_id)
+        mean_loss = finite_or_null("mean_loss").alias("mean_loss")
+        with cached(batch.select(*BLOCK_KEY, last_step(every), mean_loss)) as changes:
+            _curve(batch.sparkSession, output).upsert(changes, batch_id, "mean_loss IS NOT NULL")
 
     writer = blocks.writeStream.outputMode("update").foreachBatch(merge)
     return start(spark, writer, output, keep_running)
@@ -80,7 +88,7 @@ def start_loss_curve(
 
 def read_loss_curve(spark: SparkSession, output: str) -> DataFrame:
     """The complete blocks so far."""
-    return SnapshotTable(spark, f"{output}/curve", CURVE_SCHEMA).read()
+    return _curve(spark, output).read()
 
 
 def start_confusion_counts(
@@ -92,9 +100,8 @@ def start_confusion_counts(
     counts = confusion_counts(first, ["run_id", "task"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table = SnapshotTable(batch.sparkSession, f"{output}/counts", COUNT_SCHEMA)
         with cached(batch) as changes:
-            table.write(upsert(table.read(before=batch_id), changes, CELL_KEY), batch_id)
+            _counts(batch.sparkSession, output).upsert(changes, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge)
     return start(spark, writer, output, keep_running)
@@ -102,4 +109,4 @@ def start_confusion_counts(
 
 def read_confusion_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts so far."""
-    return SnapshotTable(spark, f"{output}/counts", COUNT_SCHEMA).read()
+    return _counts(spark, output).read()

@@ -1,7 +1,7 @@
 """Advancing each sequence's recurrent state as its readings arrive.
 
 A keyed state operator would hand all new readings of a sequence to one task. Each batch goes
-through the split scan of ``operators.sequences`` instead, between two snapshots of a state table.
+through the split scan of ``operators.sequences`` instead, between two versions of a state table.
 """
 
 from __future__ import annotations
@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gradframe.arrow import local_rows
 from gradframe.functions.arrays import all_finite
+from gradframe.jobs.sequences import state_table
 from gradframe.models.sequences import StateMachine
 from gradframe.operators.readings import ARRIVAL_ORDER
-from gradframe.operators.sequences import STATE_SCHEMA, final_states, scan_sequences, sort_sequences
+from gradframe.operators.sequences import final_states, scan_sequences, sort_sequences
+from gradframe.runtime import pin
 from gradframe.sources.snapshots import SnapshotTable
 from gradframe.streaming.feeds import read_feed, start
 
@@ -21,26 +24,43 @@ RESULT_SCHEMA = (
     "reading_id bigint, seq_id bigint, step bigint, arrived_at timestamp, is_late boolean, "
     "state array<double>"
 )
+# The last reading in order of arrival up to each batch, with its time in microseconds.
+MARK_SCHEMA = "arrived bigint, reading_id bigint"
 
 
-def _unanswered(readings: DataFrame, answered: DataFrame) -> DataFrame:
-    """Copies share their time of arrival, so Parquet's statistics rule out most old results."""
-    earliest = readings.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
-    recent = answered.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
-    return readings.join(recent, "reading_id", "left_anti")
+def _new_readings(
+    readings: DataFrame, batch_id: int, results: SnapshotTable, output: str
+) -> DataFrame:
+    """The readings past the last batch's mark. Any others must be copies of answered ones.
+
+    Copies share their time of arrival, so only the results from then on are opened.
+    """
+    marks = SnapshotTable(readings.sparkSession, f"{output}/marks", MARK_SCHEMA)
+    arrival = F.struct(F.unix_micros("arrived_at").alias("arrived"), "reading_id")
+    first, last = readings.agg(F.min(arrival), F.max(arrival)).first()
+    mark, since = marks.read(before=batch_id).first(), batch_id
+    if first and mark and first <= mark:
+        while (earlier := marks.read(before=since).first()) and first <= earlier:
+            since -= 1
+        is_old = arrival <= F.struct(*(F.lit(value).cast("bigint") for value in mark))
+        answered = results.read_all(before=batch_id, since=since)
+        if stray := readings.where(is_old).join(answered, "reading_id", "left_anti").first():
+            raise ValueError(f"reading {stray.reading_id} was delivered out of arrival order")
+        readings = readings.where(~is_old)
+    reached = sorted(filter(None, [mark, last]))[-1:]
+    marks.write(local_rows(readings.sparkSession, reached, MARK_SCHEMA), batch_id)
+    return readings
 
 
 def advance_batch(batch: DataFrame, batch_id: int, machine: StateMachine, output: str) -> None:
     """Score one batch from what the batches before it wrote; doing so again writes the same."""
-    states = SnapshotTable(batch.sparkSession, f"{output}/states", STATE_SCHEMA)
+    states = state_table(batch.sparkSession, f"{output}/states")
     results = SnapshotTable(batch.sparkSession, f"{output}/results", RESULT_SCHEMA)
-    readings, stored = batch.dropDuplicates(["reading_id"]), None
-    if batch_id > 0:
-        readings = _unanswered(readings, results.read_all(before=batch_id))
-        stored = states.read(before=batch_id)
+    readings = _new_readings(pin(batch.dropDuplicates(["reading_id"])), batch_id, results, output)
+    stored = states.read(before=batch_id, near=readings) if batch_id else None
     scanned = scan_sequences(sort_sequences(readings, ARRIVAL_ORDER, stored), machine)
     results.write(scanned.drop("is_last"), batch_id)
-    states.write(final_states(results.read(before=batch_id + 1), stored), batch_id)
+    states.upsert(pin(final_states(results.read(before=batch_id + 1), stored)), batch_id)
 
 
 def start_recurrent_states(
@@ -49,8 +69,11 @@ def start_recurrent_states(
     """Score each usable reading once, in order of arrival.
 
     A reading whose sequence has already reached its step is flagged as late and changes nothing.
+    Deliveries must follow each other in order of arrival, and each must appear at once; within one,
+    files and rows may be in any order. A new reading from before an earlier batch stops the job.
     """
-    usable = read_feed(spark, feed, "sequence_steps").where(all_finite("x", machine.layer.inputs))
+    readings = read_feed(spark, feed, "sequence_steps", ordered=True)
+    usable = readings.where(all_finite("x", machine.layer.inputs))
     writer = usable.drop("target").writeStream.foreachBatch(
         lambda batch, batch_id: advance_batch(batch, batch_id, machine, output)
     )

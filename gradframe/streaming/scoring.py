@@ -11,7 +11,7 @@ from gradframe.models.images import classify_digits
 from gradframe.models.names import NameClassifier
 from gradframe.models.network import Model
 from gradframe.runtime import scatter
-from gradframe.sources.pixel_csv import LINE_KEY, bad_lines, good_images
+from gradframe.sources.pixel_csv import DIGITS, LINE_KEY, parse_pixel_lines
 from gradframe.streaming.feeds import read_feed, start, thin_copies
 
 LINE_SCHEMA = (
@@ -25,11 +25,13 @@ def start_digit_labels(
     spark: SparkSession, feed: str, output: str, model: Model, keep_running: bool = False
 ) -> StreamingQuery:
     """Label the images in a feed of pixel lines; bad lines are kept with their text and reason."""
-    lines = scatter(read_feed(spark, feed, "digit_lines"), LINE_KEY)
-    labels = classify_digits(good_images(lines).select(*LINE_KEY, "pixels"), model)
-    outcomes = labels.withColumn("status", F.lit("ok")).unionByName(
-        bad_lines(lines).drop("split"), allowMissingColumns=True
-    )
+    parsed = parse_pixel_lines(scatter(read_feed(spark, feed, "digit_lines"), LINE_KEY))
+    ok = F.col("status") == "ok"
+    # A bad line passes the model as a blank image, so that the feed is read and parsed only once.
+    pixels = F.coalesce("pixels", F.array_repeat(F.lit(0), DIGITS.n_pixels)).alias("pixels")
+    images = parsed.select(*LINE_KEY, F.when(~ok, F.col("line")).alias("line"), "status", pixels)
+    answers = {name: F.when(ok, F.col(name)) for name in ("predicted", "probability")}
+    outcomes = classify_digits(images, model).withColumns(answers)
     writer = outcomes.writeStream.format("parquet").option("path", f"{output}/lines")
     return start(spark, writer, output, keep_running)
 

@@ -1,14 +1,21 @@
-"""Networks as stages of a ``pyspark.ml`` workflow."""
+"""Networks as stages of a ``pyspark.ml`` workflow.
+
+A network may hold the caller's own layers and loss, so a saved stage is a pickle. Load only stages
+that you trust.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import ml
+from pyspark import cloudpickle, ml
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from gradframe.arrow import local_rows
+from gradframe.kernels.layers import Weights
 from gradframe.models.network import Model, Network
 from gradframe.training.schedule import Schedule
 from gradframe.training.trainer import fit_model
@@ -19,18 +26,68 @@ def _with_arrays(dataset: DataFrame) -> DataFrame:
     return dataset.withColumns({name: vector_to_array(name) for name in vectors})
 
 
-class NetworkModel(ml.Model):
+class _StageWriter(MLWriter):
+    def __init__(self, stage: _SavedStage):
+        super().__init__()
+        self._stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession)
+        arguments = self._stage.arguments()
+        tables = [name for name, value in arguments.items() if isinstance(value, DataFrame)]
+        for name in tables:
+            arguments.pop(name).write.parquet(f"{path}/{name}")
+        row = tables, cloudpickle.dumps(arguments)
+        saved = local_rows(self.sparkSession, [row], "tables array<string>, others binary")
+        saved.write.parquet(f"{path}/arguments")
+
+
+class _StageReader(MLReader):
+    def __init__(self, kind: type[_SavedStage]):
+        super().__init__()
+        self._kind = kind
+
+    def load(self, path: str) -> _SavedStage:
+        tables, others = self.sparkSession.read.parquet(f"{path}/arguments").first()
+        loaded = {name: self.sparkSession.read.parquet(f"{path}/{name}") for name in tables}
+        return self._kind(**loaded, **cloudpickle.loads(others))
+
+
+class _SavedStage(MLReadable, MLWritable):
+    def arguments(self) -> dict:
+        """What the stage's constructor needs to make it again."""
+        raise NotImplementedError
+
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader(cls)
+
+
+class NetworkModel(ml.Model, _SavedStage):
     """A fitted network that replaces its input columns by its outputs, and its training ``log``."""
 
-    def __init__(self, model: Model, log: DataFrame, key: Sequence[str]):
+    def __init__(
+        self,
+        network: Network,
+        weights: Weights,
+        vectors: DataFrame | None,
+        log: DataFrame,
+        key: Sequence[str],
+    ):
         super().__init__()
-        self.model, self.log, self.key = model, log, key
+        self.model, self.log, self.key = Model(network, weights, vectors), log, key
+
+    def arguments(self):
+        return {**vars(self.model), "log": self.log, "key": self.key}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.model.transform(_with_arrays(dataset), self.key)
 
 
-class NetworkEstimator(ml.Estimator):
+class NetworkEstimator(ml.Estimator, _SavedStage):
     """Fits any network from fresh weights to a table with a unique ``key``.
 
     Features may be array columns or MLlib vectors.
@@ -40,8 +97,11 @@ class NetworkEstimator(ml.Estimator):
         super().__init__()
         self.network, self.schedule, self.key, self.n_tokens = network, schedule, key, n_tokens
 
+    def arguments(self):
+        return {name: getattr(self, name) for name in ("network", "schedule", "key", "n_tokens")}
+
     def _fit(self, dataset: DataFrame) -> NetworkModel:
         spark = dataset.sparkSession
         untrained = Model.untrained(spark, self.network, self.n_tokens, self.schedule.seed)
         model, log = fit_model(_with_arrays(dataset), self.key, untrained, self.schedule)
-        return NetworkModel(model, log, self.key)
+        return NetworkModel(**vars(model), log=log, key=self.key)

@@ -13,32 +13,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.kernels.layers import EMBED
-from gradframe.models.network import Model, with_local_ids
+from gradframe.kernels.layers import EMBED, Rows
+from gradframe.models.network import Model, Network, with_local_ids
 from gradframe.operators.joins import by_number
 from gradframe.operators.vocabulary import VectorIndex
 from gradframe.runtime import large, pin
-from gradframe.training.lanes import Lanes, unpack
+from gradframe.training.lanes import Blocks, Lanes, unpack
 from gradframe.training.passes import TALLY, Pass, State, weights_of
-from gradframe.training.summation import PIECE_SCHEMA, to_pieces, total
+from gradframe.training.summation import PIECE_SCHEMA, Sums, add, to_pieces, total
 
 STATE_SCHEMA = "layer string, row_no bigint, state array<double>"
+TOKEN_SUMS = "row_no bigint, sums array<double>"
 TALLY_BYTES = 1 << 16
 
 
+def _token_ids(network: Network, blocks: Blocks) -> np.ndarray:
+    columns = (rows[name] for rows in blocks.values() for name in network.token_columns)
+    ids = np.unique(np.concatenate([arrow.flat(column) for column in columns]))
+    return ids[ids >= 0].astype(np.int64)
+
+
+def _run_on_rows(work: Pass, state: State, ids: np.ndarray, lane: int, blocks: Blocks) -> Sums:
+    """Run a lane with a state whose token layer holds just the rows ``ids``."""
+    columns = work.network.token_columns
+    sums = work.run(state, lane, {n: with_local_ids(b, columns, ids) for n, b in blocks.items()})
+    if EMBED in sums:
+        sums[EMBED] = Rows(ids[sums[EMBED].index], sums[EMBED].values)
+    return sums
+
+
+def _run_lane(work: Pass, state: State, lane: int, blocks: Blocks) -> Sums:
+    """Run a lane, copying no token row that it cannot touch."""
+    if not work.network.token_columns or work.network.scores_every_token:
+        return work.run(state, lane, blocks)
+    ids = _token_ids(work.network, blocks)
+    return _run_on_rows(work, {**state, EMBED: state[EMBED][ids]}, ids, lane, blocks)
+
+
 class BroadcastExchange:
     """For a model that is all bounded weights: each pass is one broadcast and one sum."""
 
     def __init__(self, lanes: Lanes, model: Model, slots: int, dtype: type):
-        self.lanes, self.network, self.slots, self.dtype = lanes, model.network, slots, dtype
-        self.examples = self._arrange(lanes).persist()
+        self.network, self.slots, self.dtype = model.network, slots, dtype
+        self.open(lanes)
         self.state: State = {}
         for name, weights in model.weights.items():
             self.state[name] = np.zeros((len(weights), slots, *weights.shape[1:]), dtype)
             self.state[name][:, 0] = weights
 
-    def _arrange(self, lanes: Lanes) -> DataFrame:
-        return lanes.table
+    def open(self, lanes: Lanes) -> None:
+        """Train on these lanes from now on."""
+        self.lanes, self.examples = lanes, lanes.table.persist()
+
+    def _examples_for(self, work: Pass) -> DataFrame:
+        return self.examples.where(work.epoch.blocks(work.updates))
 
     def close(self) -> None:
         """Release the cached examples."""
@@ -55,11 +83,15 @@ class BroadcastExchange:
     def _absorb(self, work: Pass, pieces: DataFrame, sources: int) -> np.ndarray:
         size = TALLY_BYTES + sum(layer.nbytes for layer in self.state.values())
         sums = total(pieces, sources, size)
-        tally = sums.pop(TALLY)
-        for name, summed in sums.items():
-            work.apply(self.state[name], summed, tally)
-            if not np.isfinite(self.state[name]).all():
+        tally = sums.pop(TALLY).values if sums else np.zeros((len(work.updates), 2))
+        for name, (index, summed) in sums.items():
+            rows = self.state[name][index]
+            work.apply(rows, summed, tally)
+            if not np.isfinite(rows).all():
                 raise FloatingPointError(f"{name} diverged; lower the rate or set max_norm")
+            self.state[name][index] = rows
+        if sums:
+            self.network.constrain(weights_of(self.state))
         return tally
 
     def run(self, work: Pass) -> np.ndarray:
@@ -68,14 +100,14 @@ class BroadcastExchange:
 
             def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums = {}
-                for lane, examples in unpack(batches):
-                    for name, values in work.run(shared.value, lane, examples).items():
-                        sums[name] = sums[name] + values if name in sums else values
+                for lane, blocks in unpack(batches):
+                    for name, rows in _run_lane(work, shared.value, lane, blocks).items():
+                        sums[name] = add([sums[name], rows]) if name in sums else rows
                 if sums:
                     source = TaskContext.get().partitionId()
                     yield pa.RecordBatch.from_pylist(to_pieces(source, sums))
 
-            pieces = self.examples.mapInArrow(compute, PIECE_SCHEMA)
+            pieces = self._examples_for(work).mapInArrow(compute, PIECE_SCHEMA)
             return self._absorb(work, pieces, self.lanes.tasks)
 
     def model(self) -> Model:
@@ -109,15 +141,6 @@ class JoinExchange(BroadcastExchange):
 
     def __init__(self, lanes: Lanes, model: Model, slots: int, dtype: type):
         super().__init__(lanes, model, slots, dtype)
-        columns = self.network.token_columns
-
-        def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lane, examples in unpack(batches):
-                ids = np.unique(np.concatenate([arrow.flat(examples[name]) for name in columns]))
-                ids = ids[ids >= 0].astype(np.int64)
-                yield pa.record_batch({"lane": np.full(len(ids), lane, np.int32), "row_no": ids})
-
-        self.wanted = pin(lanes.table.mapInArrow(list_tokens, "lane int, row_no bigint"))
         moments = F.array_repeat(F.lit(0.0), (slots - 1) * self.network.vector_width)
         self.rows = pin(
             model.vectors.select(
@@ -125,33 +148,36 @@ class JoinExchange(BroadcastExchange):
             )
         )
 
-    def _arrange(self, lanes: Lanes) -> DataFrame:
-        return lanes.table.repartitionById(lanes.tasks, "lane")
-
     def _lane_results(self, work: Pass, shared: Broadcast) -> DataFrame:
         """Pieces of the bounded sums, and ``sums`` per token row, from every lane."""
         network, dtype = self.network, self.dtype
         shape = (-1, self.slots, network.vector_width)
-        ddl = f"{PIECE_SCHEMA}, row_no bigint, sums array<double>"
+        ddl = f"{PIECE_SCHEMA}, {TOKEN_SUMS}"
         schema = arrow.arrow_schema(ddl)
 
+        def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lane, blocks in unpack(batches):
+                ids = _token_ids(network, blocks)
+                yield pa.record_batch({"lane": np.full(len(ids), lane, np.int32), "row_no": ids})
+
         def compute(packed: pa.Table, rows: pa.Table) -> pa.Table:
-            [(lane, examples)] = unpack(packed.to_batches())
+            [(lane, blocks)] = unpack(packed.to_batches())
             index = VectorIndex(rows, shape[1] * shape[2])
-            examples = with_local_ids(examples, network.token_columns, index)
-            own_rows = index.matrix.astype(dtype).reshape(shape)
-            sums = work.run({**shared.value, EMBED: own_rows}, lane, examples)
+            state = {**shared.value, EMBED: index.matrix.astype(dtype).reshape(shape)}
+            sums = _run_on_rows(work, state, index.ids, lane, blocks)
             by_token = sums.pop(EMBED, None)
             results = [pa.Table.from_pylist(to_pieces(lane, sums), schema)]
             if by_token is not None:
-                changes = arrow.to_arrow(by_token).cast(schema.field("sums").type)
-                results.append(pa.table({"row_no": index.ids, "sums": changes}))
+                changes = arrow.to_arrow(by_token.values).cast(schema.field("sums").type)
+                results.append(pa.table({"row_no": by_token.index, "sums": changes}))
             return pa.concat_tables(results, promote_options="default")
 
-        rows = self.wanted.join(large(self.rows), "row_no")
+        examples, tasks = self._examples_for(work), self.lanes.tasks
+        wanted = examples.mapInArrow(list_tokens, "lane int, row_no bigint")
+        rows = wanted.join(large(self.rows), "row_no")
         rows = rows.withColumnsRenamed({"row_no": "token_id", "state": "vector"})
-        rows_by_lane = by_number(rows, "lane", self.lanes.tasks)
-        return self.examples.groupBy("lane").cogroup(rows_by_lane).applyInArrow(compute, ddl)
+        by_lane = by_number(examples, "lane", tasks).cogroup(by_number(rows, "lane", tasks))
+        return by_lane.applyInArrow(compute, ddl)
 
     def _update_rows(self, work: Pass, results: DataFrame, tally: np.ndarray) -> None:
         width = results.agg(F.max(F.array_size("sums"))).first()[0]
@@ -166,7 +192,7 @@ class JoinExchange(BroadcastExchange):
             hit = batch["sums"].is_valid().to_numpy(zero_copy_only=False)
             if hit.any():
                 changed = state[hit].reshape(shape)
-                work.apply(changed, arrow.flat(batch["sums"]), tally)
+                work.apply(changed, arrow.flat(batch["sums"]).reshape(-1, width), tally)
                 state[hit] = changed.reshape(len(changed), -1)
             return [state]
 

@@ -1,71 +1,118 @@
-"""Examples dealt at random into lanes of bounded size, packed once for repeated passes."""
+"""Examples dealt at random into lanes, and packed once into blocks for repeated passes.
+
+A lane is what one task trains on between two averages. It may be of any length, since a pass reads
+only the blocks that its updates draw on.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradframe.arrow import recycle_memory
 from gradframe.functions.random import random_bits
-from gradframe.models.network import Model
-from gradframe.operators.joins import by_number
+from gradframe.models.network import Network
 from gradframe.runtime import cached, pin, row_bytes, task_count
-from gradframe.training.schedule import Schedule
+from gradframe.training.schedule import USUAL_LANES, Schedule
+
+Blocks = dict[int, pa.RecordBatch]
+
+BLOCK_EXAMPLES = 1024
+# A schedule that needs more than this in a task between two averages is refused.
+LANE_BYTES = 1 << 30
+
+
+@dataclass(frozen=True)
+class Epoch:
+    """How many ``updates`` visit every example once, and how many of them draw on one block."""
+
+    updates: int
+    per_block: int
+
+    def blocks(self, updates: range) -> Column:
+        """Whether the column ``block`` names one that these consecutive updates draw on."""
+        if len(updates) >= self.updates:
+            return F.lit(True)
+        first, last = updates[0] % self.updates, updates[-1] % self.updates
+        after = F.col("block") >= first // self.per_block
+        before = F.col("block") <= last // self.per_block
+        return after & before if first <= last else after | before
+
+    def batches(
+        self, blocks: Blocks, updates: range, seed: Sequence[int]
+    ) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """The updates that have examples, each with them. Every epoch reshuffles every block."""
+
+        def place(update: int) -> tuple[int, int]:
+            return update // self.updates, update % self.updates // self.per_block
 
-LANE_BYTES = 64 << 20
-MIN_BATCHES_PER_LANE = 2
-# Numbers of joined token state that a lane may hold for each id in its examples.
-STATE_PER_ID = 8
+        for (epoch, number), served in groupby(updates, place):
+            examples = blocks.get(number, ())
+            order = np.random.default_rng([*seed, epoch, number]).permutation(len(examples))
+            shares = min(self.per_block, self.updates - number * self.per_block)
+            for update in served:
+                if len(picked := order[update % self.updates % self.per_block :: shares]):
+                    yield update, examples.take(picked)
 
 
 @dataclass(frozen=True)
 class Lanes:
-    """A pinned table with one row per lane: its number and its examples as an Arrow stream."""
+    """A pinned table of ``lane``, ``block`` and its ``examples``; a lane lies in one partition."""
 
     table: DataFrame
     count: int
     tasks: int
     n_examples: int
+    epoch: Epoch
 
 
-def _pack(key: tuple[pa.Scalar], examples: pa.Table) -> pa.Table:
-    ordered = examples.sort_by("_ticket").drop_columns(["lane", "_ticket"]).combine_chunks()
+def _pack(key: tuple[pa.Scalar, pa.Scalar], examples: pa.Table) -> pa.Table:
+    ordered = examples.sort_by("_ticket").drop_columns(["lane", "block", "_ticket"])
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="lz4")
     with pa.ipc.new_stream(sink, ordered.schema, options=options) as stream:
-        stream.write_table(ordered)
-    return pa.table({"lane": pa.array(key), "examples": [sink.getvalue().to_pybytes()]})
+        stream.write_table(ordered.combine_chunks())
+    packed = [sink.getvalue().to_pybytes()]
+    return pa.table({"lane": pa.array(key[:1]), "block": pa.array(key[1:]), "examples": packed})
 
 
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Blocks]]:
     """The lanes of a task, one at a time."""
     recycle_memory()
-    for batch in batches:
-        for lane, packed in zip(batch["lane"], batch["examples"], strict=True):
-            yield lane.as_py(), pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for lane, own in groupby(rows, lambda row: row["lane"]):
+        yield lane, {r["block"]: pa.ipc.open_stream(r["examples"]).read_next_batch() for r in own}
 
 
-def deal(examples: DataFrame, key: Sequence[str], model: Model, schedule: Schedule) -> Lanes:
+def deal(examples: DataFrame, key: Sequence[str], network: Network, schedule: Schedule) -> Lanes:
     """Deal by a hash of the unique ``key``, so lanes are even whatever labels or values repeat.
 
-    The number of lanes follows from the data and the schedule, never from the cluster, so the same
-    seed trains the same model anywhere.
+    The deal follows from the examples and the schedule, never from the cluster or its settings, so
+    the same seed trains the same model anywhere.
     """
     ticket = random_bits(schedule.seed, "lane", *key).alias("_ticket")
-    network = model.network
     with cached(examples.select(*network.inputs, *network.targets, ticket)) as rows:
         n_examples, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes(rows)))).first()
-        if model.vectors is not None:
-            # The lane will also have to hold the state of its tokens, so it gets fewer examples.
-            size *= math.ceil(schedule.optimizer.slots * network.vector_width / STATE_PER_ID)
-        fillable = n_examples // (MIN_BATCHES_PER_LANE * (schedule.batch_size or 1))
-        count = max(1, min(schedule.lanes, fillable), math.ceil(size / LANE_BYTES))
+        if schedule.batch_size:
+            count = schedule.lanes_for(n_examples)
+            updates = max(1, math.ceil(n_examples / (count * schedule.batch_size)))
+            epoch = Epoch(updates, math.ceil(BLOCK_EXAMPLES / schedule.batch_size))
+        else:
+            count = schedule.lanes or max(USUAL_LANES, math.ceil(n_examples / BLOCK_EXAMPLES))
+            epoch = Epoch(1, 1)
+        if size / count * min(schedule.sync_every / epoch.updates, 1) > LANE_BYTES:
+            raise ValueError("a lane's examples don't fit a task; lower sync_every or add lanes")
         tasks = min(count, task_count(examples.sparkSession))
-        dealt = rows.withColumn("lane", F.pmod("_ticket", F.lit(count)).cast("int"))
-        table = by_number(dealt, "lane", tasks).applyInArrow(_pack, "lane int, examples binary")
-        return Lanes(pin(table), count, tasks, n_examples)
+        update = F.pmod(F.xxhash64("_ticket"), epoch.updates)
+        places = {"lane": F.pmod("_ticket", count), "block": F.floor(update / epoch.per_block)}
+        dealt = rows.withColumns({name: place.cast("int") for name, place in places.items()})
+        by_block = dealt.repartitionById(tasks, "lane").groupBy("lane", "block")
+        table = by_block.applyInArrow(_pack, "lane int, block int, examples binary")
+        return Lanes(pin(table), count, tasks, n_examples, epoch)

@@ -1,4 +1,4 @@
-"""What a lane computes in one pass over the examples, and how the summed results change a model.
+"""What a lane computes in one pass over its examples, and how the summed results change a model.
 
 The state of a layer has the shape ``(rows, slots, ...)``: slot 0 holds the weights and the others
 the optimiser's moments. Results are additive and are applied row by row, so it makes no difference
@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +17,11 @@ import pyarrow as pa
 from gradframe import arrow
 from gradframe.kernels.layers import Gradient, Rows, Weights
 from gradframe.models.network import Network
+from gradframe.training.lanes import Blocks, Epoch
 from gradframe.training.schedule import Schedule
+from gradframe.training.summation import Sums, all_rows
 
 State = dict[str, np.ndarray]
-Sums = dict[str, np.ndarray]
 
 # Among the sums: the loss and the weight of examples behind each update of the pass.
 TALLY = "_tally"
@@ -39,94 +39,119 @@ def _by_rows(gradient: Gradient) -> dict[str, Rows]:
     }
 
 
+def _norm(values: np.ndarray) -> float:
+    """The Euclidean norm, also where the squares would overflow."""
+    largest = np.abs(values).max(initial=np.finfo(values.dtype).tiny)
+    return float(largest) * float(np.linalg.norm(values / largest))
+
+
 @dataclass(frozen=True)
-class WholeTable:
-    """Update ``number`` from the exact gradient of the mean loss; just that loss if it is None."""
+class Pass:
+    """A lane takes a working copy of each layer, steps it by each batch, and reports on it."""
 
     network: Network
     schedule: Schedule
-    number: int | None
-
-    def run(self, state: State, lane: int, examples: pa.RecordBatch) -> Sums:
-        """The lane's loss and gradient, summed over its examples."""
-        rng = np.random.default_rng([self.schedule.seed, lane, self.number or 0])
-        weights = weights_of(state)
-        sums = {TALLY: np.zeros(2)}
-        for batch in arrow.slices(examples, self.network.slice_values):
+    epoch: Epoch
+    updates: range
+
+    learns = True
+
+    def batches(self, lane: int, blocks: Blocks) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """The lane's examples in the order of use, each batch with the update it belongs to."""
+        raise NotImplementedError
+
+    def begin(self, layer: np.ndarray) -> np.ndarray:
+        """The working copy of some rows of a layer; its slot 0 holds the weights."""
+        raise NotImplementedError
+
+    def step(self, working: np.ndarray, gradient: np.ndarray, update: int, weight: float) -> None:
+        """Take in, in place, a gradient that was summed over examples of that ``weight``."""
+        raise NotImplementedError
+
+    def report(self, working: np.ndarray, layer: np.ndarray) -> np.ndarray:
+        """Per row, what is to be summed over the lanes."""
+        raise NotImplementedError
+
+    def apply(self, layer: np.ndarray, sums: np.ndarray, tally: np.ndarray) -> None:
+        """Update some rows of a layer in place by their summed reports."""
+        raise NotImplementedError
+
+    def run(self, state: State, lane: int, blocks: Blocks) -> Sums:
+        """The lane's tally, and its report on just the rows that it touched."""
+        rng = np.random.default_rng([self.schedule.seed, lane, self.updates.start, 1])
+        working = {name: self.begin(layer) for name, layer in state.items()}
+        touched = {name: np.zeros(len(layer), bool) for name, layer in state.items()}
+        weights, tally = weights_of(working), np.zeros((len(self.updates), 2))
+        for update, batch in self.batches(lane, blocks):
             loss, weight, gradient = self.network.evaluate(weights, batch, rng)
-            sums[TALLY] += loss, weight
-            for name, rows in _by_rows(gradient() if self.number else {}).items():
-                if name not in sums:
-                    sums[name] = np.zeros(weights[name].shape)
-                sums[name][rows.index] += rows.values
+            tally[update - self.updates.start] += loss, weight
+            if not (weight and self.learns):
+                continue
+            parts = _by_rows(gradient())
+            if self.schedule.max_norm:
+                norm = math.hypot(*(_norm(rows.values) for rows in parts.values()))
+                weight = max(weight, norm / self.schedule.max_norm)
+            for name, (index, values) in parts.items():
+                rows = working[name][index]
+                self.step(rows, values, update, weight)
+                working[name][index], touched[name][index] = rows, True
+            if self.schedule.batch_size:
+                self.network.constrain(weights)
+        sums = {TALLY: all_rows(tally)}
+        for name, marks in touched.items():
+            if len(index := np.flatnonzero(marks)):
+                sums[name] = Rows(index, self.report(working[name][index], state[name][index]))
         return sums
 
-    def apply(self, layer: np.ndarray, sums: np.ndarray, tally: np.ndarray) -> None:
-        """Update some rows of a layer in place."""
-        if tally[1] > 0:
-            gradient = sums.reshape(layer[:, 0].shape) / tally[1]
-            self.schedule.optimizer.step(layer, gradient, self.number)
+
+@dataclass(frozen=True)
+class WholeTable(Pass):
+    """One update from the exact gradient of the mean loss, or just that loss."""
+
+    learns: bool = True
+
+    def batches(self, lane, blocks):
+        for examples in blocks.values():
+            for batch in arrow.slices(examples, self.network.slice_values):
+                yield self.updates.start, batch
+
+    def begin(self, layer):
+        return np.stack([layer[:, 0], np.zeros_like(layer[:, 0])], axis=1)
+
+    def step(self, working, gradient, update, weight):
+        working[:, 1] += gradient
+
+    def report(self, working, layer):
+        return working[:, 1].reshape(len(working), -1)
+
+    def apply(self, layer, sums, tally):
+        gradient = sums.reshape(layer[:, 0].shape) / tally[0, 1]
+        self.schedule.optimizer.step(layer, gradient, self.updates.stop)
 
 
 @dataclass(frozen=True)
-class LocalUpdates:
+class LocalUpdates(Pass):
     """Each lane makes the mini-batch ``updates`` alone, and their changes are then averaged.
 
     A row is averaged over just the lanes that changed it. Otherwise the vector of a rare word
     would learn ever more slowly as lanes are added.
     """
 
-    network: Network
-    schedule: Schedule
-    updates: range
-    per_epoch: int
     total_updates: int
 
-    def _batches(self, lane: int, n_examples: int) -> Iterator[tuple[int, np.ndarray]]:
-        for epoch, updates in groupby(self.updates, lambda update: update // self.per_epoch):
-            order = np.random.default_rng([self.schedule.seed, lane, epoch]).permutation(n_examples)
-            for update in updates:
-                if len(picked := order[update % self.per_epoch :: self.per_epoch]):
-                    yield update, picked
-
-    def _scale(self, gradient: dict[str, Rows], weight: float) -> float:
-        """What turns a summed gradient into the mean one, clipped."""
-        if self.schedule.max_norm is None:
-            return 1 / weight
-        norms = (np.linalg.norm(rows.values.astype(np.float64)) for rows in gradient.values())
-        return 1 / max(math.hypot(*norms) / self.schedule.max_norm, weight)
-
-    def run(self, state: State, lane: int, examples: pa.RecordBatch) -> Sums:
-        """Per layer row: how the lane changed it, followed by 1 if it did."""
-        rng = np.random.default_rng([self.schedule.seed, lane, self.updates.start, 1])
-        local = {name: layer.copy() for name, layer in state.items()}
-        weights = weights_of(local)
-        touched = {name: np.zeros((len(layer), 1), layer.dtype) for name, layer in state.items()}
-        tally = np.zeros((len(self.updates), 2))
-        for update, picked in self._batches(lane, len(examples)):
-            loss, weight, gradient = self.network.evaluate(weights, examples.take(picked), rng)
-            tally[update - self.updates.start] = loss, weight
-            if weight == 0:
-                continue
-            parts = _by_rows(gradient())
-            scale = self._scale(parts, weight)
-            optimizer = self.schedule.optimizer_at(update, self.total_updates)
-            for name, rows in parts.items():
-                changed = local[name][rows.index]
-                optimizer.step(changed, rows.values * scale, update + 1)
-                local[name][rows.index] = changed
-                touched[name][rows.index] = 1
-        changes = {
-            name: np.hstack([(local[name] - layer).reshape(len(layer), -1), touched[name]])
-            for name, layer in state.items()
-            if touched[name].any()
-        }
-        return {**changes, TALLY: tally}
+    def batches(self, lane, blocks):
+        return self.epoch.batches(blocks, self.updates, [self.schedule.seed, lane])
 
-    def apply(self, layer: np.ndarray, sums: np.ndarray, tally: np.ndarray) -> None:
-        """Update some rows of a layer in place."""
-        changes, lanes = np.hsplit(sums.reshape(len(layer), -1), [-1])
-        layer += (changes / np.maximum(lanes, 1)).reshape(layer.shape)
+    def begin(self, layer):
+        return layer.copy()
+
+    def step(self, working, gradient, update, weight):
+        optimizer = self.schedule.optimizer_at(update, self.total_updates)
+        optimizer.step(working, gradient * (1 / weight), update + 1)
 
+    def report(self, working, layer):
+        changes = (working - layer).reshape(len(layer), -1)
+        return np.hstack([changes, np.ones_like(changes[:, :1])])
 
-Pass = WholeTable | LocalUpdates
+    def apply(self, layer, sums, tally):
+        layer += (sums[:, :-1] / sums[:, -1:]).reshape(layer.shape)

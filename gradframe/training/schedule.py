@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 
+USUAL_LANES = 8
+MIN_BATCHES_PER_LANE = 2
+# On a large table, an epoch has this many updates for each lane there is.
+UPDATES_PER_LANE = 16
+
 
 @dataclass(frozen=True)
 class GradientDescent:
@@ -45,34 +51,47 @@ class Schedule:
     """A training run.
 
     Without a ``batch_size`` every update uses the exact gradient of the whole table, in double
-    precision, and an epoch is one update. With one, the examples are dealt into at least ``lanes``
-    lanes. Each makes its own mini-batch updates in single precision, and every ``sync_every``
-    updates the lanes are averaged (local SGD; Stich 2019). A long run averages less often, so that
-    it takes at most ``max_syncs`` Spark jobs. One lane is plain serial training.
-
-    An epoch visits every example once. A small table gets more than ``epochs`` of them if it takes
-    that to reach ``min_updates``. ``max_norm`` clips the gradient of a mini-batch. With ``ramp``
-    the rate of mini-batch updates rises over the first tenth of the run and falls over its second
-    half, so that the lanes neither scatter at the start nor drift apart before the last average.
+    precision, and an epoch is one update. With one, the examples are dealt into ``lanes`` lanes.
+    Each makes its own mini-batch updates, and every ``sync_every`` updates the lanes are averaged
+    (local SGD; Stich 2019). One lane is plain serial training.
+
+    An epoch visits every example once. The length of a run is given either in ``epochs`` or as
+    ``min_updates``, which is rounded up to whole epochs. ``max_norm`` clips the gradient of a
+    mini-batch. With ``ramp`` the rate of mini-batch updates rises over the first tenth of the run
+    and falls over its second half, so that the lanes neither scatter at the start nor drift apart
+    before the last average. A value that is given is kept or refused, never replaced.
     """
 
     optimizer: GradientDescent | Adam
-    epochs: int = 1
+    epochs: int | None = None
     batch_size: int | None = None
     min_updates: int = 0
     sync_every: int = 50
-    max_syncs: int = 16
-    lanes: int = 8
+    lanes: int | None = None
     max_norm: float | None = None
     ramp: bool = True
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.epochs, self.min_updates, self.seed) < 0:
+        if min(self.epochs or 0, self.min_updates, self.seed) < 0:
             raise ValueError("epochs, min_updates and seed must not be negative")
-        sizes = (self.batch_size, self.sync_every, self.max_syncs, self.lanes)
+        if self.epochs is not None and self.min_updates:
+            raise ValueError("give either epochs or min_updates")
+        sizes = (self.batch_size, self.sync_every, self.lanes)
         if any(size is not None and size < 1 for size in sizes):
-            raise ValueError("batch_size, sync_every, max_syncs and lanes must be positive")
+            raise ValueError("batch_size, sync_every and lanes must be positive")
+
+    def epochs_for(self, updates_per_epoch: int) -> int:
+        """The length of the run."""
+        if self.epochs is not None:
+            return self.epochs
+        return max(1, math.ceil(self.min_updates / updates_per_epoch))
+
+    def lanes_for(self, n_examples: int) -> int:
+        """The number of lanes. Unless it is given, lanes and updates grow alike with the table."""
+        batches = n_examples // (self.batch_size or 1)
+        usual = max(USUAL_LANES, math.isqrt(batches // UPDATES_PER_LANE))
+        return self.lanes or max(1, min(usual, batches // MIN_BATCHES_PER_LANE))
 
     def optimizer_at(self, update: int, total_updates: int) -> GradientDescent | Adam:
         """The optimiser with its rate for a mini-batch update, counted from 0."""

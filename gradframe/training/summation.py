@@ -1,60 +1,74 @@
-"""Adding up arrays from any number of tasks, without any process receiving them all."""
+"""Adding up rows of matrices from any number of tasks, without any process receiving them all."""
 
 from __future__ import annotations
 
 import math
-from itertools import groupby
+from collections.abc import Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIECE_SCHEMA = "name string, piece bigint, source bigint, dtype string, data binary"
+from gradframe.kernels.layers import Rows
+
+# Under each name, ascending row numbers and a matrix of those rows. Absent rows are zero.
+Sums = dict[str, Rows]
+
+PIECE_SCHEMA = "name string, piece bigint, source bigint, dtype string, rows binary, data binary"
 PIECE_VALUES = 1 << 17
 FAN_IN = 64
 COLLECT_BYTES = 256 << 20
 
 
-def to_pieces(source: int, arrays: dict[str, np.ndarray]) -> list[dict]:
-    """Named arrays as rows of bounded size. ``source`` numbers the senders from 0."""
-    return [
-        {
-            "name": name,
-            "piece": start // PIECE_VALUES,
-            "source": source,
-            "dtype": values.dtype.name,
-            "data": values[start : start + PIECE_VALUES].tobytes(),
-        }
-        for name, values in ((name, array.ravel()) for name, array in arrays.items())
-        for start in range(0, len(values), PIECE_VALUES)
-    ]
+def all_rows(matrix: np.ndarray) -> Rows:
+    """A matrix of which no row is absent."""
+    return Rows(np.arange(len(matrix)), matrix)
+
+
+def add(terms: Sequence[Rows]) -> Rows:
+    """The sum, taken in the given order."""
+    index = np.unique(np.concatenate([term.index for term in terms]))
+    values = np.zeros((len(index), terms[0].values.shape[1]), terms[0].values.dtype)
+    for term in terms:
+        values[index.searchsorted(term.index)] += term.values
+    return Rows(index, values)
+
+
+def to_pieces(source: int, sums: Sums) -> list[dict]:
+    """Sums as table rows of bounded size. ``source`` numbers the senders from 0."""
+    pieces = []
+    for name, (index, values) in sums.items():
+        per_piece = math.ceil(PIECE_VALUES / values.shape[1])
+        numbers, starts = np.unique(index // per_piece, return_index=True)
+        for number, (start, end) in zip(numbers.tolist(), pairwise([*starts, len(index)])):
+            place = {"name": name, "piece": number, "source": source, "dtype": values.dtype.name}
+            content = {"rows": index[start:end].tobytes(), "data": values[start:end].tobytes()}
+            pieces.append(place | content)
+    return pieces
+
+
+def _rows(piece: dict) -> Rows:
+    index = np.frombuffer(piece["rows"], np.int64)
+    return Rows(index, np.frombuffer(piece["data"], piece["dtype"]).reshape(len(index), -1))
 
 
-def _add(pieces: pa.Table) -> dict[tuple[str, int], np.ndarray]:
-    """Sums per name and piece, taken in source order so that they are reproducible."""
-    ordered = pieces.to_pylist()
-    ordered.sort(key=lambda row: (row["name"], row["piece"], row["source"]))
-    return {
-        place: sum(np.frombuffer(row["data"], row["dtype"]) for row in rows)
-        for place, rows in groupby(ordered, lambda row: (row["name"], row["piece"]))
-    }
+def _add_pieces(pieces: pa.Table) -> Sums:
+    """Pieces are added in source order, so that the sums are reproducible."""
+    ordered = sorted(pieces.to_pylist(), key=lambda piece: (piece["name"], piece["source"]))
+    by_name = groupby(ordered, lambda piece: piece["name"])
+    return {name: add([_rows(piece) for piece in own]) for name, own in by_name}
 
 
 def _merge(pieces: pa.Table) -> pa.Table:
-    [((name, piece), values)] = _add(pieces).items()
-    [merged] = to_pieces(pieces["group"][0].as_py(), {name: values})
-    return pa.Table.from_pylist([{**merged, "piece": piece}])
+    return pa.Table.from_pylist(to_pieces(pieces["group"][0].as_py(), _add_pieces(pieces)))
 
 
-def total(pieces: DataFrame, sources: int, bytes_each: int) -> dict[str, np.ndarray]:
-    """The flat sum under each name. Executors add in a tree until the rest is small to collect."""
+def total(pieces: DataFrame, sources: int, bytes_each: int) -> Sums:
+    """The sum under each name. Executors add in a tree until the rest is small to collect."""
     while sources > 1 and sources * bytes_each > COLLECT_BYTES:
         grouped = pieces.withColumn("group", F.expr(f"source div {FAN_IN}"))
         pieces = grouped.groupBy("name", "piece", "group").applyInArrow(_merge, PIECE_SCHEMA)
         sources = math.ceil(sources / FAN_IN)
-    sums = _add(pieces.toArrow())
-    return {
-        name: np.concatenate([sums[place] for place in places])
-        for name, places in groupby(sums, lambda place: place[0])
-    }
+    return _add_pieces(pieces.toArrow())

@@ -19,6 +19,7 @@ from gradframe.training.exchange import STATE_SCHEMA, BroadcastExchange, JoinExc
 from gradframe.training.lanes import deal
 from gradframe.training.passes import LocalUpdates, Pass, WholeTable
 from gradframe.training.schedule import Schedule
+from gradframe.training.sharded_softmax import ShardedSoftmaxExchange
 
 LOG_SCHEMA = (
     "run_id bigint, epoch int, step bigint, total_steps bigint, n_examples double, loss double, "
@@ -50,13 +51,14 @@ class Trainer:
         self._spark, self._network, self._schedule = examples.sparkSession, model.network, schedule
         self._started = time.monotonic()
         self._history: list[_Update] = []
-        self._lanes = deal(examples, key, model, schedule)
-        per_update = self._lanes.count * (schedule.batch_size or math.inf)
-        self._per_epoch = max(1, math.ceil(self._lanes.n_examples / per_update))
-        epochs = max(schedule.epochs, math.ceil(schedule.min_updates / self._per_epoch))
-        self.total_updates = epochs * self._per_epoch
-        exchange = BroadcastExchange if model.vectors is None else JoinExchange
-        dtype = np.float32 if schedule.batch_size else np.float64
+        if self._network.scores_every_token and schedule.max_norm:
+            raise ValueError("the gradient of a softmax over the vocabulary cannot be clipped")
+        self._key, self._lanes = key, deal(examples, key, self._network, schedule)
+        self.per_epoch = self._lanes.epoch.updates
+        self.total_updates = schedule.epochs_for(self.per_epoch) * self.per_epoch
+        joined = ShardedSoftmaxExchange if self._network.scores_every_token else JoinExchange
+        exchange = BroadcastExchange if model.vectors is None else joined
+        dtype = self._network.mini_batch_precision if schedule.batch_size else np.float64
         self._exchange = exchange(self._lanes, model, schedule.optimizer.slots, dtype)
 
     def __enter__(self) -> Trainer:
@@ -75,25 +77,30 @@ class Trainer:
         """The model after them."""
         return self._exchange.model()
 
-    def _tally(self, work: Pass, updates: int) -> np.ndarray:
+    def refresh(self, examples: DataFrame) -> None:
+        """Go on with the same keys but new inputs, for inputs that depend on the model."""
+        self._exchange.close()
+        self._lanes = deal(examples, self._key, self._network, self._schedule)
+        self._exchange.open(self._lanes)
+
+    def _tally(self, kind: type[Pass], updates: int, **options) -> np.ndarray:
+        """Make a pass for the next ``updates``; per update, its total loss and its examples."""
         if not self._lanes.n_examples:
             return np.zeros((updates, 2))
-        return self._exchange.run(work).reshape(updates, 2)
+        numbers = range(self.updates, self.updates + updates)
+        work = kind(self._network, self._schedule, self._lanes.epoch, numbers, **options)
+        return self._exchange.run(work)
 
     def advance(self, until: int | None = None) -> None:
         """Train until that many updates are made, by default to the end of the schedule."""
         schedule = self._schedule
         until = self.total_updates if until is None else min(until, self.total_updates)
-        stride = max(schedule.sync_every, math.ceil(self.total_updates / schedule.max_syncs))
         while self.updates < until:
             if schedule.batch_size:
-                updates = range(self.updates, min(self.updates + stride, until))
-                work = LocalUpdates(
-                    self._network, schedule, updates, self._per_epoch, self.total_updates
-                )
-                tally = self._tally(work, len(updates))
+                updates = min(schedule.sync_every, until - self.updates)
+                tally = self._tally(LocalUpdates, updates, total_updates=self.total_updates)
             else:
-                tally = self._tally(WholeTable(self._network, schedule, self.updates + 1), 1)
+                tally = self._tally(WholeTable, 1)
             elapsed = time.monotonic() - self._started
             self._history += [_Update(*sums, elapsed) for sums in tally.tolist()]
             progress = self.updates, self.total_updates, elapsed, _Update(*tally.sum(axis=0)).loss
@@ -109,14 +116,14 @@ class Trainer:
 
     def mean_loss(self) -> float | None:
         """The current model's loss over all examples; None if there are none."""
-        [sums] = self._tally(WholeTable(self._network, self._schedule, None), 1).tolist()
+        [sums] = self._tally(WholeTable, 1, learns=False).tolist()
         return _Update(*sums).loss
 
     def log(self, run_id: int = 0) -> DataFrame:
         """A row per update, with the mean loss its examples had just before it."""
         rows = []
         for no, update in enumerate(self._history):
-            place = run_id, no // self._per_epoch, no + 1, self.total_updates
+            place = run_id, no // self.per_epoch, no + 1, self.total_updates
             rows.append((*place, update.n_examples, update.loss, update.elapsed_s))
         return local_rows(self._spark, rows, LOG_SCHEMA)
 

@@ -8,8 +8,10 @@ from functools import cache
 import numpy as np
 import pytest
 
+from gradframe.models.names import NameWriter
 from gradframe.plans import images, language, names, sequences
 from gradframe.runtime import BROADCAST_BYTES_SETTING
+from gradframe.plans.inputs import parameters
 from tests.support import by_hand
 from tests.support.by_hand import WRITER_LETTERS, Saved, best, log_softmax, prompts
 from tests.support.frames import assert_columns, assert_rows, settings, stored_rows, tuples
@@ -194,16 +196,24 @@ def test_varied_names_differ_and_repeat_with_the_seed(spark, data_dir):
     categories = Saved(data_dir, "name_writer").names["categories"]
     asked = Counter(row[2:] for row in prompts(data_dir, categories))
     rows, written = tuples(names.generate_varied_strings(spark, data_dir)), defaultdict(dict)
-    for category, letter, n_requests, variant, name in rows:
+    for category, letter, n_requests, variant, name, _ in rows:
         assert n_requests == asked[category, letter]
         assert name[0] == letter and len(name) <= 21 and set(name) <= set(WRITER_LETTERS)
         written[category, letter][name] = variant
     assert written.keys() == asked.keys()
     assert all(sorted(found.values()) == [*range(1, len(found) + 1)] for found in written.values())
-    assert len(rows) > 4.5 * len(asked)
+    assert all(row[5] == 5 - len(written[row[:2]]) for row in rows)
+    assert len(rows) > 4.95 * len(asked)
     assert_rows(names.generate_varied_strings(spark, data_dir), rows)
 
 
+def test_a_writer_that_cannot_vary_reports_its_shortfall(spark, odd_dir):
+    writer = NameWriter.load(parameters(spark, odd_dir))
+    requests = spark.createDataFrame([(writer.categories[0], "A")], ["category", "start_letters"])
+    written = writer.write_varied(writer.prompts(requests), dropout=0, patience=5)
+    assert_rows(written.select("variant", "shortfall"), [(1, 4)])
+
+
 def lstm_states(data_dir):
     model = Saved(data_dir, "state_lstm")
     for key, rows in by_hand.sequences(data_dir).items():
@@ -240,3 +250,24 @@ def test_step_predictions(spark, data_dir):
     result = sequences.score_sequence_steps(spark, data_dir)
     assert_columns(result, "seq_id bigint, step bigint, prediction double")
     assert_rows(result, expected)
+
+
+def test_a_second_run_of_the_regressor_continues_the_first(spark, data_dir):
+    model, expected = Saved(data_dir, "step_rnn"), []
+    for key, rows in by_hand.sequences(data_dir).items():
+        h, reached = np.zeros(32), -np.inf
+        for run in (1, 2):
+            steps = [row for row in rows if 1 + (str(row["arrived_at"]) >= "2025-03-15") == run]
+            for row in steps:
+                if row["step"] < reached:
+                    expected.append((key, row["step"], run, None, None))
+                    continue
+                h, reached = np.tanh(model.apply("hidden", row["x"][:1], h)), row["step"]
+                final = h if row is steps[-1] else None
+                expected.append((key, row["step"], run, model.apply("out", h)[0], final))
+    result = sequences.sequence_regressor_continue(spark, data_dir)
+    assert_columns(
+        result,
+        "seq_id bigint, step bigint, run_no int, prediction double, final_state array<double>",
+    )
+    assert_rows(result, expected)

@@ -13,6 +13,7 @@ from gradframe.plans.inputs import parameters
 from gradframe.sources.tables import SCHEMAS
 from tests.support import by_hand
 from tests.support.by_hand import Saved, agreement, entropy, log_softmax
+from tests.support.convnet import adam_losses
 from tests.support.frames import assert_columns, assert_rows, stored_rows, tuples
 
 
@@ -222,6 +223,39 @@ def test_resumed_digit_training(spark, data_dir):
     assert_falling_from(images.digit_training_resume(spark, data_dir), np.mean(losses), 6)
 
 
+def test_every_loss_of_resumed_digit_training(spark, sample_dir):
+    small = f"{sample_dir}/../sf0.001"
+    examples = [
+        (pixels.reshape(1, 28, 28) / 255, label)
+        for _, _, split, label, pixels in by_hand.digit_images(small)
+        if split == "train"
+    ]
+    expected = list(adam_losses(Saved(small, "digit_deep"), examples, 6))
+    losses = [loss for _, loss in sorted(tuples(images.digit_training_resume(spark, small)))]
+    assert losses == pytest.approx(expected, rel=1e-7)
+
+
+def test_radar_scale_and_shift_are_learned(spark, odd_dir):
+    scenes = [s for s in by_hand.scenes(odd_dir) if s["split"] == "train"]
+    labelled = [s for s in scenes if s["is_iceberg"] in (0, 1)]
+    bands = np.array([[s["band_1"], s["band_2"]] for s in labelled]).reshape(-1, 2, 75, 75)
+    model = Saved(odd_dir, "radar_deep")
+    model.w["norm"][:, :2] = np.column_stack([bands.mean((0, 2, 3)), bands.var((0, 2, 3))])
+    examples = [(image, scene["is_iceberg"]) for image, scene in zip(bands, labelled)]
+    expected = [
+        (updates, channel, *model.w["norm"][channel], model.b["norm"][channel], loss)
+        for updates, loss in enumerate(adam_losses(model, examples, 10))
+        for channel in (0, 1)
+    ]
+    result = images.radar_norm_training(spark, odd_dir)
+    assert_columns(
+        result,
+        "updates int, channel int, channel_mean double, channel_variance double, scale double, "
+        "shift double, loss double",
+    )
+    assert_rows(result, expected)
+
+
 def test_wide_digit_classifier(spark, data_dir):
     result = images.digit_wide_classifier(spark, data_dir)
     assert_columns(

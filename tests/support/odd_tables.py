@@ -173,7 +173,7 @@ def documents(rng):
 
 def tagged_sentences(rng):
     pairs = [
-        (["The", "dog", "ate", "the", "apple"], ["DET", "NN", "V", "DET", "NN"]),
+        (["A", "moth", "found", "that", "lamp"], ["DET", "NN", "V", "DET", "NN"]),
         (["dog", "", "a b"], ["NN", "V", "NN"]),
         (["lo"] * 300, ["DET"] * 300),
         (["ate"], ["V"]),

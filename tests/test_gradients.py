@@ -37,7 +37,11 @@ CASES = {
     "name_speller": (NameSpeller(3), NAMES),
     "regressor": (
         StepRegressor(),
-        {"inputs": [[0.5], [1.0, -1.0, 0.2]], "targets": [[1.0], [np.nan, 0.3, -2.0]]},
+        {
+            "start": RNG.normal(size=(2, 32)),
+            "inputs": [[0.5], [1.0, -1.0, 0.2]],
+            "targets": [[1.0], [np.nan, 0.3, -2.0]],
+        },
     ),
     "own_layers": (
         FeedForward([Dense("a", 3, 4), Tanh(), Dense("b", 4, 2), Sigmoid()], squared_error),
@@ -69,9 +73,11 @@ def test_gradient(case):
         return network.evaluate(weights | changed, batch, np.random.default_rng(2))
 
     gradient = evaluate({}).gradient()
-    assert gradient.keys() == weights.keys() - {"norm", "norm.bias"}
+    assert gradient.keys() == weights.keys()
     for name, part in gradient.items():
         step = rng.normal(size=weights[name].shape)
+        if name == "norm":
+            step[:, :2] = 0
         step *= 1e-6 / np.linalg.norm(step)
         index, values = part if isinstance(part, Rows) else (slice(None), part)
         above, below = (evaluate({name: weights[name] + sign * step}).loss for sign in (1, -1))
@@ -93,8 +99,8 @@ def test_tied_pooling_cells_share_one_slope():
         (PRESETS["digit_deep"].network, 0, 25_556),
         (PRESETS["digit_sigmoid"].network, 0, 194_290),
         (PRESETS["digit_wide"].network, 0, 212_018),
-        (PRESETS["radar_deep"].network, 0, 410_214),
-        (PRESETS["radar_wide"].network, 0, 2_517_878),
+        (PRESETS["radar_deep"].network, 0, 410_218),
+        (PRESETS["radar_wide"].network, 0, 2_517_882),
         (PRESETS["row_lstm"].network, 0, 256 * 93 + 10 * 65),
         (StepRegressor(), 0, 32 * 34 + 33),
         (LetterLstm(), 0, 26 * 3 + 40 * 14 + 26 * 11),
@@ -108,4 +114,5 @@ def test_tied_pooling_cells_share_one_slope():
 )
 def test_number_of_learned_weights(network, n_tokens, size):
     weights = fresh_weights(network, n_tokens, np.random.default_rng(0))
-    assert sum(w.size for name, w in weights.items() if not name.startswith("norm")) == size
+    stored_moments = 2 * len(weights.get("norm", ()))
+    assert sum(w.size for w in weights.values()) - stored_moments == size

@@ -77,6 +77,12 @@ def test_image_model(spark, odd_dir, reloaded):
     assert_alike(trained.transform(images), loaded.transform(images), "scores")
 
 
+@pytest.mark.parametrize("lost", ["layer = 'conv2'", "layer = 'out' AND row_no = 9"])
+def test_a_model_that_lacks_a_layer_or_its_last_rows_is_refused(spark, odd_dir, lost):
+    with pytest.raises(ValueError, match="shape"):
+        load_image_model(parameters(spark, odd_dir).where(f"NOT ({lost})"), "digit_deep")
+
+
 @pytest.mark.parametrize(
     ("name", "kind"), [
         ("tagger", Tagger),

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gradframe import runtime
+from gradframe.jobs.radar import predict_icebergs
 from gradframe.kernels.layers import Dense
 from gradframe.kernels.losses import squared_error
 from gradframe.models.images import classify_digits, load_image_model
@@ -57,6 +58,14 @@ def test_scoring_needs_no_shuffle_and_parses_each_line_once(spark, odd_dir):
     assert digits.count("from_json(") == 1
 
 
+def test_radar_bands_are_checkpointed_once_before_the_lanes(spark, odd_dir, tmp_path, monkeypatch):
+    scenes, pinned = read_table(spark, odd_dir, "radar_scenes"), []
+    checkpoint = type(scenes).checkpoint
+    monkeypatch.setattr(type(scenes), "checkpoint", lambda df: pinned.append(df) or checkpoint(df))
+    predict_icebergs(scenes, str(tmp_path), schedule=Schedule(Adam(), batch_size=5))
+    assert sum(bool({"band_1", "image"} & set(df.columns)) for df in pinned) == 1
+
+
 def test_an_exact_holdout_is_a_projection(spark, odd_dir):
     plan = plan_of(batches.holdout_split(spark, odd_dir))
     assert "Exchange" not in plan and "struct<doc_id:bigint,label:string>" in plan

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from gradframe.jobs.sequences import advance_states
 from gradframe.kernels.recurrent import LinearRecurrent
-from gradframe.models.sequences import StateMachine
+from gradframe.models.network import Model
+from gradframe.models.sequences import StateMachine, StepRegressor, training_windows
 from gradframe.operators import sequences
 from gradframe.operators.sequences import STATE_SCHEMA, scan_sequences, sort_sequences
 from gradframe.sources.tables import SCHEMAS
+from gradframe.training.schedule import Adam, Schedule
+from gradframe.training.trainer import Trainer
 from tests.support.frames import assert_rows, settings, tuples
 from tests.support.odd_tables import at
 
@@ -99,6 +102,23 @@ def test_late_steps_and_stored_states(spark, step_of, slabs):
     assert_rows(scan_sequences(parts, decaying_sum(1.0)), one_by_one(rows, 1.0, stored))
 
 
+@pytest.mark.parametrize("scale", [1, 1e12])
+def test_training_windows_have_the_loss_of_unbroken_sequences(spark, scale):
+    model = Model.untrained(spark, StepRegressor())
+    model.weights["hidden"] = np.column_stack([np.linspace(0, 0.1, 32) / scale, np.eye(32)])
+    rows = [(*row[:3], [scale * row[3][0]]) for row in feed([1, 32, 33, 700])]
+    errors, states = [], {}
+    for key, step, _, x in rows:
+        states[key] = np.tanh(model.weights["hidden"] @ [*x, *states.get(key, np.zeros(32))])
+        if step % 3:
+            errors.append(model.weights["out"] @ states[key] - scale)
+    steps = spark.createDataFrame(rows, STEPS)
+    parts = sort_sequences(steps.withColumn("target", F.when(steps.step % 3 > 0, float(scale))))
+    windows = training_windows(parts, model)
+    with Trainer(windows, ["seq_id", "window"], model, Schedule(Adam())) as trainer:
+        assert trainer.mean_loss() == pytest.approx(np.mean(np.square(errors)), rel=1e-10)
+
+
 def test_no_steps_give_no_rows(spark):
     assert_rows(
         scan_sequences(sort_sequences(spark.createDataFrame([], STEPS)), decaying_sum(1)), []

@@ -12,9 +12,9 @@ from gradframe.jobs.vocabulary import merge_vocabulary, start_vocabulary
 from gradframe.models.parameters import SavedModel, load_parameters, save_parameters
 from gradframe.sources import band_json, idx, labeled_lines, pixel_csv, submissions
 from gradframe.sources.files import literal_path, read_numbered_lines
-from gradframe.sources.snapshots import SnapshotTable
+from gradframe.sources.snapshots import KeyedTable, SnapshotTable
 from gradframe.sources.tables import SCHEMAS, read_table, write_table
-from tests.support.frames import assert_rows, settings, tuples
+from tests.support.frames import assert_rows, plan_of, settings, tuples
 from tests.support.odd_tables import idx_images, idx_labels
 
 
@@ -54,18 +54,38 @@ def test_pixel_files_become_images_and_rejects(spark, tmp_path):
     assert_rows(rejected, [("7,1", "bad_width"), ("1,2,256", "bad_value"), ("1,2,3", "bad_header")])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0], ids=["whole", "split"])
-def test_name_files_keep_their_category_and_lines(spark, tmp_path, whole_file_bytes):
+def test_numbering_images_shuffles_no_text(spark, monkeypatch):
+    monkeypatch.setattr(pixel_csv, "LINES_PER_STRETCH", 16)
+    lines = spark.range(900).selectExpr(
+        "string(id % 3) file_name", "id line_no", "string(id % 2) split", "repeat('x', id % 7) line"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = pixel_csv.with_image_ids(lines)
+    assert "Exchange hashpartitioning" not in plan_of(numbered)
+    for split in "01":
+        rows = sorted(row for row in tuples(numbered) if row[2] == split and row[3])
+        assert [row[4] for row in rows] == list(range(1, len(rows) + 1))
+
+
+@pytest.fixture(params=[1 << 20, 7], ids=["whole", "split"])
+def any_split_size(request, spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+def test_name_files_keep_their_category_and_lines(spark, tmp_path, any_split_size):
     files = {
         "Old Tarskan.extra.txt": "\n \t Émile \r\n\rAnn \n\n",
         "Vështari+%20[1].txt": "Zoë",
         "Blank.txt": " \n ",
         "Empty.txt": "",
+        "Marked.txt": "\ufeff\n  Anna\nBob \x1c",
+        "Mark.txt": "\ufeff",
         "ignored.csv": "Bob",
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
-    lines = labeled_lines.read_lines(spark, f"{tmp_path}/*.txt", whole_file_bytes)
+    lines = labeled_lines.read_lines(spark, f"{tmp_path}/*.txt")
     assert_rows(
         labeled_lines.label_lines(lines).drop("path"),
         [
@@ -75,11 +95,15 @@ def test_name_files_keep_their_category_and_lines(spark, tmp_path, whole_file_by
             (0, "Vështari+%20[1]", "Zoë", "Zoe"),
             (0, "Blank", "", ""),
             (0, "Empty", "", ""),
+            (0, "Mark", "\ufeff", ""),
+            (0, "Marked", "\ufeff", ""),
+            (1, "Marked", "  Anna", "  Anna"),
+            (2, "Marked", "Bob", "Bob"),
         ],
     )
 
 
-def test_json_is_read_as_lines_and_as_arrays(spark, tmp_path):
+def test_json_is_read_as_lines_and_as_arrays(spark, tmp_path, any_split_size):
     def record(name, **fields):
         return {"id": name, "band_1": [1.5, None], "band_2": [2], "inc_angle": 39.5, **fields}
 
@@ -99,7 +123,8 @@ def test_json_is_read_as_lines_and_as_arrays(spark, tmp_path):
             (None,) * 5,
         ],
     )
-    rejected = band_json.unusable_scenes(scenes.withColumn("split", F.lit("train")))
+    checked = band_json.checked_scenes(scenes.withColumn("split", F.lit("train")))
+    rejected = band_json.unusable_scenes(checked)
     reasons = dict(tuples(rejected.select("id", "reason")))
     assert [reasons[key] for key in (None, "b", "a")] == [
         "malformed_record",
@@ -108,6 +133,30 @@ def test_json_is_read_as_lines_and_as_arrays(spark, tmp_path):
     ]
 
 
+def test_an_array_gives_its_records_wherever_it_is_broken(spark, tmp_path, any_split_size):
+    ids = ["}{", '\\"' * 9, "\\" * 9, "é]", '"{"']
+    records = [{"id": one, "band_1": [1], "nested": {"a": {}}, "band_2": [2]} for one in ids]
+    text = json.dumps(records, ensure_ascii=False)
+    layouts = [text, text.replace("],", "]\n,"), "\ufeff \n" + json.dumps(records, indent=1), "[]"]
+    for number, layout in enumerate(layouts):
+        (tmp_path / f"{number}.json").write_text(layout)
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(text.encode()))
+    scenes = band_json.read_band_json(spark, str(tmp_path))
+    assert_rows(scenes.select("id", *band_json.BANDS), [(one, [1.0], [2.0]) for one in ids * 4])
+
+
+def test_one_binary_file_is_read_by_several_tasks(spark, tmp_path):
+    images = idx_images(np.random.default_rng(0), 50)
+    (tmp_path / "a-images").write_bytes(images)
+    (tmp_path / "a-labels.gz").write_bytes(gzip.compress(idx_labels(range(50))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        files = idx.read_idx_files(spark, str(tmp_path))
+    readers = files.pieces.where("kind = 'images'").select(F.spark_partition_id())
+    assert len(set(tuples(readers))) > 3
+    expected = [(no, no, images[16 + 784 * no :][:784]) for no in range(50)]
+    assert_rows(idx.labelled_records(files).drop("shard_id"), expected)
+
+
 def test_binary_files_are_paired_and_faults_named(spark, tmp_path):
     rng = np.random.default_rng(0)
     files = {
@@ -120,6 +169,9 @@ def test_binary_files_are_paired_and_faults_named(spark, tmp_path):
         "c-images.idx": (idx_images(rng, 1)[:-1], "truncated"),
         "c-labels.idx": (b"", "empty"),
         "d-labels.idx": (idx_labels([1]) + b"!", "trailing_bytes"),
+        "e-labels.gz": (gzip.compress(idx_labels([1]))[:-1], "damaged_archive"),
+        "f-labels.gz": (gzip.compress(idx_labels([1]))[:-8] + bytes(8), "damaged_archive"),
+        "g-labels.gz": (gzip.compress(idx_labels([1])[:-1]), "truncated"),
         "notes": (b"hello", "unknown_kind"),
     }
     for name, (content, _) in files.items():
@@ -179,6 +231,18 @@ def test_a_failed_write_leaves_the_previous_snapshot(spark, tmp_path):
     assert_rows(table.read(before=1), [(0,), (1,)])
 
 
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"])
+    table.upsert(spark.range(100).withColumn("n", F.lit(0)))
+    table.upsert(spark.range(7, 8).withColumn("n", F.lit(1)))
+    assert [len(list(path.glob("bucket=*"))) for path in sorted(tmp_path.glob("v*"))] == [8, 1]
+    assert len(table.read(near=spark.range(7, 8)).inputFiles()) == 1
+    table.upsert(spark.range(8, 100).withColumn("n", F.lit(-1)), keep="n >= 0")
+    assert_rows(table.read(), [(no, int(no == 7)) for no in range(8)])
+    max(tmp_path.glob("v*/_buckets.json")).unlink()
+    assert_rows(table.read(), [(no, int(no == 7)) for no in range(100)])
+
+
 def test_merging_texts_twice_changes_no_id(spark, tmp_path):
     start_vocabulary(
         spark.createDataFrame([("old", 0)], "token string, token_id bigint"), str(tmp_path)

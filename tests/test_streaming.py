@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gradframe.models.images import load_image_model
 from gradframe.models.names import NameClassifier
@@ -12,8 +13,9 @@ from gradframe.plans import images
 from gradframe.plans.inputs import parameters
 from gradframe.plans.scores import RUN_CONFUSION_SQL
 from gradframe.streaming import monitoring, recurrent, scoring
+from gradframe.streaming.feeds import BATCH_BYTES_SETTING
 from tests.support import by_hand, odd_tables
-from tests.support.frames import assert_matches_sql, assert_rows, tuples
+from tests.support.frames import assert_matches_sql, assert_rows, settings, tuples
 
 
 class Feed:
@@ -25,9 +27,10 @@ class Feed:
         self.output = str(folder / "out")
         self.files.mkdir()
 
-    def deliver(self, rows):
-        number = len(list(self.files.iterdir()))
-        odd_tables.write_rows(rows, self.table, self.files / f"{number}.parquet")
+    def deliver(self, rows, files=1):
+        for share in range(files):
+            number = len(list(self.files.iterdir()))
+            odd_tables.write_rows(rows[share::files], self.table, self.files / f"{number}.parquet")
         self.start(self.spark, str(self.files), self.output).awaitTermination()
 
     def crash_before_last_commit(self):
@@ -67,19 +70,46 @@ def test_confusion_counts_ignore_redelivered_rows(spark, odd_dir, tmp_path):
     assert_matches_sql(counts, RUN_CONFUSION_SQL, odd_dir)
 
 
-def test_states_carry_over_stops_and_replays(spark, odd_dir, tmp_path):
-    machine = StateMachine.load_lstm(parameters(spark, odd_dir))
+@pytest.fixture
+def machine(spark, odd_dir):
+    return StateMachine.load_lstm(parameters(spark, odd_dir))
+
+
+@pytest.fixture
+def readings_feed(spark, tmp_path, machine):
     start = partial(recurrent.start_recurrent_states, machine=machine)
-    feed = Feed(spark, tmp_path, "sequence_steps", start)
+    return Feed(spark, tmp_path, "sequence_steps", start)
+
+
+def test_states_carry_over_stops_and_replays_at_any_batch_size(
+    spark, odd_dir, machine, readings_feed
+):
     rows = sorted(odd_rows("sequence_steps"), key=lambda row: (row[3], row[0]))
-    feed.deliver(rows[:1])
-    feed.deliver(rows[1:300])
-    feed.crash_before_last_commit()
-    feed.deliver(rows[250:])
-    results = recurrent.read_recurrent_states(spark, feed.output)
+    with settings(spark, {BATCH_BYTES_SETTING: 1}):
+        readings_feed.deliver(rows[:1])
+        readings_feed.deliver(rows[1:300][::-1], files=3)
+        readings_feed.crash_before_last_commit()
+        readings_feed.deliver(rows[:1] + rows[250:], files=4)
+    results = recurrent.read_recurrent_states(spark, readings_feed.output)
     assert_rows(results.withColumn("state", machine.hidden()), by_hand.states_on_arrival(odd_dir))
 
 
+def test_a_batch_touches_little_of_the_past_and_refuses_to_rewrite_it(readings_feed, tmp_path):
+    def reading(no, seq_id):
+        return no, seq_id, no, odd_tables.at(no), [1.0, 2.0, 3.0], None
+
+    readings_feed.deliver([reading(no, no) for no in range(50)])
+    readings_feed.deliver([reading(60, 7)])
+    # This damage is made up for the test: a batch that opened these results would fail.
+    for old_result in tmp_path.glob("out/results/v0000000000-*/*.parquet"):
+        old_result.write_bytes(b"unreadable")
+    readings_feed.deliver([reading(60, 7), reading(70, 7)])
+    versions = sorted(tmp_path.glob("out/states/v*"))
+    assert [len(list(version.glob("bucket=*"))) for version in versions] == [8, 1, 1]
+    with pytest.raises(StreamingQueryException, match="reading 65 .* out of arrival order"):
+        readings_feed.deliver([reading(65, 8), reading(80, 8)])
+
+
 def test_bad_lines_are_set_aside_while_the_rest_are_labelled(spark, odd_dir, tmp_path):
     model = load_image_model(parameters(spark, odd_dir), "digit_deep")
     feed = Feed(spark, tmp_path, "digit_lines", partial(scoring.start_digit_labels, model=model))

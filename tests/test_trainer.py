@@ -4,23 +4,29 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from gradframe.kernels.layers import Dense
+from gradframe.functions.text import NAME_ALPHABET
+from gradframe.kernels.layers import EMBED, Dense
 from gradframe.kernels.losses import squared_error
+from gradframe.models import words
 from gradframe.models.bag_of_words import TextClassifier
+from gradframe.models.names import NameClassifier, NameWriter
 from gradframe.models.network import FeedForward, Model
 from gradframe.models.tagger import Tagger
-from gradframe.models.words import TRIGRAM, WordModel
+from gradframe.models.words import CBOW, TRIGRAM, WordModel
 from gradframe.operators.vocabulary import vocab_first_seen
+from gradframe.plans.inputs import tokenized
 from gradframe.runtime import BROADCAST_BYTES_SETTING
-from gradframe.training import lanes, summation
+from gradframe.training import exchange, lanes, sharded_softmax, summation
 from gradframe.training.estimator import NetworkEstimator
 from gradframe.training.schedule import Adam, GradientDescent, Schedule
 from gradframe.training.trainer import Trainer, fit_model, loss_per_epoch
+from tests.support.by_hand import log_softmax
 from tests.support.frames import assert_rows, settings, tuples
 
 LINE = FeedForward([Dense("out", 2, 1)], squared_error)
@@ -65,11 +71,11 @@ def test_whole_table_adam_is_textbook_adam(points, start):
 def test_many_small_lanes_summed_in_a_tree_change_nothing(spark, points, start, monkeypatch):
     schedule = Schedule(GradientDescent(0.1), epochs=2)
     direct = fit_model(points, ["id"], start, schedule).model
-    monkeypatch.setattr(lanes, "LANE_BYTES", 100)
+    monkeypatch.setattr(lanes, "BLOCK_EXAMPLES", 2)
     monkeypatch.setattr(summation, "COLLECT_BYTES", 1)
     monkeypatch.setattr(summation, "FAN_IN", 3)
     monkeypatch.setattr(summation, "PIECE_VALUES", 1)
-    assert lanes.deal(points, ["id"], start, schedule).count > 100
+    assert lanes.deal(points, ["id"], LINE, schedule).count > 100
     in_tree = fit_model(points, ["id"], start, schedule).model
     assert line_of(in_tree) == pytest.approx(line_of(direct), rel=1e-12)
 
@@ -83,6 +89,60 @@ def test_mini_batches_visit_every_example_once_per_epoch_and_converge(points, st
     assert (line_of(fit_model(scattered, ["id"], start, schedule).model) == line_of(model)).all()
 
 
+@pytest.fixture
+def exchanged(monkeypatch):
+    """The sums that come back from each pass."""
+    seen, total = [], exchange.total
+
+    def record(*arguments):
+        seen.append(total(*arguments))
+        return dict(seen[-1])
+
+    monkeypatch.setattr(exchange, "total", record)
+    return seen
+
+
+def test_a_schedule_is_kept_on_a_table_of_many_blocks_or_refused(spark, monkeypatch, exchanged):
+    points = spark.range(9000).selectExpr("id", "array(sin(id), 1) AS features", "cos(id) AS label")
+    schedule = Schedule(Adam(0.01), epochs=2, batch_size=100, sync_every=20, lanes=2)
+    start = Model.untrained(spark, LINE)
+    model, log = fit_model(points, ["id"], start, schedule)
+    assert (log.count(), len(exchanged)) == (90, 5)
+    assert_rows(loss_per_epoch(log).select("epoch", "n_examples"), [(0, 9000.0), (1, 9000.0)])
+    table = lanes.deal(points, ["id"], LINE, schedule).table
+    places = table.select(F.spark_partition_id(), "lane", "block")
+    assert tuples(places) == [(lane, lane, block) for lane in (0, 1) for block in range(5)]
+
+    monkeypatch.setattr(lanes, "LANE_BYTES", 200_000)
+    assert (line_of(fit_model(points, ["id"], start, schedule).model) == line_of(model)).all()
+    with pytest.raises(ValueError, match="sync_every"):
+        fit_model(points, ["id"], start, replace(schedule, sync_every=45))
+
+
+def test_only_the_touched_token_rows_come_back(spark, exchanged):
+    texts = spark.range(400).selectExpr("id", "array(string(id)) AS tokens", "string(id % 2) label")
+    schedule = Schedule(Adam(0.1), batch_size=10, sync_every=5, lanes=2)
+    TextClassifier.untrained(texts).fit(texts, ["id"], schedule)
+    assert len(exchanged) == 4 and sum(len(sums[EMBED].index) for sums in exchanged) == 400
+
+
+def test_trained_name_models_are_stable_on_names_of_any_length(spark):
+    long = "Abracadabra " * 14
+    rows = [(1, long, "X"), (2, "Bo", "Y"), (3, "Bob" * 50, "Y")]
+    names = spark.createDataFrame(rows, "id int, name string, category string")
+    schedule = Schedule(Adam(0.05), epochs=20, batch_size=3, max_norm=1.0)
+    classifier, _ = NameClassifier.fit(names, ["id"], schedule)
+    writer, _ = NameWriter.fit(names, ["id"], schedule)
+    ids = [NAME_ALPHABET.index(char) for char in long]
+    batch = pa.record_batch({"char_ids": [ids], "category_id": [1], "weight": [1.0]})
+    in_training = classifier.model.network.evaluate(classifier.model.weights, batch, None).loss
+    scores = classifier.score(names.where("id = 1")).first().scores
+    assert in_training == pytest.approx(-log_softmax(scores)[1])
+    endless = names.withColumn("name", F.repeat("name", 100))
+    assert all(np.abs(row.scores).max() < 1e5 for row in classifier.score(endless).collect())
+    assert all(row.mean_loss < 1e5 for row in writer.losses(endless).collect())
+
+
 def test_no_examples_leave_the_model_as_it_was(points, start):
     with Trainer(points.limit(0), ["id"], start, Schedule(Adam(), epochs=1)) as trainer:
         trainer.advance()
@@ -165,6 +225,31 @@ def test_a_word_of_one_language_comes_to_count_for_it(spark, either_way):
     )
 
 
+@pytest.mark.parametrize(
+    ("network", "schedule"),
+    [
+        (TRIGRAM, Schedule(GradientDescent(0.5), batch_size=128, sync_every=2, lanes=4)),
+        (CBOW, Schedule(Adam(0.01), epochs=2, lanes=3)),
+    ],
+    ids=["mini-batches", "whole table"],
+)
+def test_a_sharded_softmax_learns_what_a_broadcast_one_does(
+    spark, sample_dir, monkeypatch, network, schedule
+):
+    monkeypatch.setattr(sharded_softmax, "SHARD_WORDS", 100)
+    monkeypatch.setattr(words, "TILE_WORDS", 100)
+    monkeypatch.setattr(words, "TILE_CASES", 500)
+    texts, key, runs = tokenized(spark, f"{sample_dir}/../sf0.001", "passages"), ["doc_id"], []
+    for limit in (1 << 30, 1):
+        with settings(spark, {BROADCAST_BYTES_SETTING: limit}):
+            model, log = WordModel.fit(texts, key, network, schedule)
+            assert (model.model.vectors is None) == (limit > 1)
+            runs.append((tuples(log.select("loss")), sorted(tuples(model.score(texts, key)))))
+    for broadcast, sharded in zip(*runs):
+        assert len(sharded) > 1
+        assert np.array(sharded) == pytest.approx(np.array(broadcast), abs=1e-5)
+
+
 def test_word_model_beyond_the_broadcast_limit_learns_and_normalises(spark):
     cycle = [f"w{no % 12}" for no in range(400)]
     texts = spark.createDataFrame([(1, cycle)], "id bigint, tokens array<string>")
@@ -177,16 +262,20 @@ def test_word_model_beyond_the_broadcast_limit_learns_and_normalises(spark):
     assert shares[2] > 0.9
 
 
-def test_estimator_works_after_mllib_stages(points):
+def test_estimator_works_after_mllib_stages_and_is_saved_with_them(points, tmp_path):
     wide = points.select("id", "label", *(F.col("features")[i].alias(f"x{i}") for i in (0, 1)))
     schedule = Schedule(GradientDescent(0.1), epochs=10, batch_size=4)
     assembler = VectorAssembler(inputCols=["x0", "x1"], outputCol="features")
-    fitted = Pipeline(stages=[assembler, NetworkEstimator(LINE, schedule, ["id"])]).fit(wide)
+    Pipeline(stages=[assembler, NetworkEstimator(LINE, schedule, ["id"])]).save(f"{tmp_path}/plan")
+    Pipeline.load(f"{tmp_path}/plan").fit(wide).save(f"{tmp_path}/fitted")
+    fitted = PipelineModel.load(f"{tmp_path}/fitted")
     for label, scores in tuples(fitted.transform(wide).select("label", "scores")):
         assert scores == pytest.approx([label], abs=0.05)
 
 
-@pytest.mark.parametrize("fault", [{"epochs": -1}, {"batch_size": 0}, {"lanes": 0}])
+@pytest.mark.parametrize(
+    "fault", [{"epochs": -1}, {"batch_size": 0}, {"lanes": 0}, {"epochs": 1, "min_updates": 9}]
+)
 def test_senseless_schedules_are_refused(fault):
     with pytest.raises(ValueError):
         Schedule(Adam(), **fault)
