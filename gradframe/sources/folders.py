@@ -41,6 +41,10 @@ class Folder:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def size(self) -> int:
+        """The bytes of everything at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def qualified(self) -> str:
         """The path with its scheme, so that it means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
