@@ -28,6 +28,11 @@ class Piece(NamedTuple):
     source_end: int
     edits: int
 
+    def moved(self, here: int, there: int) -> Piece:
+        """The same piece, with that many more words before it in either text."""
+        source = self.source_start + there, self.source_end + there
+        return Piece(self.start + here, self.end + here, *source, self.edits)
+
 
 class PrefixMaximum:
     """A Fenwick tree that answers with the greatest entry before a place."""

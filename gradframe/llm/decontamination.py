@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.llm.ragged import joined, ranges
+from gradframe.llm.ragged import joined, ranges, struct_lists
 from gradframe.llm.stages import map_slices, row_identity, settle, text_bytes, without
 from gradframe.llm.words import PLAIN_WORD, Words
 from gradframe.operators.joins import lookup
@@ -68,10 +68,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         counts = np.maximum(sizes - width + 1, 1)
         shingles = words.shingles(width).view(np.int64)[ranges(starts, counts)]
         spelled = arrow.lists(words.strings(ranges(starts, sizes)), sizes)
-        windows = pa.StructArray.from_arrays(
-            [spelled, arrow.lists(shingles, counts)], ["words", "shingles"]
-        )
-        return [arrow.lists(windows, np.bincount(words.row[starts], minlength=len(rows)))]
+        windows = {"words": spelled, "shingles": arrow.lists(shingles, counts)}
+        return [struct_lists(windows, words.row[starts], len(rows))]
 
     ddl = "windows array<struct<words array<binary>, shingles array<bigint>>>"
     items = arrow.add_columns(benchmark.select("item_id", text_bytes()), kernel, ddl, drop=["text"])
@@ -110,10 +108,8 @@ def _probes(texts: DataFrame, wanted: ShingleFilter, window_words: int) -> DataF
         before = np.minimum(position, window_words - 1)
         sizes = before + np.minimum(words.remaining[places], window_words)
         around = arrow.lists(words.strings(ranges(places - before, sizes)), sizes)
-        probes = pa.StructArray.from_arrays(
-            [shingles, position, before, around], ["shingle", "position", "before", "around"]
-        )
-        return [words.counts, arrow.lists(probes, np.bincount(row, minlength=len(rows)))]
+        probes = {"shingle": shingles, "position": position, "before": before, "around": around}
+        return [words.counts, struct_lists(probes, row, len(rows))]
 
     probe = "shingle bigint, position int, before int, around array<binary>"
     ddl = f"n_words bigint, probes array<struct<{probe}>>"

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.llm.ragged import bounds_of, owners, ranges, run_bounds
+from gradframe.llm.ragged import bounds_of, owners, ranges, run_bounds, struct_lists
 from gradframe.llm.stages import row_identity, settle, text_bytes, without
 
 UNDETERMINED = "und"
@@ -218,12 +218,11 @@ class LanguageIdentifier:
         n_letters = np.bincount(rows, sizes, len(texts))
 
         names, origin = pa.array([*self.languages, UNDETERMINED]), letters.text_starts[row]
-        offsets = letters.starts[first] - origin, letters.ends[runs[1:] - 1] - origin
-        spans = pa.StructArray.from_arrays([*offsets, names.take(label)], ["start", "end", "lang"])
+        start, end = letters.starts[first] - origin, letters.ends[runs[1:] - 1] - origin
         return [
             names.take(np.where(n_letters > 0, support.argmax(axis=1), len(self.languages))),
             support.max(axis=1) / np.maximum(n_letters, 1),
-            arrow.lists(spans, np.bincount(row, minlength=len(texts))),
+            struct_lists({"start": start, "end": end, "lang": names.take(label)}, row, len(texts)),
         ]
 
     def identify(self, docs: DataFrame, switch_penalty: float = 12.0) -> DataFrame:

@@ -3,143 +3,45 @@
 Every seed is joined to its first occurrence in the corpus, so a passage in a million documents
 gives a million matches and not their pairs. Each document chains its matches, and only the words
 around a chain are fetched from the two texts to align it.
+
+A passage can hide behind earlier fragments of it, which draw all its seeds. So where matched seeds
+lie close together and the aligned text doesn't explain them, every run of a passage's length is
+joined to its own first occurrence as well. No exact repeat of that length is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import pairwise, product
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.llm.chaining import Anchor, align, chains
-from gradframe.llm.ragged import bounds_of, owners, pack, ranges, run_bounds
+from gradframe.llm.passage_kernels import ALIGNED, CHAINS, EXCERPTS, SEEDS, Chaining, cut_excerpts
+from gradframe.llm.ragged import owners
 from gradframe.llm.stages import map_groups, map_slices, settle, text_bytes
 from gradframe.llm.words import SPACED_WORD, Words
 from gradframe.operators.numbering import ROW_BITS
 from gradframe.runtime import large, task_count
 
-PASSAGES = (
-    "doc_id bigint, text_hash bigint, source_id bigint, source_hash bigint, "
-    "start int, end int, source_start int, source_end int, edits int"
-)
-EXCERPTS = (
-    "chain bigint, doc_id bigint, text_hash bigint, start int, anchors array<int>, words binary"
-)
-
-
-def _over_windows(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
-    """The minimum or maximum of the ``width`` values from each place on."""
-    values, covered = values.copy(), 1
-    while covered < width:
-        shift = min(covered, width - covered)
-        values[:-shift] = pick(values[:-shift], values[shift:])
-        covered += shift
-    return values
-
+TEXT_PAIR = ("doc_id", "text_hash", "source_id", "source_hash")
 
-def _columns(rows: list[tuple], count: int) -> list[list]:
-    return [[row[at] for row in rows] for at in range(count)]
 
-
-@dataclass(frozen=True)
-class Chaining:
-    """What counts as a repeated passage, and how it is found.
-
-    Of every ``window`` consecutive runs of ``seed_words`` words, the one with the smallest hash is
-    a seed, so texts that share ``seed_words + window - 1`` words share a seed. A chain is a passage
-    if ``min_words`` of its words align; an alignment has fewer than one edit in four words.
-    """
-
-    min_words: int = 50
-    seed_words: int = 8
-    window: int = 16
-    gap_cost: float = 0.05
-    max_gap: int = 96
-
-    def seeds(self, rows: pa.RecordBatch) -> list[arrow.Values]:
-        """The seeds of a slice of documents: hash, ``doc_id`` and position."""
-        words = Words(rows["text"], SPACED_WORD)
-        hashes = words.shingles(self.seed_words)
-        whole = words.remaining >= self.seed_words + self.window - 1
-        least = _over_windows(hashes, self.window, np.minimum) * whole
-        places = np.flatnonzero(hashes == _over_windows(least[::-1], self.window, np.maximum)[::-1])
-        # In a text that repeats itself every place ties, and one per window is enough.
-        cell = words.position[places] // self.window
-        places = places[run_bounds(hashes[places], words.row[places], cell)[:-1]]
-        ids = rows["doc_id"].take(words.row[places])
-        return [hashes[places].view(np.int64), ids, words.position[places]]
-
-    def chain(self, matches: pa.RecordBatch, _: np.ndarray) -> list[list]:
-        """Chain whole documents' matches: both ids, the anchors, and the words to fetch of both."""
-        columns = np.stack([arrow.flat(column) for column in matches.columns])
-        doc, source, here, there = columns[:, np.lexsort(columns[2::-1])]
-        apart = np.cumsum(np.diff(here, prepend=0) > self.window)
-        runs = run_bounds(doc, source, here - there, apart)
-        first, last = runs[:-1], runs[1:] - 1
-        anchors = np.column_stack([here[first], there[first], here[last] - here[first]]).tolist()
-        found, margin = [], self.min_words + self.window
-        for start, end in pairwise(run_bounds(doc[first], source[first])):
-            ids = doc[first[start]], source[first[start]]
-            own = [Anchor(*anchor) for anchor in anchors[start:end]]
-            for chain in chains(own, self.seed_words, self.gap_cost, self.max_gap):
-                starts = [max(at - margin, 0) for at in chain[0][:2]]
-                ends = [at + chain[-1].reach + margin for at in chain[-1][:2]]
-                flat = [value for anchor in chain for value in anchor]
-                found.append((*ids, flat, *starts, *ends))
-        return _columns(found, 7)
-
-    def align(self, excerpts: pa.RecordBatch, bounds: np.ndarray) -> list[list]:
-        """Align the two excerpts of each chain; rows of ``PASSAGES`` for those long enough."""
-        rows, found = excerpts.to_pylist(), []
-        for start, end in pairwise(bounds):
-            sides = {(row["doc_id"], row["text_hash"]): row for row in rows[start:end]}.values()
-            for own, source in product(sides, sides):
-                if own["anchors"] and not source["anchors"]:
-                    names = own["doc_id"], own["text_hash"], source["doc_id"], source["text_hash"]
-                    found += [(*names, *piece) for piece in self._pieces(own, source)]
-        return _columns(found, 9)
-
-    def _pieces(self, own: dict, source: dict) -> list[list[int]]:
-        origin, source_origin = own["start"], source["start"]
-        anchors = (np.reshape(own["anchors"], (-1, 3)) - [origin, source_origin, 0]).tolist()
-        texts = (np.frombuffer(side["words"], np.uint32).tolist() for side in (own, source))
-        pieces = [p for p in align(*texts, anchors) if p.end - p.start >= self.seed_words]
-        if sum(piece.end - piece.start for piece in pieces) < self.min_words:
-            return []
-        return np.add(pieces, [origin, origin, source_origin, source_origin, 0]).tolist()
+def _with_first(seeds: DataFrame) -> DataFrame:
+    """The later occurrences of each ``seed`` that several documents have, with its ``first``."""
+    place = F.struct(*seeds.drop("seed").columns)
+    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
+    firsts = settle(firsts.where("first.doc_id < last").drop("last"))
+    return seeds.join(large(firsts), "seed").where(place > F.col("first"))
 
 
 def _chains(texts: DataFrame, method: Chaining) -> DataFrame:
-    seeds = map_slices(texts.drop("text_hash"), method.seeds, "seed bigint, doc_id bigint, at int")
-    firsts = seeds.groupBy("seed").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")
-    )
-    firsts = settle(firsts.where("first.doc_id < last").drop("last"))
-    matches = seeds.join(large(firsts), "seed").where("doc_id > first.doc_id")
-    matches = matches.selectExpr("doc_id", "first.doc_id AS source_id", "at", "first.at AS there")
-    ddl = (
-        "doc_id bigint, source_id bigint, anchors array<int>, "
-        "start int, source_start int, end int, source_end int"
-    )
-    found = map_groups(matches, ["doc_id"], method.chain, ddl, task_count(texts.sparkSession))
+    matches = _with_first(map_slices(texts.drop("text_hash"), method.seeds, SEEDS))
+    matches = matches.selectExpr("doc_id", "at", "first.doc_id AS source_id", "first.at AS there")
+    found = map_groups(matches, ["doc_id"], method.chain, CHAINS, task_count(texts.sparkSession))
     return settle(found.withColumn("chain", F.monotonically_increasing_id()))
 
 
-def _cut_excerpts(rows: pa.RecordBatch) -> list[arrow.Values]:
-    words, row = Words(rows["text"], SPACED_WORD), owners(arrow.lengths(rows["wanted"]))
-    chain, start, end, anchors = rows["wanted"].flatten().flatten()
-    sizes = np.maximum(np.minimum(arrow.flat(end), words.counts[row]) - arrow.flat(start), 0)
-    hashes = words.hashes.astype(np.uint32)[ranges(words.bounds[row] + arrow.flat(start), sizes)]
-    names = rows["doc_id"].take(row), rows["text_hash"].take(row)
-    return [chain, *names, start, anchors, pack(hashes, bounds_of(sizes))]
-
-
 def _excerpts(found: DataFrame, texts: DataFrame) -> DataFrame:
     """The hashed words around each chain in both of its texts; the later one has the anchors."""
     own = found.select("doc_id", "chain", "start", "end", "anchors")
@@ -148,24 +50,39 @@ def _excerpts(found: DataFrame, texts: DataFrame) -> DataFrame:
     # others repeat is asked once per partition, and no list outgrows a partition.
     lists = own.union(source).groupBy("doc_id", F.shiftright("chain", ROW_BITS).alias("partition"))
     lists = lists.agg(F.collect_list(F.struct(*own.columns[1:])).alias("wanted"))
-    return map_slices(lists.join(large(texts), "doc_id"), _cut_excerpts, EXCERPTS)
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    text_hash = F.xxhash64("text").alias("text_hash")
-    return docs.select(F.col("doc_id").cast("bigint"), text_hash, text_bytes())
+    return map_slices(lists.join(large(texts), "doc_id"), cut_excerpts, EXCERPTS)
+
+
+def _hidden_repeats(runs: DataFrame, length: int) -> DataFrame:
+    """The unexplained runs that an earlier document has too, neighbouring ones joined up."""
+    matches = _with_first(runs).where("doc_id > first.doc_id")
+    matches = matches.selectExpr(
+        "doc_id", "text_hash", "first.doc_id", "first.text_hash", "first.at - at", "at"
+    ).toDF(*TEXT_PAIR, "shift", "at")
+    diagonal = Window.partitionBy(*TEXT_PAIR, "shift").orderBy("at")
+    return (
+        matches.withColumn("island", F.col("at") - F.dense_rank().over(diagonal))
+        .groupBy(*TEXT_PAIR, "shift", "island")
+        .agg(F.min("at").alias("start"), (F.max("at") + length).alias("end"))
+        .selectExpr(*TEXT_PAIR, "start", "end", "start + shift", "end + shift", "0")
+    )
 
 
 def repeated_passages(docs: DataFrame, method: Chaining = Chaining()) -> DataFrame:
     """The aligned pieces of every passage that a document repeats from one with a smaller id.
 
-    Returns the columns of ``PASSAGES``. Positions count words from 0 and ends are excluded. A
-    passage is found if one of its seeds first occurs in a document that holds the passage. Repeats
-    within a document don't count. :func:`remove_repeated_passages` says how odd rows are treated.
+    Returns the ids and text hashes of ``TEXT_PAIR``, ``start``, ``end``, ``source_start``,
+    ``source_end`` and ``edits``. Positions count words from 0 and ends are excluded. Repeats within
+    a document don't count. :func:`remove_repeated_passages` says how odd rows are treated.
     """
-    texts = _texts(docs).where("doc_id IS NOT NULL")
-    excerpts = _excerpts(_chains(texts, method), texts)
-    return map_groups(excerpts, ["chain"], method.align, PASSAGES, task_count(docs.sparkSession))
+    texts = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text_bytes()
+    )
+    excerpts, tasks = _excerpts(_chains(texts, method), texts), task_count(docs.sparkSession)
+    aligned = settle(map_groups(excerpts, ["chain"], method.align, ALIGNED, tasks))
+    unexplained = aligned.select("doc_id", "text_hash", F.inline("unexplained"))
+    pieces = aligned.where("doc_id > source_id").select(*TEXT_PAIR, F.inline("pieces"))
+    return pieces.union(_hidden_repeats(unexplained, method.min_words))
 
 
 def _strike_out(rows: pa.RecordBatch) -> list[arrow.Values]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+from gradframe import arrow
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each list of the given size begins, and where the last one ends."""
@@ -36,6 +38,12 @@ def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *parts])
 
 
+def struct_lists(fields: Mapping[str, arrow.Values], owner: np.ndarray, count: int) -> pa.Array:
+    """``count`` lists of structs, from their fields and the ascending number of their list."""
+    structs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return arrow.lists(structs, np.bincount(owner, minlength=count))
+
+
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each list as one byte string, which Spark moves without touching its elements."""
     values = np.ascontiguousarray(values)

@@ -35,12 +35,14 @@ def test_runs_of_one_role_are_merged_and_masked(spark):
 
 def test_round_trip_of_the_sample_and_of_hostile_turns(spark, sample_dir):
     chance = random.Random(0)
-    atoms = ["</turn>\n", "<turn><role>", "</role>", "<next/>", "&", "lt;", "&amp;", "\\", "﻿", "😀"]
+    atoms = ["</turn>\n", "<turn><role>", "</role>", "<next/>"]
+    atoms += ["&", "lt;", "&amp;", "\\", "\ufeff", "😀"]
     roles = ["user", "assistant", "assistant", None, "", "</role>"]
     rows = [tuple(row.values()) for row in stored_rows(sample_dir, "conversations")]
     for _ in range(600):
         text = "".join(chance.choices(atoms, k=chance.randint(0, 5))) or None
-        rows.append((-chance.randint(1, 60), chance.choice([None, *range(6)]), chance.choice(roles), text))
+        conv_id, turn = -chance.randint(1, 60), chance.choice([None, *range(6)])
+        rows.append((conv_id, turn, chance.choice(roles), text))
     rows += rows[-50:] + [(-99, 0, "assistant", "é<" * 500_000)]
     rows += [(-100, turn, roles[turn % 3], f"é{turn}") for turn in range(30_000)]
     result = conversation_digests(with_columns(table(spark, rows, TURNS), "turns", "segment"))
@@ -51,7 +53,8 @@ def test_round_trip_of_the_sample_and_of_hostile_turns(spark, sample_dir):
 def test_segments_split_a_long_conversation(spark):
     rows = [(None, turn, ["user", "assistant"][turn % 2], str(turn)) for turn in range(10)]
     turns = table(spark, rows, TURNS)
-    parts = sorted(tuples(format_conversations(turns, segment_turns=4).select("segment", "formatted")))
+    segments = format_conversations(turns, segment_turns=4)
+    parts = sorted(tuples(segments.select("segment", "formatted")))
     assert [segment for segment, _ in parts] == [0, 1, 2]
     assert "".join(text for _, text in parts) == format_conversations(turns).first().formatted
 

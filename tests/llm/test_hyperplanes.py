@@ -29,7 +29,8 @@ def test_sample_matches_brute_force(spark, sample_dir):
 def test_crowded_buckets_and_copies_count_every_link_once(spark):
     random = np.random.default_rng(1)
     cloud = random.normal(size=32) + 0.3 * random.normal(size=(150, 32))
-    vectors = random.permutation([*cloud, *cloud[:5], *[cloud[0]] * 40, *random.normal(size=(99, 32))])
+    others = random.normal(size=(99, 32))
+    vectors = random.permutation([*cloud, *cloud[:5], *[cloud[0]] * 40, *others])
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
     result = near_duplicate_vectors(rows, recall=1 - 1e-7, block_size=16)
     assert_rows(result, by_brute_force(vectors))

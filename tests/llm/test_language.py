@@ -41,7 +41,8 @@ def test_paths_are_as_good_as_the_best_of_all():
     for start, size in zip(bounds, sizes):
 
         def value(path):
-            return sum(scores[start + np.arange(size), list(path)]) - 0.8 * np.count_nonzero(np.diff(path))
+            changes = np.count_nonzero(np.diff(path))
+            return sum(scores[start + np.arange(size), list(path)]) - 0.8 * changes
 
         best = max(map(value, product(range(3), repeat=size)))
         assert value(labels[start : start + size]) == pytest.approx(best)

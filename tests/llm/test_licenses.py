@@ -23,7 +23,8 @@ def by_brute_force(text, templates, min_percent=80, stride=48):
             block = tokens[start : start + 2 * stride]
             if 100 * len(common := wanted.intersection(block)) >= min_percent * len(wanted):
                 places = [at for at, token in enumerate(block, start) if token in wanted]
-                notices.add((places[0], places[-1] + 2, template.label, False, len(common) / len(wanted)))
+                containment = len(common) / len(wanted)
+                notices.add((places[0], places[-1] + 2, template.label, False, containment))
     return len(words), sorted(notices)
 
 

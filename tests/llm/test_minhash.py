@@ -65,7 +65,8 @@ def test_threshold_short_blank_and_very_long_texts(spark):
     other = made_up_words(104, 3)
     texts = [words, words[:79], other, other[:78], long, edited(long, 500, 4)]
     texts = [" ".join(words) for words in texts]
-    texts += [None, "", " \t\n", "", "One two", "one\tTWO ", "two one", "É", "é", "a " * 99, "a " * 5]
+    texts += [None, "", " \t\n", "", "One two", "one\tTWO ", "two one"]
+    texts += ["É", "é", "a " * 99, "a " * 5]
     rows = list(enumerate(texts))
     assert_rows(near_duplicates(table(spark, rows)), by_brute_force(rows))
 

@@ -42,7 +42,8 @@ def test_sample_meets_its_targets_on_any_number_of_partitions(spark, sample_dir)
     docs = {row["doc_id"]: row for row in stored_rows(sample_dir, "documents")}
     result = queries.source_mix(spark, sample_dir)
     rows = tuples(result)
-    assert {row[0]: row[1] for row in rows} == {n: len(spaced_words(d["text"])) for n, d in docs.items()}
+    sizes = [(doc_id, len(spaced_words(doc["text"]))) for doc_id, doc in docs.items()]
+    assert_rows([row[:2] for row in rows], sizes)
     assert_meets_targets([(docs[row[0]]["source"], *row[1:5]) for row in rows])
     assert_no_python(result)
     assert "SinglePartition" not in plan_of(result)
@@ -64,7 +65,7 @@ def test_the_mix_follows_the_schedules_through_training(spark):
 
 def test_odd_rows_and_a_cascade_of_caps(spark):
     rows = [(1, None, "a b c"), (None, "b", None), (None, "B", " "), (2, "é", "x " * 300_000)]
-    rows += 3 * [(3, "", "x y")] + [(n, "😀￿"[n % 2], "w " * 9000 * n) for n in range(4, 9)]
+    rows += 3 * [(3, "", "x y")] + [(n, "😀\uffff"[n % 2], "w " * 9000 * n) for n in range(4, 9)]
     docs = table(spark, rows, "doc_id bigint, source string, text string")
     docs = with_columns(docs, "size", "Target", "reads", "cell", "turn", "epoch", "a.b")
     plan = plan_mix(with_sizes(docs).drop("text"))

@@ -31,21 +31,41 @@ def test_alignment_crosses_small_edits_and_stops_at_unrelated_words():
     assert align(text, source, [Anchor(5, 13, 0)]) == [(2, len(text) - 1, 10, 90, 4)]
 
 
-def test_sample_loses_its_repeated_windows_and_nothing_unrelated(spark, sample_dir):
-    result = {row.doc_id: row for row in queries.documents_without_repeats(spark, sample_dir).collect()}
-    long_seen, short_seen, repeated, missed = set(), set(), 0, 0
-    for row in sorted(stored_rows(sample_dir, "documents"), key=lambda row: row["doc_id"]):
-        words, found = spaced_words(row["text"]), result[row["doc_id"]]
-        long, short = ([hash(tuple(words[at : at + n])) for at in range(len(words) - n + 1)] for n in (50, 8))
-        expected = {at + n for at, window in enumerate(long) if window in long_seen for n in range(50)}
+def assert_loses_repeated_runs_and_nothing_unrelated(rows, cleaned):
+    result = {row.doc_id: row for row in cleaned.collect()}
+    long_seen, short_seen = set(), set()
+    for doc_id, text in sorted(rows):
+        words, found = spaced_words(text), result[doc_id]
+        long, short = (
+            [hash(tuple(words[at : at + n])) for at in range(len(words) - n + 1)] for n in (50, 8)
+        )
+        repeated = {at + n for at, run in enumerate(long) if run in long_seen for n in range(50)}
         removed = {at for start, end in found.removed_spans for at in range(start, end)}
-        assert removed or not expected
+        assert repeated <= removed
         assert not removed or short_seen.intersection(short)
         assert spaced_words(found.text) == [w for at, w in enumerate(words) if at not in removed]
-        repeated, missed = repeated + len(expected), missed + len(expected - removed)
         long_seen.update(long)
         short_seen.update(short)
-    assert repeated and not missed
+    assert any(row.removed_words for row in result.values())
+
+
+def test_sample_against_brute_force(spark, sample_dir):
+    rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
+    cleaned = queries.documents_without_repeats(spark, sample_dir)
+    assert_loses_repeated_runs_and_nothing_unrelated(rows, cleaned)
+
+
+def test_no_exact_repeat_hides_behind_earlier_fragments_of_it(spark):
+    chance = random.Random(0)
+    lines = [made_up_words(size, size) for size in (1, 3, 9, 14, 22, 30, 41, 49)]
+    lines += [lines[0] * 30, lines[1] * 9]
+    texts = [[*made_up_words(30, 100 + n), *line] for n, line in enumerate(lines)]
+    for n in range(300):
+        parts = chance.choices([*lines, made_up_words(2, 200 + n)], k=chance.randint(2, 9))
+        texts.append([word for part in parts for word in part])
+    rows = list(enumerate(map(" ".join, texts)))
+    cleaned = remove_repeated_passages(table(spark, rows))
+    assert_loses_repeated_runs_and_nothing_unrelated(rows, cleaned)
 
 
 def test_planted_passages(spark):
@@ -72,7 +92,8 @@ def test_planted_passages(spark):
 def test_odd_rows(spark):
     text, long = (" ".join(made_up_words(size, size)) for size in (60, 200_000))
     rows = [(1, text), (1, text), (1, "other"), (2, f"É {text}\n!"), (2, f"É {text}\n!"), (2, "x")]
-    rows += [(None, text), (3, None), (4, ""), (5, long), (6, long), (7, "a " * 999), (8, "A " * 500)]
+    rows += [(None, text), (3, None), (4, ""), (5, long), (6, long)]
+    rows += [(7, "a " * 999), (8, "A " * 500)]
     result = remove_repeated_passages(with_columns(table(spark, rows), "marks", "text_hash"))
     expected = [(1, 0, text), (1, 0, text), (1, 0, "other"), (2, 60, "É \n!"), (2, 60, "É \n!")]
     expected += [(2, 0, "x"), (None, 0, text), (3, 0, None), (4, 0, ""), (5, 0, long)]

@@ -55,7 +55,8 @@ def test_sample_matches_the_plain_patterns(spark, sample_dir):
 
 def test_linear_time_patterns_agree_with_the_plain_ones_on_random_texts(spark):
     chance = random.Random(0)
-    atoms = [*"a_@.+- ()😀\n1", "255", "256", "007.", "1.2.", "x@y.z", "+49 30 ", "4111 1111 ", "0000"]
+    atoms = [*"a_@.+- ()😀\n1", "255", "256", "007.", "1.2."]
+    atoms += ["x@y.z", "+49 30 ", "4111 1111 ", "0000"]
     rows = [(n, "".join(chance.choices(atoms, k=40))) for n in range(1500)]
     found = {
         doc_id: [(span["kind"], span["start"], span["end"]) for span in spans if span["base"]]
@@ -67,7 +68,7 @@ def test_linear_time_patterns_agree_with_the_plain_ones_on_random_texts(spark):
 
 def test_votes_add_spans_and_leave_lookalikes(spark):
     changed = {
-        "﻿😀 to jo@mail.example, jo [at] mail [dot] example!": "﻿😀 to [EMAIL], [EMAIL]!",
+        "\ufeff😀 to jo@mail.example, jo [at] mail [dot] example!": "\ufeff😀 to [EMAIL], [EMAIL]!",
         "Ask Mr. Zorblat Quux or Maria Vantongeren.": "Ask Mr. [PERSON] or [PERSON].",
         "call (202) 555-0143 or +1 (202) 555-0143": "call [PHONE] or [PHONE]",
         "+1 (202) 555-0143 4111111111111111": "+1 [PHONE] [CARD]",
@@ -92,7 +93,8 @@ def test_expectation_maximisation_recovers_reliabilities():
     chance, truth = np.random.default_rng(0), np.array([0.95, 0.6, 0.8])
     labels = np.where(chance.random((40_000, 1)) < 0.25, 1, -1)
     votes = np.where(chance.random((40_000, 3)) < truth, labels, -labels)
-    patterns, counts = np.unique(votes * (chance.random(votes.shape) < 0.8), axis=0, return_counts=True)
+    votes *= chance.random(votes.shape) < 0.8
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     estimate, _ = estimate_reliabilities(patterns, counts, np.zeros(len(counts), bool))
     assert estimate == pytest.approx(truth, abs=0.02)
 

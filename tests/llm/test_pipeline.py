@@ -17,7 +17,8 @@ def run_on(spark, folder, texts, items):
         {"doc_id": n, "text": text, "lang": "en", "source": ["a", None][n % 2]} for n, text in texts
     ]
     pq.write_table(pa.Table.from_pylist(rows, SCHEMA), folder / "documents.parquet")
-    pq.write_table(pa.table({"item_id": range(len(items)), "text": items}), folder / "benchmark.parquet")
+    benchmark = pa.table({"item_id": range(len(items)), "text": items})
+    pq.write_table(benchmark, folder / "benchmark.parquet")
     return corpus_pipeline.run(spark, str(folder), str(folder / "out"))
 
 
@@ -28,7 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts = [*enumerate(map(" ".join, texts)), (0, " ".join(clean)), (5, None)]
     order = run_on(spark, tmp_path, texts, [" ".join(leaking[50:60])]).collect()
 
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names[:-1]]
     assert all(stage.columns == SCHEMA.names for stage in stages)
     kept = [sorted(row[0] for row in tuples(stage)) for stage in stages]
     assert kept == [[0, 0, 1, 2, 3], [0, 2, 3], [0, 3], [0, 3]]
