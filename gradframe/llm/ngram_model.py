@@ -159,7 +159,7 @@ class NgramModel:
         if order < 2 or not 0 < discount < 1:
             raise ValueError("the order is at least 2, and the discount lies between 0 and 1")
         spark, texts = docs.sparkSession, docs.select(text_bytes())
-        folder = "{}/{}".format(*Folder(spark, folder or scratch_path(spark, "ngrams")).split())
+        folder = Folder(spark, folder or scratch_path(spark, "ngrams")).qualified()
         shards, frequent = _plan_shards(texts, order, shard_tokens)
         shared = spark.sparkContext.broadcast(_count_frequent(texts, order, frequent))
         layout, schema = Layout(order, discount, shards), arrow.arrow_schema(SHARD)
@@ -185,7 +185,7 @@ class NgramModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
         """The model that :meth:`fit` stored in ``folder``."""
-        folder = "{}/{}".format(*Folder(spark, folder).split())
+        folder = Folder(spark, folder).qualified()
         layout = Layout(*spark.read.schema(LAYOUT).parquet(f"{folder}/layout").first())
         shards = spark.read.schema(SHARD).parquet(f"{folder}/shards")
         tokens, words = shards.agg(F.sum("tokens"), F.sum("words")).first()

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from gradframe.llm.ragged import bounds_of
+from gradframe.sources.files import file_system
 
 # Code c stands for 10 ** -(c / 68) ** 2, which is finest near 1. The last code stands for 0.
 CODE_SCALE = 68
@@ -107,14 +108,14 @@ def write_trie(
     """Store the first words with their counts, the numbering of later words, and the levels."""
     parts = [EliasFano.encode(values) for values in (roots, bounds_of(counts), vocabulary)]
     parts += [part for level in levels for part in level.parts()]
-    batch, (store, path) = pa.record_batch({"part": parts}), fs.FileSystem.from_uri(uri)
+    batch, (store, path) = pa.record_batch({"part": parts}), file_system(uri)
     with store.open_output_stream(path) as file, pa.ipc.new_file(file, batch.schema) as writer:
         writer.write(batch)
 
 
 def _map_parts(uri: str) -> list[pa.Buffer]:
     """Memory-map a shard's file, unless its store is remote and must be read."""
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = file_system(uri)
     mounted = isinstance(store, fs.LocalFileSystem)
     with pa.memory_map(path) if mounted else store.open_input_file(path) as file:
         return [part.as_buffer() for part in pa.ipc.open_file(file).get_batch(0)["part"]]

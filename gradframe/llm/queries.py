@@ -16,12 +16,15 @@ from gradframe.llm.ngram_model import NgramModel
 from gradframe.llm.passages import remove_repeated_passages
 from gradframe.llm.pii import find_personal_data
 from gradframe.llm.stages import settle
+from gradframe.sources.files import split_bytes
+from gradframe.sources.folders import Folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A whole table. One that is a single file is dealt over all cores."""
-    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
-    if len(rows.inputFiles()) == 1:
+    """A whole table. One that is a single small file is dealt over all cores."""
+    path = f"{data_dir}/{table}.parquet"
+    rows = spark.read.parquet(path)
+    if len(rows.inputFiles()) == 1 and Folder(spark, path).size() <= split_bytes(spark):
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 
