@@ -17,6 +17,7 @@ from gradframe.llm.spans import pieces, running, span
 
 OPEN, ROLE_END, NEXT, CLOSE = "<turn><role>", "</role>", "<next/>", "</turn>\n"
 ENTITIES = (("&", "&amp;"), ("<", "&lt;"))
+SEGMENT_TURNS = 4096
 
 
 def _escape(text: Column) -> Column:
@@ -58,30 +59,33 @@ def _loss_spans(turns: Column, trained_roles: Sequence[str]) -> Column:
     return F.array_compact(F.zip_with(turns, ends, locate))
 
 
+def segment_number(segment_turns: int = SEGMENT_TURNS) -> Column:
+    """The part of its conversation that a ``turn`` belongs to; null for one without a number."""
+    return F.floor(F.col("turn") / segment_turns).alias("segment")
+
+
 def format_conversations(
     rows: DataFrame,
     trained_roles: Sequence[str] = ("assistant",),
-    segment_turns: int | None = None,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """One training text per conversation, from rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
     Returns ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``, which cover the texts of
-    the trained roles and no mark. With ``segment_turns``, a conversation is cut into segments of
-    that many turn numbers, each formatted in a task of its own; otherwise ``segment`` is 0.
+    the trained roles and no mark. A conversation whose turn numbers pass ``segment_turns`` goes on
+    in further segments, so that no task has to hold all of an endless one.
 
-    A null role or text is empty, and texts of any length stay whole. Turns without a number come
-    last; ties are ordered by role and text, and repeated rows all appear. Rows with a null
+    A null role or text is empty, and texts of any length stay whole. Turns without a number form a
+    last segment; ties are ordered by role and text, and repeated rows all appear. Rows with a null
     ``conv_id`` form one conversation. Other columns are ignored. No rows give no conversations.
     """
-    segment = F.floor(F.col("turn") / segment_turns) if segment_turns else F.lit(0).cast("bigint")
-    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
     escaped = F.transform(
-        F.sort_array(F.collect_list(turn)),
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))),
         lambda row: F.struct(*(_escape(row[name]).alias(name) for name in ("role", "text"))),
     )
     turns = F.col("turns")
     return (
-        rows.select("conv_id", segment.alias("segment"), "turn", "role", "text")
+        rows.select("conv_id", segment_number(segment_turns), "turn", "role", "text")
         .fillna("", ["role", "text"])
         .groupBy("conv_id", "segment")
         .agg(escaped.alias("turns"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradframe.llm.chat import format_conversations, loss_text, parse_turns
 from gradframe.llm.decontamination import find_contamination
 from gradframe.llm.hyperplanes import near_duplicate_vectors
 from gradframe.llm.language import LanguageIdentifier
@@ -87,23 +86,6 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the loss mask that are read back."""
-    formatted = F.col("formatted")
-    read_back = format_conversations(turns).withColumns(
-        {"turns": parse_turns(formatted), "loss": loss_text(formatted, F.col("loss_spans"))}
-    )
-    lines = F.transform("turns", lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
-    )
-
-
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, under a model from which a fifth were held out."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(5, 1)

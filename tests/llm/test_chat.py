@@ -7,7 +7,7 @@ import random
 from itertools import groupby
 
 from gradframe.llm.chat import format_conversations
-from gradframe.llm.queries import conversation_digests
+from gradframe.llm.chat_digests import conversation_digests
 from tests.llm.support import assert_no_python, table, with_columns
 from tests.support.frames import assert_rows, stored_rows, tuples
 
@@ -45,9 +45,9 @@ def test_round_trip_of_the_sample_and_of_hostile_turns(spark, sample_dir):
         rows.append((conv_id, turn, chance.choice(roles), text))
     rows += rows[-50:] + [(-99, 0, "assistant", "é<" * 500_000)]
     rows += [(-100, turn, roles[turn % 3], f"é{turn}") for turn in range(30_000)]
-    result = conversation_digests(with_columns(table(spark, rows, TURNS), "turns", "segment"))
-    assert_rows(result.drop("formatted_chars"), expected_digests(rows))
-    assert_no_python(result)
+    turns = with_columns(table(spark, rows, TURNS), "turns", "segment", "key", "row")
+    assert_rows(conversation_digests(turns).drop("formatted_chars"), expected_digests(rows))
+    assert_no_python(format_conversations(turns))
 
 
 def test_segments_split_a_long_conversation(spark):
