@@ -61,6 +61,26 @@ def sliding(items: ColumnOrName, width: int) -> Column:
     return F.arrays_zip(*(F.slice(items, shift + 1, count) for shift in range(width)))
 
 
+def value_counts(items: ColumnOrName) -> Column:
+    """The distinct elements of a list, each as a struct of its ``value`` and its count ``n``."""
+
+    def runs(ordered: Column, starts: Column) -> Column:
+        ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(ordered))
+        return F.zip_with(
+            starts,
+            F.slice(ends, 1, F.size(starts)).cast("array<bigint>"),
+            lambda start, end: F.struct(ordered[start].alias("value"), (end - start).alias("n")),
+        )
+
+    def count(ordered: Column) -> Column:
+        def is_new(at: Column) -> Column:
+            return (at == 0) | ~ordered[at].eqNullSafe(ordered[at - 1])
+
+        return let(F.filter(indices(F.size(ordered)), is_new), lambda starts: runs(ordered, starts))
+
+    return let(F.sort_array(items), count)
+
+
 def collect_in_order(value: ColumnOrName, order: ColumnOrName) -> Column:
     """Aggregate a bounded group into the list of its values, nulls included, by ``order``."""
     entry = F.struct(column(order).alias("order"), column(value).alias("value"))

@@ -58,13 +58,14 @@ def classify_names(
     classifier, log = NameClassifier.fit(known, NAME_KEY, schedule)
     _write_training(classifier, log, output)
 
+    asked = requests.select(ascii_fold("name").alias("name")).where(F.col("name") != "")
+    ranked = rank_names(known.select("name").union(asked), classifier, output)
+
     draws = balanced_sample(known, NAME_KEY, "category", CONFUSION_DRAWS, schedule.seed)
-    drawn = scatter(draws, ["draw_no"]).select(F.col("category").alias("actual"), "name")
-    judged = classifier.classify(drawn)
+    drawn = F.broadcast(draws.select(F.col("category").alias("actual"), "name"))
+    judged = ranked.where("rank = 1").withColumnRenamed("category", "predicted").join(drawn, "name")
     write_table(confusion_matrix(judged, classifier.categories), f"{output}/confusion")
-
-    asked = requests.select(ascii_fold("name").alias("name")).where(F.col("name") != "")
-    return rank_names(known.select("name").union(asked), classifier, output)
+    return ranked
 
 
 def rank_names(named: DataFrame, classifier: NameClassifier, output: str) -> DataFrame:

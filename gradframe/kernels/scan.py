@@ -66,7 +66,7 @@ def scan_slab(
     """Lateness and state of each row, and where the slab's last sequence then stands.
 
     Sequences begin at the rows ``heads``. The first continues from ``carried``, if given, and any
-    may continue from the columns ``_last_step`` and ``_state``.
+    may begin with a row that is no new step but holds the ``_state`` after that one.
     """
     run = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(slab)))
     start = np.tile(recurrence.start, (len(heads), 1))
@@ -76,7 +76,7 @@ def scan_slab(
         if resumed.any():
             stored = slab.take(heads[resumed])
             start[resumed] = arrow.matrix(stored["_state"])
-            floor[resumed] = arrow.flat(stored["_last_step"])
+            floor[resumed] = arrow.flat(stored["step"])
     if carried is not None:
         start[0] = carried.state
         floor[0] = max([carried.last_step, *floor[:1].compressed()])
@@ -90,7 +90,7 @@ def scan_slab(
     states = start[run]
     if not late.all():
         lengths = np.bincount(run[~late], minlength=len(heads))
-        x = arrow.matrix(slab["x"])[~late]
+        x = arrow.matrix(slab["x"].filter(~late))
         states[~late] = _unroll_in_segments(recurrence, x, lengths, start)
     last_taken = np.flatnonzero(~late).max(initial=heads[-1])
     return late, states, Progress(max([highest[-1], *floor[-1:].compressed()]), states[last_taken])

@@ -26,7 +26,6 @@ from pyspark.sql.types import StructType
 from gradframe import arrow
 from gradframe.functions.arrays import constant
 from gradframe.kernels.scan import GUESSING_PASSES, Progress, Recurrence, same_state, scan_slab
-from gradframe.operators.joins import lookup
 from gradframe.operators.numbering import ROW_BITS, SLOT, part_number, sort_into_parts
 from gradframe.runtime import task_count
 
@@ -142,12 +141,14 @@ def _settle_entries(
 def sort_sequences(
     steps: DataFrame, order: Sequence[str] = ("step",), stored: DataFrame | None = None
 ) -> DataFrame:
-    """Lay steps out for :func:`scan_sequences`, to resume from ``stored`` final states if given."""
+    """Lay steps out for :func:`scan_sequences`, to resume from ``stored`` final states if given.
+
+    A stored state is not joined to the steps. It is one more row, which sorts before them.
+    """
     if stored is not None:
-        resume = stored.select(
-            "seq_id", F.col("last_step").alias("_last_step"), F.col("state").alias("_state")
-        )
-        steps = lookup(steps, resume, ["seq_id"], order)
+        resume = stored.selectExpr("seq_id", "last_step AS step", "state AS _state")
+        steps = steps.unionByName(resume, allowMissingColumns=True)
+        order = [F.isnull("_state"), *order]
     return sort_into_parts(steps, ["seq_id", *order], task_count(steps.sparkSession))
 
 
@@ -159,14 +160,15 @@ def scan_sequences(parts: DataFrame, recurrence: Recurrence) -> DataFrame:
     """
     cuts = _find_cuts(parts)
     entries = _settle_entries(parts, recurrence, cuts)
-    kept = parts.drop(SLOT, "x", "_last_step", "_state").schema
+    kept = parts.drop(SLOT, "x", "_state").schema
     added = StructType.fromDDL("is_late boolean, state array<double>, is_last boolean")
     schema = StructType(kept.fields + added.fields)
     names, output = kept.names, to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, slab, columns, _ in _scan_part(batches, recurrence, cuts, entries):
-            yield arrow.record_batch([*(slab[name] for name in names), *columns], output)
+            rows = arrow.record_batch([*(slab[name] for name in names), *columns], output)
+            yield rows.filter(slab["_state"].is_null()) if "_state" in slab.schema.names else rows
 
     scanned = parts.mapInArrow(run, schema)
     return scanned.withColumn("state", F.when(~F.col("is_late"), F.col("state")))

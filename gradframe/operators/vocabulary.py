@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe import arrow
+from gradframe.functions.arrays import value_counts
 from gradframe.functions.text import words
 from gradframe.operators.joins import Dictionary, add_from_dictionary, lookup
 from gradframe.operators.numbering import number_rows
@@ -96,8 +97,7 @@ def bag_of_words(
     df: DataFrame, key: Sequence[str], vocabulary: DataFrame, tokens: str = "tokens"
 ) -> DataFrame:
     """Sparse raw counts: one row per text and known token, with ``token_id`` and ``n``."""
-    occurrences = df.select(*key, F.explode(tokens).alias("token"))
-    counts = occurrences.groupBy(*key, "token").agg(F.count("*").alias("n"))
+    counts = df.select(*key, F.inline(value_counts(tokens)).alias("token", "n"))
     known = lookup(counts, vocabulary.select("token", "token_id"), ["token"], key, "inner")
     return known.select(*key, "token_id", "token", "n")
 
