@@ -141,10 +141,10 @@ def _verify(members: DataFrame, tiles: Column, texts: DataFrame, method: MinHash
         nodes, parents = [], []
         for start, end in pairwise(bounds):
             left, right = method.similar_pairs(sets[start:end])
-            node, parent = stars(left[left < right], right[left < right])
-            nodes.append(start + node)
-            parents.append(start + parent)
-        return ids[joined(nodes)], ids[joined(parents)]
+            node, parent = stars(ids[start + left[left < right]], ids[start + right[left < right]])
+            nodes.append(node)
+            parents.append(parent)
+        return joined(nodes), joined(parents)
 
     placed = members.join(large(texts), "doc_id").withColumn("tile", F.explode(tiles))
     placed = placed.select(F.xxhash64("bucket", "tile").alias("tile"), "doc_id", "text")
