@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from gradframe import arrow
 from gradframe.llm.ragged import run_bounds
 from gradframe.runtime import large, pin
+from gradframe.sources.files import split_bytes
+from gradframe.sources.folders import Folder
 
 # Takes whole groups and the row numbers at which they begin and end.
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], Sequence[arrow.Values]]
@@ -20,14 +23,20 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in the shared folder, and have Spark release the shuffles behind it."""
-    settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    """Checkpoint ``df`` in the shared folder, and have Spark release the shuffles behind it.
+
+    Like small files, small parts of the checkpoint are read back several to a task.
+    """
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return pin(df.select("*"))
+        pinned = pin(df.select("*"))
     finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    stored = Folder(spark, pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    splits = math.ceil(stored.size() / split_bytes(spark))
+    return pinned.coalesce(max(splits, spark.sparkContext.defaultParallelism))
 
 
 def text_or_empty() -> Column:
