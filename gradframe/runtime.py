@@ -108,15 +108,23 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _extra_bytes(value: str, kind: T.DataType) -> list[str]:
+    """SQL terms for what a value takes beyond its slot of eight bytes."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return [f"zeroifnull(octet_length({value}))"]
+    if isinstance(kind, T.StructType):
+        fields = (_extra_bytes(f"{value}.`{f.name}`".lstrip("."), f.dataType) for f in kind)
+        return [f"{8 * len(kind)}L", *(term for terms in fields for term in terms)]
+    if not isinstance(kind, T.ArrayType):
+        return []
+    if each := " + ".join(_extra_bytes("item", kind.elementType)):
+        return [f"zeroifnull(aggregate({value}, 0L, (total, item) -> total + 16 + {each}))"]
+    return [f"8L * zeroifnull(array_size({value}))"]
+
+
 def row_bytes(df: DataFrame) -> Column:
-    """In-memory size of a row of scalars, strings and lists of numbers."""
-    terms = [f"{ROW_OVERHEAD_BYTES + 8 * len(df.columns)}L"]
-    for field in df.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            terms.append(f"zeroifnull(octet_length(`{field.name}`))")
-        elif isinstance(field.dataType, T.ArrayType):
-            terms.append(f"8L * zeroifnull(array_size(`{field.name}`))")
-    return F.expr(" + ".join(terms))
+    """In-memory size of a row of scalars, strings, lists and structs."""
+    return F.expr(" + ".join([f"{ROW_OVERHEAD_BYTES}L", *_extra_bytes("", df.schema)]))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
