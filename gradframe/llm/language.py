@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gradframe import arrow
 from gradframe.llm.ragged import bounds_of, owners, ranges, run_bounds, struct_lists
-from gradframe.llm.stages import row_identity, settle, text_bytes, without
+from gradframe.llm.stages import row_identity, text_bytes, without
 
 UNDETERMINED = "und"
 FEATURE_BITS = 17
@@ -172,12 +172,10 @@ class LanguageIdentifier:
         """Learn from the whole ``text`` of every row whose ``lang`` is not null."""
         alphabet = Alphabet.unicode()
         examples = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_bytes())
-        counted = settle(_count_features(examples, alphabet))
-        named = counted.select("lang").distinct().take(MAX_LANGUAGES + 1)
-        languages = sorted(row.lang for row in named)
-        if len(languages) > MAX_LANGUAGES:
+        if examples.select("lang").distinct().count() > MAX_LANGUAGES:
             raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-        cells = counted.toArrow()
+        cells = _count_features(examples, alphabet).toArrow()
+        languages = sorted(cells["lang"].unique().to_pylist())
         counts = np.zeros((len(languages), FEATURES + SCRIPT_SLOTS))
         row = pc.index_in(cells["lang"], pa.array(languages, pa.string())).to_numpy()
         counts[row, cells["feature"].to_numpy()] = cells["n"].to_numpy()

@@ -20,6 +20,7 @@ from gradframe import arrow
 from gradframe.llm.components import LINKS, connected_components, stars, with_component
 from gradframe.llm.ragged import joined, owners, pack, run_bounds
 from gradframe.llm.stages import map_groups, map_slices, settle, text_bytes
+from gradframe.llm.tiles import block_among, block_and_partners, block_layout
 from gradframe.llm.words import GOLDEN, SPACED_WORD, Words, scramble
 from gradframe.runtime import large, task_count
 
@@ -110,14 +111,6 @@ def _sign(texts: DataFrame, method: MinHash) -> DataFrame:
     return arrow.add_columns(texts, kernel, ddl, drop=["text"])
 
 
-def _blocks(places: Column, method: MinHash) -> Column:
-    return F.ceil(places / method.block_size)
-
-
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("bucket", "doc_id"), F.col(blocks))
-
-
 def _bucket_members(distinct: DataFrame, method: MinHash) -> DataFrame:
     """Who shares a bucket with another. Of buckets with the very same members, one is enough."""
     places = F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE).alias("places")
@@ -126,7 +119,7 @@ def _bucket_members(distinct: DataFrame, method: MinHash) -> DataFrame:
         F.count("*").alias("n"),
         F.min("doc_id").alias("anchor"),
         F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
-        _blocks(F.sum("places"), method).alias("blocks"),
+        F.ceil(F.sum("places") / method.block_size).alias("blocks"),
     )
     different = buckets.where("n > 1").groupBy("anchor", "membership", "blocks")
     chosen = different.agg(F.min("bucket").alias("bucket")).drop("membership")
@@ -154,7 +147,8 @@ def _verify(members: DataFrame, tiles: Column, texts: DataFrame, method: MinHash
 def _links_within_blocks(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """A bucket's first document joins all its blocks, which connects a family in linear time."""
     tiles = F.when(F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    return _verify(members, tiles.otherwise(F.array(_block_among("blocks"))), texts, method)
+    tiles = tiles.otherwise(F.array(block_among("blocks", "doc_id")))
+    return _verify(members, tiles, texts, method)
 
 
 def _may_link_outside(docs: DataFrame, method: MinHash) -> DataFrame:
@@ -184,19 +178,12 @@ def _links_between_blocks(
     """Finish the buckets of several blocks; pairs within the largest component need no check."""
     docs = with_component(texts.join(large(crowded), "doc_id", "semi"), "doc_id", components)
     members = settle(crowded.join(large(_may_link_outside(docs, method)), "doc_id"))
-    shares = members.groupBy("bucket", "component_id").agg(F.sum("places").alias("places"))
-    layout = shares.groupBy("bucket").agg(
-        F.max_by("component_id", "places").alias("main"),
-        _blocks(F.max("places"), method).alias("main_blocks"),
-        _blocks(F.sum("places") - F.max("places"), method).alias("other_blocks"),
-    )
+    layout = block_layout(members, "component_id", F.col("places"), method.block_size)
     members = members.join(large(settle(layout.where("other_blocks > 0"))), "bucket")
-    # The blocks of the largest component have the negative numbers.
-    in_main = F.col("component_id") == F.col("main")
-    own = F.when(in_main, -1 - _block_among("main_blocks")).otherwise(_block_among("other_blocks"))
-    lowest = F.when(in_main, 0).otherwise(-F.col("main_blocks"))
-    partners = F.array_remove(F.sequence(lowest, F.col("other_blocks") - 1), own)
-    tiles = F.transform(partners, lambda other: F.sort_array(F.array(own, other)))
+    own, partners = block_and_partners("doc_id", "component_id")
+    # A tile compares all its members, so a block need not meet itself.
+    others = F.array_remove(partners, own)
+    tiles = F.transform(others, lambda other: F.sort_array(F.array(own, other)))
     return _verify(members, tiles, texts, method)
 
 
