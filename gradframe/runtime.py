@@ -62,7 +62,14 @@ def pin(df: DataFrame) -> DataFrame:
     folder = shared_folder(df.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return df.checkpoint()
+    pinned = df.checkpoint()
+    plan = pinned._jdf.queryExecution().logical()
+    if int(str(plan.stats().sizeInBytes())) < 1 << 63:
+        return pinned
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that
+    # number would double its digits at each step, until planning takes longer than the work.
+    fresh = df.sparkSession._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(fresh, df.sparkSession)
 
 
 @contextmanager

@@ -81,6 +81,14 @@ def test_a_scan_of_many_splits_is_not_spread(spark):
     assert runtime.spread(wide) is wide
 
 
+def test_size_estimates_do_not_compound_over_checkpoints(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = runtime.pin(rows.join(rows, "id"))
+    assert int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 63
+    assert_rows(rows, [(0,), (1,), (2,)])
+
+
 def cluster_session(conf):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=conf)
