@@ -78,7 +78,7 @@ class Network:
         return rng.normal(0, 0.1, (n_tokens, self.vector_width))
 
     def constrain(self, weights: Weights) -> None:
-        """After an update, move the weights in place back into the set that they must stay in."""
+        """After an update, move the weights in place back into the convex set they must stay in."""
 
     def evaluate(
         self, weights: Weights, batch: pa.RecordBatch, rng: np.random.Generator

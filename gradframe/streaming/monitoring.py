@@ -6,6 +6,7 @@ a table, starting from the version before, so a batch that is replayed writes th
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from functools import partial
 
@@ -40,7 +41,9 @@ def _counts(spark: SparkSession, output: str) -> KeyedTable:
 def _update_block(
     key: tuple, entries: Iterator[pd.DataFrame], state: GroupState, every: int
 ) -> Iterator[pd.DataFrame]:
-    """Keep the newest entry of each step of a block; its mean is infinite while any lacks."""
+    """Keep the newest entry of each step of a block; its mean is null while any is lacking."""
+    # PySpark's own state serialiser would repeat this pandas warning for every task.
+    warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
     known = np.frombuffer(state.get[0] if state.exists else b"", ENTRY)
     for arrived in entries:
         arrivals = np.rec.fromarrays([arrived[name] for name in ENTRY.names], dtype=ENTRY)
@@ -48,8 +51,7 @@ def _update_block(
         newest_first = merged[np.argsort(merged["entry_id"])[::-1]]
         known = newest_first[np.unique(newest_first["step"], return_index=True)[1]]
     state.update((known.tobytes(),))
-    complete = len(known) == every and not np.isnan(known["loss"]).any()
-    mean_loss = known["loss"].mean() if complete else np.inf
+    mean_loss = known["loss"].mean() if len(known) == every else np.nan
     yield pd.DataFrame([(*key, mean_loss)], columns=[*BLOCK_KEY, "mean_loss"])
 
 
@@ -77,8 +79,7 @@ def start_loss_curve(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        mean_loss = finite_or_null("mean_loss").alias("mean_loss")
-        with cached(batch.select(*BLOCK_KEY, last_step(every), mean_loss)) as changes:
+        with cached(batch.select(*BLOCK_KEY, last_step(every), "mean_loss")) as changes:
             _curve(batch.sparkSession, output).upsert(changes, batch_id, "mean_loss IS NOT NULL")
 
     writer = blocks.writeStream.outputMode("update").foreachBatch(merge)

@@ -90,7 +90,7 @@ class BroadcastExchange:
             if not np.isfinite(rows).all():
                 raise FloatingPointError(f"{name} diverged; lower the rate or set max_norm")
             self.state[name][index] = rows
-        if sums:
+        if sums and not work.schedule.batch_size:
             self.network.constrain(weights_of(self.state))
         return tally
 

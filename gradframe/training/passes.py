@@ -25,6 +25,8 @@ State = dict[str, np.ndarray]
 
 # Among the sums: the loss and the weight of examples behind each update of the pass.
 TALLY = "_tally"
+# Layers with rows this wide are stepped whole, which is faster with each slot in one piece.
+WIDE_ROW = 64
 
 
 def weights_of(state: State) -> Weights:
@@ -143,7 +145,9 @@ class LocalUpdates(Pass):
         return self.epoch.batches(blocks, self.updates, [self.schedule.seed, lane])
 
     def begin(self, layer):
-        return layer.copy()
+        if layer[:1, 0].size < WIDE_ROW:
+            return layer.copy()
+        return layer.swapaxes(0, 1).copy().swapaxes(0, 1)
 
     def step(self, working, gradient, update, weight):
         optimizer = self.schedule.optimizer_at(update, self.total_updates)

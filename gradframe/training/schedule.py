@@ -40,10 +40,15 @@ class Adam:
         """Make update ``number``, from 1, in place; each row holds weights and two moments."""
         weights, mean, square = state[:, 0], state[:, 1], state[:, 2]
         first, second = self.betas
-        mean += (1 - first) * (gradient - mean)
-        square += (1 - second) * (gradient * gradient - square)
-        scale = np.sqrt(np.abs(square) * (1 / (1 - second**number))) + self.epsilon
-        weights -= self.rate / (1 - first**number) * mean / scale
+        scratch = np.subtract(gradient, mean, dtype=state.dtype)
+        mean += np.multiply(scratch, 1 - first, out=scratch)
+        np.subtract(np.square(gradient, out=scratch), square, out=scratch)
+        square += np.multiply(scratch, 1 - second, out=scratch)
+        # Both bias corrections are folded into scalars, which saves passes over the arrays.
+        root = math.sqrt(1 - second**number)
+        np.sqrt(np.abs(square, out=scratch), out=scratch)
+        np.divide(mean, np.add(scratch, self.epsilon * root, out=scratch), out=scratch)
+        weights -= np.multiply(scratch, self.rate * root / (1 - first**number), out=scratch)
 
 
 @dataclass(frozen=True)
