@@ -2,7 +2,9 @@
 
 Equal vectors are first reduced to one. Only the sign bits travel to every table; a vector follows
 them to the tiles in which it has a candidate. A pair is a candidate in the first table where it
-shares a bucket and in no other, so the tiles' link counts add up without listing any pairs.
+shares a bucket and in no other, so the tiles' link counts add up without listing any pairs. In a
+crowded bucket, the vectors within half the linking angle of one centre form a ball. They are all
+linked with each other by the triangle inequality, so those links are counted but not searched for.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 
 from gradframe import arrow
 from gradframe.functions.arrays import all_finite
-from gradframe.llm.components import connected_components, stars, with_component
+from gradframe.llm.components import LINKS, connected_components, stars, with_component
 from gradframe.llm.ragged import pack
 from gradframe.llm.stages import map_groups, settle
+from gradframe.llm.tiles import block_and_partners, block_layout
 from gradframe.operators.joins import lookup
 from gradframe.runtime import large, task_count
 
@@ -29,6 +32,7 @@ CHANCE_BUCKET_SIZE = 32
 MIN_BITS = 8
 # A linked pair differs in more sign bits than this allows less than once in a million times.
 SCREEN_DEVIATIONS = 6
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,13 @@ class SignTables:
             signs[sizes == size] = _scaled(rows["vector"].filter(sizes == size)) @ planes > 0
         return [pack(np.packbits(signs, axis=1), np.arange(len(rows) + 1)), self._codes(signs)]
 
+    def is_inside(self, rows: pa.RecordBatch) -> list[np.ndarray]:
+        """Whether each ``vector`` lies in the ball around its ``centre``."""
+        vectors, centres = _scaled(rows["vector"]), _scaled(rows["centre"])
+        norms = np.linalg.norm(vectors, axis=1) * np.linalg.norm(centres, axis=1)
+        edge = math.cos(math.acos(self.min_cosine) / 2) + ROUNDING
+        return [np.vecdot(vectors, centres) / norms >= edge]
+
     def _candidates(
         self, rows: pa.RecordBatch, bounds: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -67,6 +78,7 @@ class SignTables:
         most_flips = total * flip + SCREEN_DEVIATIONS * math.sqrt(total * flip * (1 - flip)) + 2
         signs = np.unpackbits(arrow.matrix(rows["signs"], np.uint8), axis=1, count=total)
         table, side = arrow.flat(rows["table"]), arrow.flat(rows["side"])
+        ball = rows["ball"].dictionary_encode().indices.fill_null(-1).to_numpy()
         for start, end in pairwise(bounds):
             tile = slice(start, end)
             centred = signs[tile] - np.float32(0.5)
@@ -74,6 +86,7 @@ class SignTables:
             if len(left) == end - start:
                 continue
             across = (left < right) & (side[tile][left] == -side[tile][right])
+            across &= (ball[tile][left] != ball[tile][right]) | (ball[tile][left] < 0)
             left, right = left[across], right[across]
             for earlier in self._codes(signs[tile]).T[: table[start]]:
                 new = earlier[left] != earlier[right]
@@ -102,8 +115,9 @@ class SignTables:
             left, right = left[close], right[close]
             np.add.at(links[tile], left, copies[tile][right])
             np.add.at(links[tile], right, copies[tile][left])
-            node, parent = stars(left, right)
-            parents[tile][node] = ids[tile][parent]
+            by_id = np.argsort(ids[tile])
+            node, parent = stars(*np.argsort(by_id)[[left, right]])
+            parents[tile][by_id[node]] = ids[tile][by_id[parent]]
         return [ids[links > 0], parents[links > 0], links[links > 0]]
 
 
@@ -113,27 +127,52 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _tiles(distinct: DataFrame, hashing: SignTables, block_size: int) -> DataFrame:
-    """Cut every bucket into blocks, and place each signature in the pairs of its block."""
-    vectors = distinct.select("vec_id", "vector", F.size("vector").alias("size"))
-    ddl = "signs binary, codes array<bigint>"
-    signed = arrow.add_columns(vectors, hashing.sign, ddl, drop=["vector"])
-    members = signed.select("*", F.posexplode("codes").alias("table", "code")).select(
-        "vec_id", "signs", "table", F.xxhash64("size", "table", "code").alias("bucket")
-    )
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    members = lookup(members, settle(sizes.where("blocks > 1")), ["bucket"], ["vec_id"])
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("vec_id"), blocks), F.col("other")
-    return members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+def _members(signed: DataFrame) -> DataFrame:
+    members = signed.select("*", F.posexplode("codes").alias("table", "code"))
+    return members.withColumn("bucket", F.xxhash64("size", "table", "code")).drop("codes")
+
+
+def _balls(crowd: DataFrame, distinct: DataFrame, hashing: SignTables) -> DataFrame:
+    """The vectors near the first member of their crowded buckets, whose id is their ``ball``."""
+    centres = distinct.select(F.col("vec_id").alias("ball"), F.col("vector").alias("centre"))
+    pairs = crowd.groupBy("vec_id").agg(F.min("anchor").alias("ball"))
+    pairs = pairs.join(large(distinct), "vec_id").join(large(centres), "ball")
+    measured = arrow.add_columns(pairs, hashing.is_inside, "inside boolean", ["vector", "centre"])
+    return measured.where("inside").select("vec_id", "ball", "copies")
+
+
+def _tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Place each signature in the pairs of its block. An uncrowded bucket is one block."""
+    members = lookup(members, layout, ["bucket"], ["vec_id"])
+    members = members.fillna({"main_blocks": 0, "other_blocks": 1})
+    (own, partners), other = block_and_partners("vec_id", "ball"), F.col("other")
+    return members.withColumn("other", F.explode(partners)).select(
         F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        "table",
         F.signum(own - other).cast("tinyint").alias("side"),
-        "vec_id",
-        "signs",
+        *("table", "vec_id", "ball", "signs"),
     )
 
 
+def _links(distinct: DataFrame, hashing: SignTables, block_size: int) -> DataFrame:
+    """Rows of ``node``, a ``parent`` that it is connected with, and some of its ``links``."""
+    vectors = distinct.select("vec_id", "vector", F.size("vector").alias("size"))
+    ddl, tasks = "signs binary, codes array<bigint>", task_count(distinct.sparkSession)
+    signed = settle(arrow.add_columns(vectors, hashing.sign, ddl, drop=["vector"]))
+    sizes = _members(signed).groupBy("bucket").agg(F.count("*"), F.min("vec_id"))
+    crowded = settle(sizes.toDF("bucket", "n", "anchor").where(F.col("n") > block_size))
+    crowd = lookup(_members(signed), crowded, ["bucket"], ["vec_id"], "inner")
+    balls = settle(_balls(crowd, distinct, hashing))
+    layout = block_layout(crowd.join(large(balls), "vec_id", "left"), "ball", F.lit(1), block_size)
+
+    tiles = _tiles(_members(signed.join(large(balls), "vec_id", "left")), settle(layout))
+    ddl = "tile bigint, side tinyint, table int, vec_id bigint, ball bigint, signs binary"
+    needed = map_groups(tiles, ["tile"], hashing.screen, ddl, tasks).join(large(distinct), "vec_id")
+    verified = map_groups(needed, ["tile"], hashing.verify, f"{LINKS}, links bigint", tasks)
+    totals = settle(balls.groupBy("ball").agg(F.sum("copies").alias("total")))
+    within = lookup(balls, totals, ["ball"], ["vec_id"])
+    return verified.union(within.selectExpr("vec_id", "ball", "total - copies"))
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
@@ -150,7 +189,7 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and vectors of different lengths never link. A row with a null id links with nothing, is kept
     and has no component. A repeated row counts as one more vector. An empty table gives an empty
-    result. ``block_size`` bounds the vectors that one task compares and doesn't affect the result.
+    result. ``block_size`` bounds the vectors that one task compares.
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall lie strictly between 0 and 1")
@@ -163,12 +202,7 @@ def near_duplicate_vectors(
     distinct = settle(equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
 
     hashing = SignTables.sized_for(distinct.count(), min_cosine, recall, seed)
-    tiles, tasks = _tiles(distinct, hashing, block_size), task_count(rows.sparkSession)
-    ddl = "tile bigint, table int, side tinyint, vec_id bigint, signs binary"
-    needed = map_groups(tiles, ["tile"], hashing.screen, ddl, tasks).join(large(distinct), "vec_id")
-    ddl = "node bigint, parent bigint, links bigint"
-    found = settle(map_groups(needed, ["tile"], hashing.verify, ddl, tasks))
-
+    found = settle(_links(distinct, hashing, block_size))
     counts = found.groupBy(F.col("node").alias("vec_id")).agg(F.sum("links").alias("links"))
     classes = with_component(
         distinct.join(large(counts), "vec_id", "left"), "vec_id", connected_components(found)

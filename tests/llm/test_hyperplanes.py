@@ -36,6 +36,16 @@ def test_crowded_buckets_and_copies_count_every_link_once(spark):
     assert_rows(result, by_brute_force(vectors))
 
 
+def test_links_within_and_around_tight_families(spark):
+    random = np.random.default_rng(3)
+    spread = np.repeat([0.02, 0.15, 0.4], [100, 60, 30])[:, None]
+    families = [random.normal(size=32) + spread * random.normal(size=(190, 32)) for _ in range(2)]
+    vectors = np.vstack([*families, families[0][::9]])
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    result = near_duplicate_vectors(rows, recall=1 - 1e-7, block_size=16)
+    assert_rows(result, by_brute_force(vectors))
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random, rows = np.random.default_rng(2), []
     for pair in range(1000):
