@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gradframe import arrow
 from gradframe.llm.ragged import bounds_of, owners, ranges, run_bounds, struct_lists
+from gradframe.llm.sharing import share
 from gradframe.llm.stages import row_identity, text_bytes, without
 
 UNDETERMINED = "und"
@@ -138,7 +139,7 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nda
 def _count_features(examples: DataFrame, alphabet: Alphabet) -> DataFrame:
     """Per language, the counts of all n-gram hashes followed by those of all scripts."""
     ddl = "lang string, feature int, n bigint"
-    schema, shared = arrow.arrow_schema(ddl), examples.sparkSession.sparkContext.broadcast(alphabet)
+    schema, shared = arrow.arrow_schema(ddl), share(examples.sparkSession, alphabet)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow.recycle_memory()
@@ -232,7 +233,7 @@ class LanguageIdentifier:
         as is every text if nothing was learned. Texts of any length are read whole. Null ids and
         repeated rows pass through, other columns are ignored, and no rows give no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = share(docs.sparkSession, self)
         return arrow.add_columns(
             docs.select("doc_id", text_bytes()),
             lambda rows: shared.value._label(rows["text"], switch_penalty),

@@ -23,6 +23,7 @@ from gradframe import arrow
 from gradframe.llm.ngram_routing import MESSAGE, START, Frequent, Grams, Inbox, Outbox, extend
 from gradframe.llm.ngram_trie import PROBABILITIES, Level, Trie, quantise, write_trie
 from gradframe.llm.ragged import joined, pack, unpack
+from gradframe.llm.sharing import share
 from gradframe.llm.stages import map_slices, settle, text_bytes
 from gradframe.operators.joins import by_number
 from gradframe.runtime import fits_broadcast, scratch_path, task_count
@@ -83,7 +84,7 @@ def _plan_shards(texts: DataFrame, order: int, shard_tokens: int) -> tuple[int,
 
 def _count_frequent(texts: DataFrame, order: int, frequent: Frequent) -> Frequent:
     """The exact counts of the spread contexts, which no single shard sees."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    shared = share(texts.sparkSession, frequent)
 
     def count(rows: pa.RecordBatch) -> list[np.ndarray]:
         _, passed = Grams(rows["text"], order).route(shared.value)
@@ -161,7 +162,7 @@ class NgramModel:
         spark, texts = docs.sparkSession, docs.select(text_bytes())
         folder = Folder(spark, folder or scratch_path(spark, "ngrams")).qualified()
         shards, frequent = _plan_shards(texts, order, shard_tokens)
-        shared = spark.sparkContext.broadcast(_count_frequent(texts, order, frequent))
+        shared = share(spark, _count_frequent(texts, order, frequent))
         layout, schema = Layout(order, discount, shards), arrow.arrow_schema(SHARD)
         arrow.local_rows(spark, [astuple(layout)], LAYOUT).write.parquet(f"{folder}/layout")
 
@@ -236,7 +237,7 @@ class NgramModel:
     def _score_groups(self, rows: DataFrame, copies: int) -> DataFrame:
         """Each ``group`` of rows asks the shards, of which ``copies`` tasks serve each."""
         spark, folder, order = rows.sparkSession, self.folder, self.layout.order
-        shared, tasks = spark.sparkContext.broadcast(self), task_count(spark)
+        shared, tasks = share(spark, self), task_count(spark)
         questions_ddl = f"asker int, {MESSAGE}"
         questions_schema, answers_schema = map(arrow.arrow_schema, (questions_ddl, ANSWER))
         scores_schema = arrow.arrow_schema(SCORES)

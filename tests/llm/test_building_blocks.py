@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import pickle
+import subprocess
+import sys
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gradframe.llm.components import LINKS, connected_components
+from gradframe.llm.ngram_routing import Frequent
+from gradframe.llm.sharing import ByValue
 from gradframe.llm.words import PLAIN_WORD, SPACED_WORD, Words
 from tests.llm.support import plain_words, smallest_reachable, spaced_words, table
 from tests.support import frames
@@ -30,6 +35,15 @@ def test_words_and_shingles_are_equal_exactly_if_their_hashes_are(texts, rule):
         assert len(set(zip(shingles, hashes))) == len(set(shingles)) == len(set(hashes))
 
 
+def test_a_shared_object_works_in_a_process_without_the_library():
+    script = (
+        "import pickle, sys; sys.modules['gradframe'] = None; "
+        "table = pickle.load(sys.stdin.buffer); assert len(table.find(table.keys)[0]) == 3"
+    )
+    shared = pickle.dumps(ByValue(Frequent(np.arange(3))))
+    subprocess.run([sys.executable, "-c", script], input=shared, check=True, timeout=60)
+
+
 def test_components_of_chains_and_a_hub_over_many_tasks(spark):
     ids = np.random.default_rng(0).permutation(900).tolist()
     links = [*pairwise(ids[:300]), *((ids[300], one) for one in ids[300:600])]
