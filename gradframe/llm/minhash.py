@@ -13,13 +13,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradframe import arrow
 from gradframe.llm.components import LINKS, connected_components, stars, with_component
 from gradframe.llm.ragged import joined, owners, pack, run_bounds
-from gradframe.llm.stages import map_groups, map_slices, settle, text_bytes
+from gradframe.llm.stages import map_groups, map_slices, row_identity, settle, text_bytes, without
 from gradframe.llm.tiles import block_among, block_and_partners, block_layout
 from gradframe.llm.words import GOLDEN, SPACED_WORD, Words, scramble
 from gradframe.runtime import large, task_count
@@ -225,8 +225,12 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
     Of rows that repeat both id and text, one stays.
     """
-    verdicts = near_duplicates(docs, method).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    kept = rows.join(large(verdicts.where("NOT kept")), "doc_id", "anti")
-    copy = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("doc_id"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"))
+    by_id = near_duplicates(docs, method).groupBy("doc_id")
+    verdicts = by_id.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    verdicts = settle(verdicts.where("NOT kept OR rows > 1"))
+    kept = without(docs, key, verdicts.where("NOT kept").select(key))
+    if verdicts.where("kept").isEmpty():
+        return kept
+    rows = kept.select(row_identity().alias("key"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["key"]).select("row.*")

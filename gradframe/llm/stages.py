@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradframe import arrow
 from gradframe.llm.ragged import run_bounds
-from gradframe.runtime import large, pin
+from gradframe.runtime import fits_broadcast, large, pin
 from gradframe.sources.files import split_bytes
 from gradframe.sources.folders import Folder
 
@@ -55,9 +55,14 @@ def row_identity() -> Column:
 
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not in the one-column table ``unwanted``."""
+    """The rows of ``docs`` whose ``key`` is not in the one-column table ``unwanted``.
+
+    The documents are shuffled only if that table is measured to be too large to broadcast.
+    """
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(large(unwanted.toDF("key")), "key", "anti").select("row.*")
+    keys = settle(unwanted.toDF("key"))
+    keys = F.broadcast(keys) if fits_broadcast(keys) else large(keys)
+    return rows.join(keys, "key", "anti").select("row.*")
 
 
 def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
