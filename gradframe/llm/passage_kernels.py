@@ -62,6 +62,13 @@ def _pairs(excerpts: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[int,
         yield from product(owns.values(), sources.values())
 
 
+def _covering(starts: np.ndarray, length: int) -> np.ndarray:
+    """Which few of the runs of ``length`` words at the sorted ``starts`` cover as much as all."""
+    islands = run_bounds(starts - np.arange(len(starts)))
+    side_by_side = np.flatnonzero(ranges(0, np.diff(islands)) % length == 0)
+    return np.union1d(side_by_side, islands[1:] - 1)
+
+
 class _Excerpts:
     """One side of many pairs of excerpts, with a hash for every run of ``length`` words."""
 
@@ -144,10 +151,12 @@ class Chaining:
                 found.append((*ids, [n for one in chain for n in anchors[one]], *starts, *ends))
         return [list(column) for column in zip(*found)]
 
-    def _aligned(self, own: _Excerpts, source: _Excerpts, anchors: pa.Array) -> np.ndarray:
+    def _aligned(
+        self, own: _Excerpts, source: _Excerpts, anchors: pa.Array, pairs: np.ndarray
+    ) -> np.ndarray:
         """Per piece of a chain that is long enough: its pair, then the fields of ``Piece``."""
-        found, origins = [], zip(own.origins.tolist(), source.origins.tolist())
-        for pair, (flat, (here, there)) in enumerate(zip(anchors.to_pylist(), origins)):
+        found, origins = [], np.column_stack([pairs, own.origins[pairs], source.origins[pairs]])
+        for flat, (pair, here, there) in zip(anchors.take(pairs).to_pylist(), origins.tolist()):
             fields = zip(flat[::4], flat[1::4], flat[2::4])
             chain = [Anchor(at - here, other - there, reach) for at, other, reach in fields]
             pieces = align(own.words(pair), source.words(pair), chain)
@@ -161,12 +170,15 @@ class Chaining:
         pairs, length = np.array(list(_pairs(excerpts, bounds)), int).reshape(-1, 2), self.min_words
         own, source = (_Excerpts(excerpts.take(rows), length) for rows in pairs.T)
         anchors = excerpts["anchors"].take(pairs[:, 0])
-        pieces = self._aligned(own, source, anchors)
+        # A chain within one document is no passage. It is only searched for unexplained runs.
+        across = arrow.flat(own.names[0]) > arrow.flat(source.names[0])
+        pieces = self._aligned(own, source, anchors, np.flatnonzero(across))
 
         # A run that both excerpts have is a piece, even where the alignment took another way.
         twins = pc.index_in(own.runs_by_pair(), source.runs_by_pair()).fill_null(-1).to_numpy()
         covered = _over_windows(own.mark(*pieces.T[:3]), length, np.logical_and)
-        missed = (twins >= 0) & ~covered[own.starts]
+        missed = np.flatnonzero((twins >= 0) & ~covered[own.starts] & across[own.pair[own.starts]])
+        missed = missed[_covering(own.starts[missed], length)]
         pair, at = own.pair[own.starts[missed]], own.position[own.starts[missed]]
         there = source.position[source.starts[twins[missed]]]
         exact = np.column_stack([pair, at, at + length, there, there + length, 0 * at])

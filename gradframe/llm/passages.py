@@ -81,7 +81,7 @@ def repeated_passages(docs: DataFrame, method: Chaining = Chaining()) -> DataFra
     excerpts, tasks = _excerpts(_chains(texts, method), texts), task_count(docs.sparkSession)
     aligned = settle(map_groups(excerpts, ["chain"], method.align, ALIGNED, tasks))
     unexplained = aligned.select("doc_id", "text_hash", F.inline("unexplained"))
-    pieces = aligned.where("doc_id > source_id").select(*TEXT_PAIR, F.inline("pieces"))
+    pieces = aligned.select(*TEXT_PAIR, F.inline("pieces"))
     return pieces.union(_hidden_repeats(unexplained, method.min_words))
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from gradframe.llm import queries
 from gradframe.llm.chaining import Anchor, align, chain_scores
-from gradframe.llm.passages import remove_repeated_passages
+from gradframe.llm.passages import remove_repeated_passages, repeated_passages
 from tests.llm.support import edited, made_up_words, spaced_words, table, with_columns
 from tests.support.frames import assert_rows, stored_rows
 
@@ -101,5 +101,15 @@ def test_odd_rows(spark):
     assert_rows(result.select("doc_id", "removed_words", "text"), expected)
 
 
+def test_texts_that_repeat_themselves_are_covered_by_fewer_pieces_than_words(spark):
+    texts = [" ".join(made_up_words(period, period) * (6000 // period)) for period in (1, 2, 3, 60)]
+    pieces = repeated_passages(table(spark, enumerate(2 * texts))).collect()
+    assert {(piece.doc_id, piece.source_id) for piece in pieces} == {(4 + n, n) for n in range(4)}
+    for doc_id in range(4, 8):
+        own = [piece for piece in pieces if piece.doc_id == doc_id]
+        assert {at for piece in own for at in range(piece.start, piece.end)} == set(range(6000))
+        assert len(own) < 6000 / 2
+
+
 def test_empty_table(spark):
     assert_rows(remove_repeated_passages(table(spark, [])), [])
