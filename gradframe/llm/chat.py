@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from gradframe.functions.arrays import indices
 from gradframe.llm.spans import pieces, running, span
+from gradframe.llm.stages import among, settle, without
+from gradframe.operators.numbering import number_rows
 
 OPEN, ROLE_END, NEXT, CLOSE = "<turn><role>", "</role>", "<next/>", "</turn>\n"
 ENTITIES = (("&", "&amp;"), ("<", "&lt;"))
 SEGMENT_TURNS = 4096
+READING_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 def _escape(text: Column) -> Column:
@@ -59,9 +62,20 @@ def _loss_spans(turns: Column, trained_roles: Sequence[str]) -> Column:
     return F.array_compact(F.zip_with(turns, ends, locate))
 
 
-def segment_number(segment_turns: int = SEGMENT_TURNS) -> Column:
-    """The part of its conversation that a ``turn`` belongs to; null for one without a number."""
-    return F.floor(F.col("turn") / segment_turns).alias("segment")
+def _segmented(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Each turn with its ``segment``, and whether its conversation is ``split`` into several."""
+    turns = rows.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
+    turns, key = turns.fillna("", ["role", "text"]), F.struct("conv_id").alias("key")
+    long = settle(turns.groupBy(key).count().where(F.col("count") > segment_turns).select("key"))
+    in_one_piece = {"segment": F.lit(0).cast("bigint"), "split": F.lit(False)}
+    if long.isEmpty():
+        return turns.withColumns(in_one_piece)
+    # Numbering the copies lets the range sort spread even equal rows over its tasks.
+    crowded = settle(among(turns, key, long).withColumn("copy", F.monotonically_increasing_id()))
+    ranked = number_rows(crowded, [*READING_ORDER, "copy"], "rank", by=["conv_id"])
+    segment = F.floor(F.col("rank") / segment_turns).alias("segment")
+    parts = ranked.select(*turns.columns, segment, F.lit(True).alias("split"))
+    return without(turns, key, long).withColumns(in_one_piece).unionByName(parts)
 
 
 def format_conversations(
@@ -71,28 +85,31 @@ def format_conversations(
 ) -> DataFrame:
     """One training text per conversation, from rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
-    Returns ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``, which cover the texts of
-    the trained roles and no mark. A conversation whose turn numbers pass ``segment_turns`` goes on
-    in further segments, so that no task has to hold all of an endless one.
+    Returns ``conv_id``, ``segment``, ``split``, ``formatted`` and ``loss_spans``, which cover the
+    texts of the trained roles and no mark. A conversation of more than ``segment_turns`` rows is
+    ``split`` into segments of that many, counted from 0, so that no task has to hold all of an
+    endless one. Gaps and ties in the turn numbers have no effect on where it is cut.
 
-    A null role or text is empty, and texts of any length stay whole. Turns without a number form a
-    last segment; ties are ordered by role and text, and repeated rows all appear. Rows with a null
+    A null role or text is empty, and texts of any length stay whole. Turns without a number come
+    last; ties are ordered by role and text, and repeated rows all appear. Rows with a null
     ``conv_id`` form one conversation. Other columns are ignored. No rows give no conversations.
     """
+    if segment_turns < 1:
+        raise ValueError("a segment holds at least one turn")
     escaped = F.transform(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))),
+        F.sort_array(F.collect_list(F.struct(*READING_ORDER))),
         lambda row: F.struct(*(_escape(row[name]).alias(name) for name in ("role", "text"))),
     )
     turns = F.col("turns")
     return (
-        rows.select("conv_id", segment_number(segment_turns), "turn", "role", "text")
-        .fillna("", ["role", "text"])
-        .groupBy("conv_id", "segment")
+        _segmented(rows, segment_turns)
+        .groupBy("conv_id", "segment", "split")
         .agg(escaped.alias("turns"))
         .withColumn("runs", F.filter(indices(F.size(turns)), lambda at: _opens_run(turns, at)))
         .select(
             "conv_id",
             "segment",
+            "split",
             _render(turns, F.col("runs")).alias("formatted"),
             _loss_spans(turns, trained_roles).alias("loss_spans"),
         )

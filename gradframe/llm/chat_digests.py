@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.llm.chat import format_conversations, loss_text, parse_turns, segment_number
-from gradframe.llm.stages import settle, without
+from gradframe.llm.chat import format_conversations, loss_text, parse_turns
 
 DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -35,6 +34,7 @@ def _read_back(turns: DataFrame) -> DataFrame:
         "loss",
         F.length(formatted).cast("bigint").alias("formatted_chars"),
         "segment",
+        "split",
     )
 
 
@@ -54,14 +54,10 @@ def _in_order(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and give the ``DIGESTS`` of their turns and of their loss masks."""
-    key, schema = F.struct("conv_id").alias("key"), arrow.arrow_schema(DIGESTS)
-    segments = turns.select(key, segment_number()).distinct().groupBy("key").count()
-    long = settle(segments.where("count > 1").select("key"))
-    whole = _read_back(without(turns, key, long)).drop("segment")
+    segments, schema = _read_back(turns), arrow.arrow_schema(DIGESTS)
+    whole, parts = segments.where("NOT split").drop("segment", "split"), segments.where("split")
     whole = whole.withColumns({name: F.sha2(name, 256) for name in ("lines", "loss")})
-    if long.isEmpty():
+    if parts.isEmpty():
         return whole.toDF(*schema.names)
-    in_long = turns.select(key, F.struct("*").alias("row")).join(long, "key", "semi")
-    parts = _read_back(in_long.select("row.*")).repartition("conv_id")
-    parts = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
     return parts.mapInArrow(partial(_in_order, schema), DIGESTS).union(whole)

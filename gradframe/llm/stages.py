@@ -54,15 +54,24 @@ def row_identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def _sift(docs: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    keys = settle(listed.toDF("key"))
+    keys = F.broadcast(keys) if fits_broadcast(keys) else large(keys)
+    return rows.join(keys, "key", how).select("row.*")
+
+
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the one-column table ``unwanted``.
 
     The documents are shuffled only if that table is measured to be too large to broadcast.
     """
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    keys = settle(unwanted.toDF("key"))
-    keys = F.broadcast(keys) if fits_broadcast(keys) else large(keys)
-    return rows.join(keys, "key", "anti").select("row.*")
+    return _sift(docs, key, unwanted, "anti")
+
+
+def among(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows that :func:`without` leaves out."""
+    return _sift(docs, key, wanted, "semi")
 
 
 def _slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

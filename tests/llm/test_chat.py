@@ -26,7 +26,8 @@ def expected_digests(rows):
 
 def test_runs_of_one_role_are_merged_and_masked(spark):
     rows = [(1, 2, "assistant", "b<"), (1, 0, "user", "😀"), (1, 1, "assistant", "a")]
-    [(_, _, formatted, spans)] = tuples(format_conversations(table(spark, rows, TURNS)))
+    [(*place, formatted, spans)] = tuples(format_conversations(table(spark, rows, TURNS)))
+    assert place == [1, 0, False]
     assert formatted == (
         "<turn><role>user</role>😀</turn>\n<turn><role>assistant</role>a<next/>b&lt;</turn>\n"
     )
@@ -45,7 +46,7 @@ def test_round_trip_of_the_sample_and_of_hostile_turns(spark, sample_dir):
         rows.append((conv_id, turn, chance.choice(roles), text))
     rows += rows[-50:] + [(-99, 0, "assistant", "é<" * 500_000)]
     rows += [(-100, turn, roles[turn % 3], f"é{turn}") for turn in range(30_000)]
-    turns = with_columns(table(spark, rows, TURNS), "turns", "segment", "key", "row")
+    turns = with_columns(table(spark, rows, TURNS), "turns", "segment", "key", "row", "copy", "rank")
     assert_rows(conversation_digests(turns).drop("formatted_chars"), expected_digests(rows))
     assert_no_python(format_conversations(turns))
 
@@ -59,5 +60,16 @@ def test_segments_split_a_long_conversation(spark):
     assert "".join(text for _, text in parts) == format_conversations(turns).first().formatted
 
 
+def test_segments_are_bounded_whatever_the_turn_numbers(spark):
+    far_apart = [(1, turn * 10**12, "user", "hi") for turn in range(4)]
+    tied, unnumbered = 10 * [(2, 7, "user", "hi")], 5 * [(3, None, "user", "hi")]
+    turns = table(spark, far_apart + tied + unnumbered, TURNS)
+    segments = format_conversations(turns, segment_turns=4).drop("loss_spans")
+    sizes = [(1, 0, False, 4), (2, 0, True, 4), (2, 1, True, 4), (2, 2, True, 2)]
+    sizes += [(3, 0, True, 4), (3, 1, True, 1)]
+    merged = "<turn><role>user</role>{}</turn>\n".format
+    assert_rows(segments, [(*place, merged("<next/>".join(n * ["hi"]))) for *place, n in sizes])
+
+
 def test_empty_table(spark):
     assert_rows(conversation_digests(table(spark, [], TURNS)), [])
