@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from gradframe.llm.ngram_model import NgramModel
 from gradframe.llm.passages import remove_repeated_passages
 from gradframe.llm.pii import find_personal_data
 from gradframe.llm.stages import settle
+from gradframe.llm.words import PLAIN_WORD, SPACED_WORD
 from gradframe.sources.files import split_bytes
 from gradframe.sources.folders import Folder
 
@@ -36,6 +39,18 @@ def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
 
+def _word_runs_sql(table: str, key: str, word: str, width: int) -> str:
+    """SQL for every word's ``pos`` from 1, and the ``run`` of up to ``width`` words it opens."""
+    lowered = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"""
+    SELECT {key}, pos, list(word) OVER (
+        PARTITION BY text_no ORDER BY pos ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS run
+    FROM (SELECT {key}, text_no, unnest(words) AS word, generate_subscripts(words, 1) AS pos
+          FROM (SELECT {key}, row_number() OVER () AS text_no,
+                       regexp_extract_all({lowered}, '{word}') AS words FROM {table}))
+    """
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the validated ones."""
 
@@ -61,6 +76,24 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read(spark, data_dir, "documents"))
 
 
+DOCUMENT_GROUPS_SQL = f"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, run FROM ({_word_runs_sql("documents", "doc_id", SPACED_WORD, 5)})
+    WHERE len(run) = 5 OR pos = 1),
+sizes AS (
+    SELECT doc_id, count(run) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (run)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, under a model from which a quarter of them were held out."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(4, 2)
@@ -81,11 +114,51 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH runs AS ({_word_runs_sql("documents", "doc_id", PLAIN_WORD, 10)}),
+windows AS (
+    SELECT item_id, run AS wording FROM ({_word_runs_sql("benchmark", "item_id", PLAIN_WORD, 10)})
+    WHERE len(run) = 10 OR pos = 1),
+openings AS (
+    SELECT doc_id, pos, size, run[1:size] AS wording
+    FROM runs JOIN (SELECT DISTINCT len(wording) AS size FROM windows) ON size <= len(run)),
+hits AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, list_distinct(list(item_id::VARCHAR)) AS items
+    FROM (SELECT doc_id, item_id, unnest(range(pos, pos + size)) AS hit
+          FROM openings JOIN windows USING (wording))
+    GROUP BY doc_id),
+sizes AS (SELECT doc_id, count(*) AS n_words FROM runs GROUP BY doc_id)
+SELECT doc_id, coalesce(sizes.n_words, 0) AS n_words, coalesce(hits.n_hit, 0) AS n_hit,
+       coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(list_sort(items), ','), '')) AS items_sha256,
+       hits.n_hit IS NOT NULL AS contaminated
+FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN hits USING (doc_id)
+"""
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group at a cosine of 0.9, and whether it is the one to keep."""
     return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
 
 
+VECTOR_GROUPS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
+    WHERE CASE WHEN len(a.vector) = len(b.vector)
+               THEN list_cosine_similarity(a.vector, b.vector) >= 0.9 END),
+reach(vec_id, reached) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT vec_id, other FROM reach JOIN links ON reached = one)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+       min(reached) AS component_id, min(reached) = vec_id AS kept
+FROM reach GROUP BY vec_id
+"""
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, under a model from which a fifth were held out."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(5, 1)
