@@ -1,8 +1,8 @@
 """From raw documents to a training order, in five stages that are each stored as Parquet.
 
 Every stage takes the documents that the one before it kept. All but the last return the columns
-they were given. A row without a letter in its text goes in the first stage, one of two repeated
-rows in the second, and an empty table passes through all five.
+they were given, extra ones included, whatever their names. Texts of any length are read whole, and
+an empty table passes through all five.
 """
 
 from __future__ import annotations
@@ -21,27 +21,48 @@ from gradframe.sources.tables import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which no learned language holds half."""
+    """Drop the documents of which no learned language holds half.
+
+    Languages are learned from the rows whose ``lang`` is not null, and every row is then judged by
+    its text alone. A text that is null, empty or without a letter goes, and so does every text if
+    no row has a ``lang``. Null ids and sources stay, and repeated rows are judged alike.
+    """
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A row with a null id, or with a null or blank text, is nobody's near duplicate. Of rows that
+    repeat both id and text, one stays. Nulls in other columns have no effect.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter.
+
+    Only the text decides: a null or empty one stays, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date."""
+    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. A null text stays null and has a null ``n_chars``.
+    """
     return redact(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row each time that a document is read in training, in the order of reading."""
+    """One row each time that a document is read in training, in the order of reading.
+
+    Adds ``size``, ``position``, ``epoch`` and ``taken``. Columns of those names are replaced, and
+    ``source_size``, ``target`` and ``reads`` are dropped. A null or blank text is never read, the
+    null source is a source, and repeated rows count as so many documents. Ties in ``position`` are
+    ordered by id and epoch.
+    """
     return training_order(plan_mix(with_sizes(docs)))
 
 

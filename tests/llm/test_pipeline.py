@@ -2,14 +2,48 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import edited, made_up_words
-from tests.support.frames import tuples
+from tests.llm.support import edited, made_up_words, table, with_columns
+from tests.support.frames import assert_rows, tuples
 
 SCHEMA = pa.schema(
     {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
 )
+COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+CLASHING = ("key", "row", "score", "kept", "spans", "words", "turn", "cell", "a.b")
+
+
+def document(doc_id, text, lang="en", source="a"):
+    return doc_id, text, lang, source, None if text is None else len(text)
+
+
+def prose(count, seed):
+    return " ".join(made_up_words(count, seed))
+
+
+WORDLESS = [document(1, None), document(2, ""), (None,) * 5]
+REPEATED = document(3, prose(40, 3))
+WORDED = [
+    REPEATED,
+    document(None, prose(40, 4)),
+    document(5, prose(40, 5), lang=None),
+    document(6, prose(40, 6), source=None),
+    document(7, prose(50_000, 7)),
+]
+ODD_ROWS = [*WORDLESS, *WORDED, REPEATED]
+KEPT_BY = {
+    corpus_pipeline.keep_known_languages: [*WORDED, REPEATED],
+    corpus_pipeline.keep_one_per_group: WORDLESS + WORDED,
+    corpus_pipeline.drop_benchmark_leaks: ODD_ROWS,
+    corpus_pipeline.redact_personal_data: ODD_ROWS,
+}
+
+
+@pytest.fixture
+def odd_documents(spark):
+    return with_columns(table(spark, ODD_ROWS, COLUMNS), *CLASHING)
 
 
 def run_on(spark, folder, texts, items):
@@ -39,5 +73,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert abs(sum(row.taken for row in order) - 1.5 * 401) <= 1
 
 
+@pytest.mark.parametrize("stage", KEPT_BY, ids=lambda stage: stage.__name__)
+def test_a_cleaning_stage_on_odd_rows_of_its_own(spark, sample_dir, odd_documents, stage):
+    cleaned = stage(spark, odd_documents, sample_dir)
+    assert cleaned.dtypes == odd_documents.dtypes
+    assert_rows(cleaned, [row + len(CLASHING) * ("extra",) for row in KEPT_BY[stage]])
+
+
+def test_mixing_on_odd_rows_of_its_own(spark, sample_dir, odd_documents):
+    docs = with_columns(odd_documents, "size", "position", "taken", "target", "reads")
+    order = corpus_pipeline.mix_sources(spark, docs, sample_dir)
+    assert order.columns == [*odd_documents.columns, "size", "position", "epoch", "taken"]
+    reads = order.collect()
+    assert {row[:5] for row in reads} == set(WORDED)
+    assert [row.position for row in reads] == sorted(row.position for row in reads)
+    assert sum(row.taken for row in reads) == 1.5 * (50_000 + 5 * 40)
+
+
 def test_empty_corpus(spark, tmp_path):
     assert run_on(spark, tmp_path, [], ["some item"]).collect() == []
