@@ -14,7 +14,14 @@ from gradframe import arrow
 from gradframe.kernels.layers import EMBED, Backward, Gradient, Layer, Stack, Weights
 from gradframe.kernels.losses import Loss, cross_entropy
 from gradframe.operators.joins import add_from_dictionary
-from gradframe.operators.vocabulary import VectorIndex, Vocabulary, places_in, vocabulary_table
+from gradframe.operators.vocabulary import (
+    VectorIndex,
+    Vocabulary,
+    add_from_token_ids,
+    encode_tokens,
+    places_in,
+    vocabulary_table,
+)
 from gradframe.runtime import broadcast_limit
 
 VECTOR_SCHEMA = "token_id bigint, vector array<double>"
@@ -216,3 +223,23 @@ class Model:
             return lambda rows: network.predict(weights, with_local_ids(rows, [ids], index.ids))
 
         return add_from_dictionary(df, key, ids, self.vectors, predict_with, *outputs)
+
+    def transform_tokens(
+        self, df: DataFrame, key: Sequence[str], vocabulary: Vocabulary, unknown: int
+    ) -> DataFrame:
+        """Replace ``tokens`` by the outputs of a network whose only input is ``token_ids``.
+
+        With broadcast weights, one pass through Python both encodes and scores.
+        """
+        if self.vectors is not None:
+            return self.transform(encode_tokens(df, key, vocabulary, unknown), key)
+        network, shared = self.network, df.sparkSession.sparkContext.broadcast(self.weights)
+        return add_from_token_ids(
+            df,
+            key,
+            vocabulary,
+            lambda ids: network.predict(shared.value, pa.record_batch({"token_ids": ids})),
+            network.outputs,
+            unknown,
+            slice_values=network.slice_values,
+        )

@@ -124,11 +124,11 @@ class Tagger:
         """
         lists = {"token": F.col("tokens")} | ({} if given is None else {"actual": given})
         rows = sentences.where(F.array_size("tokens") > 0).withColumns(lists)
-        rows = encode_tokens(
+        scored = self.model.transform_tokens(
             rows.select(*key, "tokens", *lists), key, self.vocabulary, self.unknown
         )
         zipped = F.posexplode(F.arrays_zip(*lists, "scores")).alias("pos", "_token")
-        tokens = self.model.transform(rows, key).select(*key, zipped)
+        tokens = scored.select(*key, zipped)
         return tokens.select(*key, "pos", "_token.*").withColumns(
             {
                 "tag": S.class_name(S.argmax("scores"), self.tags),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -102,25 +102,28 @@ def bag_of_words(
     return known.select(*key, "token_id", "token", "n")
 
 
-def encode_tokens(
+def add_from_token_ids(
     df: DataFrame,
     key: Sequence[str],
     vocabulary: Vocabulary,
+    kernel: Callable[[pa.Array], Sequence[arrow.Values]],
+    ddl: str,
     unknown: int | None = UNKNOWN,
     tokens: str = "tokens",
+    slice_values: int = arrow.SLICE_VALUES,
 ) -> DataFrame:
-    """Replace a token list by ``token_ids``, in order and with repeats; null gives an empty list.
+    """Replace a token list by the columns ``ddl`` that ``kernel`` computes from its ids.
 
-    A token outside the vocabulary gets the id ``unknown``, or fails the job if that is None.
+    The ids are those of :func:`encode_tokens`, but the rows cross into Python only once.
     """
 
-    def encode(known: pa.Table, batch: pa.RecordBatch) -> list[pa.Array]:
+    def encode(known: pa.Table, batch: pa.RecordBatch) -> Sequence[arrow.Values]:
         found = batch[tokens].flatten()
         places = pc.index_in(found, known["token"])
         if unknown is None and places.null_count:
             raise ValueError(f"unknown token: {found.filter(places.is_null())[0]}")
         ids = known["token_id"].combine_chunks().take(places).fill_null(unknown)
-        return [arrow.lists(ids, arrow.lengths(batch[tokens]))]
+        return kernel(arrow.lists(ids, arrow.lengths(batch[tokens])))
 
     if isinstance(vocabulary, DataFrame):
         vocabulary = vocabulary_table(df.sparkSession, vocabulary)
@@ -130,11 +133,27 @@ def encode_tokens(
         tokens,
         vocabulary,
         lambda known: partial(encode, known),
-        "token_ids array<bigint>",
+        ddl,
         drop=[tokens],
+        slice_values=slice_values,
     )
 
 
+def encode_tokens(
+    df: DataFrame,
+    key: Sequence[str],
+    vocabulary: Vocabulary,
+    unknown: int | None = UNKNOWN,
+    tokens: str = "tokens",
+) -> DataFrame:
+    """Replace a token list by ``token_ids``, in order and with repeats; null gives an empty list.
+
+    A token outside the vocabulary gets the id ``unknown``, or fails the job if that is None.
+    """
+    ddl = "token_ids array<bigint>"
+    return add_from_token_ids(df, key, vocabulary, lambda ids: [ids], ddl, unknown, tokens)
+
+
 class VectorIndex:
     """Some rows of a table of ``token_id`` and ``vector``, as a matrix inside a task."""
 
@@ -150,6 +169,13 @@ def places_in(ids: np.ndarray, token_ids: pa.Array) -> np.ndarray:
     return pc.index_in(wanted, pa.array(ids, pa.int64())).fill_null(UNKNOWN).to_numpy()
 
 
+def _gather(index: VectorIndex, token_ids: pa.Array) -> pa.Array:
+    places, width = places_in(index.ids, token_ids), index.matrix.shape[1]
+    found = np.zeros((len(places), width))
+    found[places != UNKNOWN] = index.matrix[places[places != UNKNOWN]]
+    return arrow.lists(found.ravel(), arrow.lengths(token_ids) * width)
+
+
 def embedding_lookup(
     df: DataFrame, key: Sequence[str], ids: str, vectors: Dictionary, width: int
 ) -> DataFrame:
@@ -157,15 +183,35 @@ def embedding_lookup(
 
     def gather_from(entries: pa.Table) -> arrow.Kernel:
         index = VectorIndex(entries, width)
-        with_zeros = np.vstack([index.matrix, np.zeros(width)])
-
-        def gather(batch: pa.RecordBatch) -> list[pa.Array]:
-            found = with_zeros[places_in(index.ids, batch[ids])]
-            return [arrow.lists(found.ravel(), arrow.lengths(batch[ids]) * width)]
-
-        return gather
+        return lambda batch: [_gather(index, batch[ids])]
 
     slice_values = max(1, arrow.SLICE_VALUES // width)
     return add_from_dictionary(
         df, key, ids, vectors, gather_from, "features array<double>", slice_values=slice_values
     )
+
+
+def embed_tokens(
+    df: DataFrame,
+    key: Sequence[str],
+    vocabulary: Vocabulary,
+    vectors: Dictionary,
+    width: int,
+    unknown: int | None = UNKNOWN,
+    tokens: str = "tokens",
+) -> DataFrame:
+    """:func:`encode_tokens` and :func:`embedding_lookup`, in one pass if the vectors are loaded."""
+    if isinstance(vectors, DataFrame):
+        encoded = encode_tokens(df, key, vocabulary, unknown, tokens)
+        return embedding_lookup(encoded, key, "token_ids", vectors, width)
+    shared = df.sparkSession.sparkContext.broadcast(vectors)
+    index: VectorIndex | None = None
+
+    def embed(ids: pa.Array) -> list[pa.Array]:
+        nonlocal index
+        index = index or VectorIndex(shared.value, width)
+        return [ids, _gather(index, ids)]
+
+    ddl = "token_ids array<bigint>, features array<double>"
+    slice_values = max(1, arrow.SLICE_VALUES // width)
+    return add_from_token_ids(df, key, vocabulary, embed, ddl, unknown, tokens, slice_values)

@@ -210,14 +210,12 @@ WHERE pos >= 2
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each two-word context as the saved trigram model's two word vectors, end to end."""
     saved = SavedModel.load(parameters(spark, data_dir), "ngram", growing=[EMBED, "out"])
-    passages = tokenized(spark, data_dir, "passages")
-    encoded = V.encode_tokens(passages, KEY, saved.vocabulary(EMBED), unknown=0)
-    contexts = windows.word_ngrams(encoded, "token_ids").drop("target")
-    vectors, width = saved.vectors(EMBED), saved.widths[EMBED]
-    return V.embedding_lookup(contexts, [*KEY, "pos"], "context", vectors, width).select(
+    contexts = windows.word_ngrams(tokenized(spark, data_dir, "passages")).drop("target")
+    layer = saved.vocabulary(EMBED), saved.vectors(EMBED), saved.widths[EMBED]
+    return V.embed_tokens(contexts, [*KEY, "pos"], *layer, unknown=0, tokens="context").select(
         "doc_id",
         "pos",
-        F.col("context").alias("context_ids"),
+        F.col("token_ids").alias("context_ids"),
         F.col("features").cast("array<float>"),
     )
 

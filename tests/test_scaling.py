@@ -16,7 +16,7 @@ from gradframe.models.images import classify_digits, load_image_model
 from gradframe.models.network import FeedForward, Model
 from gradframe.models.tagger import Tagger
 from gradframe.operators.numbering import number_rows
-from gradframe.plans import batches, logs, names, scores, text
+from gradframe.plans import batches, language, logs, names, scores, text
 from gradframe.plans.inputs import parameters
 from gradframe.sources.pixel_csv import good_images
 from gradframe.sources.tables import read_table
@@ -58,6 +58,13 @@ def test_scoring_needs_no_shuffle_and_parses_each_line_once(spark, odd_dir):
     assert digits.count("from_json(") == 1
 
 
+@pytest.mark.parametrize(
+    "query", [language.tag_sentences, text.embedding_lookup], ids=lambda query: query.__name__
+)
+def test_tokens_are_encoded_and_used_in_one_pass_through_python(spark, odd_dir, query):
+    assert plan_of(query(spark, odd_dir)).count("MapInArrow") == 1
+
+
 def test_radar_bands_are_checkpointed_once_before_the_lanes(spark, odd_dir, tmp_path, monkeypatch):
     scenes, pinned = read_table(spark, odd_dir, "radar_scenes"), []
     checkpoint = type(scenes).checkpoint
