@@ -14,13 +14,14 @@ from gradframe.operators.numbering import number_rows
 MAX_CLASSES = 10_000
 
 
-def class_sizes(df: DataFrame, label: str) -> dict:
-    """Rows per non-null label, in label order.
+def class_sizes(df: DataFrame, label: str, counted: Column | None = None) -> dict:
+    """Rows per non-null label, in label order; if given, only those ``counted``, even if none.
 
     Classes size a model's output layer. A column with more than ``MAX_CLASSES`` values is refused
     rather than loaded.
     """
-    counts = df.where(F.isnotnull(label)).groupBy(label).count()
+    size = F.count("*") if counted is None else F.count_if(counted)
+    counts = df.where(F.isnotnull(label)).groupBy(label).agg(size)
     sizes = counts.orderBy(label).take(MAX_CLASSES + 1)
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes")

@@ -140,6 +140,12 @@ def test_each_group_of_texts_gets_only_its_own_entries(spark, monkeypatch):
     assert max(row[-1] for row in rows) < 100
 
 
+def test_a_class_without_counted_rows_is_still_listed(spark):
+    rows = spark.createDataFrame([("b", 1), ("b", 0), ("a", 0), (None, 1)], "label string, x int")
+    sizes = labels.class_sizes(rows, "label", F.col("x") > 0)
+    assert list(sizes.items()) == [("a", 0), ("b", 1)]
+
+
 def test_ids_without_a_vector_read_as_zeros(spark, either_way):
     lists = spark.createDataFrame(
         [(1, [3, -1, 2, 9, 3]), (2, [-1]), (3, [])], "id int, ids array<bigint>"
