@@ -13,9 +13,11 @@ import pyarrow.compute as pc
 from gradframe import arrow
 from gradframe.llm.chaining import Anchor, Piece, align, chains
 from gradframe.llm.ragged import bounds_of, owners, pack, ranges, run_bounds, struct_lists, unpack
+from gradframe.llm.seeding import HEAD_WORDS, MATCH, SEED_WORDS
 from gradframe.llm.words import GOLDEN, SPACED_WORD, Words, scramble
 
-SEEDS = "seed bigint, doc_id bigint, at int"
+# Anchors this close that lead to the same words of a source are aligned in one excerpt.
+TIE_WORDS = 16
 # An anchor is four numbers: those of ``Anchor``, and where the close seeds that follow it end.
 CHAINS = (
     "doc_id bigint, source_id bigint, anchors array<int>, "
@@ -101,51 +103,46 @@ class _Excerpts:
 class Chaining:
     """What counts as a repeated passage, and how it is found.
 
-    Of every ``window`` consecutive runs of ``seed_words`` words, the one with the smallest hash is
-    a seed, so texts that share ``seed_words + window - 1`` words share a seed. A chain is a passage
-    if ``min_words`` of its words align; an alignment has fewer than one edit in four words.
+    A chain is a passage if ``min_words`` of its words align, in pieces of at least ``piece_words``;
+    an alignment has fewer than one edit in four words.
     """
 
     min_words: int = 50
-    seed_words: int = 8
-    window: int = 16
+    piece_words: int = 8
     gap_cost: float = 0.05
     max_gap: int = 96
 
     def __post_init__(self):
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("a passage of min_words could lack a seed; narrow the window")
-
-    def seeds(self, rows: pa.RecordBatch) -> list[arrow.Values]:
-        """The ``SEEDS`` of a slice of documents."""
-        words = Words(rows["text"], SPACED_WORD)
-        hashes = words.shingles(self.seed_words)
-        whole = words.remaining >= self.seed_words + self.window - 1
-        least = _over_windows(hashes, self.window, np.minimum) * whole
-        places = np.flatnonzero(hashes == _over_windows(least[::-1], self.window, np.maximum)[::-1])
-        # In a text that repeats itself every place ties. The outer two of each window are enough.
-        ties = run_bounds(hashes[places], words.row[places], words.position[places] // self.window)
-        places = places[np.union1d(ties[:-1], ties[1:] - 1)]
-        ids = rows["doc_id"].take(words.row[places])
-        return [hashes[places].view(np.int64), ids, words.position[places]]
-
-    def chain(self, matches: pa.RecordBatch, _: np.ndarray) -> list[list]:
-        """``CHAINS`` from all the matches of some documents: id and position, here and there."""
-        columns = np.stack([arrow.flat(column) for column in matches.columns])
-        doc, here, source, there = columns = columns[:, np.lexsort(columns[1::-1])]
-        close = run_bounds(doc, np.cumsum(np.diff(here, prepend=0) > self.window))
+        if self.min_words < SEED_WORDS:
+            raise ValueError(f"a passage of fewer than {SEED_WORDS} words has no seed")
+
+    def chain(self, packed: pa.RecordBatch, _: np.ndarray) -> list[list]:
+        """``CHAINS`` from all the matches of some documents."""
+        matches = unpack(packed["records"], MATCH)[0]
+        matches = matches.take(np.lexsort((matches["here"], matches["doc"])))
+        doc, here, source, there = (matches[name] for name in ("doc", "here", "source", "there"))
+        step = SEED_WORDS - HEAD_WORDS
+        close = run_bounds(doc, np.cumsum(np.diff(here, prepend=0) > step))
         last_close = np.repeat(here[close[1:] - 1], np.diff(close))
-        runs = run_bounds(doc, last_close, source, here - there)
+        columns = np.stack([doc, source, here, there, last_close])
+        columns = columns[:, np.lexsort((here - there, source, doc))]
+        doc, source, here, there, last_close = columns
+        runs = run_bounds(doc, source, here - there, np.cumsum(np.diff(here, prepend=0) > step))
         reach = here[runs[1:] - 1] - here[runs[:-1]]
-        doc, here, source, there = columns[:, runs[:-1]]
-        by_pair = np.lexsort((source, doc))
-        rows = np.column_stack([here, there, reach, last_close[runs[:-1]]])[by_pair].tolist()
-
-        found, margin = [], self.min_words + self.window
+        doc, source, here, there, last_close = columns[:, runs[:-1]]
+        # In a text that repeats itself every place ties. The outer two of each stretch are enough.
+        order = np.lexsort((here, reach, there, source, doc))
+        tied = doc, source, there, reach, last_close, here // TIE_WORDS
+        ties = run_bounds(*(column[order] for column in tied))
+        kept = order[np.union1d(ties[:-1], ties[1:] - 1)]
+        by_pair = kept[np.lexsort((here[kept], source[kept], doc[kept]))]
+        rows = np.column_stack([here, there, reach, last_close])[by_pair].tolist()
+
+        found, margin = [], self.min_words + TIE_WORDS
         for start, end in pairwise(run_bounds(doc[by_pair], source[by_pair])):
             ids = doc[by_pair[start]], source[by_pair[start]]
             anchors = {Anchor(*row[:3]): row for row in rows[start:end]}
-            for chain in chains(list(anchors), self.seed_words, self.gap_cost, self.max_gap):
+            for chain in chains(list(anchors), self.piece_words, self.gap_cost, self.max_gap):
                 starts = [max(at - margin, 0) for at in chain[0][:2]]
                 ends = [at + chain[-1].reach + margin for at in chain[-1][:2]]
                 found.append((*ids, [n for one in chain for n in anchors[one]], *starts, *ends))
@@ -160,7 +157,7 @@ class Chaining:
             fields = zip(flat[::4], flat[1::4], flat[2::4])
             chain = [Anchor(at - here, other - there, reach) for at, other, reach in fields]
             pieces = align(own.words(pair), source.words(pair), chain)
-            pieces = [piece for piece in pieces if piece.end - piece.start >= self.seed_words]
+            pieces = [piece for piece in pieces if piece.end - piece.start >= self.piece_words]
             if sum(piece.end - piece.start for piece in pieces) >= self.min_words:
                 found += [(pair, *piece.moved(here, there)) for piece in pieces]
         return np.array(found, np.int64).reshape(-1, 1 + len(Piece._fields))
@@ -185,10 +182,10 @@ class Chaining:
         pieces = np.vstack([pieces, exact])
         pair, *fields = pieces[np.argsort(pieces[:, 0], kind="stable")].T
 
-        # A run whose seeds are all matched has one in its first window and one in its last.
+        # A run whose seeds are all matched begins at an anchor, or at a tie just before one.
         here, _, reach, last_close = arrow.flat(anchors).reshape(-1, 4).T
-        last = np.minimum(here + reach, last_close + self.seed_words + self.window - 1 - length)
-        suspect = own.mark(owners(arrow.lengths(anchors) // 4), here - self.window + 1, last + 1)
+        last = np.minimum(here + reach, last_close + SEED_WORDS - length)
+        suspect = own.mark(owners(arrow.lengths(anchors) // 4), here - TIE_WORDS + 1, last + 1)
         unexplained = own.starts[suspect[own.starts] & (twins < 0)]
         runs = {"at": own.position[unexplained], "seed": own.runs[unexplained]}
         return [

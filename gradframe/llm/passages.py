@@ -11,20 +11,29 @@ joined to its own first occurrence as well. No exact repeat of that length is mi
 
 from __future__ import annotations
 
+import math
+from functools import partial, reduce
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.llm.passage_kernels import ALIGNED, CHAINS, EXCERPTS, SEEDS, Chaining, cut_excerpts
+from gradframe.llm.passage_kernels import ALIGNED, CHAINS, EXCERPTS, Chaining, cut_excerpts
 from gradframe.llm.ragged import owners
+from gradframe.llm.seeding import PACKED, match_seeds, seed_places
 from gradframe.llm.stages import map_groups, map_slices, settle, text_bytes
 from gradframe.llm.words import SPACED_WORD, Words
 from gradframe.operators.numbering import ROW_BITS
 from gradframe.runtime import large, task_count
 
 TEXT_PAIR = ("doc_id", "text_hash", "source_id", "source_hash")
+# The seeds of this much text fill one bucket.
+BUCKET_BYTES = 2 << 20
+# Seeds outweigh their text, so only a share of the buckets lies on disk at a time.
+SEED_PASSES = 3
 
 
 def _with_first(seeds: DataFrame) -> DataFrame:
@@ -35,10 +44,22 @@ def _with_first(seeds: DataFrame) -> DataFrame:
     return seeds.join(large(firsts), "seed").where(place > F.col("first"))
 
 
+def _matches(texts: DataFrame) -> DataFrame:
+    tasks, size = task_count(texts.sparkSession), texts.agg(F.sum(F.length("text"))).first()[0]
+    filled = math.ceil((size or 1) / BUCKET_BYTES)
+    passes = min(filled, SEED_PASSES)
+    buckets, found = max(filled, passes * tasks), []
+    for share in pairwise(buckets * number // passes for number in range(passes + 1)):
+        seeds = partial(seed_places, buckets=buckets, share=range(*share))
+        places = map_slices(texts.drop("text_hash"), seeds, PACKED, BUCKET_BYTES)
+        match = partial(match_seeds, buckets=buckets)
+        found.append(settle(map_groups(places, ["bucket"], match, PACKED, tasks)))
+    return reduce(lambda left, right: left.union(right), found)
+
+
 def _chains(texts: DataFrame, method: Chaining) -> DataFrame:
-    matches = _with_first(map_slices(texts.drop("text_hash"), method.seeds, SEEDS))
-    matches = matches.selectExpr("doc_id", "at", "first.doc_id AS source_id", "first.at AS there")
-    found = map_groups(matches, ["doc_id"], method.chain, CHAINS, task_count(texts.sparkSession))
+    tasks = task_count(texts.sparkSession)
+    found = map_groups(_matches(texts), ["bucket"], method.chain, CHAINS, tasks)
     return settle(found.withColumn("chain", F.monotonically_increasing_id()))
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 
@@ -68,6 +69,11 @@ def test_no_exact_repeat_hides_behind_earlier_fragments_of_it(spark):
     assert_loses_repeated_runs_and_nothing_unrelated(rows, cleaned)
 
 
+def removed_spans(spark, rows):
+    result = remove_repeated_passages(table(spark, rows)).where("removed_words > 0").collect()
+    return {row.doc_id: [tuple(span) for span in row.removed_spans] for row in result}
+
+
 def test_planted_passages(spark):
     passage = made_up_words(120, 0)
     plants = [
@@ -89,6 +95,24 @@ def test_planted_passages(spark):
     assert spans == [[], [(100, 150)], [], [(100, 220)], [(100, 140), (170, 210)], [], []]
 
 
+@pytest.mark.parametrize("edit", ["change", "add", "drop"])
+def test_passages_with_evenly_spread_edits_are_cut_whole(spark, edit):
+    # The passages and the damage to their copies are made up for the test.
+    rows, expected = [], {}
+    for n, (size, run, _) in enumerate(product((50, 60, 80, 100), (4, 5, 7, 9, 11), range(5))):
+        words, source, copy = iter(made_up_words(2 * size, n)), [], []
+        while len(copy) < size:
+            if copy:
+                source += ["old"] * (edit != "add")
+                copy += ["new"] * (edit != "drop")
+            shared = [next(words) for _ in range(run)]
+            source, copy = source + shared, copy + shared
+        later = made_up_words(20, 1000 + n) + copy + made_up_words(20, 2000 + n)
+        rows += [(2 * n, " ".join(source)), (2 * n + 1, " ".join(later))]
+        expected[2 * n + 1] = [(20, 20 + len(copy))]
+    assert removed_spans(spark, rows) == expected
+
+
 def test_odd_rows(spark):
     text, long = (" ".join(made_up_words(size, size)) for size in (60, 200_000))
     rows = [(1, text), (1, text), (1, "other"), (2, f"É {text}\n!"), (2, f"É {text}\n!"), (2, "x")]
