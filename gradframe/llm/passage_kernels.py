@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -11,17 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gradframe import arrow
-from gradframe.llm.chaining import Anchor, Piece, align, chains
+from gradframe.llm.chaining import MAX_DROP, Anchor, Piece, align, chains
 from gradframe.llm.ragged import bounds_of, owners, pack, ranges, run_bounds, struct_lists, unpack
-from gradframe.llm.seeding import HEAD_WORDS, MATCH, SEED_WORDS
+from gradframe.llm.seeding import HEAD_WORDS, MATCH, SEED_WORDS, TIE_WORDS
 from gradframe.llm.words import GOLDEN, SPACED_WORD, Words, scramble
 
-# Anchors this close that lead to the same words of a source are aligned in one excerpt.
-TIE_WORDS = 16
 # An anchor is four numbers: those of ``Anchor``, and where the close seeds that follow it end.
+# A document's first chain also has the starts and ends of the stretches that ``open`` seeds cover.
 CHAINS = (
     "doc_id bigint, source_id bigint, anchors array<int>, "
-    "start int, source_start int, end int, source_end int"
+    "start int, source_start int, end int, source_end int, open array<int>"
 )
 EXCERPTS = (
     "chain bigint, doc_id bigint, text_hash bigint, start int, anchors array<int>, words binary"
@@ -31,6 +32,9 @@ ALIGNED = (
     "pieces array<struct<start int, end int, source_start int, source_end int, edits int>>, "
     "unexplained array<struct<at int, seed bigint>>"
 )
+REGIONS = "doc_id bigint, text_hash bigint, regions array<int>"
+
+Stretches = list[tuple[int, int]]
 
 
 def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
@@ -99,6 +103,25 @@ class _Excerpts:
         return marked
 
 
+def _other_anchors(
+    own: _Excerpts, source: _Excerpts, anchors: pa.Array
+) -> dict[int, list[Anchor]]:
+    """Per pair, the runs that its excerpts share beside its anchors: their seeds led elsewhere."""
+    pair = owners(arrow.lengths(anchors) // 4)
+    here, there, reach, _ = arrow.flat(anchors).reshape(-1, 4).T
+    twins = pc.index_in(own.runs_by_pair(), source.runs_by_pair()).fill_null(-1).to_numpy()
+    at, other = own.starts[twins >= 0], source.starts[twins[twins >= 0]]
+    known = own.mark(pair, here, here + reach + SEED_WORDS)[at]
+    known |= source.mark(pair, there, there + reach + SEED_WORDS)[other]
+    at, other = at[~known], other[~known]
+    runs, found = run_bounds(at - np.arange(len(at)), at - other), defaultdict(list)
+    at, other = at[runs[:-1]], other[runs[:-1]]
+    fields = own.pair[at], own.position[at], source.position[other], np.diff(runs) - 1
+    for number, *anchor in np.column_stack(fields).tolist():
+        found[number].append(Anchor(*anchor))
+    return found
+
+
 @dataclass(frozen=True)
 class Chaining:
     """What counts as a repeated passage, and how it is found.
@@ -116,11 +139,41 @@ class Chaining:
         if self.min_words < SEED_WORDS:
             raise ValueError(f"a passage of fewer than {SEED_WORDS} words has no seed")
 
+    def _stretches(self, doc: np.ndarray, here: np.ndarray, gap: int) -> dict[int, Stretches]:
+        """Per document, the words under sorted seeds, where enough lie at most ``gap`` apart."""
+        distinct = run_bounds(doc, here)[:-1]
+        doc, here = doc[distinct], here[distinct]
+        steps = np.diff(here, prepend=0)
+        runs = run_bounds(doc, np.cumsum(steps > SEED_WORDS + MAX_DROP))
+        # A lone seed spans an edit, after which a few more words may align without a seed.
+        end = (here + SEED_WORDS + HEAD_WORDS * (steps != 1))[runs[1:] - 1]
+        columns = np.stack([doc[runs[:-1]], here[runs[:-1]], end])
+        doc, start, end = columns = columns[:, end - columns[1] >= self.piece_words]
+        groups = run_bounds(doc, np.cumsum(start - np.roll(end, 1) > gap))
+        enough = np.diff(bounds_of(end - start)[groups]) >= self.min_words
+        found = defaultdict(list)
+        for doc_id, *stretch in columns[:, np.repeat(enough, np.diff(groups))].T.tolist():
+            found[doc_id].append(tuple(stretch))
+        return found
+
+    def _margin(self, stretches: Stretches, at: int) -> int:
+        """How many words after a chain's end may hold the pieces that it lacks for a passage."""
+        margin, words = self.min_words + TIE_WORDS, 0
+        number = bisect_right(stretches, at, key=lambda stretch: stretch[1])
+        for start, end in stretches[number : number + self.min_words]:
+            if words >= self.min_words or start - at > self.max_gap:
+                break
+            margin, words, at = margin + self.max_gap, words + end - max(start, at), end
+        return margin
+
     def chain(self, packed: pa.RecordBatch, _: np.ndarray) -> list[list]:
         """``CHAINS`` from all the matches of some documents."""
         matches = unpack(packed["records"], MATCH)[0]
         matches = matches.take(np.lexsort((matches["here"], matches["doc"])))
         doc, here, source, there = (matches[name] for name in ("doc", "here", "source", "there"))
+        matched = self._stretches(doc, here, self.max_gap)
+        mirrored = {one: [(-b, -a) for a, b in own[::-1]] for one, own in matched.items()}
+        still_open = self._stretches(doc[matches["open"]], here[matches["open"]], 0)
         step = SEED_WORDS - HEAD_WORDS
         close = run_bounds(doc, np.cumsum(np.diff(here, prepend=0) > step))
         last_close = np.repeat(here[close[1:] - 1], np.diff(close))
@@ -138,28 +191,42 @@ class Chaining:
         by_pair = kept[np.lexsort((here[kept], source[kept], doc[kept]))]
         rows = np.column_stack([here, there, reach, last_close])[by_pair].tolist()
 
-        found, margin = [], self.min_words + TIE_WORDS
+        found = []
         for start, end in pairwise(run_bounds(doc[by_pair], source[by_pair])):
             ids = doc[by_pair[start]], source[by_pair[start]]
             anchors = {Anchor(*row[:3]): row for row in rows[start:end]}
             for chain in chains(list(anchors), self.piece_words, self.gap_cost, self.max_gap):
-                starts = [max(at - margin, 0) for at in chain[0][:2]]
-                ends = [at + chain[-1].reach + margin for at in chain[-1][:2]]
-                found.append((*ids, [n for one in chain for n in anchors[one]], *starts, *ends))
+                before = self._margin(mirrored.get(ids[0], []), -chain[0].here)
+                after = self._margin(matched[ids[0]], chain[-1].here + chain[-1].reach + SEED_WORDS)
+                starts = [max(at - before, 0) for at in chain[0][:2]]
+                ends = [at + chain[-1].reach + after for at in chain[-1][:2]]
+                flat = [n for one in chain for n in anchors[one]]
+                edges = [at for stretch in still_open.pop(ids[0], []) for at in stretch]
+                found.append((*ids, flat, *starts, *ends, edges))
         return [list(column) for column in zip(*found)]
 
+    def _completed(self, given: list[Anchor], others: list[Anchor] | None) -> list[list[Anchor]]:
+        """The chains that hold the ``given`` anchors once the ``others`` may join them."""
+        if not others:
+            return [given]
+        found = chains(sorted(given + others), self.piece_words, self.gap_cost, self.max_gap)
+        wanted = set(given)
+        return [chain for chain in found if not wanted.isdisjoint(chain)]
+
     def _aligned(
         self, own: _Excerpts, source: _Excerpts, anchors: pa.Array, pairs: np.ndarray
     ) -> np.ndarray:
         """Per piece of a chain that is long enough: its pair, then the fields of ``Piece``."""
         found, origins = [], np.column_stack([pairs, own.origins[pairs], source.origins[pairs]])
+        others = _other_anchors(own, source, anchors)
         for flat, (pair, here, there) in zip(anchors.take(pairs).to_pylist(), origins.tolist()):
-            fields = zip(flat[::4], flat[1::4], flat[2::4])
-            chain = [Anchor(at - here, other - there, reach) for at, other, reach in fields]
-            pieces = align(own.words(pair), source.words(pair), chain)
-            pieces = [piece for piece in pieces if piece.end - piece.start >= self.piece_words]
-            if sum(piece.end - piece.start for piece in pieces) >= self.min_words:
-                found += [(pair, *piece.moved(here, there)) for piece in pieces]
+            given = [Anchor(*fields) for fields in zip(flat[::4], flat[1::4], flat[2::4])]
+            for chain in self._completed(given, others.get(pair)):
+                chain = [Anchor(at - here, other - there, reach) for at, other, reach in chain]
+                pieces = align(own.words(pair), source.words(pair), chain)
+                pieces = [piece for piece in pieces if piece.end - piece.start >= self.piece_words]
+                if sum(piece.end - piece.start for piece in pieces) >= self.min_words:
+                    found += [(pair, *piece.moved(here, there)) for piece in pieces]
         return np.array(found, np.int64).reshape(-1, 1 + len(Piece._fields))
 
     def align(self, excerpts: pa.RecordBatch, bounds: np.ndarray) -> list[arrow.Values]:
@@ -169,12 +236,16 @@ class Chaining:
         anchors = excerpts["anchors"].take(pairs[:, 0])
         # A chain within one document is no passage. It is only searched for unexplained runs.
         across = arrow.flat(own.names[0]) > arrow.flat(source.names[0])
-        pieces = self._aligned(own, source, anchors, np.flatnonzero(across))
+        heads = (_Excerpts(excerpts.take(rows), HEAD_WORDS) for rows in pairs.T)
+        pieces = self._aligned(*heads, anchors, np.flatnonzero(across))
 
-        # A run that both excerpts have is a piece, even where the alignment took another way.
+        # A shared run near an anchor is a piece, even where the alignment took another way.
+        here, _, reach, last_close = arrow.flat(anchors).reshape(-1, 4).T
+        holder = owners(arrow.lengths(anchors) // 4)
+        near = own.mark(holder, here - length - TIE_WORDS, here + reach + TIE_WORDS + 1)
         twins = pc.index_in(own.runs_by_pair(), source.runs_by_pair()).fill_null(-1).to_numpy()
         covered = _over_windows(own.mark(*pieces.T[:3]), length, np.logical_and)
-        missed = np.flatnonzero((twins >= 0) & ~covered[own.starts] & across[own.pair[own.starts]])
+        missed = np.flatnonzero((twins >= 0) & (near & ~covered & across[own.pair])[own.starts])
         missed = missed[_covering(own.starts[missed], length)]
         pair, at = own.pair[own.starts[missed]], own.position[own.starts[missed]]
         there = source.position[source.starts[twins[missed]]]
@@ -183,9 +254,8 @@ class Chaining:
         pair, *fields = pieces[np.argsort(pieces[:, 0], kind="stable")].T
 
         # A run whose seeds are all matched begins at an anchor, or at a tie just before one.
-        here, _, reach, last_close = arrow.flat(anchors).reshape(-1, 4).T
         last = np.minimum(here + reach, last_close + SEED_WORDS - length)
-        suspect = own.mark(owners(arrow.lengths(anchors) // 4), here - TIE_WORDS + 1, last + 1)
+        suspect = own.mark(holder, here - TIE_WORDS + 1, last + 1)
         unexplained = own.starts[suspect[own.starts] & (twins < 0)]
         runs = {"at": own.position[unexplained], "seed": own.runs[unexplained]}
         return [
@@ -194,3 +264,18 @@ class Chaining:
             struct_lists(dict(zip(Piece._fields, fields)), pair, len(pairs)),
             struct_lists(runs, own.pair[unexplained], len(pairs)),
         ]
+
+    def regions(self, rows: pa.RecordBatch) -> list[arrow.Values]:
+        """``REGIONS``: any ``min_words`` open words in a row that are not all in one passage."""
+        found, length = [], self.min_words
+        for edges, passages in zip(rows["open"].to_pylist(), rows["passages"].to_pylist()):
+            words = ranges(np.array(edges[::2]), np.diff(edges)[::2])
+            starts, ends = np.array([[-1, -SEED_WORDS], *sorted(passages)]).T
+            reach = np.maximum.accumulate(ends)[np.searchsorted(starts, words, "right") - 1]
+            first, last = words[: 1 - length], words[length - 1 :]
+            # The last seed of a passage may stick out of it.
+            left = (last - first < length) & (last >= reach[: len(first)] + SEED_WORDS)
+            words = words[np.convolve(left, np.ones(length, bool))]
+            runs = run_bounds(words - np.arange(len(words)))
+            found.append(np.column_stack([words[runs[:-1]], words[runs[1:] - 1] + 1]).ravel())
+        return [rows["doc_id"], rows["text_hash"], found]

@@ -4,14 +4,17 @@ Every seed is joined to its first occurrence in the corpus, so a passage in a mi
 gives a million matches and not their pairs. Each document chains its matches, and only the words
 around a chain are fetched from the two texts to align it.
 
-A passage can hide behind earlier fragments of it, which draw all its seeds. So where matched seeds
-lie close together and the aligned text doesn't explain them, every run of a passage's length is
-joined to its own first occurrence as well. No exact repeat of that length is missed.
+A passage can hide behind earlier fragments of it, which draw all its seeds. So the search is
+repeated among the regions where matched seeds cover a passage's length and no passage explains
+them. Each time a seed meets more of its first occurrences there, until no region is left. Every
+unexplained run of a passage's length is also joined to its own first occurrence, so no exact repeat
+of that length is missed.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -21,10 +24,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.llm.passage_kernels import ALIGNED, CHAINS, EXCERPTS, Chaining, cut_excerpts
+from gradframe.llm.passage_kernels import ALIGNED, CHAINS, EXCERPTS, REGIONS, Chaining, cut_excerpts
 from gradframe.llm.ragged import owners
 from gradframe.llm.seeding import PACKED, match_seeds, seed_places
-from gradframe.llm.stages import map_groups, map_slices, settle, text_bytes
+from gradframe.llm.stages import among, map_groups, map_slices, settle, text_bytes
 from gradframe.llm.words import SPACED_WORD, Words
 from gradframe.operators.numbering import ROW_BITS
 from gradframe.runtime import large, task_count
@@ -32,8 +35,15 @@ from gradframe.runtime import large, task_count
 TEXT_PAIR = ("doc_id", "text_hash", "source_id", "source_hash")
 # The seeds of this much text fill one bucket.
 BUCKET_BYTES = 2 << 20
-# Seeds outweigh their text, so only a share of the buckets lies on disk at a time.
-SEED_PASSES = 3
+WORD_BYTES = 6
+# Seeds and excerpts outweigh their text, so only a share of them lies on disk at a time.
+PASSES = 3
+# Each search gives a seed this many times the partners of the one before.
+PARTNER_GROWTH = 8
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.union(right), tables)
 
 
 def _with_first(seeds: DataFrame) -> DataFrame:
@@ -44,22 +54,21 @@ def _with_first(seeds: DataFrame) -> DataFrame:
     return seeds.join(large(firsts), "seed").where(place > F.col("first"))
 
 
-def _matches(texts: DataFrame) -> DataFrame:
-    tasks, size = task_count(texts.sparkSession), texts.agg(F.sum(F.length("text"))).first()[0]
-    filled = math.ceil((size or 1) / BUCKET_BYTES)
-    passes = min(filled, SEED_PASSES)
+def _matches(texts: DataFrame, size: int, partners: int) -> DataFrame:
+    tasks, filled = task_count(texts.sparkSession), math.ceil(size * partners / BUCKET_BYTES)
+    passes = min(filled, PASSES)
     buckets, found = max(filled, passes * tasks), []
     for share in pairwise(buckets * number // passes for number in range(passes + 1)):
         seeds = partial(seed_places, buckets=buckets, share=range(*share))
         places = map_slices(texts.drop("text_hash"), seeds, PACKED, BUCKET_BYTES)
-        match = partial(match_seeds, buckets=buckets)
+        match = partial(match_seeds, buckets=buckets, partners=partners)
         found.append(settle(map_groups(places, ["bucket"], match, PACKED, tasks)))
-    return reduce(lambda left, right: left.union(right), found)
+    return _union(found)
 
 
-def _chains(texts: DataFrame, method: Chaining) -> DataFrame:
+def _chains(texts: DataFrame, size: int, partners: int, method: Chaining) -> DataFrame:
     tasks = task_count(texts.sparkSession)
-    found = map_groups(_matches(texts), ["bucket"], method.chain, CHAINS, tasks)
+    found = map_groups(_matches(texts, size, partners), ["bucket"], method.chain, CHAINS, tasks)
     return settle(found.withColumn("chain", F.monotonically_increasing_id()))
 
 
@@ -74,6 +83,15 @@ def _excerpts(found: DataFrame, texts: DataFrame) -> DataFrame:
     return map_slices(lists.join(large(texts), "doc_id"), cut_excerpts, EXCERPTS)
 
 
+def _aligned(found: DataFrame, texts: DataFrame, size: int, method: Chaining) -> DataFrame:
+    tasks, passes = task_count(texts.sparkSession), min(math.ceil(size / BUCKET_BYTES), PASSES)
+    parts = []
+    for number in range(passes):
+        excerpts = _excerpts(found.where(F.col("chain") % passes == number), texts)
+        parts.append(settle(map_groups(excerpts, ["chain"], method.align, ALIGNED, tasks)))
+    return _union(parts)
+
+
 def _hidden_repeats(runs: DataFrame, length: int) -> DataFrame:
     """The unexplained runs that an earlier document has too, neighbouring ones joined up."""
     matches = _with_first(runs).where("doc_id > first.doc_id")
@@ -89,6 +107,33 @@ def _hidden_repeats(runs: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _open_regions(found: DataFrame, aligned: DataFrame, method: Chaining) -> DataFrame:
+    """The ``REGIONS`` of the texts that have to be searched again."""
+    passage = F.array(F.array_min("pieces.start"), F.array_max("pieces.end"))
+    passages = F.collect_set(F.when(F.size("pieces") > 0, passage)).alias("passages")
+    stretches = found.where(F.size("open") > 0).select("doc_id", "open")
+    rows = aligned.groupBy("doc_id", "text_hash").agg(passages).join(large(stretches), "doc_id")
+    return settle(map_slices(rows, method.regions, REGIONS).where(F.size("regions") > 0))
+
+
+def _searches(texts: DataFrame, method: Chaining) -> Iterator[DataFrame]:
+    """What is ``ALIGNED`` in the whole texts, and then in the regions that each search leaves."""
+    partners, size = 1, texts.agg(F.sum(F.length("text"))).first()[0] or 1
+    while True:
+        found = _chains(texts, size, partners, method)
+        aligned = _aligned(found, texts.drop("regions"), size, method)
+        yield aligned
+        regions = _open_regions(found, aligned, method)
+        # Starts and ends take turns, so their alternating sum is the number of words between them.
+        words = F.aggregate("regions", F.lit(0), lambda total, edge: edge - total)
+        size = WORD_BYTES * (regions.agg(F.sum(words)).first()[0] or 0)
+        if not size:
+            return
+        keys = ["doc_id", "text_hash"]
+        texts = among(texts.drop("regions"), F.struct(*keys), regions.select(F.struct(*keys)))
+        texts, partners = settle(texts.join(large(regions), keys)), partners * PARTNER_GROWTH
+
+
 def repeated_passages(docs: DataFrame, method: Chaining = Chaining()) -> DataFrame:
     """The aligned pieces of every passage that a document repeats from one with a smaller id.
 
@@ -99,10 +144,9 @@ def repeated_passages(docs: DataFrame, method: Chaining = Chaining()) -> DataFra
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text_bytes()
     )
-    excerpts, tasks = _excerpts(_chains(texts, method), texts), task_count(docs.sparkSession)
-    aligned = settle(map_groups(excerpts, ["chain"], method.align, ALIGNED, tasks))
+    aligned, *further = _searches(texts, method)
     unexplained = aligned.select("doc_id", "text_hash", F.inline("unexplained"))
-    pieces = aligned.select(*TEXT_PAIR, F.inline("pieces"))
+    pieces = _union([aligned, *further]).select(*TEXT_PAIR, F.inline("pieces"))
     return pieces.union(_hidden_repeats(unexplained, method.min_words))
 
 

@@ -13,13 +13,18 @@ import numpy as np
 import pyarrow as pa
 
 from gradframe import arrow
-from gradframe.llm.ragged import pack, run_bounds, unpack
+from gradframe.llm.ragged import owners, pack, ranges, run_bounds, unpack
 from gradframe.llm.words import SPACED_WORD, Words, scramble
 
 HEAD_WORDS, SEED_WORDS = 4, 6
+# Places of one seed that lie this close are aligned in one excerpt.
+TIE_WORDS = 16
 PACKED = "bucket bigint, records binary"
 PLACE = np.dtype([("head", "<u4"), ("next", "<u2"), ("skip", "<u2"), ("at", "<i4"), ("doc", "<i8")])
-MATCH = np.dtype([("doc", "<i8"), ("here", "<i4"), ("source", "<i8"), ("there", "<i4")])
+# A place is open until it has met all the other places of its seed.
+MATCH = np.dtype(
+    [("doc", "<i8"), ("here", "<i4"), ("open", "?"), ("source", "<i8"), ("there", "<i4")]
+)
 
 
 def _packed(records: np.ndarray, bucket: np.ndarray, buckets: int) -> list[arrow.Values]:
@@ -28,13 +33,23 @@ def _packed(records: np.ndarray, bucket: np.ndarray, buckets: int) -> list[arrow
     return [bucket[order[bounds[:-1]]], pack(records.take(order), bounds)]
 
 
+def _places_in(regions: pa.Array, words: Words) -> np.ndarray:
+    row, (start, end) = owners(arrow.lengths(regions) // 2), arrow.flat(regions).reshape(-1, 2).T
+    sizes = np.minimum(end, words.counts[row]) - start - SEED_WORDS + 1
+    return ranges(words.bounds[row] + start, np.maximum(sizes, 0))
+
+
 def seed_places(rows: pa.RecordBatch, buckets: int, share: range) -> list[arrow.Values]:
-    """Each ``PLACE`` of some texts whose bucket is in ``share``, packed by its first four words."""
+    """Each ``PLACE`` of some texts whose bucket is in ``share``, packed by its first four words.
+
+    Texts that come with ``regions`` have seeds only in those.
+    """
     words = Words(rows["text"], SPACED_WORD)
     heads, tails = words.shingles(HEAD_WORDS), words.shingles(SEED_WORDS - HEAD_WORDS)
     bucket = (heads >> 32) * np.uint64(buckets) >> 32
     wanted = (words.remaining >= SEED_WORDS) & (bucket >= share.start) & (bucket < share.stop)
-    at = np.flatnonzero(wanted)
+    at = _places_in(rows["regions"], words) if "regions" in rows.schema.names else None
+    at = np.flatnonzero(wanted) if at is None else at[wanted[at]]
     places = np.empty(len(at), PLACE)
     places["head"], places["next"] = heads[at], tails[at + HEAD_WORDS]
     places["skip"] = tails[at + HEAD_WORDS + (words.remaining[at] > SEED_WORDS)]
@@ -55,19 +70,41 @@ def _occurrences(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place[np.lexsort((places["at"][place], places["doc"][place], seed))], run_bounds(seed)
 
 
-def match_seeds(rows: pa.RecordBatch, _: np.ndarray, buckets: int) -> list[arrow.Values]:
-    """A ``MATCH`` with its first place for each later one of a seed that several documents have.
+def _longest_so_far(seed: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each burst, the number of the longest of its seed up to it."""
+    records = run_bounds(np.maximum.accumulate(seed << 32 | sizes))
+    return np.repeat(records[:-1], np.diff(records))
+
+
+def match_seeds(
+    rows: pa.RecordBatch, _: np.ndarray, buckets: int, partners: int
+) -> list[arrow.Values]:
+    """For a seed of several documents, a ``MATCH`` of each place with the first ``partners``.
 
-    The matches are packed by the later document.
+    Where a text stutters, the close places of a seed are one burst and count as one partner. Given
+    a choice of partners, a burst's later places take the longest earlier burst, which holds the
+    shorter ones. Matches are packed by the later document.
     """
     places = unpack(rows["records"], PLACE)[0]
     place, bounds = _occurrences(places)
     doc, sizes = places["doc"][place], np.diff(bounds)
     first, last = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:] - 1, sizes)
-    later = np.flatnonzero((doc[first] < doc[last]) & (np.arange(len(place)) > first))
+    apart = np.diff(places["at"][place], prepend=0) > TIE_WORDS
+    bursts, by_doc = run_bounds(first, doc, np.cumsum(apart)), run_bounds(first, doc)
+    burst, number = owners(np.diff(bursts)), np.arange(len(place))
+    first_in_doc = np.repeat(burst[by_doc[:-1]], np.diff(by_doc))
+    earlier, partner = first_in_doc - burst[first], burst[first]
+    met = np.clip(earlier, number > first, partners) * (doc[first] < doc[last])
+    still_open = burst - partner >= partners
+    if partners > 1:
+        echo, longest = number > bursts[burst], _longest_so_far(first[bursts[:-1]], np.diff(bursts))
+        met[echo], still_open[echo] = earlier[echo] > 0, False
+        partner[echo] = longest[first_in_doc[echo] - 1]
+    later, other = owners(met), bursts[ranges(partner, met)]
     # The two seeds of a place mostly lead to the same other place.
-    pairs = np.sort(place[later] << 32 | place[first[later]])
-    pairs = pairs[run_bounds(pairs)[:-1]]
-    own, source = places.take(pairs >> 32), places.take(pairs & 0xFFFFFFFF)
-    matches = np.rec.fromarrays([own["doc"], own["at"], source["doc"], source["at"]], dtype=MATCH)
+    pairs = np.sort(place[later] << 32 | place[other] << 1 | still_open[later])
+    pairs = pairs[run_bounds(pairs >> 1)[1:] - 1]
+    own, source = places.take(pairs >> 32), places.take((pairs & 0xFFFFFFFF) >> 1)
+    fields = own["doc"], own["at"], pairs & 1, source["doc"], source["at"]
+    matches = np.rec.fromarrays(fields, dtype=MATCH)
     return _packed(matches, scramble(own["doc"].astype(np.uint64)) % np.uint64(buckets), buckets)

@@ -113,6 +113,38 @@ def test_passages_with_evenly_spread_edits_are_cut_whole(spark, edit):
     assert removed_spans(spark, rows) == expected
 
 
+def test_no_fuzzy_repeat_hides_behind_earlier_fragments_of_it(spark):
+    # The passage and the damage to its copy are made up for the test.
+    passage = made_up_words(70, 0)
+    texts = [passage[:49], passage[21:], passage, [*passage[:35], "changed", *passage[36:]]]
+    result = remove_repeated_passages(table(spark, enumerate(map(" ".join, texts), 1)))
+    expected = [(1, 0, 0), (2, 0, 0), (3, 70, 0), (4, 70, 70)]
+    assert_rows(result.select("doc_id", "repeated_words", "removed_words"), expected)
+
+
+def test_the_search_outlasts_long_regions_that_explain_nothing(spark):
+    # The passage and the damage to its copy are made up for the test.
+    passage = made_up_words(70, 0)
+    texts = [passage[25:] + made_up_words(20, 1 + n) + passage[:45] for n in range(20)]
+    texts += [passage[n:] + made_up_words(20, 100 + n) + passage[: n + 9] for n in range(25, 40)]
+    texts += [passage, [*passage[:35], "changed", *passage[36:]]]
+    ids = [0] * 20 + list(range(1, 18))
+    spans = removed_spans(spark, zip(ids, map(" ".join, texts)))
+    assert 16 not in spans and spans[17] == [(0, 70)]
+
+
+def test_pieces_are_chained_although_a_fragment_draws_the_seeds_of_one(spark):
+    passage = made_up_words(80, 0)
+    texts = [passage[:40], passage, passage[:40] + made_up_words(80, 1) + passage[40:]]
+    assert removed_spans(spark, enumerate(map(" ".join, texts))) == {2: [(0, 40), (120, 160)]}
+
+
+def test_a_fuzzy_stutter_is_compared_with_the_longest_earlier_one(spark):
+    # The stutters are made up for the test.
+    texts = ["a " * 10, "a " * 70, "a " * 35 + "b " + "a " * 34]
+    assert removed_spans(spark, enumerate(texts)) == {2: [(0, 70)]}
+
+
 def test_odd_rows(spark):
     text, long = (" ".join(made_up_words(size, size)) for size in (60, 200_000))
     rows = [(1, text), (1, text), (1, "other"), (2, f"É {text}\n!"), (2, f"É {text}\n!"), (2, "x")]
