@@ -16,11 +16,14 @@ from gradframe.functions.arrays import indices
 from gradframe.llm.spans import pieces, running, span
 from gradframe.llm.stages import among, settle, without
 from gradframe.operators.numbering import number_rows
+from gradframe.runtime import large
 
 OPEN, ROLE_END, NEXT, CLOSE = "<turn><role>", "</role>", "<next/>", "</turn>\n"
 ENTITIES = (("&", "&amp;"), ("<", "&lt;"))
 SEGMENT_TURNS = 4096
 READING_ORDER = ("unnumbered", "turn", "role", "text")
+# Whether a segment's first run began in the segment before, and whether its last goes on after it.
+SEAMS = ("resumes", "goes_on")
 
 
 def _escape(text: Column) -> Column:
@@ -43,7 +46,10 @@ def _render(turns: Column, run_starts: Column) -> Column:
     def merge(start: Column, number: Column) -> Column:
         size = F.coalesce(F.get(run_starts, number + 1), F.size(turns)) - start
         texts = F.array_join(F.slice(turns, start + 1, size)["text"], NEXT)
-        return F.concat(F.lit(OPEN), turns[start]["role"], F.lit(ROLE_END), texts, F.lit(CLOSE))
+        header = F.concat(F.lit(OPEN), turns[start]["role"], F.lit(ROLE_END))
+        before = F.when((start == 0) & F.col("resumes"), NEXT).otherwise(header)
+        after = F.when((start + size == F.size(turns)) & F.col("goes_on"), "").otherwise(CLOSE)
+        return F.concat(before, texts, after)
 
     return F.array_join(F.transform(run_starts, merge), "")
 
@@ -51,7 +57,8 @@ def _render(turns: Column, run_starts: Column) -> Column:
 def _loss_spans(turns: Column, trained_roles: Sequence[str]) -> Column:
     def advance(turn: Column, at: Column) -> Column:
         header = F.when(at > 0, len(CLOSE)).otherwise(0) + len(OPEN + ROLE_END)
-        marks = F.when(_opens_run(turns, at), header + F.length(turn["role"])).otherwise(len(NEXT))
+        opens = _opens_run(turns, at) & ((at > 0) | ~F.col("resumes"))
+        marks = F.when(opens, header + F.length(turn["role"])).otherwise(len(NEXT))
         return marks + F.length(turn["text"])
 
     def locate(turn: Column, end: Column) -> Column:
@@ -62,19 +69,33 @@ def _loss_spans(turns: Column, trained_roles: Sequence[str]) -> Column:
     return F.array_compact(F.zip_with(turns, ends, locate))
 
 
+def _with_seams(ranked: DataFrame, segment_turns: int) -> DataFrame:
+    """Add the ``SEAMS`` of each turn's segment, from the roles on both sides of its cuts."""
+    keys, slot = ["key", "segment"], F.col("rank") % segment_turns
+    firsts = ranked.where(slot == 0).select(*keys, "role")
+    lasts = ranked.where(slot == segment_turns - 1).withColumn("segment", F.col("segment") + 1)
+    resuming = firsts.join(large(lasts), [*keys, "role"], "semi").drop("role")
+    going_on = resuming.withColumn("segment", F.col("segment") - 1)
+    for name, segments in zip(SEAMS, (resuming, going_on)):
+        ranked = ranked.join(large(segments.withColumn(name, F.lit(True))), keys, "left")
+    return ranked.fillna(False, SEAMS)
+
+
 def _segmented(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Each turn with its ``segment``, and whether its conversation is ``split`` into several."""
+    """Each turn with its ``segment``, its ``SEAMS`` and whether its conversation is ``split``."""
     turns = rows.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
     turns, key = turns.fillna("", ["role", "text"]), F.struct("conv_id").alias("key")
     long = settle(turns.groupBy(key).count().where(F.col("count") > segment_turns).select("key"))
     in_one_piece = {"segment": F.lit(0).cast("bigint"), "split": F.lit(False)}
+    in_one_piece |= dict.fromkeys(SEAMS, F.lit(False))
     if long.isEmpty():
         return turns.withColumns(in_one_piece)
     # Numbering the copies lets the range sort spread even equal rows over its tasks.
     crowded = settle(among(turns, key, long).withColumn("copy", F.monotonically_increasing_id()))
     ranked = number_rows(crowded, [*READING_ORDER, "copy"], "rank", by=["conv_id"])
-    segment = F.floor(F.col("rank") / segment_turns).alias("segment")
-    parts = ranked.select(*turns.columns, segment, F.lit(True).alias("split"))
+    ranked = ranked.withColumns({"key": key, "segment": F.floor(F.col("rank") / segment_turns)})
+    parts = _with_seams(ranked, segment_turns).withColumn("split", F.lit(True))
+    parts = parts.select(*turns.columns, *in_one_piece)
     return without(turns, key, long).withColumns(in_one_piece).unionByName(parts)
 
 
@@ -88,7 +109,8 @@ def format_conversations(
     Returns ``conv_id``, ``segment``, ``split``, ``formatted`` and ``loss_spans``, which cover the
     texts of the trained roles and no mark. A conversation of more than ``segment_turns`` rows is
     ``split`` into segments of that many, counted from 0, so that no task has to hold all of an
-    endless one. Gaps and ties in the turn numbers have no effect on where it is cut.
+    endless one. Gaps and ties in the turn numbers have no effect on where it is cut. A run of one
+    role goes on across a cut, so the segments in order make up the same text whatever their size.
 
     A null role or text is empty, and texts of any length stay whole. Turns without a number come
     last; ties are ordered by role and text, and repeated rows all appear. Rows with a null
@@ -103,7 +125,7 @@ def format_conversations(
     turns = F.col("turns")
     return (
         _segmented(rows, segment_turns)
-        .groupBy("conv_id", "segment", "split")
+        .groupBy("conv_id", "segment", "split", *SEAMS)
         .agg(escaped.alias("turns"))
         .withColumn("runs", F.filter(indices(F.size(turns)), lambda at: _opens_run(turns, at)))
         .select(
@@ -117,11 +139,17 @@ def format_conversations(
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The list of ``(role, text)`` that a training text was made from."""
+    """The list of ``(role, text)`` that a training text was made from.
+
+    Turns that resume a run of the segment before have a null role: it is the last one named there.
+    """
 
     def split_run(run: Column) -> Column:
+        resumed = run.startswith(NEXT)
         role = _unescape(F.substr(F.substring_index(run, ROLE_END, 1), F.lit(len(OPEN) + 1)))
-        texts = F.split(F.substring_index(run, ROLE_END, -1), NEXT)
+        role = F.when(~resumed, role)
+        body = F.when(resumed, F.substr(run, F.lit(len(NEXT) + 1)))
+        texts = F.split(body.otherwise(F.substring_index(run, ROLE_END, -1)), NEXT)
         return F.transform(
             texts, lambda text: F.struct(role.alias("role"), _unescape(text).alias("text"))
         )

@@ -25,7 +25,8 @@ def _read_back(turns: DataFrame) -> DataFrame:
     parsed = format_conversations(turns).withColumns(
         {"turns": parse_turns(formatted), "loss": loss_text(formatted, F.col("loss_spans"))}
     )
-    lines = F.transform("turns", lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
+    named = F.filter("turns", lambda one: one["role"].isNotNull())
+    lines = F.transform(named, lambda one: F.concat_ws("\n", one["role"], one["text"], F.lit("")))
     return parsed.select(
         F.col("conv_id").cast("bigint"),
         F.size("turns").cast("bigint").alias("n_turns"),
@@ -33,6 +34,8 @@ def _read_back(turns: DataFrame) -> DataFrame:
         F.length("loss").cast("bigint").alias("loss_chars"),
         "loss",
         F.length(formatted).cast("bigint").alias("formatted_chars"),
+        F.filter("turns", lambda one: one["role"].isNull())["text"].alias("resumed"),
+        F.try_element_at("turns", F.lit(-1))["role"].alias("last_role"),
         "segment",
         "split",
     )
@@ -42,10 +45,12 @@ def _in_order(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[
     """SHA-256 cannot be split, so a long conversation is streamed through it segment by segment."""
     segments = (row for batch in batches for row in batch.to_pylist())
     for conv_id, own in groupby(segments, lambda row: row["conv_id"]):
-        lines, loss = hashlib.sha256(), hashlib.sha256()
+        lines, loss, role = hashlib.sha256(), hashlib.sha256(), None
         totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
         for segment in own:
+            lines.update("".join(f"{role}\n{text}\n" for text in segment["resumed"]).encode())
             lines.update(segment["lines"].encode())
+            role = role if segment["last_role"] is None else segment["last_role"]
             loss.update(segment["loss"].encode())
             totals = {name: total + segment[name] for name, total in totals.items()}
         digests = {"turns_sha256": lines.hexdigest(), "loss_sha256": loss.hexdigest()}
@@ -55,7 +60,8 @@ def _in_order(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and give the ``DIGESTS`` of their turns and of their loss masks."""
     segments, schema = _read_back(turns), arrow.arrow_schema(DIGESTS)
-    whole, parts = segments.where("NOT split").drop("segment", "split"), segments.where("split")
+    whole, parts = segments.where("NOT split"), segments.where("split")
+    whole = whole.drop("resumed", "last_role", "segment", "split")
     whole = whole.withColumns({name: F.sha2(name, 256) for name in ("lines", "loss")})
     if parts.isEmpty():
         return whole.toDF(*schema.names)

@@ -6,6 +6,8 @@ import hashlib
 import random
 from itertools import groupby
 
+import pytest
+
 from gradframe.llm.chat import format_conversations
 from gradframe.llm.chat_digests import conversation_digests
 from tests.llm.support import assert_no_python, table, with_columns
@@ -67,8 +69,28 @@ def test_segments_are_bounded_whatever_the_turn_numbers(spark):
     segments = format_conversations(turns, segment_turns=4).drop("loss_spans")
     sizes = [(1, 0, False, 4), (2, 0, True, 4), (2, 1, True, 4), (2, 2, True, 2)]
     sizes += [(3, 0, True, 4), (3, 1, True, 1)]
-    merged = "<turn><role>user</role>{}</turn>\n".format
-    assert_rows(segments, [(*place, merged("<next/>".join(n * ["hi"]))) for *place, n in sizes])
+    opens, closes = "<turn><role>user</role>", "</turn>\n"
+    marks = [(opens, closes), (opens, ""), ("<next/>", ""), ("<next/>", closes)]
+    marks += [(opens, ""), ("<next/>", closes)]
+    expected = [
+        (*place, before + "<next/>".join(n * ["hi"]) + after)
+        for (*place, n), (before, after) in zip(sizes, marks)
+    ]
+    assert_rows(segments, expected)
+
+
+@pytest.mark.parametrize("segment_turns", [1, 3])
+def test_text_and_mask_do_not_depend_on_the_segment_size(spark, segment_turns):
+    roles = ["user", *7 * ["assistant"], None, "", "user", "user", "assistant"]
+    rows = [(None, turn, role, f"<{turn}" * (turn % 3)) for turn, role in enumerate(roles)]
+    turns, text, spans = table(spark, rows, TURNS), "", []
+    segments = format_conversations(turns, segment_turns=segment_turns).collect()
+    for part in sorted(segments, key=lambda part: part.segment):
+        spans += [(len(text) + span.start, len(text) + span.end) for span in part.loss_spans]
+        text += part.formatted
+    whole = format_conversations(turns).first()
+    assert text == whole.formatted
+    assert spans == [(span.start, span.end) for span in whole.loss_spans]
 
 
 def test_empty_table(spark):
