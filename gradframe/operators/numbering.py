@@ -59,6 +59,25 @@ def number_runs(
     return joined.select(*slotted.drop(SLOT).columns, (F.col(SLOT) + F.col("_shift")).alias(name))
 
 
+def with_total_before(
+    df: DataFrame, value: Column, name: str, by: Sequence[str], run: str, order: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each group, which may be of any size.
+
+    A group lies in runs of bounded size, and its rows follow each other by ``run`` and ``order``.
+    Only the runs' totals meet. ``df`` is read twice, so pin a costly one first.
+    """
+
+    def before(term: ColumnOrName, group: Sequence[ColumnOrName], place: str) -> Column:
+        rows = Window.partitionBy(*group).orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(term).over(rows))
+
+    totals = df.groupBy(*by, run).agg(F.sum(value).alias("_total"))
+    offsets = totals.select(*by, run, before("_total", by, run).alias("_offset"))
+    placed = df.withColumn(name, before(value, [*by, run], order)).join(large(offsets), [*by, run])
+    return placed.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
+
+
 def _number_table(slotted: DataFrame, name: str) -> tuple[DataFrame, int]:
     sizes = dict(slotted.groupBy(part_number()).count().collect())
     starts = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -50,3 +51,11 @@ def either_way(request, spark):
     limits = {BROADCAST_BYTES_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, limits if request.param == "joined" else {}):
         yield request.param
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """``tmp_path`` under a name that only the session's file system settings resolve."""
+    name = f"mount{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./in", tmp_path.as_uri())
+    return f"viewfs://{name}/in"
