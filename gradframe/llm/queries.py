@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,9 @@ from gradframe.llm.ngram_model import NgramModel
 from gradframe.llm.passages import remove_repeated_passages
 from gradframe.llm.pii import find_personal_data
 from gradframe.llm.stages import settle
+from gradframe.llm.token_files import read_token_files, write_token_files
 from gradframe.llm.words import PLAIN_WORD, SPACED_WORD
+from gradframe.runtime import scratch_path
 from gradframe.sources.files import split_bytes
 from gradframe.sources.folders import Folder
 
@@ -196,3 +199,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan_mix(settle(sized))
     plan = plan.select("doc_id", "size", "source_size", "target", "taken", first_read)
     return plan.orderBy(F.col("position").asc_nulls_last(), "doc_id")
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as files of token ids, and give the place and checksum read back of each.
+
+    The tokenizer is taken from ``tokenizer_dir``, by default the folder named by TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = scratch_path(spark, "token-files")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    write_token_files(docs, path, tokenizer, end_id=2)
+    return read_token_files(spark, path, packed=True).selectExpr(
+        "doc_id",
+        "start",
+        "octet_length(token_ids) div 4 AS n_tokens",
+        "crc32(token_ids) AS ids_crc32",
+    )
