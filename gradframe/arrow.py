@@ -57,6 +57,12 @@ def lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, to_arrow(values))
 
 
+def byte_rows(values: np.ndarray) -> pa.Array:
+    """Each row of an array as one byte string, which Spark moves without touching its numbers."""
+    kind, data = pa.binary(values[0].nbytes), pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(kind, len(values), [None, data]).cast(pa.binary())
+
+
 def to_arrow(values: Values) -> pa.Array:
     """An Arrow column; a matrix gives one list per row."""
     if isinstance(values, np.ndarray) and values.ndim == 2:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 BROADCAST_BYTES_SETTING = "spark.gradframe.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 ROW_OVERHEAD_BYTES = 32
@@ -68,8 +69,23 @@ def pin(df: DataFrame) -> DataFrame:
         return pinned
     # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that
     # number would double its digits at each step, until planning takes longer than the work.
-    fresh = df.sparkSession._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
-    return DataFrame(fresh, df.sparkSession)
+    jvm, session = df.sparkSession._jvm, df.sparkSession._jsparkSession
+    layout, unknown = (plan.outputPartitioning(), plan.outputOrdering()), jvm.scala.Option.empty()
+    fresh = plan.copy(plan.output(), plan.rdd(), *layout, False, unknown, session, unknown, unknown)
+    rows = jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, fresh)
+    return DataFrame(rows, df.sparkSession)
+
+
+def pin_partitioned(df: DataFrame, partitions: int, key: str) -> DataFrame:
+    """Pin ``df`` in hash partitions that later joins and groupings by ``key`` leave as they are."""
+    conf = df.sparkSession.conf
+    adaptive = conf.get(ADAPTIVE_SETTING)
+    # The checkpoint of an adaptive plan forgets how it is partitioned.
+    conf.set(ADAPTIVE_SETTING, "false")
+    try:
+        return pin(df.repartition(partitions, key))
+    finally:
+        conf.set(ADAPTIVE_SETTING, adaptive)
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,15 @@ from gradframe import arrow
 from gradframe.kernels.layers import EMBED, Rows
 from gradframe.models.network import Model, Network, with_local_ids
 from gradframe.operators.joins import by_number
-from gradframe.operators.vocabulary import VectorIndex
-from gradframe.runtime import large, pin
 from gradframe.training.lanes import Blocks, Lanes, unpack
 from gradframe.training.passes import TALLY, Pass, State, weights_of
 from gradframe.training.summation import PIECE_SCHEMA, Sums, add, to_pieces, total
+from gradframe.training.token_table import RowFormat, TokenTable
 
 STATE_SCHEMA = "layer string, row_no bigint, state array<double>"
-TOKEN_SUMS = "row_no bigint, sums array<double>"
+# A row without a name is what a source has summed for one token.
+REPORT_SCHEMA = f"{PIECE_SCHEMA}, row_no bigint"
+REPORTS_PER_BATCH = 4096
 TALLY_BYTES = 1 << 16
 
 
@@ -132,8 +134,20 @@ class BroadcastExchange:
             layer[:] = arrow.flat(rows).reshape(layer.shape)
 
 
+def report_rows(source: int, sums: Sums, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Sums as ``REPORT_SCHEMA`` rows: pieces of the bounded layers, and a row per token."""
+    pieces = to_pieces(source, {name: rows for name, rows in sums.items() if name != EMBED})
+    yield pa.RecordBatch.from_pylist([{**piece, "row_no": -1 - source} for piece in pieces], schema)
+    ids, values = sums.get(EMBED, ((), None))
+    for start in range(0, len(ids), REPORTS_PER_BATCH):
+        some = slice(start, start + REPORTS_PER_BATCH)
+        given = {"row_no": ids[some], "data": arrow.byte_rows(values[some])}
+        given["source"], blank = np.full(len(ids[some]), source), pa.nulls(len(ids[some]))
+        yield arrow.record_batch([given.get(name, blank) for name in schema.names], schema)
+
+
 class JoinExchange(BroadcastExchange):
-    """For token vectors too many to broadcast: they stay a table from start to end.
+    """For token vectors too many to broadcast: they stay a :class:`TokenTable` from start to end.
 
     Each lane is joined to the rows of just its own tokens and sends back changes to just those.
     However frequent a token is, it takes part in the join and in the sum once per lane.
@@ -141,80 +155,61 @@ class JoinExchange(BroadcastExchange):
 
     def __init__(self, lanes: Lanes, model: Model, slots: int, dtype: type):
         super().__init__(lanes, model, slots, dtype)
-        moments = F.array_repeat(F.lit(0.0), (slots - 1) * self.network.vector_width)
-        self.rows = pin(
-            model.vectors.select(
-                F.col("token_id").alias("row_no"), F.concat("vector", moments).alias("state")
-            )
-        )
-
-    def _lane_results(self, work: Pass, shared: Broadcast) -> DataFrame:
-        """Pieces of the bounded sums, and ``sums`` per token row, from every lane."""
-        network, dtype = self.network, self.dtype
-        shape = (-1, self.slots, network.vector_width)
-        ddl = f"{PIECE_SCHEMA}, {TOKEN_SUMS}"
-        schema = arrow.arrow_schema(ddl)
+        rows = model.vectors.selectExpr("token_id AS row_no", "vector AS state")
+        self.table = TokenTable(rows, RowFormat(slots, self.network.vector_width, dtype))
+
+    def close(self):
+        super().close()
+        self.table.close()
+
+    def _rows_for(self, work: Pass) -> DataFrame:
+        """The rows of the table that a pass needs, each with the ``lanes`` that need it."""
 
         def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lane, blocks in unpack(batches):
-                ids = _token_ids(network, blocks)
+                ids = _token_ids(work.network, blocks)
                 yield pa.record_batch({"lane": np.full(len(ids), lane, np.int32), "row_no": ids})
 
-        def compute(packed: pa.Table, rows: pa.Table) -> pa.Table:
-            [(lane, blocks)] = unpack(packed.to_batches())
-            index = VectorIndex(rows, shape[1] * shape[2])
-            state = {**shared.value, EMBED: index.matrix.astype(dtype).reshape(shape)}
-            sums = _run_on_rows(work, state, index.ids, lane, blocks)
-            by_token = sums.pop(EMBED, None)
-            results = [pa.Table.from_pylist(to_pieces(lane, sums), schema)]
-            if by_token is not None:
-                changes = arrow.to_arrow(by_token.values).cast(schema.field("sums").type)
-                results.append(pa.table({"row_no": by_token.index, "sums": changes}))
-            return pa.concat_tables(results, promote_options="default")
-
-        examples, tasks = self._examples_for(work), self.lanes.tasks
-        wanted = examples.mapInArrow(list_tokens, "lane int, row_no bigint")
-        rows = wanted.join(large(self.rows), "row_no")
-        rows = rows.withColumnsRenamed({"row_no": "token_id", "state": "vector"})
-        by_lane = by_number(examples, "lane", tasks).cogroup(by_number(rows, "lane", tasks))
-        return by_lane.applyInArrow(compute, ddl)
-
-    def _update_rows(self, work: Pass, results: DataFrame, tally: np.ndarray) -> None:
-        width = results.agg(F.max(F.array_size("sums"))).first()[0]
-        if width is None:
-            return
-        added = ", ".join(f"sum(sums[{place}])" for place in range(width))
-        summed = results.groupBy("row_no").agg(F.expr(f"array({added})").alias("sums"))
-        shape, dtype = (-1, self.slots, self.network.vector_width), self.dtype
-
-        def update(batch: pa.RecordBatch) -> list[np.ndarray]:
-            state = arrow.matrix(batch["state"], dtype).copy()
-            hit = batch["sums"].is_valid().to_numpy(zero_copy_only=False)
-            if hit.any():
-                changed = state[hit].reshape(shape)
-                work.apply(changed, arrow.flat(batch["sums"]).reshape(-1, width), tally)
-                state[hit] = changed.reshape(len(changed), -1)
-            return [state]
-
-        joined = self.rows.join(large(summed), "row_no", "left")
-        self.rows = pin(arrow.add_columns(joined, update, "state array<double>", ["state", "sums"]))
+        requests = self._examples_for(work).mapInArrow(list_tokens, "lane int, row_no bigint")
+        by_token = requests.repartition(self.table.partitions, "row_no").groupBy("row_no")
+        wanted = by_token.agg(F.collect_list("lane").alias("lanes"))
+        return self.table.colocate(self.table.read(wanted))
+
+    def _reports(self, work: Pass, shared: Broadcast, rows: DataFrame) -> DataFrame:
+        """What the lanes make of their ``rows``, as ``REPORT_SCHEMA``."""
+        form, schema, tasks = self.table.form, arrow.arrow_schema(REPORT_SCHEMA), self.lanes.tasks
+
+        def compute(packed: pa.Table, own: pa.Table) -> pa.Table:
+            [(lane, blocks)], own = unpack(packed.to_batches()), own.sort_by("row_no")
+            state = {**shared.value, EMBED: form.unpack(own["state"])}
+            sums = _run_on_rows(work, state, own["row_no"].to_numpy(), lane, blocks)
+            return pa.Table.from_batches(report_rows(lane, sums, schema), schema)
+
+        copies = rows.select(F.explode("lanes").alias("asker"), "row_no", "state")
+        by_lane = by_number(self._examples_for(work), "lane", tasks)
+        both = by_lane.cogroup(by_number(copies, "asker", tasks))
+        return both.applyInArrow(compute, REPORT_SCHEMA)
 
     def run(self, work):
+        rows = self._rows_for(work)
         with self._shared_state() as shared:
-            results = pin(self._lane_results(work, shared))
-        pieces = results.where(F.isnotnull("name")).drop("row_no", "sums")
+            reports = self.table.colocate(self._reports(work, shared, rows))
+        pieces = reports.where("name IS NOT NULL").drop("row_no")
         tally = self._absorb(work, pieces, self.lanes.count)
-        self._update_rows(work, results.where(F.isnull("name")), tally)
+        if work.learns:
+            self.table.update(rows, reports.where("name IS NULL"), partial(work.apply, tally=tally))
         return tally
 
     def model(self):
-        vector = F.slice("state", 1, self.network.vector_width).alias("vector")
-        vectors = self.rows.select(F.col("row_no").alias("token_id"), vector)
+        vectors = self.table.numbers(slots=1).toDF("token_id", "vector")
         return Model(self.network, super().model().weights, vectors)
 
     def snapshot(self):
-        return super().snapshot().unionByName(self.rows.withColumn("layer", F.lit(EMBED)))
+        rows = self.table.numbers(self.slots).withColumn("layer", F.lit(EMBED))
+        return super().snapshot().unionByName(rows)
 
     def restore(self, snapshot):
         super().restore(snapshot)
-        self.rows = snapshot.where(F.col("layer") == EMBED).drop("layer")
+        self.table.close()
+        rows = snapshot.where(F.col("layer") == EMBED).drop("layer")
+        self.table = TokenTable(rows, self.table.form)

@@ -1,204 +1,187 @@
 """Training on the exact softmax over a vocabulary that no task can hold.
 
-Every update changes every word's output weights, so each lane's working copy of them is a set of
-tiles, one per shard of the vocabulary. For a batch, a lane asks its tiles three times: for the
-context's vectors, for their parts of the softmax, and to take their share of the gradient. The
-arithmetic is that of a lane with the whole vocabulary in memory.
+The vocabulary is dealt over a gang of tasks that run at the same time, as a barrier stage. Each
+keeps its shard in memory from one average of the lanes to the next, with a working copy per lane.
+For a mini-batch the tasks gather just their parts of the log-sum-exp and of the expected output
+weights: a few numbers per example, however many words there are. Every task then repeats the small
+rest of the network for itself, so one exchange per update serves all lanes.
+
+The arithmetic is that of a lane with the whole vocabulary in memory. Nothing is written before the
+average, and if an executor is lost, Spark runs the gang again from the last one.
 """
 
 from __future__ import annotations
 
+import base64
+import math
 import pickle
-from collections.abc import Callable, Iterator
-from functools import partial
-from typing import Any
+from collections.abc import Generator, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import BarrierTaskContext, Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradframe import arrow
+from gradframe.kernels.layers import EMBED, Rows
 from gradframe.kernels.losses import softmax
-from gradframe.operators.vocabulary import VectorIndex
-from gradframe.runtime import broadcast_limit, large, pin, task_count
-from gradframe.training.exchange import TOKEN_SUMS, JoinExchange
-from gradframe.training.lanes import unpack
-from gradframe.training.passes import TALLY, Pass, weights_of
-from gradframe.training.summation import PIECE_SCHEMA, all_rows, to_pieces
-
+from gradframe.training.exchange import REPORT_SCHEMA, JoinExchange, report_rows
+from gradframe.training.lanes import Blocks, unpack
+from gradframe.training.passes import TALLY, Pass, State, weights_of
+from gradframe.training.summation import all_rows
+from gradframe.training.token_table import RowFormat
+
+GANG_SETTING = "spark.gradframe.softmaxShards"
+# What a gang gathers grows with the square of its size, so further cores form further gangs.
+USUAL_GANG = 16
 SHARD_WORDS = 1 << 13
-# The binary columns hold dictionaries of NumPy arrays that the same run has pickled.
-LANE_SCHEMA = "lane int, batches_left int, kept binary, message binary"
-TILE_SCHEMA = "lane int, shard int, content binary"
-
-
-def _lane_row(lane: int, kept: dict, message: dict) -> dict:
-    """A lane tells its tiles about its next batch along with whatever else it has to say."""
-    message = {**message, "next": kept["batches"][0] if kept["batches"] else None}
-    packed = {"kept": pickle.dumps(kept), "message": pickle.dumps(message)}
-    return {"lane": lane, "batches_left": len(kept["batches"]), **packed}
-
-
-def _own(tile: dict, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the token ids lie in the tile, and their rows there."""
-    rows = ids - tile["first"]
-    here = np.flatnonzero((rows >= 0) & (rows < len(tile["working"])))
-    return here, rows[here]
-
-
-def _look_up(work: Pass, tile: dict, message: dict) -> tuple | None:
-    if batch := message["next"]:
-        here, rows = _own(tile, batch["context"])
-        return here, tile["working"][rows, 0, : work.network.dimensions]
-    return None
-
-
-def _encode(work: Pass, kept: dict, replies: list) -> dict:
-    batch = kept["batches"][0]
-    places, vectors = map(np.concatenate, zip(*replies))
-    kept["features"] = vectors[np.argsort(places)].reshape(len(batch["target"]), -1)
-    return {"hidden": work.network.encode(weights_of(kept["working"]), kept["features"])[0]}
-
-
-def _normalise(work: Pass, tile: dict, message: dict) -> tuple | None:
-    """Over the tile's words: the log-sum-exp, the expected output weights, and the targets'."""
-    if batch := message["next"]:
-        readers = np.ascontiguousarray(tile["working"][:, 0, work.network.dimensions :])
-        shares, log_total = softmax(message["hidden"] @ readers.T)
-        here, rows = _own(tile, batch["target"])
-        return log_total, shares @ readers, here, readers[rows]
-    return None
-
-
-def _conclude(work: Pass, kept: dict, replies: list) -> dict:
-    batch, gradient = kept["batches"].pop(0), {}
-    hidden, through_encoder = work.network.encode(weights_of(kept["working"]), kept["features"])
-    log_totals, expected, places, readers = zip(*replies)
-    log_total = np.logaddexp.reduce(log_totals)
-    targets = np.concatenate(readers)[np.argsort(np.concatenate(places))]
-    loss = (log_total - (hidden * targets).sum(axis=1)).sum(dtype=np.float64)
-    kept["tally"][batch["update"] - work.updates.start] += loss, len(hidden)
-    at_hidden = np.einsum("sn,snu->nu", np.exp(log_totals - log_total), expected) - targets
-    at_features = through_encoder(at_hidden[:, :-1], gradient)
-    for name, values in gradient.items():
-        work.step(kept["working"][name], values, batch["update"], len(hidden))
-    return {"done": batch, "hidden": hidden, "log_total": log_total, "at_features": at_features}
-
-
-def _learn(work: Pass, tile: dict, message: dict) -> dict:
-    if batch := message.get("done"):
-        hidden = message["hidden"]
-        vectors, readers = np.hsplit(tile["working"][:, 0], [work.network.dimensions])
-        slope = np.exp(hidden @ readers.T - message["log_total"][:, None])
-        slope[_own(tile, batch["target"])] -= 1
-        (here, rows), at_vectors = _own(tile, batch["context"]), np.zeros_like(vectors)
-        np.add.at(at_vectors, rows, message["at_features"].reshape(-1, vectors.shape[1])[here])
-        gradient = np.hstack([at_vectors, slope.T @ hidden])
-        work.step(tile["working"], gradient, batch["update"], len(hidden))
-    return tile
-
-
-def _per_tile(tiles: DataFrame, act: Callable[..., Any], *inputs: str) -> DataFrame:
-    """Replace each tile's ``content`` by what ``act`` makes of the columns ``inputs``."""
-
-    def kernel(rows: pa.RecordBatch) -> list[list[bytes]]:
-        given = zip(*(rows[name].to_pylist() for name in inputs))
-        return [[pickle.dumps(act(*map(pickle.loads, packed))) for packed in given]]
-
-    selected = tiles.select("lane", "shard", *inputs)
-    return arrow.add_columns(selected, kernel, "content binary", drop=inputs)
-
-
-def _gather(lanes: DataFrame, replies: DataFrame, act: Callable[[dict, list], dict]) -> DataFrame:
-    """Give each lane that has a batch left its tiles' replies; ``act`` makes its next message."""
-    schema = arrow.arrow_schema(LANE_SCHEMA)
-
-    def kernel(lane: pa.Table, tiles: pa.Table) -> pa.Table:
-        kept = pickle.loads(lane["kept"][0].as_py())
-        contents = tiles.sort_by("shard")["content"].to_pylist()
-        message = act(kept, list(map(pickle.loads, contents))) if kept["batches"] else {}
-        return pa.Table.from_pylist([_lane_row(lane["lane"][0].as_py(), kept, message)], schema)
-
-    by_lane = lanes.groupBy("lane").cogroup(replies.groupBy("lane"))
-    return pin(by_lane.applyInArrow(kernel, LANE_SCHEMA))
+# A task works on as many lanes at a time as fit in this.
+WORKING_BYTES = 1 << 30
+
+# Yields what its shard has to tell, receives that of all shards, and returns a report per layer.
+LaneRun = Generator[tuple, Sequence[tuple], dict[str, np.ndarray]]
+
+
+def _run_lane(work: Pass, state: State, ids: np.ndarray, lane: int, blocks: Blocks) -> LaneRun:
+    """One lane on the shard whose words are ``ids``."""
+    network, dimensions = work.network, work.network.dimensions
+    batches, tally = list(work.batches(lane, blocks)), np.zeros((len(work.updates), 2))
+    if not batches:
+        return {}
+    read = np.unique(np.concatenate([arrow.flat(batch["context"]) for _, batch in batches]))
+    _, read_rows, read_places = np.intersect1d(ids, read, assume_unique=True, return_indices=True)
+    told = yield read_places, state[EMBED][read_rows, :, :dimensions]
+    places, vectors = map(np.concatenate, zip(*told))
+    inputs = work.begin(vectors[np.argsort(places)])
+    working = {name: work.begin(layer) for name, layer in state.items()}
+    weights = weights_of(working)
+    readers = weights[EMBED][:, dimensions:]
+
+    for update, batch in batches:
+        context = read.searchsorted(arrow.flat(batch["context"]))
+        features, target = inputs[context, 0].reshape(len(batch), -1), arrow.flat(batch["target"])
+        hidden, through_encoder = network.encode(weights, features)
+        slope, log_part = softmax(hidden @ readers.T)
+        here = np.flatnonzero(np.isin(target, ids))
+        target_rows = ids.searchsorted(target[here])
+        told = yield log_part, slope @ readers if work.learns else None, here, readers[target_rows]
+        log_parts, expected, places, targets = zip(*told)
+        log_total = np.logaddexp.reduce(log_parts)
+        targets = np.concatenate(targets)[np.argsort(np.concatenate(places))]
+        loss = (log_total - np.vecdot(hidden, targets)).sum(dtype=np.float64)
+        tally[update - work.updates.start] += loss, len(batch)
+        if not work.learns:
+            continue
+
+        gradient, at_inputs = {EMBED: np.zeros_like(weights[EMBED])}, np.zeros_like(inputs[:, 0])
+        at_hidden = np.einsum("sn,snu->nu", np.exp(log_parts - log_total), expected) - targets
+        at_features = through_encoder(at_hidden[:, :-1], gradient)
+        np.add.at(at_inputs, context, at_features.reshape(-1, dimensions))
+        slope *= np.exp(log_part - log_total)[:, None]
+        slope[here, target_rows] -= 1
+        gradient[EMBED][read_rows, :dimensions] = at_inputs[read_places]
+        np.matmul(slope.T, hidden, out=gradient[EMBED][:, dimensions:])
+        work.step(inputs, at_inputs, update, len(batch))
+        while gradient:
+            name, values = gradient.popitem()
+            work.step(working[name], values, update, len(batch))
+    changed = list(working) if work.learns else []
+    return {TALLY: tally, **{name: work.report(working.pop(name), state[name]) for name in changed}}
+
+
+def _gather(messages: list[tuple]) -> list[list[tuple]]:
+    """The messages of every task of the gang, in the order of their shards."""
+    context = BarrierTaskContext.get()
+    if len(context.getTaskInfos()) == 1:
+        return [messages]
+    gathered = context.allGather(base64.b64encode(pickle.dumps(messages)).decode())
+    return [pickle.loads(base64.b64decode(text)) for text in gathered]
+
+
+def _in_lockstep(runs: Sequence[LaneRun]) -> Iterator[dict[str, np.ndarray]]:
+    """Advance some lanes together, with one exchange for all of them; yield their reports."""
+    waiting = [(run, None) for run in runs]
+    while waiting:
+        told = {}
+        for run, reply in waiting:
+            try:
+                told[run] = run.send(reply)
+            except StopIteration as finished:
+                yield finished.value
+        waiting = list(zip(told, zip(*_gather(list(told.values()))))) if told else []
+
+
+def _run_shard(
+    batches: Iterable[pa.RecordBatch],
+    work: Pass,
+    shared: Broadcast,
+    form: RowFormat,
+    gang: int,
+    lanes_at_once: int,
+    schema: pa.Schema,
+) -> Iterator[pa.RecordBatch]:
+    """The rows of a task are its shard's words, and then the blocks of the gang's lanes."""
+    batches, ids, layer, examples = iter(batches), [], [], []
+    for batch in batches:
+        words = batch.slice(0, batch["lane"].null_count)
+        ids.append(arrow.flat(words["row_no"]).copy())
+        layer.append(form.unpack(words["state"]))
+        if len(words) < len(batch):
+            examples = chain([batch.slice(len(words))], batches)
+            break
+    ids, layer, totals = np.concatenate(ids), np.concatenate(layer), {}
+    state = {**shared.value, EMBED: layer}
+    for lanes in batched(unpack(examples), lanes_at_once):
+        for report in _in_lockstep([_run_lane(work, state, ids, *lane) for lane in lanes]):
+            totals |= {name: totals.get(name, 0) + values for name, values in report.items()}
+    sums = {EMBED: Rows(ids, totals.pop(EMBED))} if EMBED in totals else {}
+    if BarrierTaskContext.get().partitionId() == 0:
+        sums |= {name: all_rows(values) for name, values in totals.items()}
+    yield from report_rows(gang, sums, schema)
 
 
 class ShardedSoftmaxExchange(JoinExchange):
     """For a word predictor whose token rows are a table."""
 
-    def _start_lanes(self, work: Pass, shared: Broadcast) -> DataFrame:
-        schema = arrow.arrow_schema(LANE_SCHEMA)
-
-        def start(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lane, blocks in unpack(packed):
-                batches = [
-                    dict(zip(rows.schema.names, map(arrow.flat, rows.columns)), update=update)
-                    for update, rows in work.batches(lane, blocks)
-                ]
-                working = {name: work.begin(layer) for name, layer in shared.value.items()}
-                tally = np.zeros((len(work.updates), 2))
-                kept = {"batches": batches, "working": working, "tally": tally}
-                if batches:
-                    yield pa.RecordBatch.from_pylist([_lane_row(lane, kept, {})], schema)
-
-        return pin(self._examples_for(work).mapInArrow(start, LANE_SCHEMA))
-
-    def _shards(self) -> DataFrame:
-        shape, dtype = (-1, self.slots, self.network.vector_width), self.dtype
-
-        def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-            index = VectorIndex(rows, shape[1] * shape[2])
-            start = {"first": index.ids[0], "layer": index.matrix.astype(dtype).reshape(shape)}
-            return pa.table({"shard": pa.array(key), "start": [pickle.dumps(start)]})
-
-        rows = self.rows.toDF("token_id", "vector")
-        rows = rows.withColumn("shard", F.floor(F.col("token_id") / SHARD_WORDS).cast("int"))
-        return pin(rows.groupBy("shard").applyInArrow(pack, "shard int, start binary"))
-
-    def _ask(self, tiles: DataFrame, lanes: DataFrame, act: Callable) -> DataFrame:
-        """Show every tile its lane's message, which holds a few vectors per example of a batch."""
-        examples = self.lanes.n_examples / self.lanes.epoch.updates
-        small = 32 * self.network.vector_width * examples <= broadcast_limit(lanes.sparkSession)
-        messages = lanes.select("lane", "message")
-        joined = tiles.join(F.broadcast(messages) if small else large(messages), "lane")
-        return _per_tile(joined, act, "content", "message")
-
-    def _lane_results(self, work, shared):
-        def begin(start: dict) -> dict:
-            return {"first": start["first"], "working": work.begin(start["layer"])}
-
-        lanes, shards = self._start_lanes(work, shared), self._shards()
-        numbers = F.explode(F.sequence(F.lit(0), F.lit(shards.count() - 1))).alias("shard")
-        tiles = lanes.select("lane", numbers).join(large(shards), "shard")
-        tiles = tiles.repartition(task_count(lanes.sparkSession), "lane", "shard")
-        tiles = pin(_per_tile(tiles, begin, "start"))
-        for _ in range(lanes.agg(F.max("batches_left")).first()[0] or 0):
-            for ask, answer in ((_look_up, _encode), (_normalise, _conclude)):
-                replies = self._ask(tiles, lanes, partial(ask, work))
-                lanes = _gather(lanes, replies, partial(answer, work))
-            tiles = pin(self._ask(tiles, lanes, partial(_learn, work)))
-        return _reports(work, shared, lanes, tiles.join(large(shards), "shard"))
-
-
-def _reports(work: Pass, shared: Broadcast, lanes: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The results that lanes with the whole vocabulary would have sent."""
-    schema = arrow.arrow_schema(TOKEN_SUMS)
-
-    def of_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            kept = pickle.loads(row["kept"])
-            sums = {TALLY: all_rows(kept["tally"])}
-            for name, working in kept["working"].items() if work.learns else ():
-                sums[name] = all_rows(work.report(working, shared.value[name]))
-            yield pa.RecordBatch.from_pylist(to_pieces(row["lane"], sums))
-
-    def of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            tile, start = pickle.loads(row["content"]), pickle.loads(row["start"])
-            index, sums = all_rows(work.report(tile["working"], start["layer"]))
-            yield arrow.record_batch([tile["first"] + index, sums], schema)
-
-    changes = tiles.where(F.lit(work.learns)).mapInArrow(of_tiles, TOKEN_SUMS)
-    return lanes.mapInArrow(of_lanes, PIECE_SCHEMA).unionByName(changes, allowMissingColumns=True)
+    def _rows_for(self, work):
+        return self.table.read()
+
+    def _gang_size(self) -> int:
+        spark = self.examples.sparkSession
+        usual = min(USUAL_GANG, spark.sparkContext.defaultParallelism)
+        useful = math.ceil(self.table.n_rows / SHARD_WORDS)
+        return min(int(spark.conf.get(GANG_SETTING, str(usual))), useful)
+
+    def _lanes_at_once(self, work: Pass, shards: int) -> int:
+        form, scores = self.table.form, work.schedule.batch_size or self.network.slice_values
+        per_word = (max(form.slots, 2) * form.width + scores) * np.dtype(form.dtype).itemsize
+        if fitting := WORKING_BYTES // (per_word * math.ceil(self.table.n_rows / shards)):
+            return fitting
+        raise ValueError(f"a shard of the vocabulary doesn't fit a task; raise {GANG_SETTING}")
+
+    def _reports(self, work, shared, rows):
+        shards, cores = self._gang_size(), rows.sparkSession.sparkContext.defaultParallelism
+        gangs = max(1, min(self.lanes.count, cores // shards))
+        words = rows.withColumn("shard", (F.col("row_no") % shards).cast("int"))
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+        run = partial(
+            _run_shard,
+            work=work,
+            shared=shared,
+            form=self.table.form,
+            lanes_at_once=self._lanes_at_once(work, shards),
+            schema=arrow.arrow_schema(REPORT_SCHEMA),
+        )
+
+        def of_gang(gang: int) -> DataFrame:
+            blocks = self._examples_for(work).where(F.col("lane") % gangs == gang)
+            given = words.unionByName(blocks.withColumn("shard", every_shard), True)
+            dealt = given.repartitionById(shards, "shard")
+            ordered = dealt.sortWithinPartitions("lane", "block", "row_no")
+            reports = ordered.mapInArrow(partial(run, gang=gang), REPORT_SCHEMA, barrier=True)
+            return reports.repartition(self.table.partitions, "row_no")
+
+        return reduce(lambda some, others: some.union(others), map(of_gang, range(gangs)))
