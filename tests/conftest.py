@@ -19,6 +19,8 @@ def spark():
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # Loopback TCP can stall when a worker sends and receives large batches at once.
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.shuffle.partitions": "8",
         },
     )

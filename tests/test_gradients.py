@@ -14,7 +14,7 @@ from gradframe.models.names import NameReader, NameSpeller
 from gradframe.models.network import FeedForward
 from gradframe.models.sequences import StepRegressor
 from gradframe.models.tagger import TaggerLstm
-from gradframe.models.words import CBOW, TRIGRAM
+from gradframe.models.words import CBOW, TRIGRAM, SampledSoftmax
 from gradframe.plans.vectors import smoothed_cross_entropy
 
 RNG = np.random.default_rng(0)
@@ -24,6 +24,7 @@ NAMES = {"char_ids": [[3], [1, 56, 2, 2], [7, 0]], "category_id": [0, 2, 1], "we
 VECTORS = {"features": RNG.normal(size=(4, 3))}
 
 CASES = {
+    "sampled": (SampledSoftmax(CBOW), {"token_ids": [[0, 1, 2, 2, 4, 1, 0], [3, 4, 1, 0, 0]]}),
     **{name: (p.network, SCENES if "radar" in name else DIGITS) for name, p in PRESETS.items()},
     "bag_of_words": (BagOfWords(3), {"token_ids": [[0, 0, 4], [], [-1, 2]], "label_id": [0, 1, 2]}),
     "trigram": (TRIGRAM, {"context": [[0, 0], [4, 1], [1, 2]], "target": [3, 3, 0]}),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gradframe.functions.text import NAME_ALPHABET
 from gradframe.kernels.layers import EMBED, Dense
 from gradframe.kernels.losses import squared_error
-from gradframe.models import words
+from gradframe.models import word_scoring
 from gradframe.models.bag_of_words import TextClassifier
 from gradframe.models.names import NameClassifier, NameWriter
 from gradframe.models.network import FeedForward, Model
@@ -237,8 +237,8 @@ def test_a_sharded_softmax_learns_what_a_broadcast_one_does(
     spark, sample_dir, monkeypatch, network, schedule
 ):
     monkeypatch.setattr(sharded_softmax, "SHARD_WORDS", 100)
-    monkeypatch.setattr(words, "TILE_WORDS", 100)
-    monkeypatch.setattr(words, "TILE_CASES", 500)
+    monkeypatch.setattr(word_scoring, "TILE_WORDS", 100)
+    monkeypatch.setattr(word_scoring, "TILE_CASES", 500)
     texts, key, runs = tokenized(spark, f"{sample_dir}/../sf0.001", "passages"), ["doc_id"], []
     for limit in (1 << 30, 1):
         with settings(spark, {BROADCAST_BYTES_SETTING: limit}):
