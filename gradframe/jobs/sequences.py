@@ -14,7 +14,8 @@ from gradframe.operators.sequences import STATE_SCHEMA, final_states, scan_seque
 from gradframe.runtime import pin
 from gradframe.sources.snapshots import KeyedTable, upsert
 from gradframe.sources.tables import write_table
-from gradframe.training.schedule import Schedule
+from gradframe.training.chunks import fit_in_chunks
+from gradframe.training.schedule import Adam, Schedule
 
 
 def _write_predictions(
@@ -70,6 +71,27 @@ def train_regressor(
     return _write_predictions(parts, model, output).drop("final_state")
 
 
+def train_in_chunks(
+    readings: DataFrame,
+    model: Model,
+    output: str,
+    n_chunks: int = 10,
+    optimizer: Adam = Adam(),
+    width: int = READING_WIDTH,
+) -> DataFrame:
+    """Train a regressor further, with one update for each of ``n_chunks`` shares of all sequences.
+
+    Writes ``rejected`` readings with their reason, the ``model``, each sequence's ``final_states``,
+    and ``chunks``: the error and the last state of each sequence's share before its update.
+    """
+    write_table(unusable_readings(readings, width), f"{output}/rejected")
+    fit = fit_in_chunks(first_readings(readings, width), model, n_chunks, optimizer)
+    weights = parameter_table(readings.sparkSession, "step_rnn", fit.model.weights)
+    save_parameters(weights, f"{output}/model")
+    write_table(fit.final_states, f"{output}/final_states")
+    return write_table(fit.chunks, f"{output}/chunks")
+
+
 def state_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of each sequence's ``n_steps``, ``last_step`` and ``state`` at ``path``."""
     return KeyedTable(spark, path, STATE_SCHEMA, ["seq_id"])

@@ -60,7 +60,10 @@ class Recurrent:
     def __call__(
         self, weights: Weights, x: np.ndarray, lengths: np.ndarray, start: np.ndarray | None = None
     ) -> tuple[np.ndarray, Backward]:
-        """The state after every row. The backward function takes the slope at every ``h``."""
+        """The state after every row.
+
+        The backward function takes the slope at every ``h``, and fills ``at_start`` if it is given.
+        """
         units, layout = self.units, _TimeMajor(lengths)
         on_x, on_h = np.hsplit(weights[self.name], [self.inputs])
         x = layout.gather(x)
@@ -75,7 +78,7 @@ class Recurrent:
             states[low:high] = state
             tape.append((low, high, h, step_back))
 
-        def backward(slope, gradient):
+        def backward(slope, gradient, at_start=None):
             slope, at_z, carried = layout.gather(slope), np.empty_like(drive), np.zeros_like(start)
             for low, high, _, step_back in reversed(tape):
                 live = carried[: high - low]
@@ -84,6 +87,8 @@ class Recurrent:
                 live[:, :units] = at_z[low:high] @ on_h
             gradient[self.name] = at_z.T @ np.hstack([x, np.vstack([h for _, _, h, _ in tape])])
             gradient[bias_of(self.name)] = at_z.sum(axis=0)
+            if at_start is not None:
+                at_start[layout.by_length] = carried
             return (at_z @ on_x)[layout.place]
 
         return states[layout.place], backward

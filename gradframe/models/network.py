@@ -65,6 +65,10 @@ class Network:
     ``vector_width`` numbers per token keeps them under ``EMBED`` and names the columns that hold
     token ids in ``token_columns``, the input first. If it ``scores_every_token``, each example
     depends on all of them. A slice holds about ``slice_values`` numbers.
+
+    With a ``state_width``, examples are windows of sequences and follow each other in the order of
+    their keys. Among the inputs are then a window's ``start`` state and whether it ``continues``
+    the one before; if so, mini-batch training starts it from the state in which that one ended.
     """
 
     inputs: Sequence[str] = ("features",)
@@ -73,6 +77,7 @@ class Network:
     token_columns: Sequence[str] = ()
     vector_width = 0
     scores_every_token = False
+    state_width = 0
     slice_values = 1 << 15
     mini_batch_precision: type = np.float32
 
@@ -93,6 +98,12 @@ class Network:
         """The training loss of some rows."""
         raise NotImplementedError
 
+    def advance(
+        self, weights: Weights, batch: pa.RecordBatch, rng: np.random.Generator
+    ) -> tuple[Evaluation, np.ndarray]:
+        """For a network with a ``state_width``: that loss, and the state in which each row ends."""
+        raise NotImplementedError
+
     def predict(self, weights: Weights, batch: pa.RecordBatch) -> Sequence[arrow.Values]:
         """The ``outputs`` columns of some rows, each row's from that row alone."""
         raise NotImplementedError

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradframe import arrow
 from gradframe.functions.arrays import constant, finite_or_null
-from gradframe.kernels.layers import Dense, Weights, bias_of
-from gradframe.kernels.losses import squared_error
-from gradframe.kernels.recurrent import Lstm, Recurrent, TanhRecurrent
+from gradframe.kernels.layers import Dense, Gradient, Weights, bias_of
+from gradframe.kernels.recurrent import Lstm, Recurrent, TanhRecurrent, last_rows
 from gradframe.models.network import Evaluation, Model, Network
 from gradframe.models.parameters import SavedModel
 from gradframe.operators.numbering import SLOT, number_runs, part_number
@@ -55,24 +56,57 @@ class StateMachine:
         return F.slice("state", self.layer.units + 1, self.layer.units).alias("c")
 
 
+class Unrolled(NamedTuple):
+    """Some windows after a run: each one's summed squared error and its final state.
+
+    ``backward`` takes the slope that later steps add at the final states. It returns the gradient
+    of all errors, and the slope at the start states.
+    """
+
+    errors: np.ndarray
+    n_judged: int
+    final_states: np.ndarray
+    backward: Callable[[np.ndarray | float], tuple[Gradient, np.ndarray]]
+
+
 class StepRegressor(Network):
     """A tanh recurrence over one number per step, with one affine output per step."""
 
-    inputs = ("start", "inputs")
+    inputs = ("start", "continues", "inputs")
     targets = ("targets",)
     mini_batch_precision = np.float64
     hidden = TanhRecurrent("hidden", inputs=1, units=32)
     out = Dense("out", 32, 1)
+    state_width = hidden.units
 
     def initial(self, rng):
         return self.hidden.initial(rng) | self.out.initial(rng)
 
-    def evaluate(self, weights, batch, rng):
+    def unroll(self, weights: Weights, batch: pa.RecordBatch) -> Unrolled:
+        """Run each window of ``inputs`` from its ``start``; NaN ``targets`` don't count."""
         x, targets = arrow.flat(batch["inputs"])[:, None], arrow.flat(batch["targets"])
-        judged, lengths = np.flatnonzero(~np.isnan(targets)), arrow.lengths(batch["inputs"])
-        start = arrow.matrix(batch["start"])
-        outputs, backward = self.hidden.read_out(self.out, weights, x, lengths, judged, start)
-        return Evaluation.of(*squared_error(outputs, targets[judged]), backward)
+        lengths, start = arrow.lengths(batch["inputs"]), arrow.matrix(batch["start"])
+        states, through_time = self.hidden(weights, x, lengths, start)
+        outputs, through_head = self.out(weights, states)
+        judged, last = ~np.isnan(targets), last_rows(lengths)
+        misses = np.where(judged, outputs[:, 0] - targets, 0)
+
+        def backward(at_end):
+            gradient, at_start = {}, np.empty_like(start)
+            at_states = through_head(2 * misses[:, None], gradient)
+            at_states[last] += at_end
+            through_time(at_states, gradient, at_start)
+            return gradient, at_start
+
+        errors = np.add.reduceat(misses * misses, last - lengths + 1)
+        return Unrolled(errors, int(judged.sum()), states[last], backward)
+
+    def advance(self, weights, batch, rng):
+        errors, n_judged, final_states, backward = self.unroll(weights, batch)
+        return Evaluation(float(errors.sum()), n_judged, lambda: backward(0.0)[0]), final_states
+
+    def evaluate(self, weights, batch, rng):
+        return self.advance(weights, batch, rng)[0]
 
 
 def load_regressor(parameters: DataFrame, name: str = "step_rnn") -> Model:
@@ -105,24 +139,26 @@ def training_windows(parts: DataFrame, model: Model) -> DataFrame:
         .agg(
             F.coalesce(F.first(F.when(~is_own, F.col("state")), True), zeros).alias("start"),
             F.sort_array(F.collect_list(F.when(is_own, step))).alias("steps"),
-            F.count(F.when(is_own, target)).alias("n_judged"),
         )
-        .where(F.col("n_judged") > 0)
+        .where(F.size("steps") > 0)
         .selectExpr("seq_id", "window", "start", "steps._input inputs", "steps.target targets")
+        .withColumn("continues", F.col("window") > 0)
     )
 
 
 def fit_regressor(parts: DataFrame, schedule: Schedule = SCHEDULE) -> Fit:
     """Learn ``target`` from the first number of ``x`` in the output of ``sort_sequences``.
 
-    After every epoch, at the next average of the lanes, the windows get their states anew.
+    In mini-batches, every window starts from the state in which the one before it has just ended,
+    so the states follow the model as it learns, also within a single epoch. A whole-table update
+    gets the states of the unbroken sequences under the current model.
     """
     model = Model.untrained(parts.sparkSession, StepRegressor(), seed=schedule.seed)
     with Trainer(training_windows(parts, model), ["seq_id", "window"], model, schedule) as trainer:
-        per_pass = schedule.sync_every if schedule.batch_size else 1
-        for updates in trainer.pauses(per_pass * math.ceil(trainer.per_epoch / per_pass)):
-            if 0 < updates < trainer.total_updates:
-                trainer.refresh(training_windows(parts, trainer.model))
+        trainer.advance(None if schedule.batch_size else 1)
+        while trainer.updates < trainer.total_updates:
+            trainer.refresh(training_windows(parts, trainer.model))
+            trainer.advance(trainer.updates + 1)
         return Fit(trainer.model, trainer.log())
 
 

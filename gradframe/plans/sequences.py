@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradframe.jobs.sequences import advance_states, apply_regressor, train_regressor
+from gradframe.jobs.sequences import (
+    advance_states,
+    apply_regressor,
+    train_in_chunks,
+    train_regressor,
+)
 from gradframe.models.sequences import StateMachine, load_regressor
 from gradframe.operators.readings import first_readings
 from gradframe.operators.sequences import scan_sequences, sort_sequences
@@ -63,3 +68,9 @@ def sequence_regressor_continue(
 def sequence_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the regressor on all sequences, and give each step its target and prediction."""
     return train_regressor(_readings(spark, data_dir), scratch_path(spark, "regressor"))
+
+
+def sequence_chunk_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the saved regressor through all sequences in ten chunks; each one's error and state."""
+    model = load_regressor(parameters(spark, data_dir))
+    return train_in_chunks(_readings(spark, data_dir), model, scratch_path(spark, "chunk-training"))

@@ -2,6 +2,10 @@
 
 A lane is what one task trains on between two averages. It may be of any length, since a pass reads
 only the blocks that its updates draw on.
+
+Windows that hand their state to the next are not dealt at random. In order, they are cut into
+tracks with a window for every update of an epoch. A lane gets neighbouring tracks, and its batch is
+the next window of each. A long sequence so spreads over many tracks, and short ones share a track.
 """
 
 from __future__ import annotations
@@ -19,11 +23,13 @@ from pyspark.sql import functions as F
 from gradframe.arrow import recycle_memory
 from gradframe.functions.random import random_bits
 from gradframe.models.network import Network
+from gradframe.operators.numbering import number_rows
 from gradframe.runtime import cached, pin, row_bytes, task_count
 from gradframe.training.schedule import USUAL_LANES, Schedule
 
 Blocks = dict[int, pa.RecordBatch]
 
+POSITION = "_position"
 BLOCK_EXAMPLES = 1024
 # A schedule that needs more than this in a task between two averages is refused.
 LANE_BYTES = 1 << 30
@@ -91,6 +97,11 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Blocks]]:
         yield lane, {r["block"]: pa.ipc.open_stream(r["examples"]).read_next_batch() for r in own}
 
 
+def carries_state(network: Network, schedule: Schedule) -> bool:
+    """Whether the examples are dealt in tracks."""
+    return bool(network.state_width and schedule.batch_size)
+
+
 def deal(examples: DataFrame, key: Sequence[str], network: Network, schedule: Schedule) -> Lanes:
     """Deal by a hash of the unique ``key``, so lanes are even whatever labels or values repeat.
 
@@ -98,7 +109,10 @@ def deal(examples: DataFrame, key: Sequence[str], network: Network, schedule: Sc
     the same seed trains the same model anywhere.
     """
     ticket = random_bits(schedule.seed, "lane", *key).alias("_ticket")
-    with cached(examples.select(*network.inputs, *network.targets, ticket)) as rows:
+    columns, in_tracks = [*network.inputs, *network.targets], carries_state(network, schedule)
+    if in_tracks:
+        examples, columns = number_rows(examples, key, POSITION), [*columns, POSITION]
+    with cached(examples.select(*columns, ticket)) as rows:
         n_examples, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes(rows)))).first()
         if schedule.batch_size:
             count = schedule.lanes_for(n_examples)
@@ -110,8 +124,12 @@ def deal(examples: DataFrame, key: Sequence[str], network: Network, schedule: Sc
         if size / count * min(schedule.sync_every / epoch.updates, 1) > LANE_BYTES:
             raise ValueError("a lane's examples don't fit a task; lower sync_every or add lanes")
         tasks = min(count, task_count(examples.sparkSession))
-        update = F.pmod(F.xxhash64("_ticket"), epoch.updates)
-        places = {"lane": F.pmod("_ticket", count), "block": F.floor(update / epoch.per_block)}
+        lane, update = F.pmod("_ticket", count), F.pmod(F.xxhash64("_ticket"), epoch.updates)
+        if in_tracks:
+            tracks = max(1, math.ceil(n_examples / epoch.updates))
+            lane = F.expr(f"({POSITION} div {epoch.updates}) * {count} div {tracks}")
+            update = F.col(POSITION) % epoch.updates
+        places = {"lane": lane, "block": F.floor(update / epoch.per_block)}
         dealt = rows.withColumns({name: place.cast("int") for name, place in places.items()})
         by_block = dealt.repartitionById(tasks, "lane").groupBy("lane", "block")
         table = by_block.applyInArrow(_pack, "lane int, block int, examples binary")

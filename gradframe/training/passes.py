@@ -16,8 +16,8 @@ import pyarrow as pa
 
 from gradframe import arrow
 from gradframe.kernels.layers import Gradient, Rows, Weights
-from gradframe.models.network import Network
-from gradframe.training.lanes import Blocks, Epoch
+from gradframe.models.network import Evaluation, Network
+from gradframe.training.lanes import POSITION, Blocks, Epoch
 from gradframe.training.schedule import Schedule
 from gradframe.training.summation import Sums, all_rows
 
@@ -25,6 +25,8 @@ State = dict[str, np.ndarray]
 
 # Among the sums: the loss and the weight of examples behind each update of the pass.
 TALLY = "_tally"
+# Among the layers: the states that windows hand on, each followed by a 1 once it is there.
+CARRIED = "_carried"
 # Layers with rows this wide are stepped whole, which is faster with each slot in one piece.
 WIDE_ROW = 64
 
@@ -78,6 +80,16 @@ class Pass:
         """Update some rows of a layer in place by their summed reports."""
         raise NotImplementedError
 
+    def evaluate(
+        self,
+        weights: Weights,
+        touched: dict[str, np.ndarray],
+        batch: pa.RecordBatch,
+        rng: np.random.Generator,
+    ) -> Evaluation:
+        """The loss of a batch. Rows that this itself changes are marked as ``touched``."""
+        return self.network.evaluate(weights, batch, rng)
+
     def run(self, state: State, lane: int, blocks: Blocks) -> Sums:
         """The lane's tally, and its report on just the rows that it touched."""
         rng = np.random.default_rng([self.schedule.seed, lane, self.updates.start, 1])
@@ -85,7 +97,7 @@ class Pass:
         touched = {name: np.zeros(len(layer), bool) for name, layer in state.items()}
         weights, tally = weights_of(working), np.zeros((len(self.updates), 2))
         for update, batch in self.batches(lane, blocks):
-            loss, weight, gradient = self.network.evaluate(weights, batch, rng)
+            loss, weight, gradient = self.evaluate(weights, touched, batch, rng)
             tally[update - self.updates.start] += loss, weight
             if not (weight and self.learns):
                 continue
@@ -159,3 +171,38 @@ class LocalUpdates(Pass):
 
     def apply(self, layer, sums, tally):
         layer += (sums[:, :-1] / sums[:, -1:]).reshape(layer.shape)
+
+
+@dataclass(frozen=True)
+class CarriedUpdates(LocalUpdates):
+    """Local updates along tracks of windows (stateful truncated backpropagation through time).
+
+    Each track has two rows in ``CARRIED``: the state that the track before it ended with in the
+    last epoch, and the state of its own latest window. One lane writes a row, so averaging keeps
+    it.
+    """
+
+    @staticmethod
+    def nothing_carried(tracks: int, width: int) -> np.ndarray:
+        """The layer ``CARRIED`` before the first update."""
+        return np.zeros((2 * tracks + 1, width + 1))
+
+    def batches(self, lane, blocks):
+        for update in self.updates:
+            turn = update % self.epoch.updates
+            if (examples := blocks.get(turn // self.epoch.per_block)) is not None:
+                if (due := arrow.flat(examples[POSITION]) % self.epoch.updates == turn).any():
+                    yield update, examples.filter(due)
+
+    def evaluate(self, weights, touched, batch, rng):
+        track, turn = np.divmod(arrow.flat(batch[POSITION]), self.epoch.updates)
+        handed = weights[CARRIED][2 * track + (turn > 0)]
+        goes_on = arrow.flat(batch["continues"]) & (handed[:, -1] > 0)
+        given = arrow.matrix(batch["start"], handed.dtype)
+        start = np.where(goes_on[:, None], handed[:, :-1], given)
+        batch = batch.drop_columns("start").append_column("start", arrow.to_arrow(start))
+        evaluation, final_states = self.network.advance(weights, batch, rng)
+        rows = 2 * track + 1 + (turn == self.epoch.updates - 1)
+        weights[CARRIED][rows] = np.column_stack([final_states, np.ones(len(rows))])
+        touched[CARRIED][rows] = True
+        return evaluation

@@ -6,6 +6,7 @@ import logging
 import math
 import time
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,8 @@ from gradframe.arrow import local_rows
 from gradframe.models.network import Model
 from gradframe.sources.snapshots import SnapshotTable
 from gradframe.training.exchange import STATE_SCHEMA, BroadcastExchange, JoinExchange
-from gradframe.training.lanes import deal
-from gradframe.training.passes import LocalUpdates, Pass, WholeTable
+from gradframe.training.lanes import carries_state, deal
+from gradframe.training.passes import CARRIED, CarriedUpdates, LocalUpdates, Pass, WholeTable
 from gradframe.training.schedule import Schedule
 from gradframe.training.sharded_softmax import ShardedSoftmaxExchange
 
@@ -56,6 +57,11 @@ class Trainer:
         self._key, self._lanes = key, deal(examples, key, self._network, schedule)
         self.per_epoch = self._lanes.epoch.updates
         self.total_updates = schedule.epochs_for(self.per_epoch) * self.per_epoch
+        self._local_updates = LocalUpdates
+        if carries_state(self._network, schedule):
+            self._local_updates, tracks = CarriedUpdates, self._lanes.count * schedule.batch_size
+            carried = CarriedUpdates.nothing_carried(tracks, self._network.state_width)
+            model = replace(model, weights={**model.weights, CARRIED: carried})
         joined = ShardedSoftmaxExchange if self._network.scores_every_token else JoinExchange
         exchange = BroadcastExchange if model.vectors is None else joined
         dtype = self._network.mini_batch_precision if schedule.batch_size else np.float64
@@ -75,7 +81,9 @@ class Trainer:
     @property
     def model(self) -> Model:
         """The model after them."""
-        return self._exchange.model()
+        model = self._exchange.model()
+        model.weights.pop(CARRIED, None)
+        return model
 
     def refresh(self, examples: DataFrame) -> None:
         """Go on with the same keys but new inputs, for inputs that depend on the model."""
@@ -98,7 +106,7 @@ class Trainer:
         while self.updates < until:
             if schedule.batch_size:
                 updates = min(schedule.sync_every, until - self.updates)
-                tally = self._tally(LocalUpdates, updates, total_updates=self.total_updates)
+                tally = self._tally(self._local_updates, updates, total_updates=self.total_updates)
             else:
                 tally = self._tally(WholeTable, 1)
             elapsed = time.monotonic() - self._started
