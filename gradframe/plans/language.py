@@ -45,6 +45,12 @@ def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.track_descent(_texts(spark, data_dir, "labelled_sentences"))
 
 
+def cross_validate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That classifier's held-out loss and hits in five folds, at each of four learning rates."""
+    sentences = _texts(spark, data_dir, "labelled_sentences")
+    return languages.cross_validate_rates(sentences, scratch_path(spark, "rate-trials"))
+
+
 def score_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentence's language under the saved word-count classifier."""
     sentences = tokenized(spark, data_dir, "labelled_sentences").select(*KEY, "tokens")
@@ -104,6 +110,12 @@ def cbow_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.learn_word_vectors(passages, scratch_path(spark, "word-vectors"))
 
 
+def corpus_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of a word-vector model that is trained on all documents and all their words."""
+    documents = _texts(spark, data_dir, "documents")
+    return words.train_word_model(documents, scratch_path(spark, "word-model")).drop("model")
+
+
 def score_next_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved trigram model's likeliest next word, and the true one's log-probability."""
     model = WordModel.load(parameters(spark, data_dir), "ngram", TRIGRAM)
