@@ -9,14 +9,19 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe.arrow import local_rows
-from gradframe.runtime import task_count
+from gradframe.operators.increments import first_to_merge, newest
+from gradframe.runtime import fits_broadcast, large, pin
 from gradframe.sources.files import literal_path
 from gradframe.sources.folders import SUCCESS, Folder
 
+DELETED = "_deleted"
+# Up to this many keys are handed to the Parquet reader, which skips what cannot hold them.
+PUSHED_KEYS = 256
+
 
 @dataclass(frozen=True)
 class _Versions:
@@ -78,49 +83,65 @@ class SnapshotTable(_Versions):
 
 @dataclass(frozen=True)
 class KeyedTable(_Versions):
-    """A table in hash buckets of its ``key``, of which an upsert rewrites just those it touches.
+    """A table with one row per ``key``, to which an upsert appends just its changes.
 
-    A version is a manifest that names each bucket's folder. It is written last, so a writer that is
-    stopped leaves the previous table readable. The first upsert fixes the number of buckets: as
-    many as the session has shuffle partitions.
+    A version is a manifest of increments, oldest first, each sorted by key. It is written last, so
+    a writer that is stopped leaves the previous table readable. When increments of like size have
+    piled up, an upsert writes them as one together with its own changes.
     """
 
     key: Sequence[str]
 
-    marker = "_buckets.json"
+    marker = "_increments.json"
 
-    def _manifest(self, before: int | None) -> list[str | None]:
+    def _manifest(self, before: int | None) -> dict[str, int]:
+        """The folder of each increment, with its number of rows."""
         for _, folder in self._complete(before):
             return json.loads(Folder(self.spark, f"{self.path}/{folder}/{self.marker}").read_text())
-        return [None] * task_count(self.spark)
+        return {}
 
-    def _bucket(self, manifest: Sequence) -> Column:
-        return F.pmod(F.xxhash64(*self.key), len(manifest)).alias("bucket")
+    def _increment(self, folder: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean")
+        return reader.parquet(f"{literal_path(self.path)}/{folder}")
 
-    def _touched(self, rows: DataFrame, manifest: Sequence) -> list[int]:
-        keys = rows.select(*self.key).to(self._read([]).select(*self.key).schema)
-        return [row.bucket for row in keys.select(self._bucket(manifest)).distinct().collect()]
+    def _latest_of(self, increments: Sequence[DataFrame], near: DataFrame) -> DataFrame:
+        keys = pin(near.select(*self.key).distinct())
+        if len(listed := keys.take(PUSHED_KEYS + 1)) <= PUSHED_KEYS:
+            leading = F.col(self.key[0]).isin([key[0] for key in listed])
+            return newest([rows.where(leading) for rows in increments], self.key, F.broadcast(keys))
+        wanted = F.broadcast(keys) if fits_broadcast(keys) else large(keys)
+        return newest(increments, self.key, wanted)
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The table below version ``before``; with ``near``, just the buckets of those keys."""
-        manifest = self._manifest(before)
-        if near is not None and any(manifest):
-            manifest = [manifest[bucket] for bucket in self._touched(near, manifest)]
-        return self._read(filter(None, manifest))
+        """The table below version ``before``; with ``near``, just the rows of those keys."""
+        empty, increments = self._read([]), list(map(self._increment, self._manifest(before)))
+        if not increments:
+            return empty
+        if near is not None:
+            rows = self._latest_of(increments, near)
+        elif len(increments) > 1:
+            rows = upsert(increments[0], newest(increments[1:], self.key), self.key)
+        else:
+            [rows] = increments
+        return rows.where(~F.col(DELETED)).select(empty.columns)
 
     def upsert(self, changes: DataFrame, version: int | None = None, keep: str = "true") -> None:
-        """Apply ``changes`` to the table below ``version``; one that fails ``keep`` deletes."""
+        """Apply ``changes`` to the table below ``version``; one that fails ``keep`` deletes.
+
+        ``changes`` has a key at most once. It is read several times, so pin a costly one first.
+        """
         manifest, folder = self._manifest(version), self._new_folder(version)
-        touched = self._touched(changes, manifest) if any(manifest) else range(len(manifest))
-        before = self._read(filter(None, (manifest[bucket] for bucket in touched)))
-        rows = upsert(before, changes, self.key).where(keep).select("*", self._bucket(manifest))
-        target = Folder(self.spark, f"{self.path}/{folder}")
-        rows.hint("rebalance", "bucket").write.parquet(str(target), partitionBy="bucket")
-        written = set(target.names())
-        for bucket in touched:
-            name = f"bucket={bucket}"
-            manifest[bucket] = f"{folder}/{name}" if name in written else None
-        (target / self.marker).write_text(json.dumps(manifest))
+        if size := changes.count():
+            first = first_to_merge([*manifest.values(), size])
+            folders, merged = list(manifest)[:first], list(manifest)[first:]
+            rows = changes.to(self._read([]).schema)
+            rows = rows.withColumn(DELETED, F.expr(f"({keep}) IS NOT TRUE"))
+            rows = newest([*map(self._increment, merged), rows], self.key)
+            rows = rows if folders else rows.where(~F.col(DELETED))
+            rows.orderBy(*self.key).write.parquet(f"{self.path}/{folder}")
+            size = size if folders and not merged else self._increment(folder).count()
+            manifest = {**{name: manifest[name] for name in folders}, folder: size}
+        Folder(self.spark, f"{self.path}/{folder}/{self.marker}").write_text(json.dumps(manifest))
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

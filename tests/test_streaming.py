@@ -105,7 +105,7 @@ def test_a_batch_touches_little_of_the_past_and_refuses_to_rewrite_it(readings_f
         old_result.write_bytes(b"unreadable")
     readings_feed.deliver([reading(60, 7), reading(70, 7)])
     versions = sorted(tmp_path.glob("out/states/v*"))
-    assert [len(list(version.glob("bucket=*"))) for version in versions] == [8, 1, 1]
+    assert [readings_feed.spark.read.parquet(str(one)).count() for one in versions] == [50, 1, 1]
     with pytest.raises(StreamingQueryException, match="reading 65 .* out of arrival order"):
         readings_feed.deliver([reading(65, 8), reading(80, 8)])
 
