@@ -42,17 +42,21 @@ def usable_scenes(scenes: DataFrame) -> DataFrame:
     return scenes.where(is_usable()).dropDuplicates(["id"])
 
 
-def checked_scenes(scenes: DataFrame) -> DataFrame:
-    """Every scene once, with its number of records ``n`` and, if it is unusable, a ``reason``."""
+def fault() -> Column:
+    """Why a scene is unusable; null if it is usable."""
     first, second = (F.array_size(band) for band in BANDS)
-    reason = (
+    return (
         F.when(F.isnull("id"), "malformed_record")
         .when(first.isNull() | second.isNull(), "missing_band")
         .when((first != BAND_VALUES) | (second != BAND_VALUES), "wrong_length")
         .when(~is_usable(), "not_finite")
     )
+
+
+def checked_scenes(scenes: DataFrame) -> DataFrame:
+    """Every scene once, with its number of records ``n`` and, if it is unusable, a ``reason``."""
     content = (F.first(name).alias(name) for name in (*BANDS, "is_iceberg"))
-    copies = scenes.groupBy("id", "split", reason.alias("reason"))
+    copies = scenes.groupBy("id", "split", fault().alias("reason"))
     return copies.agg(F.count("*").alias("n"), *content)
 
 

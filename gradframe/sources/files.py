@@ -1,31 +1,19 @@
-"""Files of any size as rows: their numbered lines, and byte ranges that tasks read themselves."""
+"""Files of any size as rows, read by Spark: their names, their numbered lines, their fragments."""
 
 from __future__ import annotations
 
-import gzip
-import io
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import pairwise
-from typing import BinaryIO
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from gradframe import arrow
 from gradframe.operators.numbering import number_runs, with_slots
 from gradframe.runtime import task_count
 
 Paths = str | Sequence[str]
 
-CHUNK_BYTES = 1 << 20
-BATCH_BYTES = 8 << 20
-UNBOUNDED = 1 << 62
-GZIP_MAGIC = b"\x1f\x8b"
-
 
 def folder_reader(spark: SparkSession) -> DataFrameReader:
     """A reader that takes files, patterns, or folders with everything below them."""
@@ -49,14 +37,15 @@ def split_bytes(spark: SparkSession) -> int:
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``path`` of every file in Spark's own listing. A scan would leave out the empty ones."""
-    listing = folder_reader(spark).format("binaryFile").load(paths)._jdf.inputFiles()
+    """``path`` and ``size`` of every file. A scan leaves out empty ones; its listing doesn't."""
+    scan = folder_reader(spark).format("binaryFile").load(paths)
     uris = spark._jsparkSession.createDataset(
-        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing),
+        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
         spark._jvm.org.apache.spark.sql.Encoders.STRING(),
     )
-    files = DataFrame(uris.toDF(), spark).repartition(task_count(spark))
-    return files.select(file_path("value").alias("path"))
+    listed = DataFrame(uris.toDF(), spark).select(file_path("value"), F.lit(0))
+    sized = scan.select(file_path().alias("path"), "length").coalesce(task_count(spark))
+    return sized.union(listed).groupBy("path").agg(F.max("length").alias("size"))
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -66,60 +55,19 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
     return store, prefix.rstrip("/") + name
 
 
-class StoredFile:
-    """A file as a task reads it. A gzip archive, whatever its name, reads as its content."""
-
-    def __init__(self, path: str):
-        self._store, self._name = file_system(path)
-        with self._store.open_input_file(self._name) as file:
-            self.size, self.is_gzip = file.size(), file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
-
-    @contextmanager
-    def open(self, start: int = 0) -> Iterator[BinaryIO]:
-        """The content from ``start`` on. An archive has to be unpacked up to there."""
-        with self._store.open_input_file(self._name) as file:
-            stream = gzip.GzipFile(fileobj=file) if self.is_gzip else io.BufferedReader(file)
-            stream.seek(start)
-            yield stream
-
-    def read(self, start: int, size: int) -> bytes:
-        """A few bytes of the content."""
-        with self.open(start) as stream:
-            return stream.read(size)
-
-    def ranges(self, size: int) -> list[tuple[int, int]]:
-        """Starts and ends of ranges that cover the content. An archive is one range."""
-        starts = range(size, 0 if self.is_gzip else self.size, size)
-        return list(pairwise([0, *starts, UNBOUNDED]))
-
-    def pieces(self, start: int, end: int) -> Iterator[tuple[int, bytes]]:
-        """The lines that begin in a range, in runs of bounded size, each with its place."""
-        with self.open(max(start - 1, 0)) as stream:
-            # In this encoding a character is a byte, and the wrapper knows all three line ends.
-            text = io.TextIOWrapper(stream, "latin-1", newline="")
-            at = start - 1 + len(text.readline()) if start else 0
-            while at < end and (run := text.read(min(CHUNK_BYTES, end - at) - 1) + text.readline()):
-                yield at, run.encode("latin-1")
-                at += len(run)
-
-
-def read_each(requests: DataFrame, read: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
-    """The rows that ``read`` yields for the columns of each request, a file or a range of one."""
-    schema = arrow.arrow_schema(ddl)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for request in (request for batch in batches for request in batch.to_pylist()):
-            for row in read(*request.values()):
-                held.append(row)
-                size += sum(len(value) for value in row if isinstance(value, str | bytes))
-                if size >= BATCH_BYTES:
-                    yield arrow.record_batch(list(zip(*held)), schema)
-                    held, size = [], 0
-        if held:
-            yield arrow.record_batch(list(zip(*held)), schema)
-
-    return requests.mapInArrow(run, ddl)
+def read_fragments(spark: SparkSession, paths: Paths, separator: bytes, **options) -> DataFrame:
+    """``uri``, ``block`` and ``data``: the bytes between separators, in order within each block.
+
+    A block is what one task reads of a file, and is known by where it starts. Spark would start a
+    task for every few dozen files, however tiny, so tasks are merged.
+    """
+    reader = folder_reader(spark).options(encoding="ISO-8859-1", **options).schema("text string")
+    fragments = reader.text(paths, lineSep=separator.decode("latin-1")).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("text").cast("binary").alias("data"),
+    )
+    return fragments.coalesce(task_count(spark))
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import gzip
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +10,10 @@ from pyspark.sql import functions as F
 
 from gradframe.functions.arrays import ColumnOrName, indices, let
 from gradframe.functions.text import characters
-from gradframe.runtime import large, pin, scatter, task_count
-from gradframe.sources.files import (
-    CHUNK_BYTES,
-    Paths,
-    StoredFile,
-    list_files,
-    read_each,
-    split_bytes,
-)
+from gradframe.operators.joins import lookup
+from gradframe.runtime import large, pin, task_count
+from gradframe.sources.contents import concat_in_order, read_contents
+from gradframe.sources.files import Paths, split_bytes
 
 # A file starts with big-endian 32-bit integers: its magic number, its count and, for images, the
 # height and width. One unsigned byte per pixel or label follows.
@@ -33,13 +26,15 @@ RECORD_BYTES = {"images": SIDE * SIDE, "labels": 1}
 RECORD_KEY = ("shard_id", "record_no")
 RECORDS_PER_PIECE = 4096
 NAME_LAYOUT = r"^(.*)-(images|labels)[^/]*$"
+# Files are cut for their tasks at pixels of full ink or, where those are too rare, at blank ones.
+SEPARATORS = b"\xff\x00"
 
 
 class IdxFiles(NamedTuple):
     """Files by their ``headers``, and the records of the sound ones in ``pieces``.
 
-    Both have ``shard_id``, ``kind`` and the declared ``count``. A header has its ``file_name`` and,
-    unless the file is sound, a ``reason``. A piece has the ``records`` from number ``first`` on.
+    Both have ``file_name``, ``shard_id``, ``kind`` and the declared ``count``. Unless its file is
+    sound, a header has a ``reason``. A piece has the ``records`` from number ``first`` on.
     """
 
     headers: DataFrame
@@ -80,61 +75,61 @@ def idx_rows(files: DataFrame) -> IdxFiles:
     checked = _checked(files.withColumns({"header": header, "length": F.octet_length("content")}))
     records = F.substr("content", _by_kind(HEADER_BYTES) + 1).alias("records")
     pieces = checked.where(F.isnull("reason")).select(
-        "shard_id", "kind", "count", F.lit(0).cast("bigint").alias("first"), records
+        "file_name", "shard_id", "kind", "count", F.lit(0).cast("bigint").alias("first"), records
     )
     return IdxFiles(checked.drop("content"), pieces)
 
 
-def _read_header(path: str) -> list[tuple[str, bytes, int]]:
-    """Only an archive is read to its end, which gives its length and verifies its checksum."""
-    file = StoredFile(path)
-    try:
-        with file.open() as stream:
-            header = stream.read(HEADER_BYTES["images"])
-            rest = map(len, iter(lambda: stream.read(CHUNK_BYTES), b""))
-            return [(path, header, len(header) + sum(rest) if file.is_gzip else file.size)]
-    except (gzip.BadGzipFile, EOFError, zlib.error):
-        return [(path, b"", -1)]
+def _between(start: Column, end: Column) -> Column:
+    """What a chunk's ``data`` has of the bytes from ``start`` up to ``end`` of its file."""
+    skipped = F.greatest(start - F.col("at"), F.lit(0))
+    return F.substring("data", (skipped + 1).cast("int"), (end - F.col("at") - skipped).cast("int"))
 
 
-def _ranges(path: str, kind: str, count: int, size: int) -> Iterator[tuple]:
-    """An archive can only be read from its start, so it is one range."""
-    step = max(count if StoredFile(path).is_gzip else size // RECORD_BYTES[kind], 1)
-    return ((path, kind, count, first, min(first + step, count)) for first in range(0, count, step))
-
-
-def _read_range(path: str, kind: str, count: int, start: int, end: int) -> Iterator[tuple]:
-    with StoredFile(path).open(HEADER_BYTES[kind] + start * RECORD_BYTES[kind]) as stream:
-        for first in range(start, end, RECORDS_PER_PIECE):
-            size = min(RECORDS_PER_PIECE, end - first) * RECORD_BYTES[kind]
-            yield path, count, first, stream.read(size)
+def _pieces(chunks: DataFrame, kind: str) -> DataFrame:
+    """Cut the chunks of sound files anew, into pieces of whole records."""
+    spark, header, record = chunks.sparkSession, HEADER_BYTES[kind], RECORD_BYTES[kind]
+    per_piece = min(RECORDS_PER_PIECE, max(1, split_bytes(spark) // record))
+    first, last = (
+        F.expr(f"greatest({place} - {header}, 0) div {per_piece * record} * {per_piece}")
+        for place in ("at", "at + octet_length(data) - 1")
+    )
+    start = header + F.col("first") * record
+    return (
+        chunks.where(F.col("kind") == kind)
+        .withColumn("first", F.explode(F.sequence(first, last, F.lit(per_piece))))
+        .withColumn("records", _between(start, start + per_piece * record))
+        .repartition(task_count(spark), "file_name", "first")
+        .groupBy("file_name", "shard_id", "kind", "count", "first")
+        .agg(concat_in_order("records", "at"))
+    )
 
 
 def read_idx_files(
-    spark: SparkSession, paths: Paths, shard_id: Callable[[Column], Column] = lambda stem: stem
+    spark: SparkSession,
+    paths: Paths,
+    shard_id: Callable[[Column], Column] = lambda stem: stem,
+    layout: str = NAME_LAYOUT,
 ) -> IdxFiles:
     """The plain or gzipped files named ``<shard>-images*`` and ``<shard>-labels*``.
 
-    A shard is known by the path before its kind, or by what ``shard_id`` makes of that. A large
-    plain file is read by many tasks, and an archive of any size by one, piece by piece.
+    The two groups of the pattern ``layout`` find a path's shard and kind. A shard is known by the
+    first, or by what ``shard_id`` makes of that. A large plain file is read by many tasks, and an
+    archive of any size by one, piece by piece.
     """
-    stem, kind = (F.regexp_extract("file_name", NAME_LAYOUT, part) for part in (1, 2))
-    names = {"shard_id": shard_id(stem), "kind": kind}
-    ddl = "file_name string, header binary, length bigint"
-    headers = read_each(list_files(spark, paths), _read_header, ddl)
-    headers = pin(_checked(headers.withColumns(names)))
-
-    sound = headers.where(F.isnull("reason")).select("file_name", "kind", "count")
-    ddl = "file_name string, kind string, count bigint, start bigint, end bigint"
-    ranges = read_each(sound.withColumn("size", F.lit(split_bytes(spark))), _ranges, ddl)
-
-    def pieces(kind: str) -> DataFrame:
-        """A plan of its own, so that asking for one kind doesn't read the other."""
-        own = scatter(ranges.where(F.col("kind") == kind), ["file_name", "start"])
-        ddl = "file_name string, count bigint, first bigint, records binary"
-        return read_each(own, _read_range, ddl).withColumns({**names, "kind": F.lit(kind)})
-
-    return IdxFiles(headers, pieces("images").union(pieces("labels")))
+    chunks, damaged = read_contents(spark, paths, SEPARATORS)
+    chunks = chunks.withColumnRenamed("path", "file_name")
+    longest = HEADER_BYTES["images"]
+    files = (
+        chunks.withColumn("header", F.when(chunks.at < longest, _between(F.lit(0), F.lit(longest))))
+        .groupBy("file_name")
+        .agg(concat_in_order("header", "at"), F.sum(F.octet_length("data")).alias("length"))
+        .union(damaged.selectExpr("path", "NULL", "-1"))
+    )
+    stem, kind = (F.regexp_extract("file_name", layout, part) for part in (1, 2))
+    headers = pin(_checked(files.withColumns({"shard_id": shard_id(stem), "kind": kind})))
+    sound = lookup(chunks, headers.where(F.isnull("reason")), ["file_name"], ["at"], "inner")
+    return IdxFiles(headers, _pieces(sound, "images").union(_pieces(sound, "labels")))
 
 
 def _records(files: IdxFiles, kind: str, name: str) -> DataFrame:

@@ -1,114 +1,110 @@
 """The records of JSON files as text, whether a file holds one array or one record per line.
 
-Spark's own reader gives a whole array to one task. Here every file is cut into byte ranges. For an
-array, each range first reports how it changes the nesting, and running sums of those reports tell
-every range how it begins. A range then reads the records that start in it.
+Spark's JSON reader gives a whole array to one task. Its text reader splits any file, here at every
+opening brace. In a file of flat records each such fragment is one record, which a first scan
+confirms, and nothing is shuffled. In any other file, running sums of quotes and braces tell which
+fragments of an array belong together, and line ends do so where there is no array.
 """
 
 from __future__ import annotations
 
-import codecs
-from collections.abc import Iterator
-from itertools import takewhile
-
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradframe.runtime import pin, scatter
-from gradframe.sources.files import (
-    CHUNK_BYTES,
-    UNBOUNDED,
-    Paths,
-    StoredFile,
-    list_files,
-    read_each,
-    split_bytes,
-)
-
-QUOTE, BACKSLASH, OPEN, CLOSE = MARKS = b'"\\{}'
-IS_MARK = bytes(byte in MARKS for byte in range(256))
-NESTING = {OPEN: 1, CLOSE: -1}
-
-
-def _marks(file: StoredFile, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """The places and bytes of the quotes and braces that no backslash escapes."""
-    run = takewhile(lambda at: file.read(at, 1)[0] == BACKSLASH, range(start - 1, -1, -1))
-    escaped = start if len(list(run)) % 2 else -1
-    with file.open(start) as stream:
-        while chunk := stream.read(min(CHUNK_BYTES, end - start)):
-            for at in np.flatnonzero(np.frombuffer(chunk.translate(IS_MARK), bool)).tolist():
-                if start + at == escaped:
-                    continue
-                if chunk[at] == BACKSLASH:
-                    escaped = start + at + 1
-                else:
-                    yield start + at, chunk[at]
-            start += len(chunk)
-
-
-def _is_array(file: StoredFile) -> bool:
-    with file.open() as stream:
-        chunks = iter(lambda: stream.read(256), b"")
-        filled = (chunk.lstrip(codecs.BOM_UTF8 + b" \t\r\n") for chunk in chunks)
-        return next(filter(None, filled), b"").startswith(b"[")
-
-
-def _ranges(path: str, size: int) -> list[tuple]:
-    file = StoredFile(path)
-    is_array = _is_array(file)
-    return [(path, is_array, *bounds) for bounds in file.ranges(size)]
-
-
-def _survey(path: str, is_array: bool, start: int, end: int) -> Iterator[tuple]:
-    """A range's quotes, and its change of depth if it begins outside and inside a string."""
-    quotes, depths = 0, [0, 0]
-    if is_array and end < UNBOUNDED:
-        for _, mark in _marks(StoredFile(path), start, end):
-            quotes += mark == QUOTE
-            depths[quotes % 2] += NESTING.get(mark, 0)
-    yield path, is_array, start, end, quotes, *depths
-
-
-def _objects(file: StoredFile, start: int, end: int, quotes: int, depth: int) -> Iterator[bytes]:
-    opened = None
-    with file.open(start) as stream:
-        for at, mark in _marks(file, start, UNBOUNDED):
-            if at >= end and opened is None:
-                return
-            quotes += mark == QUOTE
-            change = 0 if quotes % 2 else NESTING.get(mark, 0)
-            depth += change
-            if (change, depth) == (1, 1):
-                opened = stream.seek(at)
-            elif depth == 0 and opened is not None:
-                yield stream.read(at + 1 - opened)
-                opened = None
-        if opened is not None:
-            # A record that is cut off is passed on, for the parser to call it malformed.
-            yield b"{"
-
-
-def _lines(file: StoredFile, start: int, end: int) -> Iterator[bytes]:
-    for _, piece in file.pieces(start, end):
-        yield from filter(bytes.strip, piece.removeprefix(codecs.BOM_UTF8).splitlines())
-
-
-def _records(path: str, is_array: bool, start: int, end: int, *nesting: int) -> Iterator[tuple]:
-    file = StoredFile(path)
-    for record in _objects(file, start, end, *nesting) if is_array else _lines(file, start, end):
-        yield path, record.decode(errors="replace")
+from gradframe.functions.text import LINE_END
+from gradframe.operators.joins import lookup
+from gradframe.operators.numbering import SLOT, with_slots, with_total_before
+from gradframe.runtime import large, pin
+from gradframe.sources.contents import concat_in_order
+from gradframe.sources.files import Paths, file_path, read_fragments
+
+NO_RECORD = r"\A[\s,\[\]]*+\z"
+FLAT_RECORD = r'(?s)\A(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\}[\s,\]]*+\z'
+NO_MARK = r'(?s)\\.?|[^"{}\\]+'
+QUOTED = r'"[^"]*("|\z)'
+
+
+def _count(text: Column, character: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(character)))
+
+
+def _up_to_last_brace(text: Column) -> Column:
+    size = F.octet_length(text) - F.octet_length(F.substring_index(text, "}", -1))
+    return F.substring(text.cast("binary"), F.lit(1), size).cast("string")
+
+
+def _running(marks: DataFrame, value: Column, name: str) -> DataFrame:
+    return pin(with_total_before(marks, value, name, ["path"], "block", SLOT))
+
+
+def _with_braces(fragments: DataFrame) -> DataFrame:
+    """Give all but a file's first fragment their brace back, and add whether it ``is_array``."""
+    first = F.min(F.struct("block", SLOT, F.col("text").rlike(r"\A\s*\[").alias("is_array")))
+    files = pin(fragments.groupBy("path").agg(first.alias("first")))
+    is_first, text = F.col(SLOT) == F.col("first")[SLOT], F.col("text")
+    return lookup(fragments, files, ["path"], [SLOT]).select(
+        *("path", "block", SLOT, "first.is_array"),
+        F.when(is_first, text).otherwise(F.concat(F.lit("{"), text)).alias("text"),
+    )
+
+
+def _groups(fragments: DataFrame) -> DataFrame:
+    """Each slot's ``group``: one record of an array, or some whole lines. No text is shuffled."""
+    marks, is_array = F.col("marks"), F.col("is_array")
+    ends_line = F.right(F.rtrim("text", F.lit(" \t")), F.lit(1)).isin("\n", "\r")
+    summaries = {"marks": F.regexp_replace("text", NO_MARK, ""), "ends_line": ends_line}
+    rows = pin(fragments.withColumns(summaries).drop("text"))
+    rows = _running(rows, _count(marks, '"'), "quotes")
+
+    in_string = F.col("quotes") % 2 == 1
+    braces = F.regexp_replace(F.concat(F.when(in_string, '"').otherwise(""), marks), QUOTED, "")
+    change = _count(braces, "{") - _count(braces, "}")
+    opens = (is_array & ~in_string & (F.col("depth") <= 0)).cast("int")
+    rows = _running(rows, change, "depth")
+    rows = _running(rows, opens + (~is_array & F.col("ends_line")).cast("int"), "group")
+    rows = rows.withColumn("group", F.col("group") + opens)
+
+    # A record that never closes would take in the rest of its file.
+    cut_off = F.when(F.bool_and(is_array) & (F.sum(change) > 0), F.max("group")).alias("cut_off")
+    rows = lookup(rows, pin(rows.groupBy("path").agg(cut_off)), ["path"], [SLOT])
+    is_cut_off = F.col("group").eqNullSafe(F.col("cut_off")).alias("is_cut_off")
+    return rows.where(~is_cut_off | (opens == 1)).select(SLOT, "group", is_cut_off)
+
+
+def _reassembled(fragments: DataFrame) -> DataFrame:
+    fragments, text = _with_braces(with_slots(fragments)), F.col("text")
+    grouped = (
+        fragments.join(large(_groups(fragments)), SLOT)
+        .withColumn("text", F.when(F.col("is_cut_off"), "{").otherwise(text))
+        .groupBy("path", "is_array", "group")
+        .agg(concat_in_order("text", "block", SLOT))
+    )
+    element = F.when(text == "{", text).when(text.startswith("{"), _up_to_last_brace(text))
+    records = F.when(F.col("is_array"), F.array(element)).otherwise(F.split(text, LINE_END))
+    found = grouped.select("path", F.explode(records).alias("record"))
+    return found.where(F.col("record").rlike(r"\S"))
 
 
 def read_json_records(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``path`` and ``record``. A file is an array if its first non-blank character is ``[``."""
-    files = list_files(spark, paths).withColumn("size", F.lit(split_bytes(spark)))
-    ddl, key = "path string, is_array boolean, start bigint, end bigint", ["path", "start"]
-    ranges = scatter(read_each(files, _ranges, ddl), key)
-    surveyed = read_each(ranges, _survey, f"{ddl}, quotes bigint, outside bigint, inside bigint")
-    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    change = F.when(F.col("quotes") % 2 == 0, F.col("outside")).otherwise(F.col("inside"))
-    placed = surveyed.withColumn("quotes", F.zeroifnull(F.sum("quotes").over(earlier))).select(
-        *ranges.columns, "quotes", F.zeroifnull(F.sum(change).over(earlier)).alias("depth")
+    """``path`` and ``record``. A file is an array if its first non-blank character is ``[``.
+
+    A record that is cut off is passed on, for the parser to call it malformed.
+    """
+    text = F.col("text")
+    fragments = read_fragments(spark, paths, b"{").select(
+        file_path("uri").alias("path"), "block", F.col("data").cast("string").alias("text")
     )
-    return read_each(pin(scatter(placed, key)), _records, "path string, record string")
+    is_blank, is_record = text.rlike(NO_RECORD), text.rlike(FLAT_RECORD)
+    is_flat = (F.count_if(~is_record) == 1) & F.bool_or(F.when(~text.contains("}"), is_blank))
+    files = fragments.groupBy("path").agg(F.coalesce(is_flat, F.lit(False)).alias("is_flat"))
+    others = pin(files.where("NOT is_flat"))
+
+    def one_by_one(flat: DataFrame) -> DataFrame:
+        record = _up_to_last_brace(F.concat(F.lit("{"), text))
+        return flat.where(text.contains("}")).select("path", record.alias("record"))
+
+    if others.isEmpty():
+        return one_by_one(fragments)
+    judged = lookup(fragments, others, ["path"], ["block"])
+    reassembled = _reassembled(judged.where("NOT is_flat").drop("is_flat"))
+    return one_by_one(judged.where("is_flat IS NULL")).union(reassembled)

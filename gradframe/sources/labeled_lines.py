@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +15,11 @@ from gradframe.functions.text import (
 )
 from gradframe.operators.joins import lookup
 from gradframe.runtime import filter_in_place, pin, scatter
-from gradframe.sources.files import Paths, StoredFile, list_files, read_each, split_bytes
+from gradframe.sources.contents import read_contents
+from gradframe.sources.files import Paths
 
 NAME_KEY = ("path", "line_no")
+SEPARATORS = b"\n\r"
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -27,18 +27,6 @@ def split_files(files: DataFrame) -> DataFrame:
     return files.select("path", F.posexplode(stripped_lines("content")).alias("line_no", "line"))
 
 
-def _ranges(path: str, size: int) -> list[tuple]:
-    return [(path, *bounds) for bounds in StoredFile(path).ranges(size)]
-
-
-def _read_pieces(path: str, start: int, end: int) -> Iterator[tuple]:
-    """Every file also gets an empty piece before its first, which is the line of a blank file."""
-    if start == 0:
-        yield path, -1, ""
-    for at, piece in StoredFile(path).pieces(start, end):
-        yield path, at, piece.decode(errors="replace")
-
-
 def _placed(pieces: DataFrame) -> DataFrame:
     """The pieces between a file's blank ends, with the lines before and the line ends in them."""
     space, at, file = F.lit(WHITE_SPACE), F.col("at"), Window.partitionBy("path")
@@ -49,7 +37,7 @@ def _placed(pieces: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(LINE_END)).alias("ends"),
         F.regexp_count(F.ltrim("text", space), F.lit(LINE_END)).alias("later_ends"),
     )
-    first, last = (F.nvl(pick("filled").over(file), F.lit(-1)) for pick in (F.min, F.max))
+    first, last = (F.nvl(pick("filled").over(file), F.lit(0)) for pick in (F.min, F.max))
     ends = F.when(at == F.col("first"), F.col("later_ends")).otherwise(F.col("ends"))
     before = F.sum(ends).over(file.orderBy(at)) - ends
     return (
@@ -59,27 +47,32 @@ def _placed(pieces: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, pattern: Paths) -> DataFrame:
-    """The lines of all files that match, as :func:`split_files` gives them, at any file size.
-
-    Spark's line reader would remove a byte order mark, so tasks read byte ranges of the files.
-    """
-    files = list_files(spark, pattern).withColumn("size", F.lit(split_bytes(spark)))
-    ranges = read_each(files, _ranges, "path string, start bigint, end bigint")
-    ddl = "path string, at bigint, text string"
-    pieces = pin(read_each(scatter(ranges, ["path", "start"]), _read_pieces, ddl))
+def lines_of(chunks: DataFrame) -> DataFrame:
+    """The lines that :func:`split_files` gives, from contents that are cut at ``SEPARATORS``."""
+    data, key = F.col("data"), ["path", "at"]
+    ends_last_line = (F.col("after") == b"\r") & (F.substring(data, 1, 1) == b"\n")
+    text = F.when(ends_last_line, F.substr(data, F.lit(2))).otherwise(data).cast("string")
+    pieces = chunks.select("path", "at", F.make_valid_utf8(text).alias("text"))
 
     space, is_last, text = F.lit(WHITE_SPACE), F.col("at") == F.col("last"), F.col("text")
     text = F.when(F.col("at") == F.col("first"), F.ltrim(text, space)).otherwise(text)
     text = F.when(is_last, F.rtrim(text, space)).otherwise(text)
     lines = F.slice(F.split(text, LINE_END), 1, F.col("ends") + is_last.cast("int"))
     return (
-        lookup(pieces, pin(_placed(pieces)), ["path", "at"], ["at"], "inner")
+        lookup(scatter(pieces, key), pin(_placed(pieces)), key, ["at"], "inner")
         .select("path", "before", F.posexplode(lines).alias("no", "line"))
         .select("path", (F.col("before") + F.col("no")).cast("int").alias("line_no"), "line")
     )
 
 
+def read_lines(spark: SparkSession, pattern: Paths) -> DataFrame:
+    """The lines of all plain or gzipped files that match, at any size. Damage is an error."""
+    chunks, damaged = read_contents(spark, pattern, SEPARATORS)
+    if archive := damaged.first():
+        raise ValueError(f"{archive.path} is a damaged archive")
+    return lines_of(chunks)
+
+
 def label_lines(lines: DataFrame, alphabet: str = NAME_ALPHABET) -> DataFrame:
     """Add each line's ``category`` and its ``name``, the line folded to ``alphabet``."""
     return lines.select(

@@ -2,15 +2,21 @@
 
 import gzip
 import json
+import re
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gradframe.arrow import local_rows
+from gradframe.jobs.ingest import ingest_raw_files
 from gradframe.jobs.vocabulary import merge_vocabulary, start_vocabulary
 from gradframe.models.parameters import SavedModel, load_parameters, save_parameters
+from gradframe.operators import increments
 from gradframe.sources import band_json, idx, labeled_lines, pixel_csv, submissions
+from gradframe.sources.contents import read_contents
 from gradframe.sources.files import literal_path, read_numbered_lines
 from gradframe.sources.snapshots import KeyedTable, SnapshotTable
 from gradframe.sources.tables import SCHEMAS, read_table, write_table
@@ -73,7 +79,42 @@ def any_split_size(request, spark):
         yield
 
 
-def test_name_files_keep_their_category_and_lines(spark, tmp_path, any_split_size):
+def test_contents_come_back_byte_for_byte(spark, tmp_path, mounted):
+    rng, mark = np.random.default_rng(0), "\ufeff".encode()
+    bodies = [b"", b"a", b"ab", b"\n", b"\n\n\r", mark, rng.bytes(900), b"word\r" * 300]
+    bodies += [b"x" * size for size in (196, 197, 200, 201, 203, 500)]
+    contents = list(map(b"".join, product((b"", mark), bodies, (b"", b"\n"))))
+    files = {f"{no}{'.gz' * (no % 5 == 0)}": content for no, content in enumerate(contents)}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+        (tmp_path / f"packed-{name}").write_bytes(gzip.compress(content))
+    (tmp_path / "cut.gz").write_bytes(gzip.compress(rng.bytes(3 << 20))[:-9])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        chunks, damaged = read_contents(spark, mounted, b"\n\r")
+    assert_rows(damaged, [(f"{mounted}/cut.gz",)])
+    found, sizes = {}, {}
+    for name, at, after, data in sorted(tuples(chunks.withColumn("path", base_name("path")))):
+        assert (at, after) == (len(found.setdefault(name, b"")), found[name][-1:] or None)
+        found[name], sizes[name] = found[name] + data, max(len(data), sizes.get(name, 0))
+    assert found == {start + name: files[name] for name in files for start in ("", "packed-")}
+    assert sizes[str(contents.index(b"word\r" * 300))] < 250
+
+
+def test_a_large_name_file_is_split_whatever_ends_its_lines(spark, tmp_path, mounted, either_way):
+    lines = ["", " ", *(f"Name {no}" * (no % 7) for no in range(400)), *[" "] * 900]
+    mixed = "\r".join(lines[:200]) + "\r\n".join(lines[200:])
+    contents = [end.join(lines) for end in ("\n", "\r\n", "\r")] + [mixed, f"\ufeff\n{mixed}"]
+    for no, content in enumerate(contents):
+        (tmp_path / str(no)).write_bytes(content.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        found = labeled_lines.read_lines(spark, mounted)
+    assert not re.search("Python|Arrow", plan_of(found))
+    files = spark.createDataFrame(enumerate(contents), "path string, content string")
+    expected = tuples(labeled_lines.split_files(files))
+    assert_rows(found.withColumn("path", base_name("path")), expected)
+
+
+def test_name_files_keep_their_category_and_lines(spark, tmp_path, mounted, any_split_size):
     files = {
         "Old Tarskan.extra.txt": "\n \t Émile \r\n\rAnn \n\n",
         "Vështari+%20[1].txt": "Zoë",
@@ -85,7 +126,7 @@ def test_name_files_keep_their_category_and_lines(spark, tmp_path, any_split_siz
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
-    lines = labeled_lines.read_lines(spark, f"{tmp_path}/*.txt")
+    lines = labeled_lines.read_lines(spark, f"{mounted}/*.txt")
     assert_rows(
         labeled_lines.label_lines(lines).drop("path"),
         [
@@ -133,7 +174,18 @@ def test_json_is_read_as_lines_and_as_arrays(spark, tmp_path, any_split_size):
     ]
 
 
-def test_an_array_gives_its_records_wherever_it_is_broken(spark, tmp_path, any_split_size):
+def test_flat_records_are_split_over_tasks_without_a_shuffle(spark, tmp_path, mounted):
+    records = [{"id": f'"{no}}}', "band_1": [no] * 50} for no in range(200)]
+    (tmp_path / "array.json").write_text(json.dumps(records))
+    (tmp_path / "lines.json").write_text("\r\n".join(map(json.dumps, records)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        scenes = band_json.read_band_json(spark, mounted)
+        tasks = tuples(scenes.where("path LIKE '%array.json'").select(F.spark_partition_id()))
+    assert not re.search("Python|Arrow|Exchange", plan_of(scenes)) and len(set(tasks)) > 2
+    assert_rows(scenes.select("id", "band_1"), [tuple(one.values()) for one in 2 * records])
+
+
+def test_an_array_gives_its_records_wherever_it_is_broken(spark, tmp_path, mounted, any_split_size):
     ids = ["}{", '\\"' * 9, "\\" * 9, "é]", '"{"']
     records = [{"id": one, "band_1": [1], "nested": {"a": {}}, "band_2": [2]} for one in ids]
     text = json.dumps(records, ensure_ascii=False)
@@ -141,16 +193,20 @@ def test_an_array_gives_its_records_wherever_it_is_broken(spark, tmp_path, any_s
     for number, layout in enumerate(layouts):
         (tmp_path / f"{number}.json").write_text(layout)
     (tmp_path / "packed.json.gz").write_bytes(gzip.compress(text.encode()))
-    scenes = band_json.read_band_json(spark, str(tmp_path))
-    assert_rows(scenes.select("id", *band_json.BANDS), [(one, [1.0], [2.0]) for one in ids * 4])
+    (tmp_path / "unclosed.json").write_text(f'{text[:-1]}, {{"id": "a", "more": {text}')
+    scenes = band_json.read_band_json(spark, mounted)
+    assert not re.search("Python|Arrow", plan_of(scenes))
+    expected = [(one, [1.0], [2.0]) for one in ids * 5] + [(None, None, None)]
+    assert_rows(scenes.select("id", *band_json.BANDS), expected)
 
 
-def test_one_binary_file_is_read_by_several_tasks(spark, tmp_path):
-    images = idx_images(np.random.default_rng(0), 50)
+@pytest.mark.parametrize("darkest", [b"\xff", b"\x80"])
+def test_one_binary_file_is_read_by_several_tasks(spark, tmp_path, mounted, darkest):
+    images = idx_images(np.random.default_rng(0), 50).replace(b"\xff", darkest)
     (tmp_path / "a-images").write_bytes(images)
     (tmp_path / "a-labels.gz").write_bytes(gzip.compress(idx_labels(range(50))))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
-        files = idx.read_idx_files(spark, str(tmp_path))
+        files = idx.read_idx_files(spark, mounted)
     readers = files.pieces.where("kind = 'images'").select(F.spark_partition_id())
     assert len(set(tuples(readers))) > 3
     expected = [(no, no, images[16 + 784 * no :][:784]) for no in range(50)]
@@ -186,6 +242,50 @@ def test_binary_files_are_paired_and_faults_named(spark, tmp_path):
     )
 
 
+def test_ingestion_accounts_for_every_file_and_a_rerun_replaces_it(spark, tmp_path, mounted):
+    images, band = idx_images(np.random.default_rng(0), 2), [1.5] * band_json.BAND_VALUES
+    scene = {"id": "a", "band_1": band, "band_2": band, "is_iceberg": 1}
+    files = {
+        "names [1]/old/Lumvati.txt": "Zoë\n\n12\nWez".encode(),
+        "names [1]/Empty.txt": b"",
+        "names [1]/Torn.txt.gz": gzip.compress(b"Ann")[:-1],
+        "radar/train.json": json.dumps([scene, scene, {**scene, "id": "b", "band_2": []}]).encode(),
+        "radar/none.json": b"[]",
+        "digits/a-images": images,
+        "digits/a-labels": idx_labels([7, 200]),
+        "digits/b-labels": idx_labels([1])[:-1],
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    output, *locations = (f"{mounted}/{name}" for name in ("out", "names [1]", "radar/", "digits"))
+    assert_rows(
+        ingest_raw_files(spark, output, *locations),
+        [
+            ("names", "old/Lumvati.txt", 4, 2, 6),
+            ("names", "Empty.txt", 1, 0, 0),
+            ("names", "Torn.txt.gz", 0, 0, 0),
+            ("radar", "train.json", 3, 2, 2),
+            ("radar", "none.json", 0, 0, 0),
+            ("images", "a-images", 2, 2, sum(images[16:])),
+            ("labels", "a-labels", 2, 2, 207),
+            ("labels", "b-labels", 0, 0, 0),
+        ],
+    )
+
+    def written(table, *columns):
+        return spark.read.parquet(f"{output}/{table}").select(*columns)
+
+    assert_rows(written("names", "category", "name"), [("Lumvati", "Zoe"), ("Lumvati", "Wez")])
+    assert_rows(written("images", "label", "pixels"), [(7, images[16:800]), (200, images[800:])])
+    reasons = [("0", "blank"), ("1", "blank"), ("2", "outside_alphabet"), (None, "damaged_archive")]
+    reasons += [("b", "wrong_length"), (None, "truncated")]
+    assert_rows(written("rejected", "record", "reason"), reasons)
+    again = ingest_raw_files(spark, output, radar=f"{mounted}/radar/train.json")
+    assert_rows(again, [("radar", "train.json", 3, 2, 2)])
+    assert_rows(written("scenes", "id"), [("a",), ("a",)])
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_label_files_are_ordered_and_replace_earlier_ones(spark, tmp_path, single_file):
     labels = spark.range(1, 401).repartition(5).selectExpr(
@@ -231,16 +331,36 @@ def test_a_failed_write_leaves_the_previous_snapshot(spark, tmp_path):
     assert_rows(table.read(before=1), [(0,), (1,)])
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+def test_an_upsert_writes_only_its_changes_and_a_stopped_one_counts_for_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"])
-    table.upsert(spark.range(100).withColumn("n", F.lit(0)))
-    table.upsert(spark.range(7, 8).withColumn("n", F.lit(1)))
-    assert [len(list(path.glob("bucket=*"))) for path in sorted(tmp_path.glob("v*"))] == [8, 1]
-    assert len(table.read(near=spark.range(7, 8)).inputFiles()) == 1
-    table.upsert(spark.range(8, 100).withColumn("n", F.lit(-1)), keep="n >= 0")
+    table.upsert(spark.range(1_000_000).withColumn("n", F.lit(0)))
+    table.upsert(spark.range(7, 1_000_000, 1000).withColumn("n", F.lit(1)))
+    versions = sorted(tmp_path.glob("v*"))
+    assert [spark.read.parquet(str(path)).count() for path in versions] == [1_000_000, 1000]
+    assert "PushedFilters: [In(id, [" in plan_of(table.read(near=spark.range(7, 9)))
+    for keys in (range(7, 9), range(999_000, 1_000_400)):
+        near = table.read(near=spark.range(keys.start, keys.stop))
+        assert_rows(near, [(no, int(no % 1000 == 7)) for no in keys if no < 1_000_000])
+    table.upsert(spark.range(8, 1_000_000).withColumn("n", F.lit(-1)), keep="n >= 0")
     assert_rows(table.read(), [(no, int(no == 7)) for no in range(8)])
-    max(tmp_path.glob("v*/_buckets.json")).unlink()
-    assert_rows(table.read(), [(no, int(no == 7)) for no in range(100)])
+    max(tmp_path.glob(f"v*/{table.marker}")).unlink()
+    assert_rows(table.read().groupBy("n").count(), [(0, 999_000), (1, 1000)])
+
+
+def test_increments_are_merged_and_every_version_stays_readable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "MERGE_FACTOR", 3)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"])
+    rng, stored, history = np.random.default_rng(0), {}, []
+    for size in (30, 4, 4, 4, 0, 4, 4, 4, 60, 4):
+        changes = dict(zip(rng.permutation(60)[:size].tolist(), rng.integers(-3, 9, size).tolist()))
+        table.upsert(local_rows(spark, list(changes.items()), table.schema), keep="n >= 0")
+        stored |= changes
+        history.append([row for row in stored.items() if row[1] >= 0])
+    for version in (3, 4, 7, 8, 9):
+        assert_rows(table.read(before=version + 1), history[version])
+    manifests = sorted(tmp_path.glob(f"v*/{table.marker}"))
+    counts = [len(json.loads(path.read_text())) for path in manifests]
+    assert counts == [1, 2, 3, 2, 2, 3, 4, 3, 1, 2]
 
 
 def test_merging_texts_twice_changes_no_id(spark, tmp_path):
