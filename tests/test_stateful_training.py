@@ -5,11 +5,19 @@ import pytest
 
 from gradframe.arrow import local_rows
 from gradframe.models.network import Model
-from gradframe.models.sequences import WINDOW_STEPS, StepRegressor, fit_regressor, predict_steps
+from gradframe.models.sequences import (
+    WINDOW_STEPS,
+    StepRegressor,
+    fit_regressor,
+    load_regressor,
+    predict_steps,
+)
 from gradframe.operators.sequences import sort_sequences
+from gradframe.plans.inputs import parameters
+from gradframe.plans.sequences import sequence_chunk_training
 from gradframe.training import chunks
 from gradframe.training.schedule import Adam, GradientDescent, Schedule
-from tests.support.frames import assert_rows, tuples
+from tests.support.frames import assert_columns, assert_rows, stored_rows, tuples
 
 STEPS = "seq_id bigint, step bigint, x array<double>, target double"
 
@@ -88,6 +96,19 @@ def test_chunk_training_equals_a_serial_run(spark, monkeypatch, lengths, n_chunk
         assert fit.model.weights[name] == pytest.approx(values, abs=1e-10)
 
 
+def test_the_chunk_query_trains_the_saved_model_on_first_usable_readings(spark, sample_dir):
+    first = {}
+    readings = stored_rows(sample_dir, "sequence_steps")
+    for row in sorted(readings, key=lambda row: (row["arrived_at"], row["reading_id"])):
+        if len(row["x"] or ()) == 3 and np.isfinite(np.array(row["x"], float)).all():
+            first.setdefault((row["seq_id"], row["step"]), (row["x"][:1], row["target"]))
+    rows = [(*place, *first[place]) for place in sorted(first)]
+    weights = load_regressor(parameters(spark, sample_dir)).weights
+    result = sequence_chunk_training(spark, sample_dir)
+    assert_columns(result, chunks.CHUNK_SCHEMA)
+    assert_rows(result, chunk_by_chunk(weights, rows, 10)[1])
+
+
 def test_each_window_starts_where_the_one_before_it_has_just_ended(spark):
     rows = made_up_steps([70, 1, 96, 60])
     rows = [(*row[:3], None) if row[0] == 2 and 96 <= row[1] < 192 else row for row in rows]
