@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise, product
 
@@ -13,38 +13,45 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gradframe import arrow
+from gradframe.llm.anchoring import Anchors, overlaps, united
 from gradframe.llm.chaining import MAX_DROP, Anchor, Piece, align, chains
 from gradframe.llm.ragged import bounds_of, owners, pack, ranges, run_bounds, struct_lists, unpack
 from gradframe.llm.seeding import HEAD_WORDS, MATCH, SEED_WORDS, TIE_WORDS
 from gradframe.llm.words import GOLDEN, SPACED_WORD, Words, scramble
 
-# An anchor is four numbers: those of ``Anchor``, and where the close seeds that follow it end.
-# A document's first chain also has the starts and ends of the stretches that ``open`` seeds cover.
-CHAINS = (
-    "doc_id bigint, source_id bigint, anchors array<int>, "
-    "start int, source_start int, end int, source_end int, open array<int>"
+# A row is one of three: a chain, whose anchors are three numbers each; a ``junction`` at the place
+# ``at``; or the starts and ends of a document's ``open`` seeds and of its ``unexplained`` runs.
+LEADS = (
+    "doc_id bigint, source_id bigint, anchors array<int>, start int, source_start int, end int, "
+    "source_end int, junction bigint, at int, open array<int>, unexplained array<int>"
 )
 EXCERPTS = (
     "chain bigint, doc_id bigint, text_hash bigint, start int, anchors array<int>, words binary"
 )
 ALIGNED = (
     "doc_id bigint, text_hash bigint, source_id bigint, source_hash bigint, "
-    "pieces array<struct<start int, end int, source_start int, source_end int, edits int>>, "
-    "unexplained array<struct<at int, seed bigint>>"
+    "pieces array<struct<start int, end int, source_start int, source_end int, edits int>>"
 )
-REGIONS = "doc_id bigint, text_hash bigint, regions array<int>"
+RUNS = "doc_id bigint, text_hash bigint, at int, seed bigint"
 
 Stretches = list[tuple[int, int]]
 
 
-def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """The ``width`` values from each place on, combined in halves that may overlap."""
-    values, covered = values.copy(), 1
-    while covered < width:
-        shift = min(covered, width - covered)
-        values[:-shift] = combine(values[:-shift], values[shift:])
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on, made of halves that may overlap."""
+    runs, covered = scramble(words.astype(np.uint64)), 1
+    while covered < length:
+        shift = min(covered, length - covered)
+        runs[:-shift] = scramble(runs[:-shift] * GOLDEN + runs[shift:])
         covered += shift
-    return values
+    return runs.view(np.int64)
+
+
+def _by_document(spans: np.ndarray) -> dict[int, Stretches]:
+    found = defaultdict(list)
+    for doc_id, start, end in spans.T.tolist():
+        found[doc_id].append((start, end))
+    return found
 
 
 def cut_excerpts(rows: pa.RecordBatch) -> list[arrow.Values]:
@@ -68,31 +75,27 @@ def _pairs(excerpts: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[int,
         yield from product(owns.values(), sources.values())
 
 
-def _covering(starts: np.ndarray, length: int) -> np.ndarray:
-    """Which few of the runs of ``length`` words at the sorted ``starts`` cover as much as all."""
-    islands = run_bounds(starts - np.arange(len(starts)))
-    side_by_side = np.flatnonzero(ranges(0, np.diff(islands)) % length == 0)
-    return np.union1d(side_by_side, islands[1:] - 1)
-
-
 class _Excerpts:
-    """One side of many pairs of excerpts, with a hash for every run of ``length`` words."""
+    """One side of many pairs of excerpts, with a hash for the head of every seed."""
 
-    def __init__(self, rows: pa.RecordBatch, length: int):
+    def __init__(self, rows: pa.RecordBatch):
         self.names, self.origins = [rows["doc_id"], rows["text_hash"]], arrow.flat(rows["start"])
         self._words, self.bounds = unpack(rows["words"], np.uint32)
         self.pair = owners(np.diff(self.bounds))
         self.position = ranges(self.origins, np.diff(self.bounds))
-        self.starts = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - length + 1, 0))
-        words = scramble(self._words.astype(np.uint64))
-        runs = _over_windows(words, length, lambda left, right: scramble(left * GOLDEN + right))
-        self.runs = runs.view(np.int64)
+        self.starts = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - HEAD_WORDS + 1, 0))
+        self.heads = pa.array((_run_hashes(self._words, HEAD_WORDS) + self.pair)[self.starts])
 
     def words(self, pair: int) -> list[int]:
         return self._words[self.bounds[pair] : self.bounds[pair + 1]].tolist()
 
-    def runs_by_pair(self) -> pa.Array:
-        return pa.array((self.runs + self.pair)[self.starts])
+    def spanned(self, shared: np.ndarray) -> np.ndarray:
+        """Per pair, the words under the ``shared`` heads and in the short gaps between them."""
+        at = self.starts[shared]
+        steps = np.diff(at, append=0)
+        bridged = (np.diff(self.pair[at], append=-1) == 0) & (steps <= SEED_WORDS + MAX_DROP)
+        words = np.where(bridged, steps, HEAD_WORDS)
+        return np.bincount(self.pair[at], words, len(self.bounds) - 1)
 
     def mark(self, pairs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Which words lie in the given ranges of positions, each in the text of its pair."""
@@ -104,12 +107,11 @@ class _Excerpts:
 
 
 def _other_anchors(
-    own: _Excerpts, source: _Excerpts, anchors: pa.Array
+    own: _Excerpts, source: _Excerpts, anchors: pa.Array, twins: np.ndarray
 ) -> dict[int, list[Anchor]]:
     """Per pair, the runs that its excerpts share beside its anchors: their seeds led elsewhere."""
-    pair = owners(arrow.lengths(anchors) // 4)
-    here, there, reach, _ = arrow.flat(anchors).reshape(-1, 4).T
-    twins = pc.index_in(own.runs_by_pair(), source.runs_by_pair()).fill_null(-1).to_numpy()
+    pair = owners(arrow.lengths(anchors) // 3)
+    here, there, reach = arrow.flat(anchors).reshape(-1, 3).T
     at, other = own.starts[twins >= 0], source.starts[twins[twins >= 0]]
     known = own.mark(pair, here, here + reach + SEED_WORDS)[at]
     known |= source.mark(pair, there, there + reach + SEED_WORDS)[other]
@@ -127,7 +129,8 @@ class Chaining:
     """What counts as a repeated passage, and how it is found.
 
     A chain is a passage if ``min_words`` of its words align, in pieces of at least ``piece_words``;
-    an alignment has fewer than one edit in four words.
+    an alignment has fewer than one edit in four words. Three quarters of that length have to lie
+    under or closely between shared seeds, which is known before the texts are fetched.
     """
 
     min_words: int = 50
@@ -139,10 +142,15 @@ class Chaining:
         if self.min_words < SEED_WORDS:
             raise ValueError(f"a passage of fewer than {SEED_WORDS} words has no seed")
 
-    def _stretches(self, doc: np.ndarray, here: np.ndarray, gap: int) -> dict[int, Stretches]:
-        """Per document, the words under sorted seeds, where enough lie at most ``gap`` apart."""
-        distinct = run_bounds(doc, here)[:-1]
-        doc, here = doc[distinct], here[distinct]
+    @property
+    def seeded_words(self) -> int:
+        """The fewest words that the seeds of a passage span."""
+        return 3 * self.min_words // 4
+
+    def _stretches(self, matches: np.ndarray, gap: int, words: int) -> np.ndarray:
+        """The ranges under sorted seeds, where that many ``words`` lie at most ``gap`` apart."""
+        distinct = run_bounds(matches["doc"], matches["here"])[:-1]
+        doc, here = matches["doc"][distinct], matches["here"][distinct]
         steps = np.diff(here, prepend=0)
         runs = run_bounds(doc, np.cumsum(steps > SEED_WORDS + MAX_DROP))
         # A lone seed spans an edit, after which a few more words may align without a seed.
@@ -150,11 +158,8 @@ class Chaining:
         columns = np.stack([doc[runs[:-1]], here[runs[:-1]], end])
         doc, start, end = columns = columns[:, end - columns[1] >= self.piece_words]
         groups = run_bounds(doc, np.cumsum(start - np.roll(end, 1) > gap))
-        enough = np.diff(bounds_of(end - start)[groups]) >= self.min_words
-        found = defaultdict(list)
-        for doc_id, *stretch in columns[:, np.repeat(enough, np.diff(groups))].T.tolist():
-            found[doc_id].append(tuple(stretch))
-        return found
+        enough = np.diff(bounds_of(end - start)[groups]) >= words
+        return columns[:, np.repeat(enough, np.diff(groups))]
 
     def _margin(self, stretches: Stretches, at: int) -> int:
         """How many words after a chain's end may hold the pieces that it lacks for a passage."""
@@ -166,44 +171,59 @@ class Chaining:
             margin, words, at = margin + self.max_gap, words + end - max(start, at), end
         return margin
 
-    def chain(self, packed: pa.RecordBatch, _: np.ndarray) -> list[list]:
-        """``CHAINS`` from all the matches of some documents."""
+    def _chains(self, anchors: Anchors) -> Iterator[tuple[int, int, list[Anchor]]]:
+        anchors = anchors.take(np.lexsort((anchors.source, anchors.doc)))
+        ids = np.column_stack([anchors.doc, anchors.source]).tolist()
+        rows = np.column_stack([anchors.here, anchors.there, anchors.reach]).tolist()
+        for start, end in pairwise(run_bounds(anchors.doc, anchors.source).tolist()):
+            own = [Anchor(*row) for row in rows[start:end]]
+            found = chains(own, self.piece_words, self.gap_cost, self.max_gap) if own[1:] else [own]
+            yield from ((*ids[start], chain) for chain in found)
+
+    def _junctions(self, anchors: Anchors) -> list[list[int]]:
+        """Document, place and hash of the two seeds with which short anchors face each other.
+
+        A seed is known by its first occurrence, so texts with the same junction get the same hash.
+        """
+        short = anchors.take(anchors.reach + SEED_WORDS < self.min_words)
+        left, right = short.junctions(self.max_gap)
+        seeds = short.source[left], (short.there + short.reach)[left]
+        seeds = np.column_stack([*seeds, short.source[right], short.there[right]])
+        places = short.doc[left], (short.here + short.reach)[left]
+        return np.column_stack([*places, _run_hashes(seeds.ravel(), 4)[::4]]).tolist()
+
+    def leads(self, packed: pa.RecordBatch, _: np.ndarray, schema: pa.Schema) -> list[pa.Array]:
+        """``LEADS`` from all the matches of some documents."""
         matches = unpack(packed["records"], MATCH)[0]
         matches = matches.take(np.lexsort((matches["here"], matches["doc"])))
-        doc, here, source, there = (matches[name] for name in ("doc", "here", "source", "there"))
-        matched = self._stretches(doc, here, self.max_gap)
-        mirrored = {one: [(-b, -a) for a, b in own[::-1]] for one, own in matched.items()}
-        still_open = self._stretches(doc[matches["open"]], here[matches["open"]], 0)
-        step = SEED_WORDS - HEAD_WORDS
-        close = run_bounds(doc, np.cumsum(np.diff(here, prepend=0) > step))
-        last_close = np.repeat(here[close[1:] - 1], np.diff(close))
-        columns = np.stack([doc, source, here, there, last_close])
-        columns = columns[:, np.lexsort((here - there, source, doc))]
-        doc, source, here, there, last_close = columns
-        runs = run_bounds(doc, source, here - there, np.cumsum(np.diff(here, prepend=0) > step))
-        reach = here[runs[1:] - 1] - here[runs[:-1]]
-        doc, source, here, there, last_close = columns[:, runs[:-1]]
-        # In a text that repeats itself every place ties. The outer two of each stretch are enough.
-        order = np.lexsort((here, reach, there, source, doc))
-        tied = doc, source, there, reach, last_close, here // TIE_WORDS
-        ties = run_bounds(*(column[order] for column in tied))
-        kept = order[np.union1d(ties[:-1], ties[1:] - 1)]
-        by_pair = kept[np.lexsort((here[kept], source[kept], doc[kept]))]
-        rows = np.column_stack([here, there, reach, last_close])[by_pair].tolist()
-
-        found = []
-        for start, end in pairwise(run_bounds(doc[by_pair], source[by_pair])):
-            ids = doc[by_pair[start]], source[by_pair[start]]
-            anchors = {Anchor(*row[:3]): row for row in rows[start:end]}
-            for chain in chains(list(anchors), self.piece_words, self.gap_cost, self.max_gap):
-                before = self._margin(mirrored.get(ids[0], []), -chain[0].here)
-                after = self._margin(matched[ids[0]], chain[-1].here + chain[-1].reach + SEED_WORDS)
-                starts = [max(at - before, 0) for at in chain[0][:2]]
-                ends = [at + chain[-1].reach + after for at in chain[-1][:2]]
-                flat = [n for one in chain for n in anchors[one]]
-                edges = [at for stretch in still_open.pop(ids[0], []) for at in stretch]
-                found.append((*ids, flat, *starts, *ends, edges))
-        return [list(column) for column in zip(*found)]
+        seeded = self._stretches(matches, self.max_gap, self.seeded_words)
+        anchors, forwards, found = Anchors.of(matches), _by_document(seeded), []
+        backwards = {one: [(-b, -a) for a, b in own[::-1]] for one, own in forwards.items()}
+
+        def around(doc_id: int, first: int, last: int) -> tuple[int, int]:
+            after = self._margin(forwards[doc_id], last + SEED_WORDS)
+            return self._margin(backwards[doc_id], -first), after
+
+        still_open = self._stretches(matches[matches["open"]], 0, self.min_words)
+        listed = {"open": still_open, "unexplained": anchors.unexplained(self.min_words)}
+        for name, spans in listed.items():
+            for doc_id, own in _by_document(spans).items():
+                found.append({"doc_id": doc_id, name: [at for span in own for at in span]})
+
+        anchors = anchors.take(np.unique(overlaps(anchors.spans(), seeded)[0]))
+        anchors = anchors.take(anchors.source < anchors.doc)
+        firsts, lasts = anchors.outer_ties()
+        for doc_id, source_id, chain in self._chains(anchors.take(np.union1d(firsts, lasts))):
+            before, after = around(doc_id, chain[0].here, chain[-1].here + chain[-1].reach)
+            starts = [max(at - before, 0) for at in chain[0][:2]]
+            ends = [at + chain[-1].reach + after for at in chain[-1][:2]]
+            flat = [number for anchor in chain for number in anchor]
+            found.append(dict(zip(schema.names, [doc_id, source_id, flat, *starts, *ends])))
+        for doc_id, at, junction in self._junctions(anchors.take(np.sort(firsts[firsts == lasts]))):
+            before, after = around(doc_id, at, at)
+            place = {"doc_id": doc_id, "start": at - before, "at": at, "end": at + after}
+            found.append({**place, "junction": junction})
+        return pa.RecordBatch.from_pylist(found, schema).columns
 
     def _completed(self, given: list[Anchor], others: list[Anchor] | None) -> list[list[Anchor]]:
         """The chains that hold the ``given`` anchors once the ``others`` may join them."""
@@ -213,14 +233,16 @@ class Chaining:
         wanted = set(given)
         return [chain for chain in found if not wanted.isdisjoint(chain)]
 
-    def _aligned(
-        self, own: _Excerpts, source: _Excerpts, anchors: pa.Array, pairs: np.ndarray
-    ) -> np.ndarray:
+    def _aligned(self, own: _Excerpts, source: _Excerpts, anchors: pa.Array) -> np.ndarray:
         """Per piece of a chain that is long enough: its pair, then the fields of ``Piece``."""
+        twins = pc.index_in(own.heads, source.heads).fill_null(-1).to_numpy()
+        shared = pc.is_in(source.heads, own.heads.filter(twins >= 0)).to_numpy(zero_copy_only=False)
+        hopeful = np.minimum(own.spanned(twins >= 0), source.spanned(shared)) >= self.seeded_words
+        twins, pairs = np.where(hopeful[own.pair[own.starts]], twins, -1), np.flatnonzero(hopeful)
         found, origins = [], np.column_stack([pairs, own.origins[pairs], source.origins[pairs]])
-        others = _other_anchors(own, source, anchors)
+        others = _other_anchors(own, source, anchors, twins)
         for flat, (pair, here, there) in zip(anchors.take(pairs).to_pylist(), origins.tolist()):
-            given = [Anchor(*fields) for fields in zip(flat[::4], flat[1::4], flat[2::4])]
+            given = [Anchor(*fields) for fields in zip(flat[::3], flat[1::3], flat[2::3])]
             for chain in self._completed(given, others.get(pair)):
                 chain = [Anchor(at - here, other - there, reach) for at, other, reach in chain]
                 pieces = align(own.words(pair), source.words(pair), chain)
@@ -231,46 +253,48 @@ class Chaining:
 
     def align(self, excerpts: pa.RecordBatch, bounds: np.ndarray) -> list[arrow.Values]:
         """``ALIGNED`` from the excerpts of some chains."""
-        pairs, length = np.array(list(_pairs(excerpts, bounds)), int).reshape(-1, 2), self.min_words
-        own, source = (_Excerpts(excerpts.take(rows), length) for rows in pairs.T)
+        pairs = np.array(list(_pairs(excerpts, bounds)), int).reshape(-1, 2)
+        own, source = (_Excerpts(excerpts.take(rows)) for rows in pairs.T)
         anchors = excerpts["anchors"].take(pairs[:, 0])
-        # A chain within one document is no passage. It is only searched for unexplained runs.
-        across = arrow.flat(own.names[0]) > arrow.flat(source.names[0])
-        heads = (_Excerpts(excerpts.take(rows), HEAD_WORDS) for rows in pairs.T)
-        pieces = self._aligned(*heads, anchors, np.flatnonzero(across))
-
-        # A shared run near an anchor is a piece, even where the alignment took another way.
-        here, _, reach, last_close = arrow.flat(anchors).reshape(-1, 4).T
-        holder = owners(arrow.lengths(anchors) // 4)
-        near = own.mark(holder, here - length - TIE_WORDS, here + reach + TIE_WORDS + 1)
-        twins = pc.index_in(own.runs_by_pair(), source.runs_by_pair()).fill_null(-1).to_numpy()
-        covered = _over_windows(own.mark(*pieces.T[:3]), length, np.logical_and)
-        missed = np.flatnonzero((twins >= 0) & (near & ~covered & across[own.pair])[own.starts])
-        missed = missed[_covering(own.starts[missed], length)]
-        pair, at = own.pair[own.starts[missed]], own.position[own.starts[missed]]
-        there = source.position[source.starts[twins[missed]]]
-        exact = np.column_stack([pair, at, at + length, there, there + length, 0 * at])
-        pieces = np.vstack([pieces, exact])
+        pieces = [self._aligned(own, source, anchors)]
+
+        # An anchor of a passage's length is a piece, even where the alignment took another way.
+        covered = own.mark(*pieces[0].T[:3])
+        holders = owners(arrow.lengths(anchors) // 3)
+        sized = np.column_stack([holders, arrow.flat(anchors).reshape(-1, 3) + [0, 0, HEAD_WORDS]])
+        for pair, here, there, size in sized[sized[:, -1] >= self.min_words].tolist():
+            at, other = here - own.origins[pair], there - source.origins[pair]
+            if covered[own.bounds[pair] : own.bounds[pair + 1]][at : at + size].all():
+                continue
+            words = own.words(pair)[at : at + size]
+            if len(words) == size and words == source.words(pair)[other : other + size]:
+                pieces.append([pair, here, here + size, there, there + size, 0])
+        pieces = np.vstack(pieces)
         pair, *fields = pieces[np.argsort(pieces[:, 0], kind="stable")].T
-
-        # A run whose seeds are all matched begins at an anchor, or at a tie just before one.
-        last = np.minimum(here + reach, last_close + SEED_WORDS - length)
-        suspect = own.mark(holder, here - TIE_WORDS + 1, last + 1)
-        unexplained = own.starts[suspect[own.starts] & (twins < 0)]
-        runs = {"at": own.position[unexplained], "seed": own.runs[unexplained]}
-        return [
-            *own.names,
-            *source.names,
-            struct_lists(dict(zip(Piece._fields, fields)), pair, len(pairs)),
-            struct_lists(runs, own.pair[unexplained], len(pairs)),
-        ]
+        listed = struct_lists(dict(zip(Piece._fields, fields)), pair, len(pairs))
+        return [column.take(np.unique(pair)) for column in (*own.names, *source.names, listed)]
+
+    def runs(self, rows: pa.RecordBatch) -> list[arrow.Values]:
+        """``RUNS``: a hash of ``min_words`` words from each ``unexplained`` place of some texts."""
+        words, edges = Words(rows["text"], SPACED_WORD), rows["unexplained"]
+        spans = np.vstack([owners(arrow.lengths(edges) // 2), arrow.flat(edges).reshape(-1, 2).T])
+        row, start, end = united(spans)
+        sizes = np.maximum(np.minimum(end, words.counts[row] - self.min_words + 1) - start, 0)
+        row, at = np.repeat(row, sizes), ranges(start, sizes)
+        seeds = _run_hashes(words.hashes, self.min_words)[words.bounds[row] + at]
+        # Of equal runs that overlap, as in a stutter, the outer two cover the same words as all.
+        alike = seeds, at // self.min_words, row
+        order = np.lexsort(alike)
+        groups = run_bounds(*(column[order] for column in alike))
+        kept = order[np.union1d(groups[:-1], groups[1:] - 1)]
+        return [*(rows[n].take(row[kept]) for n in ("doc_id", "text_hash")), at[kept], seeds[kept]]
 
     def regions(self, rows: pa.RecordBatch) -> list[arrow.Values]:
-        """``REGIONS``: any ``min_words`` open words in a row that are not all in one passage."""
+        """The edges of any ``min_words`` open words in a row that are not all in one passage."""
         found, length = [], self.min_words
         for edges, passages in zip(rows["open"].to_pylist(), rows["passages"].to_pylist()):
             words = ranges(np.array(edges[::2]), np.diff(edges)[::2])
-            starts, ends = np.array([[-1, -SEED_WORDS], *sorted(passages)]).T
+            starts, ends = np.array([[-1, -SEED_WORDS], *sorted(passages or ())]).T
             reach = np.maximum.accumulate(ends)[np.searchsorted(starts, words, "right") - 1]
             first, last = words[: 1 - length], words[length - 1 :]
             # The last seed of a passage may stick out of it.
@@ -278,4 +302,4 @@ class Chaining:
             words = words[np.convolve(left, np.ones(length, bool))]
             runs = run_bounds(words - np.arange(len(words)))
             found.append(np.column_stack([words[runs[:-1]], words[runs[1:] - 1] + 1]).ravel())
-        return [rows["doc_id"], rows["text_hash"], found]
+        return [found]

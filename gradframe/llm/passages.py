@@ -2,13 +2,14 @@
 
 Every seed is joined to its first occurrence in the corpus, so a passage in a million documents
 gives a million matches and not their pairs. Each document chains its matches, and only the words
-around a chain are fetched from the two texts to align it.
-
-A passage can hide behind earlier fragments of it, which draw all its seeds. So the search is
-repeated among the regions where matched seeds cover a passage's length and no passage explains
-them. Each time a seed meets more of its first occurrences there, until no region is left. Every
-unexplained run of a passage's length is also joined to its own first occurrence, so no exact repeat
-of that length is missed.
+around a chain that has enough matches near it are fetched from the two texts to align it.
+
+A passage can hide behind earlier fragments of it, which draw all its seeds. Three things find it.
+Where a text passes from one fragment to another, that junction is joined to its own first
+occurrence. So is every unexplained run of a passage's length, and no exact repeat of that length is
+missed. And the search is repeated among the regions where matched seeds cover such a length and no
+passage explains them; each time a seed meets more of its first occurrences there, until no region
+is left.
 """
 
 from __future__ import annotations
@@ -24,18 +25,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.llm.passage_kernels import ALIGNED, CHAINS, EXCERPTS, REGIONS, Chaining, cut_excerpts
+from gradframe.llm.passage_kernels import ALIGNED, EXCERPTS, LEADS, RUNS, Chaining, cut_excerpts
 from gradframe.llm.ragged import owners
 from gradframe.llm.seeding import PACKED, match_seeds, seed_places
 from gradframe.llm.stages import among, map_groups, map_slices, settle, text_bytes
 from gradframe.llm.words import SPACED_WORD, Words
-from gradframe.operators.numbering import ROW_BITS
+from gradframe.operators.joins import lookup
 from gradframe.runtime import large, task_count
 
 TEXT_PAIR = ("doc_id", "text_hash", "source_id", "source_hash")
 # The seeds of this much text fill one bucket.
 BUCKET_BYTES = 2 << 20
 WORD_BYTES = 6
+# What a word of a chain takes in its two excerpts, and how much of those is worth a task.
+EXCERPT_BYTES = 8
+TASK_BYTES = 1 << 18
+LIST_REQUESTS = 1024
 # Seeds and excerpts outweigh their text, so only a share of them lies on disk at a time.
 PASSES = 3
 # Each search gives a seed this many times the partners of the one before.
@@ -54,40 +59,55 @@ def _with_first(seeds: DataFrame) -> DataFrame:
     return seeds.join(large(firsts), "seed").where(place > F.col("first"))
 
 
-def _matches(texts: DataFrame, size: int, partners: int) -> DataFrame:
-    tasks, filled = task_count(texts.sparkSession), math.ceil(size * partners / BUCKET_BYTES)
-    passes = min(filled, PASSES)
-    buckets, found = max(filled, passes * tasks), []
+def _matches(texts: DataFrame, size: int, partners: int) -> tuple[DataFrame, int]:
+    """The packed matches, and how many tasks they can keep busy. Buckets are sized by bytes."""
+    buckets, found = math.ceil(size * partners / BUCKET_BYTES), []
+    passes = min(PASSES, math.ceil(buckets / texts.sparkSession.sparkContext.defaultParallelism))
+    tasks = min(task_count(texts.sparkSession), math.ceil(buckets / passes))
     for share in pairwise(buckets * number // passes for number in range(passes + 1)):
         seeds = partial(seed_places, buckets=buckets, share=range(*share))
         places = map_slices(texts.drop("text_hash"), seeds, PACKED, BUCKET_BYTES)
         match = partial(match_seeds, buckets=buckets, partners=partners)
         found.append(settle(map_groups(places, ["bucket"], match, PACKED, tasks)))
-    return _union(found)
+    return _union(found), tasks
+
 
+def _leads(texts: DataFrame, size: int, partners: int, method: Chaining) -> DataFrame:
+    matches, tasks = _matches(texts, size, partners)
+    kernel = partial(method.leads, schema=arrow.arrow_schema(LEADS))
+    return settle(map_groups(matches, ["bucket"], kernel, LEADS, tasks))
 
-def _chains(texts: DataFrame, size: int, partners: int, method: Chaining) -> DataFrame:
-    tasks = task_count(texts.sparkSession)
-    found = map_groups(_matches(texts, size, partners), ["bucket"], method.chain, CHAINS, tasks)
-    return settle(found.withColumn("chain", F.monotonically_increasing_id()))
+
+def _chains(leads: DataFrame) -> DataFrame:
+    """The numbered chains, among them one from each junction to its first occurrence."""
+    direct = leads.where("source_id IS NOT NULL").drop("junction", "at", "open", "unexplained")
+    junctions = leads.selectExpr("doc_id", "at", "start", "end", "junction AS seed").dropna()
+    joined = _with_first(junctions).where("doc_id > first.doc_id").selectExpr(
+        *("doc_id", "first.doc_id", "array(at, first.at, 0)"),
+        *("greatest(start, 0)", "greatest(start - at + first.at, 0)", "end", "end - at + first.at"),
+    )
+    return settle(direct.union(joined).withColumn("chain", F.monotonically_increasing_id()))
 
 
 def _excerpts(found: DataFrame, texts: DataFrame) -> DataFrame:
     """The hashed words around each chain in both of its texts; the later one has the anchors."""
     own = found.select("doc_id", "chain", "start", "end", "anchors")
     source = found.select("source_id", "chain", "source_start", "source_end", F.lit(None))
-    # What one partition of chains wants of a text travels together, so a text that very many
-    # others repeat is asked once per partition, and no list outgrows a partition.
-    lists = own.union(source).groupBy("doc_id", F.shiftright("chain", ROW_BITS).alias("partition"))
+    requests = own.union(source)
+    # A text is cut once for a whole list of requests, and no list grows beyond a bound.
+    shares = requests.groupBy("doc_id").agg(F.ceil(F.count("*") / LIST_REQUESTS).alias("shares"))
+    requests = lookup(requests, settle(shares.where("shares > 1")), ["doc_id"], ["chain"])
+    lists = requests.groupBy("doc_id", F.pmod(F.xxhash64("chain"), "shares").alias("share"))
     lists = lists.agg(F.collect_list(F.struct(*own.columns[1:])).alias("wanted"))
     return map_slices(lists.join(large(texts), "doc_id"), cut_excerpts, EXCERPTS)
 
 
 def _aligned(found: DataFrame, texts: DataFrame, size: int, method: Chaining) -> DataFrame:
-    tasks, passes = task_count(texts.sparkSession), min(math.ceil(size / BUCKET_BYTES), PASSES)
-    parts = []
+    words = found.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 1
+    passes, parts = min(PASSES, math.ceil(EXCERPT_BYTES * words / (size + BUCKET_BYTES))), []
+    tasks = min(task_count(texts.sparkSession), math.ceil(EXCERPT_BYTES * words / TASK_BYTES))
     for number in range(passes):
-        excerpts = _excerpts(found.where(F.col("chain") % passes == number), texts)
+        excerpts = _excerpts(found.where(F.pmod(F.xxhash64("source_id"), passes) == number), texts)
         parts.append(settle(map_groups(excerpts, ["chain"], method.align, ALIGNED, tasks)))
     return _union(parts)
 
@@ -107,31 +127,47 @@ def _hidden_repeats(runs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _open_regions(found: DataFrame, aligned: DataFrame, method: Chaining) -> DataFrame:
-    """The ``REGIONS`` of the texts that have to be searched again."""
+def _in_doubt(texts: DataFrame, leads: DataFrame) -> DataFrame:
+    """The texts that have ``open`` seeds or ``unexplained`` runs, with the edges of those."""
+    edges = leads.select("doc_id", F.posexplode("unexplained"), "unexplained").where("pos % 2 = 0")
+    # With one range per starting word, a text's list is bounded by its own length.
+    spans = edges.groupBy("doc_id", "col").agg(F.expr("max(unexplained[pos + 1]) AS end"))
+    listed = F.flatten(F.collect_list(F.array("col", "end"))).alias("unexplained")
+    still_open = leads.select("doc_id", "open").dropna()
+    doubts = settle(spans.groupBy("doc_id").agg(listed).join(large(still_open), "doc_id", "full"))
+    wanted = among(texts, F.col("doc_id"), doubts.select("doc_id"))
+    return settle(wanted.join(large(doubts), "doc_id"))
+
+
+def _with_regions(doubtful: DataFrame, aligned: DataFrame, method: Chaining) -> DataFrame:
+    """The texts that have to be searched again, with the ``regions`` to search."""
+    keys = ["doc_id", "text_hash"]
     passage = F.array(F.array_min("pieces.start"), F.array_max("pieces.end"))
-    passages = F.collect_set(F.when(F.size("pieces") > 0, passage)).alias("passages")
-    stretches = found.where(F.size("open") > 0).select("doc_id", "open")
-    rows = aligned.groupBy("doc_id", "text_hash").agg(passages).join(large(stretches), "doc_id")
-    return settle(map_slices(rows, method.regions, REGIONS).where(F.size("regions") > 0))
+    passages = aligned.groupBy(keys).agg(F.collect_set(passage).alias("passages"))
+    rows = doubtful.drop("unexplained").dropna(subset="open").join(large(passages), keys, "left")
+    found = arrow.add_columns(rows, method.regions, "regions array<int>", ["open", "passages"])
+    return settle(found.where(F.size("regions") > 0))
 
 
 def _searches(texts: DataFrame, method: Chaining) -> Iterator[DataFrame]:
-    """What is ``ALIGNED`` in the whole texts, and then in the regions that each search leaves."""
+    """The pieces in the whole texts, and then in the regions that each search leaves."""
     partners, size = 1, texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    while True:
-        found = _chains(texts, size, partners, method)
-        aligned = _aligned(found, texts.drop("regions"), size, method)
-        yield aligned
-        regions = _open_regions(found, aligned, method)
+    whole_size = size
+    while size:
+        leads, texts = _leads(texts, size, partners, method), texts.drop("regions")
+        aligned = _aligned(_chains(leads), texts, whole_size, method)
+        yield aligned.select(*TEXT_PAIR, F.inline("pieces"))
+        doubts = ["open", "unexplained"] if partners == 1 else ["open"]
+        if leads.dropna("all", subset=doubts).isEmpty():
+            return
+        doubtful = _in_doubt(texts, leads)
+        if partners == 1:
+            runs = map_slices(doubtful.dropna(subset="unexplained"), method.runs, RUNS)
+            yield _hidden_repeats(settle(runs), method.min_words)
+        texts, partners = _with_regions(doubtful, aligned, method), partners * PARTNER_GROWTH
         # Starts and ends take turns, so their alternating sum is the number of words between them.
         words = F.aggregate("regions", F.lit(0), lambda total, edge: edge - total)
-        size = WORD_BYTES * (regions.agg(F.sum(words)).first()[0] or 0)
-        if not size:
-            return
-        keys = ["doc_id", "text_hash"]
-        texts = among(texts.drop("regions"), F.struct(*keys), regions.select(F.struct(*keys)))
-        texts, partners = settle(texts.join(large(regions), keys)), partners * PARTNER_GROWTH
+        size = WORD_BYTES * (texts.agg(F.sum(words)).first()[0] or 0)
 
 
 def repeated_passages(docs: DataFrame, method: Chaining = Chaining()) -> DataFrame:
@@ -144,10 +180,7 @@ def repeated_passages(docs: DataFrame, method: Chaining = Chaining()) -> DataFra
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text_bytes()
     )
-    aligned, *further = _searches(texts, method)
-    unexplained = aligned.select("doc_id", "text_hash", F.inline("unexplained"))
-    pieces = _union([aligned, *further]).select(*TEXT_PAIR, F.inline("pieces"))
-    return pieces.union(_hidden_repeats(unexplained, method.min_words))
+    return _union(list(_searches(texts, method)))
 
 
 def _strike_out(rows: pa.RecordBatch) -> list[arrow.Values]:

@@ -59,15 +59,20 @@ def seed_places(rows: pa.RecordBatch, buckets: int, share: range) -> list[arrow.
 
 def _occurrences(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of the places of each recurring seed, in corpus order, and the seeds' bounds."""
+    by_head = np.sort(places["head"].astype(np.int64) << 32 | np.arange(len(places)))
+    sizes = np.diff(run_bounds(by_head >> 32))
+    shared = np.sort(by_head[np.repeat(sizes > 1, sizes)] & 0xFFFFFFFF)
+    shared = shared[np.lexsort((places["at"][shared], places["doc"][shared]))]
+    places = places.take(shared)
+
     skips = np.flatnonzero(places["skip"] != places["next"])
     place = np.concatenate([np.arange(len(places)), skips])
     tails = np.concatenate([places["next"], places["skip"][skips]])
-    seed = places["head"][place].astype(np.int64) << 16 | tails
-    order = np.argsort(seed)
-    sizes = np.diff(run_bounds(seed[order]))
-    recurring = order[np.repeat(sizes > 1, sizes)]
-    place, seed = place[recurring], seed[recurring]
-    return place[np.lexsort((places["at"][place], places["doc"][place], seed))], run_bounds(seed)
+    seed = pa.array(places["head"][place].astype(np.int64) << 16 | tails).dictionary_encode()
+    by_seed = np.sort(seed.indices.to_numpy().astype(np.int64) << 32 | place)
+    sizes = np.diff(run_bounds(by_seed >> 32))
+    recurring = by_seed[np.repeat(sizes > 1, sizes)]
+    return shared[recurring & 0xFFFFFFFF], run_bounds(recurring >> 32)
 
 
 def _longest_so_far(seed: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from gradframe.llm import queries
-from gradframe.llm.chaining import Anchor, align, chain_scores
+from gradframe.llm.chaining import MAX_DROP, Anchor, align, chain_scores
 from gradframe.llm.passages import remove_repeated_passages, repeated_passages
 from tests.llm.support import edited, made_up_words, spaced_words, table, with_columns
 from tests.support.frames import assert_rows, stored_rows
@@ -34,18 +34,22 @@ def test_alignment_crosses_small_edits_and_stops_at_unrelated_words():
 
 def assert_loses_repeated_runs_and_nothing_unrelated(rows, cleaned):
     result = {row.doc_id: row for row in cleaned.collect()}
-    long_seen, short_seen = set(), set()
+    long_seen, eights_seen, short_seen = set(), set(), set()
     for doc_id, text in sorted(rows):
         words, found = spaced_words(text), result[doc_id]
-        long, short = (
-            [hash(tuple(words[at : at + n])) for at in range(len(words) - n + 1)] for n in (50, 8)
+        long, eights, short = (
+            [hash(tuple(words[at : at + n])) for at in range(len(words) - n + 1)]
+            for n in (50, 8, 4)
         )
         repeated = {at + n for at, run in enumerate(long) if run in long_seen for n in range(50)}
         removed = {at for start, end in found.removed_spans for at in range(start, end)}
         assert repeated <= removed
-        assert not removed or short_seen.intersection(short)
+        echoes = [at for at, run in enumerate(short) if run in short_seen]
+        assert removed <= {at + n for at in echoes for n in range(-MAX_DROP, 4 + MAX_DROP)}
+        assert not removed or eights_seen.intersection(eights)
         assert spaced_words(found.text) == [w for at, w in enumerate(words) if at not in removed]
         long_seen.update(long)
+        eights_seen.update(eights)
         short_seen.update(short)
     assert any(row.removed_words for row in result.values())
 
@@ -139,6 +143,18 @@ def test_pieces_are_chained_although_a_fragment_draws_the_seeds_of_one(spark):
     assert removed_spans(spark, enumerate(map(" ".join, texts))) == {2: [(0, 40), (120, 160)]}
 
 
+def test_earlier_fragments_take_nothing_from_what_a_scattered_copy_loses(spark):
+    # The passages and the damage to their copies are made up for the test.
+    long, short = made_up_words(60, 0), made_up_words(48, 1)
+    gaps = made_up_words(90, 2), made_up_words(90, 3)
+    scattered = [*long[:20], *gaps[0], *long[20:40], *gaps[1], *long[40:]]
+    padded = [*short[:12], "one", *short[12:22], "two", *short[22:38], "three", *short[38:]]
+    fragments = [long[:20], long[20:40], long[40:], gaps[0][40:50], short[:32], short[16:]]
+    rows = list(enumerate(map(" ".join, [*fragments, long, scattered, short, padded])))
+    expected = {7: [(0, 20), (110, 130), (220, 240)], 9: [(0, 51)]}
+    assert removed_spans(spark, rows) == removed_spans(spark, rows[len(fragments) :]) == expected
+
+
 def test_a_fuzzy_stutter_is_compared_with_the_longest_earlier_one(spark):
     # The stutters are made up for the test.
     texts = ["a " * 10, "a " * 70, "a " * 35 + "b " + "a " * 34]
