@@ -65,10 +65,14 @@ class SignTables:
 
     def is_inside(self, rows: pa.RecordBatch) -> list[np.ndarray]:
         """Whether each ``vector`` lies in the ball around its ``centre``."""
-        vectors, centres = _scaled(rows["vector"]), _scaled(rows["centre"])
-        norms = np.linalg.norm(vectors, axis=1) * np.linalg.norm(centres, axis=1)
         edge = math.cos(math.acos(self.min_cosine) / 2) + ROUNDING
-        return [np.vecdot(vectors, centres) / norms >= edge]
+        sizes, inside = arrow.lengths(rows["vector"]), np.zeros(len(rows), bool)
+        for size in np.unique(sizes):
+            alike = rows.filter(sizes == size)
+            vectors, centres = _scaled(alike["vector"]), _scaled(alike["centre"])
+            norms = np.linalg.norm(vectors, axis=1) * np.linalg.norm(centres, axis=1)
+            inside[sizes == size] = np.vecdot(vectors, centres) / norms >= edge
+        return [inside]
 
     def _candidates(
         self, rows: pa.RecordBatch, bounds: np.ndarray

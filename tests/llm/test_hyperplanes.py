@@ -77,3 +77,11 @@ def test_odd_vectors_ids_and_columns(spark):
 
 def test_empty_table(spark):
     assert_rows(near_duplicate_vectors(table(spark, [], VECTORS)), [])
+
+
+def test_crowded_families_of_different_lengths_stay_apart(spark):
+    rng = np.random.default_rng(0)
+    rows = [(n, (1 + rng.normal(0, 0.01, 8 + 4 * (n % 2))).tolist()) for n in range(120)]
+    vectors = table(spark, rows, "vec_id bigint, embedding array<float>")
+    grouped = near_duplicate_vectors(vectors, block_size=16)
+    assert_rows(grouped, [(n, 59, n % 2, n < 2) for n in range(120)])
