@@ -17,7 +17,7 @@ from gradframe.llm.anchoring import Anchors, overlaps, united
 from gradframe.llm.chaining import MAX_DROP, Anchor, Piece, align, chains
 from gradframe.llm.ragged import bounds_of, owners, pack, ranges, run_bounds, struct_lists, unpack
 from gradframe.llm.seeding import HEAD_WORDS, MATCH, SEED_WORDS, TIE_WORDS
-from gradframe.llm.words import GOLDEN, SPACED_WORD, Words, scramble
+from gradframe.llm.words import GOLDEN, MULTIPLIERS, SPACED_WORD, Words, scramble
 
 # A row is one of three: a chain, whose anchors are three numbers each; a ``junction`` at the place
 # ``at``; or the starts and ends of a document's ``open`` seeds and of its ``unexplained`` runs.
@@ -34,6 +34,8 @@ ALIGNED = (
 )
 RUNS = "doc_id bigint, text_hash bigint, at int, seed bigint"
 
+SIEVE_BITS = 21
+
 Stretches = list[tuple[int, int]]
 
 
@@ -75,6 +77,38 @@ def _pairs(excerpts: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple[int,
         yield from product(owns.values(), sources.values())
 
 
+def _rough_heads(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A cheap hash of the head at every word of some excerpts and of its pair, and their bounds."""
+    heads, bounds = unpack(packed, np.uint32)
+    for shift, multiplier in zip((1, 2), MULTIPLIERS):
+        heads = heads[:-shift] * multiplier.astype(np.uint32) + heads[shift:]
+    salts = scramble(np.arange(len(packed), dtype=np.uint64)).astype(np.uint32)
+    return heads + np.repeat(salts, np.diff(bounds))[: len(heads)], bounds
+
+
+def _maybe_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The places of all ``values`` that are ``known``, and of few others."""
+    present = np.zeros(1 << SIEVE_BITS, bool)
+    present.put(known >> 32 - SIEVE_BITS, True)
+    return np.flatnonzero(present.take(values >> 32 - SIEVE_BITS))
+
+
+def _spanned(at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per excerpt, the words under the heads ``at`` sorted places and closely between them."""
+    pair, steps = bounds.searchsorted(at, "right") - 1, np.diff(at, append=0)
+    bridged = (np.diff(pair, append=-1) == 0) & (steps <= SEED_WORDS + MAX_DROP)
+    return np.bincount(pair, np.where(bridged, steps, HEAD_WORDS), len(bounds) - 1)
+
+
+def _most_shared(own: pa.Array, source: pa.Array) -> np.ndarray:
+    """Per pair of excerpts, at most how many words their common heads span in both."""
+    (heads, bounds), (source_heads, source_bounds) = _rough_heads(own), _rough_heads(source)
+    there = _maybe_among(source_heads, heads)
+    here = _maybe_among(heads << 32 - SIEVE_BITS, source_heads[there] << 32 - SIEVE_BITS)
+    there = there[_maybe_among(source_heads[there], heads[here])]
+    return np.minimum(_spanned(here, bounds), _spanned(there, source_bounds))
+
+
 class _Excerpts:
     """One side of many pairs of excerpts, with a hash for the head of every seed."""
 
@@ -89,14 +123,6 @@ class _Excerpts:
     def words(self, pair: int) -> list[int]:
         return self._words[self.bounds[pair] : self.bounds[pair + 1]].tolist()
 
-    def spanned(self, shared: np.ndarray) -> np.ndarray:
-        """Per pair, the words under the ``shared`` heads and in the short gaps between them."""
-        at = self.starts[shared]
-        steps = np.diff(at, append=0)
-        bridged = (np.diff(self.pair[at], append=-1) == 0) & (steps <= SEED_WORDS + MAX_DROP)
-        words = np.where(bridged, steps, HEAD_WORDS)
-        return np.bincount(self.pair[at], words, len(self.bounds) - 1)
-
     def mark(self, pairs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Which words lie in the given ranges of positions, each in the text of its pair."""
         low, high, shift = self.bounds[pairs], self.bounds[pairs + 1], self.origins[pairs]
@@ -106,16 +132,18 @@ class _Excerpts:
         return marked
 
 
-def _other_anchors(
-    own: _Excerpts, source: _Excerpts, anchors: pa.Array, twins: np.ndarray
-) -> dict[int, list[Anchor]]:
+def _other_anchors(own: _Excerpts, source: _Excerpts, anchors: pa.Array) -> dict[int, list[Anchor]]:
     """Per pair, the runs that its excerpts share beside its anchors: their seeds led elsewhere."""
     pair = owners(arrow.lengths(anchors) // 3)
     here, there, reach = arrow.flat(anchors).reshape(-1, 3).T
+    twins = pc.index_in(own.heads, source.heads).fill_null(-1).to_numpy()
     at, other = own.starts[twins >= 0], source.starts[twins[twins >= 0]]
     known = own.mark(pair, here, here + reach + SEED_WORDS)[at]
     known |= source.mark(pair, there, there + reach + SEED_WORDS)[other]
     at, other = at[~known], other[~known]
+    stutters = run_bounds(at - np.arange(len(at)), other)
+    outer = np.union1d(stutters[:-1], stutters[1:] - 1)
+    at, other = at[outer], other[outer]
     runs, found = run_bounds(at - np.arange(len(at)), at - other), defaultdict(list)
     at, other = at[runs[:-1]], other[runs[:-1]]
     fields = own.pair[at], own.position[at], source.position[other], np.diff(runs) - 1
@@ -192,8 +220,13 @@ class Chaining:
         places = short.doc[left], (short.here + short.reach)[left]
         return np.column_stack([*places, _run_hashes(seeds.ravel(), 4)[::4]]).tolist()
 
-    def leads(self, packed: pa.RecordBatch, _: np.ndarray, schema: pa.Schema) -> list[pa.Array]:
-        """``LEADS`` from all the matches of some documents."""
+    def leads(
+        self, packed: pa.RecordBatch, _: np.ndarray, schema: pa.Schema, to_firsts: bool = True
+    ) -> list[pa.Array]:
+        """``LEADS`` from all the matches of some documents.
+
+        Junctions and unexplained runs follow from matches ``to_firsts``, their first occurrences.
+        """
         matches = unpack(packed["records"], MATCH)[0]
         matches = matches.take(np.lexsort((matches["here"], matches["doc"])))
         seeded = self._stretches(matches, self.max_gap, self.seeded_words)
@@ -204,8 +237,9 @@ class Chaining:
             after = self._margin(forwards[doc_id], last + SEED_WORDS)
             return self._margin(backwards[doc_id], -first), after
 
-        still_open = self._stretches(matches[matches["open"]], 0, self.min_words)
-        listed = {"open": still_open, "unexplained": anchors.unexplained(self.min_words)}
+        listed = {"open": self._stretches(matches[matches["open"]], 0, self.min_words)}
+        if to_firsts:
+            listed["unexplained"] = anchors.unexplained(self.min_words)
         for name, spans in listed.items():
             for doc_id, own in _by_document(spans).items():
                 found.append({"doc_id": doc_id, name: [at for span in own for at in span]})
@@ -219,7 +253,8 @@ class Chaining:
             ends = [at + chain[-1].reach + after for at in chain[-1][:2]]
             flat = [number for anchor in chain for number in anchor]
             found.append(dict(zip(schema.names, [doc_id, source_id, flat, *starts, *ends])))
-        for doc_id, at, junction in self._junctions(anchors.take(np.sort(firsts[firsts == lasts]))):
+        untied = anchors.take(np.sort(firsts[firsts == lasts]))
+        for doc_id, at, junction in self._junctions(untied) if to_firsts else ():
             before, after = around(doc_id, at, at)
             place = {"doc_id": doc_id, "start": at - before, "at": at, "end": at + after}
             found.append({**place, "junction": junction})
@@ -235,13 +270,9 @@ class Chaining:
 
     def _aligned(self, own: _Excerpts, source: _Excerpts, anchors: pa.Array) -> np.ndarray:
         """Per piece of a chain that is long enough: its pair, then the fields of ``Piece``."""
-        twins = pc.index_in(own.heads, source.heads).fill_null(-1).to_numpy()
-        shared = pc.is_in(source.heads, own.heads.filter(twins >= 0)).to_numpy(zero_copy_only=False)
-        hopeful = np.minimum(own.spanned(twins >= 0), source.spanned(shared)) >= self.seeded_words
-        twins, pairs = np.where(hopeful[own.pair[own.starts]], twins, -1), np.flatnonzero(hopeful)
-        found, origins = [], np.column_stack([pairs, own.origins[pairs], source.origins[pairs]])
-        others = _other_anchors(own, source, anchors, twins)
-        for flat, (pair, here, there) in zip(anchors.take(pairs).to_pylist(), origins.tolist()):
+        found, origins = [], np.column_stack([own.origins, source.origins]).tolist()
+        others = _other_anchors(own, source, anchors)
+        for pair, (flat, (here, there)) in enumerate(zip(anchors.to_pylist(), origins)):
             given = [Anchor(*fields) for fields in zip(flat[::3], flat[1::3], flat[2::3])]
             for chain in self._completed(given, others.get(pair)):
                 chain = [Anchor(at - here, other - there, reach) for at, other, reach in chain]
@@ -254,6 +285,8 @@ class Chaining:
     def align(self, excerpts: pa.RecordBatch, bounds: np.ndarray) -> list[arrow.Values]:
         """``ALIGNED`` from the excerpts of some chains."""
         pairs = np.array(list(_pairs(excerpts, bounds)), int).reshape(-1, 2)
+        shared = _most_shared(*(excerpts["words"].take(rows) for rows in pairs.T))
+        pairs = pairs[shared >= self.seeded_words]
         own, source = (_Excerpts(excerpts.take(rows)) for rows in pairs.T)
         anchors = excerpts["anchors"].take(pairs[:, 0])
         pieces = [self._aligned(own, source, anchors)]

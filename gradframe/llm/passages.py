@@ -74,15 +74,19 @@ def _matches(texts: DataFrame, size: int, partners: int) -> tuple[DataFrame, int
 
 def _leads(texts: DataFrame, size: int, partners: int, method: Chaining) -> DataFrame:
     matches, tasks = _matches(texts, size, partners)
-    kernel = partial(method.leads, schema=arrow.arrow_schema(LEADS))
+    kernel = partial(method.leads, schema=arrow.arrow_schema(LEADS), to_firsts=partners == 1)
     return settle(map_groups(matches, ["bucket"], kernel, LEADS, tasks))
 
 
-def _chains(leads: DataFrame) -> DataFrame:
+def _chains(leads: DataFrame, max_gap: int) -> DataFrame:
     """The numbered chains, among them one from each junction to its first occurrence."""
     direct = leads.where("source_id IS NOT NULL").drop("junction", "at", "open", "unexplained")
     junctions = leads.selectExpr("doc_id", "at", "start", "end", "junction AS seed").dropna()
-    joined = _with_first(junctions).where("doc_id > first.doc_id").selectExpr(
+    later = _with_first(junctions).where("doc_id > first.doc_id")
+    # Close junctions on one diagonal would be completed to the same chain.
+    close = map(F.expr, ["doc_id", "first.doc_id", "first.at - at", f"at div {max_gap + 1}"])
+    one_each = later.groupBy(*close).agg(F.min(F.struct(*later.columns)).alias("one"))
+    joined = one_each.select("one.*").selectExpr(
         *("doc_id", "first.doc_id", "array(at, first.at, 0)"),
         *("greatest(start, 0)", "greatest(start - at + first.at, 0)", "end", "end - at + first.at"),
     )
@@ -155,10 +159,9 @@ def _searches(texts: DataFrame, method: Chaining) -> Iterator[DataFrame]:
     whole_size = size
     while size:
         leads, texts = _leads(texts, size, partners, method), texts.drop("regions")
-        aligned = _aligned(_chains(leads), texts, whole_size, method)
+        aligned = _aligned(_chains(leads, method.max_gap), texts, whole_size, method)
         yield aligned.select(*TEXT_PAIR, F.inline("pieces"))
-        doubts = ["open", "unexplained"] if partners == 1 else ["open"]
-        if leads.dropna("all", subset=doubts).isEmpty():
+        if leads.dropna("all", subset=["open", "unexplained"]).isEmpty():
             return
         doubtful = _in_doubt(texts, leads)
         if partners == 1:

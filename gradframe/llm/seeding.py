@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from gradframe import arrow
 from gradframe.llm.ragged import owners, pack, ranges, run_bounds, unpack
-from gradframe.llm.words import SPACED_WORD, Words, scramble
+from gradframe.llm.words import GOLDEN, SPACED_WORD, Words, scramble
 
 HEAD_WORDS, SEED_WORDS = 4, 6
 # Places of one seed that lie this close are aligned in one excerpt.
@@ -45,15 +45,20 @@ def seed_places(rows: pa.RecordBatch, buckets: int, share: range) -> list[arrow.
     Texts that come with ``regions`` have seeds only in those.
     """
     words = Words(rows["text"], SPACED_WORD)
-    heads, tails = words.shingles(HEAD_WORDS), words.shingles(SEED_WORDS - HEAD_WORDS)
+    hashes = np.append(words.hashes, np.zeros(HEAD_WORDS - 1, np.uint64))
+    twos = hashes[:-1] * GOLDEN + hashes[1:]
+    heads = scramble(twos[:-2] * GOLDEN * GOLDEN + twos[2:])
     bucket = (heads >> 32) * np.uint64(buckets) >> 32
-    wanted = (words.remaining >= SEED_WORDS) & (bucket >= share.start) & (bucket < share.stop)
+    wanted = (bucket >= share.start) & (bucket < share.stop)
     at = _places_in(rows["regions"], words) if "regions" in rows.schema.names else None
     at = np.flatnonzero(wanted) if at is None else at[wanted[at]]
+    row = owners(np.diff(at.searchsorted(words.bounds)))
+    remaining = words.bounds[row + 1] - at
+    at, row, remaining = (column[remaining >= SEED_WORDS] for column in (at, row, remaining))
     places = np.empty(len(at), PLACE)
-    places["head"], places["next"] = heads[at], tails[at + HEAD_WORDS]
-    places["skip"] = tails[at + HEAD_WORDS + (words.remaining[at] > SEED_WORDS)]
-    places["doc"], places["at"] = arrow.flat(rows["doc_id"])[words.row[at]], words.position[at]
+    places["head"], places["next"] = heads[at], scramble(twos[at + HEAD_WORDS])
+    places["skip"] = scramble(twos[at + HEAD_WORDS + (remaining > SEED_WORDS)])
+    places["doc"], places["at"] = arrow.flat(rows["doc_id"])[row], at - words.bounds[row]
     return _packed(places, bucket[at], buckets)
 
 
