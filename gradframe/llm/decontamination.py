@@ -116,6 +116,25 @@ def _probes(texts: DataFrame, wanted: ShingleFilter, window_words: int) -> DataF
     return arrow.add_columns(texts, kernel, ddl, drop=["text"])
 
 
+def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per ``row`` with occurrences, its ``hit_words`` and ``item_ids``.
+
+    The windows that the same items share form a class, known by the size and two sums of hashes of
+    that set. A row meets a class's items once, however many of its windows occur there.
+    """
+    first, second = (F.bit_xor(F.xxhash64(F.lit(salt), "item_id")) for salt in (1, 2))
+    holders = F.struct(F.count("*").alias("n"), first.alias("first"), second.alias("second"))
+    classes = settle(windows.groupBy("words").agg(holders.alias("class")))
+    members = settle(windows.join(large(classes), "words").select("class", "item_id").distinct())
+    by_row = lookup(occurrences, classes, ["words"], ["row"], "inner").groupBy("row")
+    hit_words = F.array_distinct(F.flatten(F.collect_set("covered"))).alias("hit_words")
+    hits = settle(by_row.agg(hit_words, F.collect_set("class").alias("classes")))
+    met = hits.select("row", F.explode("classes").alias("class"))
+    items = lookup(met, members, ["class"], ["row"], "inner").groupBy("row")
+    items = items.agg(F.collect_set("item_id").alias("item_ids"))
+    return hits.drop("classes").join(large(items), "row")
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, max_edits: int = 0
 ) -> DataFrame:
@@ -152,11 +171,7 @@ def find_contamination(
         .where(replaced <= F.col("edits"))
         .select("row", "words", F.sequence(start, start + size - 1).alias("covered"))
     )
-    hits = lookup(occurrences, windows.drop("shingles"), ["words"], ["row"], "inner").groupBy("row")
-    hits = hits.agg(
-        F.array_distinct(F.flatten(F.collect_set("covered"))).alias("hit_words"),
-        F.collect_set("item_id").alias("item_ids"),
-    )
+    hits = _hits(occurrences, windows)
     lists = (F.sort_array(F.coalesce(name, F.array())).alias(name) for name in hits.columns[1:])
     return probed.join(large(hits), "row", "left").select("doc_id", "n_words", *lists)
 

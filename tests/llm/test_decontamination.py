@@ -4,7 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
-from gradframe.llm import queries
+from gradframe.llm import decontamination, queries
 from gradframe.llm.decontamination import decontaminate, find_contamination
 from tests.llm.support import edited, made_up_words, plain_words, table, with_columns
 from tests.support.frames import assert_rows, stored_rows
@@ -68,3 +68,20 @@ def test_empty_tables(spark):
     docs, items = table(spark, [(1, "a b")]), table(spark, [(1, "a b")], ITEMS)
     assert_rows(find_contamination(docs, table(spark, [], ITEMS)), [(1, 2, [], [])])
     assert_rows(decontaminate(table(spark, []), items), [])
+
+
+def test_items_with_a_common_stem_meet_each_document_once(spark, monkeypatch):
+    joined, lookup = [], decontamination.lookup
+
+    def record(*arguments):
+        joined.append(lookup(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(decontamination, "lookup", record)
+    # The shared instruction is made up for the test.
+    stem = " ".join(made_up_words(19, 0))
+    questions = [(n, f"{stem} question{n}") for n in range(100)]
+    items = table(spark, questions, "item_id int, text string")
+    found = decontamination.find_contamination(table(spark, [(n, stem) for n in range(100)]), items)
+    assert_rows(found, [(n, 19, list(range(19)), list(range(100))) for n in range(100)])
+    assert max(rows.count() for rows in joined) == 100 * 100
