@@ -30,7 +30,7 @@ from gradframe.llm.ragged import owners
 from gradframe.llm.seeding import PACKED, match_seeds, seed_places
 from gradframe.llm.stages import among, map_groups, map_slices, settle, text_bytes
 from gradframe.llm.words import SPACED_WORD, Words
-from gradframe.operators.joins import lookup
+from gradframe.operators.numbering import ROW_BITS
 from gradframe.runtime import large, task_count
 
 TEXT_PAIR = ("doc_id", "text_hash", "source_id", "source_hash")
@@ -40,7 +40,7 @@ WORD_BYTES = 6
 # What a word of a chain takes in its two excerpts, and how much of those is worth a task.
 EXCERPT_BYTES = 8
 TASK_BYTES = 1 << 18
-LIST_REQUESTS = 1024
+SHORT_LIST = 64
 # Seeds and excerpts outweigh their text, so only a share of them lies on disk at a time.
 PASSES = 3
 # Each search gives a seed this many times the partners of the one before.
@@ -97,18 +97,18 @@ def _excerpts(found: DataFrame, texts: DataFrame) -> DataFrame:
     """The hashed words around each chain in both of its texts; the later one has the anchors."""
     own = found.select("doc_id", "chain", "start", "end", "anchors")
     source = found.select("source_id", "chain", "source_start", "source_end", F.lit(None))
-    requests = own.union(source)
-    # A text is cut once for a whole list of requests, and no list grows beyond a bound.
-    shares = requests.groupBy("doc_id").agg(F.ceil(F.count("*") / LIST_REQUESTS).alias("shares"))
-    requests = lookup(requests, settle(shares.where("shares > 1")), ["doc_id"], ["chain"])
-    lists = requests.groupBy("doc_id", F.pmod(F.xxhash64("chain"), "shares").alias("share"))
+    # What one partition of chains wants of a text travels together, so no list outgrows a
+    # partition. Short lists of neighbouring partitions are merged, so most texts are cut just once.
+    lists = own.union(source).groupBy("doc_id", F.shiftright("chain", ROW_BITS).alias("partition"))
     lists = lists.agg(F.collect_list(F.struct(*own.columns[1:])).alias("wanted"))
+    apart = F.when(F.size("wanted") > SHORT_LIST, F.col("partition"))
+    lists = lists.groupBy("doc_id", F.expr(f"partition div {SHORT_LIST}"), apart)
+    lists = lists.agg(F.flatten(F.collect_list("wanted")).alias("wanted"))[["doc_id", "wanted"]]
     return map_slices(lists.join(large(texts), "doc_id"), cut_excerpts, EXCERPTS)
 
 
-def _aligned(found: DataFrame, texts: DataFrame, size: int, method: Chaining) -> DataFrame:
-    words = found.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 1
-    passes, parts = min(PASSES, math.ceil(EXCERPT_BYTES * words / (size + BUCKET_BYTES))), []
+def _aligned(found: DataFrame, texts: DataFrame, passes: int, method: Chaining) -> DataFrame:
+    words, parts = found.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 1, []
     tasks = min(task_count(texts.sparkSession), math.ceil(EXCERPT_BYTES * words / TASK_BYTES))
     for number in range(passes):
         excerpts = _excerpts(found.where(F.pmod(F.xxhash64("source_id"), passes) == number), texts)
@@ -156,10 +156,11 @@ def _with_regions(doubtful: DataFrame, aligned: DataFrame, method: Chaining) ->
 def _searches(texts: DataFrame, method: Chaining) -> Iterator[DataFrame]:
     """The pieces in the whole texts, and then in the regions that each search leaves."""
     partners, size = 1, texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    whole_size = size
     while size:
         leads, texts = _leads(texts, size, partners, method), texts.drop("regions")
-        aligned = _aligned(_chains(leads, method.max_gap), texts, whole_size, method)
+        # The regions of a further search are a small part of the texts, so one pass will do.
+        passes = min(PASSES, math.ceil(size / BUCKET_BYTES)) if partners == 1 else 1
+        aligned = _aligned(_chains(leads, method.max_gap), texts, passes, method)
         yield aligned.select(*TEXT_PAIR, F.inline("pieces"))
         if leads.dropna("all", subset=["open", "unexplained"]).isEmpty():
             return
