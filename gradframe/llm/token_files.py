@@ -32,7 +32,7 @@ from gradframe.sources.files import literal_path
 from gradframe.sources.folders import replacing
 
 SHARD_TOKENS = 1 << 24
-TEXT_SLICE_BYTES = 4 << 20
+TEXT_SLICE_BYTES = 2 << 20
 INDEX_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, file string, frame int, offset bigint"
 # Spark's text writer passes bytes through and closes each row with a separator. With one row per
 # file, that separator is the magic number in which the format ends.

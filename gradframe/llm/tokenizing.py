@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import json
 import string
+from collections.abc import Sequence
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from gradframe import arrow
 from gradframe.llm.ragged import bounds_of, pack
 
 # A worker that knows more pieces than this keeps the half that it saw first, the more frequent one.
-REMEMBERED_PIECES = 1_500_000
+REMEMBERED_PIECES = 1_000_000
 REMEMBERED_PIECE_BYTES = 64
 PIECES_PER_CALL = 256
 
@@ -71,11 +72,13 @@ class TextEncoder:
         self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
         self._known: dict[bytes, bytes] = {}
 
+    def _encode(self, text: str | Sequence[str], **options) -> Encoding:
+        """One call at a time: a batch would start a thread, and a cache, for every core."""
+        return self._tokenizer.encode(text, add_special_tokens=False, **options)
+
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         calls = list(batched((piece.decode(errors="replace") for piece in pieces), PIECES_PER_CALL))
-        encoded = self._tokenizer.encode_batch(
-            calls, is_pretokenized=True, add_special_tokens=False
-        )
+        encoded = [self._encode(call, is_pretokenized=True) for call in calls]
         ids = np.fromiter(chain.from_iterable(call.ids for call in encoded), self.id_type)
         sizes = [np.bincount(e.word_ids, minlength=len(call)) for e, call in zip(encoded, calls)]
         return pack(ids, bounds_of(np.concatenate(sizes))).to_pylist()
@@ -97,8 +100,7 @@ class TextEncoder:
         """The ids of each UTF-8 text, as the bytes of an array of ``id_type``."""
         self._tokenizer.encode_special_tokens = self._literal_specials
         if not self.word_by_word:
-            whole = [text.decode(errors="replace") for text in texts.to_pylist()]
-            encoded = self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+            encoded = (self._encode(text.decode(errors="replace")) for text in texts.to_pylist())
             return [np.array(text.ids, self.id_type).tobytes() for text in encoded]
         data, text_bounds = b"".join(texts.to_pylist()), bounds_of(arrow.lengths(texts))
         is_cut = certain_cuts(data)
