@@ -1,10 +1,11 @@
 """Near-duplicate vectors by random-hyperplane hashing, confirmed by their exact cosine.
 
-Equal vectors are first reduced to one. Only the sign bits travel to every table; a vector follows
-them to the tiles in which it has a candidate. A pair is a candidate in the first table where it
-shares a bucket and in no other, so the tiles' link counts add up without listing any pairs. In a
-crowded bucket, the vectors within half the linking angle of one centre form a ball. They are all
-linked with each other by the triangle inequality, so those links are counted but not searched for.
+Equal vectors are first reduced to one. Only a sketch of fixed size, the first sign bits, travels to
+every table; a vector follows it to the tiles in which it has a candidate. A pair counts in the first
+table where it shares a bucket and in no other, so the tiles' link counts add up without listing any
+pairs. In a crowded bucket, the vectors within half the linking angle of one centre form a ball. They
+are all linked with each other by the triangle inequality, so those links are counted but not searched
+for.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +32,7 @@ from gradframe.runtime import large, task_count
 
 CHANCE_BUCKET_SIZE = 32
 MIN_BITS = 8
+SKETCH_BITS = 256
 # A linked pair differs in more sign bits than this allows less than once in a million times.
 SCREEN_DEVIATIONS = 6
 ROUNDING = 1e-9
@@ -51,17 +54,25 @@ class SignTables:
         collision = (1 - math.acos(min_cosine) / math.pi) ** bits
         return cls(min_cosine, math.ceil(math.log1p(-recall) / math.log1p(-collision)), bits, seed)
 
+    def _signs(self, vectors: np.ndarray, tables: int) -> np.ndarray:
+        planes = _planes(self.seed, vectors.shape[1], self.tables * self.bits)
+        return vectors @ planes[:, : tables * self.bits] > 0
+
     def _codes(self, signs: np.ndarray) -> np.ndarray:
-        return signs.reshape(len(signs), self.tables, self.bits) @ (1 << np.arange(self.bits))
+        """The code in each table of which ``signs`` holds all bits."""
+        tables = signs.shape[1] // self.bits
+        whole = signs[:, : tables * self.bits].reshape(len(signs), tables, self.bits)
+        return whole @ (1 << np.arange(self.bits))
 
     def sign(self, rows: pa.RecordBatch) -> list[arrow.Values]:
-        """Each vector's packed sign bits and its code in every table."""
+        """Each vector's packed sketch and its code in every table."""
         sizes = arrow.lengths(rows["vector"])
         signs = np.zeros((len(rows), self.tables * self.bits), np.uint8)
         for size in np.unique(sizes):
-            planes = np.random.default_rng(self.seed).standard_normal((size, signs.shape[1]))
-            signs[sizes == size] = _scaled(rows["vector"].filter(sizes == size)) @ planes > 0
-        return [pack(np.packbits(signs, axis=1), np.arange(len(rows) + 1)), self._codes(signs)]
+            vectors = _scaled(rows["vector"].filter(sizes == size))
+            signs[sizes == size] = self._signs(vectors, self.tables)
+        sketches = np.packbits(signs[:, :SKETCH_BITS], axis=1)
+        return [pack(sketches, np.arange(len(rows) + 1)), self._codes(signs)]
 
     def is_inside(self, rows: pa.RecordBatch) -> list[np.ndarray]:
         """Whether each ``vector`` lies in the ball around its ``centre``."""
@@ -77,8 +88,9 @@ class SignTables:
     def _candidates(
         self, rows: pa.RecordBatch, bounds: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For each tile that has some, its rows and the pairs among them to be verified here."""
-        total, flip = self.tables * self.bits, math.acos(self.min_cosine) / math.pi
+        """For each tile that has some, its rows and the pairs that their sketches leave open."""
+        total = min(self.tables * self.bits, SKETCH_BITS)
+        flip = math.acos(self.min_cosine) / math.pi
         most_flips = total * flip + SCREEN_DEVIATIONS * math.sqrt(total * flip * (1 - flip)) + 2
         signs = np.unpackbits(arrow.matrix(rows["signs"], np.uint8), axis=1, count=total)
         table, side = arrow.flat(rows["table"]), arrow.flat(rows["side"])
@@ -91,12 +103,8 @@ class SignTables:
                 continue
             across = (left < right) & (side[tile][left] == -side[tile][right])
             across &= (ball[tile][left] != ball[tile][right]) | (ball[tile][left] < 0)
-            left, right = left[across], right[across]
-            for earlier in self._codes(signs[tile]).T[: table[start]]:
-                new = earlier[left] != earlier[right]
-                left, right = left[new], right[new]
-                if not len(left):
-                    break
+            earlier = self._codes(signs[tile])[:, : table[start]]
+            left, right = _unmet(left[across], right[across], earlier)
             if len(left):
                 yield tile, left, right
 
@@ -110,13 +118,15 @@ class SignTables:
     def verify(self, rows: pa.RecordBatch, bounds: np.ndarray) -> list[np.ndarray]:
         """Per linked row: its id, the smallest id it reaches in its tile, and its links there."""
         ids, copies = arrow.flat(rows["vec_id"]), arrow.flat(rows["copies"])
-        parents, links = ids.copy(), np.zeros(len(rows), np.int64)
+        parents, links, table = ids.copy(), np.zeros(len(rows), np.int64), arrow.flat(rows["table"])
         for tile, left, right in self._candidates(rows, bounds):
             vectors = _scaled(rows["vector"][tile])
             dots = vectors @ vectors.T
             squares = dots.diagonal()
             close = dots[left, right] / np.sqrt(squares[left] * squares[right]) >= self.min_cosine
-            left, right = left[close], right[close]
+            # Codes beyond the sketch are cheaper to compute again than to send to every table.
+            earlier = self._codes(self._signs(vectors, table[tile.start]))
+            left, right = _unmet(left[close], right[close], earlier)
             np.add.at(links[tile], left, copies[tile][right])
             np.add.at(links[tile], right, copies[tile][left])
             by_id = np.argsort(ids[tile])
@@ -125,6 +135,21 @@ class SignTables:
         return [ids[links > 0], parents[links > 0], links[links > 0]]
 
 
+@lru_cache(maxsize=4)
+def _planes(seed: int, size: int, count: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((size, count))
+
+
+def _unmet(left: np.ndarray, right: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that share a bucket in none of the tables of ``codes``."""
+    for table in codes.T:
+        if not len(left):
+            break
+        apart = table[left] != table[right]
+        left, right = left[apart], right[apart]
+    return left, right
+
+
 def _scaled(vectors: pa.Array) -> np.ndarray:
     """In double precision and scaled by powers of two, so that no square overflows or vanishes."""
     matrix = arrow.matrix(vectors)

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from gradframe.llm import queries
 from gradframe.llm.hyperplanes import SignTables, near_duplicate_vectors
@@ -64,6 +65,23 @@ def test_more_vectors_get_more_bits_at_the_same_recall():
         assert (1 - (1 - math.acos(0.9) / math.pi) ** hashing.bits) ** hashing.tables <= 0.001
 
 
+def test_what_travels_to_each_table_does_not_grow_with_the_tables():
+    rows = pa.record_batch({"vector": [[1.0, 2.0, 3.0]]})
+    for vectors in (10**5, 10**7, 10**9):
+        hashing = SignTables.sized_for(vectors, 0.9, 0.999, 0)
+        sketches, codes = hashing.sign(rows)
+        assert (len(sketches[0].as_py()), codes.shape[1]) == (32, hashing.tables)
+
+
+def test_pairs_that_first_meet_beyond_the_sketch_count_once(spark, monkeypatch):
+    hashing = SignTables.sized_for(10**8, 0.9, 1 - 1e-7, 0)
+    monkeypatch.setattr(SignTables, "sized_for", lambda *_: hashing)
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=32) + 0.3 * random.normal(size=(60, 32))
+    result = near_duplicate_vectors(table(spark, enumerate(vectors.tolist()), VECTORS))
+    assert_rows(result, by_brute_force(vectors))
+
+
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = list(enumerate(2 * unusable))
