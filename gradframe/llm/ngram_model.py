@@ -11,6 +11,7 @@ import math
 from dataclasses import astuple, dataclass
 from functools import reduce
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from gradframe import arrow
 from gradframe.llm.ngram_routing import MESSAGE, START, Frequent, Grams, Inbox, Outbox, extend
-from gradframe.llm.ngram_trie import PROBABILITIES, Level, Trie, quantise, write_trie
+from gradframe.llm.ngram_trie import PROBABILITIES, Level, Trie, encode_trie, quantise
 from gradframe.llm.ragged import joined, pack, unpack
 from gradframe.llm.sharing import share
 from gradframe.llm.stages import map_slices, settle, text_bytes
@@ -29,12 +30,13 @@ from gradframe.operators.joins import by_number
 from gradframe.runtime import fits_broadcast, scratch_path, task_count
 from gradframe.sources.folders import Folder
 
+MOUNTED = "file:"
 SLICE_BYTES = 6 << 20
 # A context is spread if a sample of this many n-grams per shard shows it to fill a quarter of one.
 SAMPLES_PER_SHARD = 1024
 LAYOUT = "order int, discount double, shards int"
 SHARD = (
-    "shard int, file string, tokens bigint, words double, "
+    "shard int, file string, image binary, tokens bigint, words double, "
     "spread array<struct<key bigint, count bigint, continuations double>>"
 )
 ANSWER = "asker int, shard int, counts binary, codes binary"
@@ -95,8 +97,8 @@ def _count_frequent(texts: DataFrame, order: int, frequent: Frequent) -> Frequen
     return _load_frequent(settle(counts.groupBy("key").sum("n")))
 
 
-def _build_shard(messages: pa.Table, layout: Layout, frequent: Frequent, uri: str) -> dict:
-    """Write one shard's trie, and report its part of the totals that span shards.
+def _build_shard(messages: pa.Table, layout: Layout, frequent: Frequent) -> dict:
+    """The ``image`` of one shard's trie, and its part of the totals that span shards.
 
     A spread node is met in many shards. Each counts it by its own share of the node's occurrences,
     so that it adds up to one.
@@ -129,8 +131,25 @@ def _build_shard(messages: pa.Table, layout: Layout, frequent: Frequent, uri: st
         levels.append(Level(parents, words, probabilities, backoffs))
         report["spread"] += zip(keys[spread], totals[spread], continuations[spread])
         keys, totals, spread = child_keys, child_totals, child_spread
-    write_trie(uri, roots, root_counts, vocabulary, levels)
-    return report
+    return report | {"image": encode_trie(roots, root_counts, vocabulary, levels)}
+
+
+def _store_shard(shard: dict, folder: str) -> dict:
+    """In a mounted folder the image becomes a file that tasks can map; else it stays in the row."""
+    if not folder.startswith(MOUNTED):
+        return shard
+    # Each attempt writes a file of its own, and only that of the successful one is listed.
+    file = f"trie-{shard['shard']}-{TaskContext.get().taskAttemptId()}.arrow"
+    Path(folder.removeprefix(MOUNTED), file).write_bytes(shard["image"])
+    return shard | {"file": file, "image": None}
+
+
+def _open_shard(shard: pa.Table, folder: str) -> Trie:
+    if not len(shard):
+        return Trie()
+    if file := shard["file"][0].as_py():
+        return Trie.mapped(f"{folder.removeprefix(MOUNTED)}/{file}")
+    return Trie(shard["image"][0].as_buffer())
 
 
 @dataclass(frozen=True)
@@ -154,8 +173,10 @@ class NgramModel:
     ) -> NgramModel:
         """Count every n-gram of every ``text``, and store the model in a folder that is new.
 
-        Tasks open that folder, by default one in the shared folder, through PyArrow. A null text
-        is an empty one and repeated rows count again. With no rows, the model knows no word.
+        That folder, by default one in the shared folder, may be on any file system of the session.
+        Where it is mounted, tasks map the shards' files; elsewhere Spark stores and delivers the
+        shards as binary rows. A null text is an empty one and repeated rows count again. With no
+        rows, the model knows no word.
         """
         if order < 2 or not 0 < discount < 1:
             raise ValueError("the order is at least 2, and the discount lies between 0 and 1")
@@ -173,10 +194,8 @@ class NgramModel:
 
         def build(key: tuple, messages: pa.Table) -> pa.Table:
             arrow.recycle_memory()
-            # Each attempt writes a file of its own, and only that of the successful one is listed.
-            file = f"trie-{key[0]}-{TaskContext.get().taskAttemptId()}.arrow"
-            report = _build_shard(messages, layout, shared.value, f"{folder}/{file}")
-            return pa.Table.from_pylist([{"shard": key[0].as_py(), "file": file, **report}], schema)
+            shard = {"shard": key[0].as_py(), **_build_shard(messages, layout, shared.value)}
+            return pa.Table.from_pylist([_store_shard(shard, folder)], schema)
 
         messages = map_slices(texts, send, f"{MESSAGE}, counts binary", SLICE_BYTES)
         built = by_number(messages, "shard", task_count(spark)).applyInArrow(build, SHARD)
@@ -250,8 +269,7 @@ class NgramModel:
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
             if not len(questions):
                 return answers_schema.empty_table()
-            inbox = Inbox(questions, order)
-            trie = Trie(f"{folder}/{shard['file'][0]}" if len(shard) else None)
+            inbox, trie = Inbox(questions, order), _open_shard(shard, folder)
             counts, codes = trie.walk(inbox.heads, inbox.repeats, inbox.tails)
             names = [questions[name].combine_chunks() for name in ("asker", "shard")]
             found = [pack(counts, inbox.head_bounds), pack(codes, inbox.bounds)]
@@ -268,8 +286,9 @@ class NgramModel:
             return by_number(df.withColumn("server", server), "server", tasks)
 
         groups = by_number(rows, "group", tasks)
-        shards = spark.read.schema(SHARD).parquet(f"{folder}/shards").select("shard", "file")
-        shards = shards.withColumn("asker", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        shards = spark.read.schema(SHARD).parquet(f"{folder}/shards")
+        asker = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("asker")
+        shards = shards.select("shard", "file", "image", asker)
         questions = by_server(groups.applyInArrow(ask, questions_ddl))
         answers = questions.cogroup(by_server(shards)).applyInArrow(answer, ANSWER)
         result = StructType([rows.schema["doc_id"], *StructType.fromDDL(SCORES)]).toNullable()

@@ -12,10 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from gradframe.llm.ragged import bounds_of
-from gradframe.sources.files import file_system
 
 # Code c stands for 10 ** -(c / 68) ** 2, which is finest near 1. The last code stands for 0.
 CODE_SCALE = 68
@@ -102,30 +100,30 @@ class Level:
         ]
 
 
-def write_trie(
-    uri: str, roots: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray, levels: Sequence[Level]
-) -> None:
-    """Store the first words with their counts, the numbering of later words, and the levels."""
+def encode_trie(
+    roots: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray, levels: Sequence[Level]
+) -> bytes:
+    """The first words with their counts, the numbering of later words, and the levels."""
     parts = [EliasFano.encode(values) for values in (roots, bounds_of(counts), vocabulary)]
     parts += [part for level in levels for part in level.parts()]
-    batch, (store, path) = pa.record_batch({"part": parts}), file_system(uri)
-    with store.open_output_stream(path) as file, pa.ipc.new_file(file, batch.schema) as writer:
+    batch, image = pa.record_batch({"part": parts}), pa.BufferOutputStream()
+    with pa.ipc.new_file(image, batch.schema) as writer:
         writer.write(batch)
-
-
-def _map_parts(uri: str) -> list[pa.Buffer]:
-    """Memory-map a shard's file, unless its store is remote and must be read."""
-    store, path = file_system(uri)
-    mounted = isinstance(store, fs.LocalFileSystem)
-    with pa.memory_map(path) if mounted else store.open_input_file(path) as file:
-        return [part.as_buffer() for part in pa.ipc.open_file(file).get_batch(0)["part"]]
+    return image.getvalue().to_pybytes()
 
 
 class Trie:
-    """A stored shard, or without ``uri`` an empty one."""
+    """A shard, read in place from its encoded ``image``; without one, an empty shard."""
+
+    def __init__(self, image: pa.Buffer | None = None):
+        parts = [] if image is None else pa.ipc.open_file(image).get_batch(0)["part"]
+        self._parts = [part.as_buffer() for part in parts]
 
-    def __init__(self, uri: str | None):
-        self._parts = _map_parts(uri) if uri else []
+    @classmethod
+    def mapped(cls, path: str) -> Trie:
+        """The shard in a file, of which only the pages that are touched get read."""
+        with pa.memory_map(path) as file:
+            return cls(file.read_buffer())
 
     def _levels(self) -> Iterator[tuple[EliasFano, EliasFano, np.ndarray, np.ndarray]]:
         for at in range(3, len(self._parts), 4):

@@ -94,3 +94,10 @@ def test_empty_tables(spark):
     model = NgramModel.fit(table(spark, []))
     assert_rows(model.score(table(spark, [(1, "a b")]), passes=1), [(1, 3, 0, 0.0, 0.0)])
     assert_rows(model.score(table(spark, []), passes=1), [])
+
+
+def test_a_model_in_a_folder_that_only_spark_can_open(spark, mounted):
+    docs = [(n, f"of the {n % 7} and the {n % 3}") for n in range(40)]
+    NgramModel.fit(table(spark, docs[:30]), f"{mounted}/model")
+    result = NgramModel.load(spark, f"{mounted}/model").score(table(spark, docs), passes=1)
+    assert_rows(result, by_hand([text for _, text in docs[:30]], docs))
