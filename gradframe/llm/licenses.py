@@ -1,125 +1,118 @@
 """License notices in texts, by an exact set-similarity join of text blocks with templates.
 
 A token is a pair of neighbouring words. Blocks overlap by half, so any passage of up to
-``block_stride`` words lies wholly in one. Only tokens of some template can add to a containment,
-so the others are dropped at the scan and no text is shuffled. All of it is Spark expressions.
+``block_stride`` words lies wholly in one, and longer templates are cut into overlapping excerpts of
+that length. Only tokens of some template can add to a containment, so the others are dropped at the
+scan. Templates are a table like any other, broadcast only where they are measured to be small. All
+of it is Spark expressions.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradframe.functions.arrays import constant, sliding
+from gradframe.functions.arrays import collect_in_order, constant, sliding
+from gradframe.llm.license_templates import TEMPLATES, Template
 from gradframe.llm.stages import settle, text_or_empty
 from gradframe.llm.words import PLAIN_WORD, lower_words
+from gradframe.operators.joins import lookup
 from gradframe.runtime import large
 
+PAIR = ["word", "next_word"]
+PLACE = ["row", "position"]
 
-@dataclass(frozen=True)
-class Template:
-    """The wording of a notice. A ``verbatim`` one counts only where its words are consecutive."""
-
-    label: str
-    text: str
-    verbatim: bool = False
-
-    def tokens(self) -> list[tuple[str, str]]:
-        """Its pairs of neighbouring words, in order."""
-        return list(pairwise(re.findall(PLAIN_WORD, self.text.encode().lower().decode())))
-
-
-# Names of common public licenses, and sentences from their standard notices.
-TEMPLATES = (
-    Template("cc-by", "CC BY", verbatim=True),
-    Template("gpl", "General Public License", verbatim=True),
-    Template("reserved", "All rights reserved", verbatim=True),
-    Template("agpl", "Affero General Public License"),
-    Template("apache-2.0", "Apache License, Version 2.0"),
-    Template("apache-2.0", "SPDX-License-Identifier: Apache"),
-    Template(
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    Template("cc-by", "Creative Commons Attribution"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Template("cc0", "CC0 1.0 Universal"),
-    Template(
-        "gpl",
-        "free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation",
-    ),
-    Template(
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted",
-    ),
-    Template("lgpl", "Lesser General Public License"),
-    Template("mit", "MIT License"),
-    Template("mit", "SPDX-License-Identifier: MIT"),
-    Template(
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files",
-    ),
-    Template("mpl", "Mozilla Public License"),
-    Template("unlicense", "This is free and unencumbered software released into the public domain"),
-)
-
-
-def _given(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
-    """A table made from the templates alone, so that its size doesn't depend on the corpus."""
-    entries = constant(rows, f"struct<{fields}>")
-    return F.broadcast(spark.range(0, 1, 1, 1).select(F.inline(entries)))
-
-
-def _token_places(docs: DataFrame, tokens: Sequence[tuple[str, str]]) -> DataFrame:
-    """Where the ``tokens`` stand. Every row has an entry at position 0, if only without a token."""
-    entries = [dict(left=left, right=right, token=n) for n, (left, right) in enumerate(tokens)]
-    vocabulary = _given(docs.sparkSession, entries, "left string, right string, token int")
+
+def template_table(spark: SparkSession, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
+    """Templates as rows of ``label``, ``text`` and ``verbatim``, to which more can be added."""
+    fields = "struct<label string, text string, verbatim boolean>"
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(map(asdict, templates), fields)))
+
+
+def _excerpts(templates: DataFrame, length: int) -> DataFrame:
+    """Runs of ``length`` words that overlap by half; the last one ends with its template."""
+    verbatim = F.col("verbatim") if "verbatim" in templates.columns else F.lit(False)
+    worded = templates.select(
+        "label",
+        verbatim.eqNullSafe(True).alias("verbatim"),
+        lower_words(text_or_empty(), PLAIN_WORD).alias("words"),
+    )
+    last = F.greatest(F.size("words") - length, F.lit(0))
+    starts = F.array_append(F.sequence(F.lit(0), last, F.lit(length // 2)), last)
+    return (
+        worded.where("label IS NOT NULL AND size(words) > 0")
+        .withColumn("start", F.explode(starts))
+        .select("label", "verbatim", F.slice("words", F.col("start") + 1, length).alias("words"))
+        .distinct()
+        .withColumn("excerpt", F.monotonically_increasing_id())
+    )
+
+
+def _word_pairs(texts: DataFrame) -> DataFrame:
+    """A row for each of the ``words``, with the word after it; one row for a text without any."""
+    pairs = F.posexplode_outer(sliding(F.array_append("words", ""), 2)).alias("position", "pair")
+    return texts.select("*", pairs).select(
+        *(name for name in texts.columns if name != "words"),
+        F.zeroifnull("position").alias("position"),
+        *(F.col("pair")[str(at)].alias(name) for at, name in enumerate(PAIR)),
+    )
+
+
+def _token_places(docs: DataFrame, vocabulary: DataFrame, names: DataFrame) -> DataFrame:
+    """Where known tokens and one-word names stand. Every row has an entry at position 0."""
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         lower_words(text_or_empty(), PLAIN_WORD).alias("words"),
     )
-    pairs = rows.select(
-        "row",
-        "doc_id",
-        F.size("words").cast("bigint").alias("n_words"),
-        F.posexplode_outer(sliding("words", 2)).alias("position", "pair"),
+    pairs = _word_pairs(rows.withColumn("n_words", F.size("words").cast("bigint")))
+    return (
+        lookup(lookup(pairs, vocabulary, PAIR, PLACE), names, ["word"], PLACE)
+        .select(*PLACE, "doc_id", "n_words", "token", "named")
+        .where("position = 0 OR token IS NOT NULL OR named IS NOT NULL")
     )
-    known = [F.col("pair")["0"] == F.col("left"), F.col("pair")["1"] == F.col("right")]
+
+
+def _ranks(vocabulary: DataFrame, hits: DataFrame) -> DataFrame:
+    """The vocabulary with a ``rank`` that rises with each token's frequency in the corpus."""
+    counted = vocabulary.join(large(hits.groupBy("token").count()), "token", "left")
+    by_rarity = counted.orderBy("count", "token")
+    return by_rarity.select(*PAIR, "token", F.monotonically_increasing_id().alias("rank"))
+
+
+def _prefix_index(tokens: DataFrame, min_percent: int) -> DataFrame:
+    """Each excerpt under its rarest tokens: so many that a block can't match without one."""
+    size = F.size("wanted")
+    need = F.when(F.col("verbatim"), size).otherwise(F.ceil(min_percent * size / 100).cast("int"))
     return (
-        pairs.join(vocabulary, known, "left")
-        .select("row", "doc_id", "n_words", F.zeroifnull("position").alias("position"), "token")
-        .where("position = 0 OR token IS NOT NULL")
+        tokens.groupBy("excerpt", "label", "verbatim")
+        .agg(collect_in_order("rank", "position").alias("wording"))
+        .withColumn("wanted", F.sort_array(F.array_distinct("wording")))
+        .withColumn("need", need)
+        .withColumn("rank", F.explode(F.slice("wanted", 1, size - F.col("need") + 1)))
     )
 
 
-def _prefix_index(
-    spark: SparkSession, templates: Sequence[Template], rank: dict, min_percent: int
-) -> DataFrame:
-    """Each template under its rarest tokens: so many that a block can't match without one."""
-    entries = []
-    for template in templates:
-        wording = [rank[token] for token in template.tokens()]
-        wanted = sorted(set(wording))
-        need = len(wanted) if template.verbatim else -(-min_percent * len(wanted) // 100)
-        entry = dict(label=template.label, verbatim=template.verbatim, need=need)
-        entry |= dict(wording=wording, wanted=wanted)
-        entries += [entry | {"token": token} for token in wanted[: len(wanted) - need + 1]]
-    fields = "token int, label string, verbatim boolean, need int"
-    return _given(spark, entries, f"{fields}, wording array<int>, wanted array<int>")
+def _matches(hits: DataFrame, index: DataFrame, block_stride: int) -> DataFrame:
+    """Each block with each excerpt that it holds, met once: at their rarest common token."""
+    stride = F.floor(F.col("position") / block_stride)
+    blocks = (
+        hits.withColumn("block", F.explode(F.sequence(F.greatest(stride - 1, F.lit(0)), stride)))
+        .groupBy("row", "block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", "rank"))).alias("places"))
+        .withColumn("held", F.sort_array(F.array_distinct(F.map_values("places"))))
+    )
+    probes = blocks.select("*", F.posexplode_outer("held").alias("rarer", "rank"))
+    return (
+        lookup(probes, index, ["rank"], ["row", "block"], "inner")
+        .where(F.size("held") >= F.col("need"))
+        .where(F.size("held") - F.col("rarer") >= F.col("need"))
+        .withColumn("common", F.array_intersect("held", "wanted"))
+        .where((F.array_min("common") == F.col("rank")) & (F.size("common") >= F.col("need")))
+    )
 
 
 def _notices(block_stride: int) -> Column:
@@ -142,46 +135,52 @@ def _notices(block_stride: int) -> Column:
     ).otherwise(F.array(notice(F.array_min(matched), F.array_max(matched))))
 
 
+def _name_notices(places: DataFrame) -> DataFrame:
+    """A template of one word is contained wherever that word stands."""
+    words = F.col("position").alias("start"), (F.col("position") + 1).alias("end")
+    notice = F.struct(*words, "label", "verbatim", F.lit(1.0).alias("containment"))
+    return places.select(*PLACE, F.inline("named")).select("row", notice.alias("notice"))
+
+
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[Template] = TEMPLATES,
+    templates: DataFrame | Sequence[Template] = TEMPLATES,
     min_percent: int = 80,
     block_stride: int = 48,
 ) -> DataFrame:
     """Find every block of text that holds at least ``min_percent`` of some template's tokens.
 
+    ``templates`` may be a table of any size with ``label``, ``text`` and optionally ``verbatim``.
+    One of over ``block_stride`` words, such as a whole license, is matched excerpt by excerpt. One
+    without a label or without words matches nothing.
+
     Returns ``doc_id``, ``n_words`` and ``notices`` for every row: a sorted list of ``(start, end,
     label, verbatim, containment)``, in words from 0 with the end excluded. A null or empty text has
     no words, and a text of any length is scanned whole. Rows are judged one by one, so null ids and
     repeated rows pass through. Other columns are ignored. An empty table gives an empty result.
     """
-    if not all(0 < len(template.tokens()) < block_stride for template in templates):
-        raise ValueError("a template has at least two and at most block_stride words")
-    tokens = sorted({token for template in templates for token in template.tokens()})
-    places = settle(_token_places(docs, tokens))
-    hits = places.where("token IS NOT NULL")
-    counts = dict(hits.groupBy("token").count().collect())
-    by_rarity = sorted(range(len(tokens)), key=lambda number: counts.get(number, 0))
-    rank = {tokens[number]: place for place, number in enumerate(by_rarity)}
-
-    ranked = constant([rank[token] for token in tokens], "int")[F.col("token")]
-    stride = F.floor(F.col("position") / block_stride)
-    blocks = (
-        hits.withColumn("block", F.explode(F.sequence(F.greatest(stride - 1, F.lit(0)), stride)))
-        .groupBy("row", "block")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", ranked))).alias("places"))
-        .withColumn("held", F.sort_array(F.array_distinct(F.map_values("places"))))
-    )
-    matches = (
-        blocks.select("*", F.posexplode_outer("held").alias("rarer", "token"))
-        .join(_prefix_index(docs.sparkSession, templates, rank, min_percent), "token")
-        .where(F.size("held") >= F.col("need"))
-        .where(F.size("held") - F.col("rarer") >= F.col("need"))
-        .withColumn("common", F.array_intersect("held", "wanted"))
-        .where((F.array_min("common") == F.col("token")) & (F.size("common") >= F.col("need")))
+    if block_stride < 2 or not 0 < min_percent <= 100:
+        raise ValueError("block_stride is at least 2, and min_percent lies between 1 and 100")
+    if not isinstance(templates, DataFrame):
+        templates = template_table(docs.sparkSession, templates)
+    excerpts = settle(_excerpts(templates, block_stride))
+    tokens = _word_pairs(excerpts).where("next_word != ''")
+    vocabulary = tokens.select(PAIR).distinct().withColumn("token", F.monotonically_increasing_id())
+    names = (
+        excerpts.where("size(words) = 1")
+        .groupBy(F.col("words")[0].alias("word"))
+        .agg(F.collect_list(F.struct("label", "verbatim")).alias("named"))
     )
+    vocabulary, names = settle(vocabulary), settle(names)
+
+    places = settle(_token_places(docs, vocabulary, names))
+    hits = places.where("token IS NOT NULL").select(*PLACE, "token")
+    ranks = settle(_ranks(vocabulary, hits))
+    index = settle(_prefix_index(lookup(tokens, ranks, PAIR, ["excerpt"]), min_percent))
     found = (
-        matches.select("row", F.explode(_notices(block_stride)).alias("notice"))
+        _matches(lookup(hits, ranks.drop(*PAIR), ["token"], PLACE), index, block_stride)
+        .select("row", F.explode(_notices(block_stride)).alias("notice"))
+        .union(_name_notices(places))
         .groupBy("row")
         .agg(F.sort_array(F.collect_set("notice")).alias("notices"))
     )

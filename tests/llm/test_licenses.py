@@ -4,20 +4,32 @@ import random
 from itertools import pairwise
 
 from gradframe.llm import queries
-from gradframe.llm.licenses import TEMPLATES, Template, scan_licenses
-from tests.llm.support import assert_no_python, plain_words, table, with_columns
+from gradframe.llm.license_templates import NOTICES, TEMPLATES, Template
+from gradframe.llm.licenses import scan_licenses
+from tests.llm.support import assert_no_python, made_up_words, plain_words, table, with_columns
 from tests.support.frames import assert_rows, stored_rows, tuples
 
 
+def excerpts(templates, length):
+    for template in templates:
+        words = plain_words(template.text)
+        for start in range(0, len(words) - length, length // 2):
+            yield template, words[start : start + length]
+        yield template, words[-length:]
+
+
 def by_brute_force(text, templates, min_percent=80, stride=48):
     words, notices = plain_words(text), set()
     tokens = list(pairwise(words))
-    for template in templates:
-        wording = plain_words(template.text)
+    present = set(words)
+    for template, wording in excerpts(templates, stride):
         wanted = set(pairwise(wording))
-        if template.verbatim:
+        if present.isdisjoint(wording):
+            continue
+        if template.verbatim or len(wording) == 1:
             starts = (at for at in range(len(words)) if words[at : at + len(wording)] == wording)
-            notices |= {(at, at + len(wording), template.label, True, 1.0) for at in starts}
+            found = template.label, template.verbatim, 1.0
+            notices |= {(at, at + len(wording), *found) for at in starts}
             continue
         for start in range(0, len(tokens), stride):
             block = tokens[start : start + 2 * stride]
@@ -28,6 +40,10 @@ def by_brute_force(text, templates, min_percent=80, stride=48):
     return len(words), sorted(notices)
 
 
+def reworded(text):
+    return " ".join("other" if at % 15 == 7 else word for at, word in enumerate(text.split()))
+
+
 def scanned(*arguments):
     rows = tuples(scan_licenses(*arguments))
     return [(doc_id, size, [tuple(one.values()) for one in found]) for doc_id, size, found in rows]
@@ -47,29 +63,54 @@ def test_sample_matches_brute_force(spark, sample_dir):
     assert_no_python(result)
 
 
-def test_filters_lose_no_block_of_a_tiny_vocabulary(spark):
+def test_filters_lose_no_block_of_a_tiny_vocabulary(spark, either_way):
     chance = random.Random(0)
 
     def text(size):
         return " ".join(chance.choices("aAbcdé", [5, 3, 3, 2, 1, 1], k=size))
 
     templates = [Template(f"t{n}", text(2 + n % 7), verbatim=n % 3 == 0) for n in range(21)]
+    templates += [Template(f"size{size}", text(size)) for size in (1, 9, 12, 30)]
     rows = [(n, text(n)) for n in range(120)]
     expected = [(doc_id, *by_brute_force(text, templates, 60, 8)) for doc_id, text in rows]
     assert_rows(scanned(table(spark, rows), templates, 60, 8), expected)
 
 
 def test_reworded_notice_and_odd_rows(spark):
-    reworded = (
+    notice = (
         " * Permission is hereby granted, free of charge, to any company obtaining\n"
         " * a copy of this software and associated documentation files"
     )
-    rows = [(1, reworded), (1, reworded), (None, "CC-BY cc_by"), (None, None), (2, ""), (3, "cc")]
+    rows = [(1, notice), (1, notice), (None, "CC-BY cc_by"), (None, None), (2, ""), (3, "cc")]
     rows.append((4, "of the " * 200_000 + "ALL rights reserved"))
     result = scanned(with_columns(table(spark, rows), "row", "words", "token", "notices"))
     assert_rows(result, [(doc_id, *by_brute_force(text, TEMPLATES)) for doc_id, text in rows])
     assert [found[0][2] for doc_id, _, found in result if doc_id == 1] == ["mit", "mit"]
 
 
+def test_identifiers_short_forms_and_reworded_notices(spark):
+    labelled = {
+        "// SPDX-License-Identifier: GPL-3.0-only": {"gpl"},
+        "# SPDX-License-Identifier: BSD-3-Clause": {"bsd"},
+        "GPLv3": {"gpl"},
+        "under the Eclipse Public License 2.0 or the LGPLv2": {"epl", "lgpl"},
+        "We run Apache 2.0 with zlib at MIT.": set(),
+    }
+    rows = sorted(scanned(table(spark, enumerate([*labelled, reworded(NOTICES["zlib"][0])]))))
+    assert [{one[2] for one in found} for *_, found in rows] == [*labelled.values(), {"zlib"}]
+    assert all(0.8 <= one[4] < 1 for one in rows[-1][2])
+
+
+def test_a_table_of_long_templates(spark):
+    words = made_up_words(1000, 0)
+    whole = " ".join(words)
+    listed = [("own", whole), ("own", whole), ("blank", "..."), ("none", None), (None, "a b")]
+    rows = [(1, reworded(whole)), (2, " ".join(words[500:580])), (3, " ".join(words[:20]))]
+    rows.append((4, "a b"))
+    result = sorted(scanned(table(spark, rows), table(spark, listed, "label string, text string")))
+    assert_rows(result, [(n, *by_brute_force(text, [Template("own", whole)])) for n, text in rows])
+    assert [bool(found) for *_, found in result] == [True, True, False, False]
+
+
 def test_empty_table(spark):
     assert scanned(table(spark, [])) == []
