@@ -3,7 +3,9 @@
 Regex, gazetteer and context labelers vote on candidate spans. Spark counts how often each pattern
 of votes and shapes occurs in the whole corpus. From those counts, a table of fixed size,
 expectation-maximisation estimates how reliable each labeler is, and its soft labels train a
-logistic span classifier. Finding and redacting are Spark expressions and shuffle nothing.
+logistic span classifier. Spark also sums the soft labels by word, so that a name which the labelers
+know in some places is recognised where they are all silent. Finding and redacting are Spark
+expressions and shuffle nothing.
 """
 
 from __future__ import annotations
@@ -15,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradframe.functions.arrays import constant, let
+from gradframe.llm.lexicon import mean_weight
 from gradframe.llm.pii_labelers import FINDERS, LABELERS, SHAPES, candidates
 from gradframe.llm.spans import pieces, running, span
-from gradframe.llm.stages import text_or_empty
+from gradframe.llm.stages import settle, text_or_empty
+from gradframe.runtime import BROADCAST_BYTES_SETTING, fits_broadcast
 
 # What is believed before any text is seen, and how many candidates that belief is worth.
 PRIOR_SHARE = 0.3
@@ -25,6 +29,9 @@ PRIOR_RELIABILITY = 0.9
 PRIOR_CANDIDATES = 20.0
 # The weight of a training example from which one vote is hidden, so that shapes count too.
 DROPOUT_WEIGHT = 0.05
+# For a word's weight: what a candidate without any vote counts, and what the prior share counts.
+SILENT_WEIGHT = 0.1
+PRIOR_MENTIONS = 2.0
 STEPS = 100
 
 
@@ -72,23 +79,65 @@ def train_classifier(
     return weights
 
 
+def _listed_words(gazetteer: DataFrame) -> list[str]:
+    """The distinct words of the column ``name``, which every task gets with the classifier."""
+    words = F.explode(F.regexp_extract_all("name", F.lit(r"[\p{L}'-]+"), 0))
+    distinct = settle(gazetteer.select(words).distinct())
+    if not fits_broadcast(distinct):
+        raise ValueError(f"the gazetteer's words exceed {BROADCAST_BYTES_SETTING}")
+    return sorted(word for (word,) in distinct.collect())
+
+
+def _learn_lexicon(counted: DataFrame, labelled: list[dict], size: int) -> dict[str, float]:
+    """What each word adds to the odds of a name, for the ``size`` words with the most votes."""
+    fields = "struct<finder int, evidence array<int>, label double, voted boolean>"
+    labels = counted.sparkSession.range(0, 1, 1, 1).select(F.inline(constant(labelled, fields)))
+    weight = F.col("count") * F.when(F.col("voted"), 1.0).otherwise(SILENT_WEIGHT)
+    in_favour = F.sum(weight * F.col("label")) + PRIOR_MENTIONS * PRIOR_SHARE
+    against = F.sum(weight) + PRIOR_MENTIONS - in_favour
+    words = (
+        counted.withColumn("word", F.explode("words"))
+        .join(F.broadcast(labels), ["finder", "evidence"])
+        .groupBy("word")
+        .agg(
+            F.sum(F.when(F.col("voted"), F.col("count"))).alias("votes"),
+            F.round(F.log(in_favour / against) - float(_logit(PRIOR_SHARE)), 3).alias("odds"),
+        )
+    )
+    best_known = words.where("votes > 0").orderBy(F.desc("votes"), "word").limit(size)
+    return dict(best_known.select("word", "odds").collect())
+
+
 def _reach_before(reach: Column, at: Column) -> Column:
     return F.coalesce(F.get(reach, at - 1), F.lit(0))
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """For each finder, its labelers' reliabilities and the weights of its classifier."""
+    """For each finder, its labelers' reliabilities and the weights of its classifier.
+
+    ``names`` extends the gazetteer of persons, and ``lexicon`` holds the learned weights of words.
+    """
 
     reliabilities: list[list[float]]
     weights: list[list[float]]
+    names: list[str]
+    lexicon: dict[str, float]
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> SpanClassifier:
-        """Learn from every candidate in the column ``text``. Without any, the priors stand."""
-        found = docs.select(F.inline(candidates(text_or_empty())))
-        patterns = sorted(found.groupBy("finder", "evidence").count().collect())
-        reliabilities, weights = [], []
+    def fit(
+        cls, docs: DataFrame, gazetteer: DataFrame | None = None, lexicon_size: int = 100_000
+    ) -> SpanClassifier:
+        """Learn from every candidate in the column ``text``. Without any, the priors stand.
+
+        ``gazetteer`` lists given, family or full names in its column ``name``; nulls and repeats
+        add nothing. The classifier has weights for at most ``lexicon_size`` words.
+        """
+        names = [] if gazetteer is None else _listed_words(gazetteer)
+        found = docs.select(F.inline(candidates(text_or_empty(), names)))
+        counted = settle(found.groupBy("finder", "evidence", "words").count())
+        patterns = sorted(counted.groupBy("finder", "evidence").sum("count").collect())
+        reliabilities, weights, labelled = [], [], []
         for number, finder in enumerate(FINDERS):
             own = [[*evidence, count] for of, evidence, count in patterns if of == number]
             table = np.array(own, float).reshape(-1, len(LABELERS) + len(SHAPES) + 1)
@@ -97,7 +146,11 @@ class SpanClassifier:
             reliability, labels = estimate_reliabilities(votes, counts, certain)
             reliabilities.append(reliability.tolist())
             weights.append(train_classifier(table[:, :-1], counts, labels, reliability).tolist())
-        return cls(reliabilities, weights)
+            labelled += [
+                dict(finder=number, evidence=pattern[:-1], label=label, voted=voted)
+                for pattern, label, voted in zip(own, labels.tolist(), votes.any(axis=1).tolist())
+            ]
+        return cls(reliabilities, weights, names, _learn_lexicon(counted, labelled, lexicon_size))
 
     def spans(self, text: Column, threshold: float = 0.5) -> Column:
         """The list of ``(kind, start, end, base, probability)``, by start and then by finder.
@@ -113,6 +166,7 @@ class SpanClassifier:
             finder, evidence = found["finder"], found["evidence"]
             terms = F.zip_with(evidence, slopes[finder], lambda value, slope: value * slope)
             odds = F.aggregate(terms, biases[finder], lambda total, term: total + term)
+            odds += mean_weight(found["words"], self.lexicon)
             return F.struct(
                 kinds[finder].alias("kind"),
                 found["start"].alias("start"),
@@ -129,7 +183,7 @@ class SpanClassifier:
                 ),
             )
 
-        judged = F.transform(candidates(text), judge)
+        judged = F.transform(candidates(text, self.names), judge)
         accepted = F.filter(judged, lambda one: one["base"] | (one["probability"] >= threshold))
         return let(accepted, outermost)
 

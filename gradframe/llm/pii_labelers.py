@@ -7,7 +7,7 @@ and start only where a match can, so each takes linear time and constant stack o
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gradframe.functions.arrays import let
+from gradframe.llm.lexicon import mean_weight
 from gradframe.llm.spans import running
 
 CONTEXT_CHARS = 40
@@ -23,7 +24,7 @@ SHAPES = ("touches_a_word", "follows_a_colon", "has_separators")
 
 # Gazetteers: widely used mail providers, impersonal mailboxes, unroutable networks, card issuer
 # prefixes, toll-free area codes, prefixes of access tokens, street types, frequent given names,
-# and words that mark the name of a thing or place.
+# words that mark the name of a thing or place, titles, and forms of address that name nobody.
 MAIL_PROVIDERS = "aol|gmail|gmx|hotmail|icloud|outlook|proton|yahoo"
 ROLE_MAILBOXES = "admin|info|no-reply|noreply|postmaster|sales|support|webmaster"
 PRIVATE_NETWORKS = r"0|10|127|169\.254|192\.168|255"
@@ -41,6 +42,8 @@ THING_WORDS = (
     "Airport|Avenue|Bank|City|College|Commons|Company|Foundation|Inc|Institute|License|Ltd|Museum|"
     "Park|Public|River|Road|School|Software|States|Street|The|University"
 )
+TITLES = "Dear|Dr|Mr|Mrs|Ms|Prof"
+ADDRESSEES = "All|Colleague|Customer|Diary|Editor|Friend|Madam|Member|Reader|Sir|Team|User"
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TWO_WORDS_AT_MOST = r"(?:\P{L}+\p{L}+){0,2}\P{L}*"
@@ -175,12 +178,22 @@ FINDERS = (
     ),
     Finder(
         "person",
-        r"\p{Lu}\p{Ll}++(?= \p{Lu})(?<!Call|Contact|Dear|Dr|Hello|Hi|Mr|Mrs|Ms|Patient)"
+        r"\p{Lu}\p{Ll}++(?= \p{Lu})"
+        f"(?<!Call|Contact|Hello|Hi|Patient|{TITLES})"
         r"(?: \p{Lu}\p{Ll}++)++",
         lambda value: F.when(value.rlike("(?: [^ ]+){4}"), False),
         listed=f"(?:^| )(?:{GIVEN_NAMES}) ",
         excluded=f"(?:^| )(?:{THING_WORDS})(?: |$)",
     ),
+    # A single word is a candidate only after a title, since every sentence opens with a capital.
+    Finder(
+        "person",
+        rf"\p{{Lu}}(?<=\b(?:{TITLES})\.? .)\p{{L}}*+(?:['-]\p{{Lu}}\p{{L}}*+)*+(?! \p{{Lu}}\p{{Ll}})",
+        lambda value: ~value.rlike(rf"^(?:.|{TITLES}|{ADDRESSEES})s?$"),
+        listed=f"^(?:{GIVEN_NAMES})$",
+        excluded=f"^(?:{TITLES}|{ADDRESSEES}|{THING_WORDS})s?$",
+        needs=tuple(TITLES.split("|")),
+    ),
 )
 
 
@@ -205,6 +218,13 @@ def _evidence(finder: Finder, value: Column, before: Column, after: Column) -> C
     )
 
 
+def _name_words(finder: Finder, value: Column) -> Column:
+    """The first and the last word of a person's name; other kinds have none."""
+    if finder.kind != "person":
+        return F.array().cast("array<string>")
+    return F.array_distinct(F.array(*(F.substring_index(value, " ", end) for end in (1, -1))))
+
+
 def _proposals(number: int, text: Column, has_digit: Column) -> Column:
     finder = FINDERS[number]
 
@@ -217,6 +237,7 @@ def _proposals(number: int, text: Column, has_digit: Column) -> Column:
                 F.lit(number).alias("finder"),
                 end.alias("end"),
                 _evidence(finder, values[at], before, after).alias("evidence"),
+                _name_words(finder, values[at]).alias("words"),
             )
 
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
@@ -231,11 +252,23 @@ def _proposals(number: int, text: Column, has_digit: Column) -> Column:
     return F.when(possible, let(F.regexp_extract_all(text, F.lit(finder.pattern), 0), locate))
 
 
-def candidates(text: Column) -> Column:
-    """All finders' proposals as ``(start, finder, end, evidence)``, in that order."""
+def _with_gazetteer(found: Column, names: Collection[str]) -> Column:
+    """The gazetteer labeler also speaks for a candidate that has one of ``names`` as a word."""
+    is_listed = mean_weight(found["words"], dict.fromkeys(names, 1)) > 0
+
+    def revise(vote: Column, at: Column) -> Column:
+        abstains = (at == LABELERS.index("gazetteer")) & (vote == 0)
+        return F.when(abstains & is_listed, 1).otherwise(vote)
+
+    return found.withField("evidence", F.transform(found["evidence"], revise))
+
+
+def candidates(text: Column, names: Collection[str] = ()) -> Column:
+    """All finders' proposals as ``(start, finder, end, evidence, words)``, in that order."""
 
     def propose(has_digit: Column) -> Column:
         found = F.array(*(_proposals(number, text, has_digit) for number in range(len(FINDERS))))
         return F.sort_array(F.flatten(F.array_compact(found)))
 
-    return let(text.rlike("[0-9]"), propose)
+    proposed = let(text.rlike("[0-9]"), propose)
+    return F.transform(proposed, lambda one: _with_gazetteer(one, names)) if names else proposed

@@ -8,10 +8,13 @@ import re
 
 import numpy as np
 import pytest
+import regex
+from pyspark.sql import functions as F
 
 from gradframe.llm import queries
-from gradframe.llm.pii import estimate_reliabilities, find_personal_data, redact
-from tests.llm.support import assert_no_python, table, with_columns
+from gradframe.llm.pii import SpanClassifier, estimate_reliabilities, find_personal_data, redact
+from gradframe.llm.pii_labelers import FINDERS, candidates
+from tests.llm.support import assert_no_python, made_up_words, table, with_columns
 from tests.support.frames import assert_rows, plan_of, stored_rows, tuples
 
 
@@ -70,6 +73,7 @@ def test_votes_add_spans_and_leave_lookalikes(spark):
     changed = {
         "\ufeff😀 to jo@mail.example, jo [at] mail [dot] example!": "\ufeff😀 to [EMAIL], [EMAIL]!",
         "Ask Mr. Zorblat Quux or Maria Vantongeren.": "Ask Mr. [PERSON] or [PERSON].",
+        "Dear Hiroshi, Mr. Smith, Dr O'Neil's": "Dear [PERSON], Mr. [PERSON], Dr [PERSON]'s",
         "call (202) 555-0143 or +1 (202) 555-0143": "call [PHONE] or [PHONE]",
         "+1 (202) 555-0143 4111111111111111": "+1 [PHONE] [CARD]",
         "card number 4111 1111 1111 1112": "card number [CARD]",
@@ -81,6 +85,7 @@ def test_votes_add_spans_and_leave_lookalikes(spark):
         "The GNU General Public License, version 3.",
         "commit 0123456789abcdef0123456789abcdef",
         "order 4111111111111112 of version 1.2.3.400",
+        "Dear Customer, or Dear Sirs:",
         "Purple Mountains are nice.",
     ]
     expected = changed | {text: text for text in same}
@@ -89,6 +94,78 @@ def test_votes_add_spans_and_leave_lookalikes(spark):
     assert "hashpartitioning" not in plan_of(result)
 
 
+def planted_mentions():
+    """Texts with the span of the person in each, if any. No list has any of the names."""
+    chance = random.Random(1)
+    words = [f"X{word}" for word in made_up_words(90, 1)]
+    given, family, things = words[:30], words[30:60], words[60:]
+    for _ in range(400):
+        lead = chance.choice(["we met Dr. ", "signed ", "it was ", "next to ", "so "])
+        name = f"{chance.choice(given)} {chance.choice(family)}"
+        yield f"{lead}{name} today", [("person", len(lead), len(lead + name))]
+        lead = chance.choices(["signed ", "the brand ", "it was ", "next to "], [1, 5, 20, 20])[0]
+        yield f"{lead}{' '.join(chance.sample(things, 2))} today", []
+
+
+def found_spans(docs, classifier):
+    return {
+        (doc_id, span["kind"], span["start"], span["end"])
+        for doc_id, spans in tuples(find_personal_data(docs, classifier))
+        for span in spans
+    }
+
+
+def test_fitting_finds_unlisted_names_that_the_priors_miss(spark, record_property):
+    texts, spans = zip(*planted_mentions())
+    docs = table(spark, enumerate(texts))
+    truth = {(n, *span) for n, own in enumerate(spans) for span in own}
+    priors, fitted = (found_spans(docs, SpanClassifier.fit(rows)) for rows in (docs.limit(0), docs))
+    precision = [len(found & truth) / len(found) for found in (priors, fitted)]
+    recall = [len(found & truth) / len(truth) for found in (priors, fitted)]
+    record_property("precision", precision)
+    record_property("recall", recall)
+    assert precision[1] >= max(precision[0], 0.95)
+    assert recall[0] < 0.5 and recall[1] > 0.9
+
+
+def test_a_gazetteer_table_votes(spark):
+    texts = ["Kevin Brown and Jessica Miller", "Purple Mountains", "Brown University"]
+    listed = ["Kevin", "Kevin", None, "", "Tom Miller", "Brown", *made_up_words(20_000, 0)]
+    docs = table(spark, enumerate(texts))
+    classifier = SpanClassifier.fit(docs, table(spark, zip(listed), "name string"))
+    result = redact(docs, classifier)
+    assert_rows(result, enumerate(["[PERSON] and [PERSON]", *texts[1:]]))
+    assert "hashpartitioning" not in plan_of(result)
+
+
+def test_all_spans_match_plain_matching_and_scoring(spark):
+    chance = random.Random(2)
+    atoms = [" ", " ", " ", ", ", "Mr. ", "Dear ", "Maria ", "Quux", "Zed ", "Bank", "call ", "😀"]
+    atoms += ["order ", "12 Elm Road", "202-555-0143", "+1 ", "x@y.z", "4" + 15 * "1"]
+    atoms += ["078-05-1120", " ssn 078-05-1120"]
+    texts = ["".join(chance.choices(atoms, k=25)) for _ in range(300)]
+    docs = table(spark, enumerate(texts))
+    model, expected = SpanClassifier.fit(docs), set()
+    for doc_id, proposed in tuples(docs.select("doc_id", candidates(F.col("text")).alias("all"))):
+        votes, reach = {(one["start"], one["finder"]): one["evidence"] for one in proposed}, 0
+        matches = {
+            (match.start(), number): match
+            for number, finder in enumerate(FINDERS)
+            for match in regex.finditer(finder.pattern, texts[doc_id])
+        }
+        assert matches.keys() == votes.keys()
+        for (start, number), match in sorted(matches.items()):
+            finder, evidence, words = FINDERS[number], votes[start, number], match[0].split()
+            odds = np.dot(model.weights[number], [1, *evidence])
+            if finder.kind == "person":
+                odds += np.mean([model.lexicon.get(word, 0) for word in (words[0], words[-1])])
+            if (finder.base and evidence[0] > 0) or (odds >= 0 and match.end() > reach):
+                expected.add((doc_id, finder.kind, *match.span()))
+                reach = max(reach, match.end())
+    assert found_spans(docs, model) == expected
+    assert len({span[1] for span in expected}) >= 6
+
+
 def test_expectation_maximisation_recovers_reliabilities():
     chance, truth = np.random.default_rng(0), np.array([0.95, 0.6, 0.8])
     labels = np.where(chance.random((40_000, 1)) < 0.25, 1, -1)
