@@ -21,7 +21,7 @@ GROUP_BYTES = 128 << 20
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], key: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Attach to each row the entry of ``table``, which has one row per value of ``on``.
+    """Attach to each row its entries of ``table``, which has few rows per value of ``on``.
 
     A table measured to be small is broadcast. Otherwise the rows are salted by their own ``key``
     and each entry is copied only to the salts that ask for it: a frequent word is served by every
