@@ -9,8 +9,10 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gradframe.arrow import local_rows
 from gradframe.operators.increments import first_to_merge, newest
@@ -21,6 +23,28 @@ from gradframe.sources.folders import SUCCESS, Folder
 DELETED = "_deleted"
 # Up to this many keys are handed to the Parquet reader, which skips what cannot hold them.
 PUSHED_KEYS = 256
+# More keys are handed to it as this many ranges.
+PUSHED_RANGES = 32
+
+
+def covering_ranges(keys: np.ndarray, limit: int) -> list[tuple[int, int]]:
+    """At most ``limit`` closed ranges that hold all ``keys`` and the fewest other integers."""
+    keys = np.unique(keys.astype(np.int64))
+    # As unsigned numbers, even the gap between the two extremes fits.
+    gaps = np.diff(keys.view(np.uint64))
+    widest = np.argsort(gaps, kind="stable")[::-1][: limit - 1]
+    runs = np.split(keys, np.sort(widest[gaps[widest] > 1]) + 1)
+    return [(int(run[0]), int(run[-1])) for run in runs if len(run)]
+
+
+def _around(keys: DataFrame, name: str) -> Column:
+    """A filter for the Parquet reader that passes all of ``keys``, which must fit a broadcast."""
+    if not isinstance(keys.schema[name].dataType, IntegralType):
+        return F.lit(True)
+    values = keys.select(name).toArrow()[name].drop_null().to_numpy()
+    ranges = covering_ranges(values, PUSHED_RANGES)
+    terms = (f"`{name}` >= {low} AND `{name}` <= {high}" for low, high in ranges)
+    return F.expr(" OR ".join(terms) or "false")
 
 
 @dataclass(frozen=True)
@@ -108,9 +132,11 @@ class KeyedTable(_Versions):
         keys = pin(near.select(*self.key).distinct())
         if len(listed := keys.take(PUSHED_KEYS + 1)) <= PUSHED_KEYS:
             leading = F.col(self.key[0]).isin([key[0] for key in listed])
-            return newest([rows.where(leading) for rows in increments], self.key, F.broadcast(keys))
-        wanted = F.broadcast(keys) if fits_broadcast(keys) else large(keys)
-        return newest(increments, self.key, wanted)
+        elif fits_broadcast(keys):
+            leading = _around(keys, self.key[0])
+        else:
+            return newest(increments, self.key, large(keys))
+        return newest([rows.where(leading) for rows in increments], self.key, F.broadcast(keys))
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table below version ``before``; with ``near``, just the rows of those keys."""
