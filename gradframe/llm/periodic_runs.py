@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -168,6 +168,24 @@ def collapse_periodic_runs(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> D
     return collapsed.withColumn("text", F.col("text").cast("string"))
 
 
+def drop_periodic_repeats(docs: DataFrame, min_words: int = MIN_RUN_WORDS) -> DataFrame:
+    """``docs`` with each ``text`` as :func:`collapse_periodic_runs` leaves it; no shuffle.
+
+    Every row stays, repeated ones too, and a null text stays null. All other columns stay as they
+    are, whatever their names, and never cross into Python. An empty table stays empty.
+    """
+    if min_words < 2:
+        raise ValueError("a run has at least two words")
+
+    @F.arrow_udf("binary")
+    def collapsed(texts: pa.Array) -> pa.Array:
+        slices = arrow.slices(pa.record_batch({"text": texts}), arrow.SLICE_VALUES)
+        kept = chain.from_iterable(_collapse(rows, min_words)[-1] for rows in slices)
+        return pa.array(kept, pa.binary())
+
+    return docs.withColumn("text", collapsed(F.col("text").cast("binary")).cast("string"))
+
+
 def run_digests(collapsed: DataFrame) -> DataFrame:
     """Per collapsed document: its longest run, and digests of all its runs and of its kept words.
 

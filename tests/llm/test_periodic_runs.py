@@ -13,7 +13,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gradframe.llm import periodic_runs
-from gradframe.llm.periodic_runs import collapse_periodic_runs, run_digests, stable_segments
+from gradframe.llm.periodic_runs import (
+    collapse_periodic_runs,
+    drop_periodic_repeats,
+    run_digests,
+    stable_segments,
+)
 from tests.llm.support import made_up_words, table, with_columns
 from tests.support.frames import assert_rows, plan_of, stored_rows
 
@@ -112,3 +117,14 @@ def test_odd_rows(spark):
 def test_tables_without_a_word(spark, rows):
     digests = run_digests(collapse_periodic_runs(table(spark, rows)))
     assert_rows(digests, [digests_by_definition(*row) for row in rows])
+
+
+def test_dropping_repeats_keeps_every_row_and_column(spark):
+    clean = " ".join(made_up_words(50, 1))
+    cases = [(1, "Buy " + "it now " * 9 + "!", "Buy it now !")] * 2 + [(None, clean, clean)]
+    cases += [(2, None, None), (3, "", ""), (4, "é " * 100_000, "é ")]
+    docs = with_columns(table(spark, [case[:2] for case in cases]), "runs", "a.b")
+    cleaned = drop_periodic_repeats(docs)
+    assert cleaned.dtypes == docs.dtypes
+    assert_rows(cleaned, [(doc_id, kept, "extra", "extra") for doc_id, _, kept in cases])
+    assert_rows(drop_periodic_repeats(table(spark, [])), [])
