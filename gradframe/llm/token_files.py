@@ -26,6 +26,7 @@ from gradframe.llm.seekable import FOOTER_MAGIC, ShardReader, ShardWriter
 from gradframe.llm.sharing import share
 from gradframe.llm.stages import settle, text_bytes
 from gradframe.llm.tokenizing import TextEncoder
+from gradframe.operators.joins import lookup
 from gradframe.operators.numbering import with_total_before
 from gradframe.runtime import fits_broadcast, large, task_count
 from gradframe.sources.files import literal_path
@@ -63,9 +64,11 @@ def _pack_shards(
         yield finished()
 
 
-def _shard_files(spark: SparkSession, path: str, names: Iterable[str] = ("",)) -> DataFrame:
+def _shard_files(
+    spark: SparkSession, path: str, names: Iterable[str] = ("",), **options
+) -> DataFrame:
     paths = [literal_path(f"{path}/shards/{name}") for name in names]
-    files = spark.read.format("binaryFile").load(paths)
+    files = spark.read.format("binaryFile").load(paths, **options)
     return files.where("length > 0").select(F.col("_metadata.file_name").alias("file"), "content")
 
 
@@ -174,3 +177,45 @@ def read_token_files(
     asked = F.broadcast(asked) if fits_broadcast(asked) else large(asked)
     unpack = partial(_unpack_documents, schema=arrow.arrow_schema(ddl), packed=packed)
     return _shard_files(spark, path, names).join(asked, "file").mapInArrow(unpack, ddl)
+
+
+def _damaged_frames(content: bytes) -> list[int] | None:
+    """The documents of a file that fail their checksums; None if even its tail is damaged."""
+    try:
+        shard = ShardReader(io.BytesIO(content))
+    except ValueError:
+        return None
+    damaged = []
+    for frame in range(len(shard.doc_ids)):
+        try:
+            shard.token_ids(frame)
+        except ValueError:
+            damaged.append(frame)
+    return damaged
+
+
+def _inspect_files(rows: pa.RecordBatch) -> list[pa.Array]:
+    return [pa.array(map(_damaged_frames, rows["content"].to_pylist()), pa.list_(pa.int32()))]
+
+
+def audit_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``file``, ``frame`` and ``fault`` of every document that cannot be read back.
+
+    Every frame is unpacked and held against its checksum, and no damage stops the job. A
+    ``damaged_frame`` costs one document. A file loses all of its documents to a ``damaged_tail``,
+    or as an ``unreadable_file``: one that is missing, empty or refused by the file system's own
+    checksums. Sound files, and those of an empty table, give no rows.
+    """
+    contents = _shard_files(spark, path, ignoreCorruptFiles=True)
+    files = settle(arrow.add_columns(contents, _inspect_files, "damaged array<int>", ["content"]))
+    tails = files.select("file", F.isnotnull("damaged").alias("has_tail"))
+    frames = files.select("file", F.explode("damaged").alias("frame"), F.lit(True).alias("failed"))
+    place = ["file", "frame"]
+    index = read_token_index(spark, path).select("doc_id", *place)
+    judged = lookup(lookup(index, tails, ["file"], place), frames, place, place)
+    fault = (
+        F.when(F.isnull("has_tail"), "unreadable_file")
+        .when(~F.col("has_tail"), "damaged_tail")
+        .when(F.col("failed"), "damaged_frame")
+    )
+    return judged.select("doc_id", *place, fault.alias("fault")).where("fault IS NOT NULL")

@@ -19,7 +19,12 @@ from tokenizers import Tokenizer
 
 from gradframe.llm import queries, tokenizing
 from gradframe.llm.seekable import ShardReader, ShardWriter
-from gradframe.llm.token_files import read_token_files, read_token_index, write_token_files
+from gradframe.llm.token_files import (
+    audit_token_files,
+    read_token_files,
+    read_token_index,
+    write_token_files,
+)
 from gradframe.llm.tokenizing import TextEncoder
 from tests.llm.support import made_up_words, table, with_columns
 from tests.support.frames import assert_columns, assert_rows, stored_rows, tuples
@@ -154,3 +159,24 @@ def test_rows_that_share_an_id_keep_their_order_on_any_layout(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     write_token_files(table(spark, []), f"{tmp_path}/ids", tokenizer_file(), END)
     assert_rows(read_token_files(spark, f"{tmp_path}/ids"), [])
+    assert_rows(audit_token_files(spark, f"{tmp_path}/ids"), [])
+
+
+def test_an_audit_names_exactly_the_documents_that_are_lost(spark, tmp_path):
+    rows, path = [(n or None, " ".join(made_up_words(20, n))) for n in range(40)], f"{tmp_path}/ids"
+    write_token_files(table(spark, rows), path, tokenizer_file(), END)
+    index = sorted(read_token_index(spark, path).collect(), key=lambda row: row.start)
+    files = [Path(path, "shards", name) for name in dict.fromkeys(row.file for row in index)]
+    flipped, cut, refused, gone = files[:4]
+    for file in (flipped, cut):
+        file.with_name(f".{file.name}.crc").unlink()
+    for file in (flipped, refused):
+        content = file.read_bytes()
+        file.write_bytes(content[:20] + bytes([content[20] ^ 1]) + content[21:])
+    cut.write_bytes(cut.read_bytes()[:-1])
+    gone.unlink()
+
+    faults = {file.name: "unreadable_file" for file in (refused, gone)} | {cut.name: "damaged_tail"}
+    lost = [(r.doc_id, r.file, r.frame, faults[r.file]) for r in index if r.file in faults]
+    assert len(lost) < len(rows) / 2
+    assert_rows(audit_token_files(spark, path), [(None, flipped.name, 0, "damaged_frame"), *lost])
