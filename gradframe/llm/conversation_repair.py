@@ -22,10 +22,12 @@ from gradframe.functions.arrays import collect_in_order, let
 from gradframe.llm.stages import among, settle, without
 from gradframe.llm.turn_alignment import OTHER_ROLE, START, UNUSABLE, Aligner, best_route, outcome
 from gradframe.operators.joins import lookup
-from gradframe.operators.numbering import number_rows
+from gradframe.operators.numbering import number_rows, with_total_before
 from gradframe.runtime import large, task_count
 
 SEGMENT_TURNS = 1024
+# The turns of a split conversation are numbered in blocks of this many segments.
+BLOCK_SEGMENTS = 64
 READING_ORDER = ("turn", "role", "text")
 FAULTS = ("blank", "duplicate", "truncated")
 COUNTS = ("gaps", *FAULTS, "illegal", "cost")
@@ -229,6 +231,23 @@ def repair_conversations(rows: DataFrame, segment_turns: int = SEGMENT_TURNS) ->
     return whole.union(_repaired(segments, split=True))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    That is the form in which conversations are stored and formatted. Turns are numbered from 0
+    without gaps, on through all segments, and only split conversations are shuffled for that. A
+    conversation that lost all its turns has no rows, and a null ``conv_id`` is like any other.
+    """
+    segments = settle(repaired.select("conv_id", "segment", "split", "turns"))
+    block = F.expr(f"segment div {BLOCK_SEGMENTS}")
+    parts = segments.where("split").withColumns({"key": F.struct("conv_id"), "block": block})
+    parts = with_total_before(parts, F.size("turns"), "before", ["key"], "block", "segment")
+    whole = segments.where("NOT split").selectExpr("conv_id", "0L AS before", "turns")
+    placed = whole.union(parts.select(whole.columns))
+    turns = placed.select("conv_id", "before", F.posexplode("turns"))
+    return turns.select("conv_id", (F.col("before") + F.col("pos")).alias("turn"), "col.*")
+
+
 def _digest(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 cannot be split, so a long conversation is streamed through it segment by segment."""
     for conv_id, segments in _by_conversation(batches):

@@ -11,8 +11,8 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from gradframe.llm import turn_alignment
-from gradframe.llm.conversation_repair import repair_conversations, repair_report
+from gradframe.llm import conversation_repair, turn_alignment
+from gradframe.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from gradframe.llm.turn_alignment import Aligner, best_route
 from tests.llm.support import table, with_columns
 from tests.support.frames import assert_rows, stored_rows, tuples
@@ -140,3 +140,17 @@ def test_a_conversation_that_fills_the_table_is_repaired_in_bounded_segments(spa
 
 def test_empty_table(spark):
     assert_rows(repair_report(repair_conversations(table(spark, [], TURNS))), [])
+    assert_rows(repaired_turns(repair_conversations(table(spark, [], TURNS))), [])
+
+
+def test_repaired_turns_are_numbered_through_all_segments(spark, monkeypatch):
+    monkeypatch.setattr(conversation_repair, "BLOCK_SEGMENTS", 3)
+    rows = [*untidy_rows(), (777, 0, "user", " ")]
+    turns = repaired_turns(repair_conversations(table(spark, rows, TURNS), segment_turns=5))
+    assert turns.dtypes == table(spark, [], TURNS).dtypes
+    ordered = sorted(turns.collect(), key=lambda row: row.turn)
+    for conv_id, *_, digest in report_by_search(rows):
+        own = [row for row in ordered if row.conv_id == conv_id]
+        assert [row.turn for row in own] == list(range(len(own)))
+        lines = "\n".join(f"{row.role}:{row.text}" for row in own)
+        assert hashlib.sha256(lines.encode()).hexdigest() == digest
