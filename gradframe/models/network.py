@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradframe import arrow
 from gradframe.kernels.layers import EMBED, Backward, Gradient, Layer, Stack, Weights
@@ -22,7 +23,7 @@ from gradframe.operators.vocabulary import (
     places_in,
     vocabulary_table,
 )
-from gradframe.runtime import broadcast_limit
+from gradframe.runtime import broadcast_limit, pin
 
 VECTOR_SCHEMA = "token_id bigint, vector array<double>"
 MAX_WEIGHT_BYTES = 512 << 20
@@ -201,6 +202,20 @@ class Model:
         """The weights other than token vectors."""
         return {name: values for name, values in self.weights.items() if name != EMBED}
 
+    def count_tokens(self) -> int:
+        """The number of token vectors, wherever they are kept."""
+        return len(self.weights[EMBED]) if self.vectors is None else self.vectors.count()
+
+    def with_tokens_of(self, other: Model, spark: SparkSession) -> Model:
+        """Append the token vectors of ``other``. Past the broadcast limit they become a table."""
+        if self.vectors is None and other.vectors is None:
+            parts = self.weights[EMBED], other.weights[EMBED]
+            if sum(part.nbytes for part in parts) <= broadcast_limit(spark):
+                return Model(self.network, {**self.weights, EMBED: np.vstack(parts)})
+        next_ids = F.col("token_id") + self.count_tokens()
+        added = other.vector_table(spark).withColumn("token_id", next_ids)
+        return Model(self.network, self.fixed_weights, pin(self.vector_table(spark).union(added)))
+
     def vector_table(self, spark: SparkSession) -> DataFrame:
         """``token_id`` and ``vector`` of every token, wherever they are kept."""
         if self.vectors is not None:

@@ -12,7 +12,7 @@ from gradframe.models.tagger import Tagger
 from gradframe.models.words import CBOW, TRIGRAM, WordModel
 from gradframe.operators.metrics import sequence_loss
 from gradframe.plans.inputs import parameters, tokenized
-from gradframe.plans.text import SENTENCE_WORDS_SQL
+from gradframe.plans.text import PASSAGE_WORDS_SQL, SENTENCE_WORDS_SQL
 from gradframe.runtime import pin, scratch_path, spread
 from gradframe.sources.tables import read_table
 
@@ -116,12 +116,55 @@ def corpus_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.train_word_model(documents, scratch_path(spark, "word-model")).drop("model")
 
 
+def word_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word's vector once the saved word-vector model has also learned the passages."""
+    passages, output = _texts(spark, data_dir, "passages"), scratch_path(spark, "updated-words")
+    return words.update_word_model(passages, parameters(spark, data_dir), output)
+
+
+# All of that result but the learned vectors.
+GROWN_VOCABULARY_SQL = f"""
+WITH saved AS (SELECT row_name AS token, row_no::BIGINT AS token_id FROM model_weights
+               WHERE model = 'cbow' AND layer = 'embed')
+SELECT token, token_id, false AS is_new FROM saved WHERE token IS NOT NULL
+UNION ALL
+SELECT token, (SELECT max(token_id) FROM saved) + row_number() OVER (ORDER BY token), true
+FROM (SELECT DISTINCT token FROM ({PASSAGE_WORDS_SQL})) ANTI JOIN saved USING (token)
+"""
+
+
 def score_next_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved trigram model's likeliest next word, and the true one's log-probability."""
     model = WordModel.load(parameters(spark, data_dir), "ngram", TRIGRAM)
     return model.score(tokenized(spark, data_dir, "passages"), KEY)
 
 
+# Takes a model's name, the vectors of a word's context, and how many of them follow the word.
+WORD_SCORES_SQL = f"""
+WITH saved AS (SELECT layer, row_no, row_name, weights::DOUBLE[] AS weights,
+                      coalesce(bias, 0)::DOUBLE AS bias
+               FROM model_weights WHERE model = '{{model}}'),
+embed AS (SELECT row_no, row_name, weights AS vector FROM saved WHERE layer = 'embed'),
+ids AS (SELECT doc_id, pos, coalesce(row_no, 0)::BIGINT AS target_id
+        FROM ({PASSAGE_WORDS_SQL}) LEFT JOIN embed ON row_name = token),
+examples AS (SELECT doc_id, pos, target_id, {{context}} AS features
+             FROM ids JOIN embed ON row_no = target_id
+             WINDOW w AS (PARTITION BY doc_id ORDER BY pos)
+             QUALIFY pos >= 2 AND lead(pos, {{after}}) OVER w IS NOT NULL),
+hidden AS (SELECT doc_id, pos, target_id,
+                  list(greatest(list_dot_product(features, weights) + bias, 0) ORDER BY row_no) AS h
+           FROM examples JOIN saved ON layer = 'fc1' GROUP BY ALL),
+scores AS (SELECT doc_id, pos, target_id, row_no, list_dot_product(h, weights) + bias AS score
+           FROM hidden JOIN saved ON layer = 'out')
+SELECT doc_id, pos, target_id, arg_max(row_no, (score, -row_no))::BIGINT AS predicted_id,
+       max(score) FILTER (row_no = target_id) - ln(sum(exp(score))) AS log_prob
+FROM scores GROUP BY ALL
+"""
+NEXT_WORDS_SQL = WORD_SCORES_SQL.format(
+    model="ngram", context="lag(vector, 2) OVER w || lag(vector) OVER w", after=0
+)
+
+
 def score_centre_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per passage, how well the saved word-vector model predicts words from their neighbours."""
     model = WordModel.load(parameters(spark, data_dir), "cbow", CBOW)
@@ -131,6 +174,18 @@ def score_centre_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_loss(losses.unionByName(every_passage, allowMissingColumns=True), KEY)
 
 
+CENTRE_WORD_SCORES_SQL = WORD_SCORES_SQL.format(
+    model="cbow",
+    context=" || ".join(f"lead(vector, {offset}) OVER w" for offset in (-2, -1, 1, 2)),
+    after=2,
+)
+PASSAGE_LOSSES_SQL = f"""
+SELECT doc_id, count(log_prob) AS n_examples, coalesce(-sum(log_prob), 0) AS total_loss,
+       -avg(log_prob) AS mean_loss
+FROM passages LEFT JOIN ({CENTRE_WORD_SCORES_SQL}) USING (doc_id) GROUP BY doc_id
+"""
+
+
 def char_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a next-letter model on the passages and list its probability for every trigram."""
     counts = pin(letters.letter_counts(_texts(spark, data_dir, "passages")))

@@ -119,12 +119,11 @@ class BroadcastExchange:
 
     def snapshot(self) -> DataFrame:
         """Weights and optimiser state, without loss of precision, as ``STATE_SCHEMA`` rows."""
-        rows = [
-            (name, row_no, row.ravel())
-            for name, layer in self.state.items()
-            for row_no, row in enumerate(layer)
-        ]
-        return arrow.local_rows(self.examples.sparkSession, rows, STATE_SCHEMA)
+        names = [name for name, layer in self.state.items() for _ in layer]
+        numbers = [row_no for layer in self.state.values() for row_no in range(len(layer))]
+        states = [row.ravel() for layer in self.state.values() for row in layer]
+        # With its moments, a model near the broadcast limit is too large to send to one task.
+        return arrow.local_table(self.examples.sparkSession, [names, numbers, states], STATE_SCHEMA)
 
     def restore(self, snapshot: DataFrame) -> None:
         """Continue from a :meth:`snapshot` of the same model."""

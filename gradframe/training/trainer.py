@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gradframe.arrow import local_rows
 from gradframe.models.network import Model
+from gradframe.sources.folders import Folder
 from gradframe.sources.snapshots import SnapshotTable
 from gradframe.training.exchange import STATE_SCHEMA, BroadcastExchange, JoinExchange
 from gradframe.training.lanes import carries_state, deal
@@ -165,9 +168,53 @@ class Fit(NamedTuple):
     log: DataFrame
 
 
-def fit_model(examples: DataFrame, key: Sequence[str], model: Model, schedule: Schedule) -> Fit:
-    """Train ``model`` further on all examples, to the end of ``schedule``."""
+class Saves(NamedTuple):
+    """Where long runs keep their state, and after how many seconds a run saves it again."""
+
+    path: str
+    every_s: float
+
+
+def _row_digest(table: DataFrame) -> str:
+    """A digest of a table's rows that depends neither on their order nor on its partitions."""
+    return str(table.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0])
+
+
+def _fingerprint(examples: DataFrame, key: Sequence[str], model: Model, schedule: Schedule) -> str:
+    """Names a run by its examples, its schedule, its kind of network and its first weights."""
+    network = model.network
+    used = examples.select(*key, *network.inputs, *network.targets)
+    tables = [_row_digest(table) for table in (used, model.vectors) if table is not None]
+    digest = hashlib.sha256(repr((type(network).__name__, schedule, tables)).encode())
+    for name in sorted(model.weights):
+        digest.update(name.encode() + model.weights[name].tobytes())
+    return digest.hexdigest()
+
+
+def fit_model(
+    examples: DataFrame,
+    key: Sequence[str],
+    model: Model,
+    schedule: Schedule,
+    saves: Saves | None = None,
+) -> Fit:
+    """Train ``model`` further on all examples, to the end of ``schedule``.
+
+    With ``saves``, a run that was killed goes on from its last save and ends like an unbroken one.
+    Saves of a run with other examples, first weights or schedule are neither used nor touched. A
+    run that ends before its first save is due writes nothing.
+    """
+    own_folder = cache(lambda: f"{saves.path}/{_fingerprint(examples, key, model, schedule)}")
     with Trainer(examples, key, model, schedule) as trainer:
+        if saves:
+            if Folder(examples.sparkSession, saves.path).exists():
+                trainer.resume(own_folder())
+            resumed_at, due = trainer.updates, time.monotonic() + saves.every_s
+            # A pause between two averages would add one, and so change what is learned.
+            for updates in trainer.pauses(schedule.sync_every if schedule.batch_size else 1):
+                if updates > resumed_at and time.monotonic() >= due:
+                    trainer.save(own_folder())
+                    due = time.monotonic() + saves.every_s
         trainer.advance()
         return Fit(trainer.model, trainer.log())
 
