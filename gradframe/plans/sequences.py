@@ -23,6 +23,36 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sequence_steps")
 
 
+USABLE_READINGS_SQL = """
+SELECT DISTINCT ON (reading_id) reading_id, arrived_at, seq_id, step, x FROM sequence_steps
+WHERE len(x) = 3 AND len([value FOR value IN x IF isfinite(value)]) = 3
+"""
+FIRST_READINGS_SQL = f"""
+SELECT DISTINCT ON (seq_id, step) * FROM ({USABLE_READINGS_SQL}) ORDER BY arrived_at, reading_id
+"""
+# Takes readings with distinct steps. A unit's bias is its last weight, which meets a constant 1.
+LSTM_STATES_SQL = """
+WITH RECURSIVE
+steps AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY seq_id ORDER BY step) AS n FROM ({readings})),
+saved AS MATERIALIZED (
+    SELECT list(weights::DOUBLE[] || [coalesce(bias, 0)] ORDER BY row_no)
+               FILTER (layer = 'lstm') AS units,
+           list(weights::DOUBLE[] ORDER BY row_no) FILTER (layer = 'start') AS origin
+    FROM model_weights WHERE model = 'state_lstm'),
+states(seq_id, n, h, c) AS (
+    SELECT seq_id, n - 1, origin[1], origin[2] FROM steps, saved WHERE n = 1
+    UNION ALL
+    SELECT seq_id, n, [gate[9 + k] * tanh(cell[k]) FOR k IN [1, 2, 3]], cell
+    FROM (SELECT *, [gate[3 + k] * c[k] + gate[k] * tanh(z[6 + k]) FOR k IN [1, 2, 3]] AS cell
+          FROM (SELECT *, [(1 + tanh(value / 2)) / 2 FOR value IN z] AS gate
+                FROM (SELECT seq_id, steps.n, c,
+                             [list_dot_product(unit, x || h || [1]) FOR unit IN units] AS z
+                      FROM states JOIN steps USING (seq_id), saved WHERE steps.n = states.n + 1))))
+SELECT reading_id, seq_id, step, h, c FROM steps JOIN states USING (seq_id, n)
+"""
+
+
 def recurrent_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved LSTM's hidden and cell state after each step of every sequence."""
     machine = StateMachine.load_lstm(parameters(spark, data_dir))
@@ -31,6 +61,12 @@ def recurrent_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("seq_id", "step", machine.hidden(), machine.cell(), "is_last")
 
 
+STEP_STATES_SQL = f"""
+SELECT seq_id, step, h, c, step = max(step) OVER (PARTITION BY seq_id) AS is_last
+FROM ({LSTM_STATES_SQL.format(readings=FIRST_READINGS_SQL)})
+"""
+
+
 def recurrent_state_upsert(
     spark: SparkSession, data_dir: str, second_run_from: int = 50
 ) -> DataFrame:
@@ -43,6 +79,13 @@ def recurrent_state_upsert(
     return stored.select("seq_id", "n_steps", "last_step", machine.hidden(), machine.cell())
 
 
+FINAL_STATES_SQL = f"""
+SELECT seq_id, count(*) AS n_steps, max(step) AS last_step, arg_max(h, step) AS h,
+       arg_max(c, step) AS c
+FROM ({STEP_STATES_SQL}) GROUP BY seq_id
+"""
+
+
 def score_sequence_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved regressor's prediction at each step of every sequence."""
     model = load_regressor(parameters(spark, data_dir))
@@ -50,6 +93,26 @@ def score_sequence_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_regressor(_readings(spark, data_dir), model, output).drop("target", "final_state")
 
 
+STEP_PREDICTIONS_SQL = f"""
+WITH RECURSIVE
+steps AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY seq_id ORDER BY step) AS n
+    FROM ({FIRST_READINGS_SQL})),
+saved AS MATERIALIZED (
+    SELECT layer, list(weights::DOUBLE[] || [coalesce(bias, 0)] ORDER BY row_no) AS units
+    FROM model_weights WHERE model = 'step_rnn' GROUP BY layer),
+states(seq_id, n, h) AS (
+    SELECT seq_id, n - 1, [0::DOUBLE FOR unit IN units]
+    FROM steps JOIN saved ON layer = 'hidden' WHERE n = 1
+    UNION ALL
+    SELECT seq_id, steps.n, [tanh(list_dot_product(unit, x[:1] || h || [1])) FOR unit IN units]
+    FROM states JOIN steps USING (seq_id) JOIN saved ON layer = 'hidden'
+    WHERE steps.n = states.n + 1)
+SELECT seq_id, step, list_dot_product(units[1], h || [1]) AS prediction
+FROM steps JOIN states USING (seq_id, n) JOIN saved ON layer = 'out'
+"""
+
+
 def sequence_regressor_continue(
     spark: SparkSession, data_dir: str, second_run_from: str = "2025-03-15T00:00:00Z"
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gradframe.plans import batches, images, language, logs, names, scores, text, vectors
+from gradframe.plans import batches, images, language, logs, names, scores, sequences, text, vectors
 from tests.support.frames import assert_matches_sql
 
 WITH_DICTIONARY_JOINS = [
@@ -25,6 +25,11 @@ OTHERS = [
     (text.word_ngrams, text.WORD_TRIGRAMS_SQL),
     (text.cbow_windows, text.CENTRE_WORDS_SQL),
     (text.char_ngrams, text.CHARACTER_TRIGRAMS_SQL),
+    (language.score_next_words, language.NEXT_WORDS_SQL),
+    (language.score_centre_words, language.PASSAGE_LOSSES_SQL),
+    (sequences.recurrent_states, sequences.STEP_STATES_SQL),
+    (sequences.recurrent_state_upsert, sequences.FINAL_STATES_SQL),
+    (sequences.score_sequence_steps, sequences.STEP_PREDICTIONS_SQL),
     (names.ascii_fold, names.FOLDED_NAMES_SQL),
     (names.one_hot_sequence, names.NAME_INDICATORS_SQL),
     (names.category_index, names.CATEGORY_INDEX_SQL),
