@@ -4,8 +4,9 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from gradframe.llm import queries
+from gradframe.llm import passages, queries
 from gradframe.llm.chaining import MAX_DROP, Anchor, align, chain_scores
 from gradframe.llm.passages import remove_repeated_passages, repeated_passages
 from tests.llm.support import edited, made_up_words, spaced_words, table, with_columns
@@ -185,3 +186,24 @@ def test_texts_that_repeat_themselves_are_covered_by_fewer_pieces_than_words(spa
 
 def test_empty_table(spark):
     assert_rows(remove_repeated_passages(table(spark, [])), [])
+
+
+def test_stock_phrases_fetch_no_excerpts_and_hide_no_passage(spark, monkeypatch):
+    # The phrases, the passage and the damage to its copy are made up for the test.
+    chance, passage = random.Random(0), made_up_words(70, 0)
+    phrases = [made_up_words(9, 1 + n) for n in range(200)]
+    texts = [*phrases, passage, [*passage[:35], "changed", *passage[36:]]]
+    for n in range(60):
+        texts.append([w for phrase in chance.sample(phrases, 8) for w in [*phrase, *[f"x{n}"] * 3]])
+    rows = [*enumerate(map(" ".join, texts)), (200, "same id"), (201, "same id"), (201, None)]
+    fetched, map_groups = [], passages.map_groups
+
+    def record(df, *arguments):
+        if "words" in df.columns:
+            fetched.append(df.agg(F.sum(F.octet_length("words"))).first()[0] or 0)
+        return map_groups(df, *arguments)
+
+    monkeypatch.setattr(passages, "map_groups", record)
+    monkeypatch.setattr(passages, "LEAST_ROOM", 150_000)
+    assert removed_spans(spark, rows) == {201: [(0, 70)]}
+    assert 0 < sum(fetched) < sum(len(text or "") for _, text in rows) / 2
