@@ -46,7 +46,9 @@ def _load_names(spark: SparkSession, paths: str, output: str) -> Intake:
     write_table(lines.where("reason IS NULL").drop("line", "reason"), f"{output}/names")
     unusable = lines.selectExpr("path", "string(line_no) AS record", "reason").dropna()
     damaged = contents.damaged.selectExpr("path", "NULL", "'damaged_archive'")
-    files = _account(list_files(spark, paths), lines, "names", F.length("name"))
+    # Even an empty file has a line, so the folders need not be listed again.
+    listed = lines.select("path").union(contents.damaged).distinct()
+    files = _account(listed, lines, "names", F.length("name"))
     return Intake(files, unusable.union(damaged).withColumn("kind", F.lit("names")))
 
 

@@ -6,18 +6,28 @@ import re
 from collections.abc import Sequence
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe.operators.numbering import number_runs, with_slots
-from gradframe.runtime import task_count
+from gradframe.runtime import session_settings, task_count
 
 Paths = str | Sequence[str]
 
+IGNORE_LOCALITY_SETTING = "spark.sql.sources.ignoreDataLocality"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-def folder_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that takes files, patterns, or folders with everything below them."""
-    return spark.read.option("recursiveFileLookup", True)
+
+def scan_files(spark: SparkSession, paths: Paths, source: str, **options) -> DataFrame:
+    """Scan files, patterns, or folders with everything below them, in the format ``source``.
+
+    Left alone, Spark lists each folder in a task of its own and asks where every file's blocks are.
+    For small files that costs more than reading them; through a mount it starts a process per file.
+    """
+    listing = {IGNORE_LOCALITY_SETTING: "true", LISTING_TASKS_SETTING: str(task_count(spark))}
+    with session_settings(spark, listing):
+        locations = [paths] if isinstance(paths, str) else list(paths)
+        return spark.read.load(locations, source, recursiveFileLookup=True, **options)
 
 
 def file_path(uri: str = "_metadata.file_path") -> Column:
@@ -38,7 +48,7 @@ def split_bytes(spark: SparkSession) -> int:
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """``path`` and ``size`` of every file. A scan leaves out empty ones; its listing doesn't."""
-    scan = folder_reader(spark).format("binaryFile").load(paths)
+    scan = scan_files(spark, paths, "binaryFile")
     uris = spark._jsparkSession.createDataset(
         spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
         spark._jvm.org.apache.spark.sql.Encoders.STRING(),
@@ -61,8 +71,8 @@ def read_fragments(spark: SparkSession, paths: Paths, separator: bytes, **option
     A block is what one task reads of a file, and is known by where it starts. Spark would start a
     task for every few dozen files, however tiny, so tasks are merged.
     """
-    reader = folder_reader(spark).options(encoding="ISO-8859-1", **options).schema("text string")
-    fragments = reader.text(paths, lineSep=separator.decode("latin-1")).select(
+    options |= {"encoding": "ISO-8859-1", "lineSep": separator.decode("latin-1")}
+    fragments = scan_files(spark, paths, "text", schema="text string", **options).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("text").cast("binary").alias("data"),
@@ -77,7 +87,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     the splits before it supply the offset, so the lines themselves are never shuffled. Spark would
     start a task for every few dozen files, however tiny, so tasks are merged.
     """
-    text = folder_reader(spark).schema("line string").text(paths)
+    text = scan_files(spark, paths, "text", schema="line string")
     lines = text.select(file_path().alias("path"), "_metadata.file_block_start", "line")
     slotted = with_slots(lines.coalesce(task_count(spark)))
     numbered = number_runs(slotted, ["path"], F.col("file_block_start"), "line_no")

@@ -10,6 +10,7 @@ import pytest
 from gradframe.models.bag_of_words import BagOfWords
 from gradframe.models.network import Model
 from gradframe.runtime import BROADCAST_BYTES_SETTING, checkpoint_folder
+from gradframe.sources.files import list_files
 from gradframe.training.schedule import Adam, Schedule
 from gradframe.training.trainer import Trainer
 from tests.support.frames import plan_of, settings, tuples
@@ -71,3 +72,15 @@ def test_averages_leave_nothing_spent_on_disk(spark, texts, in_table, checkpoint
     # Spark removes shuffle files in the background.
     time.sleep(1)
     assert sum(file.stat().st_size for file in shuffle_files(spark) - earlier_files) < 10_000
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path, mounted):
+    for no in range(100):
+        (tmp_path / str(no)).mkdir()
+        (tmp_path / str(no) / "names.txt").write_bytes(b"x" * no)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert sorted(size for _, size in tuples(list_files(spark, mounted))) == list(range(100))
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = filter(None, (tracker.getStageInfo(no) for job in jobs for no in job.stageIds))
+    assert 100 not in {stage.numTasks for stage in stages}
