@@ -11,8 +11,9 @@ from gradframe.models.bag_of_words import BagOfWords
 from gradframe.models.network import Model
 from gradframe.runtime import BROADCAST_BYTES_SETTING, checkpoint_folder
 from gradframe.sources.files import list_files
+from gradframe.training import token_pieces
 from gradframe.training.schedule import Adam, Schedule
-from gradframe.training.trainer import Trainer
+from gradframe.training.trainer import Trainer, fit_model
 from tests.support.frames import plan_of, settings, tuples
 
 AS_TABLE = {BROADCAST_BYTES_SETTING: 1}
@@ -84,3 +85,20 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path, mounted):
     jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
     stages = filter(None, (tracker.getStageInfo(no) for job in jobs for no in job.stageIds))
     assert 100 not in {stage.numTasks for stage in stages}
+
+
+@pytest.mark.parametrize("group_bytes", [1 << 30, 1 << 20], ids=["few groups", "split groups"])
+def test_a_whole_table_update_stores_a_few_pieces_and_moves_no_example(
+    spark, texts, in_table, checkpoints, monkeypatch, group_bytes
+):
+    monkeypatch.setattr(token_pieces, "GROUP_BYTES", group_bytes)
+    schedule = Schedule(Adam(0.1, epsilon=1e-4), epochs=3, lanes=40)
+    with Trainer(texts, ["id"], in_table, schedule) as trainer:
+        checkpoints.clear()
+        trainer.advance()
+        assert [plan_of(source).count("Exchange") for _, source in checkpoints] == [2, 2, 2]
+        assert still_stored(checkpoints) == 1 and checkpoints[-1][0].count() < 10
+        learned = vectors_of(spark, trainer.model)
+    in_memory = Model.untrained(spark, in_table.network, WORDS)
+    expected = vectors_of(spark, fit_model(texts, ["id"], in_memory, schedule).model)
+    assert np.abs(learned - expected).max() < 1e-12 < np.abs(expected).max()
