@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradframe.kernels.layers import Rows
+from gradframe.runtime import releasing_shuffles
 
 # Under each name, ascending row numbers and a matrix of those rows. Absent rows are zero.
 Sums = dict[str, Rows]
@@ -19,7 +20,10 @@ Sums = dict[str, Rows]
 PIECE_SCHEMA = "name string, piece bigint, source bigint, dtype string, rows binary, data binary"
 PIECE_VALUES = 1 << 17
 FAN_IN = 64
-COLLECT_BYTES = 256 << 20
+# Terms that together are no larger than this don't repay a shuffle.
+COLLECT_BYTES = 2 << 20
+# This much to add is worth a task.
+TASK_BYTES = 8 << 20
 
 
 def all_rows(matrix: np.ndarray) -> Rows:
@@ -75,9 +79,12 @@ def _merge(pieces: pa.Table) -> pa.Table:
 
 
 def total(pieces: DataFrame, sources: int, bytes_each: int) -> Sums:
-    """The sum under each name. Executors add in a tree until the rest is small to collect."""
+    """The sum under each name. Executors add in a tree, so the driver receives it just once."""
+    cores, key = pieces.sparkSession.sparkContext.defaultParallelism, ("name", "piece", "group")
     while sources > 1 and sources * bytes_each > COLLECT_BYTES:
-        grouped = pieces.withColumn("group", F.expr(f"source div {FAN_IN}"))
-        pieces = grouped.groupBy("name", "piece", "group").applyInArrow(_merge, PIECE_SCHEMA)
+        tasks = min(cores, math.ceil(sources * bytes_each / TASK_BYTES))
+        dealt = pieces.withColumn("group", F.expr(f"source div {FAN_IN}")).repartition(tasks, *key)
+        pieces = dealt.groupBy(*key).applyInArrow(_merge, PIECE_SCHEMA)
         sources = math.ceil(sources / FAN_IN)
-    return _add_pieces(pieces.toArrow())
+    with releasing_shuffles(pieces) as summed:
+        return _add_pieces(summed.toArrow())

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from gradframe.models.bag_of_words import BagOfWords
+from gradframe.models.images import PRESETS
 from gradframe.models.network import Model
 from gradframe.runtime import BROADCAST_BYTES_SETTING, checkpoint_folder
 from gradframe.sources.files import list_files
@@ -102,3 +103,32 @@ def test_a_whole_table_update_stores_a_few_pieces_and_moves_no_example(
     in_memory = Model.untrained(spark, in_table.network, WORDS)
     expected = vectors_of(spark, fit_model(texts, ["id"], in_memory, schedule).model)
     assert np.abs(learned - expected).max() < 1e-12 < np.abs(expected).max()
+
+
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The bytes of every table that is fetched from the executors."""
+    kind, sizes = type(spark.range(0)), []
+    to_arrow = kind.toArrow
+
+    def record(df):
+        sizes.append((rows := to_arrow(df)).nbytes)
+        return rows
+
+    monkeypatch.setattr(kind, "toArrow", record)
+    return sizes
+
+
+def state_bytes(model, schedule):
+    return 4 * schedule.optimizer.slots * sum(layer.size for layer in model.weights.values())
+
+
+@pytest.mark.parametrize("preset", PRESETS)
+def test_an_average_of_the_lanes_is_fetched_as_one_model(spark, collected, preset):
+    network, usual = PRESETS[preset]
+    [column], size = network.inputs, 11_250 if preset.startswith("radar") else 784
+    image = f"transform(sequence(1, {size}), at -> sin(at * id)) AS {column}"
+    images = spark.range(64).selectExpr("id", image, "id % 2 AS label")
+    schedule = Schedule(usual.optimizer, epochs=1, batch_size=8, lanes=8)
+    model, _ = fit_model(images, ["id"], Model.untrained(spark, network), schedule)
+    assert sum(collected) == pytest.approx(state_bytes(model, schedule), rel=0.1)
