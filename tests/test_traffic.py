@@ -10,9 +10,10 @@ import pytest
 from gradframe.models.bag_of_words import BagOfWords
 from gradframe.models.images import PRESETS
 from gradframe.models.network import Model
+from gradframe.models.words import CBOW, TRIGRAM
 from gradframe.runtime import BROADCAST_BYTES_SETTING, checkpoint_folder
 from gradframe.sources.files import list_files
-from gradframe.training import token_pieces
+from gradframe.training import exchange, token_pieces
 from gradframe.training.schedule import Adam, Schedule
 from gradframe.training.trainer import Trainer, fit_model
 from tests.support.frames import plan_of, settings, tuples
@@ -132,3 +133,22 @@ def test_an_average_of_the_lanes_is_fetched_as_one_model(spark, collected, prese
     schedule = Schedule(usual.optimizer, epochs=1, batch_size=8, lanes=8)
     model, _ = fit_model(images, ["id"], Model.untrained(spark, network), schedule)
     assert sum(collected) == pytest.approx(state_bytes(model, schedule), rel=0.1)
+
+
+@pytest.mark.parametrize("network", [TRIGRAM, CBOW], ids=["next word", "centre word"])
+def test_more_lanes_than_cores_shuffle_no_more_models(spark, monkeypatch, network):
+    senders, total = [], exchange.total
+
+    def record(pieces, *sizes):
+        senders.append(pieces.select("source").distinct().count())
+        return total(pieces, *sizes)
+
+    monkeypatch.setattr(exchange, "total", record)
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    context = f"array_repeat(id % 50, {network.before + network.after}) AS context"
+    examples = spark.range(100 * cores).selectExpr("id", context, "id % 7 AS target")
+    schedule = Schedule(Adam(0.01), epochs=1, batch_size=10, lanes=5 * cores)
+    with settings(spark, {"spark.sql.shuffle.partitions": 5 * cores}):
+        _, log = fit_model(examples, ["id"], Model.untrained(spark, network, 50), schedule)
+    assert senders == [cores]
+    assert sum(row.n_examples for row in log.collect()) == 100 * cores
