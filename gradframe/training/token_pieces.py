@@ -124,7 +124,7 @@ class PieceExchange(BroadcastExchange):
     """For whole-table passes over token vectors; only the other layers pass through the driver."""
 
     def __init__(self, lanes: Lanes, model: Model, slots: int, dtype: type):
-        spark = lanes.table.sparkSession
+        spark, self._in_memory = lanes.table.sparkSession, model.vectors is None
         self.form = RowFormat(slots, model.network.vector_width, dtype)
         self.tasks, self._pinned = summing_tasks(spark), Intermediates()
         rows = model.vector_table(spark).selectExpr("token_id AS row_no", "vector AS state")
@@ -200,8 +200,12 @@ class PieceExchange(BroadcastExchange):
         return self.pieces.select("rows", "data").mapInArrow(spell_out, NUMBER_SCHEMA)
 
     def model(self):
-        vectors = self._numbers(slots=1).toDF("token_id", "vector")
-        return Model(self.network, super().model().weights, vectors)
+        """The model as it stands, with its token vectors where they were given."""
+        weights = super().model().weights
+        if not self._in_memory:
+            return Model(self.network, weights, self._numbers(slots=1).toDF("token_id", "vector"))
+        states = self.pieces.select("piece", "data").toArrow().sort_by("piece")["data"]
+        return Model(self.network, {**weights, EMBED: self.form.unpack(states)[:, 0].copy()})
 
     def snapshot(self):
         rows = self._numbers(self.slots).withColumn("layer", F.lit(EMBED))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradframe.arrow import local_rows
+from gradframe.kernels.layers import EMBED
 from gradframe.models.network import Model
+from gradframe.runtime import broadcast_limit
 from gradframe.sources.folders import Folder
 from gradframe.sources.snapshots import SnapshotTable
 from gradframe.training.exchange import STATE_SCHEMA, BroadcastExchange, JoinExchange
@@ -71,11 +73,15 @@ class Trainer:
         self._exchange = exchange(self._lanes, model, schedule.optimizer.slots, dtype)
 
     def _exchange_for(self, model: Model) -> type[BroadcastExchange]:
-        if model.vectors is None:
-            return BroadcastExchange
+        in_memory = model.vectors is None
         if self._network.scores_every_token:
-            return ShardedSoftmaxExchange
-        return JoinExchange if self._schedule.batch_size else PieceExchange
+            return BroadcastExchange if in_memory else ShardedSoftmaxExchange
+        if self._schedule.batch_size or not self._network.token_columns:
+            return BroadcastExchange if in_memory else JoinExchange
+        # Each whole-table update would broadcast all token vectors and fetch all their gradients.
+        each = broadcast_limit(self._spark) / max(self.total_updates, 1)
+        is_small = in_memory and model.weights[EMBED].nbytes <= each
+        return BroadcastExchange if is_small else PieceExchange
 
     def __enter__(self) -> Trainer:
         return self

@@ -152,3 +152,18 @@ def test_more_lanes_than_cores_shuffle_no_more_models(spark, monkeypatch, networ
         _, log = fit_model(examples, ["id"], Model.untrained(spark, network, 50), schedule)
     assert senders == [cores]
     assert sum(row.n_examples for row in log.collect()) == 100 * cores
+
+
+def test_a_long_descent_fetches_its_token_vectors_only_when_asked(spark, texts, collected):
+    start = Model.untrained(spark, BagOfWords(CLASSES), WORDS)
+    schedule, size = Schedule(Adam(0.1), epochs=3), 8 * WORDS * CLASSES
+    with Trainer(texts, ["id"], start, schedule) as broadcast:
+        broadcast.advance()
+        expected, loss = broadcast.model.weights, broadcast.mean_loss()
+    collected.clear()
+    with settings(spark, {BROADCAST_BYTES_SETTING: 2 * size}):
+        with Trainer(texts, ["id"], start, schedule) as trainer:
+            trainer.advance()
+            assert trainer.mean_loss() == loss and sum(collected) < size / 100
+            learned = trainer.model.weights
+    assert all(np.array_equal(learned[name], layer) for name, layer in expected.items())
