@@ -10,7 +10,7 @@ from gradframe.llm import passages, queries
 from gradframe.llm.chaining import MAX_DROP, Anchor, align, chain_scores
 from gradframe.llm.passages import remove_repeated_passages, repeated_passages
 from tests.llm.support import edited, made_up_words, spaced_words, table, with_columns
-from tests.support.frames import assert_rows, stored_rows
+from tests.support.frames import assert_rows, plan_of, stored_rows
 
 
 def test_fenwick_chaining_equals_the_quadratic_recurrence():
@@ -207,3 +207,12 @@ def test_stock_phrases_fetch_no_excerpts_and_hide_no_passage(spark, monkeypatch)
     monkeypatch.setattr(passages, "LEAST_ROOM", 150_000)
     assert removed_spans(spark, rows) == {201: [(0, 70)]}
     assert 0 < sum(fetched) < sum(len(text or "") for _, text in rows) / 2
+
+
+def test_texts_without_repeats_bypass_the_last_shuffle(spark, either_way):
+    passage, other = (" ".join(made_up_words(60, seed)) for seed in (0, 1))
+    rows = [(1, passage), (2, passage), (2, other), (3, "alone"), (None, passage)]
+    result = remove_repeated_passages(table(spark, rows))
+    bypasses = any("BroadcastHashJoin" in s and "Anti" in s for s in plan_of(result).splitlines())
+    assert bypasses == (either_way == "broadcast")
+    assert_rows(result.select("doc_id", "text"), [rows[0], (2, ""), *rows[2:]])
