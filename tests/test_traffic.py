@@ -11,6 +11,7 @@ from gradframe.models.bag_of_words import BagOfWords
 from gradframe.models.images import PRESETS
 from gradframe.models.network import Model
 from gradframe.models.words import CBOW, TRIGRAM
+from gradframe.operators.vocabulary import encode_tokens
 from gradframe.runtime import BROADCAST_BYTES_SETTING, checkpoint_folder
 from gradframe.sources.files import list_files
 from gradframe.training import exchange, token_pieces
@@ -167,3 +168,13 @@ def test_a_long_descent_fetches_its_token_vectors_only_when_asked(spark, texts,
             assert trainer.mean_loss() == loss and sum(collected) < size / 100
             learned = trainer.model.weights
     assert all(np.array_equal(learned[name], layer) for name, layer in expected.items())
+
+
+def test_a_large_vocabulary_is_joined_without_shuffling_repeated_words(spark):
+    texts = spark.range(200).selectExpr("id", "array('0', string(id % 9), 'other') AS tokens")
+    vocabulary = spark.range(9).selectExpr("string(id) AS token", "id AS token_id")
+    with settings(spark, AS_TABLE):
+        encoded = encode_tokens(texts, ["id"], vocabulary)
+    # The two sides of the join by word, and its result on the way back.
+    assert plan_of(encoded).count("Exchange") == 3
+    assert sorted(tuples(encoded)) == [(no, [0, no % 9, -1]) for no in range(200)]
