@@ -30,7 +30,7 @@ from gradframe.runtime import large, pin, scatter
 from gradframe.sources.files import (
     Paths,
     file_path,
-    list_files,
+    files_behind,
     literal_path,
     read_fragments,
     split_bytes,
@@ -82,7 +82,7 @@ def _cut(spark: SparkSession, paths: Paths, separator: bytes, limit: int | None)
     )
     chunks = fragments.groupBy("uri", "block", F.expr(f"slot div {CHUNK_FRAGMENTS} AS no"))
     chunks = chunks.agg(file_path("uri").alias("path"), concat_in_order("data", "slot"))
-    heads = list_files(spark, paths).selectExpr("*", "-1L AS block", "0L AS no", "x'' AS data")
+    heads = files_behind(fragments).selectExpr("*", "-1L AS block", "0L AS no", "x'' AS data")
     return pin(chunks.drop("uri").unionByName(heads, allowMissingColumns=True))
 
 

@@ -47,8 +47,26 @@ def split_bytes(spark: SparkSession) -> int:
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``path`` and ``size`` of every file. A scan leaves out empty ones; its listing doesn't."""
-    scan = scan_files(spark, paths, "binaryFile")
+    """``path`` and ``size`` of every file."""
+    return _sizes(scan_files(spark, paths, "binaryFile"))
+
+
+def files_behind(rows: DataFrame) -> DataFrame:
+    """Like :func:`list_files`, for the one scan that ``rows`` come from, without listing again.
+
+    Every listing sends Spark's driver an entry per file, and a second one may find other files.
+    """
+    spark = rows.sparkSession
+    read = rows._jdf.queryExecution().analyzed().collectLeaves().head().relation()
+    binary = spark._jvm.org.apache.spark.sql.execution.datasources.binaryfile.BinaryFileFormat
+    layout = read.location(), read.partitionSchema(), binary.schema(), read.bucketSpec()
+    same_files = read.copy(*layout, binary(), read.options(), read.sparkSession())
+    return _sizes(DataFrame(spark._jsparkSession.baseRelationToDataFrame(same_files), spark))
+
+
+def _sizes(scan: DataFrame) -> DataFrame:
+    """The files of a binary scan. The scan leaves out empty ones; its listing doesn't."""
+    spark = scan.sparkSession
     uris = spark._jsparkSession.createDataset(
         spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles()),
         spark._jvm.org.apache.spark.sql.Encoders.STRING(),

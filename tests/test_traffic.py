@@ -14,6 +14,7 @@ from gradframe.models.words import CBOW, TRIGRAM
 from gradframe.operators.vocabulary import encode_tokens
 from gradframe.runtime import BROADCAST_BYTES_SETTING, checkpoint_folder
 from gradframe.sources.files import list_files
+from gradframe.sources.labeled_lines import read_lines
 from gradframe.training import exchange, token_pieces
 from gradframe.training.schedule import Adam, Schedule
 from gradframe.training.trainer import Trainer, fit_model
@@ -90,6 +91,31 @@ def test_many_folders_are_listed_by_few_tasks(spark, tmp_path, mounted):
     assert 100 not in {stage.numTasks for stage in stages}
 
 
+@pytest.fixture
+def listings(spark, monkeypatch):
+    """The paths that Spark is asked to list, once for each time."""
+    kind, seen = type(spark.read), []
+    load = kind.load
+
+    def record(reader, paths, *arguments, **options):
+        seen.extend(paths)
+        return load(reader, paths, *arguments, **options)
+
+    monkeypatch.setattr(kind, "load", record)
+    return seen
+
+
+def test_name_files_are_listed_once(spark, tmp_path, mounted, listings):
+    contents = ["Ada\nBo", "", "\ufeff", "\ufeffCy\n"]
+    for no, content in enumerate(contents):
+        (tmp_path / str(no)).mkdir()
+        (tmp_path / str(no) / "names.txt").write_bytes(content.encode())
+    lines = [(path.split("/")[-2], *rest) for path, *rest in tuples(read_lines(spark, mounted))]
+    marked = [("2", 0, "\ufeff"), ("3", 0, "\ufeffCy")]
+    assert sorted(lines) == [("0", 0, "Ada"), ("0", 1, "Bo"), ("1", 0, ""), *marked]
+    assert listings == [mounted]
+
+
 @pytest.mark.parametrize("group_bytes", [1 << 30, 1 << 20], ids=["few groups", "split groups"])
 def test_a_whole_table_update_stores_a_few_pieces_and_moves_no_example(
     spark, texts, in_table, checkpoints, monkeypatch, group_bytes
