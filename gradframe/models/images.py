@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gradframe.functions import scores as S
 from gradframe.functions.tensors import PIXEL_MAX, concat_features
 from gradframe.kernels import layers as L
+from gradframe.kernels.normalized_convolutions import NormalizedConvolutions
 from gradframe.kernels.recurrent import Lstm, last_rows
 from gradframe.models.network import FeedForward, Model
 from gradframe.models.parameters import SavedModel
@@ -23,6 +24,8 @@ from gradframe.training.trainer import Fit, fit_model
 
 DIGIT_SHAPE = (1, 28, 28)
 RADAR_SHAPE = (len(BANDS), *BAND_SHAPE)
+# Where scenes are convolved one at a time, many can share each reading of the dense weights.
+RADAR_SLICE_VALUES = 1 << 18
 
 
 def conv_layers(
@@ -82,9 +85,13 @@ def _digit_convnet(
 
 
 def _radar_convnet(filters: Sequence[int], padding: int) -> FeedForward:
-    features, width = conv_layers(RADAR_SHAPE, filters, padding=padding, first=False)
-    prepare = [L.ImageInput(RADAR_SHAPE), L.ChannelNorm("norm", len(BANDS))]
-    return FeedForward(prepare + features + dense_layers([width, 120, 84, 2]), features="image")
+    (*blocks, flatten), width = conv_layers(RADAR_SHAPE, filters, padding=padding, first=False)
+    convolutions = NormalizedConvolutions(L.ChannelNorm("norm", len(BANDS)), tuple(blocks))
+    features = [L.ImageInput(RADAR_SHAPE), convolutions, flatten]
+    network = FeedForward(features + dense_layers([width, 120, 84, 2]), features="image")
+    if not padding:
+        network.slice_values = RADAR_SLICE_VALUES
+    return network
 
 
 class Preset(NamedTuple):
