@@ -34,6 +34,14 @@ def lookup(
     return salted.join(large(copies), [*on, "_salt"], how).drop("_salt")
 
 
+def join_one_to_one(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Inner join on a ``key`` that is unique in both tables, dealt evenly over the tasks.
+
+    Such a table grows with the rows, so none of it is sent through Spark's driver.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *key).join(large(table), list(key))
+
+
 def by_number(df: DataFrame, number: str, tasks: int) -> GroupedData:
     """Group by a column of numbers from 0, dealing the groups to the tasks in turn."""
     return df.repartitionById(tasks, number).groupBy(number)

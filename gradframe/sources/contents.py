@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradframe import arrow
-from gradframe.operators.joins import lookup
+from gradframe.operators.joins import join_one_to_one, lookup
 from gradframe.operators.numbering import with_total_before
-from gradframe.runtime import large, pin, scatter
+from gradframe.runtime import large, pin, row_bytes, scatter
 from gradframe.sources.files import (
     Paths,
     file_path,
@@ -43,6 +43,8 @@ UNPACKED_BYTES = 1 << 20
 FRAGMENT_BYTES = 8 << 20
 FRAGMENT_LIMIT_SETTING = "mapreduce.input.linerecordreader.line.maxlength"
 GZIP_MAGIC = b"\x1f\x8b"
+# Broadcasting the chunks' places has to spare a shuffle of this many times their bytes.
+BROADCAST_GAIN = 10
 
 # A file's size less its fragments and a separator after each, if none was skipped.
 UNMARKED, MARKED = (-1, 0), (2, 3)
@@ -105,13 +107,21 @@ def _places(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _with_places(chunks: DataFrame, places: DataFrame) -> DataFrame:
+    """Large chunks stay where they are. Small ones weigh little more than their places, so move."""
+    content_bytes = F.sum(F.when(F.col("at") == 0, F.col("size")))
+    if places.agg(content_bytes >= BROADCAST_GAIN * F.sum(row_bytes(places))).first()[0]:
+        return lookup(chunks, places, CHUNK_KEY, ["no"], "inner")
+    return join_one_to_one(chunks, places, CHUNK_KEY)
+
+
 def _restored(chunks: DataFrame, places: DataFrame, separator: bytes) -> DataFrame:
     """The chunks that have a place, with the mark put back and a last separator too many cut."""
     marked, is_first, data = F.col("missing").isin(*MARKED), F.col("at") == 0, F.col("data")
     at = F.when(marked & ~is_first, F.col("at") + len(codecs.BOM_UTF8)).otherwise(F.col("at"))
     data = F.when(marked & is_first, F.concat(F.lit(codecs.BOM_UTF8), data)).otherwise(data)
     surplus = (at + F.octet_length(data) == F.col("size") + 1).cast("int")
-    return lookup(chunks.drop("size"), places, CHUNK_KEY, ["no"], "inner").select(
+    return _with_places(chunks.drop("size"), places).select(
         "path",
         at.alias("at"),
         F.when(~is_first, F.lit(separator)).alias("after"),

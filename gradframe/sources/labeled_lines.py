@@ -13,8 +13,8 @@ from gradframe.functions.text import (
     label_from_path,
     stripped_lines,
 )
-from gradframe.operators.joins import lookup
-from gradframe.runtime import filter_in_place, pin, scatter
+from gradframe.operators.joins import join_one_to_one
+from gradframe.runtime import filter_in_place, pin
 from gradframe.sources.contents import read_contents
 from gradframe.sources.files import Paths
 
@@ -59,7 +59,7 @@ def lines_of(chunks: DataFrame) -> DataFrame:
     text = F.when(is_last, F.rtrim(text, space)).otherwise(text)
     lines = F.slice(F.split(text, LINE_END), 1, F.col("ends") + is_last.cast("int"))
     return (
-        lookup(scatter(pieces, key), pin(_placed(pieces)), key, ["at"], "inner")
+        join_one_to_one(pieces, pin(_placed(pieces)), key)
         .select("path", "before", F.posexplode(lines).alias("no", "line"))
         .select("path", (F.col("before") + F.col("no")).cast("int").alias("line_no"), "line")
     )

@@ -13,6 +13,7 @@ from gradframe.models.network import Model
 from gradframe.models.words import CBOW, TRIGRAM
 from gradframe.operators.vocabulary import encode_tokens
 from gradframe.runtime import BROADCAST_BYTES_SETTING, checkpoint_folder
+from gradframe.sources.contents import read_contents
 from gradframe.sources.files import list_files
 from gradframe.sources.labeled_lines import read_lines
 from gradframe.training import exchange, token_pieces
@@ -116,6 +117,27 @@ def test_name_files_are_listed_once(spark, tmp_path, mounted, listings):
     assert listings == [mounted]
 
 
+def test_small_name_files_are_read_without_a_broadcast(spark, tmp_path, mounted, checkpoints):
+    # The names are made up for the test.
+    for no in range(40):
+        mark, end = "\ufeff" * (no % 3 == 0), "\n" * (no % 2)
+        (tmp_path / str(no)).write_bytes(f"{mark}Ada\r\nBo {no}{end}".encode())
+    lines = read_lines(spark, mounted)
+    expected = [(f"{mounted}/{no}", 0, "\ufeff" * (no % 3 == 0) + "Ada") for no in range(40)]
+    expected += [(f"{mounted}/{no}", 1, f"Bo {no}") for no in range(40)]
+    assert sorted(tuples(lines)) == sorted(expected)
+    plans = [plan_of(lines), *(plan_of(source) for _, source in checkpoints)]
+    assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_large_chunks_are_not_shuffled_to_meet_their_places(spark, tmp_path, mounted):
+    content = b"a line of a long file\n" * 20_000
+    (tmp_path / "long.txt").write_bytes(content)
+    chunks = read_contents(spark, mounted, b"\n").chunks.select("at", "data")
+    assert b"".join(data for _, data in sorted(tuples(chunks))) == content
+    assert "Exchange hashpartitioning" not in plan_of(chunks)
+
+
 @pytest.mark.parametrize("group_bytes", [1 << 30, 1 << 20], ids=["few groups", "split groups"])
 def test_a_whole_table_update_stores_a_few_pieces_and_moves_no_example(
     spark, texts, in_table, checkpoints, monkeypatch, group_bytes
